@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wattloom.functions import periods
 from wattloom.functions.energy import KWH_PER_UNIT, WATT_SECONDS_PER_KWH, counter_delta, in_peak, total
 from wattloom.operators import snapshots
-from wattloom.operators.ordered import with_seconds_held
+from wattloom.operators.ordered import integrate
 from wattloom.schemas import ACTIVE_COUNTERS, BUCKET_KEY
 from wattloom.settings import DEFAULTS, HOUR, MINUTE, QUARTER_HOUR, Settings
 
@@ -64,11 +64,14 @@ def compare_energy_methods(
         .select(*_meter_day("bucket_start", settings), "five_minute_kwh")
     )
 
-    points = readings.groupBy("meter_id", "time", "impep").agg(F.max("pt").alias("pt"))
-    held = with_seconds_held(points, ["meter_id"], ["impep"], max_hold=max_hold, slice_width=settings.slice_width)
-    power = held.where(F.col("pt") > 0).select(
-        *_meter_day("time", settings), (F.col("pt") * F.col("seconds_held") / WATT_SECONDS_PER_KWH).alias("power_kwh")
+    points = (
+        readings.groupBy("meter_id", "time", "impep")
+        .agg(F.greatest(F.max("pt"), F.lit(0)).alias("watts"))
+        .withColumn("bucket_start", periods.bucket_day("time", settings.zone))
     )
+    power = integrate(
+        points, ["meter_id"], "watts", ["bucket_start"], ties=["impep"], max_hold=max_hold, slice_width=settings.slice_width
+    ).select(*BUCKET_KEY, (F.col("integral") / WATT_SECONDS_PER_KWH).alias("power_kwh"))
 
     terms = hourly.unionByName(five_minute, allowMissingColumns=True).unionByName(power, allowMissingColumns=True)
     methods = ("hourly_kwh", "five_minute_kwh", "power_kwh")

@@ -92,15 +92,14 @@ def interpolate_hours(readings: DataFrame, settings: Settings = DEFAULTS) -> Dat
             "next_time": F.coalesce(F.lead("first_time").over(by_time), "last_time"),
             "bridge_units": rise(F.col("last_value"), F.lead("first_value").over(by_time)),
         }
-    )
+    ).where(F.col("first_time") < F.col("next_time"))
     bridge_share = F.try_divide(
         periods.micros_in_hour("last_time", "next_time", "bucket_start"),
         periods.micros_between("last_time", "next_time"),
     )
     inner_units = F.when(F.col("bucket_start") == F.col("own_hour"), F.col("inner_units"))
     return (
-        bridged.where(F.col("first_time") < F.col("next_time"))
-        .withColumn("bucket_start", F.explode(periods.hours_overlapping("first_time", "next_time", settings.zone)))
+        periods.once_per_hour(bridged, "bucket_start", "first_time", "next_time", settings.zone)
         .groupBy("bucket_start", "meter_id", tariff_band("bucket_start", settings).alias("tariff_band"))
         .agg(
             (F.sum(or_zero(inner_units) + or_zero(F.col("bridge_units") * bridge_share)) * KWH_PER_UNIT).alias("kwh"),
@@ -109,15 +108,34 @@ def interpolate_hours(readings: DataFrame, settings: Settings = DEFAULTS) -> Dat
     )
 
 
+def _around_disturbances(instants: DataFrame, slice_width: timedelta) -> DataFrame:
+    """Leave out the inside of stretches in which no counter falls, appears or goes missing.
+
+    Such rows can neither be a fall nor be the value just before or after one. The ends of each slice are kept.
+    """
+    in_slice = Window.partitionBy("slice", "meter_id").orderBy("time")
+    steady = F.lag("time").over(in_slice).isNotNull()
+    for counter in COUNTERS:
+        value, before = F.col(counter), F.lag(counter).over(in_slice)
+        steady &= F.coalesce(value >= before, value.eqNullSafe(before))
+    inside = F.col("steady") & F.lag("steady", 1, False).over(in_slice) & F.lead("steady", 1, False).over(in_slice)
+    return (
+        instants.withColumn("slice", periods.floor_to("time", slice_width))
+        .withColumn("steady", steady)
+        .withColumn("inside", inside)
+        .where(~F.col("inside"))
+    )
+
+
 def counter_falls(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every fall of any of the six counters, also those that a bucket's first and last reading hide.
 
     A counter that is back at its old value on the next read has ``recovered``: that was a bad read, not a reset.
     """
     series = ["meter_id", "counter_name"]
+    instants = readings.groupBy("meter_id", "time").agg(*(F.max(counter).alias(counter) for counter in COUNTERS))
     points = (
-        readings.groupBy("meter_id", "time")
-        .agg(*(F.max(counter).alias(counter) for counter in COUNTERS))
+        _around_disturbances(instants, settings.slice_width)
         .unpivot(["meter_id", "time"], list(COUNTERS), "counter_name", "value")
         .where(F.col("value").isNotNull())
     )

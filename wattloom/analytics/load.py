@@ -30,18 +30,18 @@ def fleet_load_curve(
     )
     replaced_at = F.lead("first_mark").over(Window.partitionBy("meter_id").orderBy("first_mark"))
     valid_until = F.least(replaced_at, periods.shift("reading.time", max_age))
+    valid = latest.withColumn("last_valid", periods.shift(valid_until, -MICROSECOND))
     totals = (
-        latest.withColumn("last_valid", periods.shift(valid_until, -MICROSECOND))
-        .select(F.explode(periods.marks("first_mark", "last_valid", step)).alias("mark_time"), "reading.pt")
+        periods.once_per_mark(valid, "mark_time", "first_mark", "last_valid", step)
         .groupBy("mark_time")
         .agg(
             F.count("*").alias("meters_reporting"),
-            F.count_if(is_on("pt", settings.on_threshold)).alias("meters_on"),
-            F.sum("pt").alias("total_pt"),
+            F.count_if(is_on("reading.pt", settings.on_threshold)).alias("meters_on"),
+            F.sum("reading.pt").alias("total_pt"),
         )
     )
     extent = readings.agg(periods.ceil_to(F.min("time"), step).alias("first"), F.max("time").alias("last"))
-    grid = extent.select(F.explode(periods.marks("first", "last", step)).alias("mark_time"))
+    grid = periods.once_per_mark(extent, "mark_time", "first", "last", step)
     measures = (or_zero(name).alias(name) for name in ("meters_reporting", "meters_on", "total_pt"))
     return grid.join(totals, "mark_time", "left").select("mark_time", *measures)
 

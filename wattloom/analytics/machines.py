@@ -174,8 +174,7 @@ def _timed_machine_sessions(sessions: DataFrame) -> DataFrame:
 def hourly_utilisation(sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Running time and starts of each machine in every hour in which it ran, with the hour's tariff band."""
     return (
-        _timed_machine_sessions(sessions)
-        .withColumn("hour_start", F.explode(periods.hours_overlapping("start_time", "stop_time", settings.zone)))
+        periods.once_per_hour(_timed_machine_sessions(sessions), "hour_start", "start_time", "stop_time", settings.zone)
         .groupBy("hour_start", "meter_id", tariff_band("hour_start", settings).alias("tariff_band"))
         .agg(
             (F.sum(periods.micros_in_hour("start_time", "stop_time", "hour_start")) / 1e6).alias("running_seconds"),

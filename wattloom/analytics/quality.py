@@ -39,12 +39,20 @@ def reading_scorecard(readings: DataFrame, settings: Settings = DEFAULTS) -> Dat
     versions = readings.groupBy("meter_id", "time", _fingerprint()).agg(
         F.count("*").alias("reading_count"), *(F.count_if(fault).alias(name) for name, fault in faults.items())
     )
-    instants = versions.groupBy("meter_id", "time").agg(F.count("*").alias("versions"), *sums("reading_count", *faults))
-    return instants.groupBy(periods.bucket_day("time", settings.zone).alias("bucket_start"), "meter_id").agg(
+    # One more shuffle serves both the instants and the five-minute buckets.
+    buckets = (
+        versions.withColumn("bucket", periods.bucket_5min("time"))
+        .repartition("meter_id", "bucket")
+        .groupBy("meter_id", "bucket", "time")
+        .agg(F.count("*").alias("versions"), *sums("reading_count", *faults))
+        .groupBy("meter_id", "bucket")
+        .agg(F.count_if(F.col("versions") > 1).alias("conflicting_times"), *sums("versions", "reading_count", *faults))
+    )
+    return buckets.groupBy(periods.bucket_day("bucket", settings.zone).alias("bucket_start"), "meter_id").agg(
         *sums("reading_count"),
         F.sum(F.col("reading_count") - F.col("versions")).alias("repeated_rows"),
-        F.count_if(F.col("versions") > 1).alias("conflicting_times"),
-        F.count_distinct(periods.bucket_5min("time")).alias("buckets_covered"),
+        *sums("conflicting_times"),
+        F.count("*").alias("buckets_covered"),
         *sums(*faults),
     )
 

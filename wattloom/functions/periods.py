@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import clock
@@ -63,10 +63,11 @@ def ceil_to(time: Column | str, width: timedelta) -> Column:
     return floor_to(shift(time, width - MICROSECOND), width)
 
 
-def marks(first: Column | str, last: Column | str, step: timedelta) -> Column:
-    """The array of instants from ``first`` through ``last`` at intervals of ``step``; null if there is none."""
+def once_per_mark(rows: DataFrame, name: str, first: Column | str, last: Column | str, step: timedelta) -> DataFrame:
+    """Each row once per instant from ``first`` through ``last`` at intervals of ``step``, in the column ``name``."""
     start, stop = F.unix_micros(first), F.unix_micros(last)
-    return F.when(start <= stop, F.transform(F.sequence(start, stop, F.lit(micros(step))), F.timestamp_micros))
+    positions = F.when(start <= stop, F.sequence(start, stop, F.lit(micros(step))))
+    return rows.withColumn(name, F.explode(positions)).withColumn(name, F.timestamp_micros(name))
 
 
 def wall_micros(time: Column | str, zone: str) -> Column:
@@ -130,9 +131,9 @@ def bucket_month(time: Column | str, zone: str) -> Column:
     return midnight(F.trunc(local_date(time, zone), "month"), zone)
 
 
-def hours_overlapping(start: Column | str, end: Column | str, zone: str) -> Column:
-    """Starts of the local hours that share time with the span from ``start`` up to, but without, ``end``."""
-    return marks(bucket_hour(start, zone), shift(end, -MICROSECOND), HOUR)
+def once_per_hour(rows: DataFrame, name: str, start: str, end: str, zone: str) -> DataFrame:
+    """Each row once per local hour that shares time with its span from ``start`` up to, but without, ``end``."""
+    return once_per_mark(rows, name, bucket_hour(start, zone), shift(end, -MICROSECOND), HOUR)
 
 
 def micros_in_hour(start: Column | str, end: Column | str, hour_start: Column | str) -> Column:

@@ -3,6 +3,7 @@
 A day is described by six signals. Each is compared with the meter's other days by a robust z-score, which uses the
 median and the median absolute deviation so that the odd days do not define what is normal. Energy and load shape are
 judged against the typical value of just those hours that were measured, so a day with holes is not odd for that alone.
+Impossible power factors and frequencies are failed reads, which the data-quality scorecard counts; they are left out.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions import periods
-from wattloom.functions.energy import finite, is_measured_hour, is_on, plausible_power_factor
+from wattloom.functions.energy import finite, is_measured_hour, is_on, plausible_frequency, plausible_power_factor
 from wattloom.models.forecast import with_typical_kwh
 from wattloom.schemas import BUCKET_KEY
 from wattloom.settings import DEFAULTS, Settings
@@ -41,7 +42,8 @@ def _signals(hourly: DataFrame, sessions: DataFrame, settings: Settings) -> Data
         *BUCKET_KEY, finite("impep_delta").alias("kwh"), "pt_avg", "pft_avg", "ua_avg", "frequency_avg"
     )
     same_day = Window.partitionBy("meter_id", "bucket_start")
-    kwh, typical, power_factor = F.col("kwh"), F.col("typical_kwh"), F.col("pft_avg")
+    kwh, typical = F.col("kwh"), F.col("typical_kwh")
+    power_factor, frequency = F.col("pft_avg"), F.col("frequency_avg")
     rescaled = F.try_divide(typical * F.sum(kwh).over(same_day), F.sum(typical).over(same_day))
     calm = F.max("average_hour")
     under_load = is_on("pt_avg", settings.on_threshold) & plausible_power_factor(power_factor)
@@ -58,7 +60,7 @@ def _signals(hourly: DataFrame, sessions: DataFrame, settings: Settings) -> Data
             F.try_divide(F.sum("misplaced"), F.sum(kwh) + calm).alias("load_shape"),
             F.avg(F.when(under_load, power_factor)).alias("power_factor"),
             F.avg(finite("ua_avg")).alias("voltage"),
-            F.avg(finite("frequency_avg")).alias("frequency"),
+            F.avg(F.when(plausible_frequency(frequency), frequency)).alias("frequency"),
         )
     )
     running = sessions.groupBy(day, "meter_id").agg((F.sum(finite("running_seconds")) / 3600).alias("running_hours"))

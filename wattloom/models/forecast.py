@@ -20,7 +20,7 @@ from wattloom.schemas import BUCKET_KEY
 from wattloom.settings import DEFAULTS, HOUR, Settings
 
 # A kind of day needs this many observations of an hour to count as much as all days together.
-DAY_KIND_PRIOR = 1.0
+DAY_KIND_PRIOR = 3.0
 
 # The level is taken from this many days either side, and held back by as much as this many typical hours.
 LEVEL_DAYS = 7
@@ -89,8 +89,8 @@ def forecast_hours(hourly: DataFrame, first_day: date, hours: int = 168, setting
     """
     origin = periods.instant(clock.midnight(first_day, settings.zone))
     measured, is_past = hourly.where(is_measured_hour()), F.col("bucket_start") < origin
-    horizon = periods.marks(origin, periods.shift(origin, (hours - 1) * HOUR), HOUR)
-    wanted = measured.where(is_past).select("meter_id").distinct().withColumn("bucket_start", F.explode(horizon))
+    meters = measured.where(is_past).select("meter_id").distinct()
+    wanted = periods.once_per_mark(meters, "bucket_start", origin, periods.shift(origin, (hours - 1) * HOUR), HOUR)
     predictions = predict_hours(measured.where(is_past), wanted, settings)
     return _beside_actuals(predictions, measured.where(~is_past), "forecast_kwh")
 
@@ -102,12 +102,10 @@ def estimate_gaps(hourly: DataFrame, hidden: Column | None = None, settings: Set
     """
     hidden = F.lit(False) if hidden is None else hidden
     is_training = is_measured_hour() & ~hidden
-    wanted = (
-        hourly.groupBy("meter_id")
-        .agg(F.min("bucket_start").alias("first"), F.max("bucket_start").alias("last"), F.bool_or(is_training).alias("known"))
-        .where("known")
-        .select("meter_id", F.explode(periods.marks("first", "last", HOUR)).alias("bucket_start"))
-        .join(hourly.where(is_training), list(BUCKET_KEY), "left_anti")
+    meters = hourly.groupBy("meter_id").agg(
+        F.min("bucket_start").alias("first"), F.max("bucket_start").alias("last"), F.bool_or(is_training).alias("known")
     )
-    predictions = predict_hours(hourly.where(is_training), wanted, settings)
+    all_hours = periods.once_per_mark(meters.where("known"), "bucket_start", "first", "last", HOUR)
+    training = hourly.where(is_training)
+    predictions = predict_hours(training, all_hours.join(training, list(BUCKET_KEY), "left_anti"), settings)
     return _beside_actuals(predictions, hourly.where(is_measured_hour() & hidden), "estimate_kwh")

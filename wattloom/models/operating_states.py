@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.energy import WATT_SECONDS_PER_KWH, finite, is_on, total
-from wattloom.operators.ordered import so_far, with_seconds_held
+from wattloom.operators.ordered import integrate, so_far
 from wattloom.schemas import MACHINE
 from wattloom.settings import DEFAULTS, QUARTER_HOUR, Settings
 
@@ -38,13 +38,10 @@ def _histograms(readings: DataFrame, max_hold: timedelta, settings: Settings) ->
         .groupBy("meter_id", "time")
         .agg(F.max(finite("pt")).alias("pt"))
         .where(F.isnotnull("pt"))
+        .withColumn("bin", F.when(is_on("pt", settings.on_threshold), F.floor(F.log("pt") * BINS_PER_UNIT)))
     )
-    power_bin = F.when(is_on("pt", settings.on_threshold), F.floor(F.log("pt") * BINS_PER_UNIT))
-    return (
-        with_seconds_held(points, ["meter_id"], max_hold=max_hold, slice_width=settings.slice_width)
-        .groupBy("meter_id", power_bin.alias("bin"))
-        .agg(F.sum("seconds_held").alias("seconds"), F.sum(F.col("pt") * F.col("seconds_held")).alias("watt_seconds"))
-    )
+    held = integrate(points, ["meter_id"], "pt", ["bin"], max_hold=max_hold, slice_width=settings.slice_width)
+    return held.withColumnRenamed("integral", "watt_seconds")
 
 
 def _with_best_split(bins: DataFrame, among: Column) -> DataFrame:

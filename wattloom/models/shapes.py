@@ -18,6 +18,7 @@ from wattloom.session import stage
 from wattloom.settings import DEFAULTS, Settings
 
 SEED = 7
+FEW_SHAPES = 200
 
 
 @dataclass(frozen=True)
@@ -46,16 +47,23 @@ def similar_meters(hourly: DataFrame, count: int = 3, settings: Settings = DEFAU
     return nearest_neighbours(shapes, "meter_id", "shape", count)
 
 
+def _with_cluster_no(shapes: DataFrame, clusters: int) -> DataFrame:
+    # Spark's k-means fails unless its seeding finds k distinct points, which takes extra steps if there are few.
+    distinct = shapes.agg(F.approx_count_distinct(F.xxhash64("shape"))).first()[0]
+    k = min(clusters, distinct)
+    if k < 2:
+        return shapes.withColumn("cluster_no", F.lit(0))
+    features = shapes.withColumn("features", array_to_vector(F.col("shape")))
+    seeding_steps = k if distinct < FEW_SHAPES else 2
+    k_means = KMeans(k=k, initSteps=seeding_steps, maxIter=20, tol=1e-3, seed=SEED, predictionCol="cluster_no")
+    return k_means.fit(features).transform(features)
+
+
 def cluster_days(hourly: DataFrame, clusters: int = 8, settings: Settings = DEFAULTS) -> ShapeClusters:
     """Sort meter-days into at most ``clusters`` typical shapes by k-means."""
     day = periods.bucket_day("bucket_start", settings.zone).alias("bucket_start")
     shapes = stage(_shapes(hourly, [day, "meter_id"], settings))
-    if shapes.isEmpty():
-        assigned = shapes.withColumn("cluster_no", F.lit(0))
-    else:
-        features = shapes.withColumn("features", array_to_vector(F.col("shape")))
-        model = KMeans(k=clusters, seed=SEED, maxIter=20, tol=1e-3, predictionCol="cluster_no").fit(features)
-        assigned = model.transform(features)
+    assigned = _with_cluster_no(shapes, clusters)
 
     # The model's centres belong to the assignment before the last, so the means are taken afresh.
     library = stage(

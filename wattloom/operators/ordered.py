@@ -63,7 +63,7 @@ def runs(
     # Copies of a reading collapse before they are shuffled.
     steps = rows.withColumn("reading_count", F.lit(1)).groupBy(*keys, "time", *state).agg(*merged)
 
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("time", *state)
+    in_slice = Window.partitionBy("slice", *keys).orderBy("time", *state)
     pieces = (
         steps.withColumn("slice", floor_to("time", slice_width))
         .withColumns({"opens": ~continues(in_slice, "time", "time"), "next_time": F.lead("time").over(in_slice)})
@@ -101,7 +101,7 @@ def runs(
 
     # Inner runs count on from the first run that ends in their slice. Spark skips this step if run_no is unused.
     edge_no = F.when(F.col("lane").isNull(), F.col("lane_no"))
-    run_no = F.coalesce(edge_no, F.min(edge_no).over(Window.partitionBy(*keys, "slice")) + piece - 1)
+    run_no = F.coalesce(edge_no, F.min(edge_no).over(Window.partitionBy("slice", *keys)) + piece - 1)
     return stitched.select(
         *keys, *state, run_no.alias("run_no"), "start_time", "end_time", "next_time", "reading_count", *measures
     ).where(keep)
@@ -116,7 +116,7 @@ def with_neighbours(
     ``time`` and ``value``, and are null at the ends of a series. ``keep`` may refer to them.
     """
     point = F.struct("time", value)
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("time")
+    in_slice = Window.partitionBy("slice", *keys).orderBy("time")
     in_lane = Window.partitionBy(*keys, "lane").orderBy("time")
     on_edge = F.col("previous").isNull() | F.col("following").isNull()
     return (
@@ -149,7 +149,7 @@ def as_of_join(
     asked = probes.withColumn("slice", floor_to("time", width))
 
     is_probe = F.col("offer").isNull()
-    earlier = so_far(Window.partitionBy(*keys, "slice").orderBy("time", is_probe))
+    earlier = so_far(Window.partitionBy("slice", *keys).orderBy("time", is_probe))
     age = micros_between(F.max(F.when(~is_probe, F.col("time"))).over(earlier), "time")
     return (
         asked.unionByName(offered, allowMissingColumns=True)
@@ -159,20 +159,46 @@ def as_of_join(
     )
 
 
-def with_seconds_held(
-    points: DataFrame, keys: Sequence[str], ties: Sequence[str] = (), *, max_hold: timedelta, slice_width: timedelta
+def integrate(
+    points: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    by: Sequence[str],
+    *,
+    ties: Sequence[str] = (),
+    max_hold: timedelta,
+    slice_width: timedelta,
 ) -> DataFrame:
-    """``points`` with ``seconds_held``: the time until the next point, at most ``max_hold``, and 0 for the last.
+    """Per series and ``by`` columns: the ``seconds`` that its points hold, and the ``integral`` of a value over them.
 
+    A point holds until the next one of its series, but at most ``max_hold``; the very last holds for no time.
     ``ties`` orders points with the same time.
     """
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("time", *ties)
-    in_lane = Window.partitionBy(*keys, "lane").orderBy("slice")
-    next_time = F.coalesce("next_time", F.lead("slice_first").over(in_lane), "time")
-    return (
+
+    def held_until(end: Column) -> Column:
+        return F.least(micros_between("time", F.coalesce(end, "time")), F.lit(micros(max_hold))) / 1e6
+
+    in_slice = Window.partitionBy("slice", *keys).orderBy("time", *ties)
+    is_last, held = F.col("next_time").isNull(), held_until(F.col("next_time"))
+    parts = (
         points.withColumn("slice", floor_to("time", slice_width))
-        .withColumns({"next_time": F.lead("time").over(in_slice), "slice_first": F.min("time").over(so_far(in_slice))})
-        .withColumn("lane", F.when(F.col("next_time").isNotNull(), F.col("slice")))
-        .withColumn("seconds_held", F.least(micros_between("time", next_time), F.lit(micros(max_hold))) / 1e6)
-        .select(*points.columns, "seconds_held")
+        .withColumns({"next_time": F.lead("time").over(in_slice), "opened": F.min("time").over(so_far(in_slice))})
+        .groupBy("slice", *keys, *by, "opened", F.when(~is_last, F.col("slice")).alias("lane"))
+        .agg(
+            F.sum(held).alias("seconds"),
+            F.sum(held * F.col(value)).alias("integral"),
+            F.max(F.when(is_last, F.col("time"))).alias("time"),
+            F.max(F.when(is_last, F.col(value))).alias(value),
+        )
+    )
+
+    # The last point of each slice is a part of its own, in the null lane, and holds until the next slice opens.
+    next_opened = F.lead("opened").over(Window.partitionBy(*keys, "lane").orderBy("slice"))
+    return (
+        parts.withColumn("bridge", F.when(F.col("lane").isNull(), held_until(next_opened)))
+        .groupBy(*keys, *by)
+        .agg(
+            F.sum(F.coalesce("bridge", "seconds")).alias("seconds"),
+            F.sum(F.coalesce(F.col("bridge") * F.col(value), "integral")).alias("integral"),
+        )
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,15 @@ from wattloom.functions.text import parse_amount, parse_date
 from wattloom.schemas import WORKSHEET
 from wattloom.settings import DEFAULTS, Settings
 
+# Clocks go forward in the small hours; this is the last hour that is checked for having been skipped.
+_LATEST_CLOCK_CHANGE = 3
+
+
+def _skipped_hours(day: str, zone: str) -> Column:
+    """The hours, one bit each, that a date does not have because the clocks go forward."""
+    starts = [periods.at_hour(day, hour, zone) for hour in range(_LATEST_CLOCK_CHANGE + 2)]
+    return sum(F.when(start == following, 1 << hour).otherwise(0) for hour, (start, following) in enumerate(pairwise(starts)))
+
 
 def missing_off_peak_hours(hourly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per meter-day on which an off-peak hour has no energy value, with those hours in ``jam_kosong``.
@@ -34,21 +44,15 @@ def missing_off_peak_hours(hourly: DataFrame, settings: Settings = DEFAULTS) ->
         .withColumn("tanggal", F.date_from_unix_date("day_number"))
     )
     known_hours = F.when(F.col("tanggal") == F.col("stored_day"), F.col("known_hours")).otherwise(0)
-
-    def is_missing(hour: Column) -> Column:
-        on_the_clock = periods.local_hour(periods.at_hour("tanggal", hour, zone), zone) == hour
-        return (F.bit_get(known_hours, hour) == 0) & on_the_clock
-
     off_peak = [hour for hour in range(24) if not settings.peak_start_hour <= hour < settings.peak_end_hour]
+    accounted_for = known_hours.bitwiseOR(_skipped_hours("tanggal", zone))
+    missing = F.bitwise_not(accounted_for).bitwiseAND(sum(1 << hour for hour in off_peak))
+    listed = F.concat_ws(",", *(F.when(F.bit_get("missing", F.lit(hour)) == 1, str(hour)) for hour in off_peak))
     return (
-        days.withColumn("missing", F.filter(F.lit(off_peak).cast("array<int>"), is_missing))
-        .where(F.size("missing") > 0)
+        days.withColumn("missing", missing)
+        .where(F.col("missing") != 0)
         .select(
-            "tanggal",
-            "meter_id",
-            "device_type",
-            F.array_join(F.col("missing").cast("array<string>"), ",").alias("jam_kosong"),
-            F.size("missing").alias("missing_count"),
+            "tanggal", "meter_id", "device_type", listed.alias("jam_kosong"), F.bit_count("missing").alias("missing_count")
         )
     )
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.days import Days
 from wattloom.operators import gapfill, worksheet
-from wattloom.plans.rollup import RowCounts, roll_up_days
+from wattloom.plans.rollup import roll_up_days
 from wattloom.session import checkpoint
 from wattloom.settings import DEFAULTS, Settings
-from wattloom.sources.mart import HOURLY, Mart
+from wattloom.sources.mart import HOURLY, Mart, RowCounts
 from wattloom.sources.worksheet import read_worksheet, write_worksheet
 
 log = logging.getLogger(__name__)
@@ -63,8 +63,9 @@ def export_worksheet(hourly: DataFrame, folder: str, settings: Settings = DEFAUL
     return gaps
 
 
-def import_worksheet(spark: SparkSession, path: str, habit_day: date, quarantine: str) -> DataFrame:
-    """The amounts entered in a completed worksheet. Invalid rows are added to the ``quarantine`` table."""
+def import_worksheet(spark: SparkSession, path: str, habit_day: date, quarantine: str | None) -> DataFrame:
+    """The amounts entered in a completed worksheet. Invalid rows are added to the ``quarantine`` table, if given."""
     rows = read_worksheet(spark, path)
-    worksheet.invalid_rows(rows).write.mode("append").parquet(quarantine)
+    if quarantine:
+        worksheet.invalid_rows(rows).write.mode("append").parquet(quarantine)
     return worksheet.entered_amounts(rows, habit_day)

@@ -13,16 +13,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions import periods
+from wattloom.functions import clock, periods
 from wattloom.functions.days import Days
 from wattloom.functions.energy import or_zero
 from wattloom.operators import rollups, snapshots
-from wattloom.plans.rollup import RowCounts, roll_up_days
+from wattloom.operators.joins import prefilter
+from wattloom.plans.rollup import roll_up_days
 from wattloom.schemas import BUCKET_KEY
 from wattloom.session import checkpoint
 from wattloom.settings import DEFAULTS, FIVE_MINUTES, HOUR, MICROSECOND, Settings
-from wattloom.sources.mart import AGGREGATE_TABLES, DAY_COUNTERS, FIVE_MINUTE, HOURLY, Mart
-from wattloom.sources.readings import ReadingSource
+from wattloom.sources.mart import AGGREGATE_TABLES, DAY_COUNTERS, FIVE_MINUTE, HOURLY, Change, Mart, RowCounts
+from wattloom.sources.readings import ReadingSource, TimeRange
 
 log = logging.getLogger(__name__)
 
@@ -35,25 +36,38 @@ class Repair:
     corrections: DataFrame
 
 
-@dataclass(frozen=True)
 class AffectedHours:
-    """The meter-hours that some new readings may change, and the days on which they fall."""
+    """The meter-hours that some new readings lie in or may give a snapshot to.
 
-    keys: DataFrame
-    days: Days
+    Attributes:
+        days: The days on which they fall.
+        ranges: For each such day, the time from its first affected hour to the end of its last.
+    """
 
-    @classmethod
-    def by(cls, readings: DataFrame, settings: Settings) -> AffectedHours:
-        """The hours that ``readings`` lie in or may give a snapshot to."""
+    def __init__(self, readings: DataFrame, settings: Settings) -> None:
+        self._settings = settings
         hours = snapshots.hours_in_reach(readings.select("meter_id", "time"), settings)
-        keys = checkpoint(hours.select(*BUCKET_KEY).distinct())
-        return cls(keys, Days.of_buckets(keys, settings.zone))
+        self._keys = checkpoint(hours.select(*BUCKET_KEY).distinct())
+        start = F.unix_micros("bucket_start")
+        by_day = self._keys.groupBy(periods.local_date("bucket_start", settings.zone).alias("day"))
+        extents = by_day.agg(F.min(start).alias("first"), F.max(start).alias("last"), F.count("*").alias("hours")).collect()
+        self._count = sum(day.hours for day in extents)
+        self.days = Days.from_spans([(day.day, day.day) for day in extents], settings.zone)
+        self.ranges = [(clock.from_micros(day.first), clock.from_micros(day.last) + HOUR) for day in extents]
 
     def select(self, rows: DataFrame, period: Column) -> DataFrame:
         """The ``rows`` that share their meter and ``period``, a function of ``bucket_start``, with an affected hour."""
-        affected = self.keys.select("meter_id", period.alias("period"))
+        affected = self._keys.select("meter_id", period.alias("period"))
         return rows.withColumn("period", period).join(affected, ["period", "meter_id"], "left_semi").drop("period")
 
+    def narrow(self, readings: DataFrame, hours_around: int = 0) -> DataFrame:
+        """At least the readings in or within some hours of an affected hour; few more, if that can be had cheaply."""
+        reach = hours_around * HOUR
+        first, last = periods.shift("bucket_start", -reach), periods.shift("bucket_start", reach)
+        nearby = periods.once_per_mark(self._keys, "hour", first, last, HOUR)
+        hours = readings.withColumn("hour", periods.bucket_hour("time", self._settings.zone))
+        return prefilter(hours, nearby, ["meter_id", "hour"], self._count * (2 * hours_around + 1)).drop("hour")
+
 
 def recompute_hours(
     source: ReadingSource, mart: Mart, affected: AffectedHours, cutoff: datetime, settings: Settings = DEFAULTS
@@ -62,22 +76,25 @@ def recompute_hours(
     days, zone, margin = affected.days, settings.zone, settings.tolerance
     if not days:
         return {table.name: 0 for table in AGGREGATE_TABLES}
-    readings = source.within([(start - margin, end + margin + MICROSECOND) for start, end in days.ranges()])
+
+    def with_snapshot_margin(ranges: list[TimeRange]) -> DataFrame:
+        return source.within([(start - margin, end + margin + MICROSECOND) for start, end in ranges])
 
     def closed(buckets: DataFrame, width: timedelta) -> DataFrame:
         ended = buckets.where(F.col("bucket_start") <= periods.instant(cutoff - width))
         return affected.select(ended, periods.bucket_hour("bucket_start", zone))
 
-    five_minute = closed(rollups.five_minute_rollup(readings, settings), FIVE_MINUTES)
-    hourly = closed(rollups.hourly_rollup(readings, settings), HOUR)
-    counters = snapshots.day_counters(readings, settings, F.col("time") < periods.instant(cutoff))
-    counters = affected.select(counters, periods.bucket_day("bucket_start", zone))
-    return {
-        FIVE_MINUTE.name: mart.upsert(FIVE_MINUTE, five_minute, days),
-        HOURLY.name: mart.upsert(HOURLY, hourly, days),
-        DAY_COUNTERS.name: mart.upsert(DAY_COUNTERS, counters, days),
-        **roll_up_days(mart, days, settings),
-    }
+    readings = with_snapshot_margin(affected.ranges)
+    five_minute = rollups.five_minute_rollup(affected.narrow(readings), settings)
+    hourly = rollups.hourly_rollup(affected.narrow(readings, hours_around=margin // HOUR + 1), settings)
+    before_cutoff = F.col("time") < periods.instant(cutoff)
+    counters = snapshots.day_counters(with_snapshot_margin(days.ranges()), settings, before_cutoff)
+    changes = [
+        Change(FIVE_MINUTE, closed(five_minute, FIVE_MINUTES), days),
+        Change(HOURLY, closed(hourly, HOUR), days),
+        Change(DAY_COUNTERS, affected.select(counters, periods.bucket_day("bucket_start", zone)), days),
+    ]
+    return mart.upsert_all(changes) | roll_up_days(mart, days, settings)
 
 
 def repair_late_readings(source: ReadingSource, mart: Mart, late: DataFrame, settings: Settings = DEFAULTS) -> Repair:
@@ -88,7 +105,7 @@ def repair_late_readings(source: ReadingSource, mart: Mart, late: DataFrame, set
     watermark = mart.watermark(settings.rollup_job)
     if watermark is None:
         raise ValueError(f"{settings.rollup_job} has never run on this mart, so there is nothing to repair")
-    affected = AffectedHours.by(late, settings)
+    affected = AffectedHours(late, settings)
 
     def stored(prefix: str) -> DataFrame:
         hours = affected.select(mart.read(HOURLY, affected.days), F.col("bucket_start"))

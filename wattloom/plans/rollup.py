@@ -19,13 +19,21 @@ from wattloom.functions.days import Days
 from wattloom.functions.energy import or_zero
 from wattloom.operators import rollups, snapshots
 from wattloom.settings import DEFAULTS, FIVE_MINUTES, HOUR, MICROSECOND, Settings
-from wattloom.sources.mart import AGGREGATE_TABLES, DAILY, DAY_COUNTERS, FIVE_MINUTE, HOURLY, MONTHLY, Mart
+from wattloom.sources.mart import (
+    AGGREGATE_TABLES,
+    DAILY,
+    DAY_COUNTERS,
+    FIVE_MINUTE,
+    HOURLY,
+    MONTHLY,
+    Change,
+    Mart,
+    RowCounts,
+)
 from wattloom.sources.readings import ReadingSource
 
 log = logging.getLogger(__name__)
 
-RowCounts = dict[str, int]
-
 
 @dataclass(frozen=True)
 class PendingRange:
@@ -68,28 +76,26 @@ def _with_snapshot_margin(
     return source.between(start - settings.tolerance, last + MICROSECOND)
 
 
-def write_buckets(source: ReadingSource, mart: Mart, pending: PendingRange, settings: Settings = DEFAULTS) -> RowCounts:
-    """Upsert the closed five-minute buckets and hours of a pending range."""
+def closed_buckets(source: ReadingSource, pending: PendingRange, settings: Settings = DEFAULTS) -> list[Change]:
+    """The five-minute buckets and the hours of a pending range that have ended."""
     days = Days.overlapping(pending.start, pending.cutoff, settings.zone)
     closed_readings = source.between(pending.start, clock.floor_to(pending.cutoff, FIVE_MINUTES, settings.zone))
     open_hour = clock.floor_to(pending.cutoff, HOUR, settings.zone)
     hours = rollups.hourly_rollup(_with_snapshot_margin(source, pending.start, open_hour, pending, settings), settings)
     is_closed = F.col("bucket_start").between(periods.instant(pending.start), periods.instant(open_hour - HOUR))
-    return {
-        FIVE_MINUTE.name: mart.upsert(FIVE_MINUTE, rollups.five_minute_rollup(closed_readings, settings), days),
-        HOURLY.name: mart.upsert(HOURLY, hours.where(is_closed), days),
-    }
+    return [
+        Change(FIVE_MINUTE, rollups.five_minute_rollup(closed_readings, settings), days),
+        Change(HOURLY, hours.where(is_closed), days),
+    ]
 
 
-def write_day_counters(
-    source: ReadingSource, mart: Mart, pending: PendingRange, settings: Settings = DEFAULTS
-) -> RowCounts:
-    """Upsert the midnight counters of every day that a reading in the pending range lies in or may close."""
+def midnight_counters(source: ReadingSource, pending: PendingRange, settings: Settings = DEFAULTS) -> Change:
+    """The counters of every day that a reading in the pending range lies in or may close."""
     days = Days.overlapping(pending.start - settings.tolerance - MICROSECOND, pending.cutoff, settings.zone)
     [(first_midnight, last_midnight)] = days.ranges()
     readings = _with_snapshot_margin(source, first_midnight, last_midnight, pending, settings)
     counted = days.covers("time") & (F.col("time") < periods.instant(pending.cutoff))
-    return {DAY_COUNTERS.name: mart.upsert(DAY_COUNTERS, snapshots.day_counters(readings, settings, counted), days)}
+    return Change(DAY_COUNTERS, snapshots.day_counters(readings, settings, counted), days)
 
 
 def roll_up_days(mart: Mart, days: Days, settings: Settings = DEFAULTS) -> RowCounts:
@@ -124,11 +130,8 @@ def refresh_rollups(
     if pending is None:
         log.info("%s is up to date", settings.rollup_job)
         return {table.name: 0 for table in AGGREGATE_TABLES}
-    written = {
-        **write_buckets(source, mart, pending, settings),
-        **write_day_counters(source, mart, pending, settings),
-        **roll_up_days(mart, Days.overlapping(pending.start, pending.cutoff, settings.zone), settings),
-    }
+    written = mart.upsert_all([*closed_buckets(source, pending, settings), midnight_counters(source, pending, settings)])
+    written |= roll_up_days(mart, Days.overlapping(pending.start, pending.cutoff, settings.zone), settings)
     mart.set_watermark(settings.rollup_job, pending.cutoff)
     log.info("%s covered %s to %s and wrote %s", settings.rollup_job, pending.start, pending.cutoff, written)
     return written

@@ -76,17 +76,19 @@ def refresh_mart_restart(
     source, mart = reading_source(spark, data_dir), trial_mart(spark, data_dir)
     rollup.refresh_rollups(source, mart, first_run)
     if pending := rollup.pending_range(source, mart, interrupted_run):
-        rollup.write_buckets(source, mart, pending)
+        mart.upsert_all(rollup.closed_buckets(source, pending))
     rollup.refresh_rollups(source, mart, interrupted_run)
     rollup.refresh_rollups(source, mart, after_all_readings(source))
     return mart.read(DAILY)
 
 
 def backlog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings that the next rollup run would take, per hour from its watermark."""
+    """Readings that a rollup run at the time of the latest reading would take, per hour from its watermark."""
     source = reading_source(spark, data_dir)
     watermark = watermark_in(read_table(spark, data_dir, "etl_state"), DEFAULTS.rollup_job)
-    return rollup.backlog(source, watermark, source.latest())
+    latest = source.latest()
+    chunks = rollup.backlog(source, watermark, latest)
+    return chunks if latest else chunks.limit(0)
 
 
 def migrate_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:

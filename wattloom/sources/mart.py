@@ -8,9 +8,10 @@ a time.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,24 @@ JOB_STATE = Table("etl_state", schemas.JOB_STATE, "job_name", ("job_name",))
 AGGREGATE_TABLES = (FIVE_MINUTE, HOURLY, DAILY, DAY_COUNTERS, MONTHLY)
 TABLES = (*AGGREGATE_TABLES, SESSIONS, JOB_STATE)
 
+RowCounts = dict[str, int]
+
+
+class Change(NamedTuple):
+    """Rows to upsert into a table, and the days that they fall on."""
+
+    table: Table
+    rows: DataFrame
+    days: Days
+
+
+def confined_to(rows: DataFrame, days: Days | None) -> DataFrame:
+    """The same rows, but failing the write if one is not on ``days``: stored rows of other days were not consulted."""
+    if days is None:
+        return rows
+    stray = F.raise_error(F.lit("a row lies outside the days being written"))
+    return rows.withColumn("bucket_start", F.when(days.covers("bucket_start"), F.col("bucket_start")).otherwise(stray))
+
 
 def watermark_in(job_state: DataFrame, job_name: str) -> datetime | None:
     """How far a job has come according to a job state table; None if it has never run."""
@@ -88,6 +107,10 @@ class Mart(ABC):
     def clear_watermark(self, job_name: str) -> None:
         """Forget a job's progress, so that its next run starts at the earliest reading."""
 
+    def upsert_all(self, changes: Sequence[Change]) -> RowCounts:
+        """Apply changes to different tables, none of which reads another's, and return the rows written by table."""
+        return {change.table.name: self.upsert(*change) for change in changes}
+
     def watermark(self, job_name: str) -> datetime | None:
         """How far a job has come; None if it has never run."""
         return watermark_in(self.read(JOB_STATE), job_name)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from wattloom.functions import periods
 from wattloom.functions.days import Days
 from wattloom.settings import DEFAULTS
 from wattloom.sources import folders
-from wattloom.sources.mart import JOB_STATE, TABLES, Mart, Table
+from wattloom.sources.mart import JOB_STATE, TABLES, Change, Mart, RowCounts, Table, confined_to
 
 
 class ParquetMart(Mart):
@@ -47,15 +50,24 @@ class ParquetMart(Mart):
     def upsert(self, table: Table, rows: DataFrame, days: Days) -> int:
         stored = self._partitions(table, days)
         kept = self._read_partitions(table, stored).join(rows, list(table.key), "left_anti") if stored else None
-        count, _ = self._write(table, rows.select(*table.schema.names), kept=kept, days=days)
+        count, _ = self._write(table, confined_to(rows, days).select(*table.schema.names), kept)
         return count
 
+    def upsert_all(self, changes: Sequence[Change]) -> RowCounts:
+        """Run the writes side by side, so that the last tasks of one do not leave the cluster idle."""
+        with ThreadPoolExecutor() as pool:
+            writes = {
+                change.table.name: pool.submit(inheritable_thread_target(self.spark)(self.upsert), *change)
+                for change in changes
+            }
+        return {name: write.result() for name, write in writes.items()}
+
     def replace(self, table: Table, rows: DataFrame, days: Days | None = None) -> int:
         stored = self._partitions(table, days)
         kept = None
         if stored and days is not None and table.partition == "month":
             kept = self._read_partitions(table, stored).where(~days.covers("bucket_start"))
-        count, written = self._write(table, rows, kept=kept, days=days)
+        count, written = self._write(table, confined_to(rows, days), kept)
         for value in set(stored) - written:
             self._empty_partition(table, value)
         return count
@@ -97,27 +109,20 @@ class ParquetMart(Mart):
     def _read_partitions(self, table: Table, values: list[str]) -> DataFrame:
         return self._read(table, [self._partition_path(table, value) for value in values])
 
-    def _partition_of(self, table: Table, days: Days | None) -> Column:
+    def _partition_of(self, table: Table) -> Column:
         if table.partition in table.schema.names:
             return F.col(table.partition)
         day = periods.local_date("bucket_start", self.zone)
-        value = F.trunc(day, "month") if table.partition == "month" else day
-        if days is None:
-            return value
-        # A stray row would overwrite a partition whose other rows were never read.
-        stray = F.raise_error(F.lit(f"a row for {table.name} lies outside the days being written"))
-        return F.when(~F.col("is_new") | days.covers("bucket_start"), value).otherwise(stray)
-
-    def _write(
-        self, table: Table, rows: DataFrame, kept: DataFrame | None = None, days: Days | None = None
-    ) -> tuple[int, set[str]]:
-        """Overwrite the partitions that ``rows`` and ``kept`` fall in; return the number of ``rows`` and those."""
+        return F.trunc(day, "month") if table.partition == "month" else day
+
+    def _write(self, table: Table, rows: DataFrame, kept: DataFrame | None = None) -> tuple[int, set[str]]:
+        """Overwrite the partitions that ``rows`` and ``kept`` fall in. Returns the count of ``rows``, and the partitions."""
         merged = rows.withColumn("is_new", F.lit(True))
         if kept is not None:
             merged = merged.unionByName(kept.withColumn("is_new", F.lit(False)))
         seen = Observation()
         # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        laid_out = merged.withColumn(table.partition, self._partition_of(table, days)).hint("rebalance", table.partition)
+        laid_out = merged.withColumn(table.partition, self._partition_of(table)).hint("rebalance", table.partition)
         observed = laid_out.observe(
             seen, F.count_if("is_new").alias("rows"), F.collect_set(table.partition).alias("partitions")
         )

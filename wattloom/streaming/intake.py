@@ -8,9 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from wattloom.functions import periods
-from wattloom.functions.days import Days
 from wattloom.operators import ingest
-from wattloom.streaming.sinks import ReadingArchive, read_batches, write_batch
+from wattloom.operators.joins import prefilter
+from wattloom.streaming.sinks import BatchExtent, ReadingArchive, read_batches, write_batch
 
 _FILE_TOTALS = (
     StructType()
@@ -59,11 +59,14 @@ def file_totals(spark: SparkSession, location: str) -> DataFrame:
 
 def keep_new_readings(batch: DataFrame, batch_id: int, table: ReadingArchive) -> None:
     """Add to ``table`` those readings of a batch that it does not hold yet, once each."""
-    days = Days.listed_in(batch, periods.local_date("time", table.zone), table.zone)
+    extent = BatchExtent.from_metrics(batch.agg(*BatchExtent.aggregates(table.zone)).first().asDict(), table.zone)
     fresh = batch.select(*table.schema.names).distinct().alias("fresh")
-    seen = table.on_days(days).where(F.col("batch_id") < batch_id).alias("seen")
+    earlier = table.on_days(extent.days).where(F.col("batch_id") < batch_id)
+    seen = prefilter(earlier, batch, ["meter_id", "time"], extent.rows).alias("seen")
     same = [F.col(f"fresh.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in table.schema.names]
-    table.add(fresh.join(seen, same, "left_anti"), batch_id)
+    # Removing copies scatters every day over all tasks; gathering them again keeps the files few.
+    by_day = fresh.join(seen, same, "left_anti").withColumn("day", periods.local_date("time", table.zone))
+    table.add(by_day.hint("rebalance", "day"), batch_id)
 
 
 def deduplicate(readings: DataFrame, table: ReadingArchive) -> DataStreamWriter:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattloom.functions import clock, periods
+from wattloom.functions import clock
 from wattloom.functions.days import Days
 from wattloom.plans.repair import AffectedHours, recompute_hours
 from wattloom.plans.runtime import replace_days
@@ -23,26 +23,22 @@ from wattloom.sources.mart import Mart
 from wattloom.streaming.sinks import ReadingArchive
 
 
-def _cutoff(batch: DataFrame, watermark: datetime | None, settings: Settings) -> datetime | None:
-    """Up to where periods are closed once this batch is in. It never moves back. None if the batch is empty."""
-    latest = clock.fetch_instant(batch, F.max("time"))
-    if latest is None:
-        return None
+def _cutoff(latest: datetime, watermark: datetime | None, settings: Settings) -> datetime:
+    """Up to where periods are closed once a reading stamped ``latest`` is in. It never moves back."""
     return max(latest - settings.lag, watermark) if watermark else latest - settings.lag
 
 
 def roll_up_batch(batch: DataFrame, batch_id: int, archive: ReadingArchive, mart: Mart, settings: Settings) -> None:
     """Recompute the hours that a batch affects, and those that it closes for other meters."""
-    watermark = mart.watermark(settings.rollup_job)
-    cutoff = _cutoff(batch, watermark, settings)
-    if cutoff is None:
+    extent = archive.add(batch, batch_id)
+    if not extent.days:
         return
-    archive.add(batch, batch_id)
-    changed = batch.select("meter_id", "time")
+    watermark = mart.watermark(settings.rollup_job)
+    cutoff = _cutoff(extent.latest, watermark, settings)
+    changed = archive.on_days(extent.days).where(F.col("batch_id") == batch_id).drop("batch_id")
     if watermark and watermark < cutoff:
-        newly_closed = archive.between(clock.floor_to(watermark, HOUR, settings.zone), cutoff)
-        changed = changed.unionByName(newly_closed.select("meter_id", "time"))
-    recompute_hours(archive, mart, AffectedHours.by(changed, settings), cutoff, settings)
+        changed = changed.unionByName(archive.between(clock.floor_to(watermark, HOUR, settings.zone), cutoff))
+    recompute_hours(archive, mart, AffectedHours(changed, settings), cutoff, settings)
     mart.set_watermark(settings.rollup_job, cutoff)
 
 
@@ -58,14 +54,12 @@ def close_days_of_batch(
     batch: DataFrame, batch_id: int, archive: ReadingArchive, mart: Mart, settings: Settings
 ) -> None:
     """Write the sessions of the days that a batch closes, and rewrite closed days that it has late readings for."""
-    zone = settings.zone
-    watermark = mart.watermark(settings.runtime_job)
-    cutoff = _cutoff(batch, watermark, settings)
-    if cutoff is None:
+    extent = archive.add(batch, batch_id)
+    if not extent.days:
         return
-    archive.add(batch, batch_id)
-    open_day = clock.local_date(cutoff, zone)
-    days = Days.listed_in(batch, periods.local_date("time", zone), zone)
+    days, zone = extent.days, settings.zone
+    watermark = mart.watermark(settings.runtime_job)
+    open_day = clock.local_date(_cutoff(extent.latest, watermark, settings), zone)
     if watermark:
         days |= Days.between(clock.local_date(watermark, zone), open_day - DAY, zone)
     replace_days(archive, mart, days.before(open_day), settings)

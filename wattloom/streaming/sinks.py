@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date, datetime
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
-from wattloom.functions import periods
+from wattloom.functions import clock, periods
 from wattloom.functions.days import Days
 from wattloom.sources import folders
 from wattloom.sources.readings import FrameSource, ReadingSource, TimeRange
@@ -55,6 +57,30 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
+@dataclass(frozen=True)
+class BatchExtent:
+    """How many readings a micro-batch has, the days that they fall on, and the latest time among them."""
+
+    rows: int
+    days: Days
+    latest: datetime | None
+
+    @staticmethod
+    def aggregates(zone: str) -> list[Column]:
+        """What to compute over the batch for :meth:`from_metrics`."""
+        return [
+            F.count(F.lit(1)).alias("rows"),
+            F.collect_set(periods.local_date("time", zone)).alias("days"),
+            F.unix_micros(F.max("time")).alias("latest"),
+        ]
+
+    @classmethod
+    def from_metrics(cls, metrics: Mapping[str, Any], zone: str) -> BatchExtent:
+        """The extent described by the values of :meth:`aggregates`."""
+        days = Days.from_spans([(day, day) for day in metrics["days"]], zone)
+        return cls(metrics["rows"], days, clock.from_micros(metrics["latest"]) if days else None)
+
+
 class ReadingArchive(ReadingSource):
     """The readings that a stream has received, by local day, so that a batch can look up just the days it touches."""
 
@@ -64,10 +90,12 @@ class ReadingArchive(ReadingSource):
         self.schema = schema
         self.zone = zone
 
-    def add(self, readings: DataFrame, batch_id: int) -> None:
+    def add(self, readings: DataFrame, batch_id: int) -> BatchExtent:
         """Store a micro-batch; storing it again changes nothing."""
+        seen = Observation()
         by_day = readings.select(*self.schema.names, periods.local_date("time", self.zone).alias("day"))
-        write_batch(by_day.hint("rebalance", "day"), self.path, batch_id, "day")
+        write_batch(by_day.observe(seen, *BatchExtent.aggregates(self.zone)), self.path, batch_id, "day")
+        return BatchExtent.from_metrics(seen.get, self.zone)
 
     def on_days(self, days: Days | None = None) -> DataFrame:
         """The readings of some days, or of all, each with its ``batch_id``."""
