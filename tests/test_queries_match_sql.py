@@ -47,13 +47,18 @@ QUERIES = [
     (gapfill.gap_report, gapfill.MISSING_HOURS_SQL),
     (gapfill.worksheet_gap_fill, gapfill.WORKSHEET_FILL_SQL),
     (gapfill.choose_habit_day, gapfill.HABIT_DAYS_SQL),
+    (gapfill.habit_profile, gapfill.HABIT_PROFILES_SQL),
+    (gapfill.habit_fill_backtest, gapfill.HABIT_BACKTEST_SQL),
     (ingest.ingest_reading_lines, ingest.ACCEPTED_READINGS_SQL),
     (inspection.bucket_preview, inspection.BUCKET_LABELS_SQL),
+    (inspection.newest_bucket_preview, inspection.NEWEST_BUCKET_LABELS_SQL),
     (inspection.latest_readings, inspection.NEWEST_READINGS_SQL),
     (inspection.table_extent, inspection.TABLE_EXTENTS_SQL),
     (inspection.lookback_coverage, inspection.LOOKBACK_COVERAGE_SQL),
+    (inspection.meter_id_aliases, inspection.ID_ALIASES_SQL),
     (inspection.meter_groups_by_session, inspection.METER_GROUPS_SQL),
     (audit.counter_audit, audit.COUNTER_AUDIT_SQL),
+    (audit.stale_stored_hours, audit.STALE_HOURS_SQL),
     (audit.boundary_snapshots, audit.BOUNDARY_TRACE_SQL),
     (audit.snapshot_tolerance_sweep, audit.TOLERANCE_SWEEP_SQL),
     (audit.daily_energy_other_zones, audit.ZONE_DAYS_SQL),
@@ -63,6 +68,7 @@ QUERIES = [
     (counters.counter_reset_events, counters.COUNTER_FALLS_SQL),
     (counters.stuck_counters, counters.STUCK_STRETCHES_SQL),
     (billing.monthly_bill, billing.MONTHLY_BILL_SQL),
+    (billing.reactive_energy_charge, billing.REACTIVE_CHARGE_SQL),
     (billing.monthly_energy_trend, billing.MONTHLY_TREND_SQL),
     (billing.peak_window_what_if, billing.PEAK_WINDOWS_SQL),
     (billing.top_peak_consumers, billing.TOP_PEAK_CONSUMERS_SQL),

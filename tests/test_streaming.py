@@ -135,7 +135,7 @@ def test_status_board_ignores_arrival_order(spark, tmp_path, awkward_dir):
     board = str(tmp_path / "board")
     feed = Feed(spark, tmp_path, lambda stream: liveness.status_board(stream, board))
     feed.deliver_in_parts(in_any_order(spark, awkward_dir, "meter_readings"))
-    assert_same_rows(spark.read.parquet(board), run_sql(streams.STATUS_BOARD_SQL, awkward_dir))
+    assert_same_rows(liveness.read_status_board(spark, board), run_sql(streams.STATUS_BOARD_SQL, awkward_dir))
 
 
 def test_outages_span_batches(spark, tmp_path, awkward_dir, nearly_in_order):

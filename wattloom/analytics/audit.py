@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,6 +45,28 @@ def counter_audit(readings: DataFrame, allowed_kwh: float = 0.01, settings: Sett
     return days.select(*BUCKET_KEY, *columns, status.alias("status"))
 
 
+def stale_hours(readings: DataFrame, hourly: DataFrame, watermark: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+    """Hours closed by the watermark whose stored row is ``missing`` or ``stale``, judged by today's readings.
+
+    An estimate is stale only if the readings now give the hour's energy. This finds what needs a repair when nobody
+    kept track of which readings came late.
+    """
+    recomputed = snapshots.hourly_energy(
+        readings.where(F.col("time") <= periods.instant(watermark + settings.tolerance)), settings
+    ).where(F.col("bucket_start") <= periods.instant(watermark - HOUR))
+
+    def figures(hours: DataFrame, prefix: str) -> DataFrame:
+        samples, kwh = F.col("sample_count").cast("int"), F.round("impep_delta", 4)
+        return hours.select(*BUCKET_KEY, samples.alias(f"{prefix}_samples"), kwh.alias(f"{prefix}_kwh"))
+
+    stored_samples = F.col("stored_samples")
+    agrees = (stored_samples == F.col("raw_samples")) & F.col("stored_kwh").eqNullSafe(F.col("raw_kwh"))
+    needed_estimate = (stored_samples == 0) & F.isnull("raw_kwh")
+    status = F.when(stored_samples.isNull(), "missing").when(~(agrees | needed_estimate), "stale")
+    compared = figures(recomputed, "raw").join(figures(hourly, "stored"), list(BUCKET_KEY), "left")
+    return compared.withColumn("status", status).where(F.isnotnull("status"))
+
+
 def compare_energy_methods(
     readings: DataFrame, max_hold: timedelta = QUARTER_HOUR, settings: Settings = DEFAULTS
 ) -> DataFrame:

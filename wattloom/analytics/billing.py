@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions import periods
 from wattloom.functions.arrays import array_sum
-from wattloom.functions.energy import or_zero, total
+from wattloom.functions.energy import is_measured_hour, or_zero, total
 from wattloom.operators.ordered import so_far
 from wattloom.schemas import BUCKET_KEY, OFF_PEAK, PEAK
 from wattloom.settings import DEFAULTS, Settings
@@ -34,6 +36,24 @@ def monthly_bill(hourly: DataFrame, peak_rate: float, off_peak_rate: float, sett
     return months.withColumn("amount", F.col("wbp_kwh") * peak_rate + F.col("lwbp_kwh") * off_peak_rate)
 
 
+def reactive_charge(
+    hourly: DataFrame, kvarh_rate: float, min_power_factor: float = 0.85, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each meter-month's charge for inductive reactive energy beyond what ``min_power_factor`` allows.
+
+    Only measured hours in which both kinds of energy are known count, so estimates earn no free allowance.
+    """
+    months = (
+        hourly.where(is_measured_hour() & F.isnotnull("q1eq_delta"))
+        .groupBy(_month(settings), "meter_id")
+        .agg(F.sum("impep_delta").alias("kwh"), F.sum("q1eq_delta").alias("kvarh"))
+    )
+    allowance = F.col("kwh") * math.tan(math.acos(min_power_factor))
+    excess = F.greatest(F.col("kvarh") - allowance, F.lit(0))
+    power_factor = F.try_divide("kwh", F.hypot("kwh", "kvarh"))
+    return months.withColumns({"power_factor": power_factor, "excess_kvarh": excess, "amount": excess * kvarh_rate})
+
+
 def monthly_trend(hourly: DataFrame, older_daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each meter's energy per day, month by month, against the calendar month before.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators.components import component_roots
+from wattloom.operators.joins import with_group_values
 from wattloom.session import stage
 
 
@@ -16,8 +17,8 @@ def meter_groups(readings: DataFrame) -> DataFrame:
     to one another, so a session costs one link per meter.
     """
     memberships = stage(readings.select("meter_id", "session_id").distinct())
-    hubs = memberships.dropna().groupBy("session_id").agg(F.min("meter_id").alias("hub"))
-    seats = stage(memberships.dropna().join(hubs, "session_id").select("meter_id", "hub"))
+    with_hubs = with_group_values(memberships.dropna(), "session_id", {"hub": (F.min, "meter_id")}, spread_by="meter_id")
+    seats = stage(with_hubs.select("meter_id", "hub"))
     roots = component_roots(seats, "meter_id", "hub").withColumnRenamed("node", "meter_id")
 
     # Every session is counted once, at its hub.
@@ -28,5 +29,5 @@ def meter_groups(readings: DataFrame) -> DataFrame:
         .join(roots, "meter_id", "left")
         .withColumn("group_id", F.coalesce("root", "meter_id"))
     )
-    groups = meters.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("sessions").alias("group_sessions"))
-    return meters.join(groups, "group_id").select("meter_id", "group_id", "group_size", "group_sessions")
+    totals = {"group_size": (F.sum, F.lit(1)), "group_sessions": (F.sum, "sessions")}
+    return with_group_values(meters, "group_id", totals, spread_by="meter_id").select("meter_id", "group_id", *totals)

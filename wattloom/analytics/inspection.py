@@ -6,11 +6,12 @@ from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions import periods
 from wattloom.functions.energy import tariff_band
+from wattloom.operators.joins import with_group_values
 from wattloom.settings import DEFAULTS, HOUR, QUARTER_HOUR, Settings
 
 
@@ -40,24 +41,44 @@ def label_buckets(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     )
 
 
-def newest_readings(
-    readings: DataFrame, count: int = 10, meter_id: str | None = None, *, per_meter: bool = True
-) -> DataFrame:
-    """The ``count`` newest readings of each meter, or of all together, with their ``recency`` from 1.
+def _newest_first() -> list[Column]:
+    return [F.desc_nulls_last(name) for name in ("time", "pt", "impep")]
 
-    Either way each scan task keeps only its own newest rows before anything is shuffled.
-    """
+
+def _candidates(readings: DataFrame, count: int, meter_id: str | None) -> DataFrame:
     if count < 1:
         raise ValueError("count must be at least 1")
-    if meter_id is not None:
-        readings = readings.where(F.col("meter_id") == meter_id)
-    newest_first = [F.desc_nulls_last(name) for name in ("time", "pt", "impep")]
-    if per_meter:
-        order = Window.partitionBy("meter_id").orderBy(*newest_first)
-    else:
-        readings = readings.orderBy(*newest_first, "meter_id").limit(count)
-        order = Window.orderBy(*newest_first, "meter_id")
-    return readings.withColumn("recency", F.row_number().over(order)).where(F.col("recency") <= count)
+    return readings if meter_id is None else readings.where(F.col("meter_id") == meter_id)
+
+
+def newest_per_meter(readings: DataFrame, count: int = 10, meter_id: str | None = None) -> DataFrame:
+    """The ``count`` newest readings of each meter, or of one, with their ``recency`` from 1.
+
+    Each scan task keeps only its own newest rows per meter before anything is shuffled.
+    """
+    recency = F.row_number().over(Window.partitionBy("meter_id").orderBy(*_newest_first()))
+    return _candidates(readings, count, meter_id).withColumn("recency", recency).where(F.col("recency") <= count)
+
+
+def newest_overall(readings: DataFrame, count: int = 10, meter_id: str | None = None) -> DataFrame:
+    """The ``count`` newest readings of all meters together, or of one, newest first."""
+    return _candidates(readings, count, meter_id).orderBy(*_newest_first(), "meter_id", "device_type").limit(count)
+
+
+def id_aliases(readings: DataFrame) -> DataFrame:
+    """Meter ids that differ from a busier one, their ``main_id``, only in case or surrounding spaces.
+
+    Every job takes ids exactly as written, so the readings under an alias are missing from their real meter's rows.
+    """
+    ids = readings.groupBy("meter_id").agg(
+        F.count("*").alias("reading_count"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
+    )
+    busiest = {"main": (F.min, F.struct(-F.col("reading_count"), "meter_id"))}
+    return (
+        with_group_values(ids.withColumn("spelling", F.lower(F.trim("meter_id"))), "spelling", busiest, "meter_id")
+        .select("meter_id", F.col("main.meter_id").alias("main_id"), "reading_count", "first_time", "last_time")
+        .where(F.col("meter_id") != F.col("main_id"))
+    )
 
 
 def table_extents(tables: Mapping[str, DataFrame]) -> DataFrame:

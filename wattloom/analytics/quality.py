@@ -97,11 +97,14 @@ def voltage_events(
     """
     volts = readings.select("meter_id", "time", *PHASE_VOLTAGES, periods.floor_to("time", max_gap).alias("bucket"))
     abnormal = (F.least(*PHASE_VOLTAGES) < sag_below) | (F.greatest(*PHASE_VOLTAGES) > swell_above)
-    disturbed = volts.where(abnormal).select("meter_id", "bucket").distinct()
+    # A bucket too many does no harm, so a hash will do. It keeps this side small, and Spark can split a skewed join
+    # only if neither side was just aggregated on the join key.
+    bucket_hash = F.xxhash64("meter_id", "bucket")
+    disturbed = volts.where(abnormal).select("meter_id", "bucket").distinct().select(bucket_hash.alias("disturbed"))
 
     value, side = F.col("value"), F.col("side")
     states = (
-        volts.join(disturbed, ["meter_id", "bucket"], "left_semi")
+        volts.join(disturbed, bucket_hash == F.col("disturbed"), "left_semi")
         .unpivot(["meter_id", "time"], list(PHASE_VOLTAGES), "phase", "value")
         .where(value.isNotNull())
         .withColumn("side", F.when(value < sag_below, -1).when(value > swell_above, 1).otherwise(0))

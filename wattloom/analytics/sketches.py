@@ -9,6 +9,7 @@ from wattloom.functions import periods
 from wattloom.functions.energy import is_on, tariff_band
 from wattloom.schemas import BUCKET_KEY, PHASE_VOLTAGES
 from wattloom.settings import DEFAULTS, Settings
+from wattloom.sources import folders
 
 # A power percentile is off by at most one part in this many of the ranks.
 RANK_ACCURACY = 1000
@@ -55,8 +56,8 @@ def daily_voltage_summaries(readings: DataFrame, settings: Settings = DEFAULTS)
 def store_daily_summaries(summaries: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write summaries to a table, replacing the days that they cover, and return the whole table."""
     days = summaries.withColumn("day", periods.local_date("bucket_start", settings.zone)).hint("rebalance", "day")
-    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-    return summaries.sparkSession.read.schema(summaries.schema).parquet(path).select(*summaries.columns)
+    folders.overwrite_partitions(days, path, "day")
+    return folders.read_partitions(summaries.sparkSession, path, summaries.schema, "day")
 
 
 def monthly_voltage_percentiles(summaries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -131,8 +131,8 @@ def _ingest(run: Run) -> object:
 
 def _preview(run: Run) -> object:
     """Show the newest readings with the buckets and the tariff band that they would be saved under."""
-    newest = inspection.newest_readings(run.source.all(), run.args.count, run.args.meter, per_meter=False)
-    return inspection.label_buckets(newest.orderBy("recency"), run.settings)
+    newest = inspection.newest_overall(run.source.all(), run.args.count, run.args.meter)
+    return inspection.label_buckets(newest, run.settings)
 
 
 def _minutes(text: str) -> timedelta:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattloom.settings import MICROSECOND
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def now() -> datetime:
@@ -25,12 +25,12 @@ def as_utc(moment: datetime) -> datetime:
 
 def to_micros(moment: datetime) -> int:
     """Microseconds since the epoch."""
-    return (as_utc(moment) - _EPOCH) // MICROSECOND
+    return (as_utc(moment) - EPOCH) // MICROSECOND
 
 
 def from_micros(value: int) -> datetime:
     """The instant that many microseconds after the epoch."""
-    return _EPOCH + value * MICROSECOND
+    return EPOCH + value * MICROSECOND
 
 
 def fetch_instant(rows: DataFrame, aggregate: Column) -> datetime | None:
@@ -43,7 +43,7 @@ def floor_to(moment: datetime, width: timedelta, zone: str) -> datetime:
     """Start of the local clock interval, an hour or a fraction of one, that holds ``moment``."""
     moment = as_utc(moment)
     offset = moment.astimezone(ZoneInfo(zone)).utcoffset()
-    return moment - (moment - _EPOCH + offset) % width
+    return moment - (moment - EPOCH + offset) % width
 
 
 def local_date(moment: datetime, zone: str) -> date:

@@ -51,15 +51,15 @@ def predict_hours(history: DataFrame, wanted: DataFrame, settings: Settings = DE
     known = history.select(*BUCKET_KEY, finite("impep_delta").alias("kwh")).where(F.isnotnull("kwh"))
     hours = with_typical_kwh(known.unionByName(wanted.select(*BUCKET_KEY), allowMissingColumns=True), settings)
 
-    # Hours beyond the history take the level of its last day.
+    # Hours beyond the history take the level of its last day. Whole milliwatt-hours add up the same in any order.
     by_meter = Window.partitionBy("meter_id")
     is_known, typical = F.isnotnull("kwh"), F.col("typical_kwh")
     day = F.unix_date(periods.local_date("bucket_start", settings.zone))
     hours = hours.withColumns(
         {
             "day": F.least(day, F.max(F.when(is_known, day)).over(by_meter)),
-            "used": F.when(is_known, F.least("kwh", LEVEL_CAP * typical)),
-            "usual": F.when(is_known, typical),
+            "used": F.when(is_known, F.rint(F.least("kwh", LEVEL_CAP * typical) * 1e6)),
+            "usual": F.when(is_known, F.rint(typical * 1e6)),
         }
     )
 

@@ -2,7 +2,7 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). It never adds edges, and
 needs a number of passes that grows with the logarithm of the component size, not with the length of its paths. Each
-step is a minimum per node and a join, so a node with very many neighbours is never gathered in one place.
+step is a salted minimum per node, so a node with very many neighbours is never gathered in one place.
 """
 
 from __future__ import annotations
@@ -10,22 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from wattloom.operators.joins import with_group_values
 from wattloom.session import stage
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point the greater neighbours of each node at the least node of its neighbourhood."""
-    least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(least, "root", "left").select(
-        "node", F.coalesce("least", "root").alias("root"), F.col("least").isNotNull().alias("moved")
+    both_ways = edges.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("centre", "neighbour"))
+    centre, least = F.col("centre"), F.col("least")
+    return (
+        with_group_values(both_ways, "centre", {"least": (F.min, "neighbour")}, spread_by="neighbour")
+        .where(F.col("neighbour") > centre)
+        .select(F.col("neighbour").alias("node"), F.least(least, centre).alias("root"), (least < centre).alias("moved"))
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.col("root") != F.col("least")
-    return edges.join(least, "node").select(
+    return with_group_values(edges, "node", {"least": (F.min, "root")}, spread_by="root").select(
         F.when(moved, F.col("root")).otherwise(F.col("node")).alias("node"),
         F.col("least").alias("root"),
         (F.col("moved") | moved).alias("moved"),

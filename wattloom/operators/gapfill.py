@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattloom import schemas
 from wattloom.functions import periods
-from wattloom.functions.energy import or_zero, plausible_frequency, plausible_power_factor
+from wattloom.functions.energy import is_measured_hour, or_zero, plausible_frequency, plausible_power_factor
 from wattloom.functions.text import parse_dates
 from wattloom.schemas import BUCKET_KEY, means_of
 from wattloom.session import stage
@@ -219,3 +219,35 @@ def suggest_habit_days(hourly: DataFrame, settings: Settings = DEFAULTS) -> Data
         )
         .select("meter_id", "weekday", "best.habit_day", "best.template_hours", "best.template_kwh", "candidate_days")
     )
+
+
+def habit_profiles(requests: DataFrame, hourly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The template of each request, hour by hour, with each hour's ``share`` of its energy."""
+    share = F.col("habit_kwh") / F.sum("habit_kwh").over(Window.partitionBy("request_id"))
+    template = templates(requests, habit_hours(hourly, settings))
+    return template.select("request_id", *_HABIT_KEY, "hour", "habit_kwh", share.alias("share"))
+
+
+def backtest_habit_fill(hourly: DataFrame, days_back: int = 7, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per meter, how far off a fill would have been on hours that were in fact measured.
+
+    The true total of each day's template hours is shared out by the template from ``days_back`` earlier, and for
+    comparison evenly. Where ``habit_error_kwh`` is not the smaller summed error, one habit day tells nothing useful.
+    """
+    measured = hourly.where(is_measured_hour())
+    target = periods.at_hour(F.date_add("habit_day", days_back), F.col("hour"), settings.zone)
+    actual, habit_kwh, day = F.col("impep_delta"), F.col("habit_kwh"), Window.partitionBy(*_HABIT_KEY)
+    guesses = {"habit": F.sum(actual).over(day) * habit_kwh / F.sum(habit_kwh).over(day), "even": F.avg(actual).over(day)}
+    return (
+        habit_hours(measured, settings)
+        .withColumn("bucket_start", target)
+        .join(measured, list(BUCKET_KEY))
+        .withColumns(guesses)
+        .groupBy("meter_id")
+        .agg(
+            F.count_distinct("habit_day").alias("days_tested"),
+            F.count("*").alias("hours_tested"),
+            F.sum(actual).alias("kwh"),
+            *(F.sum(F.abs(F.col(guess) - actual)).alias(f"{guess}_error_kwh") for guess in guesses),
+        )
+    )

@@ -1,7 +1,7 @@
 """Validation and typing of the comma-separated lines that loggers export.
 
 A line holds the 34 reading columns in order, unquoted. Fields are trimmed of spaces and an empty one is null. Spark's
-CSV parser is too lenient for billing data: it takes ``NaN``, ``1f`` and a date without a time.
+CSV parser is too lenient for billing data, taking ``NaN``, ``1f`` or a date without a time, so patterns go first.
 """
 
 from __future__ import annotations
@@ -12,31 +12,39 @@ from pyspark.sql import functions as F
 from wattloom.functions.text import fits, parse_instant
 from wattloom.schemas import MACHINE, MEASURES, READINGS
 
-_TEXT_FIELDS = len(READINGS) - len(MEASURES)
+_TEXT_FIELDS = READINGS.names[: -len(MEASURES)]
 
 # Possessive quantifiers keep the match linear in the length of the line, whatever junk it holds.
 _MEASURE = r" *+(?:[+-]?+\d++(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)?+ *+"
-_LINE_WITH_VALID_MEASURES = rf"[^,]*+(?:,[^,]*+){{{_TEXT_FIELDS - 1}}}(?:,{_MEASURE}){{{len(MEASURES)}}}"
+_ALL_MEASURES = rf"{_MEASURE}(?:,{_MEASURE}){{{len(MEASURES) - 1}}}"
 
 
-def _field(name: str) -> Column:
-    text = F.trim(F.get("fields", READINGS.names.index(name)))
-    return F.when(text != "", text)
+def _text(name: str) -> Column:
+    field = F.trim(F.get("fields", _TEXT_FIELDS.index(name)))
+    return F.when(field != "", field)
+
+
+def _measures_text() -> Column:
+    return F.get("fields", len(_TEXT_FIELDS))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Add to each ``raw_line`` its ``fields``, its ``time`` and the ``reason`` for rejecting it, null if it is valid."""
+    """Add to each ``raw_line`` its ``time`` and the ``reason`` for rejecting it, which is null if it is valid.
+
+    ``fields`` holds the text fields and then, still in one piece, the measures.
+    """
     line = F.col("raw_line")
     reason = (
-        F.when(F.coalesce(F.trim(line), F.lit("")) == "", "blank")
-        .when(F.size("fields") != len(READINGS), "wrong_field_count")
-        .when(_field("time") == "time", "header")
-        .when(F.col("time").isNull(), "bad_time")
-        .when(_field("meter_id").isNull(), "missing_meter_id")
-        .when(~fits(line, _LINE_WITH_VALID_MEASURES), "bad_number")
+        F.when(fits(_measures_text(), _ALL_MEASURES) & F.isnotnull("time") & F.isnotnull(_text("meter_id")), None)
+        .when(F.coalesce(F.trim(line), F.lit("")) == "", "blank")
+        .when(F.regexp_count(line, F.lit(",")) + 1 != len(READINGS), "wrong_field_count")
+        .when(_text("time") == "time", "header")
+        .when(F.isnull("time"), "bad_time")
+        .when(F.isnull(_text("meter_id")), "missing_meter_id")
+        .otherwise("bad_number")
     )
     return (
-        lines.withColumn("fields", F.split(line, ","))
+        lines.withColumn("fields", F.split(line, ",", len(_TEXT_FIELDS) + 1))
         .withColumn("time", parse_instant(F.trim(F.substring_index(line, ",", 1))))
         .withColumn("reason", reason)
     )
@@ -49,12 +57,18 @@ def _origin(checked: DataFrame) -> list[str]:
 
 def accepted_readings(checked: DataFrame) -> DataFrame:
     """The valid lines as typed readings. A missing device type means a machine."""
-    return checked.where(F.col("reason").isNull()).select(
-        *_origin(checked),
-        "time",
-        *(_field(name).alias(name) for name in ("session_id", "cycle_id", "meter_id")),
-        F.coalesce(_field("device_type"), F.lit(MACHINE)).alias("device_type"),
-        *(_field(name).try_cast("double").alias(name) for name in MEASURES),
+    schema = ", ".join(f"{name} double" for name in MEASURES)
+    measures = F.from_csv(_measures_text(), schema, {"ignoreLeadingWhiteSpace": "true"})
+    return (
+        checked.where(F.isnull("reason"))
+        .withColumn("measures", measures)
+        .select(
+            *_origin(checked),
+            "time",
+            *(_text(name).alias(name) for name in ("session_id", "cycle_id", "meter_id")),
+            F.coalesce(_text("device_type"), F.lit(MACHINE)).alias("device_type"),
+            "measures.*",
+        )
     )
 
 

@@ -1,15 +1,18 @@
-"""Sparing a large table its shuffle when only a few of its keys matter."""
+"""Joins that stay cheap when few keys matter, and parallel when one key has most of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # This many 64-bit hashes make a broadcast table of about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# The number of parts that a large group is split into.
+SALTS = 1024
+
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_count: int) -> DataFrame:
     """The ``rows`` whose key is in ``wanted``, and possibly others: an exact join must follow.
@@ -21,3 +24,17 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_cou
         return rows
     hashes = wanted.select(F.xxhash64(*key).alias("wanted_hash"))
     return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("wanted_hash"), "left_semi")
+
+
+def with_group_values(
+    rows: DataFrame, key: str, values: Mapping[str, tuple[Callable[..., Column], Column | str]], spread_by: str
+) -> DataFrame:
+    """Add aggregates of its whole group to every row, as a window would, but without a task per group.
+
+    ``values`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and what to apply it to. Groups are salted by
+    ``spread_by``, a column that varies within them. Only one row per salt meets the others of its group.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), SALTS))
+    parts = salted.groupBy(key, "salt").agg(*(merge(value).alias(name) for name, (merge, value) in values.items()))
+    wholes = {name: merge(name).over(Window.partitionBy(key)) for name, (merge, _) in values.items()}
+    return salted.join(parts.withColumns(wholes), [key, "salt"]).drop("salt")

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import clock, periods
@@ -37,11 +37,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PendingRange:
-    """What one run has to do: buckets from ``start`` that end by ``cutoff``, from readings stamped up to ``as_of``."""
+    """What one run has to do: the buckets from ``start`` that end by ``cutoff``.
+
+    ``readings`` run from the snapshot tolerance before ``start`` up to the clock.
+    """
 
     start: datetime
     cutoff: datetime
-    as_of: datetime
+    readings: DataFrame
 
 
 def first_watermark(source: ReadingSource, as_of: datetime, settings: Settings) -> datetime:
@@ -66,34 +69,29 @@ def pending_range(
         watermark = min(first_watermark(source, as_of, settings), cutoff)
     elif watermark >= cutoff:
         return None
-    return PendingRange(lookback_start(watermark, settings), cutoff, as_of)
+    start = lookback_start(watermark, settings)
+    return PendingRange(start, cutoff, source.fetch(start - settings.tolerance, as_of + MICROSECOND))
 
 
-def _with_snapshot_margin(
-    source: ReadingSource, start: datetime, end: datetime, pending: PendingRange, settings: Settings
-) -> DataFrame:
-    last = min(end + settings.tolerance, pending.as_of)
-    return source.between(start - settings.tolerance, last + MICROSECOND)
+def closed_buckets(pending: PendingRange, settings: Settings = DEFAULTS) -> list[Change]:
+    """The five-minute buckets and the hours of a pending range that have ended."""
 
+    def in_closed_bucket(time: str, width: timedelta) -> Column:
+        first_open = clock.floor_to(pending.cutoff, width, settings.zone)
+        return periods.in_ranges(F.col(time), [(periods.instant(pending.start), periods.instant(first_open))])
 
-def closed_buckets(source: ReadingSource, pending: PendingRange, settings: Settings = DEFAULTS) -> list[Change]:
-    """The five-minute buckets and the hours of a pending range that have ended."""
+    five_minute = rollups.five_minute_rollup(pending.readings.where(in_closed_bucket("time", FIVE_MINUTES)), settings)
+    hourly = rollups.hourly_rollup(pending.readings, settings).where(in_closed_bucket("bucket_start", HOUR))
     days = Days.overlapping(pending.start, pending.cutoff, settings.zone)
-    closed_readings = source.between(pending.start, clock.floor_to(pending.cutoff, FIVE_MINUTES, settings.zone))
-    open_hour = clock.floor_to(pending.cutoff, HOUR, settings.zone)
-    hours = rollups.hourly_rollup(_with_snapshot_margin(source, pending.start, open_hour, pending, settings), settings)
-    is_closed = F.col("bucket_start").between(periods.instant(pending.start), periods.instant(open_hour - HOUR))
-    return [
-        Change(FIVE_MINUTE, rollups.five_minute_rollup(closed_readings, settings), days),
-        Change(HOURLY, hours.where(is_closed), days),
-    ]
+    return [Change(FIVE_MINUTE, five_minute, days), Change(HOURLY, hourly, days)]
 
 
 def midnight_counters(source: ReadingSource, pending: PendingRange, settings: Settings = DEFAULTS) -> Change:
     """The counters of every day that a reading in the pending range lies in or may close."""
-    days = Days.overlapping(pending.start - settings.tolerance - MICROSECOND, pending.cutoff, settings.zone)
-    [(first_midnight, last_midnight)] = days.ranges()
-    readings = _with_snapshot_margin(source, first_midnight, last_midnight, pending, settings)
+    first_fetched = pending.start - settings.tolerance
+    days = Days.overlapping(first_fetched - MICROSECOND, pending.cutoff, settings.zone)
+    [(first_midnight, _)] = days.ranges()
+    readings = source.between(first_midnight - settings.tolerance, first_fetched).unionByName(pending.readings)
     counted = days.covers("time") & (F.col("time") < periods.instant(pending.cutoff))
     return Change(DAY_COUNTERS, snapshots.day_counters(readings, settings, counted), days)
 
@@ -130,7 +128,7 @@ def refresh_rollups(
     if pending is None:
         log.info("%s is up to date", settings.rollup_job)
         return {table.name: 0 for table in AGGREGATE_TABLES}
-    written = mart.upsert_all([*closed_buckets(source, pending, settings), midnight_counters(source, pending, settings)])
+    written = mart.upsert_all([*closed_buckets(pending, settings), midnight_counters(source, pending, settings)])
     written |= roll_up_days(mart, Days.overlapping(pending.start, pending.cutoff, settings.zone), settings)
     mart.set_watermark(settings.rollup_job, pending.cutoff)
     log.info("%s covered %s to %s and wrote %s", settings.rollup_job, pending.start, pending.cutoff, written)

@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.analytics import audit
+from wattloom.functions import clock
 from wattloom.operators import snapshots
 from wattloom.queries import sql
 from wattloom.queries.rollups import DAY_COUNTERS_SQL
 from wattloom.schemas import ACTIVE_COUNTERS
+from wattloom.settings import DEFAULTS
 from wattloom.sources.datasets import read_table
+from wattloom.sources.mart import watermark_in
 
 
 def counter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +22,13 @@ def counter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.counter_audit(read_table(spark, data_dir, "meter_readings"))
 
 
+def stale_stored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours behind the rollup job's watermark for which the hourly table disagrees with the readings."""
+    watermark = watermark_in(read_table(spark, data_dir, "etl_state"), DEFAULTS.rollup_job) or clock.EPOCH
+    readings, hourly = read_table(spark, data_dir, "meter_readings"), read_table(spark, data_dir, "hourly_history")
+    return audit.stale_hours(readings, hourly, watermark)
+
+
 def boundary_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading behind each hour boundary of each meter."""
     return snapshots.boundary_trace(read_table(spark, data_dir, "meter_readings"))
@@ -54,6 +64,15 @@ COUNTER_AUDIT_SQL = f"""
         FROM {sql.hour_energy("meter_readings")} GROUP BY 1, 2
     ) USING (bucket_start, meter_id)"""
 
+STALE_HOURS_SQL = f"""
+    SELECT bucket_start, meter_id, r.sample_count AS raw_samples, round(r.impep_delta, 4) AS raw_kwh,
+        s.sample_count AS stored_samples, round(s.impep_delta, 4) AS stored_kwh,
+        CASE WHEN stored_samples IS NULL THEN 'missing' ELSE 'stale' END AS status
+    FROM {sql.hour_energy("meter_readings")} r LEFT JOIN hourly_history s USING (bucket_start, meter_id)
+    WHERE bucket_start + INTERVAL 1 HOUR <= {sql.watermark("meter_readings_wbp")} AND CASE
+        WHEN stored_samples = 0 THEN raw_kwh IS NOT NULL
+        ELSE stored_samples IS DISTINCT FROM raw_samples OR stored_kwh IS DISTINCT FROM raw_kwh END"""
+
 BOUNDARY_TRACE_SQL = f"""
     WITH boundaries AS (
         SELECT DISTINCT meter_id, unnest([hour, hour + INTERVAL 1 HOUR]) AS boundary

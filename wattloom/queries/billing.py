@@ -16,6 +16,11 @@ def monthly_bill(
     return billing.monthly_bill(read_table(spark, data_dir, "hourly_history"), peak_rate, off_peak_rate)
 
 
+def reactive_energy_charge(spark: SparkSession, data_dir: str, kvarh_rate: float = 1100.0) -> DataFrame:
+    """What each meter's month would be charged for a power factor below 0.85."""
+    return billing.reactive_charge(read_table(spark, data_dir, "hourly_history"), kvarh_rate)
+
+
 def monthly_energy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-on-month energy per meter, across the old daily table and the current hourly one."""
     return billing.monthly_trend(read_table(spark, data_dir, "hourly_history"), read_table(spark, data_dir, "daily_legacy"))
@@ -48,6 +53,12 @@ MONTHLY_BILL_SQL = f"""
         CAST(count_if(counter_reset) AS INTEGER) AS reset_hours, 1500 * wbp_kwh + 1000 * lwbp_kwh AS amount
     FROM hourly_history GROUP BY 1, 2"""
 
+REACTIVE_CHARGE_SQL = f"""
+    SELECT {_MONTH} AS bucket_start, meter_id, sum(impep_delta) AS kwh, sum(q1eq_delta) AS kvarh,
+        kwh / nullif(sqrt(kwh ** 2 + kvarh ** 2), 0) AS power_factor,
+        greatest(kvarh - kwh * sqrt(1 - 0.85 ** 2) / 0.85, 0) AS excess_kvarh, 1100 * excess_kvarh AS amount
+    FROM hourly_history WHERE {sql.MEASURED} AND q1eq_delta IS NOT NULL GROUP BY 1, 2"""
+
 MONTHLY_TREND_SQL = f"""
     WITH recent AS (
         SELECT {sql.start_of("day", "bucket_start")} AS bucket_start, meter_id, sum(impep_delta) AS kwh

@@ -71,6 +71,16 @@ def choose_habit_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return gapfill.suggest_habit_days(read_table(spark, data_dir, "hourly_history"))
 
 
+def habit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours and proportions that each request would copy from its habit day."""
+    return gapfill.habit_profiles(_requests(spark, data_dir), read_table(spark, data_dir, "hourly_history"))
+
+
+def habit_fill_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether, for each meter, the same weekday a week earlier places energy better than an even split does."""
+    return gapfill.backtest_habit_fill(read_table(spark, data_dir, "hourly_history"))
+
+
 def worksheet_gap_fill(spark: SparkSession, data_dir: str, habit_day: date = WORKSHEET_HABIT_DAY) -> DataFrame:
     """Fill the gaps entered in the worksheet, and return each day's off-peak energy before and after."""
     mart = trial_mart(spark, data_dir, "hourly_history")
@@ -186,6 +196,25 @@ HABIT_DAYS_SQL = f"""
         FROM hourly_history WHERE {_IN_TEMPLATE} AND {sql.MEASURED} GROUP BY 1, 2)
     QUALIFY row_number() OVER (PARTITION BY meter_id, weekday ORDER BY template_hours DESC, habit_day DESC) = 1"""
 
+HABIT_PROFILES_SQL = f"""
+    SELECT request_id, r.meter_id, habit_day, {sql.hour_of("bucket_start")} AS hour, impep_delta AS habit_kwh,
+        habit_kwh / sum(habit_kwh) OVER (PARTITION BY request_id) AS share
+    FROM fill_requests r JOIN hourly_history h ON h.meter_id = r.meter_id AND {sql.date_of("bucket_start")} = habit_day
+    WHERE {_IN_TEMPLATE} AND hour >= coalesce(from_hour, 0) AND hour < coalesce(until_hour, 24)"""
+
+HABIT_BACKTEST_SQL = f"""
+    WITH measured AS (FROM hourly_history WHERE {sql.MEASURED}),
+    guesses AS (
+        SELECT t.meter_id, {sql.date_of("t.bucket_start")} AS day, t.impep_delta AS actual,
+            sum(actual) OVER one_day * h.impep_delta / sum(h.impep_delta) OVER one_day AS by_habit,
+            avg(actual) OVER one_day AS evenly
+        FROM measured t JOIN (FROM measured WHERE {_IN_TEMPLATE}) h
+            ON h.meter_id = t.meter_id AND h.bucket_start = t.bucket_start - INTERVAL 168 HOUR
+        WINDOW one_day AS (PARTITION BY t.meter_id, day))
+    SELECT meter_id, count(DISTINCT day) AS days_tested, count(*) AS hours_tested, sum(actual) AS kwh,
+        sum(abs(by_habit - actual)) AS habit_error_kwh, sum(abs(evenly - actual)) AS even_error_kwh
+    FROM guesses GROUP BY 1"""
+
 WORKSHEET_AMOUNTS_SQL = f"""
     SELECT meter_id, fill_day, max(CAST(amount AS DOUBLE)) AS total_kwh, count(*) AS entries,
         DATE '{WORKSHEET_HABIT_DAY}' AS habit_day

@@ -16,9 +16,14 @@ def bucket_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.label_buckets(read_table(spark, data_dir, "meter_readings"))
 
 
+def newest_bucket_preview(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The same for the newest readings of the whole site, to hold against the wall clock."""
+    return inspection.label_buckets(inspection.newest_overall(read_table(spark, data_dir, "meter_readings"), count))
+
+
 def latest_readings(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The newest readings of each meter, to see that it reports and that its clock is right."""
-    newest = inspection.newest_readings(read_table(spark, data_dir, "meter_readings"), count)
+    newest = inspection.newest_per_meter(read_table(spark, data_dir, "meter_readings"), count)
     return newest.select("meter_id", "recency", "time", "pt", "impep", tariff_band("time", DEFAULTS).alias("tariff_band"))
 
 
@@ -33,6 +38,11 @@ def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.lookback_coverage(read_table(spark, data_dir, "late_readings"))
 
 
+def meter_id_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that look like misspellings of another meter's, with how many readings went astray under each."""
+    return inspection.id_aliases(read_table(spark, data_dir, "meter_readings"))
+
+
 def meter_groups_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of meters that shared logging sessions tie to the same collectors."""
     return collectors.meter_groups(read_table(spark, data_dir, "meter_readings"))
@@ -47,6 +57,15 @@ BUCKET_LABELS_SQL = f"""
         {sql.band("time")} AS tariff_band
     FROM meter_readings"""
 
+NEWEST_BUCKET_LABELS_SQL = f"""{BUCKET_LABELS_SQL}
+    ORDER BY time DESC, pt DESC NULLS LAST, impep DESC NULLS LAST, meter_id, device_type LIMIT 10"""
+
+ID_ALIASES_SQL = """
+    SELECT meter_id,
+        first(meter_id) OVER (PARTITION BY lower(trim(meter_id, ' ')) ORDER BY count(*) DESC, meter_id) AS main_id,
+        count(*) AS reading_count, min(time) AS first_time, max(time) AS last_time
+    FROM meter_readings GROUP BY meter_id QUALIFY main_id <> meter_id"""
+
 NEWEST_READINGS_SQL = f"""
     SELECT meter_id, CAST(row_number() OVER (
             PARTITION BY meter_id ORDER BY time DESC, pt DESC NULLS LAST, impep DESC NULLS LAST) AS INTEGER) AS recency,

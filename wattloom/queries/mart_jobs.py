@@ -76,7 +76,7 @@ def refresh_mart_restart(
     source, mart = reading_source(spark, data_dir), trial_mart(spark, data_dir)
     rollup.refresh_rollups(source, mart, first_run)
     if pending := rollup.pending_range(source, mart, interrupted_run):
-        mart.upsert_all(rollup.closed_buckets(source, pending))
+        mart.upsert_all(rollup.closed_buckets(pending))
     rollup.refresh_rollups(source, mart, interrupted_run)
     rollup.refresh_rollups(source, mart, after_all_readings(source))
     return mart.read(DAILY)

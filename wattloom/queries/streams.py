@@ -1,9 +1,13 @@
-"""The streaming jobs, each run over the files of the exported tables until it has caught up."""
+"""The streaming jobs, each run over the exported tables until it has caught up.
+
+Jobs that close periods by event time get a replay in time order. The others stream the tables' files as they lie.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from wattloom.queries import sql
 from wattloom.queries.rollups import FIVE_MINUTE_ROLLUP_SQL, daily_sql, five_minute_sql, hourly_sql
@@ -11,9 +15,10 @@ from wattloom.queries.trial import trial_mart
 from wattloom.schemas import READINGS
 from wattloom.session import scratch_folder
 from wattloom.settings import DEFAULTS
-from wattloom.sources.datasets import stream_tables
+from wattloom.sources.datasets import read_table, stream_tables
 from wattloom.sources.mart import DAILY, SESSIONS
 from wattloom.streaming import intake, liveness, marts, windows
+from wattloom.streaming.replay import replay
 from wattloom.streaming.sinks import ReadingArchive, append_to, catch_up
 
 
@@ -23,20 +28,23 @@ def _new_paths(spark: SparkSession) -> tuple[str, str]:
     return f"{folder}/output", f"{folder}/checkpoint"
 
 
-def _appended(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    output, progress = _new_paths(spark)
-    catch_up(spark, append_to(rows, output), progress)
-    return spark.read.schema(rows.schema).parquet(output)
+def _emitted(readings: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What a streaming transformation has appended to its table by the end of a replay."""
+    spark = readings.sparkSession
+    output = scratch_folder(spark, "stream")
+    replay(readings, lambda stream: append_to(transform(stream), output))
+    return spark.read.parquet(output)
 
 
 def stream_agg_5min(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute buckets that the reading stream has closed."""
-    return _appended(spark, windows.closed_five_minute_buckets(stream_tables(spark, data_dir, "meter_readings")))
+    return _emitted(read_table(spark, data_dir, "meter_readings"), windows.closed_five_minute_buckets)
 
 
 def stream_demand_alerts(spark: SparkSession, data_dir: str, limit_watts: float = 30_000.0) -> DataFrame:
     """The alerts that the stream has raised for high 15-minute demand in the peak band."""
-    return _appended(spark, windows.demand_alerts(stream_tables(spark, data_dir, "meter_readings"), limit_watts))
+    powers = read_table(spark, data_dir, "meter_readings").select("time", "meter_id", "pt")
+    return _emitted(powers, lambda stream: windows.demand_alerts(stream, limit_watts))
 
 
 def stream_refresh_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +58,10 @@ def stream_refresh_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of the days that the reading stream has closed."""
-    output, progress = _new_paths(spark)
-    needed = StructType([READINGS[name] for name in ("time", "meter_id", "device_type", "pt")])
-    archive, mart = ReadingArchive(spark, output, needed, DEFAULTS.zone), trial_mart(spark, data_dir)
-    catch_up(spark, marts.maintain_sessions(stream_tables(spark, data_dir, "meter_readings"), archive, mart), progress)
+    powers = read_table(spark, data_dir, "meter_readings").select("time", "meter_id", "device_type", "pt")
+    archive = ReadingArchive(spark, scratch_folder(spark, "stream"), powers.schema, DEFAULTS.zone)
+    mart = trial_mart(spark, data_dir)
+    replay(powers, lambda stream: marts.maintain_sessions(stream, archive, mart))
     return mart.read(SESSIONS)
 
 
@@ -77,14 +85,13 @@ def stream_meter_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status board: each meter's latest reading, and whether it is on, off or silent."""
     output, progress = _new_paths(spark)
     catch_up(spark, liveness.status_board(stream_tables(spark, data_dir, "meter_readings"), output), progress)
-    return spark.read.schema(liveness.STATUS_BOARD).parquet(output)
+    return liveness.read_status_board(spark, output)
 
 
 def stream_reading_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of more than 15 minutes that the stream has seen, those still going on included."""
-    output, progress = _new_paths(spark)
-    outage_log = liveness.OutageLog(spark, output)
-    catch_up(spark, outage_log.follow(stream_tables(spark, data_dir, "meter_readings")), progress)
+    outage_log = liveness.OutageLog(spark, scratch_folder(spark, "stream"))
+    replay(read_table(spark, data_dir, "meter_readings").select("time", "meter_id"), outage_log.follow)
     return outage_log.outages()
 
 

@@ -1,8 +1,11 @@
-"""Listing and creating folders on any file system that Spark can read."""
+"""Partitioned Parquet folders on any file system that Spark can read."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _resolve(spark: SparkSession, folder: str):
@@ -23,3 +26,27 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
         return []
     names = [status.getPath().getName() for status in file_system.listStatus(path)]
     return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+
+
+def read_folders(spark: SparkSession, schema: StructType | str, paths: Sequence[str], **options: str) -> DataFrame:
+    """The rows in some Parquet folders; an empty table if there are no folders."""
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).options(**options).parquet(*paths)
+
+
+def read_partitions(
+    spark: SparkSession, folder: str, schema: StructType | str, column: str, wanted: Callable[[str], bool] | None = None
+) -> DataFrame:
+    """The rows of the partitions whose value is ``wanted``, or of all; none if the table does not exist yet."""
+    values = filter(wanted, partition_values(spark, folder, column))
+    return read_folders(spark, schema, [f"{folder}/{column}={value}" for value in values])
+
+
+def overwrite_partitions(rows: DataFrame, folder: str, *columns: str) -> None:
+    """Replace the partitions for which there are ``rows``, and no others.
+
+    Spark swaps them in once the whole write has succeeded. So ``rows`` may be computed from the very partitions that
+    they replace, and a task that is run again after an executor was lost still finds the old files.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(folder)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions import periods
 from wattloom.functions.days import Days
+from wattloom.session import run_together
 from wattloom.settings import DEFAULTS
 from wattloom.sources import folders
 from wattloom.sources.mart import JOB_STATE, TABLES, Change, Mart, RowCounts, Table, confined_to
@@ -20,8 +20,7 @@ from wattloom.sources.mart import JOB_STATE, TABLES, Change, Mart, RowCounts, Ta
 class ParquetMart(Mart):
     """One folder per table under ``location``, partitioned by the days or months of ``zone``.
 
-    A change rewrites only the partitions it touches, by dynamic partition overwrite. Spark swaps them in when the
-    whole write has succeeded, so tasks that are run again after an executor is lost still find the old files.
+    A change lists, reads and rewrites only the partitions that it touches, so its cost does not grow with history.
     """
 
     def __init__(self, spark: SparkSession, location: str, zone: str = DEFAULTS.zone) -> None:
@@ -55,12 +54,8 @@ class ParquetMart(Mart):
 
     def upsert_all(self, changes: Sequence[Change]) -> RowCounts:
         """Run the writes side by side, so that the last tasks of one do not leave the cluster idle."""
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                change.table.name: pool.submit(inheritable_thread_target(self.spark)(self.upsert), *change)
-                for change in changes
-            }
-        return {name: write.result() for name, write in writes.items()}
+        counts = run_together(self.spark, [partial(self.upsert, *change) for change in changes])
+        return {change.table.name: count for change, count in zip(changes, counts)}
 
     def replace(self, table: Table, rows: DataFrame, days: Days | None = None) -> int:
         stored = self._partitions(table, days)
@@ -68,8 +63,8 @@ class ParquetMart(Mart):
         if stored and days is not None and table.partition == "month":
             kept = self._read_partitions(table, stored).where(~days.covers("bucket_start"))
         count, written = self._write(table, confined_to(rows, days), kept)
-        for value in set(stored) - written:
-            self._empty_partition(table, value)
+        # A dynamic overwrite leaves alone the partitions for which it has no rows.
+        run_together(self.spark, [partial(self._empty_partition, table, value) for value in set(stored) - written])
         return count
 
     def set_watermark(self, job_name: str, processed_until: datetime) -> None:
@@ -78,7 +73,7 @@ class ParquetMart(Mart):
             periods.instant(processed_until).alias("last_processed_until"),
             F.current_timestamp().alias("updated_at"),
         )
-        self._overwrite_partitions(JOB_STATE, state)
+        folders.overwrite_partitions(state, self.path(JOB_STATE), JOB_STATE.partition)
 
     def clear_watermark(self, job_name: str) -> None:
         if job_name in self._partitions(JOB_STATE):
@@ -102,7 +97,7 @@ class ParquetMart(Mart):
         return [value for value in values if date.fromisoformat(value) in wanted]
 
     def _read(self, table: Table, paths: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
+        rows = folders.read_folders(self.spark, table.schema, paths)
         rows = rows.select(*table.schema.names) if table.partition in table.schema.names else rows.drop(table.partition)
         return rows.fillna(dict(table.defaults)) if table.defaults else rows
 
@@ -126,14 +121,10 @@ class ParquetMart(Mart):
         observed = laid_out.observe(
             seen, F.count_if("is_new").alias("rows"), F.collect_set(table.partition).alias("partitions")
         )
-        self._overwrite_partitions(table, observed.drop("is_new"))
+        folders.overwrite_partitions(observed.drop("is_new"), self.path(table), table.partition)
         metrics = seen.get
         return metrics["rows"], {str(value) for value in metrics["partitions"]}
 
-    def _overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(table.partition).parquet(self.path(table))
-
     def _empty_partition(self, table: Table, value: str) -> None:
         nothing = self._read(table, []).drop(table.partition)
         nothing.write.mode("overwrite").parquet(self._partition_path(table, value))

@@ -41,6 +41,10 @@ class ReadingSource(ABC):
         """The readings from ``start`` up to, but without, ``end``."""
         return self.within([(start, end)])
 
+    def fetch(self, start: datetime, end: datetime) -> DataFrame:
+        """Like :meth:`between`, for readings that will be scanned several times."""
+        return self.between(start, end)
+
     def earliest(self) -> datetime | None:
         """Time of the first reading; None if there is none."""
         return clock.fetch_instant(self.all(), F.min("time"))

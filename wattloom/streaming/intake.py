@@ -5,21 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from wattloom.functions import periods
 from wattloom.operators import ingest
 from wattloom.operators.joins import prefilter
-from wattloom.streaming.sinks import BatchExtent, ReadingArchive, read_batches, write_batch
+from wattloom.sources import folders
+from wattloom.streaming.sinks import BatchExtent, ReadingArchive, write_batch
 
-_FILE_TOTALS = (
-    StructType()
-    .add("file_name", StringType())
-    .add("accepted", LongType())
-    .add("rejected", LongType())
-    .add("first_time", TimestampType())
-    .add("last_time", TimestampType())
-)
+_FILE_TOTALS = "file_name string, accepted long, rejected long, first_time timestamp, last_time timestamp"
 
 
 def _sum_by_file(totals: DataFrame) -> DataFrame:
@@ -54,7 +47,7 @@ def ingest_stream(lines: DataFrame, location: str) -> DataStreamWriter:
 
 def file_totals(spark: SparkSession, location: str) -> DataFrame:
     """Per file, the lines accepted and rejected so far and the time range of the accepted ones."""
-    return _sum_by_file(read_batches(spark, f"{location}/file_totals", _FILE_TOTALS))
+    return _sum_by_file(folders.read_partitions(spark, f"{location}/file_totals", _FILE_TOTALS, "batch_id"))
 
 
 def keep_new_readings(batch: DataFrame, batch_id: int, table: ReadingArchive) -> None:

@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from wattloom.functions import clock, periods
 from wattloom.functions.energy import KWH_PER_UNIT, is_on
@@ -15,7 +14,8 @@ from wattloom.session import checkpoint
 from wattloom.settings import DEFAULTS, QUARTER_HOUR, Settings
 from wattloom.sources import folders
 
-STATUS_BOARD = "meter_id string, last_time timestamp, pt double, impep_kwh double, reading_count long, status string"
+_STATUS_BOARD = "meter_id string, last_time timestamp, pt double, impep_kwh double, reading_count long, status string"
+_SPELLS = "meter_id string, first_seen timestamp, last_seen timestamp, resumed_at timestamp, batch_id long"
 
 
 def status_board(
@@ -40,19 +40,26 @@ def status_board(
             .when(is_on("latest.pt", settings.on_threshold), "on")
             .otherwise("off")
         )
-        board.select(
+        rows = board.select(
             "meter_id",
             F.col("latest.time").alias("last_time"),
             "latest.pt",
             (F.col("latest.impep") * KWH_PER_UNIT).alias("impep_kwh"),
             "reading_count",
             status.alias("status"),
-        ).write.mode("overwrite").parquet(path)
+            F.lit("current").alias("board"),
+        )
+        # As a partition, the old board stays readable until the new one is complete.
+        folders.overwrite_partitions(rows, path, "board")
 
-    folders.make_folder(readings.sparkSession, path)
     return meters.writeStream.outputMode("complete").foreachBatch(publish)
 
 
+def read_status_board(spark: SparkSession, path: str) -> DataFrame:
+    """The table kept by :func:`status_board`; empty until the first reading has arrived."""
+    return folders.read_partitions(spark, path, _STATUS_BOARD, "board")
+
+
 class OutageLog:
     """A table of the silences of each meter, maintained from a stream.
 
@@ -65,15 +72,6 @@ class OutageLog:
     in two alternating partitions, so that a replayed batch still finds what it started from.
     """
 
-    _SPELLS = (
-        StructType()
-        .add("meter_id", StringType())
-        .add("first_seen", TimestampType())
-        .add("last_seen", TimestampType())
-        .add("resumed_at", TimestampType())
-        .add("batch_id", LongType())
-    )
-
     def __init__(
         self, spark: SparkSession, path: str, min_gap: timedelta = QUARTER_HOUR, settings: Settings = DEFAULTS
     ) -> None:
@@ -102,8 +100,8 @@ class OutageLog:
             return
         is_final = F.col("resumed_at") <= periods.instant(latest - self.lag)
         part = F.when(is_final, f"final-{batch_id}").otherwise(f"open-{batch_id % 2}")
-        writer = spells.withColumns({"batch_id": F.lit(batch_id).cast("long"), "part": part}).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self.path)
+        labelled = spells.withColumns({"batch_id": F.lit(batch_id).cast("long"), "part": part})
+        folders.overwrite_partitions(labelled, self.path, "part")
 
     def outages(self) -> DataFrame:
         """All outages so far. One that is still going on has no ``resumed_at``.
@@ -119,8 +117,7 @@ class OutageLog:
         )
 
     def _read(self, prefix: str) -> DataFrame:
-        parts = [part for part in folders.partition_values(self.spark, self.path, "part") if part.startswith(prefix)]
-        return self.spark.read.schema(self._SPELLS).parquet(*(f"{self.path}/part={part}" for part in parts))
+        return folders.read_partitions(self.spark, self.path, _SPELLS, "part", lambda part: part.startswith(prefix))
 
     def _merge(self, stretches: DataFrame) -> DataFrame:
         """Join the stretches of each meter that overlap or lie at most ``min_gap`` apart."""

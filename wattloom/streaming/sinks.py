@@ -47,14 +47,7 @@ def _with_batch_id(schema: StructType) -> StructType:
 
 def write_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
     """Store a micro-batch in partitions of its own, so that a replay replaces its rows instead of adding them."""
-    writer = rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch_id").parquet(path)
-
-
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows stored by :func:`write_batch` without further partition columns; none if it never ran."""
-    paths = [path] if folders.partition_values(spark, path, "batch_id") else []
-    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    folders.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, *partition_by, "batch_id")
 
 
 @dataclass(frozen=True)
@@ -101,8 +94,7 @@ class ReadingArchive(ReadingSource):
         """The readings of some days, or of all, each with its ``batch_id``."""
         stored = folders.partition_values(self.spark, self.path, "day")
         paths = [f"{self.path}/day={day}" for day in stored if days is None or date.fromisoformat(day) in days]
-        reader = self.spark.read.schema(_with_batch_id(self.schema))
-        return reader.option("basePath", self.path).parquet(*paths).drop("day") if paths else reader.parquet()
+        return folders.read_folders(self.spark, _with_batch_id(self.schema), paths, basePath=self.path).drop("day")
 
     def all(self) -> DataFrame:
         return self.on_days().drop("batch_id")
