@@ -79,7 +79,9 @@ def _hours(random: Random) -> list[dict]:
                         "meter_id": meter,
                         "device_type": _mostly(random, _usual_type(meter), TYPES),
                         "sample_count": _mostly(random, 12, (0, 1)),
-                        "tariff_band": _mostly(random, "WBP" if 18 <= hour < 22 else "LWBP", ("WBP", "LWBP", "x"), 0.05),
+                        "tariff_band": _mostly(
+                            random, "WBP" if 18 <= hour < 22 else "LWBP", ("WBP", "LWBP", "x"), 0.05
+                        ),
                         "frequency_avg": random.choice((None, 0.0, 49.0, 50.5, 51.0, 60.0)),
                         "impep_delta": _mostly(random, random.randrange(1, 5) / 2, (None, None, 0.0, 9.0, 90.0), 0.25),
                         "counter_reset": random.random() < 0.05,
@@ -155,10 +157,14 @@ def _requests(random: Random) -> list[dict]:
 def _worksheet(random: Random) -> list[dict]:
     return [
         {
-            "tanggal": _mostly(random, f"{_some_day(random)}", (None, "", " 2023-10-12 ", "2023-13-01", "1/10/23"), 0.25),
+            "tanggal": _mostly(
+                random, f"{_some_day(random)}", (None, "", " 2023-10-12 ", "2023-13-01", "1/10/23"), 0.25
+            ),
             "meter_id": random.choice((*METERS, BUSY_METER, None, "unknown")),
             "device_type": random.choice(TYPES),
-            "kwh_lwbp": _mostly(random, f" {random.randrange(99)}.5", (None, " ", "0", "7", "1,5", "-2", "1e3", "NaN"), 0.4),
+            "kwh_lwbp": _mostly(
+                random, f" {random.randrange(99)}.5", (None, " ", "0", "7", "1,5", "-2", "1e3", "NaN"), 0.4
+            ),
             "jam_kosong": random.choice((None, "0,1,2", "all day")),
             "catatan": random.choice((None, 'says "ok", twice', "two\nlines", "old\r\nstyle", "ends in \\", "#note")),
         }
@@ -174,30 +180,45 @@ def _lines(random: Random, readings: list[dict]) -> list[dict]:
         zone = random.choice((JAKARTA, timezone.utc, timezone(-210 * MINUTE)))
         time = row["time"].astimezone(zone).isoformat(random.choice("T ")).replace("+00:00", random.choice(("", "Z")))
         texts = [(row[name] or "").replace(",", " ") for name in schemas.READINGS.names[1:5]]
-        numbers = [_mostly(random, "" if row[name] is None else str(row[name]), odd_numbers, 0.02) for name in schemas.MEASURES]
-        lines.append(",".join([_mostly(random, f" {time}", bad_times), *texts, *numbers][: _mostly(random, 34, (9, 33))]))
-    return [{"line_id": number, "file_name": f"export-{number % 7}", "raw_line": line} for number, line in enumerate(lines)]
+        numbers = [
+            _mostly(random, "" if row[name] is None else str(row[name]), odd_numbers, 0.02) for name in schemas.MEASURES
+        ]
+        fields = [_mostly(random, f" {time}", bad_times), *texts, *numbers]
+        lines.append(",".join(fields[: _mostly(random, 34, (9, 33))]))
+    return [
+        {"line_id": number, "file_name": f"export-{number % 7}", "raw_line": line} for number, line in enumerate(lines)
+    ]
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every table, in no particular order."""
     random = Random(seed)
-    readings = [row for meter in METERS for row in _series(random, meter, random.choice((1, 200, 300)), (0, 5, 5, 10, 15))]
+    readings = [
+        row for meter in METERS for row in _series(random, meter, random.choice((1, 200, 300)), (0, 5, 5, 10, 15))
+    ]
     readings += _series(random, BUSY_METER, 500, (0, 0, 1, 1, 3))
     random.shuffle(readings)
     on_time, late = readings[150:], readings[:200]
     delays = (0 * MINUTE, 75 * MINUTE, 2 * HOUR, 135 * MINUTE, 7 * HOUR, 4 * DAY)
-    jobs = {"meter_readings_wbp": _local(10, 30, 1), "meter_runtime_daily": _local(10, 30, 6), "retired job": _local(1, 1)}
+    jobs = {
+        "meter_readings_wbp": _local(10, 30, 1),
+        "meter_runtime_daily": _local(10, 30, 6),
+        "retired job": _local(1, 1),
+    }
     return {
         "meter_readings": on_time,
-        "late_readings": [{**row, "arrived_at": _mostly(random, row["time"] + random.choice(delays), (None,))} for row in late],
+        "late_readings": [
+            {**row, "arrived_at": _mostly(random, row["time"] + random.choice(delays), (None,))} for row in late
+        ],
         "reading_lines": _lines(random, readings),
         "hourly_history": _hours(random),
         "daily_legacy": _legacy_days(random),
         "runtime_history": _sessions(random),
         "fill_requests": _requests(random),
         "gap_worksheet": _worksheet(random),
-        "etl_state": [{"job_name": job, "last_processed_until": time, "updated_at": time} for job, time in jobs.items()],
+        "etl_state": [
+            {"job_name": job, "last_processed_until": time, "updated_at": time} for job, time in jobs.items()
+        ],
     }
 
 

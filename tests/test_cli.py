@@ -13,7 +13,8 @@ from wattloom.sources.parquet_mart import ParquetMart
 
 def test_commands_work_together(spark, tmp_path, capsys):
     def run(command: str) -> str:
-        main(command.format(tmp=tmp_path, source=f"--readings {tmp_path}/raw", mart=f"--mart {tmp_path}/mart").split(), spark)
+        typed = command.format(tmp=tmp_path, source=f"--readings {tmp_path}/raw", mart=f"--mart {tmp_path}/mart")
+        main(typed.split(), spark)
         return capsys.readouterr().out
 
     times = [at("08:00") + step * 30 * MINUTE for step in range(5)]
@@ -42,7 +43,13 @@ def test_commands_work_together(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="no_template"):
         run("fill {mart} --meter m --days 2026-08-01 --total-kwh 5 --habit-day 2026-01-01")
     run("fill {mart} --meter m --days 2026-08-01 --total-kwh 5 --habit-day 2026-08-04")
-    request = {"request_id": 1, "meter_id": "m", "day_list": "2026-08-02", "total_kwh": 6.0, "habit_day": at("12:00").date()}
+    request = {
+        "request_id": 1,
+        "meter_id": "m",
+        "day_list": "2026-08-02",
+        "total_kwh": 6.0,
+        "habit_day": at("12:00").date(),
+    }
     frame(spark, schemas.FILL_REQUESTS, [request]).write.parquet(f"{tmp_path}/requests")
     assert "|ok" in run("fill-many {mart} --requests {tmp}/requests --dry-run")
     run("fill-many {mart} --requests {tmp}/requests")

@@ -57,7 +57,8 @@ def test_columns_and_single_instants_agree(spark, zone):
     )
     days = [clock.local_date(moment, zone) for moment in moments]
     assert values(result) == [
-        (moment, clock.floor_to(moment, HOUR, zone), day, clock.midnight(day, zone)) for moment, day in zip(moments, days)
+        (moment, clock.floor_to(moment, HOUR, zone), day, clock.midnight(day, zone))
+        for moment, day in zip(moments, days)
     ]
 
 
@@ -102,7 +103,13 @@ def test_date_lists(spark, typed, dates):
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"zone": "Mars/Olympus"}, {"peak_end_hour": 25}, {"lag": -MINUTE}, {"chunk": 0 * HOUR}, {"rollup_job": "a/b"}]
+    "wrong", [
+        {"zone": "Mars/Olympus"},
+        {"peak_end_hour": 25},
+        {"lag": -MINUTE},
+        {"chunk": 0 * HOUR},
+        {"rollup_job": "a/b"},
+    ]
 )
 def test_settings_are_validated(wrong):
     with pytest.raises(ValueError):

@@ -29,7 +29,14 @@ def requests(spark, *changes: dict):
 @pytest.fixture
 def stored(spark):
     habit = {"08:00": 2.0, "09:00": 2.0, "10:00": 4.0, "11:00": 0.0, "19:00": 5.0, "22:00": 3.0}
-    gauges = {"uab_avg": 400.0, "pt_avg": 2000.0, "pft_avg": 1.2, "pfa_avg": 0.7, "frequency_avg": 0.0, "device_type": ""}
+    gauges = {
+        "uab_avg": 400.0,
+        "pt_avg": 2000.0,
+        "pft_avg": 1.2,
+        "pfa_avg": 0.7,
+        "frequency_avg": 0.0,
+        "device_type": "",
+    }
     rows = [hour("07:00", 2.0, **gauges), *(hour(start, kwh) for start, kwh in habit.items())]
     return hours(spark, [*rows, hour("08-01 10:00", 1.5), hour("08-01 09:00", None)])
 
@@ -54,8 +61,20 @@ def test_each_day_gets_exactly_its_quota_on_its_missing_hours(spark, stored):
 
 
 def test_estimate_copies_scales_and_sanitises_its_habit_hour(spark, stored):
-    allocation = gapfill.allocate(requests(spark, {"day_list": "2026-08-02", "total_kwh": 3.0, "until_hour": 8}), stored)
-    columns = ("uab_avg", "pt_avg", "ia_avg", "pft_avg", "pfa_avg", "pfb_avg", "frequency_avg", "device_type", "sample_count")
+    allocation = gapfill.allocate(
+        requests(spark, {"day_list": "2026-08-02", "total_kwh": 3.0, "until_hour": 8}), stored
+    )
+    columns = (
+        "uab_avg",
+        "pt_avg",
+        "ia_avg",
+        "pft_avg",
+        "pfa_avg",
+        "pfb_avg",
+        "frequency_avg",
+        "device_type",
+        "sample_count",
+    )
     assert values(gapfill.estimated_hours(allocation, stored), *columns) == [
         (400, 3000, None, 0.95, 0.7, None, 50, "energy", 0)
     ]
@@ -77,7 +96,10 @@ def test_fill_rolls_up_despite_bad_requests_and_a_second_fill_changes_nothing(sp
     mixed = requests(spark, {"day_list": "x"}, {}, {"meter_id": "unknown", "day_list": "0001-01-01,9999-12-31"})
     assert fill_gaps(mixed, mart).written == {HOURLY.name: 7, DAILY.name: 2, MONTHLY.name: 1}
     assert fill_gaps(mixed, mart).written[HOURLY.name] == 0
-    assert values(mart.read(DAILY), "bucket_start", "impep_lwbp_kwh") == [(at("08-01 00:00"), 11.5), (at("08-02 00:00"), 10)]
+    assert values(mart.read(DAILY), "bucket_start", "impep_lwbp_kwh") == [
+        (at("08-01 00:00"), 11.5),
+        (at("08-02 00:00"), 10),
+    ]
     assert mart.read(HOURLY).count() == 15
 
 
@@ -104,7 +126,9 @@ def replay(typed_requests: list[dict], stored_hours: list[dict]) -> list[tuple]:
         except (TypeError, ValueError):
             continue
         until = 18 if request["until_hour"] is None else min(request["until_hour"], 18)
-        habit = {h: table.get((meter, request["habit_day"], h), ("", 0)) for h in range(request["from_hour"] or 0, until)}
+        habit = {
+            h: table.get((meter, request["habit_day"], h), ("", 0)) for h in range(request["from_hour"] or 0, until)
+        }
         template = {h: kwh for h, (band, kwh) in habit.items() if band == "LWBP" and kwh > 0}
         for day in days:
             left = quota = request["total_kwh"] / len(days)
@@ -114,7 +138,9 @@ def replay(typed_requests: list[dict], stored_hours: list[dict]) -> list[tuple]:
                 kwh = round(share + 1e-9, 4)
                 left -= kwh
                 table[meter, day, h] = ("LWBP", kwh)
-                filled.append((datetime(day.year, day.month, day.day, h, tzinfo=JAKARTA), meter, request["request_id"], kwh))
+                filled.append(
+                    (datetime(day.year, day.month, day.day, h, tzinfo=JAKARTA), meter, request["request_id"], kwh)
+                )
     return sorted(filled)
 
 
@@ -171,4 +197,8 @@ def test_import_keeps_valid_rows_and_quarantines_the_others(spark, tmp_path):
     )
     amounts = import_worksheet(spark, str(tmp_path / "sheet.csv"), HABIT_DAY, str(tmp_path / "bad"))
     assert values(amounts) == [("m", date(2026, 8, 1), 7, 2, HABIT_DAY)]
-    assert values(spark.read.parquet(str(tmp_path / "bad")), "reason") == [("bad_amount",), ("bad_date",), ("missing_meter_id",)]
+    assert values(spark.read.parquet(str(tmp_path / "bad")), "reason") == [
+        ("bad_amount",),
+        ("bad_date",),
+        ("missing_meter_id",),
+    ]

@@ -16,7 +16,9 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain, star, ring = names[:400], names[400:690], names[690:]
     links = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise([*ring, *ring]), ("alone", "alone")]
     roots = component_roots(spark.createDataFrame(links, "a string, b string"), "a", "b")
-    assert values(roots) == sorted((node, min(group)) for group in (chain, star, ring) for node in group if node != min(group))
+    assert values(roots) == sorted(
+        (node, min(group)) for group in (chain, star, ring) for node in group if node != min(group)
+    )
 
 
 def share_of_near_enough(found: list[dict], id_column: str, points: dict[str, np.ndarray], slack: float) -> float:
@@ -35,7 +37,9 @@ def share_of_near_enough(found: list[dict], id_column: str, points: dict[str, np
 
 def search(spark, vectors: np.ndarray, **options) -> tuple[list[dict], str, dict]:
     points = {f"p{number}": vector for number, vector in enumerate(vectors)}
-    rows = spark.createDataFrame([(name, vector.tolist()) for name, vector in points.items()], "id string, v array<double>")
+    rows = spark.createDataFrame(
+        [(name, vector.tolist()) for name, vector in points.items()], "id string, v array<double>"
+    )
     return records(nearest_neighbours(rows, "id", "v", 3, **options)), "id", points
 
 

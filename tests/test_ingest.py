@@ -19,13 +19,21 @@ def checked(spark, *lines: str | None):
 
 
 def test_times_become_instants_and_a_missing_zone_means_utc(spark):
-    times = ["2026-08-04T05:00:00Z", " 2026-08-04 05:00:00 ", "2026-08-04 12:00:00.000+07:00", "2026-08-04T01:30:00-03:30"]
-    assert values(accepted_readings(checked(spark, *(line(time=time) for time in times))), "time") == [(at("12:00"),)] * 4
+    times = [
+        "2026-08-04T05:00:00Z",
+        " 2026-08-04 05:00:00 ",
+        "2026-08-04 12:00:00.000+07:00",
+        "2026-08-04T01:30:00-03:30",
+    ]
+    typed = accepted_readings(checked(spark, *(line(time=time) for time in times)))
+    assert values(typed, "time") == [(at("12:00"),)] * 4
 
 
 def test_fields_are_trimmed_and_typed(spark):
     typed = accepted_readings(checked(spark, line(meter_id=" Mé ", session_id=" ", pt=" -1.5E+2 ", q4eq="+7", ua="  ")))
-    assert values(typed, "meter_id", "device_type", "session_id", "pt", "q4eq", "ua") == [("Mé", "energy", None, -150, 7, None)]
+    assert values(typed, "meter_id", "device_type", "session_id", "pt", "q4eq", "ua") == [
+        ("Mé", "energy", None, -150, 7, None)
+    ]
 
 
 @pytest.mark.parametrize(

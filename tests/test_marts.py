@@ -46,7 +46,8 @@ def test_new_mart_has_seven_empty_tables(mart):
 
 def test_upsert_replaces_whole_rows_by_exact_key_and_keeps_the_rest(spark, mart):
     mart.create_tables()
-    old = [hour("10:00", 1.0, meter_id=meter, pt_max=9.0) for meter in ("m", "m ", "M", "炉")] + [hour("08-05 10:00", 2.0)]
+    old = [hour("10:00", 1.0, meter_id=meter, pt_max=9.0) for meter in ("m", "m ", "M", "炉")]
+    old.append(hour("08-05 10:00", 2.0))
     assert mart.upsert(HOURLY, hours(spark, old), august(4, 5)) == 5
 
     new = hours(spark, [hour("10:00", None), hour("11:00", 3.0)])

@@ -43,7 +43,9 @@ def stored(spark, data_dir) -> list[dict]:
 
 @pytest.fixture
 def measured(stored) -> list[dict]:
-    return [row for row in stored if row["sample_count"] > 0 and row["impep_delta"] is not None and not row["counter_reset"]]
+    return [
+        row for row in stored if row["sample_count"] > 0 and row["impep_delta"] is not None and not row["counter_reset"]
+    ]
 
 
 def by_meter(rows) -> dict[str, dict]:
@@ -77,7 +79,9 @@ def test_forecast_beats_the_mean(spark, tables, data_dir, measured):
 def test_gap_estimates_beat_the_mean_on_hidden_days(spark, tables, data_dir, stored, measured):
     training = by_meter(row for row in measured if row["local"].day not in models.HIDDEN_DAYS_OF_MONTH)
     spans = {meter: (min(starts), max(starts)) for meter, starts in by_meter(stored).items() if meter in training}
-    grid = {(meter, first + n * HOUR) for meter, (first, last) in spans.items() for n in range((last - first) // HOUR + 1)}
+    grid = {
+        (meter, first + n * HOUR) for meter, (first, last) in spans.items() for n in range((last - first) // HOUR + 1)
+    }
     wanted = {(meter, start) for meter, start in grid if start not in training[meter]}
     result = records(models.learned_gap_estimates(spark, data_dir))
     scores = check_predictions(result, "estimate_kwh", wanted, training, by_meter(measured))
@@ -88,12 +92,17 @@ def test_held_out_hours_do_not_affect_predictions(spark, sample_dir):
     hourly = read_table(spark, sample_dir, "hourly_history")
     later = F.col("bucket_start") >= periods.instant(HOLDOUT)
     changed = hourly.withColumn("impep_delta", F.when(later, 1e6).otherwise(F.col("impep_delta")))
-    for predict in (lambda rows: forecast.forecast_hours(rows, models.HOLDOUT_START), lambda rows: forecast.estimate_gaps(rows, later)):
+    for predict in (
+        lambda rows: forecast.forecast_hours(rows, models.HOLDOUT_START),
+        lambda rows: forecast.estimate_gaps(rows, later),
+    ):
         assert_same_rows(predict(changed).drop("actual_kwh"), predict(hourly).drop("actual_kwh"))
 
 
 def test_forecast_follows_a_change_of_level_and_shrugs_off_nan(spark):
-    rows = [hour(at("07-01 00:00") + n * HOUR, (10.0 if n < 24 * 22 else 20.0) * (n % 24 >= 12)) for n in range(24 * 31)]
+    rows = [
+        hour(at("07-01 00:00") + n * HOUR, (10.0 if n < 24 * 22 else 20.0) * (n % 24 >= 12)) for n in range(24 * 31)
+    ]
     rows += [hour("06-30 13:00", math.nan), hour("06-30 13:00", math.inf, meter_id="broken")]
     result = forecast.forecast_hours(hours(spark, rows), date(2026, 8, 1), hours=24)
     assert values(result.groupBy("meter_id").agg(F.round(F.max("forecast_kwh"), -1), F.min("forecast_kwh"))) == [
@@ -117,17 +126,21 @@ def test_similar_meters_are_the_nearest_by_shape(spark, data_dir, measured):
 
 def test_clusters_explain_most_of_the_variation(spark, tables, data_dir, measured):
     day_shapes = shares(measured, lambda row: (row["local"].replace(hour=0), row["meter_id"]))
-    result = {(row["bucket_start"], row["meter_id"]): row for row in records(models.load_shape_clusters(spark, data_dir))}
+    result = {
+        (row["bucket_start"], row["meter_id"]): row for row in records(models.load_shape_clusters(spark, data_dir))
+    }
     assert result.keys() == day_shapes.keys()
     for number in {row["cluster_no"] for row in result.values()}:
         members = [key for key, row in result.items() if row["cluster_no"] == number]
         points = np.array([day_shapes[key] for key in members])
         assert 0 <= number < 8
-        assert [result[key]["distance"] for key in members] == pytest.approx(np.linalg.norm(points - points.mean(0), axis=1))
+        assert [result[key]["distance"] for key in members] == pytest.approx(
+            np.linalg.norm(points - points.mean(0), axis=1)
+        )
     if tables in REALISTIC:
         everything = np.array(list(day_shapes.values()))
-        remaining = sum(row["distance"] ** 2 for row in result.values()) / ((everything - everything.mean(0)) ** 2).sum()
-        assert remaining <= 0.6
+        in_one_cluster = ((everything - everything.mean(0)) ** 2).sum()
+        assert sum(row["distance"] ** 2 for row in result.values()) <= 0.6 * in_one_cluster
 
 
 def test_fewer_shapes_than_clusters(spark):
@@ -152,14 +165,21 @@ def test_device_types_are_recognised_in_the_held_out_week(spark, tables, data_di
     assert all(0 <= row["utils_score"] <= 1 for row in result)
     assert all((row["utils_score"] >= 0.5) == (row["predicted_type"] == "utils") for row in result)
     if tables in REALISTIC:
-        recalls = [mean(row["predicted_type"] == kind for row in result if row["device_type"] == kind) for kind in schemas.DEVICE_TYPES]
+        recalls = [
+            mean(row["predicted_type"] == kind for row in result if row["device_type"] == kind)
+            for kind in schemas.DEVICE_TYPES
+        ]
         assert mean(recalls) >= 0.85
 
 
 def test_prediction_ignores_id_declared_type_and_sample_count(spark, sample_dir):
     hourly = read_table(spark, sample_dir, "hourly_history").where(F.col("device_type").isin(*schemas.DEVICE_TYPES))
     twins = hourly.where(F.col("bucket_start") >= periods.instant(HOLDOUT)).withColumns(
-        {"meter_id": F.concat(F.lit("twin "), "meter_id"), "device_type": F.lit("utils"), "sample_count": F.col("sample_count") * 9}
+        {
+            "meter_id": F.concat(F.lit("twin "), "meter_id"),
+            "device_type": F.lit("utils"),
+            "sample_count": F.col("sample_count") * 9,
+        }
     )
     scores = device_types.classify_days(hourly.unionByName(twins), models.HOLDOUT_START, models.HOLDOUT_START + DAY)
     by_key = {(day, meter): score for day, meter, score in values(scores, "bucket_start", "meter_id", "utils_score")}
@@ -168,7 +188,9 @@ def test_prediction_ignores_id_declared_type_and_sample_count(spark, sample_dir)
 
 def test_history_of_one_type_predicts_that_type(spark):
     rows = hours(spark, [hour("10:00", 1.0, device_type="utils"), hour("08-05 10:00", 1.0)])
-    assert values(device_types.classify_days(rows, date(2026, 8, 5), date(2026, 8, 5)), "predicted_type") == [("utils",)]
+    assert values(device_types.classify_days(rows, date(2026, 8, 5), date(2026, 8, 5)), "predicted_type") == [
+        ("utils",)
+    ]
 
 
 def test_coarse_histogram_takes_more_passes_to_the_same_thresholds(spark):
@@ -191,14 +213,21 @@ def test_planted_faults_are_the_most_unusual_days(spark):
         for local_hour in range(6 if day == 22 else 24):
             working = local_hour < 8 if day == 9 else 8 <= local_hour < 16
             kwh = (10 if working else 1) * random.uniform(0.95, 1.05) * (3 if day == 6 else 1)
-            gauges = {"pt_avg": kwh * 1000, "pft_avg": 0.6 if day == 14 else 0.9, "ua_avg": 190.0 if day == 17 else 221.0}
+            gauges = {
+                "pt_avg": kwh * 1000,
+                "pft_avg": 0.6 if day == 14 else 0.9,
+                "ua_avg": 190.0 if day == 17 else 221.0,
+            }
             rows.append(hour(midnight + local_hour * HOUR, kwh, **gauges))
-        sessions.append({"bucket_start": midnight, "meter_id": "m", "running_seconds": 3600.0 * (20 if day == 20 else 8)})
+        sessions.append(
+            {"bucket_start": midnight, "meter_id": "m", "running_seconds": 3600.0 * (20 if day == 20 else 8)}
+        )
     rows.append(hour("10:00", 5.0, meter_id="too new to judge"))
 
     ranked = records(anomalies.unusual_days(hours(spark, rows), frame(spark, schemas.SESSIONS, sessions)))
     assert [row["meter_rank"] for row in ranked] == list(range(1, 29))
-    assert {(row["bucket_start"].astimezone(JAKARTA).day, row["signal"], row["direction"]) for row in ranked if row["unusual"]} == {
+    flagged = [row for row in ranked if row["unusual"]]
+    assert {(row["bucket_start"].astimezone(JAKARTA).day, row["signal"], row["direction"]) for row in flagged} == {
         (6, "energy", "high"),
         (9, "load_shape", "high"),
         (14, "power_factor", "low"),

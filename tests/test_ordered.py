@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import at, reading, readings, records, values
-from wattloom.analytics import audit, counters, machines, quality
+from wattloom.analytics import audit, counters, load, machines, quality
 from wattloom.models.operating_states import operating_states
 from wattloom.operators import ordered, runtime
 from wattloom.settings import DAY, HOUR, MINUTE, Settings
@@ -24,6 +24,7 @@ SLICED = [
     counters.counter_falls,
     counters.stuck_stretches,
     quality.voltage_events,
+    load.rolling_demand_peaks,
     audit.compare_energy_methods,
     operating_states,
 ]
@@ -37,6 +38,13 @@ def test_slice_width_changes_no_result(spark, awkward_dir, operator):
         assert_same_rows(operator(rows.repartition(3), settings=Settings(slice_width=width)), expected)
 
 
+@pytest.mark.parametrize(("partitions", "seconds"), [(200, 3600), (2000, 300), (50_000, 15), (10**7, 1)])
+def test_slices_get_finer_on_larger_clusters(spark, partitions, seconds):
+    larger = spark.newSession()
+    larger.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert ordered.choose_slice_width(larger) == timedelta(seconds=seconds)
+
+
 def test_slice_width_does_not_change_the_machines_running_at_once(spark, awkward_dir):
     sessions = read_table(spark, awkward_dir, "runtime_history")
     expected = machines.running_at_once(sessions).toArrow()
@@ -60,7 +68,7 @@ def test_runs_match_a_plain_loop(spark, awkward_dir, width):
 
 
 def test_as_of_join_looks_back_across_slices_up_to_the_age_limit(spark):
-    points = readings(spark, [reading("09:50", impep=1.0), reading("10:30", impep=2.0)]).select("meter_id", "time", "impep")
+    points = readings(spark, [reading("09:50", impep=1.0), reading("10:30", impep=2.0)])
     probes = readings(spark, map(reading, ["09:49", "09:50", "10:05", "10:05:01", "10:31"])).select("meter_id", "time")
     joined = ordered.as_of_join(probes, points, ["meter_id"], "impep", max_age=15 * MINUTE, slice_width=HOUR)
     assert values(joined, "time", "impep") == [

@@ -97,7 +97,10 @@ def test_changed_range_recomputes_whole_days_and_their_months(spark, mart):
     starts = ["07-30 12:00", "07-31 01:00", "07-31 23:00", "08-01 05:00", "08-02 20:00"]
     mart.replace(HOURLY, hours(spark, (hour(start, 1.0) for start in starts)))
     assert roll_up_range(mart, at("08-01 00:20"), at("08-02 10:30")) == {DAILY.name: 2, MONTHLY.name: 2}
-    assert values(mart.read(MONTHLY), "bucket_start", "impep_total_kwh") == [(at("07-01 00:00"), 2), (at("08-01 00:00"), 1)]
+    assert values(mart.read(MONTHLY), "bucket_start", "impep_total_kwh") == [
+        (at("07-01 00:00"), 2),
+        (at("08-01 00:00"), 1),
+    ]
     assert mart.watermark(JOB) is None
 
 
@@ -112,7 +115,9 @@ class StopsAt(ParquetMart):
         return super().upsert(table, rows, days)
 
 
-@pytest.mark.parametrize("settings", [DEFAULTS, Settings(zone="Europe/Berlin", tolerance=70 * MINUTE, lookback=2 * HOUR)])
+@pytest.mark.parametrize(
+    "settings", [DEFAULTS, Settings(zone="Europe/Berlin", tolerance=70 * MINUTE, lookback=2 * HOUR)]
+)
 def test_runs_with_failures_in_between_end_like_one_full_run(spark, tmp_path, awkward_dir, settings):
     rows = read_table(spark, awkward_dir, "meter_readings")
     source, mart = FrameSource(rows), StopsAt(spark, str(tmp_path), settings.zone)

@@ -60,7 +60,14 @@ def test_hours_prefer_the_earlier_snapshot_and_include_both_limits(evening):
 
 
 def test_day_splits_its_hours_by_band(evening):
-    columns = ("impep_wbp_kwh", "impep_lwbp_kwh", "impep_total_kwh", "sample_count", "hours_complete", "counter_reset_count")
+    columns = (
+        "impep_wbp_kwh",
+        "impep_lwbp_kwh",
+        "impep_total_kwh",
+        "sample_count",
+        "hours_complete",
+        "counter_reset_count",
+    )
     assert values(rollups.daily_from_readings(evening), *columns) == [(30, 20, 50, 8, 5, 1)]
 
 
@@ -75,7 +82,13 @@ def test_snapshot_is_a_whole_reading_even_if_its_counter_is_null(spark):
 
 
 def test_device_type_is_the_greatest_by_code_point(spark):
-    types = {"a": ["energy", "Utils"], "b": ["energy", "genset"], "c": ["utils", "genset"], "d": [""], "e": ["utils", "é"]}
+    types = {
+        "a": ["energy", "Utils"],
+        "b": ["energy", "genset"],
+        "c": ["utils", "genset"],
+        "d": [""],
+        "e": ["utils", "é"],
+    }
     rows = readings(spark, (reading("10:30", meter_id=m, device_type=kind) for m in types for kind in types[m]))
     for grain in (rollups.five_minute_rollup, rollups.hourly_rollup):
         assert values(grain(rows), "meter_id", "device_type") == [(meter, max(kinds)) for meter, kinds in types.items()]

@@ -28,7 +28,9 @@ def mart(spark, tmp_path):
 
 
 def test_machines_get_a_row_per_run_and_utilities_one_per_day(spark):
-    rows = [reading(time, pt=watts, device_type=kind) for time, watts in POWER.items() for kind in ("energy", "utils", "x")]
+    rows = [
+        reading(time, pt=watts, device_type=kind) for time, watts in POWER.items() for kind in ("energy", "utils", "x")
+    ]
     assert values(runtime_rows(readings(spark, rows)).drop("bucket_start", "meter_id")) == [
         ("energy", 1, at("08:10"), at("08:30"), 1200, False, 2, 50),
         ("energy", 2, at("23:00"), at("08-05 00:00"), 3600, True, 1, 20),
@@ -73,7 +75,8 @@ def test_rebuild_drops_days_that_no_longer_have_readings(spark, source, mart):
     expected = RuntimeReport(1, 1, DroppedSessions(1, date(2026, 7, 1), date(2026, 7, 1)))
 
     assert rebuild_sessions(source, mart, at("08-05 12:00"), Settings(on_threshold=20), dry_run=True) == expected
-    assert (values(mart.read(SESSIONS), "start_time"), mart.watermark(JOB)) == ([(at("07-01 10:00"),)], at("09-01 00:00"))
+    assert values(mart.read(SESSIONS), "start_time") == [(at("07-01 10:00"),)]
+    assert mart.watermark(JOB) == at("09-01 00:00")
 
     assert rebuild_sessions(source, mart, at("08-05 12:00"), Settings(on_threshold=20)) == expected
     assert values(mart.read(SESSIONS), "start_time") == [(at("08:20"),)]

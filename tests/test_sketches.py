@@ -80,9 +80,8 @@ def test_active_meters_and_cycles(spark, data_dir):
 
 
 def test_daily_summary_stays_small_however_often_a_meter_reports(spark):
-    many = spark.range(300_000).select(
-        F.lit(at("10:00")).alias("time"), F.lit("m").alias("meter_id"), *(F.rand(1).alias(p) for p in ("ua", "ub", "uc"))
-    )
+    phases = (F.rand(1).alias(phase) for phase in ("ua", "ub", "uc"))
+    many = spark.range(300_000).select(F.lit(at("10:00")).alias("time"), F.lit("m").alias("meter_id"), *phases)
     [summary] = records(sketches.daily_voltage_summaries(many))
     assert summary["value_count"] == 900_000 and len(summary["sketch"]) < 20_000
 

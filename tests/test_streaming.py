@@ -29,7 +29,9 @@ from wattloom.streaming.sinks import ReadingArchive, append_to, catch_up
 class Feed:
     """A landing folder and a streaming job that is started anew for every delivery."""
 
-    def __init__(self, spark, folder: Path, job: Callable[[DataFrame], DataStreamWriter], schema: StructType = READINGS):
+    def __init__(
+        self, spark, folder: Path, job: Callable[[DataFrame], DataStreamWriter], schema: StructType = READINGS
+    ):
         self.spark, self.job, self.schema = spark, job, schema
         self.landing, self.checkpoint = folder / "landing", folder / "checkpoint"
         self.landing.mkdir()

@@ -45,7 +45,9 @@ def counter_audit(readings: DataFrame, allowed_kwh: float = 0.01, settings: Sett
     return days.select(*BUCKET_KEY, *columns, status.alias("status"))
 
 
-def stale_hours(readings: DataFrame, hourly: DataFrame, watermark: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+def stale_hours(
+    readings: DataFrame, hourly: DataFrame, watermark: datetime, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Hours closed by the watermark whose stored row is ``missing`` or ``stale``, judged by today's readings.
 
     An estimate is stale only if the readings now give the hour's energy. This finds what needs a repair when nobody
@@ -88,12 +90,12 @@ def compare_energy_methods(
 
     points = (
         readings.groupBy("meter_id", "time", "impep")
-        .agg(F.greatest(F.max("pt"), F.lit(0)).alias("watts"))
+        .agg(F.greatest(F.max("pt"), F.lit(0)).alias("pt"))
         .withColumn("bucket_start", periods.bucket_day("time", settings.zone))
     )
-    power = integrate(
-        points, ["meter_id"], "watts", ["bucket_start"], ties=["impep"], max_hold=max_hold, slice_width=settings.slice_width
-    ).select(*BUCKET_KEY, (F.col("integral") / WATT_SECONDS_PER_KWH).alias("power_kwh"))
+    width = settings.slice_width
+    held = integrate(points, ["meter_id"], "pt", ["bucket_start"], ties=["impep"], max_hold=max_hold, slice_width=width)
+    power = held.select(*BUCKET_KEY, (F.col("integral") / WATT_SECONDS_PER_KWH).alias("power_kwh"))
 
     terms = hourly.unionByName(five_minute, allowMissingColumns=True).unionByName(power, allowMissingColumns=True)
     methods = ("hourly_kwh", "five_minute_kwh", "power_kwh")
@@ -141,7 +143,9 @@ def tolerance_sweep(
         nearest.withColumn("tolerance_minutes", F.explode(F.lit(sorted(set(minutes)))))
         .withColumn("kwh", kwh)
         .groupBy("meter_id", "tolerance_minutes")
-        .agg(F.count("*").alias("hour_count"), F.count("kwh").alias("hours_with_energy"), total("kwh").alias("total_kwh"))
+        .agg(
+            F.count("*").alias("hour_count"), F.count("kwh").alias("hours_with_energy"), total("kwh").alias("total_kwh")
+        )
     )
 
 

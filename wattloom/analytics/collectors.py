@@ -17,8 +17,8 @@ def meter_groups(readings: DataFrame) -> DataFrame:
     to one another, so a session costs one link per meter.
     """
     memberships = stage(readings.select("meter_id", "session_id").distinct())
-    with_hubs = with_group_values(memberships.dropna(), "session_id", {"hub": (F.min, "meter_id")}, spread_by="meter_id")
-    seats = stage(with_hubs.select("meter_id", "hub"))
+    hub = {"hub": (F.min, "meter_id")}
+    seats = stage(with_group_values(memberships.dropna(), "session_id", hub, spread_by="meter_id").drop("session_id"))
     roots = component_roots(seats, "meter_id", "hub").withColumnRenamed("node", "meter_id")
 
     # Every session is counted once, at its hub.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions import periods
 from wattloom.functions.energy import KWH_PER_UNIT, or_zero, rise, tariff_band, total
-from wattloom.operators.ordered import runs, with_neighbours
+from wattloom.operators.ordered import runs, with_neighbours, with_slice
 from wattloom.schemas import COUNTERS
 from wattloom.settings import DEFAULTS, MINUTE, QUARTER_HOUR, Settings
 
@@ -72,8 +72,8 @@ def interpolate_hours(readings: DataFrame, settings: Settings = DEFAULTS) -> Dat
     slice_key = ["meter_id", "own_hour", "slice"]
     previous = F.lag("impep").over(Window.partitionBy(*slice_key).orderBy("time"))
     slices = (
-        points.withColumn("own_hour", periods.bucket_hour("time", settings.zone))
-        .withColumn("slice", periods.floor_to("time", settings.slice_width))
+        with_slice(points, settings.slice_width)
+        .withColumn("own_hour", periods.bucket_hour("time", settings.zone))
         .withColumn("units", rise(previous, F.col("impep")))
         .groupBy(*slice_key)
         .agg(
@@ -108,7 +108,7 @@ def interpolate_hours(readings: DataFrame, settings: Settings = DEFAULTS) -> Dat
     )
 
 
-def _around_disturbances(instants: DataFrame, slice_width: timedelta) -> DataFrame:
+def _around_disturbances(instants: DataFrame, slice_width: timedelta | None) -> DataFrame:
     """Leave out the inside of stretches in which no counter falls, appears or goes missing.
 
     Such rows can neither be a fall nor be the value just before or after one. The ends of each slice are kept.
@@ -120,7 +120,7 @@ def _around_disturbances(instants: DataFrame, slice_width: timedelta) -> DataFra
         steady &= F.coalesce(value >= before, value.eqNullSafe(before))
     inside = F.col("steady") & F.lag("steady", 1, False).over(in_slice) & F.lead("steady", 1, False).over(in_slice)
     return (
-        instants.withColumn("slice", periods.floor_to("time", slice_width))
+        with_slice(instants, slice_width)
         .withColumn("steady", steady)
         .withColumn("inside", inside)
         .where(~F.col("inside"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions import periods
 from wattloom.functions.energy import is_measured_hour, is_on, or_zero, tariff_band
-from wattloom.operators.ordered import so_far
+from wattloom.operators.ordered import choose_slice_width, so_far, with_slice
 from wattloom.schemas import BUCKET_KEY
 from wattloom.settings import DEFAULTS, FIVE_MINUTES, MICROSECOND, QUARTER_HOUR, Settings
 
@@ -18,7 +19,10 @@ SAME_DEMAND = 1e-6
 
 
 def fleet_load_curve(
-    readings: DataFrame, step: timedelta = FIVE_MINUTES, max_age: timedelta = QUARTER_HOUR, settings: Settings = DEFAULTS
+    readings: DataFrame,
+    step: timedelta = FIVE_MINUTES,
+    max_age: timedelta = QUARTER_HOUR,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Total power of all meters at every clock mark from the first reading to the last.
 
@@ -46,40 +50,54 @@ def fleet_load_curve(
     return grid.join(totals, "mark_time", "left").select("mark_time", *measures)
 
 
-def _trailing_means(instants: DataFrame, span: timedelta) -> DataFrame:
-    """Add ``demand``: the mean power of the meter's readings in the ``span`` that ends at each instant.
+def _power_totals() -> list[Column]:
+    return [F.sum("pt").alias("pt_sum"), F.count("*").alias("pt_count")]
 
-    Spark adds up a sliding frame afresh for every row, which is quadratic for a meter that reports often. Here time is
-    cut into slices one span long. An instant's frame is then the head of its own slice and the tail of the one before:
-    two running sums, once every instant is also handed to the next slice, stamped with the time at which it expires.
+
+def _whole_slices_in_frame(readings: DataFrame, span: timedelta, width: timedelta) -> DataFrame:
+    """For each slice, the totals of the slices before it that lie wholly in the frame of every one of its instants."""
+    reach = periods.micros(width - span), periods.micros(-width)
+    before = Window.partitionBy("meter_id").orderBy(F.unix_micros("time")).rangeBetween(*reach)
+    slices = readings.groupBy("meter_id", periods.floor_to("time", width).alias("time")).agg(*_power_totals())
+    return slices.withColumns({name: F.sum(name).over(before) for name in ("pt_sum", "pt_count")})
+
+
+def _trailing_means(readings: DataFrame, span: timedelta, slice_width: timedelta) -> DataFrame:
+    """Per meter and instant: ``demand``, the mean power in the ``span`` that ends there, and the ``reported`` one.
+
+    Spark adds up a sliding frame afresh for every row, which is quadratic for a meter that reports often. Here every
+    instant appears a second time, one span later, when it expires. Within a time slice, a frame is then what has
+    arrived so far plus what has yet to expire: two running sums. If slices are shorter than the span, those that lie
+    between the two arrive as one more row at the start of the slice.
     """
-    is_own = F.col("delay") == 0
+    width = math.gcd(periods.micros(span), periods.micros(slice_width)) * MICROSECOND
     events = (
-        instants.withColumn("delay", F.explode(F.lit([0, periods.micros(span)])))
-        .withColumn("time", F.timestamp_micros(F.unix_micros("time") + F.col("delay")))
-        .withColumn("slice", periods.floor_to("time", span))
+        readings.groupBy("meter_id", "time")
+        .agg(*_power_totals(), F.max("active_power_demand").alias("reported"))
+        .withColumn("expires", F.explode(F.lit([False, True])))
+        .withColumn("time", F.when(F.col("expires"), periods.shift("time", span)).otherwise(F.col("time")))
     )
-    in_slice = Window.partitionBy("slice", "meter_id")
-    arrived = so_far(in_slice.orderBy("time"))
-    not_expired = so_far(in_slice.orderBy(F.desc("time"), "delay"))
+    if width < span:
+        events = events.unionByName(_whole_slices_in_frame(readings, span, width), allowMissingColumns=True)
+
+    expires, in_slice = F.col("expires"), Window.partitionBy("slice", "meter_id")
+    forwards = in_slice.orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    backwards = so_far(in_slice.orderBy(F.desc("time"), expires))
 
     def in_frame(name: str) -> Column:
-        head, tail = F.when(is_own, F.col(name)), F.when(~is_own, F.col(name))
-        return F.sum(head).over(arrived) + or_zero(F.sum(tail).over(not_expired))
+        arrived = F.sum(F.when(expires, None).otherwise(F.col(name))).over(forwards)
+        return arrived + or_zero(F.sum(F.when(expires, F.col(name))).over(backwards))
 
-    return events.withColumn("demand", in_frame("pt_sum") / in_frame("pt_count")).where(is_own)
+    return with_slice(events, width).withColumn("demand", in_frame("pt_sum") / in_frame("pt_count")).where(~expires)
 
 
 def rolling_demand_peaks(
     readings: DataFrame, span: timedelta = QUARTER_HOUR, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each meter-day's highest trailing mean power and when it was first reached, beside the meter's own figure."""
-    instants = (
-        readings.where(F.col("pt").isNotNull())
-        .groupBy("meter_id", "time")
-        .agg(F.sum("pt").alias("pt_sum"), F.count("*").alias("pt_count"), F.max("active_power_demand").alias("reported"))
-    )
-    demands = _trailing_means(instants, span).withColumn("bucket_start", periods.bucket_day("time", settings.zone))
+    slice_width = settings.slice_width or choose_slice_width(readings.sparkSession)
+    demands = _trailing_means(readings.where(F.isnotnull("pt")), span, slice_width)
+    demands = demands.withColumn("bucket_start", periods.bucket_day("time", settings.zone))
 
     def near_peak(rows: DataFrame, *key: str) -> DataFrame:
         group = Window.partitionBy(*key)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from wattloom.functions import periods
 from wattloom.functions.energy import KWH_PER_UNIT, or_zero, rise, tariff_band, total
-from wattloom.operators.ordered import as_of_join, so_far
+from wattloom.operators.ordered import as_of_join, choose_slice_width, so_far, with_slice
 from wattloom.operators.runtime import machine_sessions
 from wattloom.schemas import BUCKET_KEY, DEVICE_TYPES, MACHINE
-from wattloom.settings import DEFAULTS, MINUTE, QUARTER_HOUR, Settings
+from wattloom.settings import DEFAULTS, QUARTER_HOUR, Settings
 
 _SESSION_KEY = (*BUCKET_KEY, "session_no")
 
@@ -50,7 +50,7 @@ def threshold_sweep(
 
     in_slice = Window.partitionBy("slice", *device, "day_end").orderBy("time")
     slices = (
-        instants.withColumn("slice", periods.floor_to("time", settings.slice_width))
+        with_slice(instants, settings.slice_width)
         .withColumn("day_end", periods.next_midnight("time", settings.zone))
         .withColumns({"before": F.lag("highest").over(in_slice), "next_time": F.lead("time").over(in_slice)})
         .groupBy("slice", *device, "day_end")
@@ -139,7 +139,8 @@ def join_across_midnight(
 
     by_day = Window.partitionBy("meter_id").orderBy("bucket_start")
     runs_into = F.when(F.col("ends_running"), periods.next_midnight("bucket_start", settings.zone))
-    continued = F.coalesce(F.col("starts_early") & (F.lag(runs_into).over(by_day) == F.col("bucket_start")), F.lit(False))
+    was_running = F.lag(runs_into).over(by_day) == F.col("bucket_start")
+    continued = F.coalesce(was_running & F.col("starts_early"), F.lit(False))
     passes_through = F.col("continued") & (F.col("last_no") == 1)
     new_head = F.when(~passes_through, F.struct("bucket_start", F.col("last_no").alias("session_no")))
     continuations = (
@@ -213,7 +214,7 @@ def _highest_level(steps: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def running_at_once(sessions: DataFrame, slice_width: timedelta = MINUTE) -> DataFrame:
+def running_at_once(sessions: DataFrame, slice_width: timedelta | None = None) -> DataFrame:
     """The most machines running at one instant on each day, when that first happened and for how long in all.
 
     Starts and stops of the whole fleet are counted through within short slices first, and the slices then within the
@@ -225,9 +226,9 @@ def running_at_once(sessions: DataFrame, slice_width: timedelta = MINUTE) -> Dat
     instants = events.groupBy("bucket_start", "time").agg(
         F.count_if(F.col("change") > 0).alias("starts"), F.sum("change").alias("change")
     )
-    steps = instants.withColumns(
+    # The fleet is a single series, and its events crowd around shift changes, so it gets finer slices than a meter.
+    steps = with_slice(instants, slice_width or choose_slice_width(sessions.sparkSession) / 20).withColumns(
         {
-            "slice": periods.floor_to("time", slice_width),
             "peak": F.col("change"),
             "peak_micros": F.lit(0),
             **dict.fromkeys(("first_at", "first_time", "last_time"), F.col("time")),

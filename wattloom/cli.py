@@ -142,19 +142,18 @@ def _minutes(text: str) -> timedelta:
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
     groups = {name: argparse.ArgumentParser(add_help=False) for name in ("settings", "source", "mart", "clock", "dry")}
     for field in fields(Settings):
-        is_span = isinstance(field.default, timedelta)
-        groups["settings"].add_argument(
-            f"--{field.name.replace('_', '-')}",
-            type=_minutes if is_span else type(field.default),
-            default=field.default,
-            help=f"in minutes; default {field.default / MINUTE:g}" if is_span else f"default {field.default}",
-        )
+        if "timedelta" in field.type:
+            default = "automatic" if field.default is None else f"{field.default / MINUTE:g}"
+            kind = {"type": _minutes, "metavar": "MINUTES", "help": f"default {default}"}
+        else:
+            kind = {"type": type(field.default), "help": f"default {field.default}"}
+        groups["settings"].add_argument(f"--{field.name.replace('_', '-')}", default=field.default, **kind)
     groups["source"].add_argument("--readings", required=True, help="Parquet path or JDBC URL")
     groups["source"].add_argument("--readings-table", default="meter_readings", help="table name for a JDBC URL")
     groups["source"].add_argument("--day-column", help="column by whose local dates the Parquet table is partitioned")
     groups["mart"].add_argument("--mart", required=True, help="folder or JDBC URL")
     groups["mart"].add_argument("--mart-schema", help="SQL schema for a JDBC URL")
-    groups["clock"].add_argument("--as-of", type=datetime.fromisoformat, help="ISO time, UTC without offset; default now")
+    groups["clock"].add_argument("--as-of", type=datetime.fromisoformat, help="UTC unless it has an offset")
     groups["dry"].add_argument("--dry-run", action="store_true", help="report without writing")
     return groups
 

@@ -32,6 +32,11 @@ class Days:
                 merged.append((first, last))
         return cls(zone, tuple(merged))
 
+    @classmethod
+    def of(cls, dates: Iterable[date], zone: str) -> Days:
+        """Just these dates."""
+        return cls.from_spans([(day, day) for day in dates], zone)
+
     @classmethod
     def between(cls, first: date, last: date, zone: str) -> Days:
         """The days from ``first`` through ``last``."""
@@ -48,7 +53,7 @@ class Days:
     def listed_in(cls, rows: DataFrame, day: Column, zone: str) -> Days:
         """The values of a date column. Only distinct dates are fetched, so the calendar bounds their number."""
         dates = rows.select(day.alias("day")).dropna().distinct().collect()
-        return cls.from_spans([(row.day, row.day) for row in dates], zone)
+        return cls.of([row.day for row in dates], zone)
 
     @classmethod
     def of_buckets(cls, rows: DataFrame, zone: str) -> Days:

@@ -88,8 +88,9 @@ def unusual_days(
 
     scored = (
         _signals(hourly, sessions, settings)
-        .withColumns({"history_days": F.count("*").over(meter), **{s: F.col(s) - F.median(s).over(meter) for s in MIN_SPREADS}})
+        .withColumn("history_days", F.count("*").over(meter))
         .where(F.col("history_days") >= min_days)
+        .withColumns({signal: F.col(signal) - F.median(signal).over(meter) for signal in MIN_SPREADS})
         .withColumns({f"{signal}_z": z_score(signal) for signal in MIN_SPREADS})
         .withColumn("worst", F.greatest(*(finding(signal) for signal in MIN_SPREADS)))
         .where(F.isnotnull("worst.score"))

@@ -77,8 +77,9 @@ def classify_days(hourly: DataFrame, first_day: date, last_day: date, settings:
     """
     start, end = (periods.instant(clock.midnight(day, settings.zone)) for day in (first_day, last_day + DAY))
     features = F.array(*(F.coalesce(finite(value.cast("double")), F.lit(MISSING)) for value in _day_features(settings)))
+    has_known_type = (F.col("sample_count") > 0) & F.col("device_type").isin(*DEVICE_TYPES)
     days = stage(
-        hourly.where((F.col("sample_count") > 0) & F.col("device_type").isin(*DEVICE_TYPES) & (F.col("bucket_start") < end))
+        hourly.where(has_known_type & (F.col("bucket_start") < end))
         .groupBy(periods.bucket_day("bucket_start", settings.zone).alias("bucket_start"), "meter_id")
         .agg(F.max("device_type").alias("device_type"), features.alias("features"))
     ).withColumn("features", array_to_vector(F.col("features")))

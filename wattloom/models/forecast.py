@@ -47,7 +47,7 @@ def with_typical_kwh(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 
 def predict_hours(history: DataFrame, wanted: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """``predicted_kwh``, finite and not negative, for each ``wanted`` meter-hour, learned from the rows of ``history``."""
+    """``predicted_kwh``, finite and not negative, for each ``wanted`` meter-hour, learned from ``history``."""
     known = history.select(*BUCKET_KEY, finite("impep_delta").alias("kwh")).where(F.isnotnull("kwh"))
     hours = with_typical_kwh(known.unionByName(wanted.select(*BUCKET_KEY), allowMissingColumns=True), settings)
 
@@ -65,8 +65,9 @@ def predict_hours(history: DataFrame, wanted: DataFrame, settings: Settings = DE
 
     def nearby_share(name: str) -> Column:
         """The part of a meter's total that lies within reach of the row's day, from two running sums."""
-        up_to = [by_meter.orderBy("day").rangeBetween(Window.unboundedPreceding, n) for n in (LEVEL_DAYS, -LEVEL_DAYS - 1)]
-        nearby = or_zero(F.sum(name).over(up_to[0])) - or_zero(F.sum(name).over(up_to[1]))
+        through_last = by_meter.orderBy("day").rangeBetween(Window.unboundedPreceding, LEVEL_DAYS)
+        before_first = by_meter.orderBy("day").rangeBetween(Window.unboundedPreceding, -LEVEL_DAYS - 1)
+        nearby = or_zero(F.sum(name).over(through_last)) - or_zero(F.sum(name).over(before_first))
         return F.try_divide(nearby + LEVEL_PRIOR_HOURS * F.avg(name).over(by_meter), F.sum(name).over(by_meter))
 
     level = F.coalesce(F.try_divide(nearby_share("used"), nearby_share("usual")), F.lit(1.0))
@@ -98,7 +99,7 @@ def forecast_hours(hourly: DataFrame, first_day: date, hours: int = 168, setting
 def estimate_gaps(hourly: DataFrame, hidden: Column | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """An ``estimate_kwh`` for every hour without a measurement, from each meter's first stored hour to its last.
 
-    Rows that meet ``hidden`` are treated as missing and come back as ``actual_kwh``, which shows how good estimates are.
+    Rows that meet ``hidden`` are treated as missing and come back as ``actual_kwh``, to judge the estimates by.
     """
     hidden = F.lit(False) if hidden is None else hidden
     is_training = is_measured_hour() & ~hidden

@@ -45,7 +45,7 @@ def _histograms(readings: DataFrame, max_hold: timedelta, settings: Settings) ->
 
 
 def _with_best_split(bins: DataFrame, among: Column) -> DataFrame:
-    """Add ``split``: the ``cut`` between two distinct levels ``among`` a meter's bins and the log of their ratio, ``gap``."""
+    """Add ``split``, the ``cut`` and the ``gap`` between two distinct levels ``among`` a meter's bins, if any."""
     meter = Window.partitionBy("meter_id")
     below = so_far(meter.orderBy("bin"))
     level = (F.col("bin") + 0.5) / BINS_PER_UNIT
@@ -61,12 +61,9 @@ def _with_best_split(bins: DataFrame, among: Column) -> DataFrame:
     low_share, low, mean = F.col("low_share"), F.col("low"), F.col("mean")
     gap = F.try_divide(mean - low, 1 - low_share)
     explained = F.try_divide(low_share * (1 - low_share) * gap * gap, F.col("mean_square") - mean * mean)
-    best = F.max(
-        F.when(
-            among & (1 - low_share >= MIN_WORKING_SHARE) & (gap >= math.log(MIN_LEVEL_RATIO)) & (explained >= MIN_EXPLAINED),
-            F.struct(explained.alias("explained"), (low + gap / 2).alias("cut"), gap.alias("gap")),
-        )
-    )
+    distinct = (gap >= math.log(MIN_LEVEL_RATIO)) & (explained >= MIN_EXPLAINED) & (1 - low_share >= MIN_WORKING_SHARE)
+    split = F.struct(explained.alias("explained"), (low + gap / 2).alias("cut"), gap.alias("gap"))
+    best = F.max(F.when(among & distinct, split))
     return moments.select(*bins.drop("split").columns, best.over(meter).alias("split"))
 
 
@@ -97,7 +94,8 @@ def operating_states(
             F.try_divide(total("watt_seconds", held), total("seconds", held)).alias(f"{state}_watts")
             for state, held in states.items()
         ),
-        *((total("seconds", held) / 3600).alias(f"{state}_hours") for state, held in {"off": ~running, **states}.items()),
+        (total("seconds", ~running) / 3600).alias("off_hours"),
+        *((total("seconds", held) / 3600).alias(f"{state}_hours") for state, held in states.items()),
         *((total("watt_seconds", held) / WATT_SECONDS_PER_KWH).alias(f"{state}_kwh") for state, held in states.items()),
         F.try_divide(total("watt_seconds", idle), total("watt_seconds", running)).alias("idle_energy_share"),
     )

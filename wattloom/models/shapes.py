@@ -23,7 +23,7 @@ FEW_SHAPES = 200
 
 @dataclass(frozen=True)
 class ShapeClusters:
-    """``days``: each meter-day's cluster and distance from its mean. ``library``: each cluster's mean shape and size."""
+    """Each meter-day's cluster and its distance from the mean, and each cluster's mean shape and size."""
 
     days: DataFrame
     library: DataFrame

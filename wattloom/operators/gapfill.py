@@ -65,7 +65,8 @@ def templates(requests: DataFrame, habit: DataFrame) -> DataFrame:
 
 def _hours_won(template: DataFrame, hourly: DataFrame, settings: Settings) -> DataFrame:
     """One row per missing hour that a request wants, with the claim of the first such request."""
-    claims = template.withColumn("quota", F.try_divide("total_kwh", F.size("days"))).withColumn("day", F.explode("days"))
+    quota = F.try_divide("total_kwh", F.size("days"))
+    claims = template.withColumn("quota", quota).withColumn("day", F.explode("days"))
     target = periods.at_hour("day", F.col("hour"), settings.zone).alias("bucket_start")
     first_claims = claims.groupBy(target, "meter_id").agg(
         F.min(F.struct("request_id", "habit_start", "habit_kwh", "day", "quota")).alias("claim")
@@ -237,7 +238,10 @@ def backtest_habit_fill(hourly: DataFrame, days_back: int = 7, settings: Setting
     measured = hourly.where(is_measured_hour())
     target = periods.at_hour(F.date_add("habit_day", days_back), F.col("hour"), settings.zone)
     actual, habit_kwh, day = F.col("impep_delta"), F.col("habit_kwh"), Window.partitionBy(*_HABIT_KEY)
-    guesses = {"habit": F.sum(actual).over(day) * habit_kwh / F.sum(habit_kwh).over(day), "even": F.avg(actual).over(day)}
+    guesses = {
+        "habit": F.sum(actual).over(day) * habit_kwh / F.sum(habit_kwh).over(day),
+        "even": F.avg(actual).over(day),
+    }
     return (
         habit_hours(measured, settings)
         .withColumn("bucket_start", target)

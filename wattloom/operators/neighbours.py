@@ -24,6 +24,8 @@ BLOCK_SIZE = 1024
 _MIN_BLOCKS_PER_TASK = 4
 _MAX_BLOCKS_PER_TASK = 512
 
+_CANDIDATES = "id string, neighbour_id string, distance double"
+
 Batches = Iterator[pd.DataFrame]
 
 
@@ -77,6 +79,11 @@ def _search_blocks(count: int, block_size: int) -> Callable[[Batches], Batches]:
     return search
 
 
+def _task_count(blocks: float, cores: int) -> int:
+    """Use all cores, but give no task so few points that it lacks neighbours, nor so many that it lags."""
+    return max(min(cores, int(blocks / _MIN_BLOCKS_PER_TASK)), math.ceil(blocks / _MAX_BLOCKS_PER_TASK), 1)
+
+
 def nearest_neighbours(
     points: DataFrame, id_column: str, vector_column: str, count: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -88,10 +95,7 @@ def nearest_neighbours(
     points = stage(points.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector")))
     blocks = points.count() / block_size
     curves = 1 if blocks <= 1 else 4 + math.ceil(2 * math.log2(blocks))
-    parallelism = points.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(parallelism, int(curves * blocks / _MIN_BLOCKS_PER_TASK)), math.ceil(curves * blocks / _MAX_BLOCKS_PER_TASK), 1
-    )
+    tasks = _task_count(curves * blocks, points.sparkSession.sparkContext.defaultParallelism)
 
     if curves > 1:
         position = F.pandas_udf(_curve_positions(), "binary")("curve", "vector")
@@ -101,7 +105,7 @@ def nearest_neighbours(
     else:
         points = points.coalesce(tasks)
 
-    candidates = points.mapInPandas(_search_blocks(count, block_size), "id string, neighbour_id string, distance double")
+    candidates = points.mapInPandas(_search_blocks(count, block_size), _CANDIDATES)
     # A point has at most count * curves candidates.
     best = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbour_id"))), 1, count)
     return (

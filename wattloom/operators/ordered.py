@@ -13,13 +13,30 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattloom.functions.periods import floor_to, micros, micros_between, shift
+from wattloom.functions.periods import floor_to, micros, micros_between
+from wattloom.settings import DAY
 
 Measures = Mapping[str, Callable[[str], Column]]
 
+_SLICE_WIDTHS = [timedelta(seconds=seconds) for seconds in (3600, 900, 300, 60, 15, 5, 1)]
+
+
+def choose_slice_width(spark: SparkSession) -> timedelta:
+    """The widest slice that spreads one meter's single day over the session's shuffle partitions well enough.
+
+    A meter with a third of all rows then gives no task more than about four times the average.
+    """
+    slices_per_day = int(spark.conf.get("spark.sql.shuffle.partitions")) / 12
+    return next((width for width in _SLICE_WIDTHS if DAY / width >= slices_per_day), _SLICE_WIDTHS[-1])
+
+
+def with_slice(rows: DataFrame, width: timedelta | None) -> DataFrame:
+    """Add ``slice``, the start of the time slice that a row lies in. Without a width, a suitable one is chosen."""
+    return rows.withColumn("slice", floor_to("time", width or choose_slice_width(rows.sparkSession)))
+
 
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame of a running total."""
@@ -33,7 +50,7 @@ def runs(
     *,
     measures: Measures,
     keep: Column,
-    slice_width: timedelta,
+    slice_width: timedelta | None = None,
     max_gap: timedelta | None = None,
 ) -> DataFrame:
     """One row per maximal run of consecutive rows that share a state.
@@ -65,7 +82,7 @@ def runs(
 
     in_slice = Window.partitionBy("slice", *keys).orderBy("time", *state)
     pieces = (
-        steps.withColumn("slice", floor_to("time", slice_width))
+        with_slice(steps, slice_width)
         .withColumns({"opens": ~continues(in_slice, "time", "time"), "next_time": F.lead("time").over(in_slice)})
         .withColumn("piece", F.count_if("opens").over(so_far(in_slice)))
         .groupBy(*keys, "slice", "piece", *state)
@@ -108,7 +125,7 @@ def runs(
 
 
 def with_neighbours(
-    points: DataFrame, keys: Sequence[str], value: str, *, keep: Column, slice_width: timedelta
+    points: DataFrame, keys: Sequence[str], value: str, *, keep: Column, slice_width: timedelta | None = None
 ) -> DataFrame:
     """Rows of ``points`` that meet ``keep``, with the points before and after them, however far away.
 
@@ -120,7 +137,7 @@ def with_neighbours(
     in_lane = Window.partitionBy(*keys, "lane").orderBy("time")
     on_edge = F.col("previous").isNull() | F.col("following").isNull()
     return (
-        points.withColumn("slice", floor_to("time", slice_width))
+        with_slice(points, slice_width)
         .withColumns({"previous": F.lag(point).over(in_slice), "following": F.lead(point).over(in_slice)})
         .where(on_edge | keep)
         .withColumn("lane", F.when(~on_edge, F.col("slice")))
@@ -136,24 +153,33 @@ def with_neighbours(
 
 
 def as_of_join(
-    probes: DataFrame, points: DataFrame, keys: Sequence[str], value: str, *, max_age: timedelta, slice_width: timedelta
+    probes: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    *,
+    max_age: timedelta,
+    slice_width: timedelta | None = None,
 ) -> DataFrame:
     """``probes`` with the ``value`` of the latest point at or up to ``max_age`` before each; null if there is none.
 
-    A series must have one point per time, with a non-null value. Points near the end of a slice are also handed to
-    the next one, so slices need nothing else from one another.
+    A series must have one point per time.
     """
-    width = max(slice_width, max_age)
-    served = F.array_distinct(F.array(floor_to("time", width), floor_to(shift("time", max_age), width)))
-    offered = points.select(*keys, "time", F.col(value).alias("offer"), F.explode(served).alias("slice"))
-    asked = probes.withColumn("slice", floor_to("time", width))
-
-    is_probe = F.col("offer").isNull()
-    earlier = so_far(Window.partitionBy("slice", *keys).orderBy("time", is_probe))
-    age = micros_between(F.max(F.when(~is_probe, F.col("time"))).over(earlier), "time")
+    offered = points.select(*keys, "time", F.struct("time", value).alias("point"))
+    is_probe, ends_slice = F.isnull("point"), F.isnull("lane")
+    whole_slice = Window.partitionBy("slice", *keys)
+    in_slice = whole_slice.orderBy("time", is_probe)
+    lane = F.when(F.lead("time").over(in_slice).isNotNull(), F.col("slice"))
+
+    # The last row of each slice fetches, in the null lane, the latest point of all earlier slices.
+    earlier = Window.partitionBy(*keys, "lane").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.coalesce("latest", F.max("inherited").over(whole_slice))
     return (
-        asked.unionByName(offered, allowMissingColumns=True)
-        .withColumn(value, F.when(age <= micros(max_age), F.last("offer", ignorenulls=True).over(earlier)))
+        with_slice(probes.unionByName(offered, allowMissingColumns=True), slice_width)
+        .withColumns({"latest": F.last("point", ignorenulls=True).over(so_far(in_slice)), "lane": lane})
+        .where(is_probe | ends_slice)
+        .withColumn("inherited", F.when(ends_slice, F.last("latest", ignorenulls=True).over(earlier)))
+        .withColumn(value, F.when(micros_between(latest["time"], "time") <= micros(max_age), latest[value]))
         .where(is_probe)
         .select(*probes.columns, value)
     )
@@ -167,7 +193,7 @@ def integrate(
     *,
     ties: Sequence[str] = (),
     max_hold: timedelta,
-    slice_width: timedelta,
+    slice_width: timedelta | None = None,
 ) -> DataFrame:
     """Per series and ``by`` columns: the ``seconds`` that its points hold, and the ``integral`` of a value over them.
 
@@ -181,7 +207,7 @@ def integrate(
     in_slice = Window.partitionBy("slice", *keys).orderBy("time", *ties)
     is_last, held = F.col("next_time").isNull(), held_until(F.col("next_time"))
     parts = (
-        points.withColumn("slice", floor_to("time", slice_width))
+        with_slice(points, slice_width)
         .withColumns({"next_time": F.lead("time").over(in_slice), "opened": F.min("time").over(so_far(in_slice))})
         .groupBy("slice", *keys, *by, "opened", F.when(~is_last, F.col("slice")).alias("lane"))
         .agg(

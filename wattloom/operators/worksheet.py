@@ -20,7 +20,7 @@ _LATEST_CLOCK_CHANGE = 3
 def _skipped_hours(day: str, zone: str) -> Column:
     """The hours, one bit each, that a date does not have because the clocks go forward."""
     starts = [periods.at_hour(day, hour, zone) for hour in range(_LATEST_CLOCK_CHANGE + 2)]
-    return sum(F.when(start == following, 1 << hour).otherwise(0) for hour, (start, following) in enumerate(pairwise(starts)))
+    return sum(F.when(start == end, 1 << hour).otherwise(0) for hour, (start, end) in enumerate(pairwise(starts)))
 
 
 def missing_off_peak_hours(hourly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,7 +52,11 @@ def missing_off_peak_hours(hourly: DataFrame, settings: Settings = DEFAULTS) ->
         days.withColumn("missing", missing)
         .where(F.col("missing") != 0)
         .select(
-            "tanggal", "meter_id", "device_type", listed.alias("jam_kosong"), F.bit_count("missing").alias("missing_count")
+            "tanggal",
+            "meter_id",
+            "device_type",
+            listed.alias("jam_kosong"),
+            F.bit_count("missing").alias("missing_count"),
         )
     )
 

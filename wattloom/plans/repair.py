@@ -50,10 +50,10 @@ class AffectedHours:
         self._keys = checkpoint(hours.select(*BUCKET_KEY).distinct())
         start = F.unix_micros("bucket_start")
         by_day = self._keys.groupBy(periods.local_date("bucket_start", settings.zone).alias("day"))
-        extents = by_day.agg(F.min(start).alias("first"), F.max(start).alias("last"), F.count("*").alias("hours")).collect()
-        self._count = sum(day.hours for day in extents)
-        self.days = Days.from_spans([(day.day, day.day) for day in extents], settings.zone)
-        self.ranges = [(clock.from_micros(day.first), clock.from_micros(day.last) + HOUR) for day in extents]
+        extents = by_day.agg(F.min(start), F.max(start), F.count("*").alias("hours")).collect()
+        self._count = sum(extent.hours for extent in extents)
+        self.days = Days.of([extent.day for extent in extents], settings.zone)
+        self.ranges = [(clock.from_micros(first), clock.from_micros(last) + HOUR) for _, first, last, _ in extents]
 
     def select(self, rows: DataFrame, period: Column) -> DataFrame:
         """The ``rows`` that share their meter and ``period``, a function of ``bucket_start``, with an affected hour."""
@@ -72,7 +72,7 @@ class AffectedHours:
 def recompute_hours(
     source: ReadingSource, mart: Mart, affected: AffectedHours, cutoff: datetime, settings: Settings = DEFAULTS
 ) -> RowCounts:
-    """Recompute from the source what the aggregate tables hold on the affected hours, as far as closed by ``cutoff``."""
+    """Recompute what the aggregate tables hold on the affected hours, as far as they are closed by ``cutoff``."""
     days, zone, margin = affected.days, settings.zone, settings.tolerance
     if not days:
         return {table.name: 0 for table in AGGREGATE_TABLES}

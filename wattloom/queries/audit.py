@@ -82,7 +82,8 @@ BOUNDARY_TRACE_SQL = f"""
     FROM boundaries LEFT JOIN {sql.snapshots("meter_readings", "boundaries")} USING (meter_id, boundary)"""
 
 TOLERANCE_SWEEP_SQL = " UNION ALL ".join(
-    f"""SELECT meter_id, {minutes} AS tolerance_minutes, count(*) AS hour_count, count(impep_delta) AS hours_with_energy,
+    f"""SELECT meter_id, {minutes} AS tolerance_minutes, count(*) AS hour_count,
+        count(impep_delta) AS hours_with_energy,
         coalesce(sum(impep_delta), 0) AS total_kwh
     FROM {sql.hour_energy("meter_readings", tolerance=minutes)} GROUP BY 1"""
     for minutes in (2, 5, 15, 45, 90)

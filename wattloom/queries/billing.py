@@ -23,7 +23,8 @@ def reactive_energy_charge(spark: SparkSession, data_dir: str, kvarh_rate: float
 
 def monthly_energy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-on-month energy per meter, across the old daily table and the current hourly one."""
-    return billing.monthly_trend(read_table(spark, data_dir, "hourly_history"), read_table(spark, data_dir, "daily_legacy"))
+    hourly, older_daily = read_table(spark, data_dir, "hourly_history"), read_table(spark, data_dir, "daily_legacy")
+    return billing.monthly_trend(hourly, older_daily)
 
 
 def peak_window_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ MONTHLY_TREND_SQL = f"""
         FROM hourly_history GROUP BY 1, 2),
     days AS (
         FROM recent UNION ALL
-        SELECT bucket_start, meter_id, impep_total_kwh FROM daily_legacy ANTI JOIN recent USING (bucket_start, meter_id)),
+        SELECT bucket_start, meter_id, impep_total_kwh FROM daily_legacy
+        ANTI JOIN recent USING (bucket_start, meter_id)),
     months AS (
         SELECT {_MONTH} AS bucket_start, meter_id, CAST(count(*) AS INTEGER) AS day_count,
             coalesce(sum(kwh), 0) AS total_kwh, total_kwh / day_count AS kwh_per_day

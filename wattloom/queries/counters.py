@@ -40,7 +40,8 @@ def _steps_sql(condition: str) -> str:
 def _split_by_hour_sql(steps: str) -> str:
     return f"""(
         SELECT *, {sql.seconds("greatest(since, hour)", "least(until, hour + INTERVAL 1 HOUR)")} AS overlap
-        FROM (SELECT *, unnest(range({sql.floor_minutes(60, "since")}, until, INTERVAL 1 HOUR)) AS hour FROM {steps}))"""
+        FROM (SELECT *, unnest(range({sql.floor_minutes(60, "since")}, until, INTERVAL 1 HOUR)) AS hour
+            FROM {steps}))"""
 
 
 GAP_ENERGY_SQL = f"""
@@ -63,7 +64,8 @@ _COUNTER_VALUES = " UNION ALL ".join(
 )
 
 COUNTER_FALLS_SQL = f"""
-    SELECT meter_id, counter_name, time, lag(time) OVER series AS previous_time, lag(value) OVER series AS previous_value,
+    SELECT meter_id, counter_name, time, lag(time) OVER series AS previous_time,
+        lag(value) OVER series AS previous_value,
         value AS new_value, coalesce(lead(value) OVER series >= previous_value, false) AS recovered
     FROM ({_COUNTER_VALUES})
     WINDOW series AS (PARTITION BY meter_id, counter_name ORDER BY time) QUALIFY new_value < previous_value"""

@@ -31,7 +31,8 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_fill_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The energy that each missing hour would get. Nothing is written."""
-    return gapfill.allocate(_requests(spark, data_dir), read_table(spark, data_dir, "hourly_history")).drop("habit_start")
+    allocation = gapfill.allocate(_requests(spark, data_dir), read_table(spark, data_dir, "hourly_history"))
+    return allocation.drop("habit_start")
 
 
 def gap_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +167,8 @@ ESTIMATED_HOURS_SQL = f"""
             0 AS sample_count, 'LWBP' AS tariff_band, {sql.each("{0} * kwh / habit_kwh AS {0}", _SCALED)},
             {sql.each("CASE WHEN {0} <= 0 OR {0} > 1 THEN 0.95 ELSE {0} END AS {0}", means_of(schemas.POWER_FACTORS))},
             CASE WHEN frequency_avg NOT BETWEEN 49 AND 51 THEN 50 ELSE frequency_avg END AS frequency_avg,
-            kwh AS impep_delta, {sql.each("CAST(0 AS DOUBLE) AS {0}_delta", schemas.COUNTERS[1:])}, false AS counter_reset)
+            kwh AS impep_delta, {sql.each("CAST(0 AS DOUBLE) AS {0}_delta", schemas.COUNTERS[1:])},
+            false AS counter_reset)
         FROM allocation a JOIN hourly_history h ON h.meter_id = a.meter_id AND h.bucket_start = a.habit_start)"""
 
 FILLED_DAYS_SQL = f"""
@@ -179,7 +181,8 @@ MISSING_HOURS_SQL = f"""
         SELECT meter_id, max(device_type) AS device_type, min({sql.date_of("bucket_start")}) AS first_day,
             max({sql.date_of("bucket_start")}) AS last_day
         FROM hourly_history GROUP BY 1),
-    days AS (SELECT *, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS tanggal FROM meters),
+    days AS (SELECT *, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS tanggal
+        FROM meters),
     hours AS (SELECT *, unnest(range(18) || [22, 23]) AS hour FROM days)
     SELECT tanggal, meter_id, device_type, string_agg(hour, ',' ORDER BY hour) AS jam_kosong,
         CAST(count(*) AS INTEGER) AS missing_count
@@ -219,7 +222,8 @@ WORKSHEET_AMOUNTS_SQL = f"""
     SELECT meter_id, fill_day, max(CAST(amount AS DOUBLE)) AS total_kwh, count(*) AS entries,
         DATE '{WORKSHEET_HABIT_DAY}' AS habit_day
     FROM (
-        SELECT trim(meter_id, ' ') AS meter_id, {_date_sql("trim(tanggal, ' ')")} AS fill_day, trim(kwh_lwbp, ' ') AS amount
+        SELECT trim(meter_id, ' ') AS meter_id, {_date_sql("trim(tanggal, ' ')")} AS fill_day,
+            trim(kwh_lwbp, ' ') AS amount
         FROM gap_worksheet)
     WHERE meter_id <> '' AND fill_day IS NOT NULL AND regexp_full_match(amount, '[0-9]+([.][0-9]+)?')
     GROUP BY 1, 2"""

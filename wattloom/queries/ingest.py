@@ -24,7 +24,8 @@ _FIELDS = ", ".join(f"fields[{position}] AS {name}" for position, name in enumer
 
 _CHECKED_LINES = f"""(
     SELECT *, coalesce(len(fields) = 34 AND meter_id IS NOT NULL AND time IS NOT NULL
-        AND len(list_filter(fields[6:], lambda field: NOT regexp_full_match(field, '{_NUMBER}'))) = 0, false) AS is_valid
+        AND len(list_filter(fields[6:], lambda field: NOT regexp_full_match(field, '{_NUMBER}'))) = 0,
+            false) AS is_valid
     FROM (
         SELECT *, {_FIELDS}, try_cast(CASE
             WHEN regexp_full_match(fields[1], '{_WALL_TIME}') THEN fields[1] || 'Z'

@@ -24,7 +24,8 @@ def newest_bucket_preview(spark: SparkSession, data_dir: str, count: int = 10) -
 def latest_readings(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The newest readings of each meter, to see that it reports and that its clock is right."""
     newest = inspection.newest_per_meter(read_table(spark, data_dir, "meter_readings"), count)
-    return newest.select("meter_id", "recency", "time", "pt", "impep", tariff_band("time", DEFAULTS).alias("tariff_band"))
+    band = tariff_band("time", DEFAULTS).alias("tariff_band")
+    return newest.select("meter_id", "recency", "time", "pt", "impep", band)
 
 
 def table_extent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +73,11 @@ NEWEST_READINGS_SQL = f"""
         time, pt, impep, {sql.band("time")} AS tariff_band
     FROM meter_readings QUALIFY recency <= 10"""
 
+_TIME_COLUMNS = {"meter_readings": "time", "hourly_history": "bucket_start", "runtime_history": "bucket_start"}
 TABLE_EXTENTS_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, count(*) AS row_count, count(DISTINCT meter_id) AS meter_count,
         min({time}) AS earliest, max({time}) AS latest FROM {table}"""
-    for table, time in (("meter_readings", "time"), ("hourly_history", "bucket_start"), ("runtime_history", "bucket_start"))
+    for table, time in _TIME_COLUMNS.items()
 )
 
 LOOKBACK_COVERAGE_SQL = f"""

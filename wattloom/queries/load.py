@@ -49,7 +49,8 @@ FLEET_LOAD_SQL = f"""
         SELECT mark_time, first(pt ORDER BY time DESC, pt DESC) AS pt
         FROM marks LEFT JOIN powers ON time <= mark_time AND time > mark_time - INTERVAL 15 MINUTE
         WHERE mark_time >= earliest GROUP BY mark_time, meter_id)
-    SELECT mark_time, count(pt) AS meters_reporting, count(*) FILTER (pt > 5) AS meters_on, coalesce(sum(pt), 0) AS total_pt
+    SELECT mark_time, count(pt) AS meters_reporting, count(*) FILTER (pt > 5) AS meters_on,
+        coalesce(sum(pt), 0) AS total_pt
     FROM latest GROUP BY 1"""
 
 DEMAND_PEAKS_SQL = f"""
@@ -59,7 +60,8 @@ DEMAND_PEAKS_SQL = f"""
         FROM meter_readings WHERE pt IS NOT NULL)
     SELECT bucket_start, meter_id, demand_max, min(time) FILTER (demand >= demand_max - 0.000001) AS demand_max_at,
         {sql.band("demand_max_at")} AS tariff_band, max(active_power_demand) AS reported_max
-    FROM (SELECT *, max(demand) OVER (PARTITION BY bucket_start, meter_id) AS demand_max FROM demands) GROUP BY 1, 2, 3"""
+    FROM (SELECT *, max(demand) OVER (PARTITION BY bucket_start, meter_id) AS demand_max FROM demands)
+    GROUP BY 1, 2, 3"""
 
 WEEKLY_PROFILE_SQL = f"""
     SELECT meter_id, CAST(isodow({sql.date_of("bucket_start")}) AS INTEGER) AS weekday,

@@ -63,7 +63,8 @@ SESSION_ENERGY_SQL = f"""
 ENERGY_AND_RUNTIME_SQL = f"""
     SELECT bucket_start, meter_id, kwh, CAST(coalesce(sessions, 0) AS INTEGER) AS session_count,
         coalesce(seconds, 0) / 3600 AS running_hours, kwh / nullif(running_hours, 0) AS kwh_per_running_hour,
-        CASE WHEN e.meter_id IS NULL THEN 'runtime_only' WHEN r.meter_id IS NULL THEN 'energy_only' ELSE 'both' END AS found_in
+        CASE WHEN e.meter_id IS NULL THEN 'runtime_only' WHEN r.meter_id IS NULL THEN 'energy_only'
+            ELSE 'both' END AS found_in
     FROM (
         SELECT {sql.start_of("day", "bucket_start")} AS bucket_start, meter_id, sum(impep_delta) AS kwh
         FROM hourly_history GROUP BY 1, 2) e
@@ -78,8 +79,10 @@ WHOLE_RUNS_SQL = """
         FROM runtime_history WHERE device_type = 'energy'),
     links AS (
         SELECT a.id AS earlier, b.id AS later
-        FROM sessions a JOIN sessions b ON b.meter_id = a.meter_id AND b.bucket_start = a.bucket_start + INTERVAL 24 HOUR
-        WHERE a.is_last AND a.still_running AND b.session_no = 1 AND b.start_time <= b.bucket_start + INTERVAL 15 MINUTE),
+        FROM sessions a JOIN sessions b ON b.meter_id = a.meter_id
+            AND b.bucket_start = a.bucket_start + INTERVAL 24 HOUR
+        WHERE a.is_last AND a.still_running AND b.session_no = 1
+            AND b.start_time <= b.bucket_start + INTERVAL 15 MINUTE),
     chains(head, id) AS (
         SELECT id, id FROM sessions WHERE id NOT IN (SELECT later FROM links)
         UNION ALL SELECT head, later FROM chains JOIN links ON earlier = id)
@@ -105,7 +108,8 @@ RUNNING_AT_ONCE_SQL = f"""
     WITH levels AS (
         SELECT bucket_start, time, count(*) FILTER (step = 1) AS starts, sum(sum(step)) OVER day AS running,
             lead(time) OVER day AS next_time
-        FROM (SELECT bucket_start, unnest([start_time, stop_time]) AS time, unnest([1, -1]) AS step FROM {_TIMED_SESSIONS})
+        FROM (SELECT bucket_start, unnest([start_time, stop_time]) AS time, unnest([1, -1]) AS step
+            FROM {_TIMED_SESSIONS})
         GROUP BY 1, 2 WINDOW day AS (PARTITION BY bucket_start ORDER BY time))
     SELECT bucket_start, CAST(sum(starts) AS BIGINT) AS session_count, CAST(most AS BIGINT) AS max_running,
         min(time) FILTER (running = most) AS first_at,

@@ -140,7 +140,8 @@ def _totals_sql(name: str, samples: str, energy: str) -> str:
     return f"""
         SELECT '{name}' AS table_name, count(*) AS row_count, count(DISTINCT meter_id) AS meter_count,
             min(bucket_start) AS first_bucket, max(bucket_start) AS last_bucket,
-            CAST({samples} AS BIGINT) AS sample_total, CAST({energy} AS DOUBLE) AS import_kwh, {sql.cutoff()} AS watermark
+            CAST({samples} AS BIGINT) AS sample_total, CAST({energy} AS DOUBLE) AS import_kwh,
+            {sql.cutoff()} AS watermark
         FROM {name}"""
 
 
@@ -151,7 +152,8 @@ BACKFILL_TOTALS_SQL = f"""
     meter_agg_monthly AS ({monthly_sql("meter_agg_daily")}),
     meter_counter_daily AS (
         FROM ({DAY_COUNTERS_SQL}) SEMI JOIN (
-            SELECT {sql.start_of("day", "time")} AS bucket_start, meter_id FROM meter_readings WHERE time < {sql.cutoff()}
+            SELECT {sql.start_of("day", "time")} AS bucket_start, meter_id
+            FROM meter_readings WHERE time < {sql.cutoff()}
         ) USING (bucket_start, meter_id))
     {_totals_sql("meter_agg_5min", "sum(sample_count)", "sum(impep_delta)")}
     UNION ALL {_totals_sql("meter_agg_1h", "sum(sample_count)", "sum(impep_delta)")}

@@ -83,14 +83,16 @@ def unusual_meter_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TUNED_THRESHOLDS_SQL = """
-    WITH RECURSIVE powers AS (SELECT meter_id, pt, ln(1 + greatest(pt, 0)) AS x FROM meter_readings WHERE pt IS NOT NULL),
+    WITH RECURSIVE powers AS (SELECT meter_id, pt, ln(1 + greatest(pt, 0)) AS x
+        FROM meter_readings WHERE pt IS NOT NULL),
     steps(meter_id, step, cut, on_count, off_count, next_cut, moved) AS (
         SELECT meter_id, 0, CAST(NULL AS DOUBLE), count(*) FILTER (pt > 5), count(*) FILTER (pt <= 5),
             (avg(x) FILTER (pt > 5) + avg(x) FILTER (pt <= 5)) / 2, true
         FROM powers GROUP BY 1
         UNION ALL
         SELECT meter_id, step + 1, next_cut, count(*) FILTER (x > next_cut), count(*) FILTER (x <= next_cut),
-            (avg(x) FILTER (x > next_cut) + avg(x) FILTER (x <= next_cut)) / 2, count(*) FILTER (x > next_cut) <> on_count
+            (avg(x) FILTER (x > next_cut) + avg(x) FILTER (x <= next_cut)) / 2,
+            count(*) FILTER (x > next_cut) <> on_count
         FROM steps JOIN powers USING (meter_id) WHERE moved AND next_cut IS NOT NULL
         GROUP BY meter_id, step, next_cut, on_count)
     SELECT meter_id, coalesce(exp(cut) - 1, 5) AS threshold_watts, on_count, off_count
@@ -114,7 +116,8 @@ _LINE = ("kwh_per_running_hour", "base_kwh", "rmse_kwh")
 RUNTIME_REGRESSION_SQL = f"""
     WITH points AS (
         SELECT meter_id, running_hours AS x, kwh AS y, avg(x) OVER meter AS mean_x, avg(y) OVER meter AS mean_y
-        FROM ({ENERGY_AND_RUNTIME_SQL}) WHERE session_count > 0 AND kwh IS NOT NULL WINDOW meter AS (PARTITION BY meter_id)),
+        FROM ({ENERGY_AND_RUNTIME_SQL}) WHERE session_count > 0 AND kwh IS NOT NULL
+        WINDOW meter AS (PARTITION BY meter_id)),
     slopes AS (
         SELECT meter_id, sum((x - mean_x) * (y - mean_y)) / sum((x - mean_x) ** 2) AS slope
         FROM points GROUP BY 1 HAVING count(*) >= 3 AND max(x) - min(x) >= 0.01)
@@ -132,7 +135,8 @@ LEVEL_SHIFTS_SQL = f"""
             var_pop(d.level) * count(*) AS error
         FROM days s JOIN days d USING (meter_id) GROUP BY 1, 2, 3),
     splits AS (
-        SELECT meter_id, CAST(sum(days) AS INTEGER) AS day_count, shift_day, max(level) FILTER (NOT is_later) AS level_before,
+        SELECT meter_id, CAST(sum(days) AS INTEGER) AS day_count, shift_day,
+            max(level) FILTER (NOT is_later) AS level_before,
             max(level) FILTER (is_later) AS level_after
         FROM sides GROUP BY meter_id, shift_day HAVING count(*) = 2 AND min(days) >= 5
         QUALIFY sum(error) <= min(sum(error)) OVER (PARTITION BY meter_id) + 0.000001)

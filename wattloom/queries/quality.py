@@ -29,21 +29,26 @@ def voltage_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_monthly_voltage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a voltage summary per meter-day, and derive monthly percentiles from the stored summaries."""
     summaries = sketches.daily_voltage_summaries(read_table(spark, data_dir, "meter_readings"))
-    return sketches.monthly_voltage_percentiles(sketches.store_daily_summaries(summaries, scratch_folder(spark, "volts")))
+    stored = sketches.store_daily_summaries(summaries, scratch_folder(spark, "voltage-summaries"))
+    return sketches.monthly_voltage_percentiles(stored)
 
 
 SCORECARD_SQL = f"""
-    WITH instants AS (SELECT meter_id, time, count(*) AS versions FROM (SELECT DISTINCT * FROM meter_readings) GROUP BY 1, 2),
+    WITH instants AS (SELECT meter_id, time, count(*) AS versions
+        FROM (SELECT DISTINCT * FROM meter_readings) GROUP BY 1, 2),
     days AS (
         SELECT {sql.start_of("day", "time")} AS bucket_start, meter_id, CAST(sum(versions) AS BIGINT) AS distinct_rows,
             count(*) FILTER (versions > 1) AS conflicting_times
         FROM instants GROUP BY 1, 2)
-    SELECT bucket_start, meter_id, count(*) AS reading_count, count(*) - distinct_rows AS repeated_rows, conflicting_times,
+    SELECT bucket_start, meter_id, count(*) AS reading_count, count(*) - distinct_rows AS repeated_rows,
+        conflicting_times,
         count(DISTINCT {sql.floor_minutes(5, "time")}) AS buckets_covered,
         count(*) - count(pt) AS null_pt, count(*) - count(impep) AS null_impep,
-        count(*) FILTER (pft <= 0 OR pft > 1) AS bad_pft, count(*) FILTER (frequency < 49 OR frequency > 51) AS bad_frequency,
+        count(*) FILTER (pft <= 0 OR pft > 1) AS bad_pft,
+        count(*) FILTER (frequency < 49 OR frequency > 51) AS bad_frequency,
         count(*) FILTER (device_type NOT IN ('energy', 'utils')) AS other_type
-    FROM (SELECT *, {sql.start_of("day", "time")} AS bucket_start FROM meter_readings) JOIN days USING (bucket_start, meter_id)
+    FROM (SELECT *, {sql.start_of("day", "time")} AS bucket_start FROM meter_readings)
+    JOIN days USING (bucket_start, meter_id)
     GROUP BY bucket_start, meter_id, distinct_rows, conflicting_times"""
 
 
@@ -57,13 +62,15 @@ POWER_QUALITY_SQL = f"""
     SELECT {sql.start_of("day", "time")} AS bucket_start, meter_id, count(*) AS on_readings,
         {sql.each("avg({0}) AS {0}_unbalance_avg, max({0}) AS {0}_unbalance_max", ("voltage", "current"))},
         count(*) FILTER (pft > 0 AND pft < 0.85) AS low_pf_readings
-    FROM (SELECT *, {_unbalance_sql(*PHASE_VOLTAGES)} AS voltage, {_unbalance_sql(*CURRENTS)} AS current FROM meter_readings)
+    FROM (SELECT *, {_unbalance_sql(*PHASE_VOLTAGES)} AS voltage, {_unbalance_sql(*CURRENTS)} AS current
+        FROM meter_readings)
     WHERE pt > 5 GROUP BY 1, 2"""
 
 VOLTAGE_EVENTS_SQL = """
     WITH phases AS (
         SELECT *, CASE WHEN volts < 198 THEN 'sag' WHEN volts > 242 THEN 'swell' ELSE 'normal' END AS kind
-        FROM (SELECT meter_id, time, unnest(['ua', 'ub', 'uc']) AS phase, unnest([ua, ub, uc]) AS volts FROM meter_readings)
+        FROM (SELECT meter_id, time, unnest(['ua', 'ub', 'uc']) AS phase, unnest([ua, ub, uc]) AS volts
+            FROM meter_readings)
         WHERE volts IS NOT NULL),
     marked AS (
         SELECT *, row_number() OVER series AS nth,

@@ -64,7 +64,8 @@ def hourly_sql(readings: str) -> str:
     """The hourly rollup of a relation of readings."""
     return f"""
         SELECT {sql.each("{0}", schemas.BUCKETS.names)} FROM {_gauges_sql(readings, 60)}
-        JOIN (SELECT * EXCLUDE (sample_count, pt_max) FROM {sql.hour_energy(readings)}) USING (bucket_start, meter_id)"""
+        JOIN (SELECT * EXCLUDE (sample_count, pt_max) FROM {sql.hour_energy(readings)})
+        USING (bucket_start, meter_id)"""
 
 
 def _weighted_means_sql(*gauges: str) -> str:

@@ -73,7 +73,8 @@ def sessions_sql(threshold: int) -> str:
     return f"""
         SELECT bucket_start, meter_id, device_type,
             CAST(CASE device_type WHEN 'energy' THEN starts ELSE 1 END AS INTEGER) AS session_no,
-            min(time) AS start_time, max(end_time) AS stop_time, sum({sql.seconds("time", "end_time")}) AS running_seconds,
+            min(time) AS start_time, max(end_time) AS stop_time,
+            sum({sql.seconds("time", "end_time")}) AS running_seconds,
             bool_or(next_time IS NULL) AS still_running, CAST(count(*) AS INTEGER) AS sample_count, max(pt) AS pt_max
         FROM {states_sql(threshold)} WHERE is_on GROUP BY 1, 2, 3, 4"""
 

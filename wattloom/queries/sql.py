@@ -73,7 +73,8 @@ def snapshots(readings: str, boundaries: str, tolerance: int = 5) -> str:
             SELECT b.boundary, r.*,
                 count(*) OVER (PARTITION BY b.meter_id, b.boundary) AS candidate_count,
                 bool_or(r.time <= b.boundary) OVER (PARTITION BY b.meter_id, b.boundary) AS has_earlier,
-                row_number() OVER (PARTITION BY b.meter_id, b.boundary ORDER BY {each("{0} NULLS FIRST", order)}) AS nth,
+                row_number() OVER (
+                    PARTITION BY b.meter_id, b.boundary ORDER BY {each("{0} NULLS FIRST", order)}) AS nth,
                 count_if(r.time <= b.boundary) OVER (PARTITION BY b.meter_id, b.boundary) AS earlier
             FROM (SELECT DISTINCT meter_id, boundary FROM {boundaries}) b
             JOIN {readings} r ON r.meter_id = b.meter_id

@@ -95,7 +95,8 @@ def stream_reading_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return outage_log.outages()
 
 
-CLOSED_BUCKETS_SQL = f"SELECT * FROM ({FIVE_MINUTE_ROLLUP_SQL}) WHERE bucket_start + INTERVAL 5 MINUTE <= {sql.cutoff()}"
+CLOSED_BUCKETS_SQL = f"""
+    SELECT * FROM ({FIVE_MINUTE_ROLLUP_SQL}) WHERE bucket_start + INTERVAL 5 MINUTE <= {sql.cutoff()}"""
 
 DEMAND_ALERTS_SQL = f"""
     SELECT meter_id, window_start, window_start + INTERVAL 15 MINUTE AS window_end,
@@ -114,10 +115,12 @@ CLOSED_DAYS_WITH_LATE_READINGS_SQL = f"""
 DISTINCT_READINGS_SQL = f"SELECT DISTINCT * FROM {sql.ALL_READINGS}"
 
 STATUS_BOARD_SQL = f"""
-    SELECT meter_id, time AS last_time, pt, impep * 0.1 AS impep_kwh, count(*) OVER (PARTITION BY meter_id) AS reading_count,
+    SELECT meter_id, time AS last_time, pt, impep * 0.1 AS impep_kwh,
+        count(*) OVER (PARTITION BY meter_id) AS reading_count,
         CASE WHEN time < {sql.cutoff()} THEN 'silent' WHEN pt > 5 THEN 'on' ELSE 'off' END AS status
     FROM meter_readings
-    QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY time DESC, pt DESC NULLS LAST, impep DESC NULLS LAST) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY meter_id ORDER BY time DESC, pt DESC NULLS LAST, impep DESC NULLS LAST) = 1"""
 
 OUTAGES_SQL = f"""
     SELECT meter_id, time AS last_seen, lead(time) OVER (PARTITION BY meter_id ORDER BY time) AS resumed_at,

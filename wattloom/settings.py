@@ -30,7 +30,7 @@ class Settings:
         backfill: How long before the clock a first run starts when the source is empty.
         on_threshold: Active power, in watts, above which a device is running.
         slice_width: Longest stretch of one meter's readings that a single task puts in order. It changes no
-            result; lower it if one meter reports so often that an hour of its readings slows a task down.
+            result. By default it shrinks as ``spark.sql.shuffle.partitions`` grows.
         rollup_job: Name under which the rollup job stores its watermark.
         runtime_job: Name under which the runtime job stores its watermark.
     """
@@ -44,7 +44,7 @@ class Settings:
     chunk: timedelta = HOUR
     backfill: timedelta = 30 * DAY
     on_threshold: float = 5.0
-    slice_width: timedelta = HOUR
+    slice_width: timedelta | None = None
     rollup_job: str = "meter_readings_wbp"
     runtime_job: str = "meter_runtime_daily"
 
@@ -60,7 +60,7 @@ class Settings:
             if getattr(self, name) < timedelta(0):
                 raise ValueError(f"{name} must not be negative")
         for name in ("chunk", "slice_width"):
-            if getattr(self, name) <= timedelta(0):
+            if getattr(self, name) is not None and getattr(self, name) <= timedelta(0):
                 raise ValueError(f"{name} must be positive")
         for name in ("rollup_job", "runtime_job"):
             if not re.fullmatch(r"[A-Za-z0-9_.-]+", getattr(self, name)):

@@ -111,7 +111,7 @@ class ParquetMart(Mart):
         return F.trunc(day, "month") if table.partition == "month" else day
 
     def _write(self, table: Table, rows: DataFrame, kept: DataFrame | None = None) -> tuple[int, set[str]]:
-        """Overwrite the partitions that ``rows`` and ``kept`` fall in. Returns the count of ``rows``, and the partitions."""
+        """Store new ``rows`` together with ``kept`` ones. Returns how many were new, and the partitions written."""
         merged = rows.withColumn("is_new", F.lit(True))
         if kept is not None:
             merged = merged.unionByName(kept.withColumn("is_new", F.lit(False)))

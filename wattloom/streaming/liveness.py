@@ -112,9 +112,8 @@ class OutageLog:
         newest_batch, latest = carried.agg(F.max("batch_id"), F.unix_micros(F.max("last_seen"))).first()
         spells = self._read("final-").unionByName(carried.where(F.col("batch_id") == F.lit(newest_batch)))
         overdue = F.unix_micros("last_seen") < F.lit(latest) - periods.micros(self.min_gap + self.lag)
-        return spells.where(F.isnotnull("resumed_at") | overdue).select(
-            "meter_id", "last_seen", "resumed_at", periods.seconds_between("last_seen", "resumed_at").alias("silent_seconds")
-        )
+        outages = spells.where(F.isnotnull("resumed_at") | overdue).select("meter_id", "last_seen", "resumed_at")
+        return outages.withColumn("silent_seconds", periods.seconds_between("last_seen", "resumed_at"))
 
     def _read(self, prefix: str) -> DataFrame:
         return folders.read_partitions(self.spark, self.path, _SPELLS, "part", lambda part: part.startswith(prefix))

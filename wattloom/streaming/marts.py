@@ -9,6 +9,7 @@ are cut or in which order they come, and a replayed batch changes nothing.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def maintain_rollups(
 ) -> DataStreamWriter:
     """A streaming job that keeps the five aggregate tables current."""
     mart.create_tables()
-    return readings.writeStream.foreachBatch(lambda batch, number: roll_up_batch(batch, number, archive, mart, settings))
+    return readings.writeStream.foreachBatch(partial(roll_up_batch, archive=archive, mart=mart, settings=settings))
 
 
 def close_days_of_batch(
@@ -75,6 +76,4 @@ def maintain_sessions(
     """
     mart.create_tables()
     needed = readings.select(*archive.schema.names)
-    return needed.writeStream.foreachBatch(
-        lambda batch, number: close_days_of_batch(batch, number, archive, mart, settings)
-    )
+    return needed.writeStream.foreachBatch(partial(close_days_of_batch, archive=archive, mart=mart, settings=settings))

@@ -70,7 +70,7 @@ class BatchExtent:
     @classmethod
     def from_metrics(cls, metrics: Mapping[str, Any], zone: str) -> BatchExtent:
         """The extent described by the values of :meth:`aggregates`."""
-        days = Days.from_spans([(day, day) for day in metrics["days"]], zone)
+        days = Days.of(metrics["days"], zone)
         return cls(metrics["rows"], days, clock.from_micros(metrics["latest"]) if days else None)
 
 
