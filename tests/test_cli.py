@@ -59,3 +59,22 @@ def test_commands_work_together(spark, tmp_path, capsys):
     (tmp_path / "done.csv").write_text(exported.read_text().replace('03","m","energy",""', '03","m","energy",8'))
     run("fill-worksheet {mart} --worksheet {tmp}/done.csv --habit-day 2026-08-04 --quarantine {tmp}/bad-rows")
     assert [kwh for _, kwh in values(mart.read(DAILY), "bucket_start", "impep_total_kwh")] == [5, 6, 8, 7]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rows"),
+    [
+        ("rollups", DAILY.name, 1),
+        ("runtime", SESSIONS.name, 1),
+        ("buckets", "", 1),
+        ("alerts", "", 3),
+        ("status", "", 1),
+        ("outages", "", 2),
+        ("distinct", "", 2),
+    ],
+)
+def test_streaming_jobs_catch_up(spark, tmp_path, job, table, rows):
+    arrivals = [reading("19:00", pt=40_000.0), reading("19:00", pt=40_000.0), reading("08-05 01:00")]
+    readings(spark, arrivals).write.parquet(f"{tmp_path}/landing")
+    main(f"stream {job} --landing {tmp_path}/landing --into {tmp_path}/out --state {tmp_path}/state".split(), spark)
+    assert spark.read.parquet(f"{tmp_path}/out/{table}").count() == rows

@@ -114,6 +114,16 @@ def test_old_daily_table_gains_its_missing_columns_once(spark, mart):
     ]
 
 
+def test_parquet_tables_can_be_read_without_this_library(spark, tmp_path):
+    mart = ParquetMart(spark, str(tmp_path))
+    mart.create_tables()
+    for table in TABLES:
+        assert spark.read.parquet(mart.path(table)).schema == table.schema
+    rows = hours(spark, [hour("10:00", 1.0)])
+    mart.replace(HOURLY, rows)
+    assert_same_rows(spark.read.parquet(mart.path(HOURLY)).where("day = '2026-08-04'").drop("day"), rows)
+
+
 def test_upsert_leaves_the_files_of_other_days_alone(spark, tmp_path):
     mart = ParquetMart(spark, str(tmp_path))
     mart.replace(HOURLY, hours(spark, [hour("10:00", 1.0), hour("08-05 10:00", 1.0)]))

@@ -19,6 +19,7 @@ from wattloom.queries import (
     runtime,
     streams,
 )
+from wattloom.session import run_together
 
 QUERIES = [
     (rollups.agg_5min, rollups.FIVE_MINUTE_ROLLUP_SQL),
@@ -100,18 +101,18 @@ QUERIES = [
     (models.consumption_level_shift, models.LEVEL_SHIFTS_SQL),
 ]
 
-each_query = pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
 
+@pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
+def test_query_matches_sql(spark, sample_dir, awkward_dir, empty_dir, query, sql):
+    def on_sample_tables():
+        assert assert_same_rows(query(spark, sample_dir), run_sql(sql, sample_dir)) > 0
 
-@each_query
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_result(spark, request, tables, query, sql):
-    data_dir = request.getfixturevalue(tables)
-    assert assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir)) > 0
+    def on_awkward_tables():
+        assert assert_same_rows(query(spark, awkward_dir), run_sql(sql, awkward_dir)) > 0
 
+    def on_empty_tables():
+        # Without readings the clock is the present, so a watermark cannot be stated in advance.
+        result = query(spark, empty_dir).drop("watermark")
+        assert_same_rows(result, run_sql(sql, empty_dir).select(result.columns))
 
-@each_query
-def test_empty_tables(spark, empty_dir, query, sql):
-    # Without readings the clock is the present, so a watermark cannot be stated in advance.
-    result = query(spark, empty_dir).drop("watermark")
-    assert_same_rows(result, run_sql(sql, empty_dir).select(result.columns))
+    run_together(spark, [on_sample_tables, on_awkward_tables, on_empty_tables])

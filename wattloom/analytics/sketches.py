@@ -14,7 +14,7 @@ from wattloom.sources import folders
 # A power percentile is off by at most one part in this many of the ranks.
 RANK_ACCURACY = 1000
 
-# KLL sketches of this size are off by about 0.5 percent of the ranks at worst, and take some 15 kB.
+# KLL sketches of this size are hardly ever off by more than 0.5 percent of the ranks, and take some 15 kB.
 KLL_SIZE = 600
 
 # HyperLogLog sketches with two to this power of buckets have a standard error of 0.8 percent.

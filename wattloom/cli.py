@@ -10,6 +10,7 @@ from dataclasses import fields
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from wattloom import schemas
 from wattloom.analytics import inspection
@@ -22,6 +23,8 @@ from wattloom.sources.jdbc import Database, JdbcMart, JdbcSource
 from wattloom.sources.mart import HOURLY, Mart
 from wattloom.sources.parquet_mart import ParquetMart
 from wattloom.sources.readings import FrameSource, ReadingSource
+from wattloom.streaming import intake, liveness, marts, windows
+from wattloom.streaming.sinks import ReadingArchive, append_to, catch_up, keep_running
 
 SHOWN_ROWS = 200
 
@@ -44,9 +47,13 @@ class Run:
     @property
     def mart(self) -> Mart:
         """The mart named by ``--mart``."""
-        if self.args.mart.startswith("jdbc:"):
-            return JdbcMart(self._database(self.args.mart, "MART", self.args.mart_schema))
-        return ParquetMart(self.spark, self.args.mart, self.settings.zone)
+        return self.open_mart(self.args.mart)
+
+    def open_mart(self, location: str) -> Mart:
+        """The mart in a folder or behind a JDBC URL."""
+        if location.startswith("jdbc:"):
+            return JdbcMart(self._database(location, "MART", self.args.mart_schema))
+        return ParquetMart(self.spark, location, self.settings.zone)
 
     def read_readings(self, path: str) -> DataFrame:
         """A Parquet table of readings."""
@@ -135,6 +142,40 @@ def _preview(run: Run) -> object:
     return inspection.label_buckets(newest, run.settings)
 
 
+def _streaming_job(run: Run) -> DataStreamWriter:
+    args, spark, settings = run.args, run.spark, run.settings
+    readings = spark.readStream.schema(schemas.READINGS).parquet(args.landing)
+
+    def archive(path: str = f"{args.state}/archive") -> ReadingArchive:
+        return ReadingArchive(spark, path, schemas.READINGS, settings.zone)
+
+    match args.job:
+        case "rollups":
+            return marts.maintain_rollups(readings, archive(), run.open_mart(args.into), settings)
+        case "runtime":
+            return marts.maintain_sessions(readings, archive(), run.open_mart(args.into), settings)
+        case "buckets":
+            return append_to(windows.closed_five_minute_buckets(readings, settings), args.into)
+        case "alerts":
+            return append_to(windows.demand_alerts(readings, args.limit_watts, settings=settings), args.into)
+        case "status":
+            return liveness.status_board(readings, args.into, settings=settings)
+        case "outages":
+            return liveness.OutageLog(spark, args.into, settings=settings).follow(readings)
+        case _:
+            return intake.deduplicate(readings, archive(args.into))
+
+
+def _stream(run: Run) -> object:
+    """Run a streaming job on a landing folder of readings, until it has caught up or for good."""
+    job, progress = _streaming_job(run), f"{run.args.state}/checkpoint"
+    if run.args.every is None:
+        catch_up(run.spark, job, progress)
+    else:
+        keep_running(run.spark, job, progress, run.args.every)
+    return "caught up"
+
+
 def _minutes(text: str) -> timedelta:
     return float(text) * MINUTE
 
@@ -203,6 +244,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--into", required=True, help="Parquet path of the readings table")
     load.add_argument("--quarantine", required=True, help="Parquet path for rejected lines")
 
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=["rollups", "runtime", "buckets", "alerts", "status", "outages", "distinct"])
+    stream.add_argument("--landing", required=True, help="folder in which Parquet files of readings arrive")
+    stream.add_argument("--into", required=True, help="the mart or table to maintain")
+    stream.add_argument("--mart-schema", help="SQL schema, if the mart is a JDBC URL")
+    stream.add_argument("--state", required=True, help="folder for this job's checkpoint and archive")
+    stream.add_argument("--every", type=_minutes, metavar="MINUTES", help="keep running at this interval")
+    stream.add_argument("--limit-watts", type=float, default=30_000.0, help="demand above which alerts are raised")
+
     preview = command("preview", _preview, "source")
     preview.add_argument("--count", type=int, default=10)
     preview.add_argument("--meter")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.functions.periods import floor_to, micros, micros_between
+from wattloom.session import shuffle_partitions
 from wattloom.settings import DAY
 
 Measures = Mapping[str, Callable[[str], Column]]
@@ -29,7 +30,7 @@ def choose_slice_width(spark: SparkSession) -> timedelta:
 
     A meter with a third of all rows then gives no task more than about four times the average.
     """
-    slices_per_day = int(spark.conf.get("spark.sql.shuffle.partitions")) / 12
+    slices_per_day = shuffle_partitions(spark) / 12
     return next((width for width in _SLICE_WIDTHS if DAY / width >= slices_per_day), _SLICE_WIDTHS[-1])
 
 

@@ -77,7 +77,7 @@ def _hours(readings: DataFrame, settings: Settings) -> DataFrame:
     hours = (
         gauges.join(hour_snapshots(readings, settings), list(BUCKET_KEY), "left")
         .join(unusual, list(BUCKET_KEY), "left")
-        .withColumn("device_type", F.greatest("usual_type", "unusual_type"))
+        .withColumn("device_type", F.coalesce(F.greatest("usual_type", "unusual_type"), F.lit(schemas.MACHINE)))
     )
     return _with_energy(hours, settings)
 

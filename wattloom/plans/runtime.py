@@ -63,12 +63,13 @@ def replace_days(
     source: ReadingSource, mart: Mart, days: Days, settings: Settings = DEFAULTS, *, dry_run: bool = False
 ) -> RuntimeReport:
     """Recompute some days and replace them in the session table. The watermark stays where it is."""
+    if not dry_run:
+        mart.create_tables()
     if not days:
         return RuntimeReport(days=0, sessions=0)
     sessions = _sessions_on(source, days, settings)
     if dry_run:
         return RuntimeReport(len(days), sessions.count())
-    mart.create_tables()
     report = RuntimeReport(len(days), mart.replace(SESSIONS, sessions, days))
     log.info("%s stored %s", settings.runtime_job, report)
     return report

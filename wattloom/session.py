@@ -30,6 +30,11 @@ def build_session(app_name: str = "wattloom", conf: Mapping[str, str] | None = N
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session splits a shuffle, which is the best available measure of the cluster's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Sequence
+from contextlib import closing
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -13,10 +17,19 @@ def _resolve(spark: SparkSession, folder: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents unless they exist."""
+def exists(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists."""
     file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
+    return file_system.exists(path)
+
+
+def declare_schema(spark: SparkSession, folder: str, schema: StructType) -> None:
+    """Record a table's columns in Parquet's summary file, so that it can be read even while it has no rows."""
+    summary = io.BytesIO()
+    pq.write_metadata(to_arrow_schema(schema), summary, store_schema=False)
+    file_system, path = _resolve(spark, f"{folder}/_common_metadata")
+    with closing(file_system.create(path)) as output:
+        output.write(summary.getvalue())
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:

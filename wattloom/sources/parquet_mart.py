@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
@@ -11,12 +12,16 @@ from pyspark.sql import functions as F
 
 from wattloom.functions import periods
 from wattloom.functions.days import Days
-from wattloom.session import run_together
+from wattloom.session import run_together, shuffle_partitions
 from wattloom.settings import DEFAULTS
 from wattloom.sources import folders
 from wattloom.sources.mart import JOB_STATE, TABLES, Change, Mart, RowCounts, Table, confined_to
 
 
+def _key_without_time(table: Table) -> list[str]:
+    return [name for name in table.key if name != "bucket_start"]
+
+
 class ParquetMart(Mart):
     """One folder per table under ``location``, partitioned by the days or months of ``zone``.
 
@@ -30,7 +35,8 @@ class ParquetMart(Mart):
 
     def create_tables(self) -> None:
         for table in TABLES:
-            folders.make_folder(self.spark, self.path(table))
+            if not folders.exists(self.spark, self.path(table)):
+                folders.declare_schema(self.spark, self.path(table), table.schema)
 
     def add_missing_columns(self, table: Table) -> list[str]:
         if not self._partitions(table):
@@ -39,6 +45,7 @@ class ParquetMart(Mart):
         missing = [name for name in table.schema.names if name not in stored]
         if missing:
             self._write(table, self.read(table))
+            folders.declare_schema(self.spark, self.path(table), table.schema)
         return missing
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
@@ -49,7 +56,7 @@ class ParquetMart(Mart):
     def upsert(self, table: Table, rows: DataFrame, days: Days) -> int:
         stored = self._partitions(table, days)
         kept = self._read_partitions(table, stored).join(rows, list(table.key), "left_anti") if stored else None
-        count, _ = self._write(table, confined_to(rows, days).select(*table.schema.names), kept)
+        count, _ = self._write(table, rows.select(*table.schema.names), kept, days)
         return count
 
     def upsert_all(self, changes: Sequence[Change]) -> RowCounts:
@@ -62,7 +69,7 @@ class ParquetMart(Mart):
         kept = None
         if stored and days is not None and table.partition == "month":
             kept = self._read_partitions(table, stored).where(~days.covers("bucket_start"))
-        count, written = self._write(table, confined_to(rows, days), kept)
+        count, written = self._write(table, rows, kept, days)
         # A dynamic overwrite leaves alone the partitions for which it has no rows.
         run_together(self.spark, [partial(self._empty_partition, table, value) for value in set(stored) - written])
         return count
@@ -110,18 +117,30 @@ class ParquetMart(Mart):
         day = periods.local_date("bucket_start", self.zone)
         return F.trunc(day, "month") if table.partition == "month" else day
 
-    def _write(self, table: Table, rows: DataFrame, kept: DataFrame | None = None) -> tuple[int, set[str]]:
+    def _lay_out(self, table: Table, rows: DataFrame, days: Days | None) -> DataFrame:
+        """Bring the rows of each partition together, so that it gets few files, but keep all tasks busy.
+
+        The fewer the days, the more parts each is cut into. Rebalancing then merges small parts and splits large ones.
+        """
+        parts = math.ceil(2 * shuffle_partitions(self.spark) / len(days)) if days else 1
+        part = F.pmod(F.xxhash64(*_key_without_time(table)), parts)
+        partitioned = rows.withColumns({table.partition: self._partition_of(table), "part": part})
+        return partitioned.hint("rebalance", table.partition, "part").drop("part")
+
+    def _write(
+        self, table: Table, rows: DataFrame, kept: DataFrame | None = None, days: Days | None = None
+    ) -> tuple[int, set[str]]:
         """Store new ``rows`` together with ``kept`` ones. Returns how many were new, and the partitions written."""
-        merged = rows.withColumn("is_new", F.lit(True))
+        merged = confined_to(rows, days).withColumn("is_new", F.lit(True))
         if kept is not None:
             merged = merged.unionByName(kept.withColumn("is_new", F.lit(False)))
         seen = Observation()
-        # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        laid_out = merged.withColumn(table.partition, self._partition_of(table)).hint("rebalance", table.partition)
-        observed = laid_out.observe(
+        observed = self._lay_out(table, merged, days).observe(
             seen, F.count_if("is_new").alias("rows"), F.collect_set(table.partition).alias("partitions")
         )
-        folders.overwrite_partitions(observed.drop("is_new"), self.path(table), table.partition)
+        # In order of meter, files compress better and readers can skip to the meter they want.
+        by_meter = observed.sortWithinPartitions(table.partition, *_key_without_time(table), table.key[0])
+        folders.overwrite_partitions(by_meter.drop("is_new"), self.path(table), table.partition)
         metrics = seen.get
         return metrics["rows"], {str(value) for value in metrics["partitions"]}
 

@@ -4,6 +4,8 @@ Snapshots need readings from neighbouring periods and sessions need them in orde
 state. Each micro-batch is added to an archive of readings, and the periods that it touches are recomputed from there
 with the batch operators. The clock is the latest reading seen. The result therefore does not depend on where batches
 are cut or in which order they come, and a replayed batch changes nothing.
+
+The stream must have seen every reading of a period, so give it a mart of its own and start it on the whole history.
 """
 
 from __future__ import annotations

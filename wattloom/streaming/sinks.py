@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,21 +21,28 @@ STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint_location: str) -> None:
-    """Process everything that has arrived, then stop. The next call with this checkpoint goes on from there.
-
-    Unless the session names a state store, state goes to RocksDB: a long backlog opens more buckets than a heap holds.
-    """
+def _run(spark: SparkSession, job: DataStreamWriter, checkpoint_location: str) -> None:
+    """Unless the session names a state store, use RocksDB: a long backlog opens more buckets than a heap holds."""
     chosen = spark.conf.get(STATE_STORE_SETTING, None)
     spark.conf.set(STATE_STORE_SETTING, chosen or ROCKSDB)
     try:
-        query = job.option("checkpointLocation", checkpoint_location).trigger(availableNow=True).start()
+        query = job.option("checkpointLocation", checkpoint_location).start()
     finally:
         if not chosen:
             spark.conf.unset(STATE_STORE_SETTING)
     query.awaitTermination()
 
 
+def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint_location: str) -> None:
+    """Process everything that has arrived, then stop. The next call with this checkpoint goes on from there."""
+    _run(spark, job.trigger(availableNow=True), checkpoint_location)
+
+
+def keep_running(spark: SparkSession, job: DataStreamWriter, checkpoint_location: str, every: timedelta) -> None:
+    """Process what has arrived at regular intervals, until the stream is stopped or fails."""
+    _run(spark, job.trigger(processingTime=f"{periods.micros(every)} microseconds"), checkpoint_location)
+
+
 def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append a stream to a Parquet table. Spark's log in that folder hides the files of a batch that did not finish."""
     return rows.writeStream.outputMode("append").format("parquet").option("path", path)
