@@ -78,3 +78,9 @@ def test_streaming_jobs_catch_up(spark, tmp_path, job, table, rows):
     readings(spark, arrivals).write.parquet(f"{tmp_path}/landing")
     main(f"stream {job} --landing {tmp_path}/landing --into {tmp_path}/out --state {tmp_path}/state".split(), spark)
     assert spark.read.parquet(f"{tmp_path}/out/{table}").count() == rows
+
+
+def test_bad_settings_are_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        main("init --mart unused --zone Mars/Olympus".split())
+    assert "unknown time zone" in capsys.readouterr().err

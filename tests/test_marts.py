@@ -137,6 +137,15 @@ def test_parquet_mart_refuses_the_days_of_another_zone(spark, tmp_path):
         ParquetMart(spark, str(tmp_path), "UTC").read(HOURLY, august(4, 4))
 
 
+def test_mart_opened_in_the_wrong_zone_loses_no_rows(spark, tmp_path):
+    stored = hours(spark, [hour("08-03 12:00", 1.0), hour("03:00", 1.0)])
+    ParquetMart(spark, str(tmp_path)).replace(HOURLY, stored)
+    mistaken = ParquetMart(spark, str(tmp_path), "UTC")
+    with pytest.raises(Exception, match="outside the days"):
+        mistaken.upsert(HOURLY, hours(spark, [hour("12:00", 1.0)]), Days.of([date(2026, 8, 4)], "UTC"))
+    assert_same_rows(mistaken.read(HOURLY), stored)
+
+
 def test_partitioned_source_is_pruned_by_day(spark, tmp_path):
     rows = readings(spark, map(reading, ["08-03 23:59", "00:00", "23:59", "08-05 00:00"]))
     rows.withColumn("day", periods.local_date("time", DEFAULTS.zone)).write.partitionBy("day").parquet(f"{tmp_path}/t")

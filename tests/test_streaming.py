@@ -124,6 +124,13 @@ def test_copies_are_caught_across_batches(spark, tmp_path, awkward_dir):
     assert_same_rows(table.all(), run_sql(streams.DISTINCT_READINGS_SQL, awkward_dir))
 
 
+def test_long_backlog_is_deduplicated_into_one_file_per_day(spark, tmp_path):
+    table = ReadingArchive(spark, str(tmp_path), READINGS, DEFAULTS.zone)
+    rows = readings(spark, (reading(at("00:00") + hours * 60 * MINUTE) for hours in range(24 * 10)))
+    intake.keep_new_readings(rows.unionByName(rows), 0, table)
+    assert assert_same_rows(table.all(), rows) and len(table.all().inputFiles()) == 10
+
+
 def test_every_line_is_loaded_or_quarantined_once(spark, tmp_path, awkward_dir):
     output, lines = str(tmp_path / "output"), in_any_order(spark, awkward_dir, "reading_lines")
     Feed(spark, tmp_path, lambda stream: intake.ingest_stream(stream, output), READING_LINES).deliver_in_parts(lines)

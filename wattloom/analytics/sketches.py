@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import periods
 from wattloom.functions.energy import is_on, tariff_band
-from wattloom.schemas import BUCKET_KEY, PHASE_VOLTAGES
+from wattloom.schemas import PHASE_VOLTAGES
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources import folders
 
@@ -38,17 +41,16 @@ def power_percentiles(readings: DataFrame, settings: Settings = DEFAULTS) -> Dat
 def daily_voltage_summaries(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One mergeable summary of the three phase voltages per meter-day: count, extremes and a quantile sketch."""
     day = periods.bucket_day("time", settings.zone).alias("bucket_start")
+    # The sketch would skip NaN, which ranks above every number everywhere else.
+    by_phase = [F.kll_sketch_agg_double(F.nanvl(phase, F.lit(math.inf)), KLL_SIZE) for phase in PHASE_VOLTAGES]
     return (
-        readings.select(day, "meter_id", F.array(*PHASE_VOLTAGES).alias("phases"))
-        .select(*BUCKET_KEY, F.explode("phases").alias("volts"))
-        .where(F.col("volts").isNotNull())
-        .groupBy(*BUCKET_KEY)
+        readings.where(F.coalesce(*PHASE_VOLTAGES).isNotNull())
+        .groupBy(day, "meter_id")
         .agg(
-            F.count("*").alias("value_count"),
-            F.min("volts").alias("volts_min"),
-            F.max("volts").alias("volts_max"),
-            # The sketch would skip NaN, which ranks above every number everywhere else.
-            F.kll_sketch_agg_double(F.nanvl("volts", F.lit(float("inf"))), KLL_SIZE).alias("sketch"),
+            sum(F.count(phase) for phase in PHASE_VOLTAGES).alias("value_count"),
+            F.min(F.least(*PHASE_VOLTAGES)).alias("volts_min"),
+            F.max(F.greatest(*PHASE_VOLTAGES)).alias("volts_max"),
+            reduce(F.kll_sketch_merge_double, by_phase).alias("sketch"),
         )
     )
 

@@ -6,7 +6,7 @@ import argparse
 import logging
 import os
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import dataclass, fields
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +29,13 @@ from wattloom.streaming.sinks import ReadingArchive, append_to, catch_up, keep_r
 SHOWN_ROWS = 200
 
 
+@dataclass(frozen=True)
 class Run:
-    """What a command works with, built from its arguments."""
+    """What a command works with."""
 
-    def __init__(self, spark: SparkSession, args: argparse.Namespace) -> None:
-        self.spark = spark
-        self.args = args
-        self.settings = Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
+    spark: SparkSession
+    args: argparse.Namespace
+    settings: Settings
 
     @property
     def source(self) -> ReadingSource:
@@ -261,10 +261,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command and print its report."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        settings = Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wattloom").setLevel(logging.INFO)
-    report = args.action(Run(spark or build_session(), args))
+    report = args.action(Run(spark or build_session(), args, settings))
     if isinstance(report, DataFrame):
         report.show(max(SHOWN_ROWS, getattr(args, "count", 0)), truncate=False)
     else:

@@ -18,6 +18,10 @@ from wattloom.sources import folders
 from wattloom.sources.mart import JOB_STATE, TABLES, Change, Mart, RowCounts, Table, confined_to
 
 
+def _whole_partitions(table: Table, days: Days) -> Days:
+    return days.whole_months() if table.partition == "month" else days
+
+
 def _key_without_time(table: Table) -> list[str]:
     return [name for name in table.key if name != "bucket_start"]
 
@@ -100,7 +104,7 @@ class ParquetMart(Mart):
             return values
         if days.zone != self.zone:
             raise ValueError(f"this mart is partitioned by the days of {self.zone}, not of {days.zone}")
-        wanted = days.whole_months() if table.partition == "month" else days
+        wanted = _whole_partitions(table, days)
         return [value for value in values if date.fromisoformat(value) in wanted]
 
     def _read(self, table: Table, paths: list[str]) -> DataFrame:
@@ -133,6 +137,8 @@ class ParquetMart(Mart):
         """Store new ``rows`` together with ``kept`` ones. Returns how many were new, and the partitions written."""
         merged = confined_to(rows, days).withColumn("is_new", F.lit(True))
         if kept is not None:
+            # Kept rows stray only if the mart was built in another zone, and would then overwrite unread partitions.
+            kept = confined_to(kept, _whole_partitions(table, days))
             merged = merged.unionByName(kept.withColumn("is_new", F.lit(False)))
         seen = Observation()
         observed = self._lay_out(table, merged, days).observe(

@@ -12,6 +12,9 @@ from wattloom.operators.joins import prefilter
 from wattloom.sources import folders
 from wattloom.streaming.sinks import BatchExtent, ReadingArchive, write_batch
 
+# Removing copies scatters a batch over all tasks, and each writes a file per day. A longer backlog is regrouped first.
+MAX_FILES_PER_TASK = 7
+
 _FILE_TOTALS = "file_name string, accepted long, rejected long, first_time timestamp, last_time timestamp"
 
 
@@ -57,9 +60,10 @@ def keep_new_readings(batch: DataFrame, batch_id: int, table: ReadingArchive) ->
     earlier = table.on_days(extent.days).where(F.col("batch_id") < batch_id)
     seen = prefilter(earlier, batch, ["meter_id", "time"], extent.rows).alias("seen")
     same = [F.col(f"fresh.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in table.schema.names]
-    # Removing copies scatters every day over all tasks; gathering them again keeps the files few.
-    by_day = fresh.join(seen, same, "left_anti").withColumn("day", periods.local_date("time", table.zone))
-    table.add(by_day.hint("rebalance", "day"), batch_id)
+    new = fresh.join(seen, same, "left_anti")
+    if len(extent.days) > MAX_FILES_PER_TASK:
+        new = new.withColumn("day", periods.local_date("time", table.zone)).hint("rebalance", "day")
+    table.add(new, batch_id)
 
 
 def deduplicate(readings: DataFrame, table: ReadingArchive) -> DataStreamWriter:
