@@ -1,4 +1,4 @@
-"""Comparing Spark results with each other and with DuckDB, regardless of row order."""
+"""Comparing Spark results with each other, with DuckDB and with brute force, regardless of row order."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from wattloom.sources.datasets import TABLE_SCHEMAS
@@ -55,3 +57,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         wrong = {name: (a, b) for (name, _), a, b in zip(actual_types, got, wanted) if not _same(a, b)}
         assert not wrong, f"row {got[:4]} differs: {wrong}"
     return len(actual_rows)
+
+
+def share_of_near_enough(found: list[dict], id_column: str, points: dict[str, np.ndarray], slack: float) -> float:
+    """Check the rows of a neighbour search; return the share within ``slack`` of the true distance at their place."""
+    matrix, count = np.array(list(points.values())), min(3, len(points) - 1)
+    assert sorted((row[id_column], row["place"]) for row in found) == [
+        (name, place + 1) for name in sorted(points) for place in range(count)
+    ]
+    assert len({(row[id_column], row["neighbour_id"]) for row in found}) == len(found)
+    true = {name: np.sort(np.linalg.norm(matrix - point, axis=1))[:4] for name, point in points.items()}
+    for row in found:
+        assert row["neighbour_id"] != row[id_column]
+        assert row["distance"] == pytest.approx(np.linalg.norm(points[row[id_column]] - points[row["neighbour_id"]]))
+    return np.mean([row["distance"] <= true[row[id_column]][row["place"]] * (1 + slack) + 1e-9 for row in found] or [1])

@@ -36,6 +36,12 @@ def hour(start: str | datetime, kwh: float | None, **values: object) -> dict:
     return {"bucket_start": at(start), "impep_delta": kwh, **usual, **values}
 
 
+def line(**fields: str) -> str:
+    """A logger line of meter ``m`` at noon; fields that are not given are empty."""
+    cells = {"time": "2026-08-04T05:00:00Z", "meter_id": "m", **fields}
+    return ",".join(cells.get(name, "") for name in schemas.READINGS.names)
+
+
 def arrow_table(schema: StructType, rows: Iterable[dict]) -> pa.Table:
     """Rows as an Arrow table; columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

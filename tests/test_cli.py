@@ -2,8 +2,7 @@
 
 import pytest
 
-from tests.rows import at, frame, reading, readings, values
-from tests.test_ingest import line
+from tests.rows import at, frame, line, reading, readings, values
 from wattloom import schemas
 from wattloom.cli import main
 from wattloom.settings import MINUTE

@@ -6,8 +6,8 @@ from datetime import date, datetime
 
 import pytest
 
+from tests.marts import StopsAt
 from tests.rows import JAKARTA, at, frame, hour, hours, records, values
-from tests.test_rollup_job import StopsAt
 from wattloom import schemas
 from wattloom.operators import gapfill, worksheet
 from wattloom.plans.gapfill import export_worksheet, fill_gaps, import_worksheet, preview_fill

@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from tests.compare import share_of_near_enough
 from tests.rows import records, values
 from wattloom.operators.components import component_roots
 from wattloom.operators.neighbours import nearest_neighbours
@@ -21,20 +22,6 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     )
 
 
-def share_of_near_enough(found: list[dict], id_column: str, points: dict[str, np.ndarray], slack: float) -> float:
-    """Check the rows of a neighbour search; return the share within ``slack`` of the true distance at their place."""
-    matrix, count = np.array(list(points.values())), min(3, len(points) - 1)
-    assert sorted((row[id_column], row["place"]) for row in found) == [
-        (name, place + 1) for name in sorted(points) for place in range(count)
-    ]
-    assert len({(row[id_column], row["neighbour_id"]) for row in found}) == len(found)
-    true = {name: np.sort(np.linalg.norm(matrix - point, axis=1))[:4] for name, point in points.items()}
-    for row in found:
-        assert row["neighbour_id"] != row[id_column]
-        assert row["distance"] == pytest.approx(np.linalg.norm(points[row[id_column]] - points[row["neighbour_id"]]))
-    return np.mean([row["distance"] <= true[row[id_column]][row["place"]] * (1 + slack) + 1e-9 for row in found] or [1])
-
-
 def search(spark, vectors: np.ndarray, **options) -> tuple[list[dict], str, dict]:
     points = {f"p{number}": vector for number, vector in enumerate(vectors)}
     rows = spark.createDataFrame(

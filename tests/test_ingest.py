@@ -2,17 +2,12 @@
 
 import pytest
 
-from tests.rows import at, frame, values
+from tests.rows import at, frame, line, values
 from wattloom import schemas
 from wattloom.operators.ingest import accepted_readings, check_lines
 from wattloom.plans.ingest import IngestReport, ingest_lines, read_exports
 
 
-def line(**fields: str) -> str:
-    cells = {"time": "2026-08-04T05:00:00Z", "meter_id": "m", **fields}
-    return ",".join(cells.get(name, "") for name in schemas.READINGS.names)
-
-
 def checked(spark, *lines: str | None):
     rows = ({"line_id": number, "file_name": "f", "raw_line": text} for number, text in enumerate(lines))
     return check_lines(frame(spark, schemas.READING_LINES, rows))

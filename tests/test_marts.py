@@ -167,6 +167,13 @@ def test_job_between_two_databases_equals_the_direct_rollup(spark, awkward_dir):
     assert_same_rows(source.all(), rows)
 
 
+def test_rows_that_a_retried_task_stages_twice_are_stored_once(spark):
+    mart, rows = JdbcMart(new_database(spark)), hours(spark, [hour("10:00", 1.0), hour("11:00", None)])
+    mart.create_tables()
+    assert mart.upsert(HOURLY, rows.unionByName(rows), august(4, 4)) == 2
+    assert_same_rows(mart.read(HOURLY), rows)
+
+
 def test_time_range_is_filtered_inside_the_database(spark, capsys):
     source = JdbcSource(new_database(spark))
     source.database.create_from(readings(spark, map(reading, ["09:59", "10:00", "11:00"])), source.table)

@@ -10,9 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, share_of_near_enough
 from tests.rows import JAKARTA, at, frame, hour, hours, reading, readings, records, values
-from tests.test_graphs import share_of_near_enough
 from wattloom import schemas
 from wattloom.functions import clock, periods
 from wattloom.models import anomalies, baselines, device_types, forecast, operating_states, shapes, thresholds

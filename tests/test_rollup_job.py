@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.marts import StopsAt, assert_mart_holds_all
 from tests.rows import at, hour, hours, reading, readings, values
-from wattloom.operators import joins, rollups, snapshots
+from wattloom.operators import joins
 from wattloom.plans.repair import repair_late_readings
 from wattloom.plans.rollup import backlog, pending_range, refresh_rollups, roll_up_range
 from wattloom.settings import DAY, DEFAULTS, HOUR, MINUTE, Settings
@@ -22,15 +22,6 @@ def every_minute(first: str, last: str) -> list[dict]:
     return [reading(at(first) + minute * MINUTE, impep=10.0 * minute) for minute in minutes]
 
 
-def assert_mart_holds_all(mart, rows, settings=DEFAULTS):
-    daily = rollups.daily_from_readings(rows, settings)
-    assert_same_rows(mart.read(FIVE_MINUTE), rollups.five_minute_rollup(rows, settings))
-    assert_same_rows(mart.read(HOURLY), rollups.hourly_rollup(rows, settings))
-    assert_same_rows(mart.read(DAY_COUNTERS), snapshots.day_counters(rows, settings))
-    assert_same_rows(mart.read(DAILY), daily)
-    assert_same_rows(mart.read(MONTHLY), rollups.monthly_rollup(daily, settings))
-
-
 @pytest.fixture
 def mart(spark, tmp_path):
     return ParquetMart(spark, str(tmp_path))
@@ -104,17 +95,6 @@ def test_changed_range_recomputes_whole_days_and_their_months(spark, mart):
     assert mart.watermark(JOB) is None
 
 
-class StopsAt(ParquetMart):
-    """A mart whose write to one table fails."""
-
-    table = None
-
-    def upsert(self, table, rows, days):
-        if table is self.table:
-            raise OSError("stopped for the test")
-        return super().upsert(table, rows, days)
-
-
 @pytest.mark.parametrize(
     "settings", [DEFAULTS, Settings(zone="Europe/Berlin", tolerance=70 * MINUTE, lookback=2 * HOUR)]
 )

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows, run_sql
+from tests.marts import assert_mart_holds_all
 from tests.rows import arrow_table, at, reading, readings, records, values
-from tests.test_rollup_job import assert_mart_holds_all
 from wattloom.operators.ingest import accepted_readings, check_lines
 from wattloom.queries import streams
 from wattloom.queries.ingest import FILE_TOTALS_SQL
@@ -23,6 +23,7 @@ from wattloom.sources.datasets import read_table
 from wattloom.sources.mart import DAILY, SESSIONS
 from wattloom.sources.parquet_mart import ParquetMart
 from wattloom.streaming import intake, liveness, marts, windows
+from wattloom.streaming.replay import replay
 from wattloom.streaming.sinks import ReadingArchive, append_to, catch_up
 
 
@@ -87,6 +88,12 @@ def test_windows_are_appended_once(spark, tmp_path, awkward_dir, nearly_in_order
     assert_same_rows(spark.read.parquet(output), run_sql(sql, awkward_dir))
 
 
+def test_replay_delivers_every_reading_once_in_time_order(spark, awkward_dir):
+    stored, batches = read_table(spark, awkward_dir, "meter_readings").select("time"), []
+    replay(stored, lambda stream: stream.writeStream.foreachBatch(lambda rows, _: batches.append(values(rows))), 4)
+    assert len(batches) == 4 and sum(batches, []) == values(stored)
+
+
 def test_failed_reads_and_off_peak_readings_close_alert_windows(spark, tmp_path):
     output = str(tmp_path / "output")
     feed = Feed(spark, tmp_path, lambda stream: append_to(windows.demand_alerts(stream, 100), output))

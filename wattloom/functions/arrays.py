@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once. Inside array functions Spark would compute it at every mention."""
+    return F.transform(F.array(value), use)[0]
+
+
 def array_sum(values: Column | str) -> Column:
     """Sum of the elements; 0 for an empty array."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

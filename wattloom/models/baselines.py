@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattloom.analytics.machines import energy_and_runtime
 from wattloom.functions import periods
-from wattloom.functions.arrays import array_mean, array_sum
+from wattloom.functions.arrays import array_mean, let
 from wattloom.functions.energy import is_measured_hour
 from wattloom.operators.ordered import so_far
 from wattloom.settings import DEFAULTS, Settings
@@ -24,16 +24,13 @@ def _denoised(value: Column) -> Column:
 
 
 def _with_moments(values: Column) -> Column:
-    """A struct of an array (``values``), its ``mean`` and its population ``stddev``, each evaluated once."""
+    """A struct of an array (``values``), its ``mean`` and its population ``stddev``."""
 
-    def described(kept: Column) -> Column:
-        def around(mean: Column) -> Column:
-            variance = array_sum(F.transform(kept, lambda value: (value - mean) * (value - mean))) / F.size(kept)
-            return F.struct(kept.alias("values"), mean.alias("mean"), F.sqrt(variance).alias("stddev"))
+    def described(mean: Column) -> Column:
+        variance = array_mean(F.transform(values, lambda value: (value - mean) * (value - mean)))
+        return F.struct(values.alias("values"), mean.alias("mean"), F.sqrt(variance).alias("stddev"))
 
-        return F.transform(F.array(array_mean(kept)), around)[0]
-
-    return F.transform(F.array(values), described)[0]
+    return let(array_mean(values), described)
 
 
 def clipped_baseline(hourly: DataFrame, deviations: float = 3.0, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,7 +47,7 @@ def clipped_baseline(hourly: DataFrame, deviations: float = 3.0, settings: Setti
         return (
             F.when(state["done"], state)
             .when(F.size(inliers).isin(F.size(kept["values"]), 0), state.withField("done", F.lit(True)))
-            .otherwise(state.withField("kept", _with_moments(inliers)).withField("passes", state["passes"] + 1))
+            .otherwise(state.withField("kept", let(inliers, _with_moments)).withField("passes", state["passes"] + 1))
         )
 
     start = F.struct(_with_moments(F.col("values")).alias("kept"), F.lit(0).alias("passes"), F.lit(False).alias("done"))

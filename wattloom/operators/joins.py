@@ -15,7 +15,7 @@ SALTS = 1024
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_count: int) -> DataFrame:
-    """The ``rows`` whose key is in ``wanted``, and possibly others: an exact join must follow.
+    """The ``rows`` whose key is in ``wanted``, and possibly all rows of some other keys.
 
     ``wanted_count`` is the number of wanted rows, or an upper bound. If it is small enough, the hashes of their keys
     are broadcast, which takes the same space however long the keys are. Otherwise nothing is filtered.

@@ -5,6 +5,10 @@ cut each series into short time slices and order every slice on its own. Only th
 one window per series, whose size is set by the calendar and not by how often the meter reports. Results are exactly
 those of a single window over the whole series, whatever the slice width.
 
+The second window is partitioned by series and ``lane``. The ends of all slices share the null lane, and any other row
+has its own slice as its lane and just passes through. That keeps each plan a straight line, in which readings are
+scanned and sorted once; splitting the ends off and joining them back would do both twice.
+
 All inputs carry their event time in a column named ``time``.
 """
 
@@ -44,6 +48,61 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _merged(measures: Measures) -> list[Column]:
+    return [merge(name).alias(name) for name, merge in {"reading_count": F.sum, **measures}.items()]
+
+
+def _continues(window: WindowSpec, state: Sequence[str], start: str, end: str, max_gap: timedelta | None) -> Column:
+    """Whether a row belongs to the same run as the one before it."""
+    same = F.struct(*state).eqNullSafe(F.struct(*(F.lag(name).over(window).alias(name) for name in state)))
+    return same if max_gap is None else same & (micros_between(F.lag(end).over(window), start) <= micros(max_gap))
+
+
+def _pieces(
+    steps: DataFrame, keys: Sequence[str], state: Sequence[str], measures: Measures, max_gap: timedelta | None
+) -> DataFrame:
+    """The runs within each slice, numbered from 1 as ``piece``. The last of a slice has no ``next_time``."""
+    in_slice = Window.partitionBy("slice", *keys).orderBy("time", *state)
+    opens = ~_continues(in_slice, state, "time", "time", max_gap)
+    return (
+        steps.withColumns({"opens": opens, "next_time": F.lead("time").over(in_slice)})
+        .withColumn("piece", F.count_if("opens").over(so_far(in_slice)))
+        .groupBy(*keys, "slice", "piece", *state)
+        .agg(
+            F.min("time").alias("start_time"),
+            F.max("time").alias("end_time"),
+            F.max_by("next_time", "time").alias("next_time"),
+            *_merged(measures),
+        )
+    )
+
+
+def _stitch(
+    pieces: DataFrame, keys: Sequence[str], state: Sequence[str], measures: Measures, max_gap: timedelta | None
+) -> DataFrame:
+    """Merge the pieces that continue one another, each run under the ``slice`` in which it ends.
+
+    In the null lane ``lane_no`` is the run's position in its series: a slice's last piece accounts for the inner ones.
+    """
+    piece, in_lane = F.col("piece"), Window.partitionBy(*keys, "lane").orderBy("slice", "piece")
+    continues = _continues(in_lane, state, "start_time", "end_time", max_gap)
+    advance = F.when(piece > 1, piece - 1).when(continues, 0).otherwise(1)
+    next_time = F.coalesce("next_time", F.lead("start_time").over(in_lane))
+    return (
+        pieces.withColumns({"advance": advance, "next_time": next_time})
+        .withColumn("lane_no", F.sum("advance").over(so_far(in_lane)))
+        .groupBy(*keys, "lane", "lane_no", *state)
+        .agg(
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            F.max_by("next_time", "slice").alias("next_time"),
+            F.max("slice").alias("slice"),
+            F.max("piece").alias("piece"),
+            *_merged(measures),
+        )
+    )
+
+
 def runs(
     rows: DataFrame,
     keys: Sequence[str],
@@ -70,52 +129,15 @@ def runs(
         ``reading_count``, ``next_time`` of the row that follows the run (null at the end of the series) and
         ``run_no``, its position from 1 among all runs of the series, kept or not.
     """
-    merged = [merge(name).alias(name) for name, merge in {"reading_count": F.sum, **measures}.items()]
-
-    def continues(window: WindowSpec, previous_end: str, start: str) -> Column:
-        same = F.struct(*state).eqNullSafe(F.struct(*(F.lag(name).over(window).alias(name) for name in state)))
-        if max_gap is None:
-            return same
-        return same & (micros_between(F.lag(previous_end).over(window), start) <= micros(max_gap))
-
     # Copies of a reading collapse before they are shuffled.
-    steps = rows.withColumn("reading_count", F.lit(1)).groupBy(*keys, "time", *state).agg(*merged)
-
-    in_slice = Window.partitionBy("slice", *keys).orderBy("time", *state)
-    pieces = (
-        with_slice(steps, slice_width)
-        .withColumns({"opens": ~continues(in_slice, "time", "time"), "next_time": F.lead("time").over(in_slice)})
-        .withColumn("piece", F.count_if("opens").over(so_far(in_slice)))
-        .groupBy(*keys, "slice", "piece", *state)
-        .agg(
-            F.min("time").alias("start_time"),
-            F.max("time").alias("end_time"),
-            F.max_by("next_time", "time").alias("next_time"),
-            *merged,
-        )
-    )
+    steps = rows.withColumn("reading_count", F.lit(1)).groupBy(*keys, "time", *state).agg(*_merged(measures))
+    pieces = _pieces(with_slice(steps, slice_width), keys, state, measures, max_gap)
 
-    # A piece inside a slice is a whole run and stays with its slice. The first and last pieces of all slices share
-    # the null lane, where those that continue one another get the same number.
+    # A piece inside a slice is a whole run already, and can be dropped at once if it is not wanted.
     piece = F.col("piece")
-    on_edge = (piece == 1) | F.col("next_time").isNull()
-    in_lane = Window.partitionBy(*keys, "lane").orderBy("slice", "piece")
-    advance = F.when(piece > 1, piece - 1).when(continues(in_lane, "end_time", "start_time"), 0).otherwise(1)
-    stitched = (
-        pieces.where(on_edge | keep)
-        .withColumn("lane", F.when(~on_edge, F.col("slice")))
-        .withColumns({"advance": advance, "next_time": F.coalesce("next_time", F.lead("start_time").over(in_lane))})
-        .withColumn("lane_no", F.sum("advance").over(so_far(in_lane)))
-        .groupBy(*keys, "lane", "lane_no", *state)
-        .agg(
-            F.min("start_time").alias("start_time"),
-            F.max("end_time").alias("end_time"),
-            F.max_by("next_time", "slice").alias("next_time"),
-            F.max("slice").alias("slice"),
-            F.max("piece").alias("piece"),
-            *merged,
-        )
-    )
+    on_edge = (piece == 1) | F.isnull("next_time")
+    in_lanes = pieces.where(on_edge | keep).withColumn("lane", F.when(~on_edge, F.col("slice")))
+    stitched = _stitch(in_lanes, keys, state, measures, max_gap)
 
     # Inner runs count on from the first run that ends in their slice. Spark skips this step if run_no is unused.
     edge_no = F.when(F.col("lane").isNull(), F.col("lane_no"))

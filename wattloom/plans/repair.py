@@ -1,7 +1,7 @@
 """Corrections for readings that arrive after the rollup job's lookback has passed them.
 
 A late reading changes its own buckets and, through the snapshot that they share, possibly the hour or day next to
-them. Only those rows of that meter are replaced, so estimates elsewhere on the same day survive.
+them. Only those hours of that meter are replaced, so estimates elsewhere on the same day survive.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import clock, periods
@@ -55,10 +55,9 @@ class AffectedHours:
         self.days = Days.of([extent.day for extent in extents], settings.zone)
         self.ranges = [(clock.from_micros(first), clock.from_micros(last) + HOUR) for _, first, last, _ in extents]
 
-    def select(self, rows: DataFrame, period: Column) -> DataFrame:
-        """The ``rows`` that share their meter and ``period``, a function of ``bucket_start``, with an affected hour."""
-        affected = self._keys.select("meter_id", period.alias("period"))
-        return rows.withColumn("period", period).join(affected, ["period", "meter_id"], "left_semi").drop("period")
+    def select(self, hourly: DataFrame) -> DataFrame:
+        """The hourly rows that are affected."""
+        return hourly.join(self._keys, list(BUCKET_KEY), "left_semi")
 
     def narrow(self, readings: DataFrame, hours_around: int = 0) -> DataFrame:
         """At least the readings in or within some hours of an affected hour; few more, if that can be had cheaply."""
@@ -73,7 +72,7 @@ def recompute_hours(
     source: ReadingSource, mart: Mart, affected: AffectedHours, cutoff: datetime, settings: Settings = DEFAULTS
 ) -> RowCounts:
     """Recompute what the aggregate tables hold on the affected hours, as far as they are closed by ``cutoff``."""
-    days, zone, margin = affected.days, settings.zone, settings.tolerance
+    days, margin = affected.days, settings.tolerance
     if not days:
         return {table.name: 0 for table in AGGREGATE_TABLES}
 
@@ -81,18 +80,15 @@ def recompute_hours(
         return source.within([(start - margin, end + margin + MICROSECOND) for start, end in ranges])
 
     def closed(buckets: DataFrame, width: timedelta) -> DataFrame:
-        ended = buckets.where(F.col("bucket_start") <= periods.instant(cutoff - width))
-        return affected.select(ended, periods.bucket_hour("bucket_start", zone))
-
-    readings = with_snapshot_margin(affected.ranges)
-    five_minute = rollups.five_minute_rollup(affected.narrow(readings), settings)
-    hourly = rollups.hourly_rollup(affected.narrow(readings, hours_around=margin // HOUR + 1), settings)
-    before_cutoff = F.col("time") < periods.instant(cutoff)
-    counters = snapshots.day_counters(with_snapshot_margin(days.ranges()), settings, before_cutoff)
+        return buckets.where(F.col("bucket_start") <= periods.instant(cutoff - width))
+
+    five_minute = rollups.five_minute_rollup(affected.narrow(source.within(affected.ranges)), settings)
+    nearby = affected.narrow(with_snapshot_margin(affected.ranges), hours_around=margin // HOUR + 1)
+    counted = days.covers("time") & (F.col("time") < periods.instant(cutoff))
     changes = [
         Change(FIVE_MINUTE, closed(five_minute, FIVE_MINUTES), days),
-        Change(HOURLY, closed(hourly, HOUR), days),
-        Change(DAY_COUNTERS, affected.select(counters, periods.bucket_day("bucket_start", zone)), days),
+        Change(HOURLY, affected.select(closed(rollups.hourly_rollup(nearby, settings), HOUR)), days),
+        Change(DAY_COUNTERS, snapshots.day_counters(with_snapshot_margin(days.ranges()), settings, counted), days),
     ]
     return mart.upsert_all(changes) | roll_up_days(mart, days, settings)
 
@@ -108,7 +104,7 @@ def repair_late_readings(source: ReadingSource, mart: Mart, late: DataFrame, set
     affected = AffectedHours(late, settings)
 
     def stored(prefix: str) -> DataFrame:
-        hours = affected.select(mart.read(HOURLY, affected.days), F.col("bucket_start"))
+        hours = affected.select(mart.read(HOURLY, affected.days))
         samples, kwh = F.col("sample_count"), F.round("impep_delta", 4)
         return hours.select(*BUCKET_KEY, samples.alias(f"{prefix}_samples"), kwh.alias(f"{prefix}_kwh"))
 

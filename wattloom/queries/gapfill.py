@@ -164,7 +164,7 @@ ESTIMATED_HOURS_SQL = f"""
     SELECT {sql.each("{0}", schemas.BUCKETS.names)} FROM (
         SELECT h.* REPLACE (
             a.bucket_start AS bucket_start, coalesce(nullif(device_type, ''), 'energy') AS device_type,
-            0 AS sample_count, 'LWBP' AS tariff_band, {sql.each("{0} * kwh / habit_kwh AS {0}", _SCALED)},
+            0 AS sample_count, 'LWBP' AS tariff_band, {sql.each("{0} * (kwh / habit_kwh) AS {0}", _SCALED)},
             {sql.each("CASE WHEN {0} <= 0 OR {0} > 1 THEN 0.95 ELSE {0} END AS {0}", means_of(schemas.POWER_FACTORS))},
             CASE WHEN frequency_avg NOT BETWEEN 49 AND 51 THEN 50 ELSE frequency_avg END AS frequency_avg,
             kwh AS impep_delta, {sql.each("CAST(0 AS DOUBLE) AS {0}_delta", schemas.COUNTERS[1:])},

@@ -33,7 +33,7 @@ def _emitted(readings: DataFrame, transform: Callable[[DataFrame], DataFrame]) -
     spark = readings.sparkSession
     output = scratch_folder(spark, "stream")
     replay(readings, lambda stream: append_to(transform(stream), output))
-    return spark.read.parquet(output)
+    return spark.read.schema(transform(readings).schema).parquet(output)
 
 
 def stream_agg_5min(spark: SparkSession, data_dir: str) -> DataFrame:

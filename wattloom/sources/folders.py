@@ -23,6 +23,13 @@ def exists(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path)
 
 
+def move(spark: SparkSession, folder: str, target: str) -> None:
+    """Give a folder a new path on the same file system."""
+    (file_system, old), (_, new) = _resolve(spark, folder), _resolve(spark, target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"could not move {folder} to {target}")
+
+
 def declare_schema(spark: SparkSession, folder: str, schema: StructType) -> None:
     """Record a table's columns in Parquet's summary file, so that it can be read even while it has no rows."""
     summary = io.BytesIO()

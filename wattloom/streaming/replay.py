@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattloom.functions import clock
 from wattloom.session import scratch_folder
-from wattloom.sources.readings import FrameSource
+from wattloom.sources import folders
 from wattloom.streaming.sinks import catch_up
 
-# A micro-batch gets about this many readings for each core of the cluster.
+# A micro-batch gets about this many readings for each core of the cluster, in files small enough to share out evenly.
 READINGS_PER_CORE = 2_000_000
+READINGS_PER_FILE = 250_000
 
 
 def replay(readings: DataFrame, job: Callable[[DataFrame], DataStreamWriter], min_batches: int = 2) -> None:
@@ -28,10 +28,12 @@ def replay(readings: DataFrame, job: Callable[[DataFrame], DataStreamWriter], mi
     spark, position = readings.sparkSession, F.unix_micros("time")
     count, first, last = (value or 0 for value in readings.agg(F.count("*"), F.min(position), F.max(position)).first())
     batches = max(min_batches, math.ceil(count / (READINGS_PER_CORE * spark.sparkContext.defaultParallelism)))
-    cuts = [clock.from_micros(first + (last + 1 - first) * number // batches) for number in range(batches + 1)]
+    stretches = readings.withColumn("stretch", F.floor((position - first) / (last - first + 1) * batches))
 
     folder = scratch_folder(spark, "replay")
-    landing = f"{folder}/landing"
-    for start, end in zip(cuts, cuts[1:]):
-        FrameSource(readings).between(start, end).write.mode("append").parquet(landing)
-        catch_up(spark, job(spark.readStream.schema(readings.schema).parquet(landing)), f"{folder}/checkpoint")
+    waiting, landing = f"{folder}/waiting", f"{folder}/landing"
+    stretches.write.option("maxRecordsPerFile", READINGS_PER_FILE).partitionBy("stretch").parquet(waiting)
+    for number in range(batches):
+        if folders.exists(spark, f"{waiting}/stretch={number}"):
+            folders.move(spark, f"{waiting}/stretch={number}", f"{landing}/{number}")
+        catch_up(spark, job(spark.readStream.schema(readings.schema).parquet(f"{landing}/*")), f"{folder}/checkpoint")
