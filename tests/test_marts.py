@@ -174,10 +174,12 @@ def test_rows_that_a_retried_task_stages_twice_are_stored_once(spark):
     assert_same_rows(mart.read(HOURLY), rows)
 
 
-def test_time_range_is_filtered_inside_the_database(spark, capsys):
-    source = JdbcSource(new_database(spark))
+@pytest.mark.parametrize("epoch_instants", [True, False])
+def test_time_range_is_filtered_inside_the_database(spark, capsys, epoch_instants):
+    source = JdbcSource(new_database(spark, epoch_instants=epoch_instants))
     source.database.create_from(readings(spark, map(reading, ["09:59", "10:00", "11:00"])), source.table)
     one_hour = source.between(at("10:00"), at("11:00")).select(F.col("time"))
     one_hour.explain("formatted")
     assert "*GreaterThanOrEqual(time" in capsys.readouterr().out
     assert values(one_hour) == [(at("10:00"),)]
+    assert (source.earliest(), source.latest()) == (at("09:59"), at("11:00"))

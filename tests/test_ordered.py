@@ -18,6 +18,7 @@ WIDTHS = [timedelta(seconds=1), 7 * MINUTE, 400 * DAY]
 
 SLICED = [
     runtime.runtime_rows,
+    runtime.switch_log,
     machines.threshold_sweep,
     machines.session_energy,
     counters.interpolate_hours,
@@ -63,7 +64,7 @@ def test_runs_match_a_plain_loop(spark, awkward_dir, width):
             if state > 0:
                 expected.append((meter, number, state, times[0], times[-1], next_time, len(times)))
 
-    runs = ordered.runs(rows, ["meter_id"], ["pft"], measures={}, keep=F.col("pft") > 0, slice_width=width)
+    runs = ordered.runs(rows, ["meter_id"], ["pft"], keep=F.col("pft") > 0, slice_width=width)
     assert values(runs, "meter_id", "run_no", "pft", "start_time", "end_time", "next_time", "reading_count") == expected
 
 

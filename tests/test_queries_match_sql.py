@@ -38,6 +38,7 @@ QUERIES = [
     (runtime.runtime_sessions, runtime.MACHINE_SESSIONS_SQL),
     (runtime.runtime_utils, runtime.UTILITY_DAYS_SQL),
     (runtime.runtime_daily, runtime.ALL_SESSIONS_SQL),
+    (runtime.state_transitions, runtime.SWITCH_LOG_SQL),
     (runtime.refresh_runtime, runtime.REFRESHED_SESSIONS_SQL),
     (runtime.redo_runtime_day, runtime.REDONE_SESSIONS_SQL),
     (runtime.rebuild_runtime, runtime.REBUILT_SESSIONS_SQL),

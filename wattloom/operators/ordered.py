@@ -108,8 +108,8 @@ def runs(
     keys: Sequence[str],
     state: Sequence[str],
     *,
-    measures: Measures,
-    keep: Column,
+    measures: Measures | None = None,
+    keep: Column | None = None,
     slice_width: timedelta | None = None,
     max_gap: timedelta | None = None,
 ) -> DataFrame:
@@ -121,7 +121,7 @@ def runs(
         keys: Columns that identify a series.
         state: Non-null columns; a change in any of them starts a new run.
         measures: Columns to carry along, each with ``F.sum``, ``F.min`` or ``F.max``.
-        keep: Which runs to return, in terms of state, measures, ``start_time``, ``end_time`` and ``reading_count``.
+        keep: Which runs to return, if not all, by state, measures, ``start_time``, ``end_time`` or ``reading_count``.
         max_gap: If given, a longer silence starts a new run as well.
 
     Returns:
@@ -129,6 +129,8 @@ def runs(
         ``reading_count``, ``next_time`` of the row that follows the run (null at the end of the series) and
         ``run_no``, its position from 1 among all runs of the series, kept or not.
     """
+    measures, keep = measures or {}, F.lit(True) if keep is None else keep
+
     # Copies of a reading collapse before they are shuffled.
     steps = rows.withColumn("reading_count", F.lit(1)).groupBy(*keys, "time", *state).agg(*_merged(measures))
     pieces = _pieces(with_slice(steps, slice_width), keys, state, measures, max_gap)

@@ -74,3 +74,21 @@ def runtime_rows(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     """Machine sessions and utility days together, as the session table holds them, in one pass over the readings."""
     session_no = F.when(F.col("device_type") == MACHINE, F.col("session_no")).otherwise(1)
     return _combined(_on_runs(readings, settings, MACHINE, UTILITY), session_no)
+
+
+def switch_log(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every reading at which a device is first seen on or off, with how long it stayed so; null if it still is.
+
+    Unlike sessions, the log ignores midnight and lists each switch of a utility, which shows up short cycling.
+    """
+    states = readings.where(F.col("device_type").isin(MACHINE, UTILITY)).select(
+        "meter_id", "device_type", "time", is_on("pt", settings.on_threshold).alias("is_on")
+    )
+    return runs(states, ["meter_id", "device_type"], ["is_on"], slice_width=settings.slice_width).select(
+        "meter_id",
+        "device_type",
+        F.col("run_no").alias("switch_no"),
+        F.col("start_time").alias("time"),
+        "is_on",
+        periods.seconds_between("start_time", "next_time").alias("held_seconds"),
+    )

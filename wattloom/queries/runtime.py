@@ -30,6 +30,11 @@ def runtime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return runtime.runtime_rows(read_table(spark, data_dir, "meter_readings")).orderBy(*SESSIONS.key)
 
 
+def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every switch of a device between on and off, across days, with how long the new state lasted."""
+    return runtime.switch_log(read_table(spark, data_dir, "meter_readings"))
+
+
 def refresh_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session table after the nightly job has replaced the days closed since its watermark."""
     source, mart = reading_source(spark, data_dir), trial_mart(spark, data_dir, "runtime_history", "etl_state")
@@ -94,3 +99,13 @@ REFRESHED_SESSIONS_SQL = f"""
 REDONE_SESSIONS_SQL = f"""
     SELECT * FROM ({sessions_sql(50)}) WHERE {_IS_REDONE}
     UNION ALL BY NAME SELECT * FROM runtime_history WHERE NOT {_IS_REDONE}"""
+
+SWITCH_LOG_SQL = f"""
+    WITH switches AS (
+        SELECT meter_id, device_type, time, coalesce(pt > 5, false) AS is_on
+        FROM meter_readings WHERE device_type IN ('energy', 'utils')
+        QUALIFY is_on IS DISTINCT FROM lag(is_on) OVER (
+            PARTITION BY meter_id, device_type ORDER BY time, pt NULLS FIRST))
+    SELECT meter_id, device_type, row_number() OVER device AS switch_no, time, is_on,
+        {sql.seconds("time", "lead(time) OVER device")} AS held_seconds
+    FROM switches WINDOW device AS (PARTITION BY meter_id, device_type ORDER BY time, is_on)"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # No result depends on these. They keep files prunable by time, let Spark expire its own checkpoints, and shorten the
 # planning of wide tables: one run of the rollup job generates more classes than Spark caches by default.
@@ -32,9 +34,23 @@ def build_session(app_name: str = "wattloom", conf: Mapping[str, str] | None = N
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many tasks the session splits a shuffle, which is the best available measure of the cluster's size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def shared_folder(spark: SparkSession) -> str:

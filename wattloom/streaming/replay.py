@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattloom.session import scratch_folder
+from wattloom.session import PARTITIONS_SETTING, configured, scratch_folder, shuffle_partitions
 from wattloom.sources import folders
 from wattloom.streaming.sinks import catch_up
 
-# A micro-batch gets about this many readings for each core of the cluster, in files small enough to share out evenly.
-READINGS_PER_CORE = 2_000_000
+# A micro-batch gets about this many readings per shuffle partition, in files small enough to share out evenly.
+READINGS_PER_TASK = 2_000_000
 READINGS_PER_FILE = 250_000
 
 
@@ -27,13 +27,18 @@ def replay(readings: DataFrame, job: Callable[[DataFrame], DataStreamWriter], mi
     """
     spark, position = readings.sparkSession, F.unix_micros("time")
     count, first, last = (value or 0 for value in readings.agg(F.count("*"), F.min(position), F.max(position)).first())
-    batches = max(min_batches, math.ceil(count / (READINGS_PER_CORE * spark.sparkContext.defaultParallelism)))
+    batches = max(min_batches, math.ceil(count / (READINGS_PER_TASK * shuffle_partitions(spark))))
     stretches = readings.withColumn("stretch", F.floor((position - first) / (last - first + 1) * batches))
 
     folder = scratch_folder(spark, "replay")
     waiting, landing = f"{folder}/waiting", f"{folder}/landing"
     stretches.write.option("maxRecordsPerFile", READINGS_PER_FILE).partitionBy("stretch").parquet(waiting)
-    for number in range(batches):
-        if folders.exists(spark, f"{waiting}/stretch={number}"):
-            folders.move(spark, f"{waiting}/stretch={number}", f"{landing}/{number}")
-        catch_up(spark, job(spark.readStream.schema(readings.schema).parquet(f"{landing}/*")), f"{folder}/checkpoint")
+
+    # Spark never merges the partitions of streaming state, so a short history gets no more than it can keep busy.
+    useful_partitions = max(spark.sparkContext.defaultParallelism, count // READINGS_PER_FILE)
+    with configured(spark, PARTITIONS_SETTING, min(shuffle_partitions(spark), useful_partitions)):
+        for number in range(batches):
+            if folders.exists(spark, f"{waiting}/stretch={number}"):
+                folders.move(spark, f"{waiting}/stretch={number}", f"{landing}/{number}")
+            stream = spark.readStream.schema(readings.schema).parquet(f"{landing}/*")
+            catch_up(spark, job(stream), f"{folder}/checkpoint")

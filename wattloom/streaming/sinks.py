@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from wattloom.functions import clock, periods
 from wattloom.functions.days import Days
+from wattloom.session import configured
 from wattloom.sources import folders
 from wattloom.sources.readings import FrameSource, ReadingSource, TimeRange
 
@@ -23,13 +24,8 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def _run(spark: SparkSession, job: DataStreamWriter, checkpoint_location: str) -> None:
     """Unless the session names a state store, use RocksDB: a long backlog opens more buckets than a heap holds."""
-    chosen = spark.conf.get(STATE_STORE_SETTING, None)
-    spark.conf.set(STATE_STORE_SETTING, chosen or ROCKSDB)
-    try:
+    with configured(spark, STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, None) or ROCKSDB):
         query = job.option("checkpointLocation", checkpoint_location).start()
-    finally:
-        if not chosen:
-            spark.conf.unset(STATE_STORE_SETTING)
     query.awaitTermination()
 
 
