@@ -24,7 +24,7 @@ from wattloom.sources.mart import DAILY, SESSIONS
 from wattloom.sources.parquet_mart import ParquetMart
 from wattloom.streaming import intake, liveness, marts, windows
 from wattloom.streaming.replay import replay
-from wattloom.streaming.sinks import ReadingArchive, append_to, catch_up
+from wattloom.streaming.sinks import STATE_STORE_SETTING, ReadingArchive, append_to, catch_up, keep_running
 
 
 class Feed:
@@ -88,6 +88,23 @@ def test_windows_are_appended_once(spark, tmp_path, awkward_dir, nearly_in_order
     assert_same_rows(spark.read.parquet(output), run_sql(sql, awkward_dir))
 
 
+def test_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
+    landing, sizes = f"{tmp_path}/landing", []
+
+    def deliver_another(batch: DataFrame, batch_id: int) -> None:
+        sizes.append(batch.count())
+        if batch_id == 1:
+            raise OSError("stopped for the test")
+        readings(spark, [reading("11:00")] * 2).write.mode("append").parquet(landing)
+
+    session = spark.newSession()
+    readings(spark, [reading("10:00")]).write.parquet(landing)
+    job = session.readStream.schema(READINGS).parquet(landing).writeStream.foreachBatch(deliver_another)
+    with pytest.raises(Exception, match="stopped for the test"):
+        keep_running(session, job, f"{tmp_path}/checkpoint", every=MINUTE / 120)
+    assert sizes == [1, 2] and session.conf.get(STATE_STORE_SETTING, None) is None
+
+
 def test_replay_delivers_every_reading_once_in_time_order(spark, awkward_dir):
     stored, batches = read_table(spark, awkward_dir, "meter_readings").select("time"), []
     replay(stored, lambda stream: stream.writeStream.foreachBatch(lambda rows, _: batches.append(values(rows))), 4)

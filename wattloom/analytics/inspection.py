@@ -54,7 +54,7 @@ def _candidates(readings: DataFrame, count: int, meter_id: str | None) -> DataFr
 def newest_per_meter(readings: DataFrame, count: int = 10, meter_id: str | None = None) -> DataFrame:
     """The ``count`` newest readings of each meter, or of one, with their ``recency`` from 1.
 
-    Each scan task keeps only its own newest rows per meter before anything is shuffled.
+    Up to a count of 1,000, Spark has each scan task keep only its own newest rows per meter before the shuffle.
     """
     recency = F.row_number().over(Window.partitionBy("meter_id").orderBy(*_newest_first()))
     return _candidates(readings, count, meter_id).withColumn("recency", recency).where(F.col("recency") <= count)

@@ -15,22 +15,17 @@ from wattloom.operators.runtime import machine_sessions
 from wattloom.schemas import BUCKET_KEY, DEVICE_TYPES, MACHINE
 from wattloom.settings import DEFAULTS, QUARTER_HOUR, Settings
 
+_DEVICE = ("meter_id", "device_type")
 _SESSION_KEY = (*BUCKET_KEY, "session_no")
 
 
-def threshold_sweep(
-    readings: DataFrame, thresholds: Sequence[int] = (0, 5, 20, 50, 1000), settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Starts, on-readings and running time of each device under each power-on threshold.
-
-    Readings are put in order once, slice by slice, for all thresholds together.
-    """
-    thresholds = sorted(set(thresholds))
-    device, watts = ["meter_id", "device_type"], or_zero("pt")
+def _slice_tallies(readings: DataFrame, thresholds: Sequence[int], settings: Settings) -> DataFrame:
+    """Per device and time slice: its two ends, and for each threshold what happens between them."""
+    watts = or_zero("pt")
     # Readings with one time follow each other by rising power: the lowest may stop a device, the highest stays.
     instants = (
         readings.where(F.col("device_type").isin(*DEVICE_TYPES))
-        .groupBy(*device, "time")
+        .groupBy(*_DEVICE, "time")
         .agg(
             F.min(watts).alias("lowest"),
             F.max(watts).alias("highest"),
@@ -48,12 +43,12 @@ def threshold_sweep(
             total(periods.micros_between("time", "next_time"), stays_on).alias("on_micros"),
         )
 
-    in_slice = Window.partitionBy("slice", *device, "day_end").orderBy("time")
-    slices = (
+    in_slice = Window.partitionBy("slice", *_DEVICE, "day_end").orderBy("time")
+    return (
         with_slice(instants, settings.slice_width)
         .withColumn("day_end", periods.next_midnight("time", settings.zone))
         .withColumns({"before": F.lag("highest").over(in_slice), "next_time": F.lead("time").over(in_slice)})
-        .groupBy("slice", *device, "day_end")
+        .groupBy("slice", *_DEVICE, "day_end")
         .agg(
             F.min("time").alias("first_time"),
             F.max("time").alias("last_time"),
@@ -63,15 +58,25 @@ def threshold_sweep(
         )
     )
 
+
+def threshold_sweep(
+    readings: DataFrame, thresholds: Sequence[int] = (0, 5, 20, 50, 1000), settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Starts, on-readings and running time of each device under each power-on threshold.
+
+    Readings are put in order once, slice by slice, for all thresholds together.
+    """
+    slices = _slice_tallies(readings, sorted(set(thresholds)), settings)
+
     # Across slices, a device that was already on did not start again, and one left on runs until the next reading.
-    in_day = Window.partitionBy(*device, "day_end").orderBy("slice")
+    in_day = Window.partitionBy(*_DEVICE, "day_end").orderBy("slice")
     tail = periods.micros_between("last_time", F.coalesce(F.lead("first_time").over(in_day), "day_end"))
     threshold = F.col("threshold_watts")
     carried_over = (F.col("before") > threshold) & (F.col("first_watts") > threshold)
     return (
         slices.withColumns({"before": F.lag("last_watts").over(in_day), "tail": tail})
         .select("*", F.inline("tallies"))
-        .groupBy(*device, "threshold_watts")
+        .groupBy(*_DEVICE, "threshold_watts")
         .agg(
             (F.sum("starts") - F.count_if(carried_over)).alias("starts"),
             F.sum("on_readings").alias("on_readings"),

@@ -44,6 +44,8 @@ def fill_gaps(requests: DataFrame, mart: Mart, settings: Settings = DEFAULTS) ->
 
     ``requests`` come from :func:`wattloom.operators.gapfill.parse_requests` or from a worksheet. No watermark moves.
     An estimate stays until the rollup job recomputes an hour in which its meter has readings.
+
+    Running the same requests again fills nothing more, unless one of them added hours to another's habit day.
     """
     hourly = _hours_needed(requests, mart, settings)
     estimates = checkpoint(gapfill.estimated_hours(gapfill.allocate(requests, hourly, settings), hourly))

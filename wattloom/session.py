@@ -17,12 +17,13 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
-# No result depends on these. They keep files prunable by time, let Spark expire its own checkpoints, and shorten the
-# planning of wide tables: one run of the rollup job generates more classes than Spark caches by default.
+# No result depends on these. They keep files small and prunable by time, let Spark expire its own checkpoints, and
+# shorten the planning of wide tables: one run of the rollup job generates more classes than Spark caches by default.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.compression.codec": "zstd",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
