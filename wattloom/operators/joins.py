@@ -26,6 +26,24 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_cou
     return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("wanted_hash"), "left_semi")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """A stored table of fixed-width keys, marked for broadcast if a count shows it to be small.
+
+    A join with it returns the same rows either way; the broadcast only saves shuffling the other side.
+    """
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
+    """Left-join ``table``, which has one row per ``key``, to ``rows``, where one key may have most of them.
+
+    ``spread_by`` varies within a key. A row of ``table`` is repeated once for each salt that its key occurs with.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), SALTS))
+    repeated = salted.select(key, "salt").distinct().join(table, key)
+    return salted.join(repeated, [key, "salt"], "left").drop("salt")
+
+
 def with_group_values(
     rows: DataFrame, key: str, values: Mapping[str, tuple[Callable[..., Column], Column | str]], spread_by: str
 ) -> DataFrame:

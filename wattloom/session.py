@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -49,6 +51,15 @@ def configured(spark: SparkSession, setting: str, value: str | int) -> Iterator[
             spark.conf.set(setting, before)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package from where the application did, so that a checkout runs uninstalled."""
+    environment = spark.sparkContext.environment
+    home = str(Path(__file__).resolve().parents[1])
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if home not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many tasks the session splits a shuffle, which is the best available measure of the cluster's size."""
     return int(spark.conf.get(PARTITIONS_SETTING))
