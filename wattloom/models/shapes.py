@@ -18,7 +18,6 @@ from wattloom.session import stage
 from wattloom.settings import DEFAULTS, Settings
 
 SEED = 7
-FEW_SHAPES = 200
 
 
 @dataclass(frozen=True)
@@ -48,14 +47,12 @@ def similar_meters(hourly: DataFrame, count: int = 3, settings: Settings = DEFAU
 
 
 def _with_cluster_no(shapes: DataFrame, clusters: int) -> DataFrame:
-    # Spark's k-means fails unless its seeding finds k distinct points, which takes extra steps if there are few.
-    distinct = shapes.agg(F.approx_count_distinct(F.xxhash64("shape"))).first()[0]
-    k = min(clusters, distinct)
+    # Spark's k-means fails unless its seeding finds k distinct points. Each seeding step finds at least one more.
+    k = shapes.select("shape").distinct().limit(clusters).count()
     if k < 2:
         return shapes.withColumn("cluster_no", F.lit(0))
     features = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    seeding_steps = k if distinct < FEW_SHAPES else 2
-    k_means = KMeans(k=k, initSteps=seeding_steps, maxIter=20, tol=1e-3, seed=SEED, predictionCol="cluster_no")
+    k_means = KMeans(k=k, initSteps=clusters, maxIter=20, tol=1e-3, seed=SEED, predictionCol="cluster_no")
     return k_means.fit(features).transform(features)
 
 

@@ -10,7 +10,6 @@ neither a large task nor a quadratic number of pairs. Reported distances are exa
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,8 +20,9 @@ from pyspark.sql import functions as F
 from wattloom.session import stage
 
 BLOCK_SIZE = 1024
-_MIN_BLOCKS_PER_TASK = 4
-_MAX_BLOCKS_PER_TASK = 512
+CURVES = 24
+
+_BLOCKS_PER_TASK = 256
 
 _CANDIDATES = "id string, neighbour_id string, distance double"
 
@@ -79,31 +79,20 @@ def _search_blocks(count: int, block_size: int) -> Callable[[Batches], Batches]:
     return search
 
 
-def _task_count(blocks: float, cores: int) -> int:
-    """Use all cores, but give no task so few points that it lacks neighbours, nor so many that it lags."""
-    return max(min(cores, int(blocks / _MIN_BLOCKS_PER_TASK)), math.ceil(blocks / _MAX_BLOCKS_PER_TASK), 1)
-
-
 def nearest_neighbours(
-    points: DataFrame, id_column: str, vector_column: str, count: int, block_size: int = BLOCK_SIZE
+    points: DataFrame, id_column: str, vector_column: str, count: int, block_size: int = BLOCK_SIZE, curves: int = CURVES
 ) -> DataFrame:
     """For each point, ``count`` near others as ``neighbour_id`` and ``distance``, by ``place`` from 1.
 
-    Ids are distinct text and vectors have a length of at most 1. The number of curves grows with the logarithm of the
-    number of points, which keeps the accuracy steady. Points that fit into one block are searched exactly.
+    Ids are distinct text and vectors have a length of at most 1. On each of ``curves`` curves a point is measured
+    against about ``block_size`` others, at every size of input. Raising either buys accuracy with proportional work.
     """
     points = stage(points.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector")))
-    blocks = points.count() / block_size
-    curves = 1 if blocks <= 1 else 4 + math.ceil(2 * math.log2(blocks))
-    tasks = _task_count(curves * blocks, points.sparkSession.sparkContext.defaultParallelism)
-
-    if curves > 1:
-        position = F.pandas_udf(_curve_positions(), "binary")("curve", "vector")
-        placed = points.withColumn("curve", F.explode(F.lit(list(range(curves))))).withColumn("position", position)
-        order = ["curve", "position", "id"]
-        points = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("id", "vector")
-    else:
-        points = points.coalesce(tasks)
+    tasks = curves * (points.count() // (block_size * _BLOCKS_PER_TASK) + 1)
+    position = F.pandas_udf(_curve_positions(), "binary")("curve", "vector")
+    placed = points.withColumn("curve", F.explode(F.lit(list(range(curves))))).withColumn("position", position)
+    order = ["curve", "position", "id"]
+    points = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("id", "vector")
 
     candidates = points.mapInPandas(_search_blocks(count, block_size), _CANDIDATES)
     # A point has at most count * curves candidates.
