@@ -16,7 +16,8 @@ from wattloom import schemas
 from wattloom.functions import clock, periods
 from wattloom.models import anomalies, baselines, device_types, forecast, operating_states, shapes, thresholds
 from wattloom.queries import models
-from wattloom.settings import DAY, DEFAULTS, HOUR, MINUTE
+from wattloom.session import stage
+from wattloom.settings import DAY, DEFAULTS, HOUR, MINUTE, Settings
 from wattloom.sources.datasets import read_table
 
 HOLDOUT = clock.midnight(models.HOLDOUT_START, DEFAULTS.zone)
@@ -199,6 +200,34 @@ def test_coarse_histogram_takes_more_passes_to_the_same_thresholds(spark):
     assert_same_rows(thresholds.tune_thresholds(rows, cells_per_unit=2), thresholds.tune_thresholds(rows))
 
 
+@pytest.mark.parametrize("start", [5.0, 50_000.0], ids=["rising", "falling"])
+def test_a_dense_meter_gets_its_exact_threshold_in_a_few_passes(spark, monkeypatch, start):
+    staged = []
+    monkeypatch.setattr(thresholds, "stage", lambda rows: staged.append(rows) or stage(rows))
+    rows = spark.range(0, 10**6, numPartitions=4).select(F.lit("m").alias("meter_id"), F.exp(6 + 1.5 * F.randn(1)).alias("pt"))
+    power = rows.toArrow()["pt"].to_numpy()
+    x, on, before = np.log1p(power), power > start, None
+    while before is None or (on != before).any():
+        cut = (x[on].mean() + x[~on].mean()) / 2
+        on, before = x > cut, on
+    tuned = thresholds.tune_thresholds(rows, Settings(on_threshold=start))
+    assert values(tuned) == [("m", pytest.approx(math.expm1(cut)), on.sum(), (~on).sum())] and len(staged) <= 5
+
+
+def test_more_meters_than_a_block_get_near_neighbours_and_tight_clusters(spark):
+    random = np.random.default_rng(2)
+    typical = random.dirichlet(np.ones(24), 6)
+    true_shapes = {f"m{number}": random.dirichlet(300 * typical[number % 6] + 1) for number in range(2500)}
+    stored = hours(
+        spark,
+        (hour(at("00:00") + h * HOUR, shape[h], meter_id=meter) for meter, shape in true_shapes.items() for h in range(24)),
+    )
+    stored = stage(stored)
+    assert share_of_near_enough(records(shapes.similar_meters(stored)), "meter_id", true_shapes, slack=0.1) > 0.95
+    [(left,)] = values(shapes.cluster_days(stored).days.agg(F.sum(F.col("distance") ** 2)))
+    assert left < 0.65 * len(true_shapes) * np.var(list(true_shapes.values()), axis=0).sum()
+
+
 def test_clipping_goes_on_until_nothing_is_dropped(spark):
     energies = [1.0] * 30 + [10.0, 1e3, 1e5]
     rows = hours(spark, (hour(at("10:00") + day * DAY, kwh) for day, kwh in enumerate(energies)))
@@ -215,23 +244,29 @@ def test_planted_faults_are_the_most_unusual_days(spark):
             gauges = {
                 "pt_avg": kwh * 1000,
                 "pft_avg": 0.6 if day == 14 else 0.9,
-                "ua_avg": 190.0 if day == 17 else 221.0,
+                **{f"{phase}_avg": 190.0 if day == 17 else 221.0 for phase in schemas.PHASE_VOLTAGES},
+                **({"ub_avg": 150.0} if day == 18 else {}),
             }
             rows.append(hour(midnight + local_hour * HOUR, kwh, **gauges))
-        sessions.append(
-            {"bucket_start": midnight, "meter_id": "m", "running_seconds": 3600.0 * (20 if day == 20 else 8)}
-        )
-    rows.append(hour("10:00", 5.0, meter_id="too new to judge"))
-
-    ranked = records(anomalies.unusual_days(hours(spark, rows), frame(spark, schemas.SESSIONS, sessions)))
-    assert [row["meter_rank"] for row in ranked] == list(range(1, 29))
+        if day != 25:
+            seconds = 3600.0 * (20 if day == 20 else 8)
+            sessions.append({"bucket_start": midnight, "meter_id": "m", "running_seconds": seconds})
+    rows += [hour(f"08-0{day} 10:00", 500.0 if day == 3 else 5.0, meter_id="new") for day in range(1, 7)]
+
+    everything = records(anomalies.unusual_days(hours(spark, rows), frame(spark, schemas.SESSIONS, sessions)))
+    ranked, new = ([row for row in everything if row["meter_id"] == meter] for meter in ("m", "new"))
+    assert [(row["status"], row["unusual"]) for row in new] == [("short_history", rank == 0) for rank in range(6)]
+    assert [(row["meter_rank"], row["status"]) for row in ranked] == [(rank, "ok") for rank in range(1, 29)]
+    assert min(row["load_shape_z"] for row in ranked) == 0
     flagged = [row for row in ranked if row["unusual"]]
     assert {(row["bucket_start"].astimezone(JAKARTA).day, row["signal"], row["direction"]) for row in flagged} == {
         (6, "energy", "high"),
         (9, "load_shape", "high"),
         (14, "power_factor", "low"),
         (17, "voltage", "low"),
+        (18, "voltage_unbalance", "high"),
         (20, "running_hours", "high"),
+        (25, "running_hours", "low"),
     }
 
 

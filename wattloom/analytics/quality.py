@@ -39,13 +39,10 @@ def reading_scorecard(readings: DataFrame, settings: Settings = DEFAULTS) -> Dat
     versions = readings.groupBy("meter_id", "time", _fingerprint()).agg(
         F.count("*").alias("reading_count"), *(F.count_if(fault).alias(name) for name, fault in faults.items())
     )
-    # One more shuffle serves both the instants and the five-minute buckets.
     buckets = (
-        versions.withColumn("bucket", periods.bucket_5min("time"))
-        .repartition("meter_id", "bucket")
-        .groupBy("meter_id", "bucket", "time")
+        versions.groupBy("meter_id", "time")
         .agg(F.count("*").alias("versions"), *sums("reading_count", *faults))
-        .groupBy("meter_id", "bucket")
+        .groupBy("meter_id", periods.bucket_5min("time").alias("bucket"))
         .agg(F.count_if(F.col("versions") > 1).alias("conflicting_times"), *sums("versions", "reading_count", *faults))
     )
     return buckets.groupBy(periods.bucket_day("bucket", settings.zone).alias("bucket_start"), "meter_id").agg(

@@ -1,6 +1,6 @@
 """Meter-days that depart from what is normal for their own meter, ranked for inspection.
 
-A day is described by six signals. Each is compared with the meter's other days by a robust z-score, which uses the
+A day is described by seven signals. Each is compared with the meter's other days by a robust z-score, which uses the
 median and the median absolute deviation so that the odd days do not define what is normal. Energy and load shape are
 judged against the typical value of just those hours that were measured, so a day with holes is not odd for that alone.
 Impossible power factors and frequencies are failed reads, which the data-quality scorecard counts; they are left out.
@@ -11,10 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions import periods
-from wattloom.functions.energy import finite, is_measured_hour, is_on, plausible_frequency, plausible_power_factor
+from wattloom.analytics.quality import unbalance
+from wattloom.functions import clock, periods
+from wattloom.functions.arrays import array_mean
+from wattloom.functions.energy import (
+    finite,
+    is_measured_hour,
+    is_on,
+    or_zero,
+    plausible_frequency,
+    plausible_power_factor,
+)
 from wattloom.models.forecast import with_typical_kwh
-from wattloom.schemas import BUCKET_KEY
+from wattloom.schemas import BUCKET_KEY, PHASE_VOLTAGES, means_of
 from wattloom.settings import DEFAULTS, Settings
 
 # The signals, each with the least spread assumed for it, so that a very steady meter is not flagged for trifles.
@@ -24,9 +33,13 @@ MIN_SPREADS = {
     "running_hours": 1.0,
     "power_factor": 0.02,
     "voltage": 2.0,
+    "voltage_unbalance": 0.01,
     "frequency": 0.05,
 }
 
+# These measure a distance from the ideal, so less than usual is no fault.
+ONE_SIDED = ("load_shape", "voltage_unbalance")
+
 # Turns the median absolute deviation of normal data into its standard deviation.
 MAD_TO_STDDEV = 1.4826
 
@@ -36,10 +49,17 @@ def _signals(hourly: DataFrame, sessions: DataFrame, settings: Settings) -> Data
 
     ``energy`` is the log of used over typical energy, and ``load_shape`` the share of the day's energy that would have
     to move to other hours to match the typical shape. One average hour is added throughout to calm near-idle days.
+    A day without a session has 0 ``running_hours`` from the meter's first session to the end of the session table.
     """
     day = periods.bucket_day("bucket_start", settings.zone).alias("bucket_start")
+    phases = means_of(PHASE_VOLTAGES)
     hours = hourly.where(is_measured_hour()).select(
-        *BUCKET_KEY, finite("impep_delta").alias("kwh"), "pt_avg", "pft_avg", "ua_avg", "frequency_avg"
+        *BUCKET_KEY,
+        finite("impep_delta").alias("kwh"),
+        *(finite(phase).alias(phase) for phase in phases),
+        "pt_avg",
+        "pft_avg",
+        "frequency_avg",
     )
     same_day = Window.partitionBy("meter_id", "bucket_start")
     kwh, typical = F.col("kwh"), F.col("typical_kwh")
@@ -59,27 +79,37 @@ def _signals(hourly: DataFrame, sessions: DataFrame, settings: Settings) -> Data
             F.log(F.try_divide(F.sum(kwh) + calm, F.sum(typical) + calm)).alias("energy"),
             F.try_divide(F.sum("misplaced"), F.sum(kwh) + calm).alias("load_shape"),
             F.avg(F.when(under_load, power_factor)).alias("power_factor"),
-            F.avg(finite("ua_avg")).alias("voltage"),
+            F.avg(array_mean(F.array_compact(F.array(*phases)))).alias("voltage"),
+            F.avg(unbalance(phases)).alias("voltage_unbalance"),
             F.avg(F.when(plausible_frequency(frequency), frequency)).alias("frequency"),
         )
     )
     running = sessions.groupBy(day, "meter_id").agg((F.sum(finite("running_seconds")) / 3600).alias("running_hours"))
-    return days.join(running, list(BUCKET_KEY), "left")
+    spans = running.groupBy("meter_id").agg(F.min("bucket_start").alias("first_run"))
+    last_day = clock.fetch_instant(sessions, F.max("bucket_start")) or clock.EPOCH
+    stood_still = F.when(F.col("bucket_start").between(F.col("first_run"), periods.instant(last_day)), 0.0)
+    return (
+        days.join(running, list(BUCKET_KEY), "left")
+        .join(spans, "meter_id", "left")
+        .withColumn("running_hours", F.coalesce("running_hours", stood_still))
+    )
 
 
 def unusual_days(
     hourly: DataFrame, sessions: DataFrame, min_score: float = 3.5, min_days: int = 7, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every day of each meter with ``min_days`` of history, the most unusual first.
+    """Every meter-day with a measured hour, the most unusual first.
 
     ``score`` is the largest robust z-score of the day, ``signal`` the one that gave it and ``direction`` whether it was
     high or low. ``meter_rank`` orders a meter's own days, and ``unusual`` marks scores of at least ``min_score``.
+    A meter with fewer than ``min_days`` days is scored alike, but its ``status`` is ``short_history`` instead of ``ok``.
     """
     meter = Window.partitionBy("meter_id")
 
     def z_score(signal: str) -> Column:
         spread = F.greatest(MAD_TO_STDDEV * F.median(F.abs(signal)).over(meter), F.lit(MIN_SPREADS[signal]))
-        return F.col(signal) / spread
+        z = F.col(signal) / spread
+        return F.when(z < 0, 0.0).otherwise(z) if signal in ONE_SIDED else z
 
     def finding(signal: str) -> Column:
         z = F.col(f"{signal}_z")
@@ -89,17 +119,19 @@ def unusual_days(
     scored = (
         _signals(hourly, sessions, settings)
         .withColumn("history_days", F.count("*").over(meter))
-        .where(F.col("history_days") >= min_days)
         .withColumns({signal: F.col(signal) - F.median(signal).over(meter) for signal in MIN_SPREADS})
         .withColumns({f"{signal}_z": z_score(signal) for signal in MIN_SPREADS})
         .withColumn("worst", F.greatest(*(finding(signal) for signal in MIN_SPREADS)))
-        .where(F.isnotnull("worst.score"))
+        .withColumn("worst", F.when(F.col("worst.score") > 0, F.col("worst")))
     )
     return scored.select(
         *BUCKET_KEY,
         F.row_number().over(meter.orderBy(F.desc("worst.score"), "bucket_start")).alias("meter_rank"),
-        (F.col("worst.score") >= min_score).alias("unusual"),
-        "worst.*",
+        F.when(F.col("history_days") < min_days, "short_history").otherwise("ok").alias("status"),
+        (or_zero("worst.score") >= min_score).alias("unusual"),
+        or_zero("worst.score").alias("score"),
+        "worst.signal",
+        "worst.direction",
         "kwh",
         "typical_kwh",
         *(f"{signal}_z" for signal in MIN_SPREADS),

@@ -101,7 +101,7 @@ def level_shifts(hourly: DataFrame, min_side_days: int = 5, settings: Settings =
     """For each meter, the day that best splits its history into an earlier and a later level of use.
 
     A day's level is its mean measured hour. The best split leaves the least squared error, and so explains the most;
-    running sums give that for all splits in one pass.
+    running sums give that for all splits in one pass. A level of NaN makes them all equal, so the earliest is taken.
     """
     days = (
         hourly.where(is_measured_hour())
@@ -110,13 +110,14 @@ def level_shifts(hourly: DataFrame, min_side_days: int = 5, settings: Settings =
     )
     meter = Window.partitionBy("meter_id")
     by_day = meter.orderBy("day")
+    later_days = meter.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     before, after = F.col("days_before"), F.col("day_count") - F.col("days_before")
     step = F.col("level_after") - F.col("level_before")
     splits = (
         days.withColumns(
             {
                 "day_count": F.count("*").over(meter).cast("int"),
-                "level_sum": F.sum("level").over(meter),
+                "sum_after": F.sum("level").over(later_days),
                 "days_before": F.row_number().over(by_day),
                 "sum_before": F.sum("level").over(so_far(by_day)),
                 "shift_day": F.lead("day").over(by_day),
@@ -124,7 +125,7 @@ def level_shifts(hourly: DataFrame, min_side_days: int = 5, settings: Settings =
         )
         .where((before >= min_side_days) & (after >= min_side_days))
         .withColumn("level_before", F.col("sum_before") / before)
-        .withColumn("level_after", (F.col("level_sum") - F.col("sum_before")) / after)
+        .withColumn("level_after", F.col("sum_after") / after)
         .withColumn("explained", step * step * before * after / F.col("day_count"))
     )
     return (

@@ -3,9 +3,12 @@
 Starting from the site-wide threshold, the cut moves to the midpoint between the mean of the on-readings and the mean
 of the off-readings until no reading changes side.
 
-A meter may have more distinct power values than one task should hold, so the iteration runs on a fine histogram of
-each meter. That is exact as long as every cut falls between cells. A meter whose cut lands inside a cell goes into
-another pass over its readings, with the cell split at that cut. Most meters settle in the first pass.
+A meter may have more distinct power values than one task should hold, so the iteration runs on a histogram of each
+meter, and moves only whole cells. The next cut never falls as the present one rises, so holding back part of a step
+changes nothing about where the iteration ends. Most meters end there, with the cut between two cells.
+
+On a dense meter the cut comes to rest inside a cell, very near its end. It goes on from there with cells that are the
+narrower the nearer they are to that cut. Each such pass gains about two digits, and reads only staged values.
 """
 
 from __future__ import annotations
@@ -15,7 +18,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from wattloom.functions.arrays import let
 from wattloom.functions.energy import finite
+from wattloom.operators.joins import prefilter, salted_lookup
 from wattloom.operators.ordered import so_far
 from wattloom.session import stage
 from wattloom.settings import DEFAULTS, Settings
@@ -23,15 +28,18 @@ from wattloom.settings import DEFAULTS, Settings
 # Cells per unit of log power. Everything up to 10 MW fits into some 66,000 cells, of which only occupied ones exist.
 CELLS_PER_UNIT = 4096
 
+# In later passes, a cell is about this many times narrower than its distance from the cut.
+_ZOOM = 512
+
 
-def _cells(readings: DataFrame, cells_per_unit: int) -> DataFrame:
+def _cells(values: DataFrame, cell: Column) -> DataFrame:
     """Per meter, its occupied cells in ascending order, and how many of them are on the off side so far.
 
     Each cell carries the cut that follows if it is the last one off.
     """
-    x = F.col("x")
-    cells = readings.groupBy("meter_id", "is_on", F.floor(x * cells_per_unit)).agg(
-        F.count("*").alias("count"), F.sum(x).alias("sum"), F.min(x).alias("low"), F.max(x).alias("high")
+    x, count = F.col("x"), F.col("count")
+    cells = values.groupBy("meter_id", "is_on", cell).agg(
+        F.sum(count).alias("count"), F.sum(x * count).alias("sum"), F.min(x).alias("low"), F.max(x).alias("high")
     )
     meter = Window.partitionBy("meter_id")
     upwards = so_far(meter.orderBy("is_on", "low"))
@@ -49,50 +57,64 @@ def _cells(readings: DataFrame, cells_per_unit: int) -> DataFrame:
 
 
 def _move_cut(state: Column, _: Column) -> Column:
-    """One step of the iteration. It halts when no cell changes side, or when the cut falls inside a cell."""
-    cut = F.get("cells", state["off_cells"] - 1)["next_cut"]
-    off_cells = F.size(F.filter("cells", lambda cell: cell["high"] <= cut))
+    """One step of the iteration. It halts when no whole cell changes side."""
+    now = state["off_cells"]
+    cut = F.get("cells", now - 1)["next_cut"]
 
-    def moved(status: str) -> Column:
-        return F.struct(off_cells.alias("off_cells"), cut.alias("cut"), F.lit(status).alias("status"))
+    def step(below: Column) -> Column:
+        straddled = F.coalesce(F.get("cells", below)["low"] <= cut, F.lit(False))
+        off_cells = F.when(straddled & (below < now), below + 1).otherwise(below)
+        status = F.when(off_cells != now, "moving").when(straddled, "inside_cell").otherwise("settled")
+        return F.struct(off_cells.alias("off_cells"), cut.alias("cut"), status.alias("status"))
 
     return (
         F.when(state["status"] != "moving", state)
         .when(cut.isNull(), state.withField("status", F.lit("settled")))
-        .when(F.get("cells", off_cells)["low"] <= cut, moved("inside_cell"))
-        .when(off_cells == state["off_cells"], moved("settled"))
-        .otherwise(moved("moving"))
+        .otherwise(let(F.size(F.filter("cells", lambda cell: cell["high"] <= cut)), step))
     )
 
 
-def tune_thresholds(
-    readings: DataFrame, settings: Settings = DEFAULTS, cells_per_unit: int = CELLS_PER_UNIT
-) -> DataFrame:
-    """The threshold of each meter, with the numbers of on- and off-readings under it.
-
-    A meter that is always on or always off keeps ``settings.on_threshold``. ``cells_per_unit`` trades the size of the
-    histograms against the number of passes and does not change the result.
-    """
-    powers = readings.where(F.isnotnull("pt")).select("meter_id", "pt", F.log1p(F.greatest("pt", F.lit(0))).alias("x"))
-    sides = powers.withColumn("is_on", F.col("pt") > settings.on_threshold)
+def _run_pass(values: DataFrame, cell: Column) -> tuple[DataFrame, int]:
+    """Each meter's cut and sides after iterating on one histogram, and the number of meters that are ``unsettled``."""
     start = F.struct("off_cells", F.lit(None).cast("double").alias("cut"), F.lit("moving").alias("status"))
     off_count = F.coalesce(F.get("cells", F.col("state.off_cells") - 1)["off_count"], F.lit(0))
-    passes = []
-    while True:
-        # The cut only ever moves one way, so one step per cell is enough.
-        iterated = _cells(sides, cells_per_unit).withColumn("state", F.aggregate("cells", start, _move_cut))
-        outcome = iterated.select(
+    # The cut only ever moves one way, so one step per cell is enough.
+    outcome = (
+        _cells(values, cell)
+        .withColumn("state", F.aggregate("cells", start, _move_cut))
+        .select(
             "meter_id",
             "state.cut",
             (F.col("reading_count") - off_count).alias("on_count"),
             off_count.alias("off_count"),
             (F.col("state.status") == "inside_cell").alias("unsettled"),
         )
-        progress = Observation()
-        passes.append(stage(outcome.observe(progress, F.count_if("unsettled").alias("unsettled"))))
-        if not progress.get["unsettled"]:
-            break
-        sides = powers.join(passes[-1].where("unsettled"), "meter_id").withColumn("is_on", F.col("x") > F.col("cut"))
+    )
+    progress = Observation()
+    return stage(outcome.observe(progress, F.count_if("unsettled").alias("unsettled"))), progress.get["unsettled"]
+
+
+def tune_thresholds(
+    readings: DataFrame, settings: Settings = DEFAULTS, cells_per_unit: int = CELLS_PER_UNIT
+) -> DataFrame:
+    """The threshold of each meter, with the numbers of on- and off-readings under it. Readings are scanned at most twice.
+
+    A meter that is always on or always off keeps ``settings.on_threshold``. So does one with a power of NaN or infinity,
+    which counts as on and leaves the on-readings without a mean to move towards. ``cells_per_unit`` trades the size of
+    the first histograms against the number of passes and does not change the result.
+    """
+    x, cut = F.col("x"), F.col("cut")
+    powers = readings.where(F.isnotnull("pt")).select("meter_id", "pt", F.log1p(F.greatest("pt", F.lit(0))).alias("x"))
+    sides = powers.withColumns({"is_on": F.col("pt") > settings.on_threshold, "count": F.lit(1)})
+    outcome, unsettled = _run_pass(sides, F.floor(x * cells_per_unit))
+    passes, values = [outcome], None
+    while unsettled:
+        cuts = outcome.where("unsettled").select("meter_id", "cut")
+        if values is None:
+            values = stage(prefilter(powers, cuts, ["meter_id"], unsettled).groupBy("meter_id", "x").count())
+        sides = salted_lookup(values, cuts, "meter_id", "x").where(cut.isNotNull()).withColumn("is_on", x > cut)
+        outcome, unsettled = _run_pass(sides, F.floor(F.log(F.abs(x - cut)) * _ZOOM))
+        passes.append(outcome)
 
     threshold = F.coalesce(F.expm1("cut"), F.lit(float(settings.on_threshold))).alias("threshold_watts")
     settled = reduce(DataFrame.unionByName, passes).where(~F.col("unsettled"))
