@@ -18,8 +18,8 @@ from wattloom.queries import streams
 from wattloom.queries.ingest import FILE_TOTALS_SQL
 from wattloom.queries.runtime import CLOSED_SESSIONS_SQL
 from wattloom.schemas import READING_LINES, READINGS
-from wattloom.settings import DEFAULTS, MINUTE
-from wattloom.sources.datasets import read_table
+from wattloom.settings import DAY, DEFAULTS, MINUTE
+from wattloom.sources.datasets import read_table, stream_tables
 from wattloom.sources.mart import DAILY, SESSIONS
 from wattloom.sources.parquet_mart import ParquetMart
 from wattloom.streaming import intake, liveness, marts, windows
@@ -190,3 +190,35 @@ def test_outage_is_open_while_the_meter_is_silent_and_shortened_by_a_straggler(s
     assert after(reading("11:00")) == [(at("10:00"), at("11:00"))]
     assert after(reading("10:45"), reading("11:10")) == [(at("10:00"), at("10:45"))]
     assert after(reading("11:20")) == [(at("10:00"), at("10:45"))]
+
+
+def test_a_meter_with_a_fast_clock_hides_no_readings_of_others(spark, tmp_path):
+    log = liveness.OutageLog(spark, str(tmp_path / "log"))
+    feed = Feed(spark, tmp_path, log.follow)
+    feed.deliver([reading("08:00"), reading("10:00"), reading("17:00", meter_id="fast")])
+    feed.deliver([reading("10:10"), reading("10:20"), reading("09:00")])
+    assert values(log.outages(), "last_seen", "resumed_at") == [
+        (at("08:00"), at("09:00")),
+        (at("09:00"), at("10:00")),
+        (at("10:20"), None),
+    ]
+
+
+def test_outages_do_not_depend_on_the_order_or_pace_of_delivery(spark, tmp_path, awkward_dir):
+    read_table(spark, awkward_dir, "meter_readings").repartition(4).write.parquet(f"{tmp_path}/meter_readings.parquet")
+    log = liveness.OutageLog(spark, str(tmp_path / "log"))
+    paced = stream_tables(spark, str(tmp_path), "meter_readings", bytes_per_trigger=1)
+    catch_up(spark, log.follow(paced), str(tmp_path / "progress"))
+    assert len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) == 4
+    assert_same_rows(log.outages(), run_sql(streams.OUTAGES_SQL, awkward_dir))
+
+
+def test_replay_cuts_equal_batches_despite_a_stray_timestamp(spark):
+    rows = [reading(at("10:00") + minute * MINUTE) for minute in range(399)] + [reading(at("10:00") + 9000 * DAY)]
+    sizes = []
+
+    def job(stream):
+        return stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+
+    replay(readings(spark, rows), job, min_batches=4)
+    assert sum(sizes) == 400 and sizes == pytest.approx([100] * 4, abs=12)

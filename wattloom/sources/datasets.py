@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wattloom import schemas
 
@@ -18,6 +19,8 @@ TABLE_SCHEMAS = {
     "etl_state": schemas.JOB_STATE,
 }
 
+BYTES_PER_TRIGGER = 64 * 2**30
+
 # By default a file stream skips files that are a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 
@@ -27,8 +30,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_tables(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, bytes_per_trigger: int | None = BYTES_PER_TRIGGER
+) -> DataFrame:
+    """The Parquet files at ``path`` as a stream, of which a backlog is taken ``bytes_per_trigger`` at a time.
+
+    No file is skipped, however old or large. They come in order of arrival and not of their readings, so pass None for
+    a job that drops what is behind its watermark, or feed its backlog with :func:`wattloom.streaming.replay.replay`.
+    """
+    pace = {} if bytes_per_trigger is None else {"maxBytesPerTrigger": bytes_per_trigger}
+    return spark.readStream.schema(schema).options(maxFileAge=_ANY_FILE_AGE, **pace).parquet(path)
+
+
+def stream_tables(
+    spark: SparkSession, data_dir: str, *names: str, bytes_per_trigger: int | None = BYTES_PER_TRIGGER
+) -> DataFrame:
     """The files of exported tables as one stream, with the declared schema of the first."""
     pattern = "{" + ",".join(names) + "}.parquet"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[names[0]]).option("maxFileAge", _ANY_FILE_AGE)
-    return reader.parquet(f"{data_dir}/{pattern}")
+    return stream_files(spark, f"{data_dir}/{pattern}", TABLE_SCHEMAS[names[0]], bytes_per_trigger)

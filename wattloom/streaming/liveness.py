@@ -15,7 +15,7 @@ from wattloom.settings import DEFAULTS, QUARTER_HOUR, Settings
 from wattloom.sources import folders
 
 _STATUS_BOARD = "meter_id string, last_time timestamp, pt double, impep_kwh double, reading_count long, status string"
-_SPELLS = "meter_id string, first_seen timestamp, last_seen timestamp, resumed_at timestamp, batch_id long"
+_SPELLS = "meter_id string, first_seen timestamp, last_seen timestamp, batch_id long"
 
 
 def status_board(
@@ -63,13 +63,13 @@ def read_status_board(spark: SparkSession, path: str) -> DataFrame:
 class OutageLog:
     """A table of the silences of each meter, maintained from a stream.
 
-    It stores spells of activity: stretches of readings at most ``min_gap`` apart, each with the start of the next.
-    An outage is what lies between two spells. A batch is first reduced to its first and last reading per meter and
-    ``min_gap`` of time, so a meter that reports very often weighs no more than any other.
+    It stores spells of activity: stretches of readings at most ``min_gap`` apart. An outage is what lies between two
+    spells. A batch is first reduced to its first and last reading per meter and ``min_gap`` of time, so a meter that
+    reports very often weighs no more than any other.
 
-    Readings may be out of order by up to ``settings.lag``, and older ones are ignored. A spell whose successor began
-    before that horizon is final and is written once. The others, about one per meter, are carried from batch to batch
-    in two alternating partitions, so that a replayed batch still finds what it started from.
+    Each meter's latest spell is carried from batch to batch in two alternating partitions, so that a replayed batch
+    still finds what it started from. Earlier spells are written once. A reading may be any amount late: it is stored
+    as a spell of its own, and shortens, splits or closes the outage that it falls in when the log is read.
     """
 
     def __init__(
@@ -87,30 +87,23 @@ class OutageLog:
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. Batches are numbered from 0 without holes, and the latest may be repeated."""
         carried = self._read(f"open-{(batch_id - 1) % 2}").where(F.col("batch_id") == batch_id - 1)
-        latest = clock.fetch_instant(carried, F.max("last_seen"))
-        if latest:
-            batch = batch.where(F.col("time") >= periods.instant(latest - self.lag))
         signs_of_life = batch.groupBy("meter_id", periods.floor_to("time", self.min_gap)).agg(
             F.min("time").alias("first_seen"), F.max("time").alias("last_seen")
         )
         columns = ["meter_id", "first_seen", "last_seen"]
-        spells = checkpoint(self._merge(carried.select(*columns).unionByName(signs_of_life.select(*columns))))
-        latest = clock.fetch_instant(spells, F.max("last_seen"))
-        if latest is None:
-            return
-        is_final = F.col("resumed_at") <= periods.instant(latest - self.lag)
-        part = F.when(is_final, f"final-{batch_id}").otherwise(f"open-{batch_id % 2}")
-        labelled = spells.withColumns({"batch_id": F.lit(batch_id).cast("long"), "part": part})
+        spells = self._merge(carried.select(*columns).unionByName(signs_of_life.select(*columns)))
+        part = F.when(F.isnotnull("resumed_at"), f"final-{batch_id}").otherwise(f"open-{batch_id % 2}")
+        labelled = spells.select(*columns, F.lit(batch_id).cast("long").alias("batch_id"), part.alias("part"))
         folders.overwrite_partitions(labelled, self.path, "part")
 
     def outages(self) -> DataFrame:
         """All outages so far. One that is still going on has no ``resumed_at``.
 
-        It is listed as soon as no reading in transit can undo it, which is after ``min_gap`` plus the lag.
+        It is listed once the latest reading of any meter is ``min_gap`` plus the lag past its start.
         """
         carried = self._read("open-")
         newest_batch, latest = carried.agg(F.max("batch_id"), F.unix_micros(F.max("last_seen"))).first()
-        spells = self._read("final-").unionByName(carried.where(F.col("batch_id") == F.lit(newest_batch)))
+        spells = self._merge(self._read("final-").unionByName(carried.where(F.col("batch_id") == F.lit(newest_batch))))
         overdue = F.unix_micros("last_seen") < F.lit(latest) - periods.micros(self.min_gap + self.lag)
         outages = spells.where(F.isnotnull("resumed_at") | overdue).select("meter_id", "last_seen", "resumed_at")
         return outages.withColumn("silent_seconds", periods.seconds_between("last_seen", "resumed_at"))

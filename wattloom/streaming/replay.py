@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,17 +19,26 @@ READINGS_PER_TASK = 2_000_000
 READINGS_PER_FILE = 250_000
 
 
+def _equal_stretches(readings: DataFrame, stretches: int) -> DataFrame:
+    """Number each reading's ``stretch`` of time, so that all hold about as many. An instant is never divided."""
+    placed = readings.withColumn("position", F.unix_micros("time").cast("double"))
+    shares = [number / stretches for number in range(stretches)]
+    starts = sorted(set(placed.approxQuantile("position", shares, 0.05 / stretches))) or [0.0]
+    bucketizer = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="position", outputCol="stretch")
+    number = F.greatest(F.col("stretch").cast("int") - 1, F.lit(0))
+    return bucketizer.transform(placed).withColumn("stretch", number).drop("position")
+
+
 def replay(readings: DataFrame, job: Callable[[DataFrame], DataStreamWriter], min_batches: int = 2) -> None:
     """Run ``job`` on a stream of ``readings`` in time order, to the end.
 
     The files of a stored table are in no particular order, so streaming them a few at a time would push most readings
     behind the watermark, and streaming them all at once would open every window together. Instead consecutive stretches
-    of time are delivered to a landing folder, and the job resumes from its checkpoint after each.
+    of about equally many readings are delivered to a landing folder, and the job resumes from its checkpoint after each.
     """
-    spark, position = readings.sparkSession, F.unix_micros("time")
-    count, first, last = (value or 0 for value in readings.agg(F.count("*"), F.min(position), F.max(position)).first())
+    spark, count = readings.sparkSession, readings.count()
     batches = max(min_batches, math.ceil(count / (READINGS_PER_TASK * shuffle_partitions(spark))))
-    stretches = readings.withColumn("stretch", F.floor((position - first) / (last - first + 1) * batches))
+    stretches = _equal_stretches(readings, batches)
 
     folder = scratch_folder(spark, "replay")
     waiting, landing = f"{folder}/waiting", f"{folder}/landing"
