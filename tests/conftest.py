@@ -12,6 +12,12 @@ from tests import awkward
 from wattloom.session import CHECKPOINT_SETTING, build_session
 
 
+def _exports(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample exports sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
@@ -38,13 +44,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Exported tables of a small factory."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _exports("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def fleet_dir() -> str:
     """Exported tables with enough meters to judge a model by."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _exports("sf0.1")
 
 
 @pytest.fixture(scope="session")

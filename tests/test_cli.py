@@ -50,7 +50,8 @@ def test_commands_work_together(spark, tmp_path, capsys):
         "habit_day": at("12:00").date(),
     }
     frame(spark, schemas.FILL_REQUESTS, [request]).write.parquet(f"{tmp_path}/requests")
-    assert "|ok" in run("fill-many {mart} --requests {tmp}/requests --dry-run")
+    assert "|ok" in run("fill-many {mart} --requests {tmp}/requests --dry-run --report {tmp}/report")
+    assert values(spark.read.parquet(f"{tmp_path}/report"), "request_id", "status") == [(1, "ok")]
     run("fill-many {mart} --requests {tmp}/requests")
 
     assert "'gaps': 4" in run("export-gaps {mart} --worksheet {tmp}/sheet")
@@ -59,6 +60,11 @@ def test_commands_work_together(spark, tmp_path, capsys):
     run("fill-worksheet {mart} --worksheet {tmp}/done.csv --habit-day 2026-08-04 --quarantine {tmp}/bad-rows")
     assert [kwh for _, kwh in values(mart.read(DAILY), "bucket_start", "impep_total_kwh")] == [5, 6, 8, 7]
 
+    assert "'meter_agg_1h_voided': 1" in run("void {mart} --margin 3")
+    assert "'meter_agg_1h': 0" in run("merge-aliases {source} {mart} --aliases {tmp}/aliases")
+    assert "'meter_agg_daily': 4" in run("close {source} {mart} --requests {tmp}/requests")
+    assert "'meter_agg_daily': 4" in run("publish --tables {tmp}/mart --mart jdbc:derby:memory:site;create=true")
+
 
 @pytest.mark.parametrize(
     ("job", "table", "rows"),

@@ -9,10 +9,12 @@ import pytest
 from tests.marts import StopsAt
 from tests.rows import JAKARTA, at, frame, hour, hours, records, values
 from wattloom import schemas
-from wattloom.operators import gapfill, worksheet
+from wattloom.operators import components, gapfill, worksheet
+from wattloom.operators.gapfill_in_order import allocate_in_order
 from wattloom.plans.gapfill import export_worksheet, fill_gaps, import_worksheet, preview_fill
 from wattloom.queries.gapfill import gap_fill_in_order
-from wattloom.settings import HOUR, Settings
+from wattloom.session import stage
+from wattloom.settings import DAY, HOUR, Settings
 from wattloom.sources.datasets import read_table
 from wattloom.sources.mart import DAILY, HOURLY, MONTHLY
 from wattloom.sources.worksheet import read_worksheet, write_worksheet
@@ -151,11 +153,24 @@ def test_requests_in_order_match_a_replay(spark, request, tables):
     assert values(gap_fill_in_order(spark, data_dir)) == expected
 
 
-def test_long_chain_of_borrowed_templates_is_followed_to_its_end(spark, stored):
-    chain = [{"habit_day": date(2026, 8, day), "day_list": f"2026-08-{day + 1:02}"} for day in range(4, 10)]
-    too_early = {"request_id": 0, "habit_day": date(2026, 8, 5), "day_list": "2026-08-20"}
-    allocation = gapfill.allocate_in_order(requests(spark, *chain, too_early), stored)
-    assert values(allocation.groupBy("request_id").sum("kwh")) == [(number, 20) for number in range(1, 7)]
+def test_long_chain_of_borrowed_templates_is_followed_to_its_end_in_few_passes(spark, stored, monkeypatch):
+    passes = []
+    monkeypatch.setattr(components, "stage", lambda rows: passes.append(rows) or stage(rows))
+    chain = [{"habit_day": HABIT_DAY + step * DAY, "day_list": str(HABIT_DAY + (step + 1) * DAY)} for step in range(50)]
+    too_early = {"request_id": 0, "habit_day": date(2026, 8, 5), "day_list": "2026-07-20"}
+    allocation = allocate_in_order(requests(spark, *chain, too_early), stored)
+    assert values(allocation.groupBy("request_id").sum("kwh")) == [(number, 20) for number in range(1, 51)]
+    assert len(passes) < 10
+
+
+def test_a_fill_recomputes_only_its_own_meter_days_whatever_dates_others_typed(spark, mart, stored, monkeypatch):
+    mart.replace(HOURLY, stored.union(hours(spark, [hour("08-01 10:00", 1.0, meter_id="bystander")])))
+    scattered = {"meter_id": "unknown", "day_list": ",".join(str(HABIT_DAY - 2 * step * DAY) for step in range(2000))}
+    spans, read = [], mart.read
+    monkeypatch.setattr(mart, "read", lambda table, days: spans.append(len(days.spans)) or read(table, days))
+    written = fill_gaps(requests(spark, {}, scattered), mart).written
+    assert (written[DAILY.name], written[MONTHLY.name], max(spans)) == (2, 1, 2)
+    assert values(read(MONTHLY), "meter_id") == [("m",)]
 
 
 def test_exported_worksheet_lists_gaps_with_blank_amounts(spark, tmp_path):
@@ -195,7 +210,8 @@ def test_import_keeps_valid_rows_and_quarantines_the_others(spark, tmp_path):
         b"2026-08-01,,energy,3,,\r\n"
         b'2026-08-01,m,energy,"3,5",,\r\n'
     )
-    amounts = import_worksheet(spark, str(tmp_path / "sheet.csv"), HABIT_DAY, str(tmp_path / "bad"))
+    for _ in range(2):
+        amounts = import_worksheet(spark, str(tmp_path / "sheet.csv"), HABIT_DAY, str(tmp_path / "bad"))
     assert values(amounts) == [("m", date(2026, 8, 1), 7, 2, HABIT_DAY)]
     assert values(spark.read.parquet(str(tmp_path / "bad")), "reason") == [
         ("bad_amount",),

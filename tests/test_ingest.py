@@ -51,4 +51,19 @@ def test_every_line_of_a_file_is_loaded_or_quarantined(spark, tmp_path):
     report = ingest_lines(read_exports(spark, str(tmp_path / "export.txt")), f"{tmp_path}/good", f"{tmp_path}/bad")
     assert report == IngestReport(accepted=2, rejected=1)
     assert spark.read.parquet(f"{tmp_path}/good").count() == 2
-    assert values(spark.read.parquet(f"{tmp_path}/bad")) == [("export.txt", "junk", "wrong_field_count")]
+    rejected = values(spark.read.parquet(f"{tmp_path}/bad"), "file_name", "raw_line", "reason")
+    assert rejected == [("export.txt", "junk", "wrong_field_count")]
+
+
+def test_loading_files_again_changes_nothing_and_namesakes_do_not_collide(spark, tmp_path):
+    tables = [("good", "meter_id"), ("bad", "raw_line")]
+
+    def load() -> list[list[tuple]]:
+        ingest_lines(read_exports(spark, f"{tmp_path}/logger-*"), f"{tmp_path}/good", f"{tmp_path}/bad")
+        return [values(spark.read.parquet(f"{tmp_path}/{table}"), name) for table, name in tables]
+
+    for logger in ("a", "b"):
+        (tmp_path / f"logger-{logger}").mkdir()
+        (tmp_path / f"logger-{logger}" / "export.txt").write_text("\n".join([line(meter_id=logger)] * 2 + [logger]))
+        loaded = load()
+    assert load() == loaded == [[("a",), ("a",), ("b",), ("b",)], [("a",), ("b",)]]

@@ -10,13 +10,13 @@ from tests.compare import assert_same_rows
 from tests.rows import at, frame, hour, hours, reading, readings, values
 from wattloom import schemas
 from wattloom.functions import periods
-from wattloom.functions.days import Days
+from wattloom.functions.days import Days, Hours
 from wattloom.operators import rollups
 from wattloom.plans.rollup import refresh_rollups
 from wattloom.settings import DAY, DEFAULTS
 from wattloom.sources.datasets import read_table
 from wattloom.sources.jdbc import Database, JdbcMart, JdbcSource
-from wattloom.sources.mart import DAILY, HOURLY, TABLES
+from wattloom.sources.mart import DAILY, HOURLY, JOB_STATE, TABLES
 from wattloom.sources.parquet_mart import ParquetMart
 from wattloom.sources.readings import FrameSource
 
@@ -79,6 +79,44 @@ def test_replace_clears_exactly_the_given_days(spark, mart, table):
     assert mart.read(table).count() == 0
 
 
+@pytest.mark.parametrize("first_write", [("00:00", "08-05 00:00"), ("09:00", "13:00")], ids=["whole_day", "by_hour"])
+def test_changes_to_some_hours_keep_the_rest_of_their_day(spark, mart, first_write):
+    def between(start: str, end: str) -> Hours:
+        return Hours.touched_by([(at(start), at(end))], DEFAULTS.zone)
+
+    mart.create_tables()
+    mart.upsert(HOURLY, hours(spark, (hour(f"{h:02}:00", 1.0) for h in (9, 10, 11, 12))), between(*first_write))
+    mart.upsert(HOURLY, hours(spark, [hour("12:00", 2.0), hour("13:00", 2.0)]), between("12:30", "13:01"))
+    mart.upsert(HOURLY, hours(spark, [hour("09:00", 3.0)]), august(4, 4))
+    mart.replace(HOURLY, hours(spark, [hour("11:00", 4.0)]), between("10:00", "12:00"))
+    expected = [(at("09:00"), 3), (at("11:00"), 4), (at("12:00"), 2), (at("13:00"), 2)]
+    assert values(mart.read(HOURLY), "bucket_start", "impep_delta") == expected
+    assert values(mart.read(HOURLY, between("11:00", "13:00")), "bucket_start", "impep_delta") == expected[1:3]
+    assert mart.stored_days(HOURLY, DEFAULTS.zone) == august(4, 4)
+
+
+def test_the_database_itself_has_the_schema_refuses_nulls_and_supplies_defaults(spark):
+    mart = JdbcMart(new_database(spark, schema="datamart"))
+    assert not mart.database.has_schema()
+    mart.create_tables([])
+    assert mart.database.has_schema()
+    mart.create_tables()
+
+    def insert(table: str, **row: object) -> None:
+        names, marks = ", ".join(f'"{name}"' for name in row), ", ".join("?" * len(row))
+        with mart.database.transaction() as execute:
+            execute(f"INSERT INTO datamart.{table} ({names}) VALUES ({marks})", *row.values())
+
+    least = {"bucket_start": at("10:00"), "meter_id": "m", "sample_count": 1, "tariff_band": "LWBP"}
+    insert(HOURLY.name, **least)
+    insert(JOB_STATE.name, job_name="j", last_processed_until=at("10:00"))
+    assert values(mart.read(HOURLY), "device_type", "counter_reset", "impep_delta") == [("energy", False, None)]
+    assert mart.read(JOB_STATE).where("updated_at > now() - INTERVAL 1 HOUR").count() == 1
+    for name in (*least, "device_type", "counter_reset"):
+        with pytest.raises(Exception, match="cannot accept a NULL"):
+            insert(HOURLY.name, **(least | {name: None}))
+
+
 def test_rows_outside_the_declared_days_are_refused(spark, mart):
     mart.create_tables()
     mart.replace(HOURLY, hours(spark, [hour("08-05 10:00", 1.0)]))
@@ -121,15 +159,15 @@ def test_parquet_tables_can_be_read_without_this_library(spark, tmp_path):
         assert spark.read.parquet(mart.path(table)).schema == table.schema
     rows = hours(spark, [hour("10:00", 1.0)])
     mart.replace(HOURLY, rows)
-    assert_same_rows(spark.read.parquet(mart.path(HOURLY)).where("day = '2026-08-04'").drop("day"), rows)
+    assert_same_rows(spark.read.parquet(mart.path(HOURLY)).where("day = '2026-08-04'").drop("day", "hour"), rows)
 
 
 def test_upsert_leaves_the_files_of_other_days_alone(spark, tmp_path):
     mart = ParquetMart(spark, str(tmp_path))
     mart.replace(HOURLY, hours(spark, [hour("10:00", 1.0), hour("08-05 10:00", 1.0)]))
-    untouched = set((tmp_path / HOURLY.name / "day=2026-08-05").iterdir())
+    untouched = set((tmp_path / HOURLY.name / "day=2026-08-05").rglob("*"))
     mart.upsert(HOURLY, hours(spark, [hour("11:00", 1.0)]), august(4, 4))
-    assert set((tmp_path / HOURLY.name / "day=2026-08-05").iterdir()) == untouched
+    assert set((tmp_path / HOURLY.name / "day=2026-08-05").rglob("*")) == untouched
 
 
 def test_parquet_mart_refuses_the_days_of_another_zone(spark, tmp_path):

@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows, run_sql
 from wattloom.queries import (
     audit,
     billing,
+    closing,
     counters,
     gapfill,
     ingest,
@@ -35,6 +36,10 @@ QUERIES = [
     (mart_jobs.rollup_stored_range, mart_jobs.TOUCHED_DAYS_SQL),
     (mart_jobs.late_data_lookback, mart_jobs.HOURS_AFTER_LOOKBACK_SQL),
     (mart_jobs.repair_late_hours, mart_jobs.LATE_CORRECTIONS_SQL),
+    (closing.month_end_close, closing.CLOSED_MONTHS_SQL),
+    (closing.void_impossible_hours, closing.VOIDED_HOURS_SQL),
+    (closing.merge_meter_aliases, closing.DAYS_UNDER_MAIN_IDS_SQL),
+    (closing.publish_sql_mart, closing.PUBLISHED_COLUMNS_SQL),
     (runtime.runtime_sessions, runtime.MACHINE_SESSIONS_SQL),
     (runtime.runtime_utils, runtime.UTILITY_DAYS_SQL),
     (runtime.runtime_daily, runtime.ALL_SESSIONS_SQL),
@@ -112,8 +117,6 @@ def test_query_matches_sql(spark, sample_dir, awkward_dir, empty_dir, query, sql
         assert assert_same_rows(query(spark, awkward_dir), run_sql(sql, awkward_dir)) > 0
 
     def on_empty_tables():
-        # Without readings the clock is the present, so a watermark cannot be stated in advance.
-        result = query(spark, empty_dir).drop("watermark")
-        assert_same_rows(result, run_sql(sql, empty_dir).select(result.columns))
+        assert_same_rows(query(spark, empty_dir), run_sql(sql, empty_dir))
 
     run_together(spark, [on_sample_tables, on_awkward_tables, on_empty_tables])

@@ -7,10 +7,10 @@ from tests.marts import StopsAt, assert_mart_holds_all
 from tests.rows import at, hour, hours, reading, readings, values
 from wattloom.operators import joins
 from wattloom.plans.repair import repair_late_readings
-from wattloom.plans.rollup import backlog, pending_range, refresh_rollups, roll_up_range
+from wattloom.plans.rollup import backlog, catch_up_rollups, pending_range, refresh_rollups, roll_up_range
 from wattloom.settings import DAY, DEFAULTS, HOUR, MINUTE, Settings
 from wattloom.sources.datasets import read_table
-from wattloom.sources.mart import DAILY, DAY_COUNTERS, FIVE_MINUTE, HOURLY, MONTHLY
+from wattloom.sources.mart import AGGREGATE_TABLES, DAILY, DAY_COUNTERS, FIVE_MINUTE, HOURLY, MONTHLY
 from wattloom.sources.parquet_mart import ParquetMart
 from wattloom.sources.readings import FrameSource
 
@@ -40,6 +40,51 @@ def test_run_covers_the_lookback_and_closed_buckets_only(spark, mart):
     assert not any(refresh_rollups(source, mart, at("12:30")).values())
 
 
+def test_a_run_late_in_the_day_rewrites_only_its_own_hours_and_day(spark, tmp_path, mart):
+    source = FrameSource(readings(spark, every_minute("08-02 00:00", "23:30")))
+    refresh_rollups(source, mart, at("23:15"))
+    before = set(tmp_path.rglob("*.parquet"))
+    refresh_rollups(source, mart, at("23:30"))
+    assert {str(file.parent.relative_to(tmp_path)) for file in before ^ set(tmp_path.rglob("*.parquet"))} == {
+        "meter_agg_5min/day=2026-08-04/hour=22",
+        "meter_agg_5min/day=2026-08-04/hour=23",
+        "meter_agg_1h/day=2026-08-04/hour=22",
+        "meter_counter_daily/day=2026-08-04",
+        "meter_agg_daily/day=2026-08-04",
+        "meter_agg_monthly/month=2026-08-01",
+        f"etl_state/job_name={JOB}",
+    }
+
+
+def test_a_run_reads_only_its_range_and_the_last_midnight(spark, mart):
+    asked = []
+
+    class Watched(FrameSource):
+        def within(self, ranges):
+            asked.extend((start, end.replace(microsecond=0)) for start, end in ranges)
+            return super().within(ranges)
+
+    mart.set_watermark(JOB, at("23:00"))
+    refresh_rollups(Watched(readings(spark, every_minute("08-03 23:00", "23:30"))), mart, at("23:30"))
+    assert sorted(asked) == [(at("08-03 23:55"), at("00:05")), (at("21:55"), at("23:30"))]
+    assert values(mart.read(DAY_COUNTERS), "impep_start") == [(60,)]
+
+
+def test_an_upsert_computes_its_rows_once(spark, mart):
+    mart.replace(HOURLY, hours(spark, [hour("10:00", 1.0), hour("11:00", 1.0)]))
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda meter_id: calls.add(1) or meter_id).asNondeterministic()
+    new = hours(spark, [hour("11:00", 2.0)]).withColumn("meter_id", counted("meter_id"))
+    mart.upsert(HOURLY, new, mart.stored_days(HOURLY, DEFAULTS.zone))
+    assert calls.value == 1 and values(mart.read(HOURLY), "impep_delta") == [(1,), (2,)]
+
+
+def test_without_readings_there_is_no_clock_and_the_watermark_stays(spark, mart):
+    mart.set_watermark(JOB, at("10:07"))
+    assert not any(catch_up_rollups(FrameSource(readings(spark, [])), mart).values())
+    assert mart.watermark(JOB) == at("10:07")
+
+
 def test_backlog_counts_chunks_from_the_watermark(spark):
     source = FrameSource(readings(spark, every_minute("08:00", "12:30")))
     assert values(backlog(source, at("10:07"), at("12:30"))) == [
@@ -65,6 +110,7 @@ def test_readings_after_the_clock_are_not_seen(spark, mart):
 
 def test_reading_just_after_midnight_closes_the_day_before(spark, mart):
     source = FrameSource(readings(spark, [reading("12:00", impep=1500.0), reading("08-05 00:02", impep=1900.0)]))
+    refresh_rollups(source, mart, at("13:00"))
     mart.set_watermark(JOB, at("08-05 01:30"))
     refresh_rollups(source, mart, at("08-05 02:00"))
     assert values(mart.read(DAY_COUNTERS), "impep_start", "impep_end") == [(190, None), (None, 190)]
@@ -127,6 +173,18 @@ def test_repaired_mart_equals_one_that_had_all_readings(spark, mart, awkward_dir
     assert mart.watermark(JOB) == watermark
 
 
+@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_KEYS, 0])
+def test_repair_leaves_other_meters_alone_at_any_size(spark, mart, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+    on_time = [reading("00:03", meter_id=meter, ia=1.0, impep=5.0) for meter in "ab"]
+    listed, unlisted = (reading("00:01", meter_id=meter, ia=99.0, impep=1.0) for meter in "ab")
+    refresh_rollups(FrameSource(readings(spark, on_time)), mart, at("12:00"))
+    source = FrameSource(readings(spark, [*on_time, listed, unlisted]))
+    repair = repair_late_readings(source, mart, readings(spark, [listed]))
+    assert repair.written == {table.name: 1 for table in AGGREGATE_TABLES}
+    assert_mart_holds_all(mart, readings(spark, [*on_time, listed]))
+
+
 def test_repair_corrects_the_neighbouring_hour_and_spares_other_estimates(spark, mart):
     on_time = [reading("07:30"), reading("09:00", impep=0.0), reading("11:00", impep=90.0)]
     late = [reading("10:02", impep=50.0)]

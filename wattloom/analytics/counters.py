@@ -65,6 +65,7 @@ def interpolate_hours(readings: DataFrame, settings: Settings = DEFAULTS) -> Dat
     """Hourly energy without holes: each rise of the import counter is spread evenly between its two readings.
 
     A counter of 0 is a failed read. ``covered_seconds`` is below an hour only at the ends of a meter's history.
+    NaN ranks above every number: the interval that ends in it has NaN energy, and the next is a fall.
     """
     points = readings.where(F.col("impep") > 0).groupBy("meter_id", "time").agg(F.max("impep").alias("impep"))
 

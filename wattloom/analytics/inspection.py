@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def newest_overall(readings: DataFrame, count: int = 10, meter_id: str | None =
 
 
 def id_aliases(readings: DataFrame) -> DataFrame:
-    """Meter ids that differ from a busier one, their ``main_id``, only in case or surrounding spaces.
+    """Meter ids that differ from a busier one, their ``main_id``, only in the case of A to Z or in outer spaces.
 
     Every job takes ids exactly as written, so the readings under an alias are missing from their real meter's rows.
     """
@@ -74,8 +75,9 @@ def id_aliases(readings: DataFrame) -> DataFrame:
         F.count("*").alias("reading_count"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
     )
     busiest = {"main": (F.min, F.struct(-F.col("reading_count"), "meter_id"))}
+    spelling = F.translate(F.trim("meter_id"), ascii_uppercase, ascii_lowercase)
     return (
-        with_group_values(ids.withColumn("spelling", F.lower(F.trim("meter_id"))), "spelling", busiest, "meter_id")
+        with_group_values(ids.withColumn("spelling", spelling), "spelling", busiest, "meter_id")
         .select("meter_id", F.col("main.meter_id").alias("main_id"), "reading_count", "first_time", "last_time")
         .where(F.col("meter_id") != F.col("main_id"))
     )

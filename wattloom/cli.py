@@ -16,11 +16,12 @@ from wattloom import schemas
 from wattloom.analytics import inspection
 from wattloom.operators.gapfill import parse_requests
 from wattloom.operators.worksheet import as_requests
-from wattloom.plans import gapfill, ingest, repair, rollup, runtime
+from wattloom.plans import corrections, gapfill, ingest, month_end, repair, rollup, runtime
 from wattloom.session import build_session
 from wattloom.settings import MINUTE, Settings
+from wattloom.sources.datasets import BYTES_PER_TRIGGER, stream_files
 from wattloom.sources.jdbc import Database, JdbcMart, JdbcSource
-from wattloom.sources.mart import HOURLY, Mart
+from wattloom.sources.mart import HOURLY, TABLES, Mart
 from wattloom.sources.parquet_mart import ParquetMart
 from wattloom.sources.readings import FrameSource, ReadingSource
 from wattloom.streaming import intake, liveness, marts, windows
@@ -28,6 +29,9 @@ from wattloom.streaming.sinks import ReadingArchive, append_to, catch_up, keep_r
 
 SHOWN_ROWS = 200
 
+# These drop readings behind their watermark, so a backlog must not be cut into batches by file.
+_WATERMARKED_JOBS = ("buckets", "alerts")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -59,6 +63,11 @@ class Run:
         """A Parquet table of readings."""
         return self.spark.read.schema(schemas.READINGS).parquet(path)
 
+    @property
+    def requests(self) -> DataFrame:
+        """The fill requests named by ``--requests``."""
+        return parse_requests(self.spark.read.schema(schemas.FILL_REQUESTS).parquet(self.args.requests))
+
     def _database(self, url: str, role: str, schema: str | None = None) -> Database:
         variables = {name: f"WATTLOOM_{role}_{name.upper()}" for name in ("user", "password")}
         login = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
@@ -116,7 +125,7 @@ def _fill(run: Run) -> object:
 
 def _fill_many(run: Run) -> object:
     """Apply a Parquet table of fill requests."""
-    return _apply_requests(run, parse_requests(run.spark.read.schema(schemas.FILL_REQUESTS).parquet(run.args.requests)))
+    return _apply_requests(run, run.requests)
 
 
 def _export_gaps(run: Run) -> object:
@@ -131,6 +140,29 @@ def _fill_worksheet(run: Run) -> object:
     return _apply_requests(run, as_requests(amounts))
 
 
+def _void(run: Run) -> object:
+    """Withdraw hourly energy that the hour's peak power cannot explain."""
+    return corrections.void_hours(run.mart, run.args.margin, settings=run.settings).written
+
+
+def _merge_aliases(run: Run) -> object:
+    """Credit readings under a misspelt id to their real meter."""
+    return corrections.merge_aliases(run.source, run.mart, run.args.aliases, run.settings).written
+
+
+def _close(run: Run) -> object:
+    """Migrate, catch up, fill the requested gaps and roll up all days and months."""
+    return month_end.close_months(run.source, run.mart, run.requests, run.args.as_of, run.settings)
+
+
+def _publish(run: Run) -> object:
+    """Copy a Parquet mart into a SQL database, creating the schema and the tables if need be."""
+    if not run.args.mart.startswith("jdbc:"):
+        raise SystemExit("--mart must be a JDBC URL")
+    stored = ParquetMart(run.spark, run.args.tables, run.settings.zone)
+    return month_end.publish({table: stored.read(table) for table in TABLES}, run.mart)
+
+
 def _ingest(run: Run) -> object:
     """Load logger export files into a readings table."""
     return ingest.ingest_lines(ingest.read_exports(run.spark, run.args.exports), run.args.into, run.args.quarantine)
@@ -144,7 +176,8 @@ def _preview(run: Run) -> object:
 
 def _streaming_job(run: Run) -> DataStreamWriter:
     args, spark, settings = run.args, run.spark, run.settings
-    readings = spark.readStream.schema(schemas.READINGS).parquet(args.landing)
+    pace = None if args.job in _WATERMARKED_JOBS else args.bytes_per_trigger
+    readings = stream_files(spark, args.landing, schemas.READINGS, pace)
 
     def archive(path: str = f"{args.state}/archive") -> ReadingArchive:
         return ReadingArchive(spark, path, schemas.READINGS, settings.zone)
@@ -196,6 +229,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     groups["mart"].add_argument("--mart-schema", help="SQL schema for a JDBC URL")
     groups["clock"].add_argument("--as-of", type=datetime.fromisoformat, help="UTC unless it has an offset")
     groups["dry"].add_argument("--dry-run", action="store_true", help="report without writing")
+    groups["dry"].add_argument("--report", help="new Parquet path for all rows of a dry run's report")
     return groups
 
 
@@ -239,6 +273,12 @@ def _parser() -> argparse.ArgumentParser:
     from_sheet.add_argument("--habit-day", required=True, type=date.fromisoformat)
     from_sheet.add_argument("--quarantine", required=True, help="Parquet path for invalid rows")
 
+    command("void", _void, "mart").add_argument("--margin", type=float, default=1.5, help="factor on the peak power")
+    merge = command("merge-aliases", _merge_aliases, "source", "mart")
+    merge.add_argument("--aliases", required=True, help="Parquet path for the list of aliases")
+    command("close", _close, "source", "mart", "clock").add_argument("--requests", required=True, help="Parquet path")
+    command("publish", _publish, "mart").add_argument("--tables", required=True, help="folder of the mart to copy")
+
     load = command("ingest", _ingest)
     load.add_argument("--exports", required=True, help="text file or folder")
     load.add_argument("--into", required=True, help="Parquet path of the readings table")
@@ -252,6 +292,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--state", required=True, help="folder for this job's checkpoint and archive")
     stream.add_argument("--every", type=_minutes, metavar="MINUTES", help="keep running at this interval")
     stream.add_argument("--limit-watts", type=float, default=30_000.0, help="demand above which alerts are raised")
+    stream.add_argument(
+        "--bytes-per-trigger",
+        type=int,
+        default=BYTES_PER_TRIGGER,
+        help="how much of a backlog one batch takes; buckets and alerts take it whole, or they would drop readings",
+    )
 
     preview = command("preview", _preview, "source")
     preview.add_argument("--count", type=int, default=10)
@@ -270,7 +316,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wattloom").setLevel(logging.INFO)
     report = args.action(Run(spark or build_session(), args, settings))
-    if isinstance(report, DataFrame):
-        report.show(max(SHOWN_ROWS, getattr(args, "count", 0)), truncate=False)
-    else:
+    if not isinstance(report, DataFrame):
         print(report)
+        return
+    if path := getattr(args, "report", None):
+        report.write.parquet(path)
+    report.show(max(SHOWN_ROWS, getattr(args, "count", 0)), truncate=False)

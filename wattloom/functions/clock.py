@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta, timezone
 from zoneinfo import ZoneInfo
 
@@ -54,3 +55,14 @@ def local_date(moment: datetime, zone: str) -> date:
 def midnight(day: date, zone: str) -> datetime:
     """The instant at which a date begins."""
     return as_utc(datetime.combine(day, time.min, ZoneInfo(zone)))
+
+
+def merge_ranges(ranges: Iterable[tuple[datetime, datetime]]) -> list[tuple[datetime, datetime]]:
+    """The same instants as few ranges, which keeps the filter for a long history short."""
+    merged: list[tuple[datetime, datetime]] = []
+    for start, end in sorted(ranges):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    return merged

@@ -1,4 +1,4 @@
-"""Sets of local days: the unit in which jobs read, recompute and rewrite stored tables."""
+"""Sets of local days or hours: the units in which jobs read, recompute and rewrite stored tables."""
 
 from __future__ import annotations
 
@@ -6,12 +6,13 @@ import calendar
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import clock, periods
-from wattloom.settings import DAY, MICROSECOND
+from wattloom.settings import DAY, HOUR, MICROSECOND
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,12 @@ class Days:
         """The days on which the ``bucket_start`` of any row falls."""
         return cls.listed_in(rows, periods.local_date("bucket_start", zone), zone)
 
+    def named_in(self, rows: DataFrame, day: Column) -> Days:
+        """Those of these days that a date column names. Any other dates in it are dropped before they are fetched."""
+        spans = [(F.lit(first), F.date_add(F.lit(last), 1)) for first, last in self.spans]
+        named = rows.select(day.alias("day")).where(periods.in_ranges(F.col("day"), spans))
+        return Days.listed_in(named, F.col("day"), self.zone)
+
     def __len__(self) -> int:
         return sum((last - first).days + 1 for first, last in self.spans)
 
@@ -85,6 +92,10 @@ class Days:
         """The spans as half-open ranges of instants."""
         return [(clock.midnight(first, self.zone), clock.midnight(last + DAY, self.zone)) for first, last in self.spans]
 
+    def partial_days(self) -> dict[date, set[int]]:
+        """The days that are meant only in part, each with its local hours that are."""
+        return {}
+
     def covers(self, time: str) -> Column:
         """Whether a timestamp column falls on one of these days."""
 
@@ -92,3 +103,37 @@ class Days:
             return periods.midnight(F.date_add(F.lit(day.isoformat()).cast("date"), days_later), self.zone)
 
         return periods.in_ranges(F.col(time), [(start_of(first), start_of(last, 1)) for first, last in self.spans])
+
+
+@dataclass(frozen=True)
+class Hours(Days):
+    """Stretches of whole local hours, for a change that leaves the rest of their days alone."""
+
+    stretches: tuple[tuple[datetime, datetime], ...]
+
+    @classmethod
+    def touched_by(cls, ranges: Iterable[tuple[datetime, datetime]], zone: str) -> Hours:
+        """The hours that share time with any of the half-open ranges."""
+        stretches = clock.merge_ranges(
+            (clock.floor_to(start, HOUR, zone), clock.floor_to(end - MICROSECOND, HOUR, zone) + HOUR)
+            for start, end in ranges
+            if start < end
+        )
+        days = Days.from_spans((span for stretch in stretches for span in Days.overlapping(*stretch, zone).spans), zone)
+        return cls(zone, days.spans, tuple(stretches))
+
+    def ranges(self) -> list[tuple[datetime, datetime]]:
+        return list(self.stretches)
+
+    def partial_days(self) -> dict[date, set[int]]:
+        partial = {}
+        for day in {clock.local_date(moment, self.zone) for stretch in self.stretches for moment in stretch}:
+            first, end = clock.midnight(day, self.zone), clock.midnight(day + DAY, self.zone)
+            every_hour = [first + number * HOUR for number in range((end - first) // HOUR)]
+            meant = [hour for hour in every_hour if any(start <= hour < stop for start, stop in self.stretches)]
+            if 0 < len(meant) < len(every_hour):
+                partial[day] = {hour.astimezone(ZoneInfo(self.zone)).hour for hour in meant}
+        return partial
+
+    def covers(self, time: str) -> Column:
+        return periods.in_ranges(F.col(time), [tuple(map(periods.instant, stretch)) for stretch in self.stretches])

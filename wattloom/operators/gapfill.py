@@ -18,19 +18,21 @@ from wattloom.functions import periods
 from wattloom.functions.energy import is_measured_hour, or_zero, plausible_frequency, plausible_power_factor
 from wattloom.functions.text import parse_dates
 from wattloom.schemas import BUCKET_KEY, means_of
-from wattloom.session import stage
 from wattloom.settings import DEFAULTS, Settings
 
 # What an estimate gets in place of an impossible power factor or frequency in its habit hour.
 TYPICAL_POWER_FACTOR = 0.95
 NOMINAL_FREQUENCY = 50.0
 
-_HABIT_KEY = ["meter_id", "habit_day"]
+KWH_DECIMALS = 4
+ROUNDING_NUDGE = 1e-9
+
+HABIT_KEY = ["meter_id", "habit_day"]
 
 
 def round_kwh(kwh: Column) -> Column:
     """Round to four decimals. The nudge makes a value that is a tie in decimal round up, as it would on paper."""
-    return F.round(kwh + 1e-9, 4)
+    return F.round(kwh + ROUNDING_NUDGE, KWH_DECIMALS)
 
 
 def parse_requests(typed: DataFrame) -> DataFrame:
@@ -38,44 +40,53 @@ def parse_requests(typed: DataFrame) -> DataFrame:
     return typed.withColumn("days", parse_dates("day_list")).drop("day_list")
 
 
-def _template_hours(hours: DataFrame, kwh: str, settings: Settings, *carried: str | Column) -> DataFrame:
-    """The off-peak ``hours`` that can serve in a template, keyed by meter and habit day."""
-    hour = periods.local_hour("bucket_start", settings.zone)
-    return hours.where((F.col(kwh) > 0) & (hour < min(settings.peak_start_hour, settings.peak_end_hour))).select(
+def template_end_hour(settings: Settings) -> int:
+    """The first local hour that is too late for a template."""
+    return min(settings.peak_start_hour, settings.peak_end_hour)
+
+
+def habit_hours(hourly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every stored hour that can serve in a template: its meter, ``habit_day``, ``hour``, start and energy."""
+    hour, kwh = periods.local_hour("bucket_start", settings.zone), F.col("impep_delta")
+    usable = (F.col("tariff_band") == schemas.OFF_PEAK) & (kwh > 0) & (hour < template_end_hour(settings))
+    return hourly.where(usable).select(
         "meter_id",
         periods.local_date("bucket_start", settings.zone).alias("habit_day"),
         hour.alias("hour"),
         F.col("bucket_start").alias("habit_start"),
-        F.col(kwh).alias("habit_kwh"),
-        *carried,
+        kwh.alias("habit_kwh"),
     )
 
 
-def habit_hours(hourly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every stored hour that can serve in a template: its meter, ``habit_day``, ``hour``, start and energy."""
-    return _template_hours(hourly.where(F.col("tariff_band") == schemas.OFF_PEAK), "impep_delta", settings)
+def within_hour_limits() -> Column:
+    """Whether ``hour`` lies within the limits of its request."""
+    hour = F.col("hour")
+    return (hour >= F.coalesce("from_hour", F.lit(0))) & (hour < F.coalesce("until_hour", F.lit(24)))
 
 
 def templates(requests: DataFrame, habit: DataFrame) -> DataFrame:
     """Each request once per hour of its template: those of its habit hours that lie within its hour limits."""
-    hour = F.col("hour")
-    within_limits = (hour >= F.coalesce("from_hour", F.lit(0))) & (hour < F.coalesce("until_hour", F.lit(24)))
-    return requests.join(habit, _HABIT_KEY).where(within_limits)
+    return requests.join(habit, HABIT_KEY).where(within_hour_limits())
 
 
-def _hours_won(template: DataFrame, hourly: DataFrame, settings: Settings) -> DataFrame:
-    """One row per missing hour that a request wants, with the claim of the first such request."""
+def once_per_day(requests: DataFrame) -> DataFrame:
+    """Each row once for every ``day`` of its request, with the ``quota`` of that day."""
     quota = F.try_divide("total_kwh", F.size("days"))
-    claims = template.withColumn("quota", quota).withColumn("day", F.explode("days"))
+    return requests.withColumn("quota", quota).withColumn("day", F.explode("days")).drop("days")
+
+
+def first_claims(template: DataFrame, hourly: DataFrame, settings: Settings) -> DataFrame:
+    """One row per missing hour that a request wants, with the claim of the first such request."""
+    claims = once_per_day(template)
     target = periods.at_hour("day", F.col("hour"), settings.zone).alias("bucket_start")
-    first_claims = claims.groupBy(target, "meter_id").agg(
+    firsts = claims.groupBy(target, "meter_id").agg(
         F.min(F.struct("request_id", "habit_start", "habit_kwh", "day", "quota")).alias("claim")
     )
     present = hourly.where(F.col("impep_delta").isNotNull())
-    return first_claims.join(present, list(BUCKET_KEY), "left_anti").select(*BUCKET_KEY, "claim.*")
+    return firsts.join(present, list(BUCKET_KEY), "left_anti").select(*BUCKET_KEY, "claim.*")
 
 
-def _share_quotas(won: DataFrame) -> DataFrame:
+def share_quotas(won: DataFrame) -> DataFrame:
     """Add ``kwh``. The last hour of a day takes what the rounded shares leave, so the day gets exactly its quota."""
     request_day = Window.partitionBy("request_id", "meter_id", "day")
     quota, habit_kwh = F.col("quota"), F.col("habit_kwh")
@@ -94,46 +105,7 @@ def allocate(requests: DataFrame, hourly: DataFrame, settings: Settings = DEFAUL
 
     All templates come from ``hourly`` as it stands. Measured energy on a requested day never reduces the quota.
     """
-    return _share_quotas(_hours_won(templates(requests, habit_hours(hourly, settings)), hourly, settings))
-
-
-def allocate_in_order(requests: DataFrame, hourly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Like :func:`allocate`, but as if requests ran one by one, so that earlier estimates serve in later templates.
-
-    A replay in sequence would put all of a meter's requests into one task. Instead every pass allocates all requests
-    at once, and lets each see the estimates that lower ids made in the pass before. A request depends only on lower
-    ids, so this settles on the sequential result after as many passes as the longest chain of dependent requests.
-    A meter leaves the loop as soon as the estimates that its requests borrow stop changing.
-    """
-    last_users = requests.groupBy(*_HABIT_KEY).agg(F.max("request_id").alias("last_user"))
-    stored_habit = stage(habit_hours(hourly, settings).join(last_users, _HABIT_KEY, "left_semi"))
-    requested_days = requests.select("meter_id", F.explode("days").alias("day")).distinct()
-    stored_targets = stage(
-        hourly.select(*BUCKET_KEY, "impep_delta", periods.local_date("bucket_start", settings.zone).alias("day")).join(
-            requested_days, ["meter_id", "day"], "left_semi"
-        )
-    )
-
-    def borrowable(allocation: DataFrame) -> DataFrame:
-        estimates = _template_hours(allocation, "kwh", settings, F.col("request_id").alias("filled_by"))
-        return estimates.join(last_users, _HABIT_KEY).where(F.col("filled_by") < F.col("last_user")).drop("last_user")
-
-    def run_pass(template: DataFrame) -> DataFrame:
-        return stage(_share_quotas(_hours_won(template, stored_targets, settings)))
-
-    current = run_pass(templates(requests, stored_habit))
-    changes = borrowable(current)
-    settled = current.limit(0)
-    while True:
-        unsettled = stage(changes.select("meter_id").distinct())
-        if unsettled.isEmpty():
-            return settled.unionByName(current)
-        settled = settled.unionByName(current.join(unsettled, "meter_id", "left_anti"))
-        borrowed = borrowable(current.join(unsettled, "meter_id", "left_semi"))
-        habit = stored_habit.unionByName(borrowed, allowMissingColumns=True)
-        visible = F.col("filled_by").isNull() | (F.col("filled_by") < F.col("request_id"))
-        current = run_pass(templates(requests.join(unsettled, "meter_id", "left_semi"), habit).where(visible))
-        changes = borrowed.unionByName(borrowable(current)).groupBy(*borrowed.columns).count().where("count = 1")
+    return share_quotas(first_claims(templates(requests, habit_hours(hourly, settings)), hourly, settings))
 
 
 def estimated_hours(allocation: DataFrame, hourly: DataFrame) -> DataFrame:
@@ -166,6 +138,10 @@ def estimated_hours(allocation: DataFrame, hourly: DataFrame) -> DataFrame:
     return estimates.select(*schemas.BUCKETS.names)
 
 
+def _date_fault() -> Column:
+    return F.when(F.col("days").isNull(), "bad_date").when(F.size("days") == 0, "no_days")
+
+
 def summarise_requests(requests: DataFrame, hourly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per request: whether it is usable, the hours it fills and skips, and the energy it places or leaves.
 
@@ -174,17 +150,12 @@ def summarise_requests(requests: DataFrame, hourly: DataFrame, settings: Setting
     template = templates(requests, habit_hours(hourly, settings))
     sizes = template.groupBy("request_id").agg(F.count("*").alias("template_size"))
     wins = (
-        _hours_won(template, hourly, settings)
+        first_claims(template, hourly, settings)
         .groupBy("request_id")
         .agg(F.count("*").alias("hours_won"), F.count_distinct("day").alias("days_won"))
     )
     day_count = or_zero(F.array_size("days"))
-    status = (
-        F.when(F.col("days").isNull(), "bad_date")
-        .when(day_count == 0, "no_days")
-        .when(F.col("template_size").isNull(), "no_template")
-        .otherwise("ok")
-    )
+    status = _date_fault().when(F.col("template_size").isNull(), "no_template").otherwise("ok")
     usable, total_kwh = status == "ok", F.col("total_kwh")
     template_hours = F.when(usable, F.col("template_size")).otherwise(0)
     hours_won, days_won = or_zero("hours_won"), or_zero("days_won")
@@ -209,7 +180,7 @@ def suggest_habit_days(hourly: DataFrame, settings: Settings = DEFAULTS) -> Data
     measured = hourly.where((F.col("sample_count") > 0) & ~F.col("counter_reset"))
     days = (
         habit_hours(measured, settings)
-        .groupBy(*_HABIT_KEY)
+        .groupBy(*HABIT_KEY)
         .agg(F.count("*").cast("int").alias("template_hours"), F.sum("habit_kwh").alias("template_kwh"))
     )
     return (
@@ -223,10 +194,14 @@ def suggest_habit_days(hourly: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 
 def habit_profiles(requests: DataFrame, hourly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The template of each request, hour by hour, with each hour's ``share`` of its energy."""
+    """The template of each request, hour by hour, with each hour's ``share`` of its energy.
+
+    Only a request whose ``status`` is ``ok`` copies it. One with ``bad_date`` or ``no_days`` is void.
+    """
     share = F.col("habit_kwh") / F.sum("habit_kwh").over(Window.partitionBy("request_id"))
     template = templates(requests, habit_hours(hourly, settings))
-    return template.select("request_id", *_HABIT_KEY, "hour", "habit_kwh", share.alias("share"))
+    status = _date_fault().otherwise("ok").alias("status")
+    return template.select("request_id", *HABIT_KEY, "hour", "habit_kwh", share.alias("share"), status)
 
 
 def backtest_habit_fill(hourly: DataFrame, days_back: int = 7, settings: Settings = DEFAULTS) -> DataFrame:
@@ -237,7 +212,7 @@ def backtest_habit_fill(hourly: DataFrame, days_back: int = 7, settings: Setting
     """
     measured = hourly.where(is_measured_hour())
     target = periods.at_hour(F.date_add("habit_day", days_back), F.col("hour"), settings.zone)
-    actual, habit_kwh, day = F.col("impep_delta"), F.col("habit_kwh"), Window.partitionBy(*_HABIT_KEY)
+    actual, habit_kwh, day = F.col("impep_delta"), F.col("habit_kwh"), Window.partitionBy(*HABIT_KEY)
     guesses = {
         "habit": F.sum(actual).over(day) * habit_kwh / F.sum(habit_kwh).over(day),
         "even": F.avg(actual).over(day),

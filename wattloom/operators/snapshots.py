@@ -93,13 +93,13 @@ def hourly_energy(
     )
 
 
-def day_counters(readings: DataFrame, settings: Settings = DEFAULTS, counted: Column | None = None) -> DataFrame:
+def day_counters(readings: DataFrame, settings: Settings = DEFAULTS, days: DataFrame | None = None) -> DataFrame:
     """The active counters, in kWh, at both midnights of every meter-day with a reading.
 
-    If ``counted`` is given, only readings that meet it create a row; all of them may serve as snapshots.
+    If the meter-``days`` are given, ``readings`` need only hold those within the tolerance of their midnights.
     """
-    own = readings if counted is None else readings.where(counted)
-    days = active_periods(own, periods.bucket_day("time", settings.zone))
+    if days is None:
+        days = active_periods(readings, periods.bucket_day("time", settings.zone))
     return days.join(day_snapshots(readings, settings), list(BUCKET_KEY), "left").select(
         *BUCKET_KEY,
         *(

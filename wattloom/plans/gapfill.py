@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions import periods
 from wattloom.functions.days import Days
 from wattloom.operators import gapfill, worksheet
 from wattloom.plans.rollup import roll_up_days
-from wattloom.session import checkpoint
+from wattloom.session import checkpoint, stage
 from wattloom.settings import DEFAULTS, Settings
+from wattloom.sources import folders
 from wattloom.sources.mart import HOURLY, Mart, RowCounts
 from wattloom.sources.worksheet import read_worksheet, write_worksheet
 
@@ -22,40 +24,55 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Fill:
-    """The hours, days and months written, by table, and the estimated hourly rows."""
+    """The hours, days and months written, by table; the estimated hourly rows; and the requests with a template."""
 
     written: RowCounts
     estimates: DataFrame
+    usable: DataFrame
 
 
-def _hours_needed(requests: DataFrame, mart: Mart, settings: Settings) -> DataFrame:
-    """The stored hours of just those days that a request fills or uses as its habit day."""
-    named = F.explode(F.coalesce(F.array_append("days", F.col("habit_day")), F.array("habit_day")))
-    return mart.read(HOURLY, Days.listed_in(requests, named, settings.zone))
+def _usable_and_their_hours(requests: DataFrame, mart: Mart, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The requests that have days and a template, and the stored hours of just the days that those need.
+
+    People type dates freely, so only the days that the mart holds become part of a plan.
+    """
+    stored = mart.stored_days(HOURLY, settings.zone)
+    habit_days = stored.named_in(requests, F.col("habit_day"))
+    templates = gapfill.templates(requests, gapfill.habit_hours(mart.read(HOURLY, habit_days), settings))
+    usable = stage(templates.where(F.size("days") > 0).select(requests.columns).distinct())
+    return usable, mart.read(HOURLY, habit_days | stored.named_in(usable, F.explode("days")))
 
 
 def preview_fill(requests: DataFrame, mart: Mart, settings: Settings = DEFAULTS) -> DataFrame:
     """The dry run of :func:`fill_gaps`: what each request would fill, skip and leave over. Nothing is written."""
-    return gapfill.summarise_requests(requests, _hours_needed(requests, mart, settings), settings)
+    _, hourly = _usable_and_their_hours(requests, mart, settings)
+    return gapfill.summarise_requests(requests, hourly, settings)
+
+
+def store_estimates(requests: DataFrame, mart: Mart, settings: Settings = DEFAULTS) -> Fill:
+    """Upsert the estimates for a table of requests into the hourly table, and leave days and months as they are."""
+    usable, hourly = _usable_and_their_hours(requests, mart, settings)
+    estimates = stage(gapfill.estimated_hours(gapfill.allocate(usable, hourly, settings), hourly))
+    filled_days = Days.of_buckets(estimates, settings.zone)
+    return Fill({HOURLY.name: mart.upsert(HOURLY, estimates, filled_days) if filled_days else 0}, estimates, usable)
 
 
 def fill_gaps(requests: DataFrame, mart: Mart, settings: Settings = DEFAULTS) -> Fill:
-    """Upsert estimates for a table of requests, then recompute the days and months that they touch.
+    """Upsert estimates for a table of requests, then recompute the meter-days and meter-months that they name.
 
     ``requests`` come from :func:`wattloom.operators.gapfill.parse_requests` or from a worksheet. No watermark moves.
     An estimate stays until the rollup job recomputes an hour in which its meter has readings.
 
     Running the same requests again fills nothing more, unless one of them added hours to another's habit day.
     """
-    hourly = _hours_needed(requests, mart, settings)
-    estimates = checkpoint(gapfill.estimated_hours(gapfill.allocate(requests, hourly, settings), hourly))
-    filled_days = Days.of_buckets(estimates, settings.zone)
-    hours_written = mart.upsert(HOURLY, estimates, filled_days) if filled_days else 0
-    # All requested days are rolled up: after a run that stopped here, a second one finds nothing left to fill.
-    requested_days = Days.listed_in(requests, F.explode("days"), settings.zone)
-    written = {HOURLY.name: hours_written, **roll_up_days(mart, requested_days, settings)}
-    log.info("gap fill wrote %s", written)
-    return Fill(written, estimates)
+    fill = store_estimates(requests, mart, settings)
+    # Days that needed no estimate are rolled up too: after a run that stopped here, the next finds nothing to fill.
+    requested = fill.usable.select("meter_id", F.explode("days").alias("day"))
+    days = mart.stored_days(HOURLY, settings.zone).named_in(requested, F.col("day"))
+    changed = requested.withColumn("bucket_start", periods.midnight("day", settings.zone))
+    fill = replace(fill, written=fill.written | roll_up_days(mart, days, settings, changed))
+    log.info("gap fill wrote %s", fill.written)
+    return fill
 
 
 def export_worksheet(hourly: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,8 +83,12 @@ def export_worksheet(hourly: DataFrame, folder: str, settings: Settings = DEFAUL
 
 
 def import_worksheet(spark: SparkSession, path: str, habit_day: date, quarantine: str | None) -> DataFrame:
-    """The amounts entered in a completed worksheet. Invalid rows are added to the ``quarantine`` table, if given."""
+    """The amounts entered in a completed worksheet.
+
+    Invalid rows go to the ``quarantine`` table, if given, where they replace those of an earlier import of this path.
+    """
     rows = read_worksheet(spark, path)
     if quarantine:
-        worksheet.invalid_rows(rows).write.mode("append").parquet(quarantine)
+        invalid = worksheet.invalid_rows(rows).withColumn("worksheet", folders.folder_name(F.lit(path)))
+        folders.overwrite_partitions(invalid, quarantine, "worksheet")
     return worksheet.entered_amounts(rows, habit_day)

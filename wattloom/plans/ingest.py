@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.operators import ingest
+from wattloom.sources import folders
 
 log = logging.getLogger(__name__)
 
@@ -22,23 +23,28 @@ class IngestReport:
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of logger export files, each with its ``file_name``."""
-    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("raw_line"))
+    """The lines of logger export files, each with its ``file_name`` and ``file_path``."""
+    return spark.read.text(path).select("_metadata.file_name", "_metadata.file_path", F.col("value").alias("raw_line"))
 
 
-def _append(rows: DataFrame, path: str) -> int:
+def _store_by_file(rows: DataFrame, path: str) -> int:
     seen = Observation()
-    rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    origin = F.col("file_path" if "file_path" in rows.columns else "file_name")
+    by_file = rows.withColumn("export", folders.folder_name(origin)).observe(seen, F.count(F.lit(1)).alias("rows"))
+    folders.overwrite_partitions(by_file, path, "export")
+    folders.declare_schema(rows.sparkSession, path, rows.schema)
     return seen.get["rows"]
 
 
 def ingest_lines(lines: DataFrame, readings_path: str, quarantine_path: str) -> IngestReport:
-    """Append valid lines to a readings table, typed, and the others to a quarantine table with a reason.
+    """Store valid lines in a readings table, typed, and the others in a quarantine table with a reason.
 
-    ``lines`` has the text in ``raw_line``; its other columns are kept in both tables.
+    ``lines`` has the text in ``raw_line`` and its origin in ``file_path`` or else ``file_name``; its other columns are
+    kept in both tables. Each file has a partition of its own. So loading it again replaces its rows, while repeated
+    lines within it all stay.
     """
     checked = ingest.check_lines(lines)
-    rejected = _append(ingest.rejected_lines(checked), quarantine_path)
-    report = IngestReport(_append(ingest.accepted_readings(checked), readings_path), rejected)
+    rejected = _store_by_file(ingest.rejected_lines(checked), quarantine_path)
+    report = IngestReport(_store_by_file(ingest.accepted_readings(checked), readings_path), rejected)
     log.info("ingested %s", report)
     return report

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import clock, periods
-from wattloom.functions.days import Days
+from wattloom.functions.days import Days, Hours
 from wattloom.functions.energy import or_zero
 from wattloom.operators import rollups, snapshots
 from wattloom.operators.joins import prefilter
@@ -40,6 +40,7 @@ class AffectedHours:
     """The meter-hours that some new readings lie in or may give a snapshot to.
 
     Attributes:
+        keys: Their ``bucket_start`` and ``meter_id``.
         days: The days on which they fall.
         ranges: For each such day, the time from its first affected hour to the end of its last.
     """
@@ -47,23 +48,25 @@ class AffectedHours:
     def __init__(self, readings: DataFrame, settings: Settings) -> None:
         self._settings = settings
         hours = snapshots.hours_in_reach(readings.select("meter_id", "time"), settings)
-        self._keys = checkpoint(hours.select(*BUCKET_KEY).distinct())
+        self.keys = checkpoint(hours.select(*BUCKET_KEY).distinct())
         start = F.unix_micros("bucket_start")
-        by_day = self._keys.groupBy(periods.local_date("bucket_start", settings.zone).alias("day"))
+        by_day = self.keys.groupBy(periods.local_date("bucket_start", settings.zone).alias("day"))
         extents = by_day.agg(F.min(start), F.max(start), F.count("*").alias("hours")).collect()
         self._count = sum(extent.hours for extent in extents)
         self.days = Days.of([extent.day for extent in extents], settings.zone)
         self.ranges = [(clock.from_micros(first), clock.from_micros(last) + HOUR) for _, first, last, _ in extents]
 
-    def select(self, hourly: DataFrame) -> DataFrame:
-        """The hourly rows that are affected."""
-        return hourly.join(self._keys, list(BUCKET_KEY), "left_semi")
+    def select(self, buckets: DataFrame) -> DataFrame:
+        """Exactly the hourly or five-minute rows that lie in an affected hour."""
+        hours = self.keys.withColumnRenamed("bucket_start", "hour")
+        with_hour = buckets.withColumn("hour", periods.bucket_hour("bucket_start", self._settings.zone))
+        return with_hour.join(hours, ["hour", "meter_id"], "left_semi").drop("hour")
 
     def narrow(self, readings: DataFrame, hours_around: int = 0) -> DataFrame:
-        """At least the readings in or within some hours of an affected hour; few more, if that can be had cheaply."""
+        """At least the readings in or within some hours of an affected hour, to save work before :meth:`select`."""
         reach = hours_around * HOUR
         first, last = periods.shift("bucket_start", -reach), periods.shift("bucket_start", reach)
-        nearby = periods.once_per_mark(self._keys, "hour", first, last, HOUR)
+        nearby = periods.once_per_mark(self.keys, "hour", first, last, HOUR)
         hours = readings.withColumn("hour", periods.bucket_hour("time", self._settings.zone))
         return prefilter(hours, nearby, ["meter_id", "hour"], self._count * (2 * hours_around + 1)).drop("hour")
 
@@ -84,13 +87,20 @@ def recompute_hours(
 
     five_minute = rollups.five_minute_rollup(affected.narrow(source.within(affected.ranges)), settings)
     nearby = affected.narrow(with_snapshot_margin(affected.ranges), hours_around=margin // HOUR + 1)
-    counted = days.covers("time") & (F.col("time") < periods.instant(cutoff))
+    whole_days = with_snapshot_margin(days.ranges())
+    reported = whole_days.where(F.col("time") < periods.instant(cutoff))
+    meter_days = snapshots.active_periods(reported, periods.bucket_day("time", settings.zone)).join(
+        affected.keys.withColumn("bucket_start", periods.bucket_day("bucket_start", settings.zone)),
+        list(BUCKET_KEY),
+        "left_semi",
+    )
+    hours = Hours.touched_by(affected.ranges, settings.zone)
     changes = [
-        Change(FIVE_MINUTE, closed(five_minute, FIVE_MINUTES), days),
-        Change(HOURLY, affected.select(closed(rollups.hourly_rollup(nearby, settings), HOUR)), days),
-        Change(DAY_COUNTERS, snapshots.day_counters(with_snapshot_margin(days.ranges()), settings, counted), days),
+        Change(FIVE_MINUTE, affected.select(closed(five_minute, FIVE_MINUTES)), hours),
+        Change(HOURLY, affected.select(closed(rollups.hourly_rollup(nearby, settings), HOUR)), hours),
+        Change(DAY_COUNTERS, snapshots.day_counters(whole_days, settings, meter_days), days),
     ]
-    return mart.upsert_all(changes) | roll_up_days(mart, days, settings)
+    return mart.upsert_all(changes) | roll_up_days(mart, days, settings, affected.keys)
 
 
 def repair_late_readings(source: ReadingSource, mart: Mart, late: DataFrame, settings: Settings = DEFAULTS) -> Repair:

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import clock, periods
-from wattloom.functions.days import Days
+from wattloom.functions.days import Days, Hours
 from wattloom.functions.energy import or_zero
 from wattloom.operators import rollups, snapshots
-from wattloom.settings import DEFAULTS, FIVE_MINUTES, HOUR, MICROSECOND, Settings
+from wattloom.schemas import BUCKET_KEY
+from wattloom.settings import DAY, DEFAULTS, FIVE_MINUTES, HOUR, MICROSECOND, Settings
 from wattloom.sources.mart import (
     AGGREGATE_TABLES,
     DAILY,
@@ -82,29 +83,61 @@ def closed_buckets(pending: PendingRange, settings: Settings = DEFAULTS) -> list
 
     five_minute = rollups.five_minute_rollup(pending.readings.where(in_closed_bucket("time", FIVE_MINUTES)), settings)
     hourly = rollups.hourly_rollup(pending.readings, settings).where(in_closed_bucket("bucket_start", HOUR))
-    days = Days.overlapping(pending.start, pending.cutoff, settings.zone)
-    return [Change(FIVE_MINUTE, five_minute, days), Change(HOURLY, hourly, days)]
+    hours = Hours.touched_by([(pending.start, pending.cutoff)], settings.zone)
+    return [Change(FIVE_MINUTE, five_minute, hours), Change(HOURLY, hourly, hours)]
 
 
-def midnight_counters(source: ReadingSource, pending: PendingRange, settings: Settings = DEFAULTS) -> Change:
-    """The counters of every day that a reading in the pending range lies in or may close."""
-    first_fetched = pending.start - settings.tolerance
-    days = Days.overlapping(first_fetched - MICROSECOND, pending.cutoff, settings.zone)
-    [(first_midnight, _)] = days.ranges()
-    readings = source.between(first_midnight - settings.tolerance, first_fetched).unionByName(pending.readings)
-    counted = days.covers("time") & (F.col("time") < periods.instant(pending.cutoff))
-    return Change(DAY_COUNTERS, snapshots.day_counters(readings, settings, counted), days)
+def midnight_counters(
+    source: ReadingSource, mart: Mart, pending: PendingRange, settings: Settings = DEFAULTS
+) -> Change:
+    """The counters of every day that a reading in the pending range lies in or may close.
+
+    The stored rows say which meters reported earlier on those days, so of that time only the midnights are read again.
+    """
+    zone, margin = settings.zone, settings.tolerance
+    first_fetched = pending.start - margin
+    days = Days.overlapping(first_fetched - MICROSECOND, pending.cutoff, zone)
+    [(first_day, _)] = days.spans
+    midnights = (clock.midnight(day, zone) for day in (first_day, first_day + DAY))
+    margins = [(moment - margin, min(moment + margin + MICROSECOND, first_fetched)) for moment in midnights]
+    readings = source.within([(start, end) for start, end in margins if start < end]).unionByName(pending.readings)
+
+    reported = pending.readings.where(F.col("time") < periods.instant(pending.cutoff))
+    stored = mart.read(DAY_COUNTERS, days).select(*BUCKET_KEY)
+    meter_days = stored.union(reported.select(periods.bucket_day("time", zone), "meter_id")).distinct()
+    return Change(DAY_COUNTERS, snapshots.day_counters(readings, settings, meter_days), days)
+
+
+def store_pending(source: ReadingSource, mart: Mart, pending: PendingRange, settings: Settings = DEFAULTS) -> RowCounts:
+    """Upsert the three tables that are made from readings: five-minute buckets, hours and midnight counters."""
+    return mart.upsert_all([*closed_buckets(pending, settings), midnight_counters(source, mart, pending, settings)])
+
+
+def _in_periods_of(rows: DataFrame, changed: DataFrame | None, period: Column) -> DataFrame:
+    """The ``rows`` that share meter and ``period`` with a ``changed`` row, or all if there is no such table."""
+    if changed is None:
+        return rows
+    wanted = changed.select("meter_id", period.alias("period")).distinct()
+    return rows.withColumn("period", period).join(wanted, ["meter_id", "period"], "left_semi").drop("period")
 
 
-def roll_up_days(mart: Mart, days: Days, settings: Settings = DEFAULTS) -> RowCounts:
-    """Recompute some days from the stored hours, estimates included, and then their months from the stored days."""
-    if not days:
-        return {DAILY.name: 0, MONTHLY.name: 0}
-    daily = rollups.daily_rollup(mart.read(HOURLY, days), mart.read(FIVE_MINUTE, days), settings)
-    days_written = mart.upsert(DAILY, daily, days)
-    months = days.whole_months()
-    months_written = mart.upsert(MONTHLY, rollups.monthly_rollup(mart.read(DAILY, months), settings), months)
-    return {DAILY.name: days_written, MONTHLY.name: months_written}
+def roll_up_days(
+    mart: Mart, days: Days, settings: Settings = DEFAULTS, changed: DataFrame | None = None, months: Days | None = None
+) -> RowCounts:
+    """Recompute some days from the stored hours, estimates included, and then their months from the stored days.
+
+    Given ``changed`` (``meter_id``, ``bucket_start``), only the meter-days and meter-months of those rows are
+    recomputed. ``months`` names days whose months are recomputed as well.
+    """
+    written = {DAILY.name: 0, MONTHLY.name: 0}
+    if days:
+        day = periods.bucket_day("bucket_start", settings.zone)
+        hourly, five_minute = (_in_periods_of(mart.read(table, days), changed, day) for table in (HOURLY, FIVE_MINUTE))
+        written[DAILY.name] = mart.upsert(DAILY, rollups.daily_rollup(hourly, five_minute, settings), days)
+    if months := (days | (months or days)).whole_months():
+        daily = _in_periods_of(mart.read(DAILY, months), changed, periods.bucket_month("bucket_start", settings.zone))
+        written[MONTHLY.name] = mart.upsert(MONTHLY, rollups.monthly_rollup(daily, settings), months)
+    return written
 
 
 def roll_up_range(mart: Mart, start: datetime, end: datetime, settings: Settings = DEFAULTS) -> RowCounts:
@@ -121,20 +154,28 @@ def refresh_rollups(
 ) -> RowCounts:
     """Bring the aggregate tables from the watermark up to ``as_of`` minus the lag, creating the mart if need be.
 
-    The watermark moves last, so a run that stops anywhere can be started again. Returns the rows written per table.
+    The watermark moves last, so a run that stops can be started again. Returns the rows written per table.
     """
     mart.create_tables()
     pending = pending_range(source, mart, as_of or clock.now(), settings)
     if pending is None:
         log.info("%s is up to date", settings.rollup_job)
         return {table.name: 0 for table in AGGREGATE_TABLES}
-    written = mart.upsert_all([*closed_buckets(pending, settings), midnight_counters(source, pending, settings)])
+    written = store_pending(source, mart, pending, settings)
     written |= roll_up_days(mart, Days.overlapping(pending.start, pending.cutoff, settings.zone), settings)
     mart.set_watermark(settings.rollup_job, pending.cutoff)
     log.info("%s covered %s to %s and wrote %s", settings.rollup_job, pending.start, pending.cutoff, written)
     return written
 
 
+def catch_up_rollups(source: ReadingSource, mart: Mart, settings: Settings = DEFAULTS) -> RowCounts:
+    """:func:`refresh_rollups` with the latest reading as its clock. Without readings nothing is pending."""
+    if latest := source.latest():
+        return refresh_rollups(source, mart, latest, settings)
+    mart.create_tables()
+    return {table.name: 0 for table in AGGREGATE_TABLES}
+
+
 def backlog(
     source: ReadingSource, watermark: datetime | None, as_of: datetime | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from wattloom.functions import clock, periods
 from wattloom.functions.days import Days
 from wattloom.operators.runtime import runtime_rows
-from wattloom.plans.rollup import first_watermark
 from wattloom.settings import DAY, DEFAULTS, Settings
 from wattloom.sources.mart import SESSIONS, Mart
 from wattloom.sources.readings import ReadingSource
@@ -43,8 +42,14 @@ class RuntimeReport:
 
 
 def _closed_days(source: ReadingSource, since: datetime | None, as_of: datetime | None, settings: Settings) -> Days:
+    """The days from ``since``, or from the earliest reading, that have ended.
+
+    There are none for a source without any reading: more likely it is the wrong one than that all machines stood still.
+    """
+    if source.is_empty():
+        return Days(settings.zone, ())
     as_of = clock.as_utc(as_of or clock.now())
-    first = clock.local_date(since or first_watermark(source, as_of, settings), settings.zone)
+    first = clock.local_date(since or source.earliest(), settings.zone)
     open_day = clock.local_date(as_of - settings.lag, settings.zone)
     return Days.between(first, open_day - DAY, settings.zone)
 

@@ -11,15 +11,16 @@ from wattloom import schemas
 from wattloom.functions import periods
 from wattloom.functions.energy import or_zero
 from wattloom.operators import gapfill, rollups, worksheet
+from wattloom.operators.gapfill_in_order import allocate_in_order
 from wattloom.plans.gapfill import export_worksheet, fill_gaps
 from wattloom.queries import sql
 from wattloom.queries.rollups import daily_sql
-from wattloom.queries.trial import trial_mart
+from wattloom.queries.trial import rolled_up_mart, trial_mart
 from wattloom.schemas import BUCKET_KEY, means_of
 from wattloom.session import scratch_folder
 from wattloom.settings import DEFAULTS
 from wattloom.sources.datasets import read_table
-from wattloom.sources.mart import DAILY, HOURLY, MONTHLY
+from wattloom.sources.mart import DAILY, HOURLY
 
 # The worksheet has no column for the habit day, so the caller chooses one: here an ordinary Tuesday.
 WORKSHEET_HABIT_DAY = date(2023, 10, 17)
@@ -42,7 +43,7 @@ def gap_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_fill_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours filled if requests are applied one after another, later ones building on earlier estimates."""
-    allocation = gapfill.allocate_in_order(_requests(spark, data_dir), read_table(spark, data_dir, "hourly_history"))
+    allocation = allocate_in_order(_requests(spark, data_dir), read_table(spark, data_dir, "hourly_history"))
     return allocation.select(*BUCKET_KEY, "request_id", F.col("kwh").alias("impep_delta"))
 
 
@@ -55,9 +56,7 @@ def gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_fill_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fill job on a mart that already has days and months, and return its whole daily table."""
-    mart = trial_mart(spark, data_dir, "hourly_history")
-    mart.replace(DAILY, rollups.daily_rollup(mart.read(HOURLY)))
-    mart.replace(MONTHLY, rollups.monthly_rollup(mart.read(DAILY)))
+    mart = rolled_up_mart(spark, data_dir)
     fill_gaps(_requests(spark, data_dir), mart)
     return mart.read(DAILY)
 
@@ -101,7 +100,7 @@ def worksheet_gap_fill(spark: SparkSession, data_dir: str, habit_day: date = WOR
             F.col("total_kwh").alias("requested_kwh"),
             or_zero("count").cast("int").alias("hours_filled"),
             or_zero("before").alias("lwbp_kwh_before"),
-            or_zero("after").alias("lwbp_kwh_after"),
+            or_zero(F.coalesce("after", "before")).alias("lwbp_kwh_after"),
         )
     )
 
@@ -200,9 +199,11 @@ HABIT_DAYS_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY meter_id, weekday ORDER BY template_hours DESC, habit_day DESC) = 1"""
 
 HABIT_PROFILES_SQL = f"""
+    WITH {_ALLOCATION_STEPS}
     SELECT request_id, r.meter_id, habit_day, {sql.hour_of("bucket_start")} AS hour, impep_delta AS habit_kwh,
-        habit_kwh / sum(habit_kwh) OVER (PARTITION BY request_id) AS share
-    FROM fill_requests r JOIN hourly_history h ON h.meter_id = r.meter_id AND {sql.date_of("bucket_start")} = habit_day
+        habit_kwh / sum(habit_kwh) OVER (PARTITION BY request_id) AS share,
+        CASE WHEN bad_date THEN 'bad_date' WHEN day_count = 0 THEN 'no_days' ELSE 'ok' END AS status
+    FROM requests r JOIN hourly_history h ON h.meter_id = r.meter_id AND {sql.date_of("bucket_start")} = habit_day
     WHERE {_IN_TEMPLATE} AND hour >= coalesce(from_hour, 0) AND hour < coalesce(until_hour, 24)"""
 
 HABIT_BACKTEST_SQL = f"""
@@ -231,7 +232,9 @@ WORKSHEET_AMOUNTS_SQL = f"""
 WORKSHEET_FILL_SQL = f"""
     WITH stored AS (
         SELECT *, {sql.date_of("bucket_start")} AS day, {sql.hour_of("bucket_start")} AS hour FROM hourly_history)
-    SELECT *, lwbp_kwh_before + CASE WHEN hours_filled > 0 THEN requested_kwh ELSE 0 END AS lwbp_kwh_after FROM (
+    SELECT *, lwbp_kwh_before + CASE WHEN hours_filled > 0 THEN round(requested_kwh + 1e-9, 4) ELSE 0 END
+        AS lwbp_kwh_after
+    FROM (
         SELECT meter_id, fill_day, total_kwh AS requested_kwh,
             (SELECT CAST(count(*) AS INTEGER) FROM (
                 SELECT hour FROM stored s WHERE s.meter_id = w.meter_id AND day = habit_day AND {_IN_TEMPLATE}

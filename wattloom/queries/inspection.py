@@ -63,7 +63,9 @@ NEWEST_BUCKET_LABELS_SQL = f"""{BUCKET_LABELS_SQL}
 
 ID_ALIASES_SQL = """
     SELECT meter_id,
-        first(meter_id) OVER (PARTITION BY lower(trim(meter_id, ' ')) ORDER BY count(*) DESC, meter_id) AS main_id,
+        first(meter_id) OVER (
+            PARTITION BY translate(trim(meter_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            ORDER BY count(*) DESC, meter_id) AS main_id,
         count(*) AS reading_count, min(time) AS first_time, max(time) AS last_time
     FROM meter_readings GROUP BY meter_id QUALIFY main_id <> meter_id"""
 

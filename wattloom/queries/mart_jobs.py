@@ -51,15 +51,16 @@ def _totals(mart: Mart, table: Table) -> DataFrame:
 def backfill_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a mart from nothing, with the clock at the latest reading, and return totals of each stored table."""
     source, mart = reading_source(spark, data_dir), trial_mart(spark, data_dir)
-    rollup.refresh_rollups(source, mart, source.latest())
+    rollup.catch_up_rollups(source, mart)
     totals = reduce(DataFrame.unionByName, (_totals(mart, table) for table in AGGREGATE_TABLES))
-    return totals.withColumn("watermark", periods.instant(mart.watermark(DEFAULTS.rollup_job)))
+    watermark = mart.watermark(DEFAULTS.rollup_job)
+    return totals.withColumn("watermark", periods.instant(watermark) if watermark else F.lit(None).cast("timestamp"))
 
 
 def refresh_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume an existing mart from its watermark, with the clock at the latest reading; return its hourly table."""
     source, mart = reading_source(spark, data_dir), trial_mart(spark, data_dir, "hourly_history", "etl_state")
-    rollup.refresh_rollups(source, mart, source.latest())
+    rollup.catch_up_rollups(source, mart)
     return mart.read(HOURLY)
 
 

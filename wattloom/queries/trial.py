@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
+from urllib.parse import urlparse
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
 from wattloom.functions import clock
-from wattloom.session import scratch_folder
+from wattloom.plans.rollup import roll_up_days
+from wattloom.session import run_together, scratch_folder
 from wattloom.settings import DEFAULTS, HOUR
 from wattloom.sources.datasets import read_table
+from wattloom.sources.jdbc import Database
 from wattloom.sources.mart import DAILY, HOURLY, JOB_STATE, SESSIONS
 from wattloom.sources.parquet_mart import ParquetMart
 from wattloom.sources.readings import FrameSource, ReadingSource
@@ -32,11 +36,27 @@ def reading_source(spark: SparkSession, data_dir: str) -> FrameSource:
 def trial_mart(spark: SparkSession, data_dir: str, *exports: str) -> ParquetMart:
     """A new mart in the shared folder, restored from the named exports."""
     mart = ParquetMart(spark, scratch_folder(spark, "mart"))
-    for name in exports:
-        mart.replace(EXPORTED_FROM[name], read_table(spark, data_dir, name))
+    restores = [partial(mart.replace, EXPORTED_FROM[name], read_table(spark, data_dir, name)) for name in exports]
+    run_together(spark, restores)
     return mart
 
 
+def rolled_up_mart(spark: SparkSession, data_dir: str) -> ParquetMart:
+    """A new mart with the exported hours, and the days and months that they add up to."""
+    mart = trial_mart(spark, data_dir, "hourly_history")
+    roll_up_days(mart, mart.stored_days(HOURLY, DEFAULTS.zone))
+    return mart
+
+
+def trial_database(spark: SparkSession, schema: str | None = None) -> Database:
+    """A new embedded Derby database. Only the process that opened it can see it, so the session must be local."""
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("an embedded database is invisible to executors; name a database server instead")
+    folder = urlparse(scratch_folder(spark, "derby")).path
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}.log")
+    return Database(spark, f"jdbc:derby:{folder};create=true", schema=schema)
+
+
 def after_all_readings(source: ReadingSource) -> datetime:
     """A clock by which every bucket with a reading has closed."""
     return (source.latest() or clock.now()) + 2 * HOUR

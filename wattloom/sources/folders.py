@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from contextlib import closing
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,6 +64,11 @@ def read_partitions(
     return read_folders(spark, schema, [f"{folder}/{column}={value}" for value in values])
 
 
+def folder_name(text: Column) -> Column:
+    """A partition value that stands for a text of any length, and that is never taken for a number."""
+    return F.concat(F.lit("md5-"), F.md5(text))
+
+
 def overwrite_partitions(rows: DataFrame, folder: str, *columns: str) -> None:
     """Replace the partitions for which there are ``rows``, and no others.
 

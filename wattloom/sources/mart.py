@@ -1,8 +1,11 @@
 """The seven tables of the mart, and what the jobs need from whatever stores them.
 
 Writes to different tables are not atomic together. The jobs make up for that: every write can be repeated without
-harm and the watermark goes last, so a run that stopped anywhere is simply started again. Each table has one writer at
-a time.
+harm and the watermark goes last, so a run that stopped between or during writes is started again. Each table has one
+writer at a time.
+
+Plain Parquet leaves one gap. Spark swaps a finished partition in by deleting the old folder and renaming the new one,
+and a crash of the application between the two loses that partition. A rerun restores only what it recomputes.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ class Table:
     """A mart table.
 
     Attributes:
-        partition: What its files are grouped by: the local ``day`` or ``month`` of ``bucket_start``, or a column.
+        partition: The least that a write replaces: a local ``hour``, ``day`` or ``month``, or a value of that column.
         defaults: What existing rows get, other than null, when a column is added to an older table.
     """
 
@@ -38,10 +41,10 @@ class Table:
     defaults: Mapping[str, int] = field(default_factory=dict)
 
 
-FIVE_MINUTE = Table("meter_agg_5min", schemas.BUCKETS, "day")
-HOURLY = Table("meter_agg_1h", schemas.BUCKETS, "day")
-DAILY = Table("meter_agg_daily", schemas.DAYS, "month", defaults={"counter_reset_count": 0})
-DAY_COUNTERS = Table("meter_counter_daily", schemas.DAY_COUNTERS, "month")
+FIVE_MINUTE = Table("meter_agg_5min", schemas.BUCKETS, "hour")
+HOURLY = Table("meter_agg_1h", schemas.BUCKETS, "hour")
+DAILY = Table("meter_agg_daily", schemas.DAYS, "day", defaults={"counter_reset_count": 0})
+DAY_COUNTERS = Table("meter_counter_daily", schemas.DAY_COUNTERS, "day")
 MONTHLY = Table("meter_agg_monthly", schemas.MONTHS, "month")
 SESSIONS = Table("meter_runtime_session", schemas.SESSIONS, "day", (*schemas.BUCKET_KEY, "device_type", "session_no"))
 JOB_STATE = Table("etl_state", schemas.JOB_STATE, "job_name", ("job_name",))
@@ -49,6 +52,9 @@ JOB_STATE = Table("etl_state", schemas.JOB_STATE, "job_name", ("job_name",))
 AGGREGATE_TABLES = (FIVE_MINUTE, HOURLY, DAILY, DAY_COUNTERS, MONTHLY)
 TABLES = (*AGGREGATE_TABLES, SESSIONS, JOB_STATE)
 
+# Hourly rows as they were before their energy was withdrawn. The job that does so creates this table.
+VOIDED_HOURS = Table("meter_agg_1h_voided", schemas.BUCKETS, "month")
+
 RowCounts = dict[str, int]
 
 
@@ -77,7 +83,7 @@ class Mart(ABC):
     """A store for the mart tables. Columns are always matched by name, and keys by their exact text."""
 
     @abstractmethod
-    def create_tables(self) -> None:
+    def create_tables(self, tables: Sequence[Table] = TABLES) -> None:
         """Create the tables that do not exist yet."""
 
     @abstractmethod
@@ -88,6 +94,10 @@ class Mart(ABC):
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """The rows of a table, or those on some days. Use them before the next write to that table."""
 
+    @abstractmethod
+    def stored_days(self, table: Table, zone: str) -> Days:
+        """At least the days on which a table has rows, found without fetching any."""
+
     @abstractmethod
     def upsert(self, table: Table, rows: DataFrame, days: Days) -> int:
         """Insert ``rows``, replacing in full any stored row with the same key, and return their number.

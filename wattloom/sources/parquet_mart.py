@@ -6,20 +6,35 @@ import math
 from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions import periods
 from wattloom.functions.days import Days
 from wattloom.session import run_together, shuffle_partitions
-from wattloom.settings import DEFAULTS
+from wattloom.settings import DEFAULTS, HOUR
 from wattloom.sources import folders
 from wattloom.sources.mart import JOB_STATE, TABLES, Change, Mart, RowCounts, Table, confined_to
 
+# The hour folder of a day that is not divided.
+_ALL_HOURS = "all"
 
-def _whole_partitions(table: Table, days: Days) -> Days:
-    return days.whole_months() if table.partition == "month" else days
+_Partition = tuple[str, ...]
+
+
+class _Layout(NamedTuple):
+    """The ``stored`` partitions that a write replaces, the days that they may hold, and those ``divided`` by hour."""
+
+    stored: list[_Partition]
+    reach: Days | None
+    divided: Days
+
+
+def _levels(table: Table) -> tuple[str, ...]:
+    """The partition columns of a table, outermost first."""
+    return ("day", "hour") if table.partition == "hour" else (table.partition,)
 
 
 def _key_without_time(table: Table) -> list[str]:
@@ -30,6 +45,9 @@ class ParquetMart(Mart):
     """One folder per table under ``location``, partitioned by the days or months of ``zone``.
 
     A change lists, reads and rewrites only the partitions that it touches, so its cost does not grow with history.
+
+    The five-minute and hourly tables have folders such as ``day=2026-08-04/hour=7``. A day that is first written as a
+    whole, as in a backfill, gets the one folder ``hour=all`` instead, which saves history from many small files.
     """
 
     def __init__(self, spark: SparkSession, location: str, zone: str = DEFAULTS.zone) -> None:
@@ -37,30 +55,34 @@ class ParquetMart(Mart):
         self.location = location.rstrip("/")
         self.zone = zone
 
-    def create_tables(self) -> None:
-        for table in TABLES:
+    def create_tables(self, tables: Sequence[Table] = TABLES) -> None:
+        for table in tables:
             if not folders.exists(self.spark, self.path(table)):
                 folders.declare_schema(self.spark, self.path(table), table.schema)
 
     def add_missing_columns(self, table: Table) -> list[str]:
-        if not self._partitions(table):
+        if not self._outer_values(table):
             return []
         stored = self.spark.read.option("mergeSchema", True).parquet(self.path(table)).columns
         missing = [name for name in table.schema.names if name not in stored]
         if missing:
-            self._write(table, self.read(table))
+            self.replace(table, self.read(table))
             folders.declare_schema(self.spark, self.path(table), table.schema)
         return missing
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         if days is None:
-            return self._read(table, [self.path(table)] if self._partitions(table) else [])
-        return self._read_partitions(table, self._partitions(table, days)).where(days.covers("bucket_start"))
+            return self._read(table, [self.path(table)] if self._outer_values(table) else [])
+        return self._read_partitions(table, self._layout(table, days).stored).where(days.covers("bucket_start"))
+
+    def stored_days(self, table: Table, zone: str) -> Days:
+        days = Days.of(map(date.fromisoformat, self._outer_values(table)), zone)
+        return days.whole_months() if table.partition == "month" else days
 
     def upsert(self, table: Table, rows: DataFrame, days: Days) -> int:
-        stored = self._partitions(table, days)
-        kept = self._read_partitions(table, stored).join(rows, list(table.key), "left_anti") if stored else None
-        count, _ = self._write(table, rows.select(*table.schema.names), kept, days)
+        layout = self._layout(table, days)
+        old = self._read_partitions(table, layout.stored) if layout.stored else None
+        count, _ = self._write(table, rows.select(*table.schema.names), old, days, layout)
         return count
 
     def upsert_all(self, changes: Sequence[Change]) -> RowCounts:
@@ -69,13 +91,13 @@ class ParquetMart(Mart):
         return {change.table.name: count for change, count in zip(changes, counts)}
 
     def replace(self, table: Table, rows: DataFrame, days: Days | None = None) -> int:
-        stored = self._partitions(table, days)
-        kept = None
-        if stored and days is not None and table.partition == "month":
-            kept = self._read_partitions(table, stored).where(~days.covers("bucket_start"))
-        count, written = self._write(table, rows, kept, days)
+        layout, kept = self._layout(table, days), None
+        if layout.stored and days is not None and (table.partition == "month" or days.partial_days()):
+            kept = self._read_partitions(table, layout.stored).where(~days.covers("bucket_start"))
+        count, written = self._write(table, rows, kept, days, layout)
         # A dynamic overwrite leaves alone the partitions for which it has no rows.
-        run_together(self.spark, [partial(self._empty_partition, table, value) for value in set(stored) - written])
+        emptied = set(layout.stored) - written
+        run_together(self.spark, [partial(self._empty_partition, table, values) for values in emptied])
         return count
 
     def set_watermark(self, job_name: str, processed_until: datetime) -> None:
@@ -87,69 +109,94 @@ class ParquetMart(Mart):
         folders.overwrite_partitions(state, self.path(JOB_STATE), JOB_STATE.partition)
 
     def clear_watermark(self, job_name: str) -> None:
-        if job_name in self._partitions(JOB_STATE):
-            self._empty_partition(JOB_STATE, job_name)
+        if job_name in self._outer_values(JOB_STATE):
+            self._empty_partition(JOB_STATE, (job_name,))
 
     def path(self, table: Table) -> str:
         """The folder of a table."""
         return f"{self.location}/{table.name}"
 
-    def _partition_path(self, table: Table, value: str) -> str:
-        return f"{self.path(table)}/{table.partition}={value}"
-
-    def _partitions(self, table: Table, days: Days | None = None) -> list[str]:
-        """The stored partitions, or those of them that hold any of ``days``."""
-        values = folders.partition_values(self.spark, self.path(table), table.partition)
-        if days is None:
-            return values
-        if days.zone != self.zone:
-            raise ValueError(f"this mart is partitioned by the days of {self.zone}, not of {days.zone}")
-        wanted = _whole_partitions(table, days)
-        return [value for value in values if date.fromisoformat(value) in wanted]
+    def _partition_path(self, table: Table, values: _Partition) -> str:
+        return "/".join([self.path(table), *(f"{level}={value}" for level, value in zip(_levels(table), values))])
+
+    def _outer_values(self, table: Table) -> list[str]:
+        return folders.partition_values(self.spark, self.path(table), _levels(table)[0])
+
+    def _layout(self, table: Table, days: Days | None) -> _Layout:
+        """The partitions that hold any of ``days``, or all of them."""
+        outer, reach, partial_days = self._outer_values(table), None, {}
+        if days is not None:
+            if days.zone != self.zone:
+                raise ValueError(f"this mart is partitioned by the days of {self.zone}, not of {days.zone}")
+            reach = days.whole_months() if table.partition == "month" else Days(days.zone, days.spans)
+            outer, partial_days = [value for value in outer if date.fromisoformat(value) in reach], days.partial_days()
+        if table.partition != "hour":
+            return _Layout([(value,) for value in outer], reach, Days(self.zone, ()))
+
+        stored, divided = [], set(partial_days)
+        for value in outer:
+            day = date.fromisoformat(value)
+            for hour in folders.partition_values(self.spark, self._partition_path(table, (value,)), "hour"):
+                (divided.discard if hour == _ALL_HOURS else divided.add)(day)
+                if hour == _ALL_HOURS or day not in partial_days or int(hour) in partial_days[day]:
+                    stored.append((value, hour))
+        return _Layout(stored, reach, Days.of(divided, self.zone))
 
     def _read(self, table: Table, paths: list[str]) -> DataFrame:
-        rows = folders.read_folders(self.spark, table.schema, paths)
-        rows = rows.select(*table.schema.names) if table.partition in table.schema.names else rows.drop(table.partition)
+        rows = folders.read_folders(self.spark, table.schema, paths).select(*table.schema.names)
         return rows.fillna(dict(table.defaults)) if table.defaults else rows
 
-    def _read_partitions(self, table: Table, values: list[str]) -> DataFrame:
-        return self._read(table, [self._partition_path(table, value) for value in values])
+    def _read_partitions(self, table: Table, partitions: list[_Partition]) -> DataFrame:
+        return self._read(table, [self._partition_path(table, values) for values in partitions])
 
-    def _partition_of(self, table: Table) -> Column:
+    def _partition_columns(self, table: Table, layout: _Layout) -> dict[str, Column]:
         if table.partition in table.schema.names:
-            return F.col(table.partition)
+            return {}
         day = periods.local_date("bucket_start", self.zone)
-        return F.trunc(day, "month") if table.partition == "month" else day
+        if table.partition != "hour":
+            return {table.partition: F.trunc(day, "month") if table.partition == "month" else day}
+        hour = periods.local_hour("bucket_start", self.zone).cast("string")
+        return {"day": day, "hour": F.when(layout.divided.covers("bucket_start"), hour).otherwise(_ALL_HOURS)}
 
-    def _lay_out(self, table: Table, rows: DataFrame, days: Days | None) -> DataFrame:
+    def _lay_out(self, table: Table, rows: DataFrame, days: Days | None, layout: _Layout) -> DataFrame:
         """Bring the rows of each partition together, so that it gets few files, but keep all tasks busy.
 
-        The fewer the days, the more parts each is cut into. Rebalancing then merges small parts and splits large ones.
+        The fewer the partitions, the more parts each is cut into. Rebalancing then merges small parts.
         """
-        parts = math.ceil(2 * shuffle_partitions(self.spark) / len(days)) if days else 1
+        day_parts = math.ceil(2 * shuffle_partitions(self.spark) / len(days)) if days else 1
+        parts = F.lit(day_parts)
+        if days and layout.divided:
+            hours_per_day = sum((end - start) / HOUR for start, end in days.ranges()) / len(days)
+            parts = F.when(layout.divided.covers("bucket_start"), math.ceil(day_parts / hours_per_day)).otherwise(parts)
         part = F.pmod(F.xxhash64(*_key_without_time(table)), parts)
-        partitioned = rows.withColumns({table.partition: self._partition_of(table), "part": part})
-        return partitioned.hint("rebalance", table.partition, "part").drop("part")
+        partitioned = rows.withColumns(self._partition_columns(table, layout) | {"part": part})
+        return partitioned.hint("rebalance", *_levels(table), "part")
 
     def _write(
-        self, table: Table, rows: DataFrame, kept: DataFrame | None = None, days: Days | None = None
-    ) -> tuple[int, set[str]]:
-        """Store new ``rows`` together with ``kept`` ones. Returns how many were new, and the partitions written."""
+        self, table: Table, rows: DataFrame, old: DataFrame | None, days: Days | None, layout: _Layout
+    ) -> tuple[int, set[_Partition]]:
+        """Store ``rows`` and the ``old`` rows with other keys. Returns how many were new, and the partitions written.
+
+        Old and new meet in the one shuffle that the files need anyway, so ``rows`` are computed only once.
+        """
+        levels, in_file_order = _levels(table), ("part", *_key_without_time(table), table.key[0])
         merged = confined_to(rows, days).withColumn("is_new", F.lit(True))
-        if kept is not None:
-            # Kept rows stray only if the mart was built in another zone, and would then overwrite unread partitions.
-            kept = confined_to(kept, _whole_partitions(table, days))
-            merged = merged.unionByName(kept.withColumn("is_new", F.lit(False)))
-        seen = Observation()
-        observed = self._lay_out(table, merged, days).observe(
-            seen, F.count_if("is_new").alias("rows"), F.collect_set(table.partition).alias("partitions")
-        )
+        if old is not None:
+            # Old rows stray only if the mart was built in another zone, and would then overwrite unread partitions.
+            merged = merged.unionByName(confined_to(old, layout.reach).withColumn("is_new", F.lit(False)))
+        merged = self._lay_out(table, merged, days, layout)
         # In order of meter, files compress better and readers can skip to the meter they want.
-        by_meter = observed.sortWithinPartitions(table.partition, *_key_without_time(table), table.key[0])
-        folders.overwrite_partitions(by_meter.drop("is_new"), self.path(table), table.partition)
-        metrics = seen.get
-        return metrics["rows"], {str(value) for value in metrics["partitions"]}
+        if old is None:
+            merged = merged.sortWithinPartitions(*levels, *in_file_order)
+        else:
+            replaced = F.max("is_new").over(Window.partitionBy(*levels, *in_file_order))
+            merged = merged.withColumn("replaced", replaced).where("is_new OR NOT replaced")
+        seen = Observation()
+        partition = F.struct(*(F.col(level).cast("string") for level in levels))
+        observed = merged.observe(seen, F.count_if("is_new").alias("rows"), F.collect_set(partition).alias("written"))
+        folders.overwrite_partitions(observed.drop("is_new", "part", "replaced"), self.path(table), *levels)
+        return seen.get["rows"], set(map(tuple, seen.get["written"]))
 
-    def _empty_partition(self, table: Table, value: str) -> None:
+    def _empty_partition(self, table: Table, values: _Partition) -> None:
         nothing = self._read(table, []).drop(table.partition)
-        nothing.write.mode("overwrite").parquet(self._partition_path(table, value))
+        nothing.write.mode("overwrite").parquet(self._partition_path(table, values))

@@ -15,17 +15,6 @@ from wattloom.settings import DAY, DEFAULTS, MICROSECOND
 TimeRange = tuple[datetime, datetime]
 
 
-def merge_ranges(ranges: Sequence[TimeRange]) -> list[TimeRange]:
-    """The same instants as few ranges, which keeps the filter for a long history short."""
-    merged: list[TimeRange] = []
-    for start, end in sorted(ranges):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged
-
-
 class ReadingSource(ABC):
     """A table of raw readings."""
 
@@ -45,6 +34,10 @@ class ReadingSource(ABC):
         """Like :meth:`between`, for readings that will be scanned several times."""
         return self.between(start, end)
 
+    def is_empty(self) -> bool:
+        """Whether there is no reading at all."""
+        return self.all().isEmpty()
+
     def earliest(self) -> datetime | None:
         """Time of the first reading; None if there is none."""
         return clock.fetch_instant(self.all(), F.min("time"))
@@ -70,7 +63,7 @@ class FrameSource(ReadingSource):
         return self._readings
 
     def within(self, ranges: Sequence[TimeRange]) -> DataFrame:
-        ranges = merge_ranges(ranges)
+        ranges = clock.merge_ranges(ranges)
         instants = [(periods.instant(start), periods.instant(end)) for start, end in ranges]
         readings = self._readings.where(periods.in_ranges(F.col("time"), instants))
         if self._day_column is None:
