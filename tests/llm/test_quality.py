@@ -58,7 +58,8 @@ def test_the_prior_is_recovered_and_one_huge_host_does_not_set_it(spark):
 def test_a_bad_host_loses_its_good_documents_but_an_unlucky_small_one_does_not(spark):
     writer = Writer(2)
     outcomes = {f"https://site{number}.example/": (2 + number % 3, 27) for number in range(40)}
-    outcomes |= {"http://spam.example/a": (25, 2), "https://WWW.spam.example/b": (25, 2), "small.example": (2, 1), None: (9, 1)}
+    outcomes |= {"http://spam.example/a": (25, 2), "https://WWW.spam.example/b": (25, 2)}
+    outcomes |= {"small.example": (2, 1), None: (9, 1)}
     rows = [
         (source, writer.text(80).replace(" ", "| ") if number < failing else writer.text(80))
         for source, (failing, passing) in outcomes.items()
@@ -67,7 +68,7 @@ def test_a_bad_host_loses_its_good_documents_but_an_unlucky_small_one_does_not(s
     docs = table(spark, "doc_id long, source string, text string", [(at, *row) for at, row in enumerate(rows)])
     verdicts = in_order(judge_documents(docs), "host", "host_docs", "host_failures", "host_failure_rate", "kept")
     by_host = {row[0]: row[1:] for row in verdicts}
-    assert {row[0] for row in verdicts if not row[-1]} == {"spam.example"}
+    assert [row[-1] for row in verdicts] == ["|" not in text and "spam" not in str(source) for source, text in rows]
     assert by_host["spam.example"][:2] == (54, 50) and 0.5 < by_host["spam.example"][2] < 50 / 54
     assert by_host["small.example"][:2] == (3, 2) and 0.1 < by_host["small.example"][2] < 0.5
     assert by_host[""] == (None, None, None, True)
@@ -78,10 +79,16 @@ def test_nulls_repeats_clashing_names_and_an_empty_table(spark):
     rows = [(None, "a", good), (1, "a", good), (1, "a", good), (2, "a", None), (3, None, "")]
     docs = table(spark, "doc_id long, source string, text string", rows)
     docs = docs.withColumns({name: F.lit("mine") for name in ("host", "kept", "salt", "n_words")})
-    assert in_order(judge_documents(docs), "kept", "host_failure_rate") == [*[(True, 0.25)] * 3, (False, 0.25), (False, None)]
+    verdicts = in_order(judge_documents(docs), "kept", "host_failure_rate")
+    assert verdicts == [*[(True, 0.25)] * 3, (False, 0.25), (False, None)]
     assert judge_documents(docs.limit(0)).count() == 0
 
 
-def test_query_matches_brute_force(spark, sample_dir):
+def test_query_matches_brute_force_and_agrees_with_the_labels(spark, sample_dir):
     expected = [brute_force(text) for text in in_order(queries.read_table(spark, sample_dir), "text")]
-    assert in_order(queries.host_quality(spark, sample_dir), *MEASURES, "kept") == [(*row, not row[-1]) for row in expected]
+    result = queries.host_quality(spark, sample_dir)
+    assert in_order(result, *MEASURES) == expected
+    labelled = result.join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
+    verdicts = in_order(labelled, "base_failed", "kept", "quality")
+    assert not any(failed and kept for failed, kept, _ in verdicts)
+    assert np.mean([kept == good for failed, kept, good in verdicts if not failed]) >= 0.98

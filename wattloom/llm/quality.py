@@ -30,11 +30,7 @@ _PRIOR_DOCUMENTS = (2.0, 1000.0)
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits for a document and for a host.
-
-    Too few words or too much repetition rejects a document. Breaking one of the other limits is common in good text,
-    such as tables and code, so it only counts against the host.
-    """
+    """The limits of a document, and the share of a host's documents that may break one of them."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -81,7 +77,7 @@ def check_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     - ``n_symbols``: the characters among ``#*$%&|<>``.
     - ``n_dup_lines``: the lines that have a word and equal an earlier line.
     - ``n_repeat_words``: the words in any window of three that occurs twice or more.
-    - ``failed_rules``, and ``base_failed`` if one of them rejects the document.
+    - ``failed_rules``, and ``base_failed`` if it is too short or too repetitive.
 
     A null or empty text measures 0 throughout, and so is too short.
     """
@@ -140,12 +136,12 @@ def judge_hosts(checked: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def judge_documents(docs: DataFrame, rules: Rules = Rules(), origin: str = "source") -> DataFrame:
     """Per row: ``doc_id``, the columns of ``check_documents`` and ``judge_hosts``, and whether it is ``kept``.
 
-    The column ``origin`` holds a URL or the name of a host. A document is kept unless it or its host is rejected. One
-    without a host is judged on its own and has null host figures. Repeated rows each count and each get a verdict,
-    other columns are ignored, and an empty table gives an empty result. Texts are read once and never shuffled.
+    The column ``origin`` holds a URL or the name of a host. A document is kept if it breaks no rule and its host is
+    kept. One without a host is judged on its own and has null host figures. Repeated rows each count and each get a
+    verdict, other columns are ignored, and an empty table gives an empty result. Texts are never shuffled.
     """
     located = docs.select("doc_id", "text", domain(F.col(origin)).alias("host"))
     checked = stage(check_documents(located, rules).drop("text"))
     return salted_lookup(checked, judge_hosts(checked, rules), "host", F.struct("doc_id", "word_chars")).withColumn(
-        "kept", ~F.col("base_failed") & F.coalesce("host_kept", F.lit(True))
+        "kept", (F.size("failed_rules") == 0) & F.coalesce("host_kept", F.lit(True))
     )
