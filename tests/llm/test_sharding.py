@@ -59,6 +59,13 @@ def test_the_store_keeps_every_version_and_only_moved_slots_change_shard(spark,
     assert_gapless(in_order(written, "shard", "position"))
 
 
+def test_a_write_that_stopped_half_way_is_passed_over(spark, tmp_path):
+    (tmp_path / "version=1" / "_temporary").mkdir(parents=True)
+    store = SlotMapStore(spark, str(tmp_path))
+    assert store.load() is None
+    assert rebalance(documents(spark, ["a"]), store, 2, slots=4).version == 2 and store.versions() == [2]
+
+
 def test_nulls_repeats_long_texts_and_clashing_names(spark, tmp_path):
     rows = [(None, None, "a"), (1, "", "b"), (2, "é", "c"), (2, "é", "c"), (3, "x" * 10**6, None)]
     docs = table(spark, "doc_id long, text string, shard string", rows).withColumn("position", F.lit("mine"))

@@ -7,7 +7,7 @@ edits that map, so only the documents of the slots that it moves change shard.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -57,8 +57,12 @@ class SlotMapStore:
         row = self._table().where(F.col("version") == version).first()
         return SlotMap(version, row.shards, tuple(row.shard_of_slot))
 
+    def next_version(self) -> int:
+        """The first number that no write has used, not even one that stopped half way."""
+        return max(map(int, folders.partition_values(self.spark, self.path, "version")), default=0) + 1
+
     def save(self, slot_map: SlotMap) -> None:
-        """Store a new version. This fails if another writer has already taken its number."""
+        """Store a new version. This fails if its number is taken."""
         row = pa.table({"shards": [slot_map.shards], "shard_of_slot": [slot_map.shard_of_slot]})
         self.spark.createDataFrame(row).write.parquet(f"{self.path}/version={slot_map.version}")
 
@@ -129,6 +133,7 @@ def rebalance(docs: DataFrame, store: SlotMapStore, shards: int, slots: int = SL
         raise ValueError(f"need 0 < shards <= slots <= {MAX_SLOTS}, not {shards} shards and {slots} slots")
     edited = balance(_per_slot(docs, slots, _size()), shards, current, slack)
     if edited is not current:
+        edited = replace(edited, version=store.next_version())
         store.save(edited)
     return edited
 
