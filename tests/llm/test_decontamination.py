@@ -78,7 +78,8 @@ def test_removal_of_documents_and_of_spans_keeps_all_other_columns(spark):
     assert kept.columns == cut.columns == docs.columns
     assert in_order(kept, "doc_id", "text", "n_hit") == [rows[3], rows[1], rows[2]]
     assert in_order(cut, "doc_id", "text", "n_hit") == [rows[3], (1, "Süß: ? The Danube.", "mine"), rows[1], rows[2]]
-    assert in_order(find_contamination(docs, items), "n_hit", "row", "hits") == [(0, 1, 2), (11, 1, 2), *[(0, 1, 2)] * 2]
+    found = find_contamination(docs, items)
+    assert in_order(found, "n_hit", "row", "hits") == [(0, 1, 2), (11, 1, 2), *[(0, 1, 2)] * 2]
 
 
 def test_empty_tables(spark):

@@ -158,8 +158,8 @@ def find_contamination(
     - ``item_ids``: the items of which a window occurs, as sorted strings.
     - ``spans``: the runs of hit words, with ``start`` and ``end`` in code points (from 0, end exclusive).
 
-    A null or empty text has no words, on either side. An item without an id hits words but is not listed, and a repeated
-    item counts once. Each row of ``docs`` gives one row, whatever its id, and an empty benchmark hits nothing.
+    A null or empty text has no words, on either side. An item without an id hits words but is not listed, and a
+    repeated item counts once. Each row of ``docs`` gives one row, whatever its id. An empty benchmark hits nothing.
 
     A benchmark of more than ``block_bytes`` is broadcast in blocks, each at the cost of one more pass over the corpus.
     The result does not depend on the size of the blocks.
@@ -186,10 +186,17 @@ def remove_contaminated_documents(docs: DataFrame, benchmark: DataFrame, **optio
     return find_contamination(packed(docs), benchmark, **options).where(F.col("n_hit") == 0).select("row.*")
 
 
+def _outside_spans(strings: pa.Array, span_lists: pa.ListArray) -> pa.Array:
+    def rest(text: str, spans: list[dict]) -> str:
+        cuts = [0, *(span[side] for span in spans for side in ("start", "end")), len(text)]
+        return "".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
+
+    return pa.array(map(rest, strings.fill_null("").to_pylist(), span_lists.to_pylist()), pa.string())
+
+
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """``docs`` with each run of hit words cut out of ``text``. A null text stays null; no other column changes."""
-    starts = F.array_prepend(F.col("spans.end"), 0)
-    ends = F.array_append(F.col("spans.start"), F.length(whole_text()))
-    rest = F.array_join(F.zip_with(starts, ends, lambda start, end: whole_text().substr(start + 1, end - start)), "")
-    row = F.when(F.col("n_hit") > 0, F.col("row").withField("text", rest)).otherwise(F.col("row"))
-    return find_contamination(packed(docs), benchmark, **options).select(row.alias("row")).select("row.*")
+    row, hit = F.col("row"), F.col("n_hit") > 0
+    rest = batch_function(docs.sparkSession, _outside_spans, "string")(F.when(hit, whole_text()), "spans")
+    row = F.when(hit, row.withField("text", rest)).otherwise(row)
+    return find_contamination(packed(docs), benchmark, **options).select(F.inline(F.array(row)))
