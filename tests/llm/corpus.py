@@ -9,13 +9,15 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+SYLLABLES = "ka lo mi ten ru sha vel dor in ap ez ut"
+
 ODD_TEXTS = [
     None,
     "",
     " \t\r\n\x0b\x0c ",
     "x",
     "12345 !!! ...",
-    "Ünïcödé ΟΔΟΣ İstanbul 漢字かな 😀😀 é a b c\x00d\x1ce\x85f",
+    "Ünïcödé ΟΔΟΣ İstanbul 漢字かな 😀😀 e\u0301 a\u00a0b\u2028c\x00d\x1ce\x85f",
     "line\r\nline\r\nline\n\n\nline",
     "it's we'll they're 'tis ''s ' s 'r 'rx 'l'll I'VE",
 ]
@@ -42,7 +44,7 @@ def in_order(rows: DataFrame, *columns: str) -> list:
 class Writer:
     """Prose in a made-up language, in which a few words are frequent and most are rare."""
 
-    def __init__(self, seed: int, syllables: str = "ka lo mi ten ru sha vel dor in ap ez ut", words: int = 3000) -> None:
+    def __init__(self, seed: int, syllables: str = SYLLABLES, words: int = 3000) -> None:
         self.random = random.Random(seed)
         drawn = ("".join(self.random.choices(syllables.split(), k=self.random.randint(1, 4))) for _ in range(words))
         self.vocabulary = list(dict.fromkeys(drawn))
@@ -67,5 +69,5 @@ def jumbles(seed: int, pieces: Sequence[str], count: int, longest: int) -> list[
 
 def every_character(per_text: int = 2000) -> list[str]:
     """Every character of the planes that have letters, each between a letter and a digit."""
-    points = [point for point in range(0x33500) if not 0xD800 <= point < 0xE000]
-    return ["".join(f"a{chr(point)}1 " for point in points[at : at + per_text]) for at in range(0, len(points), per_text)]
+    words = [f"a{chr(point)}1" for point in range(0x33500) if not 0xD800 <= point < 0xE000]
+    return [" ".join(words[at : at + per_text]) for at in range(0, len(words), per_text)]

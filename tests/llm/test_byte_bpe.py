@@ -14,7 +14,7 @@ from wattloom.llm import byte_bpe, queries
 from wattloom.llm.words import Texts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES = [*"'''   \n\t 　strevmld1٣.!é漢😀", "the", "ll", "<|endoftext|>"]
+PIECES = [*"'''   \n\t\u00a0\u3000strevmld1٣.!é漢😀", "the", "ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -41,10 +41,12 @@ def test_every_character_and_words_of_every_length(vocabulary, expected_ids):
     assert vocabulary.encode(texts, byte_bpe.pre_token_boundaries(texts)).to_pylist() == expected_ids(strings)
 
 
-@pytest.mark.parametrize(("chunk", "overlap"), [(3, 1), (12, 12), (40, 16), (byte_bpe.CHUNK_CHARS, byte_bpe.OVERLAP_CHARS)])
+@pytest.mark.parametrize(
+    ("chunk", "overlap"), [(3, 1), (12, 12), (40, 16), (byte_bpe.CHUNK_CHARS, byte_bpe.OVERLAP_CHARS)]
+)
 def test_ids_do_not_depend_on_the_chunks_and_decode_to_the_text(spark, vocabulary, expected_ids, chunk, overlap):
-    texts = ODD_TEXTS + jumbles(4, PIECES, 1500, 70) + [Writer(1).text(chunk * 5), "a😀" * chunk * 2, "a" * (3 * chunk + 1)]
-    texts += [" " * (2 * chunk + overlap) + "end", "x " * chunk + "y" * overlap]
+    texts = ODD_TEXTS + jumbles(4, PIECES, 1500, 70) + [Writer(1).text(chunk * 5), "a😀" * chunk * 2]
+    texts += ["a" * (3 * chunk + 1), " " * (2 * chunk + overlap) + "end", "x " * chunk + "y" * overlap]
     encoded = byte_bpe.encode(documents(spark, texts), vocabulary, chunk, overlap)
     found = in_order(byte_bpe.decode(encoded, vocabulary), "token_ids", "decoded")
     assert found == list(zip(expected_ids(texts), ((text or "").encode() for text in texts)))

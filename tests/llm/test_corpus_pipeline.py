@@ -28,7 +28,13 @@ TEXTS = {
     None: WRITER.text(80),
 }
 MASKED = f"{LETTER} [EMAIL], [IP]"
-DROPPED = {"language_id": {30, 31, 32}, "near_dedup": {41, 42}, "decontamination": {50}, "pii": set(), "byte_bpe": set()}
+DROPPED = {
+    "language_id": {30, 31, 32},
+    "near_dedup": {41, 42},
+    "decontamination": {50},
+    "pii": set(),
+    "byte_bpe": set(),
+}
 
 
 @pytest.fixture(scope="module")
@@ -52,13 +58,18 @@ def test_each_stage_takes_its_own_decisions_and_leaves_the_rest_alone(spark, dat
             expected[60] = (MASKED, len(MASKED))
         rows = in_order(docs, "doc_id", "text", "n_chars", *CLASHING)
         assert docs.dtypes == types and len(rows) == len(expected) + (name == "language_id")
-        assert {row[0]: row[1:3] for row in rows} == expected and {value for row in rows for value in row[3:]} == {"mine"}
+        assert {row[0]: row[1:3] for row in rows} == expected
+        assert {value for row in rows for value in row[3:]} == {"mine"}
 
 
 def test_the_whole_run_encodes_what_is_left(spark, data_dir):
-    left = {doc_id: text for doc_id, text in (TEXTS | {60: MASKED}).items() if doc_id not in set().union(*DROPPED.values())}
+    left = {
+        doc_id: hashlib.sha256(text.encode()).hexdigest()
+        for doc_id, text in (TEXTS | {60: MASKED}).items()
+        if doc_id not in set().union(*DROPPED.values())
+    }
     rows = in_order(corpus_pipeline.run(spark, data_dir), "doc_id", "decoded_sha256", "n_tokens", "token_ids")
-    assert {row[0]: row[1] for row in rows} == {key: hashlib.sha256(text.encode()).hexdigest() for key, text in left.items()}
+    assert {row[0]: row[1] for row in rows} == left
     assert len(rows) == len(left) and all(count == len(ids) > 0 for _, _, count, ids in rows)
 
 

@@ -1,6 +1,5 @@
 """Language identification, against a plain implementation of the backoff and on held-out documents."""
 
-import math
 import zlib
 from collections import Counter
 
@@ -33,19 +32,20 @@ def features(word, kind):
     return [framed[at : at + kind] for at in range(len(framed) - kind + 1)] if kind else [word]
 
 
+def tally(words, kind):
+    return Counter(feature for word in (set(words) if kind else words) for feature in features(word, kind))
+
+
 def test_word_scores_match_a_plain_backoff(model, training_rows):
     tokens = {lang: " ".join(text for _, of, text in training_rows if of == lang).split() for lang in SYLLABLES}
-    counts = {
-        kind: [Counter(f for word in (set(seen) if kind else seen) for f in features(word, kind)) for seen in tokens.values()]
-        for kind in (0, 5, 4, 3, 2, 1)
-    }
+    counts = {kind: [tally(words, kind) for words in tokens.values()] for kind in (0, 5, 4, 3, 2, 1)}
 
     def plain_scores(word):
         for kind, by_language in counts.items():
             if known := [f for f in features(word, kind) if any(f in seen for seen in by_language)]:
                 unseen = 0.1 / max(seen.total() for seen in by_language)
-                gains = [[math.log(seen[f] / seen.total() / unseen) if f in seen else 0 for f in known] for seen in by_language]
-                return kind, np.mean(gains, axis=1)
+                shares = np.array([[seen[f] / seen.total() or unseen for f in known] for seen in by_language])
+                return kind, np.log(shares / unseen).mean(axis=1)
         return None, np.zeros(3)
 
     words = ["ka", "quibu", "kalokalokaloka", "xkalox", "xtenx", "xzéx", "xдx", "xxx", *Writer(9).words(200)]
@@ -55,13 +55,15 @@ def test_word_scores_match_a_plain_backoff(model, training_rows):
 
 
 def test_texts_of_unseen_words_are_identified_by_their_n_grams(spark, model):
-    texts = [" ".join("".join(Writer(seed, syllables).words(5)) for seed in range(3)) for syllables in SYLLABLES.values()]
-    found = in_order(language.identify(documents(spark, [*texts, texts[2].upper() * 20_000]), model), "lang_pred", "score")
+    texts = [" ".join("".join(Writer(seed, parts).words(5)) for seed in range(3)) for parts in SYLLABLES.values()]
+    texts.append(texts[2].upper() * 20_000)
+    found = in_order(language.identify(documents(spark, texts), model), "lang_pred", "score")
     assert [lang for lang, _ in found] == ["aa", "bb", "cc", "cc"] and all(0.9 < score <= 1 for _, score in found)
 
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model):
-    rows = [(None, "mine", "mi ten ru sha"), *[(1, None, "да не")] * 2, (2, "", None), (3, "", ""), (4, "", "1 + ́"), (5, "", "漢字")]
+    rows = [(None, "mine", "mi ten ru sha"), *[(1, None, "да не")] * 2]
+    rows += [(2, "", None), (3, "", ""), (4, "", "1 + \u0301"), (5, "", "漢字")]
     docs = table(spark, "doc_id long, score string, text string", rows).withColumn("row", F.lit(1))
     found = in_order(language.identify(docs, model), "lang_pred", "score")
     assert [lang for lang, _ in found[:3]] == ["aa", "cc", "cc"] and found[3:] == [*[("und", 0)] * 3, ("aa", 0)]

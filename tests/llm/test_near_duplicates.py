@@ -39,7 +39,8 @@ def overlapping_sketches(size, shift, trials=400):
 def test_a_register_holds_the_leading_zeros_and_the_mantissa_of_the_least_hash():
     three_zeros = 0b0001_1010000000_1 << 49
     registers = hyperminhash.sketch(np.array([three_zeros + 7, 2**63 + 7, 2**63 + 9], np.uint64), np.zeros(3, int), 1)
-    assert {bucket: value for bucket, value in enumerate(registers[0]) if value} == {7: 4 << 10 | 0b1010000000, 9: 1 << 10}
+    filled = {bucket: value for bucket, value in enumerate(registers[0]) if value}
+    assert filled == {7: 4 << 10 | 0b1010000000, 9: 1 << 10}
     assert (hyperminhash.from_binary(hyperminhash.to_binary(registers)) == registers).all()
 
 

@@ -45,7 +45,8 @@ def found_in(text):
 
 
 def test_plain_spans_match_the_simple_patterns_whatever_is_around_them():
-    pieces = [*"..@@+- (\né😀a", "0", "25", "256", "1.2.3", "a.b", "4111 1111", "11111111", "555 0100", " dot ", " two ", "５"]
+    pieces = [*"..@@+- (\né😀a", "0", "25", "256", "1.2.3", "a.b", "4111 1111", "11111111", "555 0100"]
+    pieces += [" dot ", " two ", "５"]
     texts = jumbles(1, pieces, 30_000, 14)
     found = [[span[:3] for span in spans if not span.disguised] for spans in spans_in(pa.array(texts))]
     assert found == [brute_force(text) for text in texts]
@@ -63,19 +64,19 @@ def test_plain_spans_match_the_simple_patterns_whatever_is_around_them():
         ("email", "jo_at_example_dot_org"),
         ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
         ("email", "jо@еxаmple.org"),
-        ("email", "jo​@​example.org"),
+        ("email", "jo\u200b@\u200bexample.org"),
         ("email", "jo arroba example punto org"),
         ("ip", "192[.]0[.]2[.]44"),
         ("ip", "one nine two dot zero dot two dot four four"),
         ("ip", "١٩٢.٠.٢.٤٤"),
         ("card", "four one one one 1111 1111 one-one-one-one"),
-        ("card", "𝟒𝟏𝟏𝟏 𝟏𝟏𝟏𝟏‑𝟏𝟏𝟏𝟏 𝟏𝟏𝟏𝟏"),
+        ("card", "𝟒𝟏𝟏𝟏\u00a0𝟏𝟏𝟏𝟏‑𝟏𝟏𝟏𝟏 𝟏𝟏𝟏𝟏"),
         ("phone", "plus one two oh two, five five five, oh one four two"),
         ("phone", "+49 drei null 55 FÜNF null eins vier zwei"),
     ],
 )
 def test_a_disguised_identifier_is_traced_to_exactly_its_characters(kind, disguise):
-    before = "Zeile ﬁve 😀\nSüß ﬁsh, seven​ [dot] ways: "
+    before = "Zeile ﬁve 😀\nSüß ﬁsh, seven\u200b [dot] ways: "
     assert found_in(f"{before}{disguise} (ﬁn)") == [(kind, disguise)]
 
 
@@ -98,14 +99,16 @@ def test_a_plain_span_stays_beside_the_longer_one_that_it_is_part_of():
 
 
 def test_every_normalised_character_maps_into_the_source_in_order():
-    source = "ﬁve​ [at] ７ two dot x"
+    source = "ﬁve\u200b [at] ７ two dot x"
     normal, to_source = normalise(source)
     assert normal == "5@7 2.x"
-    assert [source[slice(*to_source(at, at + 1))] for at in range(7)] == ["ﬁve", " [at] ", "７", " ", "two", " dot ", "x"]
+    origins = [source[slice(*to_source(at, at + 1))] for at in range(7)]
+    assert origins == ["ﬁve", " [at] ", "７", " ", "two", " dot ", "x"]
 
 
 def test_very_long_runs_take_linear_time():
-    runs = ["a" * 10**6 + " @", "1" * 10**6, "1." * 10**5, "+1" + " " * 10**6, "a@" * 10**5, "un " * 10**5, "0" * 9000 + ".1.2.3"]
+    runs = ["a" * 10**6 + " @", "1" * 10**6, "1." * 10**5, "+1" + " " * 10**6, "a@" * 10**5, "un " * 10**5]
+    runs.append("0" * 9000 + ".1.2.3")
     assert [len(spans) for spans in spans_in(pa.array(runs))] == [0, 0, 25_000, 0, 0, 0, 1]
 
 

@@ -11,7 +11,8 @@ from wattloom.llm.token_counts import count_texts, count_tokens, running_counts,
 from wattloom.llm.transducer import START, Transducer, WordTokenizer
 from wattloom.llm.words import code_points
 
-PIECES = [*"'''  \n strevmldSRE1½.!<|>éİΣ漢😀̣́가", "the", "ing", "<|endoftext|>", "<|ENDOFTEXT|>"]
+PIECES = [*"'''  \n\u00a0strevmldSRE1½.!<|>éİΣ漢😀\u0301\u0323\u1100\u1161"]
+PIECES += ["the", "ing", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +74,7 @@ def test_long_texts_are_counted_in_sections(spark, tokenizer, expected_counts, s
 
 
 def test_repeated_rows_missing_ids_clashing_names_and_an_empty_table(spark, tokenizer):
-    rows = [(None, "one two three"), (None, "one two three"), (1, "one two three"), (1, "four five"), (2, "a"), (2, "a")]
+    rows = [*[(None, "one two three")] * 2, (1, "one two three"), (1, "four five"), (2, "a"), (2, "a")]
     docs = table(spark, "doc_id long, text string", rows).withColumns({"n_tokens": F.lit("x"), "copies": F.lit(9)})
     found = in_order(count_tokens(docs, tokenizer, section_chars=4), "doc_id", "n_tokens")
     assert sorted(found, key=repr) == [(1, 2), (1, 3), (2, 1), (2, 1), (None, 3), (None, 3)]

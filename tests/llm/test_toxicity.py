@@ -16,7 +16,8 @@ def best_segments(scores, start, stop):
     best = max(spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]), default=None)
     if best is None or sum(scores[slice(*best)]) <= 0:
         return []
-    return [*best_segments(scores, start, best[0]), (*best, sum(scores[slice(*best)])), *best_segments(scores, best[1], stop)]
+    before, after = best_segments(scores, start, best[0]), best_segments(scores, best[1], stop)
+    return [*before, (*best, sum(scores[slice(*best)])), *after]
 
 
 def labels_table(spark, rows):
@@ -59,13 +60,15 @@ def test_every_passage_is_found_with_its_exact_span(spark, model, writer):
 
 
 def test_an_unseen_inflection_is_caught_and_clean_text_of_any_length_is_not(spark, model, writer):
-    texts = [f"{writer.text(70)} grobnikest {writer.text(70)} grobnikdom", *(writer.text(10**size) for size in range(1, 6))]
+    texts = [f"{writer.text(70)} grobnikest {writer.text(70)} grobnikdom"]
+    texts += [writer.text(10**size) for size in range(1, 6)]
     scores = in_order(toxicity.score_documents(documents(spark, texts), model), "score")
     assert scores[0] > 0.9 and max(scores[1:]) < 0.3
 
 
 def test_p_values_are_calibrated_on_new_clean_text(spark, model, writer):
-    scored = toxicity.score_documents(documents(spark, [writer.text(400) for _ in range(1000)]), model, significance=0.05)
+    docs = documents(spark, [writer.text(400) for _ in range(1000)])
+    scored = toxicity.score_documents(docs, model, significance=0.05)
     assert scored.where(F.size("passages") > 0).count() <= 100
 
 

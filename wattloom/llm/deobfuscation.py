@@ -124,11 +124,12 @@ _ANY_NAME = "|".join(_DIGITS)
 _CLEAR_NAME = "|".join(name for name in _DIGITS if name not in _AMBIGUOUS_NAMES)
 _NAMED_DIGITS = rf"(?i:(?:(?:{'|'.join(_AMBIGUOUS_NAMES)})[ -]){{0,4}}(?:{_CLEAR_NAME})(?:(?:,? |-)(?:{_ANY_NAME}))*)"
 _SPELLED_DOT = rf"{_bracketed(_DOT_NAMES + '|[.]')}| (?i:{_DOT_NAMES}|[.]) |[_-](?i:dot)[_-]|&#0*46;"
+_BARE_AT = rf"( (?i:{_AT_NAMES}) )[A-Za-z0-9-]+(?:\.[A-Za-z]|(?P<spelled_dot>{_SPELLED_DOT}))"
 
 TRANSDUCERS = (
     Transducer(re.compile(r"([^\x00-\x7f\xc0-\xff])"), lambda match: _plain_character(match[1])),
     Transducer(re.compile(rf"\b({_NAMED_DIGITS})\b"), _digits),
-    Transducer(re.compile(rf"( (?i:{_AT_NAMES}) )[A-Za-z0-9-]+(?:\.[A-Za-z]|(?P<spelled_dot>{_SPELLED_DOT}))"), _bare_at),
+    Transducer(re.compile(_BARE_AT), _bare_at),
     _sign("@", rf"({_bracketed(_AT_NAMES + '|@')}| @ |[_-](?i:at)[_-]|&#0*64;|%40)"),
     _sign(".", f"({_SPELLED_DOT})"),
     _sign("+", r"\b((?i:plus) )[0-9]"),

@@ -148,9 +148,8 @@ def train(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES, max_frequencies: in
     languages, sample = _sample(docs, sample_bytes)
     total = F.sum("count").alias("count")
     words = summarise_batches(sample, _count_words, "language long, word string, count long")
-    counted = summarise_batches(
-        words.groupBy("language", "word").agg(total), _count_features, "language long, kind long, feature long, count long"
-    )
+    words = words.groupBy("language", "word").agg(total)
+    counted = summarise_batches(words, _count_features, "language long, kind long, feature long, count long")
     features = stage(counted.groupBy("language", "kind", "feature").agg(total))
     rows = _commonest(features, max_frequencies // (len(_BACKOFF) * len(languages) or 1)).toArrow().to_pandas()
     return LanguageModel(tuple(languages), {kind: _Frequencies.of(rows[rows["kind"] == kind]) for kind in _BACKOFF})

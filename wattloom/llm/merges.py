@@ -1,4 +1,4 @@
-"""The merge step of byte-pair encoding: join the neighbours with the lowest rank, leftmost first, until none has one."""
+"""The merges of byte-pair encoding: join the neighbours with the lowest rank, leftmost first, until none has one."""
 
 from __future__ import annotations
 

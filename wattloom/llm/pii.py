@@ -84,7 +84,10 @@ def _line_spans(line: str, origin: int, suspect: bool) -> list[Span]:
             if kind != "email" or _LETTERS_AT_TOP_LEVEL.search(normal, start, end):
                 uncovered.add((kind, *to_source(start, end)))
     found = sorted(plain_view | uncovered, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
-    return [Span(kind, origin + start, origin + end, (kind, start, end) not in plain_view) for kind, start, end in found]
+    return [
+        Span(kind, origin + start, origin + end, disguised=(kind, start, end) not in plain_view)
+        for kind, start, end in found
+    ]
 
 
 def spans_in(strings: pa.Array) -> list[list[Span]]:

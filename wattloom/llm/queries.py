@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names. Executors need no copy."""
+    """The path of a vocabulary in ``folder``, by default that of ``TOKENIZER_DIR``. Executors need no copy of it."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
@@ -64,7 +64,8 @@ WITH docs AS (
         'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words, least(len(words), 10) AS size
     FROM benchmark WHERE len(words) > 0
 ), item_windows AS (
-    SELECT item_id, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS gram
+    SELECT item_id,
+        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS gram
     FROM items
 ), doc_windows AS (
     SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS place,
@@ -72,7 +73,9 @@ WITH docs AS (
     FROM docs, (SELECT DISTINCT size FROM items)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(place, place + size)) AS word FROM doc_windows JOIN item_windows USING (gram))
+    FROM (
+        SELECT doc_id, item_id, unnest(range(place, place + size)) AS word
+        FROM doc_windows JOIN item_windows USING (gram))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,

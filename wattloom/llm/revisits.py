@@ -125,7 +125,7 @@ def merged_headers(stored: Column, fresh: Column) -> Column:
 
 
 def _with_payloads(verdicts: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the body of each ``response_key``. A much revisited body is sent to several tasks, which share the copying."""
+    """Add the body of each ``response_key``. A much revisited one goes to several tasks, which share the copying."""
     copies = F.ceil(F.count("*") / _REVISITS_PER_BODY).alias("copies")
     needed = broadcast_if_few(stage(verdicts.dropna(subset="response_key").groupBy("response_key").agg(copies)))
     bodies = (
@@ -165,9 +165,10 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
         .withColumn("url", canonical_url(F.col("target_uri")))
         .select("record_key", "url", "warc_type", "status", "truncated", "profile", "refers_to", *common)
     )
-    responses = heads.where(~is_revisit).select(F.col("record_key").alias("response_key"), F.struct(*common).alias("response"))
+    responses = heads.where(~is_revisit).select("record_key", F.struct(*common)).toDF("response_key", "response")
     revisits = heads.where(is_revisit).groupBy(heads.columns).agg(F.count("*").alias("repeats"))
-    dated = salted_lookup(revisits.withColumn("visit", _visit()), _latest_earlier(heads, slice_seconds), "visit", "record_key")
+    earlier = _latest_earlier(heads, slice_seconds)
+    dated = salted_lookup(revisits.withColumn("visit", _visit()), earlier, "visit", "record_key")
     paired = salted_lookup(stage(dated), responses.dropDuplicates(["response_key"]), "response_key", "record_key")
 
     resolved = F.col("outcome") == "resolved"

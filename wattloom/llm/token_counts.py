@@ -33,9 +33,9 @@ _LOOK_BACK = 16
 def state_maps(machine: Transducer, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maps of consecutive chunks: for each chunk and entry state, the next chunk's entry state and the count.
 
-    Entry states are numbered per chunk, and the first chunk's are all ``START``. Each chunk begins with the one that its
-    last predecessors suggest. More are added until every exit of a chunk is an entry of the next. A state that was not
-    foreseen is tried on ever more of the following chunks, since it tends to recur in a long run of one character.
+    Entry states are numbered per chunk, and the first chunk's are all ``START``. A map begins with the one that the
+    characters before its chunk suggest. More are added until every exit of a chunk is an entry of the next. A state
+    that was not foreseen is tried on ever more of the following chunks, as it recurs in a long run of one character.
     """
     position = np.arange(len(chunks))
     entry = np.full(len(chunks), START)

@@ -25,6 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.arrays import array_sum
 from wattloom.llm import ragged
 from wattloom.llm.columns import batch_function, summarise_batches, whole_text, with_fields
 from wattloom.llm.segments import maximal_segments
@@ -79,8 +80,7 @@ class ChanceLaw:
 
     def evidence(self) -> Column:
         """The surprises of all ``passages`` that are rarer than one per text, added up on a logarithmic scale."""
-        total = F.aggregate("passages", F.lit(0.0), lambda so_far, one: so_far + F.greatest(self.surprise(one), F.lit(0)))
-        return F.log1p(total)
+        return F.log1p(array_sum(F.transform("passages", lambda one: F.greatest(self.surprise(one), F.lit(0)))))
 
 
 @dataclass(frozen=True)
@@ -194,8 +194,7 @@ def _with_segments(docs: DataFrame, lexicon: Lexicon, variant: Column) -> DataFr
 
 def _fit_chance_law(clean: DataFrame) -> ChanceLaw:
     """The most likely law. One more segment of score 1 in 1,000 more words defines it where clean text has none."""
-    total_score = F.aggregate("passages.score", F.lit(0.0), lambda so_far, score: so_far + score)
-    sums = clean.agg(F.sum(F.size("passages")), F.sum(total_score), F.sum("n_words")).first()
+    sums = clean.agg(F.sum(F.size("passages")), F.sum(array_sum("passages.score")), F.sum("n_words")).first()
     segments, score, words = (value or 0 for value in sums)
     return ChanceLaw(per_word=(segments + 1) / (words + 1000), decay=round((segments + 1) / (score + 1), 6))
 
@@ -218,8 +217,8 @@ def train(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_docs`` of the ids in ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
-    A label that is null, has no id or has no document is skipped, and an id with both labels is toxic. The lexicon keeps
-    its ``max_entries`` commonest keys, which bounds its broadcast. Without labels, the model finds nothing toxic.
+    A label that is null, has no id or has no document is skipped, and an id with both labels is toxic. The lexicon
+    keeps its ``max_entries`` commonest keys, which bounds its broadcast. Without labels, nothing is found toxic.
     """
     labelled = _labelled(docs, labels, max_docs)
     lexicon = _learn_lexicon(labelled, max_entries)
@@ -232,7 +231,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, significance: float =
     """Add ``n_words``, ``score`` and ``passages`` to every row, from its text alone, in place of columns so named.
 
     ``score`` is the probability that the document is toxic. ``passages`` are its segments with a ``p_value`` of at most
-    ``significance``, with ``start`` and ``end`` in code points. Of two segments with the same sum, the shorter is taken.
+    ``significance``, with ``start`` and ``end`` in code points. Of two segments with one sum, the shorter is taken.
     A null or empty text has no passage and the lowest score that the model gives.
     """
 

@@ -81,8 +81,9 @@ def _is_supported(description: dict) -> bool:
     steps = (description["normalizer"] or {}).get("normalizers", [])
     splits = (description["pre_tokenizer"] or {}).get("pretokenizers", [])
     token_options = ("normalized", "single_word", "lstrip", "rstrip")
+    kinds = [part["type"] for part in (*steps, *splits, model)]
     return (
-        [part["type"] for part in (*steps, *splits, model)] == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel", "BPE"]
+        kinds == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel", "BPE"]
         and (steps[1]["pattern"], steps[1]["content"]) == ({"Regex": r"\s+"}, " ")
         and (splits[0]["pattern"], splits[0]["behavior"]) == ({"Regex": _SPLIT_PATTERN}, "Removed")
         and splits[0]["invert"]

@@ -57,7 +57,7 @@ def _record_batches(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The bytes of each ``record`` in the plain or gzipped WARC files at ``path``. A task holds one file as it is stored."""
+    """The bytes of each ``record`` in the plain or gzipped WARC files at ``path``. A task holds one stored file."""
     prepare_tasks(spark)
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(_record_batches, "record binary")
 

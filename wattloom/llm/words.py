@@ -35,7 +35,7 @@ def code_points(text: str) -> np.ndarray:
 
 @cache
 def unicode_class(pattern: str) -> np.ndarray:
-    """Which code points a class of letters, digits or spaces holds, by the same Unicode tables as the tokenizers use."""
+    """Which code points a class of letters, digits or spaces holds, by the Unicode tables that tokenizers use."""
     points = np.arange(_LAST_LETTER_PLANE + 1 << 16, dtype=np.uint32)
     characters = points.tobytes().decode("utf-32-le", "ignore")
     members = np.zeros(sys.maxunicode + 1, bool)
