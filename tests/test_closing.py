@@ -28,7 +28,11 @@ def mart(spark, tmp_path):
 
 
 def test_voiding_keeps_the_old_rows_and_can_be_finished_after_a_stop(spark, mart):
-    void = [hour("08:00", 1.61, pt_max=1000.0), hour("09:00", 0.11, pt_max=-5000.0), hour("10:00", math.nan, pt_max=1.0)]
+    void = [
+        hour("08:00", 1.61, pt_max=1000.0),
+        hour("09:00", 0.11, pt_max=-5000.0),
+        hour("10:00", math.nan, pt_max=1.0),
+    ]
     sound = [
         hour("11:00", 1.6, pt_max=1000.0),
         hour("12:00", 2.0, pt_max=None),
@@ -90,12 +94,12 @@ def test_the_close_adds_up_old_days_new_hours_and_estimates(spark, mart):
     [
         pytest.param(query, sql, table, id=f"{query.__name__}-{table}")
         for query, sql, tables in (
-            (mart_jobs.refresh_mart, mart_jobs.REFRESHED_HOURS_SQL, ["meter_readings", "hourly_history", "etl_state"]),
-            (runtime.refresh_runtime, runtime.REFRESHED_SESSIONS_SQL, ["meter_readings", "runtime_history", "etl_state"]),
-            (gapfill.gap_fill_rollup, gapfill.FILLED_DAYS_SQL, ["fill_requests", "hourly_history"]),
-            (closing.month_end_close, closing.CLOSED_MONTHS_SQL, ["meter_readings"]),
+            (mart_jobs.refresh_mart, mart_jobs.REFRESHED_HOURS_SQL, "meter_readings hourly_history etl_state"),
+            (runtime.refresh_runtime, runtime.REFRESHED_SESSIONS_SQL, "meter_readings runtime_history etl_state"),
+            (gapfill.gap_fill_rollup, gapfill.FILLED_DAYS_SQL, "fill_requests hourly_history"),
+            (closing.month_end_close, closing.CLOSED_MONTHS_SQL, "meter_readings"),
         )
-        for table in tables
+        for table in tables.split()
     ],
 )
 def test_a_job_with_one_of_its_tables_empty(spark, tmp_path, query, sql, empty):

@@ -204,7 +204,8 @@ def test_coarse_histogram_takes_more_passes_to_the_same_thresholds(spark):
 def test_a_dense_meter_gets_its_exact_threshold_in_a_few_passes(spark, monkeypatch, start):
     staged = []
     monkeypatch.setattr(thresholds, "stage", lambda rows: staged.append(rows) or stage(rows))
-    rows = spark.range(0, 10**6, numPartitions=4).select(F.lit("m").alias("meter_id"), F.exp(6 + 1.5 * F.randn(1)).alias("pt"))
+    log_normal = F.exp(6 + 1.5 * F.randn(1))
+    rows = spark.range(0, 10**6, numPartitions=4).withColumns({"meter_id": F.lit("m"), "pt": log_normal})
     power = rows.toArrow()["pt"].to_numpy()
     x, on, before = np.log1p(power), power > start, None
     while before is None or (on != before).any():
@@ -218,11 +219,8 @@ def test_more_meters_than_a_block_get_near_neighbours_and_tight_clusters(spark):
     random = np.random.default_rng(2)
     typical = random.dirichlet(np.ones(24), 6)
     true_shapes = {f"m{number}": random.dirichlet(300 * typical[number % 6] + 1) for number in range(2500)}
-    stored = hours(
-        spark,
-        (hour(at("00:00") + h * HOUR, shape[h], meter_id=meter) for meter, shape in true_shapes.items() for h in range(24)),
-    )
-    stored = stage(stored)
+    rows = [hour(f"{h:02}:00", shape[h], meter_id=meter) for meter, shape in true_shapes.items() for h in range(24)]
+    stored = stage(hours(spark, rows))
     assert share_of_near_enough(records(shapes.similar_meters(stored)), "meter_id", true_shapes, slack=0.1) > 0.95
     [(left,)] = values(shapes.cluster_days(stored).days.agg(F.sum(F.col("distance") ** 2)))
     assert left < 0.65 * len(true_shapes) * np.var(list(true_shapes.values()), axis=0).sum()

@@ -89,7 +89,8 @@ def test_peak_window_what_if(run):
 def test_top_peak_consumers(run):
     stored = [hour("18:00", 1.00001 if meter == "k" else 1.0, meter_id=meter) for meter in "abcdefghijkZ"]
     stored += [hour("21:00", 8.0, meter_id="z"), hour("22:00", 99.0, meter_id="y"), hour("19:00", None, meter_id="x")]
-    assert run(billing.top_peak_consumers, "place", "meter_id", "peak_share", "running_share", hourly_history=stored) == [
+    columns = ("place", "meter_id", "peak_share", "running_share")
+    assert run(billing.top_peak_consumers, *columns, hourly_history=stored) == [
         (1, "z", 0.4, 0.4),
         *((place, meter, 0.05, round(0.35 + 0.05 * place, 2)) for place, meter in enumerate("Zabcdefgh", start=2)),
     ]
@@ -183,7 +184,8 @@ def test_state_transitions(run):
 
 
 def test_gap_energy_from_counters(run):
-    points = [("17:15", 0.0), ("17:30", 5.0), ("17:30", 10.0), ("20:00", None), ("08-05 18:10", 40.0), ("08-05 18:26", 1.0)]
+    points = [("17:15", 0.0), ("17:30", 5.0), ("17:30", 10.0), ("20:00", None)]
+    points += [("08-05 18:10", 40.0), ("08-05 18:26", 1.0)]
     assert run(counters.gap_energy_from_counters, meter_readings=series("impep", points)) == [
         (at("17:30"), at("08-05 18:10"), 3, 4 * 3600 + 600, 1800 + 20 * 3600),
         (at("08-05 18:10"), at("08-05 18:26"), None, 960, 0),
@@ -328,9 +330,11 @@ def test_energy_method_comparison(run):
 
 def test_stale_stored_hours(run):
     rows = series("impep", [("08:00", 0.0), ("09:00", 10.0), ("10:00", 30.0), ("11:00", 60.0), ("12:30", 70.0)])
-    stored = [hour("08:00", 1.0, sample_count=1), hour("09:00", None, sample_count=1), hour("11:00", 5.0, sample_count=0)]
+    stored = [hour("08:00", 1.0, sample_count=1), hour("09:00", None, sample_count=1)]
+    stored += [hour("11:00", 5.0, sample_count=0)]
     state = [{"job_name": DEFAULTS.rollup_job, "last_processed_until": at("12:59")}]
-    found = run(audit.stale_stored_hours, "bucket_start", "status", meter_readings=rows, hourly_history=stored, etl_state=state)
+    tables = {"meter_readings": rows, "hourly_history": stored, "etl_state": state}
+    found = run(audit.stale_stored_hours, "bucket_start", "status", **tables)
     assert found == [(at("09:00"), "stale"), (at("10:00"), "missing")]
 
 
@@ -468,7 +472,8 @@ def test_a_counter_rises_to_nan_and_falls_from_it(run):
 
 
 def test_a_nan_term_is_not_negative_and_so_reaches_the_sum_of_its_method(run):
-    rows = [reading("10:00", pt=math.nan, impep=0.0), reading("10:01", pt=1.0, impep=10.0), reading("11:00", impep=30.0)]
+    rows = [reading("10:00", pt=math.nan, impep=0.0), reading("10:01", pt=1.0, impep=10.0)]
+    rows += [reading("11:00", impep=30.0)]
     rows += [reading("08-05 10:00", pt=6000.0, impep=5.0), reading("08-05 10:01", impep=math.nan)]
     assert run(audit.energy_method_comparison, meter_readings=rows) == [(TODAY, 3, 1, NAN), (TOMORROW, 0, NAN, 0.1)]
 

@@ -102,7 +102,7 @@ def unusual_days(
 
     ``score`` is the largest robust z-score of the day, ``signal`` the one that gave it and ``direction`` whether it was
     high or low. ``meter_rank`` orders a meter's own days, and ``unusual`` marks scores of at least ``min_score``.
-    A meter with fewer than ``min_days`` days is scored alike, but its ``status`` is ``short_history`` instead of ``ok``.
+    A meter with fewer than ``min_days`` days is scored alike, with the ``status`` ``short_history`` for ``ok``.
     """
     meter = Window.partitionBy("meter_id")
 

@@ -97,11 +97,11 @@ def _run_pass(values: DataFrame, cell: Column) -> tuple[DataFrame, int]:
 def tune_thresholds(
     readings: DataFrame, settings: Settings = DEFAULTS, cells_per_unit: int = CELLS_PER_UNIT
 ) -> DataFrame:
-    """The threshold of each meter, with the numbers of on- and off-readings under it. Readings are scanned at most twice.
+    """The threshold of each meter, with the numbers of on- and off-readings under it, in at most two scans.
 
-    A meter that is always on or always off keeps ``settings.on_threshold``. So does one with a power of NaN or infinity,
-    which counts as on and leaves the on-readings without a mean to move towards. ``cells_per_unit`` trades the size of
-    the first histograms against the number of passes and does not change the result.
+    A meter that is always on or always off keeps ``settings.on_threshold``. So does one with a power of NaN or
+    infinity, which counts as on and leaves the on-readings without a mean to move towards. ``cells_per_unit`` trades
+    the size of the first histograms against the number of passes and does not change the result.
     """
     x, cut = F.col("x"), F.col("cut")
     powers = readings.where(F.isnotnull("pt")).select("meter_id", "pt", F.log1p(F.greatest("pt", F.lit(0))).alias("x"))

@@ -1,8 +1,8 @@
 """Fill requests applied one after another, so that earlier estimates serve in later templates.
 
-Order matters only where a request's habit day is one that a lower id fills. Such requests tie their days and their habit
-days into groups. All other days are allocated at once, as usual. Each group is replayed in a single step, however long
-its chain of dependent requests is.
+Order matters only where a request's habit day is one that a lower id fills. Such requests tie their days and their
+habit days into groups. All other days are allocated at once, as usual. Each group is replayed in a single step, however
+long its chain of dependent requests is.
 
 Before that, every claim on an hour that is stored or that a lower id is sure to get is dropped. That happens in
 parallel, and it leaves little of a meter for which many requests compete.
@@ -51,6 +51,7 @@ def _open_claims(claims: DataFrame, hourly: DataFrame, sure: DataFrame, settings
     """Each claim once per hour that it may yet win. ``habit_kwh`` is null where it hopes for an earlier estimate."""
     present = hourly.where(F.col("impep_delta").isNotNull()).select(*BUCKET_KEY)
     habit = gapfill.habit_hours(hourly, settings)
+    hoped_for = periods.at_hour("habit_day", F.col("hour"), settings.zone)
     hours = (
         claims.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .where(gapfill.within_hour_limits() & (F.col("hour") < gapfill.template_end_hour(settings)))
@@ -62,7 +63,7 @@ def _open_claims(claims: DataFrame, hourly: DataFrame, sure: DataFrame, settings
         .where(F.col("sure_id").isNull() | (F.col("request_id") <= F.col("sure_id")))
         .join(habit, [*gapfill.HABIT_KEY, "hour"], "left")
         .where(F.col("habit_kwh").isNotNull() | F.col("borrows"))
-        .withColumn("habit_start", F.coalesce("habit_start", periods.at_hour("habit_day", F.col("hour"), settings.zone)))
+        .withColumn("habit_start", F.coalesce("habit_start", hoped_for))
         .select(*BUCKET_KEY, "request_id", "habit_start", "habit_kwh", "group", "day", "quota")
     )
 

@@ -80,7 +80,12 @@ def _search_blocks(count: int, block_size: int) -> Callable[[Batches], Batches]:
 
 
 def nearest_neighbours(
-    points: DataFrame, id_column: str, vector_column: str, count: int, block_size: int = BLOCK_SIZE, curves: int = CURVES
+    points: DataFrame,
+    id_column: str,
+    vector_column: str,
+    count: int,
+    block_size: int = BLOCK_SIZE,
+    curves: int = CURVES,
 ) -> DataFrame:
     """For each point, ``count`` near others as ``neighbour_id`` and ``distance``, by ``place`` from 1.
 

@@ -70,8 +70,8 @@ def _under_main_id(readings: DataFrame, spellings: DataFrame) -> DataFrame:
 def merge_aliases(source: ReadingSource, mart: Mart, aliases_path: str, settings: Settings = DEFAULTS) -> Correction:
     """Correct the mart, up to its watermark, as if every reading had carried the main spelling of its meter's id.
 
-    Readings are pooled before snapshots are chosen, so the hours next to an alias's readings can change too. The rows of
-    the aliases are deleted, and the list of them is stored at ``aliases_path``. Readings and watermarks stay as they
+    Readings are pooled before snapshots are chosen, so the hours next to an alias's readings can change too. The rows
+    of the aliases are deleted, and the list of them is stored at ``aliases_path``. Readings and watermarks stay as they
     are, so an alias that keeps reporting comes back with the next scheduled run.
     """
     watermark = mart.watermark(settings.rollup_job)

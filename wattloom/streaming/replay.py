@@ -34,7 +34,7 @@ def replay(readings: DataFrame, job: Callable[[DataFrame], DataStreamWriter], mi
 
     The files of a stored table are in no particular order, so streaming them a few at a time would push most readings
     behind the watermark, and streaming them all at once would open every window together. Instead consecutive stretches
-    of about equally many readings are delivered to a landing folder, and the job resumes from its checkpoint after each.
+    of equally many readings are delivered to a landing folder, and the job resumes from its checkpoint after each.
     """
     spark, count = readings.sparkSession, readings.count()
     batches = max(min_batches, math.ceil(count / (READINGS_PER_TASK * shuffle_partitions(spark))))
