@@ -46,7 +46,8 @@ class Run:
         """The readings named by ``--readings``."""
         if self.args.readings.startswith("jdbc:"):
             return JdbcSource(self._database(self.args.readings, "SOURCE"), self.args.readings_table)
-        return FrameSource(self.read_readings(self.args.readings), self.args.day_column, self.settings.zone)
+        day_column = self.args.day_column
+        return FrameSource(self.read_readings(self.args.readings, day_column), day_column, self.settings.zone)
 
     @property
     def mart(self) -> Mart:
@@ -59,9 +60,12 @@ class Run:
             return JdbcMart(self._database(location, "MART", self.args.mart_schema))
         return ParquetMart(self.spark, location, self.settings.zone)
 
-    def read_readings(self, path: str) -> DataFrame:
-        """A Parquet table of readings."""
-        return self.spark.read.schema(schemas.READINGS).parquet(path)
+    def read_readings(self, path: str, day_column: str | None = None) -> DataFrame:
+        """A Parquet table of readings that is partitioned by ``day_column``, or else every file under ``path``.
+
+        Left to itself, Spark would overlook files that were appended beside the partitions of ingested exports.
+        """
+        return self.spark.read.schema(schemas.READINGS).parquet(path, recursiveFileLookup=day_column is None)
 
     @property
     def requests(self) -> DataFrame:

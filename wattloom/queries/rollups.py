@@ -105,7 +105,7 @@ def monthly_sql(daily: str) -> str:
                 {sql.each("coalesce(sum({0}), 0) AS {0}", schemas.ENERGY_TOTALS)},
                 {_weighted_means_sql("pt", "pft", "frequency")},
                 max(pt_max) AS pt_max, max(active_power_demand_max) AS active_power_demand_max, min(pft_min) AS pft_min,
-                CAST(count_if(hours_complete > 0) AS INTEGER) AS days_complete,
+                CAST(count(*) FILTER (hours_complete > 0) AS INTEGER) AS days_complete,
                 first(pt_max_at ORDER BY pt_max DESC NULLS LAST, bucket_start) AS pt_max_at,
                 first(pt_max_tariff_band ORDER BY pt_max DESC NULLS LAST, bucket_start) AS pt_max_tariff_band
             FROM {daily} GROUP BY 1, 2)"""
