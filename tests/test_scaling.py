@@ -15,6 +15,7 @@ from wattloom.plans.rollup import closed_buckets, pending_range
 from wattloom.queries import audit, counters, inspection, load, machines, models, quality, rollups, runtime
 from wattloom.queries.trial import reading_source
 from wattloom.settings import HOUR
+from wattloom.sources import folders
 from wattloom.sources.mart import HOURLY
 from wattloom.sources.parquet_mart import ParquetMart
 
@@ -142,3 +143,23 @@ def test_write_that_fails_half_way_leaves_the_old_rows(spark, tmp_path):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     [file] = session.stage(spark.range(0, 1, numPartitions=1)).inputFiles()
     assert session.shared_folder(spark).removeprefix("file:") in file
+
+
+def test_only_a_staged_table_can_be_discarded(spark):
+    staged = session.stage(spark.range(0, 1, numPartitions=1))
+    [file] = staged.inputFiles()
+    with pytest.raises(KeyError):
+        session.discard(spark.read.parquet(file))
+    session.discard(staged)
+    assert not folders.exists(spark, file)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_salted_lookup_spreads_a_hot_key_and_keeps_rows_without_a_match(spark):
+    rows = spark.range(ROWS).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"))
+    table = spark.range(2).select(F.col("id").alias("key"), F.lit("found").alias("value"))
+    with session.configured(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        joined = joins.salted_lookup(rows, table, "key", "id")
+        largest = max(shuffle_sizes(joined), key=sum)
+    assert max(largest) < sum(largest) / 20
+    assert values(joined.groupBy("value").count()) == [("found", ROWS // 3 + 1), (None, 2 * ROWS // 3 - 1)]

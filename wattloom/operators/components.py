@@ -7,11 +7,11 @@ step is a salted minimum per node, so a node with very many neighbours is never
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators.joins import with_group_values
-from wattloom.session import stage
+from wattloom.session import discard, stage
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return (
         with_group_values(both_ways, "centre", {"least": (F.min, "neighbour")}, spread_by="neighbour")
         .where(F.col("neighbour") > centre)
-        .select(F.col("neighbour").alias("node"), F.least(least, centre).alias("root"), (least < centre).alias("moved"))
+        .select(F.col("neighbour").alias("node"), F.least(least, centre).alias("root"))
     )
 
 
@@ -29,12 +29,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
     moved = F.col("root") != F.col("least")
     return with_group_values(edges, "node", {"least": (F.min, "root")}, spread_by="root").select(
-        F.when(moved, F.col("root")).otherwise(F.col("node")).alias("node"),
-        F.col("least").alias("root"),
-        (F.col("moved") | moved).alias("moved"),
+        F.when(moved, F.col("root")).otherwise(F.col("node")).alias("node"), F.col("least").alias("root")
     )
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that points at a root is on no other edge."""
+    ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
+    return not ends.groupBy("end").agg((F.max("points") * F.count("*")).alias("edges")).where("edges > 1").count()
+
+
 def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
     """The least node (``root``) of the component of every linked ``node`` that is not itself the least."""
     edges = stage(
@@ -42,9 +46,7 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
         .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
         .distinct()
     )
-    while True:
-        progress = Observation()
-        stepped = _small_star(_large_star(edges)).groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
-        edges = stage(stepped.observe(progress, F.count_if("moved").alias("moved")).drop("moved"))
-        if not progress.get["moved"]:
-            return edges
+    while not _are_stars(edges):
+        earlier, edges = edges, stage(_small_star(_large_star(edges)).distinct())
+        discard(earlier)
+    return edges

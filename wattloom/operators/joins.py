@@ -7,11 +7,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.session import shuffle_partitions
+
 # This many 64-bit hashes make a broadcast table of about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
-# The number of parts that a large group is split into.
-SALTS = 1024
+
+def _salted(rows: DataFrame, spread_by: Column | str) -> DataFrame:
+    """Add a ``salt`` with enough values that a key with a third of the rows gives no task more than its share."""
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows.sparkSession) // 3 + 1))
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_count: int) -> DataFrame:
@@ -39,7 +43,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column
 
     ``spread_by`` varies within a key. A row of ``table`` is repeated once for each salt that its key occurs with.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), SALTS))
+    salted = _salted(rows, spread_by)
     repeated = salted.select(key, "salt").distinct().join(table, key)
     return salted.join(repeated, [key, "salt"], "left").drop("salt")
 
@@ -52,7 +56,7 @@ def with_group_values(
     ``values`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and what to apply it to. Groups are salted by
     ``spread_by``, a column that varies within them. Only one row per salt meets the others of its group.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), SALTS))
+    salted = _salted(rows, spread_by)
     parts = salted.groupBy(key, "salt").agg(*(merge(value).alias(name) for name, (merge, value) in values.items()))
     wholes = {name: merge(name).over(Window.partitionBy(key)) for name, (merge, _) in values.items()}
     return salted.join(parts.withColumns(wholes), [key, "salt"]).drop("salt")
