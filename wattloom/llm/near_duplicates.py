@@ -137,18 +137,17 @@ def _screen(similarity: Similarity, bands: pa.Array, tiles: pa.ListArray) -> pa.
 
 
 def _confirm(similarity: Similarity, tiles: pa.ListArray) -> pa.StructArray:
-    """Links between classes that hold on the full shingle sets: in each tile, just enough to connect what they all do.
+    """Links between classes that hold on the full shingle sets, as the least class that each one reaches in its tile.
 
     The seats of a tile are in the order of their ids.
     """
     tile_offsets, seats = ragged.unnest(tiles)
-    doc_id, label = seats.field("doc_id").to_numpy(), seats.field("label").to_numpy().copy()
+    doc_id, first_label = seats.field("doc_id").to_numpy(), seats.field("label").to_numpy()
     partner_offsets, partners = ragged.unnest(seats.field("partners"))
     partners, owners = partners.to_numpy(), ragged.owners_of(tile_offsets)
     offsets, members, shingles = _shingle_sets(_split(seats.field("text")), similarity.shingle_words)
     size = np.diff(offsets)
-    last_holder = np.full(len(shingles), -1)
-    links = []
+    label, last_holder = first_label.copy(), np.full(len(shingles), -1)
     for seat in np.flatnonzero(np.diff(partner_offsets)):
         tile = slice(*tile_offsets[owners[seat] : owners[seat] + 2])
         others = tile.start + np.searchsorted(doc_id[tile], partners[partner_offsets[seat] : partner_offsets[seat + 1]])
@@ -156,11 +155,10 @@ def _confirm(similarity: Similarity, tiles: pa.ListArray) -> pa.StructArray:
         last_holder[members[offsets[seat] : offsets[seat + 1]]] = seat
         held = last_holder[members[ragged.ranges(offsets[others], size[others])]] == seat
         common = ragged.sums(held, ragged.offsets_of(size[others]))
-        for other in set(label[others[similarity.reached_by(common, size[seat] + size[others] - common)]]):
-            links.append((label[seat], other))
-            label[tile][label[tile] == other] = label[seat]
-    node, root = np.array(links, np.int64).reshape(-1, 2).T
-    return ragged.as_structs(node=node, root=root)
+        linked = label[np.append(others[similarity.reached_by(common, size[seat] + size[others] - common)], seat)]
+        label[tile][np.isin(label[tile], linked)] = linked.min()
+    _, links = ragged.number_rows(np.column_stack([first_label, label])[label != first_label])
+    return ragged.as_structs(node=links[:, 0], root=links[:, 1])
 
 
 def _digest() -> Column:
@@ -204,7 +202,7 @@ def _contested(docs: DataFrame, sketches: DataFrame, members: DataFrame) -> Data
     ids = broadcast_if_few(stage(members.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()))
     return (
         _identified(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"))
-        .distinct()
+        .dropDuplicates(["doc_id", "digest"])
         .join(sketches.join(ids, "doc_id", "left_semi"), ["doc_id", "digest"])
         .select("doc_id", "n_shingles", "registers", "text", F.octet_length("text").alias("n_bytes"))
     )
@@ -221,6 +219,11 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     )
 
 
+def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the ``label`` of each document's class, which is its own id while it has no link."""
+    return rows.join(roots, F.col("doc_id") == F.col("node"), "left").withColumn("label", F.coalesce("root", "doc_id"))
+
+
 def _remaining_tiles(members: DataFrame, contested: DataFrame, roots: DataFrame) -> DataFrame:
     """Tiles that cover every pair of different classes in a bin.
 
@@ -229,9 +232,7 @@ def _remaining_tiles(members: DataFrame, contested: DataFrame, roots: DataFrame)
     """
     label, weight, block, other = F.col("label"), F.col("weight"), F.col("block"), F.col("other")
     room = F.least(F.greatest("n_bytes", F.lit(BLOCK_BYTES // BLOCK_DOCUMENTS)), F.lit(BLOCK_BYTES))
-    labels = contested.join(roots, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", F.coalesce("root", "doc_id").alias("label"), room.alias("weight")
-    )
+    labels = _labelled(contested, roots).select("doc_id", "label", room.alias("weight"))
     labelled = stage(members.drop("pivot").join(labels, "doc_id"))
     mixed = (
         labelled.groupBy("bin", "label")
@@ -284,15 +285,15 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = stage(sketch_documents(docs, similarity))
     members = stage(_bin_members(sketches, similarity))
     contested = stage(_contested(docs, sketches, members))
-    roots = component_roots(_links(_pivot_tiles(members), contested, similarity), "node", "root")
+    roots = broadcast_if_few(component_roots(_links(_pivot_tiles(members), contested, similarity), "node", "root"))
     further = _links(_remaining_tiles(members, contested, roots), contested, similarity)
-    roots = component_roots(roots.unionByName(further), "node", "root")
+    merged = component_roots(further, "node", "root").toDF("label", "merged_root")
 
     doc_id = F.col("doc_id")
     by_text = (
-        _distinct_texts(sketches)
-        .join(roots, doc_id == F.col("node"), "left")
-        .select("digest", F.coalesce("root", doc_id).alias("root"))
+        _labelled(_distinct_texts(sketches), roots)
+        .join(broadcast_if_few(merged), "label", "left")
+        .select("digest", F.coalesce("merged_root", "label").alias("root"))
     )
     component = F.when(doc_id.isNotNull(), F.coalesce("root", doc_id))
     return salted_lookup(sketches, by_text, "digest", doc_id).withColumns(
