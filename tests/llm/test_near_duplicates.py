@@ -79,6 +79,25 @@ def test_classes_match_a_comparison_of_all_pairs(spark, monkeypatch, size, small
     assert in_order(found, "n_shingles", "component_id", "kept") == brute_force(texts, size)
 
 
+def test_pages_of_one_template_take_linear_work_and_keep_their_few_links(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 8)
+    seats_per_member, remaining_tiles = [], near_duplicates._remaining_tiles
+
+    def counted_tiles(members):
+        tiles = remaining_tiles(members)
+        seats_per_member.append(tiles.count() / members.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", counted_tiles)
+    writer = Writer(3)
+    template = writer.text(164)
+    texts = [f"{template} {writer.text(writer.random.randint(25, 60))}" for _ in range(1200)]
+    texts += [f"{texts[600]} again", f"{template} {writer.text(14)}"]
+    found = in_order(find_near_duplicates(documents(spark, texts)), "n_shingles", "component_id", "kept")
+    assert found == brute_force(texts, 5) and 20 < sum(not kept for _, _, kept in found) < 200
+    assert seats_per_member[0] < 15
+
+
 def test_the_threshold_is_inclusive_and_odd_ids_have_a_defined_class(spark):
     rows = [
         (1, "a b c d e f", "four of five shingles"),

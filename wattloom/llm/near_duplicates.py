@@ -4,8 +4,10 @@
 2. Documents that agree on a band of registers share a *bin*. Only documents of one bin can be linked.
 3. Each document is compared with the *pivot*, the least id, of each of its bins. That is linear work, and it joins a
    group of close copies into one class however large the group is.
-4. Where a bin still holds several classes, every member outside its largest class is compared with all members of
-   other classes. No candidate is dropped: a pair is skipped only if it is known to be in one class.
+4. Where a bin still holds several classes, the remaining pairs are compared. No candidate is dropped, but two kinds of
+   pair are known without a look: two members of the bin's largest class, and two *loners*. A loner has so many
+   shingles that no other candidate has that only a smaller document could be linked to it. Pages that fill in one
+   template are loners, so they too cost linear work.
 
 Steps 3 and 4 are cut into *tiles* of bounded size, so a crowded bin is spread over many tasks and its pairs never
 become rows. In a tile the sketches first rule out pairs by their estimated similarity. Texts are fetched only for
@@ -68,7 +70,7 @@ class Similarity:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator()
 
-    def reached_by(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    def reached_by(self, part: np.ndarray | Column, whole: np.ndarray | Column) -> np.ndarray | Column:
         """Whether ``part / whole`` is at least the threshold, decided in whole numbers."""
         return part * self._ratio.denominator >= whole * self._ratio.numerator
 
@@ -86,10 +88,15 @@ def _shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.n
     return ragged.offsets_by_owner(owners, len(words.texts)), members, shingles
 
 
-def _sketch(similarity: Similarity, strings: pa.Array) -> pa.StructArray:
+def _hashed_sets(strings: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``_shingle_sets``, but with a hash of each shingle that is the same in every batch."""
     words = _split(strings)
-    offsets, members, shingles = _shingle_sets(words, similarity.shingle_words)
-    hashes = ragged.hash_rows(np.pad(hash_strings(words.vocabulary), (0, 1))[shingles])
+    offsets, members, shingles = _shingle_sets(words, size)
+    return offsets, members, ragged.hash_rows(np.pad(hash_strings(words.vocabulary), (0, 1))[shingles])
+
+
+def _sketch(similarity: Similarity, strings: pa.Array) -> pa.StructArray:
+    offsets, members, hashes = _hashed_sets(strings, similarity.shingle_words)
     registers = hyperminhash.sketch(hashes[members], ragged.owners_of(offsets), len(strings))
     return ragged.as_structs(n_shingles=np.diff(offsets), registers=hyperminhash.to_binary(registers))
 
@@ -99,15 +106,26 @@ def _bins(similarity: Similarity, stored: pa.Array) -> pa.ListArray:
     return ragged.as_lists(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
 
 
+def _count_holders(similarity: Similarity, doc_ids: pa.Array, strings: pa.Array) -> pa.StructArray:
+    """For each shingle of a batch, how many documents hold it, and one of them."""
+    offsets, members, hashes = _hashed_sets(strings, similarity.shingle_words)
+    holder = np.zeros(len(hashes), np.int64)
+    holder[members] = np.repeat(doc_ids.to_numpy(), np.diff(offsets))
+    return ragged.as_structs(shingle=hashes.view(np.int64), holders=np.bincount(members), doc_id=holder)
+
+
 def _tile_pairs(offsets: np.ndarray, seats: pa.StructArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In portions, each pair of a probe and a target that sit in one tile and belong to different classes."""
+    """In portions, each pair of a probe and a target that sit in one tile and belong to different classes.
+
+    Where both are probes, their labels decide which asks. The order of the seats would change if a task ran again.
+    """
     label, probe, target = (seats.field(name).to_numpy(zero_copy_only=False) for name in ("label", "probe", "target"))
     probes = np.flatnonzero(probe)
     tiles = ragged.owners_of(offsets)[probes]
     starts, sizes = offsets[tiles], np.diff(offsets)[tiles]
     for part in np.array_split(np.arange(len(probes)), sizes.sum() // _PAIRS_AT_ONCE + 1):
         left, right = np.repeat(probes[part], sizes[part]), ragged.ranges(starts[part], sizes[part])
-        wanted = target[right] & (label[left] != label[right]) & (~probe[right] | (left < right))
+        wanted = target[right] & (label[left] != label[right]) & (~probe[right] | (label[left] < label[right]))
         yield left[wanted], right[wanted]
 
 
@@ -190,11 +208,11 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
 
 
 def _bin_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """``bin``, ``doc_id`` and ``pivot`` for every member of a bin but its pivot."""
+    """``doc_id``, ``bin``, and that bin's ``pivot`` and ``size``, for every member of a bin but its pivot."""
     bins = batch_function(sketches.sparkSession, partial(_bins, similarity), "array<long>")
     entries = _distinct_texts(sketches).select("doc_id", F.explode(bins("registers")).alias("bin"))
     shared = entries.groupBy("bin").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    return entries.join(shared.drop("size"), "bin").where(F.col("doc_id") != F.col("pivot"))
+    return entries.join(shared, "bin").where(F.col("doc_id") != F.col("pivot"))
 
 
 def _contested(docs: DataFrame, sketches: DataFrame, members: DataFrame) -> DataFrame:
@@ -224,40 +242,77 @@ def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, F.col("doc_id") == F.col("node"), "left").withColumn("label", F.coalesce("root", "doc_id"))
 
 
-def _remaining_tiles(members: DataFrame, contested: DataFrame, roots: DataFrame) -> DataFrame:
-    """Tiles that cover every pair of different classes in a bin.
+def _private_shingles(members: DataFrame, contested: DataFrame, similarity: Similarity) -> DataFrame:
+    """For the documents of crowded bins, how many of their shingles none of the others has (``n_private``)."""
+    crowded = members.where(F.col("size") > BLOCK_DOCUMENTS).select("doc_id").distinct()
+    texts = contested.join(crowded, "doc_id", "left_semi").select("doc_id", "text")
+    return (
+        summarise_batches(texts, partial(_count_holders, similarity), "shingle long, holders long, doc_id long")
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), F.max("doc_id").alias("doc_id"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_private"))
+    )
 
-    The members outside a bin's largest class are dealt into its first blocks, and that class into the others. A tile
-    is one of the first blocks with itself or with any later block.
+
+def _described_members(members: DataFrame, contested: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member of a bin with the ``label`` of its class, its ``weight`` in a block, and whether it is a ``loner``.
+
+    A loner would stay below the threshold even with a document of its own size that had all its other shingles. Of two
+    linked documents, the smaller is therefore never one.
+    """
+    size, private = F.col("n_shingles"), F.col("n_private")
+    weight = F.least(F.greatest("n_bytes", F.lit(BLOCK_BYTES // BLOCK_DOCUMENTS)), F.lit(BLOCK_BYTES))
+    loner = F.coalesce(~similarity.reached_by(size - private, size + private), F.lit(False))
+    documents = (
+        _labelled(contested, roots)
+        .join(_private_shingles(members, contested, similarity), "doc_id", "left")
+        .select("doc_id", "label", weight.alias("weight"), loner.alias("loner"))
+    )
+    in_crowded_bin = F.col("loner") & (F.col("size") > BLOCK_DOCUMENTS)
+    return members.join(documents, "doc_id").select("bin", "doc_id", "label", "weight", in_crowded_bin.alias("loner"))
+
+
+def _remaining_tiles(members: DataFrame) -> DataFrame:
+    """Tiles that cover every pair in a bin, but for those within its largest class and those among its loners.
+
+    A bin is dealt into blocks of its largest class, blocks of loners, and blocks of the rest. A tile is two blocks of
+    different kinds, or a block of the rest with itself or with another such.
     """
     label, weight, block, other = F.col("label"), F.col("weight"), F.col("block"), F.col("other")
-    room = F.least(F.greatest("n_bytes", F.lit(BLOCK_BYTES // BLOCK_DOCUMENTS)), F.lit(BLOCK_BYTES))
-    labels = _labelled(contested, roots).select("doc_id", "label", room.alias("weight"))
-    labelled = stage(members.drop("pivot").join(labels, "doc_id"))
+    largest = F.max(F.struct(weight, label, "lonely"))
+    lonely = F.sum("lonely") - largest.lonely
+    kinds = {"rest": F.sum(weight) - largest.weight - lonely, "class": largest.weight, "loners": lonely}
     mixed = (
-        labelled.groupBy("bin", "label")
-        .agg(F.sum(weight).alias("weight"))
+        members.groupBy("bin", "label")
+        .agg(F.sum(weight).alias("weight"), F.sum(weight * F.col("loner").cast("int")).alias("lonely"))
         .groupBy("bin")
-        .agg(
-            F.max(F.struct(weight, label)).label.alias("largest"),
-            F.ceil(F.max(weight) / BLOCK_BYTES).alias("inner_blocks"),
-            F.ceil((F.sum(weight) - F.max(weight)) / BLOCK_BYTES).alias("outer_blocks"),
-        )
-        .where("outer_blocks > 0")
+        .agg(largest.label.alias("largest"), *(F.ceil(load / BLOCK_BYTES).alias(kind) for kind, load in kinds.items()))
+        .where("rest + loners > 0")
+    )
+
+    # The blocks of the rest lie between the other two kinds, so that the partners of every block are consecutive.
+    inside, rest, loners, draw = F.col("class"), F.col("rest"), F.col("loners"), F.xxhash64("doc_id")
+    in_class, is_loner = label == F.col("largest"), F.col("loner")
+    own_block = (
+        F.when(in_class, F.pmod(draw, inside))
+        .when(is_loner, inside + rest + F.pmod(draw, loners))
+        .otherwise(inside + F.pmod(draw, rest))
     )
-    inside, inner, outer = label == F.col("largest"), F.col("inner_blocks"), F.col("outer_blocks")
-    draw = F.xxhash64("doc_id")
+    first_partner = F.when(in_class, inside).otherwise(0)
+    last_partner = inside + rest + F.when(is_loner & ~in_class, 0).otherwise(loners) - 1
     return (
-        labelled.join(mixed, "bin")
-        .withColumn("block", F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)))
+        members.join(mixed, "bin")
+        .withColumn("block", own_block)
+        .withColumn("other", F.explode(F.sequence(first_partner, last_partner)))
         .select(
             F.struct("bin", F.least(block, other).alias("low"), F.greatest(block, other).alias("high")).alias("tile"),
             "doc_id",
             F.pmod("bin", hyperminhash.BUCKETS).alias("band"),
             "label",
-            (block <= other).alias("probe"),
-            (block >= other).alias("target"),
+            (block >= other).alias("probe"),
+            (block <= other).alias("target"),
         )
     )
 
@@ -286,7 +341,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = stage(_bin_members(sketches, similarity))
     contested = stage(_contested(docs, sketches, members))
     roots = broadcast_if_few(component_roots(_links(_pivot_tiles(members), contested, similarity), "node", "root"))
-    further = _links(_remaining_tiles(members, contested, roots), contested, similarity)
+    tiles = _remaining_tiles(stage(_described_members(members, contested, roots, similarity)))
+    further = _links(tiles, contested, similarity)
     merged = component_roots(further, "node", "root").toDF("label", "merged_root")
 
     doc_id = F.col("doc_id")
@@ -309,8 +365,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     those the greatest digest. Rows without an id give one row, with a null ``component_id`` and ``kept`` true. Other
     columns are ignored, and an empty table gives an empty result.
 
-    Work is linear in the corpus, except that the members of a bin which are *not* linked to its largest class are each
-    held against the whole bin. Nothing less could show that they have no link.
+    Work is linear in the corpus, except where a crowded bin holds both a large class and many documents that are just
+    not linked to it. Each of those is held against the whole class, since any one member might be its link.
     """
     return _classify(docs, similarity).select("doc_id", "n_shingles", "component_id", "kept")
 
