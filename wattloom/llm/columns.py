@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from wattloom.session import share_package
 
@@ -34,7 +35,9 @@ def prepare_tasks(spark: SparkSession) -> None:
         spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
 
 
-def batch_function(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def batch_function(
+    spark: SparkSession, function: Callable[..., pa.Array], returns: DataType | str
+) -> Callable[..., Column]:
     """``function``, which maps Arrow arrays to one of the same length, as a function of columns."""
     prepare_tasks(spark)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.functions.arrays import let
 from wattloom.llm.warc import header
 from wattloom.operators.joins import broadcast_if_few, salted_lookup
 from wattloom.session import stage
@@ -90,9 +91,8 @@ def _visit() -> Column:
 
 def _outcome() -> Column:
     """Whether a revisit may take the body of its ``response``, or else why not. Entity tags outrank dates."""
-    sides = (F.col("http_headers"), F.col("response.http_headers"))
-    new_tag, old_tag = (F.regexp_replace(header(side, "etag"), "^W/", "") for side in sides)
-    new_date, old_date = (header(side, "last-modified") for side in sides)
+    new_tag, old_tag = F.col("etag"), F.col("response.etag")
+    new_date, old_date = F.col("last_modified"), F.col("response.last_modified")
     new_digest, old_digest = F.lower("payload_digest"), F.lower("response.payload_digest")
     same_algorithm = F.substring_index(new_digest, ":", 1) == F.substring_index(old_digest, ":", 1)
     not_modified = F.coalesce(F.col("profile").endswith("/server-not-modified"), F.col("status") == 304, F.lit(False))
@@ -121,7 +121,7 @@ def merged_headers(stored: Column, fresh: Column) -> Column:
         replaced = F.transform(new, lambda field: F.lower(field["name"]))
         return F.concat(F.filter(stored, lambda field: ~F.array_contains(replaced, F.lower(field["name"]))), new)
 
-    return F.transform(F.array(updates), apply)[0]
+    return let(updates, apply)
 
 
 def _with_payloads(verdicts: DataFrame, records: DataFrame) -> DataFrame:
@@ -159,10 +159,12 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     ignored, and a table without revisits gives an empty result.
     """
     is_revisit = F.col("warc_type") == "revisit"
-    common = ("record_id", "warc_date", "payload_digest", "http_headers")
+    common = ("record_id", "warc_date", "payload_digest", "etag", "last_modified", "http_headers")
     heads = stage(
         records.where(is_revisit | _is_full_response())
         .withColumn("url", canonical_url(F.col("target_uri")))
+        .withColumn("etag", F.regexp_replace(header("http_headers", "etag"), "^W/", ""))
+        .withColumn("last_modified", header("http_headers", "last-modified"))
         .select("record_key", "url", "warc_type", "status", "truncated", "profile", "refers_to", *common)
     )
     responses = heads.where(~is_revisit).select("record_key", F.struct(*common)).toDF("response_key", "response")

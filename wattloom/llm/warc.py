@@ -6,28 +6,42 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
+from functools import partial
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from wattloom.functions.text import parse_instant
-from wattloom.llm.columns import SLICE_BYTES, batch_function, prepare_tasks, with_fields
+from wattloom.llm.columns import SLICE_BYTES, batch_function, prepare_tasks
 
 _BLANK_LINE = re.compile(rb"\n\r?\n")
-_CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*([0-9]{1,10})\s*$")
+_CONTENT_LENGTH = re.compile(rb"(?m)\n(?i:content-length):[ \t]*([0-9]{1,10})\s*$")
+_FIELD = re.compile(r"\n([^:\r\n]+):([^\r\n]*)")
+_FOLD = re.compile(r"\n[ \t]+")
+_STATUS = re.compile(rb"HTTP/\S+ +([0-9]{3})")
 _GZIP_MAGIC = b"\x1f\x8b"
 
-_PARTS = pa.struct(
+# The columns that hold a field of the WARC header as text.
+_TEXT_FIELDS = {
+    "record_id": "warc-record-id",
+    "warc_type": "warc-type",
+    "target_uri": "warc-target-uri",
+    "warc_date": "warc-date",
+    "profile": "warc-profile",
+    "refers_to": "warc-refers-to",
+    "payload_digest": "warc-payload-digest",
+}
+_HEAD = pa.struct(
     {
-        "record_key": pa.binary(),
-        "warc_head": pa.string(),
-        "http_head": pa.string(),
-        "payload": pa.binary(),
-        "complete": pa.bool_(),
+        **dict.fromkeys(_TEXT_FIELDS, pa.string()),
+        "truncated": pa.bool_(),
+        "status": pa.int32(),
+        "http_headers": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})),
     }
 )
 
@@ -67,29 +81,35 @@ def _head_and_rest(message: bytes) -> tuple[bytes, bytes]:
     return (message[: blank.start()], message[blank.end() :]) if blank else (message, b"")
 
 
-def _parts(record: bytes) -> tuple[bytes, str, str, bytes, bool]:
+def _parts(record: bytes) -> tuple[bytes, bytes, bytes, bool]:
+    """A record's WARC header, HTTP header and payload, and whether its block is as long as announced."""
     head, block = _head_and_rest(record if record.startswith(b"WARC/") else b"")
     length = _CONTENT_LENGTH.search(head)
     block = block[: int(length[1])] if length else block
     http_head, payload = _head_and_rest(block) if block.startswith(b"HTTP/") else (b"", block)
-    complete = length is not None and len(block) == int(length[1])
-    return xxhash.xxh3_128_digest(record), head.decode(errors="replace"), http_head.decode("latin-1"), payload, complete
+    return head, http_head, payload, length is not None and len(block) == int(length[1])
 
 
-def _split_records(records: pa.Array) -> pa.StructArray:
-    return pa.array(map(_parts, records.fill_null(b"").to_pylist()), _PARTS)
+def _fields(head: str) -> list[tuple[str, str]]:
+    """The name and value of each field after the first line, in order. Folded lines are joined."""
+    unfolded = _FOLD.sub(" ", head.replace("\r\n", "\n"))
+    return [(name.strip(), value.strip(" \t")) for name, value in _FIELD.findall(unfolded)]
 
 
-def _headers(head: Column) -> Column:
-    """The ``name`` and ``value`` of each field after the first line, in order. Folded lines are joined."""
-    unfolded = F.regexp_replace(head, r"\r?\n[ \t]+", " ")
-    lines = F.regexp_extract_all(unfolded, F.lit(r"\n([^:\r\n]+:[^\r\n]*)"))
+def _head(record: bytes) -> tuple:
+    warc_head, http_head, _, complete = _parts(record)
+    named = {name.lower(): value for name, value in reversed(_fields(warc_head.decode(errors="replace")))}
+    texts = [named.get(name, "").strip("<>") or None for name in _TEXT_FIELDS.values()]
+    truncated, status = "warc-truncated" in named or not complete, _STATUS.match(http_head)
+    return *texts, truncated, status and int(status[1]), _fields(http_head.decode("latin-1"))
 
-    def field(line: Column) -> Column:
-        parts = F.split(line, ":", 2)
-        return F.struct(F.trim(parts[0]).alias("name"), F.trim(parts[1], F.lit(" \t")).alias("value"))
 
-    return F.transform(lines, field)
+def _payload(record: bytes) -> bytes:
+    return _parts(record)[2]
+
+
+def _of_each(read: Callable[[bytes], object], kind: pa.DataType, records: pa.Array) -> pa.Array:
+    return pa.array(map(read, records.fill_null(b"").to_numpy(zero_copy_only=False)), kind)
 
 
 def header(headers: Column | str, name: str) -> Column:
@@ -103,25 +123,20 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``record_key`` is a 128-bit hash of those bytes, which tells records apart even if their ids are missing or reused.
     ``truncated`` is true if the crawler said so, or if the block is shorter than announced. A field that is missing or
     unreadable is null, as are all fields of a null record and of one that does not start with ``WARC/``.
+
+    Key, headers and payload are read separately, so that a plan pays only for those that it uses.
     """
-    returns = "record_key binary, warc_head string, http_head string, payload binary, complete boolean"
-    split = batch_function(records.sparkSession, _split_records, returns)
-
-    def field(name: str) -> Column:
-        value = F.regexp_extract("warc_head", rf"\n(?i:warc-{name}):[ \t]*(?:\r?\n[ \t]+)?([^\r\n]*)", 1)
-        return F.nullif(F.trim(value, F.lit(" \t<>")), F.lit(""))
-
-    return with_fields(records.select("record"), split("record")).select(
-        "record_key",
-        field("record-id").alias("record_id"),
-        F.lower(field("type")).alias("warc_type"),
-        field("target-uri").alias("target_uri"),
-        parse_instant(field("date")).alias("warc_date"),
-        field("profile").alias("profile"),
-        field("refers-to").alias("refers_to"),
-        field("payload-digest").alias("payload_digest"),
-        (field("truncated").isNotNull() | ~F.col("complete")).alias("truncated"),
-        F.regexp_extract("http_head", r"^HTTP/\S+ +([0-9]{3})", 1).try_cast("int").alias("status"),
-        _headers(F.col("http_head")).alias("http_headers"),
-        "payload",
+
+    def part(read: Callable[[bytes], object], kind: pa.DataType) -> Column:
+        function = batch_function(records.sparkSession, partial(_of_each, read, kind), from_arrow_type(kind))
+        # This keeps Spark from running it a second time for a filter.
+        return function.asNondeterministic()("record")
+
+    parts = records.select(
+        part(xxhash.xxh3_128_digest, pa.binary()).alias("record_key"),
+        part(_head, _HEAD).alias("head"),
+        part(_payload, pa.binary()).alias("payload"),
+    )
+    return parts.select("record_key", "head.*", "payload").withColumns(
+        {"warc_type": F.lower("warc_type"), "warc_date": parse_instant(F.col("warc_date"))}
     )
