@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 from wattloom.session import share_package
 
 # A function sees this many bytes at a time, or one row if that is larger. Its working arrays take some 30 times more.
-SLICE_BYTES = 2_500_000
+SLICE_BYTES = 1_250_000
 
 # Spark's own limit of 64 MB would be buffered several times over by every task.
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -28,6 +28,11 @@ def _slices(columns: Sequence[pa.Array]) -> Iterator[Sequence[pa.Array]]:
         yield columns
 
 
+def _give_memory_back() -> None:
+    """An executor keeps its idle Python workers, and each would hold on to all that Arrow ever used in it."""
+    pa.default_memory_pool().release_unused()
+
+
 def prepare_tasks(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, and keep their batches small unless the session says otherwise."""
     share_package(spark)
@@ -42,7 +47,9 @@ def batch_function(
     prepare_tasks(spark)
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*part) for part in _slices(columns)])
+        result = pa.concat_arrays([function(*part) for part in _slices(columns)])
+        _give_memory_back()
+        return result
 
     return F.arrow_udf(in_slices, returns)
 
@@ -55,6 +62,7 @@ def summarise_batches(rows: DataFrame, function: Callable[..., pa.StructArray],
         for batch in batches:
             for part in _slices(batch.columns):
                 yield pa.RecordBatch.from_struct_array(function(*part))
+            _give_memory_back()
 
     return rows.mapInArrow(in_slices, schema)
 
