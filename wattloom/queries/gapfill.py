@@ -12,7 +12,7 @@ from wattloom.functions import periods
 from wattloom.functions.energy import or_zero
 from wattloom.operators import gapfill, rollups, worksheet
 from wattloom.operators.gapfill_in_order import allocate_in_order
-from wattloom.plans.gapfill import export_worksheet, fill_gaps
+from wattloom.plans.gapfill import export_worksheet, fill_gaps, store_estimates
 from wattloom.queries import sql
 from wattloom.queries.rollups import daily_sql
 from wattloom.queries.trial import rolled_up_mart, trial_mart
@@ -48,9 +48,9 @@ def gap_fill_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the fill job and return its estimates as the hourly table now holds them."""
+    """Store the estimates and return them as the hourly table now holds them. No other stored row changes."""
     mart = trial_mart(spark, data_dir, "hourly_history")
-    fill = fill_gaps(_requests(spark, data_dir), mart)
+    fill = store_estimates(_requests(spark, data_dir), mart)
     return mart.read(HOURLY).join(fill.estimates, list(BUCKET_KEY), "left_semi")
 
 
