@@ -82,6 +82,13 @@ def test_removal_of_documents_and_of_spans_keeps_all_other_columns(spark):
     assert in_order(found, "n_hit", "row", "hits") == [(0, 1, 2), (11, 1, 2), *[(0, 1, 2)] * 2]
 
 
+def test_a_cut_that_would_join_two_halves_of_an_item_drops_the_document(spark):
+    items = benchmark(spark, [(1, QUESTION), (2, "name the largest moon")])
+    nested = QUESTION.replace("flows", "flows (name the largest moon)")
+    cut = remove_contaminated_spans(documents(spark, [nested, "Name the largest moon", "name the moon"]), items)
+    assert in_order(cut, "doc_id", "text") == [(1, ""), (2, "name the moon")]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, QUESTION)])).count() == 0
     found = find_contamination(documents(spark, [QUESTION]), benchmark(spark, []))

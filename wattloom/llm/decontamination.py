@@ -195,8 +195,13 @@ def _outside_spans(strings: pa.Array, span_lists: pa.ListArray) -> pa.Array:
 
 
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """``docs`` with each run of hit words cut out of ``text``. A null text stays null; no other column changes."""
-    row, hit = F.col("row"), F.col("n_hit") > 0
+    """``docs`` with each run of hit words cut out of ``text``. A null text stays null; no other column changes.
+
+    A cut joins the words on its two sides, which form a new window if one item was quoted within another. So the texts
+    that were cut are scanned again, and those that still have a hit are dropped. The result never has one.
+    """
+    row, text, hit = F.col("row"), F.col("text"), F.col("n_hit") > 0
     rest = batch_function(docs.sparkSession, _outside_spans, "string")(F.when(hit, whole_text()), "spans")
-    row = F.when(hit, row.withField("text", rest)).otherwise(row)
-    return find_contamination(packed(docs), benchmark, **options).select(F.inline(F.array(row)))
+    cut = find_contamination(packed(docs), benchmark, **options).select(row, F.when(hit, rest).alias("text"))
+    restored = F.when(text.isNull(), row).otherwise(row.withField("text", text))
+    return remove_contaminated_documents(cut, benchmark, **options).select(F.inline(F.array(restored)))
