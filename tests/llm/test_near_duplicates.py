@@ -79,23 +79,47 @@ def test_classes_match_a_comparison_of_all_pairs(spark, monkeypatch, size, small
     assert in_order(found, "n_shingles", "component_id", "kept") == brute_force(texts, size)
 
 
-def test_pages_of_one_template_take_linear_work_and_keep_their_few_links(spark, monkeypatch):
+@pytest.fixture
+def work(monkeypatch):
+    """With small blocks: how many ``members`` of bins a search deals into tiles, and the ``seats`` that they take."""
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 8)
-    seats_per_member, remaining_tiles = [], near_duplicates._remaining_tiles
+    counts, remaining_tiles = {}, near_duplicates._remaining_tiles
 
     def counted_tiles(members):
         tiles = remaining_tiles(members)
-        seats_per_member.append(tiles.count() / members.count())
+        counts.update(members=members.count(), seats=tiles.count())
         return tiles
 
     monkeypatch.setattr(near_duplicates, "_remaining_tiles", counted_tiles)
+    return counts
+
+
+def test_near_misses_are_not_held_against_a_large_class_but_a_link_to_one_member_is_found(spark, work):
+    writer = Writer(4)
+    original = writer.words(204)
+
+    def variant(name, edits):
+        places = writer.random.sample(range(5, 200, 5), edits)
+        return " ".join(f"{name}-{at}" if at in places else word for at, word in enumerate(original))
+
+    texts = [variant(f"copy{number}", 1) for number in range(300)]
+    texts += [variant(f"miss{number}", 6) for number in range(300)]
+    texts.append(f"{texts[150]} {writer.text(48)}")
+    found = in_order(find_near_duplicates(documents(spark, texts)), "n_shingles", "component_id", "kept")
+    assert found == brute_force(texts, 5)
+    assert [root for _, root, _ in found] == [*[0] * 300, *range(300, 600), 0]
+    bands = hyperminhash.BUCKETS // Similarity().band_width
+    assert work["seats"] < bands * len(texts)
+
+
+def test_pages_of_one_template_take_linear_work_and_keep_their_few_links(spark, work):
     writer = Writer(3)
     template = writer.text(164)
     texts = [f"{template} {writer.text(writer.random.randint(25, 60))}" for _ in range(1200)]
     texts += [f"{texts[600]} again", f"{template} {writer.text(14)}"]
     found = in_order(find_near_duplicates(documents(spark, texts)), "n_shingles", "component_id", "kept")
     assert found == brute_force(texts, 5) and 20 < sum(not kept for _, _, kept in found) < 200
-    assert seats_per_member[0] < 15
+    assert work["seats"] < 15 * work["members"]
 
 
 def test_the_threshold_is_inclusive_and_odd_ids_have_a_defined_class(spark):

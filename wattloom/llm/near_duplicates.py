@@ -7,7 +7,7 @@
 4. Where a bin still holds several classes, the remaining pairs are compared. No candidate is dropped, but two kinds of
    pair are known without a look: two members of the bin's largest class, and two *loners*. A loner has so many
    shingles that no other candidate has that only a smaller document could be linked to it. Pages that fill in one
-   template are loners, so they too cost linear work.
+   template are loners, so they too cost linear work. A loner leaves a bin in which no document is small enough.
 
 Steps 3 and 4 are cut into *tiles* of bounded size, so a crowded bin is spread over many tasks and its pairs never
 become rows. In a tile the sketches first rule out pairs by their estimated similarity. Texts are fetched only for
@@ -203,16 +203,18 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
     return (
         sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.any_value("registers").alias("registers"))
+        .agg(F.min("doc_id").alias("doc_id"), *(F.any_value(name).alias(name) for name in ("n_shingles", "registers")))
     )
 
 
 def _bin_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id``, ``bin``, and that bin's ``pivot`` and ``size``, for every member of a bin but its pivot."""
+    """``doc_id``, ``bin``, and that bin's ``pivot``, ``size`` and ``fewest_shingles``, for all members but pivots."""
     bins = batch_function(sketches.sparkSession, partial(_bins, similarity), "array<long>")
-    entries = _distinct_texts(sketches).select("doc_id", F.explode(bins("registers")).alias("bin"))
-    shared = entries.groupBy("bin").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    return entries.join(shared, "bin").where(F.col("doc_id") != F.col("pivot"))
+    entries = _distinct_texts(sketches).select("doc_id", "n_shingles", F.explode(bins("registers")).alias("bin"))
+    totals = entries.groupBy("bin").agg(
+        F.min("doc_id").alias("pivot"), F.count("*").alias("size"), F.min("n_shingles").alias("fewest_shingles")
+    )
+    return entries.drop("n_shingles").join(totals.where("size > 1"), "bin").where(F.col("doc_id") != F.col("pivot"))
 
 
 def _contested(docs: DataFrame, sketches: DataFrame, members: DataFrame) -> DataFrame:
@@ -260,18 +262,27 @@ def _described_members(members: DataFrame, contested: DataFrame, roots: DataFram
     """Each member of a bin with the ``label`` of its class, its ``weight`` in a block, and whether it is a ``loner``.
 
     A loner would stay below the threshold even with a document of its own size that had all its other shingles. Of two
-    linked documents, the smaller is therefore never one.
+    linked documents, the smaller is therefore never one. A member that would stay below it even with a document as
+    small as the bin's smallest has no link in that bin, and is left out.
     """
-    size, private = F.col("n_shingles"), F.col("n_private")
+    private = F.when(F.col("size") > BLOCK_DOCUMENTS, F.col("n_private"))
+    shared = F.col("n_shingles") - private
+
+    def out_of_reach(least_partner_size: str) -> Column:
+        least_union = private + F.greatest(shared, least_partner_size)
+        return F.coalesce(~similarity.reached_by(shared, least_union), F.lit(False))
+
     weight = F.least(F.greatest("n_bytes", F.lit(BLOCK_BYTES // BLOCK_DOCUMENTS)), F.lit(BLOCK_BYTES))
-    loner = F.coalesce(~similarity.reached_by(size - private, size + private), F.lit(False))
     documents = (
         _labelled(contested, roots)
         .join(_private_shingles(members, contested, similarity), "doc_id", "left")
-        .select("doc_id", "label", weight.alias("weight"), loner.alias("loner"))
+        .select("doc_id", "label", weight.alias("weight"), "n_shingles", "n_private")
+    )
+    return (
+        members.join(documents, "doc_id")
+        .where(~out_of_reach("fewest_shingles"))
+        .select("bin", "doc_id", "label", "weight", out_of_reach("n_shingles").alias("loner"))
     )
-    in_crowded_bin = F.col("loner") & (F.col("size") > BLOCK_DOCUMENTS)
-    return members.join(documents, "doc_id").select("bin", "doc_id", "label", "weight", in_crowded_bin.alias("loner"))
 
 
 def _remaining_tiles(members: DataFrame) -> DataFrame:
@@ -365,8 +376,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     those the greatest digest. Rows without an id give one row, with a null ``component_id`` and ``kept`` true. Other
     columns are ignored, and an empty table gives an empty result.
 
-    Work is linear in the corpus, except where a crowded bin holds both a large class and many documents that are just
-    not linked to it. Each of those is held against the whole class, since any one member might be its link.
+    Work is linear in the corpus, except where a crowded bin holds many documents that just miss a large class or each
+    other, and that have too few shingles of their own to show it. Each of those is held against the whole bin.
     """
     return _classify(docs, similarity).select("doc_id", "n_shingles", "component_id", "kept")
 
