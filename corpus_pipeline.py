@@ -16,7 +16,7 @@ from wattloom.llm.decontamination import remove_contaminated_documents
 from wattloom.llm.near_duplicates import remove_near_duplicates
 from wattloom.llm.pii import redact_personal_data
 from wattloom.llm.queries import BYTE_BPE_FILE, held_out, read_table, round_trip_digests, tokenizer_file
-from wattloom.session import stage
+from wattloom.session import discard, stage
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +63,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written to the shared folder and read back for the next."""
-    docs = read_table(spark, sf_dir)
-    for number, (_, apply) in enumerate(STAGES):
-        docs = apply(spark, stage(docs) if number else docs, sf_dir)
-    return docs
+    """Apply the stages to the documents. Each result is written to the shared folder and read back for the next.
+
+    A result is deleted once its successor is written, so the folder holds at most two copies of the corpus.
+    """
+    *cleaning, last = (apply for _, apply in STAGES)
+    docs = source = read_table(spark, sf_dir)
+    for apply in cleaning:
+        earlier, docs = docs, stage(apply(spark, docs, sf_dir))
+        if earlier is not source:
+            discard(earlier)
+    return last(spark, docs, sf_dir)

@@ -2,11 +2,13 @@
 
 import hashlib
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import Writer, in_order, table
+from wattloom import session
 from wattloom.session import stage
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -62,7 +64,8 @@ def test_each_stage_takes_its_own_decisions_and_leaves_the_rest_alone(spark, dat
         assert {value for row in rows for value in row[3:]} == {"mine"}
 
 
-def test_the_whole_run_encodes_what_is_left(spark, data_dir):
+def test_the_whole_run_encodes_what_is_left_and_keeps_one_copy_of_the_texts(spark, data_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
     left = {
         doc_id: hashlib.sha256(text.encode()).hexdigest()
         for doc_id, text in (TEXTS | {60: MASKED}).items()
@@ -71,6 +74,7 @@ def test_the_whole_run_encodes_what_is_left(spark, data_dir):
     rows = in_order(corpus_pipeline.run(spark, data_dir), "doc_id", "decoded_sha256", "n_tokens", "token_ids")
     assert {row[0]: row[1] for row in rows} == left
     assert len(rows) == len(left) and all(count == len(ids) > 0 for _, _, count, ids in rows)
+    assert len({file.parent for file in tmp_path.glob("*/*.parquet") if "text" in pq.read_schema(file).names}) == 1
 
 
 @pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)

@@ -32,7 +32,7 @@ from wattloom.llm.columns import batch_function, summarise_batches, whole_text,
 from wattloom.llm.words import NOT_SPACE, Texts, Words, hash_strings
 from wattloom.operators.components import component_roots
 from wattloom.operators.joins import broadcast_if_few, salted_lookup
-from wattloom.session import stage
+from wattloom.session import discard, stage
 
 # One side of a tile holds about this many documents, or fewer if their texts reach this many bytes first.
 BLOCK_DOCUMENTS = 128
@@ -352,9 +352,11 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = stage(_bin_members(sketches, similarity))
     contested = stage(_contested(docs, sketches, members))
     roots = broadcast_if_few(component_roots(_links(_pivot_tiles(members), contested, similarity), "node", "root"))
-    tiles = _remaining_tiles(stage(_described_members(members, contested, roots, similarity)))
-    further = _links(tiles, contested, similarity)
+    described = stage(_described_members(members, contested, roots, similarity))
+    further = _links(_remaining_tiles(described), contested, similarity)
     merged = component_roots(further, "node", "root").toDF("label", "merged_root")
+    for finished in (members, contested, described):
+        discard(finished)
 
     doc_id = F.col("doc_id")
     by_text = (
