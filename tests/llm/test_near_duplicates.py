@@ -108,8 +108,7 @@ def test_near_misses_are_not_held_against_a_large_class_but_a_link_to_one_member
     found = in_order(find_near_duplicates(documents(spark, texts)), "n_shingles", "component_id", "kept")
     assert found == brute_force(texts, 5)
     assert [root for _, root, _ in found] == [*[0] * 300, *range(300, 600), 0]
-    bands = hyperminhash.BUCKETS // Similarity().band_width
-    assert work["seats"] < bands * len(texts)
+    assert work["seats"] < 2 * len(texts)
 
 
 def test_pages_of_one_template_take_linear_work_and_keep_their_few_links(spark, work):
