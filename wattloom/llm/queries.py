@@ -1,8 +1,9 @@
 """The corpus operators as functions of ``(spark, data_dir)``, for a folder of Parquet tables.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``), ``benchmark`` (``item_id``,
-``text``) and ``labels`` (``doc_id``, ``toxic``). Each query gives one row per document. Long results such as token ids
-are reported as SHA-256 digests, so that two runs can be compared cheaply.
+``text``), ``labels`` (``doc_id``, ``toxic``) and ``embeddings`` (``vec_id``, ``embedding``). Each query gives one row
+per document or vector. Long results such as token ids are reported as SHA-256 digests, so that two runs can be compared
+cheaply.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.llm import byte_bpe, language, pii, sharding, toxicity
+from wattloom.llm import byte_bpe, language, merkle, pii, secrets, sharding, toxicity
+from wattloom.llm.clustering import cluster_vectors
 from wattloom.llm.decontamination import find_contamination
 from wattloom.llm.near_duplicates import Similarity, find_near_duplicates
 from wattloom.llm.quality import judge_documents
@@ -23,6 +25,9 @@ from wattloom.session import scratch_folder
 BYTE_BPE_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_BPE_FILE = "word_bpe_49k.json"
 
+# What a manifest of the documents commits to, in this order.
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One table of the folder."""
@@ -43,6 +48,19 @@ def _digest(values: Column | str) -> Column:
     return F.sha2(F.array_join(values, ","), 256)
 
 
+def _span_report(spans: str, base: Column, kinds: tuple[str, ...]) -> list[Column]:
+    """Counts by kind and a digest of the ``base`` spans, and all ``spans`` as text."""
+
+    def labels(some: Column | str) -> Column:
+        return F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    return [
+        *((F.size(base) - F.size(F.array_remove(base.kind, kind))).cast("long").alias(f"n_{kind}") for kind in kinds),
+        _digest(labels(base)).alias("base_sha256"),
+        F.array_join(labels(spans), ",").alias("spans"),
+    ]
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of the benchmark, and from how many items."""
     return find_contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
@@ -129,17 +147,10 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a digest of the identifiers in plain view, and all ``spans``, with the disguised ones."""
-
-    def labels(spans: Column | str) -> Column:
-        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-
     plain = F.filter("pii_spans", lambda span: ~span.disguised)
-    counts = {kind: F.size(plain) - F.size(F.array_remove(plain.kind, kind)) for kind in pii.KINDS}
     return pii.find_personal_data(read_table(spark, data_dir)).select(
         "doc_id",
-        *(count.cast("long").alias(f"n_{kind}") for kind, count in counts.items()),
-        _digest(labels(plain)).alias("base_sha256"),
-        F.array_join(labels("pii_spans"), ",").alias("spans"),
+        *_span_report("pii_spans", plain, pii.KINDS),
         (F.size("pii_spans") - F.size(plain)).cast("long").alias("n_disguised"),
     )
 
@@ -188,3 +199,73 @@ def document_token_counts(
     """The bytes and tokens of each document under the word-level vocabulary, and whether it exceeds a context."""
     tokenizer = WordTokenizer.load(tokenizer_file(WORD_BPE_FILE, tokenizer_dir))
     return count_tokens(read_table(spark, data_dir), tokenizer).withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def verified_documents(docs: DataFrame, copy: DataFrame, manifest_dir: str | None = None) -> DataFrame:
+    """Each document's proof in a manifest with a tree per language, and whether its row in ``copy`` passes that proof.
+
+    The manifest is written to ``manifest_dir``, or else to a new scratch folder.
+    """
+    path = manifest_dir or scratch_folder(docs.sparkSession, "manifest")
+    manifest = merkle.write_manifest(docs, path, MANIFEST_FIELDS, group="lang")
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.left, step.right)), "")
+    return manifest.verify(copy).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).alias("root"),
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each vector of 64 components after three rounds with 16 centroids, and how tight the clusters are."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), clusters=16, dimensions=64, rounds=3)
+    clusters = found.clusters().withColumn("centroid_sha256", _digest("centroid"))
+    return found.assignments.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def _nearest_sql(centroids: str) -> str:
+    return f"""
+        SELECT vec_id, point, cluster, centroid,
+            list_sum([(point[i] - centroid[i]) * (point[i] - centroid[i]) FOR i IN range(1, 65)])::BIGINT AS distance
+        FROM points, {centroids} QUALIFY row_number() OVER (PARTITION BY draw ORDER BY distance, cluster) = 1"""
+
+
+def _moved_sql(centroids: str) -> str:
+    return f"""
+        SELECT cluster, coalesce(mean, centroid) AS centroid FROM {centroids} LEFT JOIN (
+            SELECT cluster, list(value ORDER BY axis) AS mean FROM (
+                SELECT cluster, axis, floor(sum(point[axis]) / count(*))::BIGINT AS value
+                FROM ({_nearest_sql(centroids)}), range(1, 65) axes(axis) GROUP BY ALL)
+            GROUP BY cluster) USING (cluster)"""
+
+
+EMBEDDING_CLUSTERS_SQL = f"""
+WITH points AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point,
+        row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1 AS draw
+    FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), seeds AS (SELECT draw::INTEGER AS cluster, point AS centroid FROM points WHERE draw < 16),
+moved_once AS ({_moved_sql("seeds")}),
+moved_twice AS ({_moved_sql("moved_once")}),
+moved_thrice AS ({_moved_sql("moved_twice")})
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM ({_nearest_sql("moved_thrice")})
+"""
+
+
+def secret_spans(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Counts and a digest of what the three base rules find in each document, and the ``spans`` of all rules.
+
+    The ledger is kept in ``ledger_dir``, where it spares later scans their work, or else in a new scratch folder.
+    """
+    ledger = secrets.Ledger(spark, ledger_dir or scratch_folder(spark, "secret-ledger"))
+    base = F.filter("secrets", lambda span: span.rule.isin(*(rule.name for rule in secrets.BASE_RULES)))
+    findings = ledger.scan(read_table(spark, data_dir)).findings
+    return findings.select("doc_id", *_span_report("secrets", base, secrets.KINDS))
