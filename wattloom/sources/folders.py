@@ -1,52 +1,104 @@
-"""Partitioned Parquet folders on any file system that Spark can read."""
+"""Parquet folders, and small files beside them, on any file system that Spark can read."""
 
 from __future__ import annotations
 
+import hashlib
 import io
 from collections.abc import Callable, Sequence
 from contextlib import closing
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SUMMARY_FILE = "_common_metadata"
 
-def _resolve(spark: SparkSession, folder: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+# The key under which Spark looks for its own form of the schema in a Parquet footer.
+_SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
+
+
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system of a location, and the location as one of its paths."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def exists(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder exists."""
-    file_system, path = _resolve(spark, folder)
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a folder or file exists."""
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
-def move(spark: SparkSession, folder: str, target: str) -> None:
-    """Give a folder a new path on the same file system."""
-    (file_system, old), (_, new) = _resolve(spark, folder), _resolve(spark, target)
+def file_size(spark: SparkSession, file: str) -> int:
+    """The length of a file in bytes."""
+    file_system, path = resolve(spark, file)
+    return file_system.getFileStatus(path).getLen()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in a folder; none if it does not exist."""
+    file_system, path = resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    # Joined inside the JVM, a long listing costs one call instead of several per entry.
+    children = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(children).mkString("\0")
+    return sorted(child.rpartition("/")[2] for child in listing.split("\0") if child)
+
+
+def move(spark: SparkSession, location: str, target: str) -> None:
+    """Give a folder or file a new path on the same file system."""
+    (file_system, old), (_, new) = resolve(spark, location), resolve(spark, target)
     if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
-        raise OSError(f"could not move {folder} to {target}")
+        raise OSError(f"could not move {location} to {target}")
+
+
+def write_file(spark: SparkSession, file: str, content: bytes = b"") -> None:
+    """Write a small file."""
+    file_system, path = resolve(spark, file)
+    with closing(file_system.create(path)) as output:
+        output.write(content)
+
+
+def read_file(spark: SparkSession, file: str) -> bytes | None:
+    """The content of a small file; None if it does not exist."""
+    file_system, path = resolve(spark, file)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as source:
+        return bytes(source.readAllBytes())
 
 
 def declare_schema(spark: SparkSession, folder: str, schema: StructType) -> None:
-    """Record a table's columns in Parquet's summary file, so that it can be read even while it has no rows."""
+    """Record a table's columns in Parquet's summary file, which Spark prefers to the footers of the data files.
+
+    So the table can be read while it has no rows, and with all its columns while older files lack some.
+    """
     summary = io.BytesIO()
-    pq.write_metadata(to_arrow_schema(schema), summary, store_schema=False)
-    file_system, path = _resolve(spark, f"{folder}/_common_metadata")
-    with closing(file_system.create(path)) as output:
-        output.write(summary.getvalue())
+    pq.write_metadata(to_arrow_schema(schema).with_metadata({_SPARK_SCHEMA: schema.json()}), summary)
+    write_file(spark, f"{folder}/{_SUMMARY_FILE}", summary.getvalue())
+
+
+def declared_schema(spark: SparkSession, folder: str) -> StructType | None:
+    """What :func:`declare_schema` recorded; None if it never ran, or was stopped half way."""
+    try:
+        return from_arrow_schema(pq.read_schema(io.BytesIO(read_file(spark, f"{folder}/{_SUMMARY_FILE}") or b"")))
+    except pa.ArrowInvalid:
+        return None
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values in the ``column=value`` subfolders of a table, found without listing any data file."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    names = [status.getPath().getName() for status in file_system.listStatus(path)]
-    return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+    """The values in the ``column=value`` subfolders of a table, found without listing any data file.
+
+    A subfolder that names another column is an error, since its rows would be overlooked.
+    """
+    names = [name for name in names_in(spark, folder) if "=" in name and not name.startswith(".")]
+    if strangers := [name for name in names if not name.startswith(f"{column}=")]:
+        raise ValueError(f"{folder} should be partitioned by {column}, but holds {strangers[0]}")
+    return [name.removeprefix(f"{column}=") for name in names]
 
 
 def read_folders(spark: SparkSession, schema: StructType | str, paths: Sequence[str], **options: str) -> DataFrame:
@@ -69,10 +121,16 @@ def folder_name(text: Column) -> Column:
     return F.concat(F.lit("md5-"), F.md5(text))
 
 
+def folder_name_of(text: str) -> str:
+    """The :func:`folder_name` of one text."""
+    return f"md5-{hashlib.md5(text.encode(), usedforsecurity=False).hexdigest()}"
+
+
 def overwrite_partitions(rows: DataFrame, folder: str, *columns: str) -> None:
     """Replace the partitions for which there are ``rows``, and no others.
 
     Spark swaps them in once the whole write has succeeded. So ``rows`` may be computed from the very partitions that
-    they replace, and a task that is run again after an executor was lost still finds the old files.
+    they replace, and a task that is run again after an executor was lost still finds the old files. A crash during the
+    swap can lose a partition; rows that cannot be computed again belong in a :mod:`wattloom.sources.partitions` table.
     """
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(folder)
