@@ -1,8 +1,15 @@
 """Helpers for tests of jobs that maintain a mart."""
 
+import shutil
+from contextlib import contextmanager
+from pathlib import Path
+
+import pytest
+
 from tests.compare import assert_same_rows
 from wattloom.operators import rollups, snapshots
 from wattloom.settings import DEFAULTS
+from wattloom.sources import folders
 from wattloom.sources.mart import DAILY, DAY_COUNTERS, FIVE_MINUTE, HOURLY, MONTHLY
 from wattloom.sources.parquet_mart import ParquetMart
 
@@ -18,6 +25,28 @@ class StopsAt(ParquetMart):
         return super().upsert(table, rows, days)
 
 
+@contextmanager
+def stopping_mid_swap(table_path: str):
+    """Within the block, a write to this table dies at the worst moment: old partitions are gone, new ones not there."""
+    overwrite = folders.overwrite_partitions
+
+    def delete_and_stop(rows, folder, *columns):
+        if folder != table_path:
+            return overwrite(rows, folder, *columns)
+        for partition in rows.select(*columns).distinct().collect():
+            shutil.rmtree(Path(folder, *map("{}={}".format, columns, partition)), ignore_errors=True)
+        raise OSError("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped for the test"):
+        patch.setattr(folders, "overwrite_partitions", delete_and_stop)
+        yield
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files under a folder, with the time of their last change."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
+
+
 def assert_mart_holds_all(mart, rows, settings=DEFAULTS):
     """Assert that the five aggregate tables equal a computation from these readings in one go."""
     daily = rollups.daily_from_readings(rows, settings)

@@ -40,12 +40,13 @@ log = logging.getLogger(__name__)
 class PendingRange:
     """What one run has to do: the buckets from ``start`` that end by ``cutoff``.
 
-    ``readings`` run from the snapshot tolerance before ``start`` up to the clock.
+    ``readings`` run from the snapshot tolerance before ``start`` up to the clock. ``watermark`` is the stored one.
     """
 
     start: datetime
     cutoff: datetime
     readings: DataFrame
+    watermark: datetime | None
 
 
 def first_watermark(source: ReadingSource, as_of: datetime, settings: Settings) -> datetime:
@@ -66,12 +67,10 @@ def pending_range(
     as_of = clock.as_utc(as_of)
     cutoff = as_of - settings.lag
     watermark = mart.watermark(settings.rollup_job)
-    if watermark is None:
-        watermark = min(first_watermark(source, as_of, settings), cutoff)
-    elif watermark >= cutoff:
+    if watermark and watermark >= cutoff:
         return None
-    start = lookback_start(watermark, settings)
-    return PendingRange(start, cutoff, source.fetch(start - settings.tolerance, as_of + MICROSECOND))
+    start = lookback_start(watermark or min(first_watermark(source, as_of, settings), cutoff), settings)
+    return PendingRange(start, cutoff, source.fetch(start - settings.tolerance, as_of + MICROSECOND), watermark)
 
 
 def closed_buckets(pending: PendingRange, settings: Settings = DEFAULTS) -> list[Change]:
@@ -154,7 +153,8 @@ def refresh_rollups(
 ) -> RowCounts:
     """Bring the aggregate tables from the watermark up to ``as_of`` minus the lag, creating the mart if need be.
 
-    The watermark moves last, so a run that stops can be started again. Returns the rows written per table.
+    The watermark moves last, so a run that stops can be started again. A run that another has overtaken leaves it
+    alone and raises ``StaleRunError``. Returns the rows written per table.
     """
     mart.create_tables()
     pending = pending_range(source, mart, as_of or clock.now(), settings)
@@ -163,7 +163,7 @@ def refresh_rollups(
         return {table.name: 0 for table in AGGREGATE_TABLES}
     written = store_pending(source, mart, pending, settings)
     written |= roll_up_days(mart, Days.overlapping(pending.start, pending.cutoff, settings.zone), settings)
-    mart.set_watermark(settings.rollup_job, pending.cutoff)
+    mart.move_watermark(settings.rollup_job, pending.watermark, pending.cutoff)
     log.info("%s covered %s to %s and wrote %s", settings.rollup_job, pending.start, pending.cutoff, written)
     return written
 

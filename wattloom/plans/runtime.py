@@ -58,10 +58,10 @@ def _sessions_on(source: ReadingSource, days: Days, settings: Settings) -> DataF
     return runtime_rows(source.within(days.ranges()), settings)
 
 
-def _advance_watermark(mart: Mart, days: Days, settings: Settings) -> None:
+def _advance_watermark(mart: Mart, started_from: datetime | None, days: Days, settings: Settings) -> None:
     if days:
         _, end_of_last_day = days.ranges()[-1]
-        mart.set_watermark(settings.runtime_job, end_of_last_day)
+        mart.move_watermark(settings.runtime_job, started_from, end_of_last_day)
 
 
 def replace_days(
@@ -96,10 +96,11 @@ def refresh_sessions(
     dry_run: bool = False,
 ) -> RuntimeReport:
     """Replace every day from the watermark on that ended at least the lag before ``as_of``, then move the watermark."""
-    days = _closed_days(source, mart.watermark(settings.runtime_job), as_of, settings)
+    watermark = mart.watermark(settings.runtime_job)
+    days = _closed_days(source, watermark, as_of, settings)
     report = replace_days(source, mart, days, settings, dry_run=dry_run)
     if not dry_run:
-        _advance_watermark(mart, days, settings)
+        _advance_watermark(mart, watermark, days, settings)
     return report
 
 
@@ -124,6 +125,6 @@ def rebuild_sessions(
     mart.create_tables()
     mart.clear_watermark(settings.runtime_job)
     report = RuntimeReport(len(days), mart.replace(SESSIONS, sessions), dropped)
-    _advance_watermark(mart, days, settings)
+    _advance_watermark(mart, None, days, settings)
     log.info("%s rebuilt the session table: %s", settings.runtime_job, report)
     return report

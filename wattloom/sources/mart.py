@@ -2,10 +2,7 @@
 
 Writes to different tables are not atomic together. The jobs make up for that: every write can be repeated without
 harm and the watermark goes last, so a run that stopped between or during writes is started again. Each table has one
-writer at a time.
-
-Plain Parquet leaves one gap. Spark swaps a finished partition in by deleting the old folder and renaming the new one,
-and a crash of the application between the two loses that partition. A rerun restores only what it recomputes.
+writer at a time. Should two runs of a job overlap all the same, only the first to finish moves the watermark.
 """
 
 from __future__ import annotations
@@ -58,6 +55,13 @@ VOIDED_HOURS = Table("meter_agg_1h_voided", schemas.BUCKETS, "month")
 RowCounts = dict[str, int]
 
 
+class StaleRunError(RuntimeError):
+    """A job's watermark is not where a run expected it, because another run has moved it."""
+
+    def __init__(self, job_name: str, stored: datetime | None, wanted: datetime | None) -> None:
+        super().__init__(f"another run has left the watermark of {job_name} at {stored}; it was not set to {wanted}")
+
+
 class Change(NamedTuple):
     """Rows to upsert into a table, and the days that they fall on."""
 
@@ -110,12 +114,29 @@ class Mart(ABC):
         """Make ``rows`` the only rows on ``days``, or in the whole table, and return their number."""
 
     @abstractmethod
+    def compare_and_set_watermark(self, job_name: str, expected: datetime | None, new: datetime | None) -> bool:
+        """In one step, replace a job's watermark if it is ``expected``, and say whether it was. None is no watermark."""
+
+    def move_watermark(self, job_name: str, expected: datetime | None, new: datetime | None) -> None:
+        """End a run that started from the watermark ``expected``. Raises :class:`StaleRunError` if that has moved."""
+        expected, new = (moment and clock.as_utc(moment) for moment in (expected, new))
+        if not self.compare_and_set_watermark(job_name, expected, new):
+            raise StaleRunError(job_name, self.watermark(job_name), new)
+
     def set_watermark(self, job_name: str, processed_until: datetime) -> None:
-        """Record how far a job has come, leaving other jobs alone."""
+        """Record how far a job has come, leaving other jobs alone. Going back takes :meth:`move_watermark`."""
+        stored = self.watermark(job_name)
+        if stored and stored > clock.as_utc(processed_until):
+            raise StaleRunError(job_name, stored, processed_until)
+        self.move_watermark(job_name, stored, processed_until)
 
-    @abstractmethod
     def clear_watermark(self, job_name: str) -> None:
         """Forget a job's progress, so that its next run starts at the earliest reading."""
+        self.move_watermark(job_name, self.watermark(job_name), None)
+
+    def delete(self, table: Table, keys: DataFrame, days: Days) -> None:
+        """Remove the rows on ``days`` that agree with a row of ``keys`` in all its columns."""
+        self.replace(table, self.read(table, days).join(keys, keys.columns, "left_anti").to(table.schema), days)
 
     def upsert_all(self, changes: Sequence[Change]) -> RowCounts:
         """Apply changes to different tables, none of which reads another's, and return the rows written by table."""

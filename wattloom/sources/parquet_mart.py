@@ -7,27 +7,32 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from wattloom.functions import periods
+from wattloom.functions import clock, periods
 from wattloom.functions.days import Days
 from wattloom.session import run_together, shuffle_partitions
 from wattloom.settings import DEFAULTS, HOUR
 from wattloom.sources import folders
+from wattloom.sources.journal import Journal, Record
 from wattloom.sources.mart import JOB_STATE, TABLES, Change, Mart, RowCounts, Table, confined_to
+from wattloom.sources.partitions import Partition, PartitionedTable
 
 # The hour folder of a day that is not divided.
 _ALL_HOURS = "all"
 
-_Partition = tuple[str, ...]
+# The property of a column in which Spark's Parquet reader finds the value for files that lack the column.
+_EXISTS_DEFAULT = "EXISTS_DEFAULT"
 
 
 class _Layout(NamedTuple):
     """The ``stored`` partitions that a write replaces, the days that they may hold, and those ``divided`` by hour."""
 
-    stored: list[_Partition]
+    stored: list[Partition]
     reach: Days | None
     divided: Days
 
@@ -41,6 +46,11 @@ def _key_without_time(table: Table) -> list[str]:
     return [name for name in table.key if name != "bucket_start"]
 
 
+def _added_column(table: Table, column: StructField) -> StructField:
+    default = {_EXISTS_DEFAULT: str(table.defaults[column.name])} if column.name in table.defaults else {}
+    return StructField(column.name, column.dataType, metadata=default)
+
+
 class ParquetMart(Mart):
     """One folder per table under ``location``, partitioned by the days or months of ``zone``.
 
@@ -48,6 +58,9 @@ class ParquetMart(Mart):
 
     The five-minute and hourly tables have folders such as ``day=2026-08-04/hour=7``. A day that is first written as a
     whole, as in a backfill, gets the one folder ``hour=all`` instead, which saves history from many small files.
+
+    A write that is interrupted loses no stored row; see :mod:`wattloom.sources.partitions`. Each move of a watermark
+    is decided in a journal under ``etl_state/_history``, and then shown in that table.
     """
 
     def __init__(self, spark: SparkSession, location: str, zone: str = DEFAULTS.zone) -> None:
@@ -56,34 +69,44 @@ class ParquetMart(Mart):
         self.zone = zone
 
     def create_tables(self, tables: Sequence[Table] = TABLES) -> None:
+        """In those that do exist, a write that an earlier run left unfinished is completed."""
         for table in tables:
-            if not folders.exists(self.spark, self.path(table)):
+            if folders.exists(self.spark, self.path(table)):
+                self._open(table).finish_swap()
+            else:
                 folders.declare_schema(self.spark, self.path(table), table.schema)
 
     def add_missing_columns(self, table: Table) -> list[str]:
-        if not self._outer_values(table):
-            return []
-        stored = self.spark.read.option("mergeSchema", True).parquet(self.path(table)).columns
-        missing = [name for name in table.schema.names if name not in stored]
-        if missing:
-            self.replace(table, self.read(table))
-            folders.declare_schema(self.spark, self.path(table), table.schema)
-        return missing
+        """Only the table's declared schema changes. No data file is rewritten, and at most one is opened.
+
+        Old rows then read as null or as the column's default, also for a plain ``spark.read.parquet``.
+        """
+        declared = folders.declared_schema(self.spark, self.path(table))
+        stored = declared or self._oldest_schema(table)
+        missing = [column for column in table.schema if column.name not in stored.names]
+        if missing or not declared:
+            columns = {column.name: column for column in [*stored, *(_added_column(table, new) for new in missing)]}
+            in_order = [columns[name] for name in dict.fromkeys(table.schema.names + stored.names)]
+            folders.declare_schema(self.spark, self.path(table), StructType(in_order))
+        return [column.name for column in missing if column.name != table.partition]
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
+        stored = self._open(table)
+        if table is JOB_STATE:
+            state = folders.read_folders(self.spark, table.schema, [stored.path] if stored.values() else [])
+            return state.select(*table.schema.names)
         if days is None:
-            return self._read(table, [self.path(table)] if self._outer_values(table) else [])
+            return self._read_partitions(table, [()] if stored.values() else [])
         return self._read_partitions(table, self._layout(table, days).stored).where(days.covers("bucket_start"))
 
     def stored_days(self, table: Table, zone: str) -> Days:
-        days = Days.of(map(date.fromisoformat, self._outer_values(table)), zone)
+        days = Days.of(map(date.fromisoformat, self._open(table).values()), zone)
         return days.whole_months() if table.partition == "month" else days
 
     def upsert(self, table: Table, rows: DataFrame, days: Days) -> int:
         layout = self._layout(table, days)
         old = self._read_partitions(table, layout.stored) if layout.stored else None
-        count, _ = self._write(table, rows.select(*table.schema.names), old, days, layout)
-        return count
+        return self._write(table, rows.select(*table.schema.names), old, days, layout, clear=False)
 
     def upsert_all(self, changes: Sequence[Change]) -> RowCounts:
         """Run the writes side by side, so that the last tasks of one do not leave the cluster idle."""
@@ -94,37 +117,70 @@ class ParquetMart(Mart):
         layout, kept = self._layout(table, days), None
         if layout.stored and days is not None and (table.partition == "month" or days.partial_days()):
             kept = self._read_partitions(table, layout.stored).where(~days.covers("bucket_start"))
-        count, written = self._write(table, rows, kept, days, layout)
-        # A dynamic overwrite leaves alone the partitions for which it has no rows.
-        emptied = set(layout.stored) - written
-        run_together(self.spark, [partial(self._empty_partition, table, values) for values in emptied])
+        count = self._write(table, rows, kept, days, layout, clear=True)
+        if table is JOB_STATE:
+            # A record without a watermark hands the say back to the table, which has just been restored.
+            for journal in map(self._journal, folders.names_in(self.spark, self._journal("").path)):
+                journal.append(journal.latest()[0] + 1, {"updated_at": clock.now().isoformat()})
         return count
 
-    def set_watermark(self, job_name: str, processed_until: datetime) -> None:
-        state = self.spark.range(0, 1, numPartitions=1).select(
-            F.lit(job_name).alias("job_name"),
-            periods.instant(processed_until).alias("last_processed_until"),
-            F.current_timestamp().alias("updated_at"),
-        )
-        folders.overwrite_partitions(state, self.path(JOB_STATE), JOB_STATE.partition)
-
-    def clear_watermark(self, job_name: str) -> None:
-        if job_name in self._outer_values(JOB_STATE):
-            self._empty_partition(JOB_STATE, (job_name,))
+    def watermark(self, job_name: str) -> datetime | None:
+        return self._watermark_in(self._journal(job_name).latest()[1], job_name)
+
+    def compare_and_set_watermark(self, job_name: str, expected: datetime | None, new: datetime | None) -> bool:
+        journal = self._journal(job_name)
+        number, record = journal.latest()
+        if self._watermark_in(record, job_name) != expected:
+            return False
+        if new == expected:
+            return True
+        moved = {"last_processed_until": new and new.isoformat(), "updated_at": clock.now().isoformat()}
+        if not journal.append(number + 1, moved):
+            return False
+        # If a later run overtakes this one here, the table must still end up showing that run's watermark.
+        while (latest := journal.latest())[0] > number:
+            number, record = latest
+            self._show_watermark(job_name, self._watermark_in(record, job_name))
+        return True
+
+    def watermark_history(self, job_name: str) -> DataFrame:
+        """Every move of a job's watermark by ``number``: to where, null if it was cleared or restored, and when."""
+        return self._journal(job_name).history("last_processed_until: timestamp, updated_at: timestamp")
 
     def path(self, table: Table) -> str:
         """The folder of a table."""
         return f"{self.location}/{table.name}"
 
-    def _partition_path(self, table: Table, values: _Partition) -> str:
-        return "/".join([self.path(table), *(f"{level}={value}" for level, value in zip(_levels(table), values))])
+    def _open(self, table: Table) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.path(table), *_levels(table))
+
+    def _oldest_schema(self, table: Table) -> StructType:
+        """The columns of a table that has never declared them, as one file of its first partition has them."""
+        for value in self._open(table).values():
+            if files := self._read_partitions(table, [(value,)]).inputFiles():
+                return self.spark.read.parquet(unquote(files[0])).schema
+        return table.schema
+
+    def _journal(self, job_name: str) -> Journal:
+        return Journal(self.spark, f"{self.path(JOB_STATE)}/_history/{job_name}")
+
+    def _watermark_in(self, record: Record, job_name: str) -> datetime | None:
+        if "last_processed_until" in record:
+            return record["last_processed_until"] and datetime.fromisoformat(record["last_processed_until"])
+        return super().watermark(job_name) if job_name in self._open(JOB_STATE).values() else None
 
-    def _outer_values(self, table: Table) -> list[str]:
-        return folders.partition_values(self.spark, self.path(table), _levels(table)[0])
+    def _show_watermark(self, job_name: str, processed_until: datetime | None) -> None:
+        state = self.spark.range(0, int(processed_until is not None), numPartitions=1).select(
+            F.lit(job_name).alias("job_name"),
+            periods.instant(processed_until or clock.EPOCH).alias("last_processed_until"),
+            F.current_timestamp().alias("updated_at"),
+        )
+        self._open(JOB_STATE).overwrite(state, [] if processed_until else [(job_name,)], clear=True)
 
     def _layout(self, table: Table, days: Days | None) -> _Layout:
         """The partitions that hold any of ``days``, or all of them."""
-        outer, reach, partial_days = self._outer_values(table), None, {}
+        partitions = self._open(table)
+        outer, reach, partial_days = partitions.values(), None, {}
         if days is not None:
             if days.zone != self.zone:
                 raise ValueError(f"this mart is partitioned by the days of {self.zone}, not of {days.zone}")
@@ -136,19 +192,16 @@ class ParquetMart(Mart):
         stored, divided = [], set(partial_days)
         for value in outer:
             day = date.fromisoformat(value)
-            for hour in folders.partition_values(self.spark, self._partition_path(table, (value,)), "hour"):
+            for hour in partitions.values(value):
                 (divided.discard if hour == _ALL_HOURS else divided.add)(day)
                 if hour == _ALL_HOURS or day not in partial_days or int(hour) in partial_days[day]:
                     stored.append((value, hour))
         return _Layout(stored, reach, Days.of(divided, self.zone))
 
-    def _read(self, table: Table, paths: list[str]) -> DataFrame:
-        rows = folders.read_folders(self.spark, table.schema, paths).select(*table.schema.names)
+    def _read_partitions(self, table: Table, partitions: list[Partition]) -> DataFrame:
+        rows = self._open(table).read(table.schema, partitions)
         return rows.fillna(dict(table.defaults)) if table.defaults else rows
 
-    def _read_partitions(self, table: Table, partitions: list[_Partition]) -> DataFrame:
-        return self._read(table, [self._partition_path(table, values) for values in partitions])
-
     def _partition_columns(self, table: Table, layout: _Layout) -> dict[str, Column]:
         if table.partition in table.schema.names:
             return {}
@@ -173,9 +226,9 @@ class ParquetMart(Mart):
         return partitioned.hint("rebalance", *_levels(table), "part")
 
     def _write(
-        self, table: Table, rows: DataFrame, old: DataFrame | None, days: Days | None, layout: _Layout
-    ) -> tuple[int, set[_Partition]]:
-        """Store ``rows`` and the ``old`` rows with other keys. Returns how many were new, and the partitions written.
+        self, table: Table, rows: DataFrame, old: DataFrame | None, days: Days | None, layout: _Layout, clear: bool
+    ) -> int:
+        """Store and count ``rows``, keep the ``old`` rows with other keys, and perhaps ``clear`` partitions without any.
 
         Old and new meet in the one shuffle that the files need anyway, so ``rows`` are computed only once.
         """
@@ -192,11 +245,6 @@ class ParquetMart(Mart):
             replaced = F.max("is_new").over(Window.partitionBy(*levels, *in_file_order))
             merged = merged.withColumn("replaced", replaced).where("is_new OR NOT replaced")
         seen = Observation()
-        partition = F.struct(*(F.col(level).cast("string") for level in levels))
-        observed = merged.observe(seen, F.count_if("is_new").alias("rows"), F.collect_set(partition).alias("written"))
-        folders.overwrite_partitions(observed.drop("is_new", "part", "replaced"), self.path(table), *levels)
-        return seen.get["rows"], set(map(tuple, seen.get["written"]))
-
-    def _empty_partition(self, table: Table, values: _Partition) -> None:
-        nothing = self._read(table, []).drop(table.partition)
-        nothing.write.mode("overwrite").parquet(self._partition_path(table, values))
+        observed = merged.observe(seen, F.count_if("is_new").alias("rows")).drop("is_new", "part", "replaced")
+        self._open(table).overwrite(observed, layout.stored, clear=clear)
+        return seen.get["rows"]
