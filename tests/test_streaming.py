@@ -1,5 +1,6 @@
 """Streams fed in several batches, stopped after each and made to repeat one, end with the result of a single pass."""
 
+import os
 from collections.abc import Callable
 from pathlib import Path
 from random import Random
@@ -23,8 +24,10 @@ from wattloom.sources.datasets import read_table, stream_tables
 from wattloom.sources.mart import DAILY, SESSIONS
 from wattloom.sources.parquet_mart import ParquetMart
 from wattloom.streaming import intake, liveness, marts, windows
+from wattloom.streaming.archive import ReadingArchive
+from wattloom.streaming.progress import StreamReport
 from wattloom.streaming.replay import replay
-from wattloom.streaming.sinks import STATE_STORE_SETTING, ReadingArchive, append_to, catch_up, keep_running
+from wattloom.streaming.sinks import STATE_STORE_SETTING, append_to, catch_up, keep_running
 
 
 class Feed:
@@ -37,9 +40,12 @@ class Feed:
         self.landing, self.checkpoint = folder / "landing", folder / "checkpoint"
         self.landing.mkdir()
 
-    def deliver(self, rows: list[dict]) -> None:
-        pq.write_table(arrow_table(self.schema, rows), self.landing / f"{len(list(self.landing.iterdir()))}.parquet")
-        self._run()
+    def deliver(self, *batches: list[dict]) -> StreamReport:
+        """Put down a file for each batch, a second apart, and run the job."""
+        for number, rows in enumerate(batches, start=len(list(self.landing.iterdir()))):
+            pq.write_table(arrow_table(self.schema, rows), self.landing / f"{number}.parquet")
+            os.utime(self.landing / f"{number}.parquet", (number, number))
+        return self._run()
 
     def repeat_last_batch(self) -> None:
         """Run again as if the job had died after writing its last batch but before recording that."""
@@ -57,9 +63,9 @@ class Feed:
         self.repeat_last_batch()
         self.deliver(rows[2 * third :])
 
-    def _run(self) -> None:
-        stream = self.spark.readStream.schema(self.schema).parquet(str(self.landing))
-        catch_up(self.spark, self.job(stream), str(self.checkpoint))
+    def _run(self) -> StreamReport:
+        stream = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", 1).parquet(str(self.landing))
+        return catch_up(self.spark, self.job(stream), str(self.checkpoint))
 
 
 def in_any_order(spark, data_dir: str, *tables: str) -> list[dict]:

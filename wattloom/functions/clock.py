@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta, timezone
+from itertools import pairwise
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.settings import MICROSECOND
+from wattloom.settings import DAY, MICROSECOND
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -66,3 +67,11 @@ def merge_ranges(ranges: Iterable[tuple[datetime, datetime]]) -> list[tuple[date
         else:
             merged.append((start, end))
     return merged
+
+
+def bridge_gaps(ranges: Iterable[tuple[datetime, datetime]], count: int) -> list[tuple[datetime, datetime]]:
+    """At least the same instants, in ``count`` ranges if closing the shortest gaps, of less than a day, can do that."""
+    merged = merge_ranges(ranges)
+    gaps = sorted(((end, start) for (_, end), (start, _) in pairwise(merged)), key=lambda gap: gap[1] - gap[0])
+    surplus = max(len(merged) - count, 0)
+    return merge_ranges([*merged, *((start, end) for start, end in gaps[:surplus] if end - start < DAY)])

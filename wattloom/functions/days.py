@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import calendar
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
@@ -70,6 +70,9 @@ class Days:
     def __len__(self) -> int:
         return sum((last - first).days + 1 for first, last in self.spans)
 
+    def __iter__(self) -> Iterator[date]:
+        return (first + number * DAY for first, last in self.spans for number in range((last - first).days + 1))
+
     def __contains__(self, day: date) -> bool:
         return any(first <= day <= last for first, last in self.spans)
 
@@ -80,6 +83,10 @@ class Days:
         """Those of these days that are earlier than ``day``."""
         return Days.from_spans([(first, min(last, day - DAY)) for first, last in self.spans], self.zone)
 
+    def since(self, day: date) -> Days:
+        """Those of these days that are ``day`` or later."""
+        return Days.from_spans([(max(first, day), last) for first, last in self.spans], self.zone)
+
     def whole_months(self) -> Days:
         """All days of the months that these days fall in."""
         months = [
@@ -92,6 +99,10 @@ class Days:
         """The spans as half-open ranges of instants."""
         return [(clock.midnight(first, self.zone), clock.midnight(last + DAY, self.zone)) for first, last in self.spans]
 
+    def midnights(self) -> list[datetime]:
+        """The instants at which any of these days begins or ends."""
+        return sorted({clock.midnight(boundary, self.zone) for day in self for boundary in (day, day + DAY)})
+
     def partial_days(self) -> dict[date, set[int]]:
         """The days that are meant only in part, each with its local hours that are."""
         return {}

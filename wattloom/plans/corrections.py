@@ -1,23 +1,24 @@
-"""Jobs that correct a finished mart before billing: impossible hours, and meters logged under a misspelt id."""
+"""Jobs that correct a finished mart before billing: impossible hours, misspelt meter ids and changed peak hours."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.analytics.inspection import id_aliases
 from wattloom.functions.days import Days
-from wattloom.functions.energy import KWH_PER_UNIT
+from wattloom.functions.energy import KWH_PER_UNIT, tariff_band
 from wattloom.operators.joins import prefilter, salted_lookup
-from wattloom.plans.repair import AffectedHours, recompute_hours
+from wattloom.plans.repair import AffectedHours, closed_until, recompute_hours
 from wattloom.plans.rollup import roll_up_days
-from wattloom.session import stage
-from wattloom.settings import DEFAULTS, MICROSECOND, Settings
+from wattloom.session import discard, stage
+from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources import folders
-from wattloom.sources.mart import AGGREGATE_TABLES, HOURLY, MONTHLY, VOIDED_HOURS, Mart, RowCounts
+from wattloom.sources.mart import AGGREGATE_TABLES, FIVE_MINUTE, HOURLY, MONTHLY, VOIDED_HOURS, Change, Mart, RowCounts
 from wattloom.sources.readings import FrameSource, ReadingSource
 
 log = logging.getLogger(__name__)
@@ -74,22 +75,39 @@ def merge_aliases(source: ReadingSource, mart: Mart, aliases_path: str, settings
     of the aliases are deleted, and the list of them is stored at ``aliases_path``. Readings and watermarks stay as they
     are, so an alias that keeps reporting comes back with the next scheduled run.
     """
-    watermark = mart.watermark(settings.rollup_job)
-    if watermark is None:
-        raise ValueError(f"{settings.rollup_job} has never run on this mart, so there is nothing to correct")
+    watermark = closed_until(mart, settings)
     aliases = stage(id_aliases(source.all()))
     folders.overwrite_partitions(aliases.withColumn("list", F.lit("current")), aliases_path, "list")
 
     misfiled = stage(_under_main_id(source.all(), aliases))
-    affected = AffectedHours(misfiled, settings)
-    margin = settings.tolerance
-    nearby = source.within([(start - margin, end + margin + MICROSECOND) for start, end in affected.days.ranges()])
     mains = aliases.select(F.col("main_id").alias("meter_id"), "main_id").distinct()
-    pooled = stage(_under_main_id(nearby, mains)).unionByName(misfiled)
-    written = recompute_hours(FrameSource(pooled), mart, affected, watermark, settings)
+    with AffectedHours(misfiled, settings) as affected:
+        nearby = stage(_under_main_id(source.around(affected.days.ranges(), settings.tolerance), mains))
+        written = recompute_hours(FrameSource(nearby.unionByName(misfiled)), mart, affected, watermark, settings)
+    discard(nearby)
+    discard(misfiled)
 
     for table in AGGREGATE_TABLES if affected.days else ():
         days = affected.days.whole_months() if table is MONTHLY else affected.days
-        mart.replace(table, mart.read(table, days).join(aliases, "meter_id", "left_anti"), days)
+        mart.delete(table, aliases.select("meter_id"), days)
     log.info("merging aliases wrote %s", written)
     return Correction(written, aliases)
+
+
+def restate_bands(mart: Mart, valid_from: date, settings: Settings) -> RowCounts:
+    """Apply the peak hours of ``settings`` to the stored buckets from a date on, and restate their days and months.
+
+    Only ``tariff_band`` changes, also in estimates, and only days with a wrong label are rewritten. Earlier periods and
+    the watermarks stay as they are. All days from that date are rolled up, so a run that stopped can be repeated. Give
+    later jobs the same peak hours, but repair earlier days with the old ones. Returns the rows written per table.
+    """
+    band, changes, restated = tariff_band("bucket_start", settings), [], Days(settings.zone, ())
+    for table in (FIVE_MINUTE, HOURLY):
+        days = mart.stored_days(table, settings.zone).since(valid_from)
+        mislabelled = mart.read(table, days).where(~F.col("tariff_band").eqNullSafe(band))
+        if wrong_days := Days.of_buckets(mislabelled, settings.zone):
+            changes.append(Change(table, mislabelled.withColumn("tariff_band", band), wrong_days))
+        restated |= days
+    written = {FIVE_MINUTE.name: 0, HOURLY.name: 0} | mart.upsert_all(changes) | roll_up_days(mart, restated, settings)
+    log.info("restating the tariff bands wrote %s", written)
+    return written

@@ -1,16 +1,19 @@
-"""Corrections for readings that arrive after the rollup job's lookback has passed them.
+"""Corrections for readings that arrive, or are withdrawn, after the rollup job's lookback has passed them.
 
-A late reading changes its own buckets and, through the snapshot that they share, possibly the hour or day next to
-them. Only those hours of that meter are replaced, so estimates elsewhere on the same day survive.
+Such a reading changes its own buckets and, through the snapshot that they share, possibly the hour or day next to
+them. Only those hours of that meter are replaced, so estimates elsewhere on the same day survive. Of the raw readings,
+only those hours and the minutes around their midnights are read, however much of the day has gone by.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import clock, periods
@@ -20,10 +23,21 @@ from wattloom.operators import rollups, snapshots
 from wattloom.operators.joins import prefilter
 from wattloom.plans.rollup import roll_up_days
 from wattloom.schemas import BUCKET_KEY
-from wattloom.session import checkpoint
-from wattloom.settings import DEFAULTS, FIVE_MINUTES, HOUR, MICROSECOND, Settings
-from wattloom.sources.mart import AGGREGATE_TABLES, DAY_COUNTERS, FIVE_MINUTE, HOURLY, Change, Mart, RowCounts
-from wattloom.sources.readings import ReadingSource, TimeRange
+from wattloom.session import checkpoint, discard, stage
+from wattloom.settings import DEFAULTS, FIVE_MINUTES, HOUR, Settings
+from wattloom.sources.mart import (
+    AGGREGATE_TABLES,
+    DAILY,
+    DAY_COUNTERS,
+    FIVE_MINUTE,
+    HOURLY,
+    MONTHLY,
+    Change,
+    Mart,
+    RowCounts,
+    Table,
+)
+from wattloom.sources.readings import USEFUL_RANGES, ReadingSource
 
 log = logging.getLogger(__name__)
 
@@ -37,24 +51,39 @@ class Repair:
 
 
 class AffectedHours:
-    """The meter-hours that some new readings lie in or may give a snapshot to.
+    """The meter-hours that some changed readings lie in or may give a snapshot to, and those of ``waiting`` readings.
+
+    Waiting readings are not new, but their buckets were still open. Use this in a ``with`` block, at whose end the
+    stored keys are released.
 
     Attributes:
         keys: Their ``bucket_start`` and ``meter_id``.
+        hours: The stretches of time that they make up.
         days: The days on which they fall.
-        ranges: For each such day, the time from its first affected hour to the end of its last.
     """
 
-    def __init__(self, readings: DataFrame, settings: Settings) -> None:
+    def __init__(self, readings: DataFrame, settings: Settings, waiting: DataFrame | None = None) -> None:
         self._settings = settings
-        hours = snapshots.hours_in_reach(readings.select("meter_id", "time"), settings)
-        self.keys = checkpoint(hours.select(*BUCKET_KEY).distinct())
-        start = F.unix_micros("bucket_start")
-        by_day = self.keys.groupBy(periods.local_date("bucket_start", settings.zone).alias("day"))
-        extents = by_day.agg(F.min(start), F.max(start), F.count("*").alias("hours")).collect()
-        self._count = sum(extent.hours for extent in extents)
-        self.days = Days.of([extent.day for extent in extents], settings.zone)
-        self.ranges = [(clock.from_micros(first), clock.from_micros(last) + HOUR) for _, first, last, _ in extents]
+        hours = snapshots.hours_in_reach(readings.select("meter_id", "time"), settings).select(*BUCKET_KEY)
+        if waiting is not None:
+            hours = hours.union(waiting.select(periods.bucket_hour("time", settings.zone), "meter_id"))
+        self.keys = stage(hours.distinct())
+        meters = dict(self.keys.groupBy(F.unix_micros("bucket_start")).count().collect())
+        self._count = sum(meters.values())
+        ranges = [(start, start + HOUR) for start in map(clock.from_micros, meters)]
+        self.hours = Hours.touched_by(clock.bridge_gaps(ranges, USEFUL_RANGES), settings.zone)
+        self.days = Days(settings.zone, self.hours.spans)
+
+    def __enter__(self) -> AffectedHours:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        discard(self.keys)
+
+    def on_their_days(self, days: DataFrame) -> DataFrame:
+        """The daily rows of the meter-days that have an affected hour."""
+        affected = self.keys.withColumn("bucket_start", periods.bucket_day("bucket_start", self._settings.zone))
+        return days.join(affected, list(BUCKET_KEY), "left_semi")
 
     def select(self, buckets: DataFrame) -> DataFrame:
         """Exactly the hourly or five-minute rows that lie in an affected hour."""
@@ -71,36 +100,81 @@ class AffectedHours:
         return prefilter(hours, nearby, ["meter_id", "hour"], self._count * (2 * hours_around + 1)).drop("hour")
 
 
+def _midnight_counters(
+    source: ReadingSource, mart: Mart, affected: AffectedHours, reported: DataFrame, settings: Settings
+) -> Change:
+    """The counters of the affected meter-days that have a reading.
+
+    Either that reading is among those ``reported`` in the affected hours, or the day has a stored row already. So the
+    rest of the day need not be searched for one, and the counters themselves lie around the midnights.
+    """
+    new_days = reported.select(periods.bucket_day("time", settings.zone), "meter_id")
+    known = mart.read(DAY_COUNTERS, affected.days).select(*BUCKET_KEY).union(new_days).distinct()
+    margins = source.around([(midnight, midnight) for midnight in affected.days.midnights()], settings.tolerance)
+    return Change(DAY_COUNTERS, snapshots.day_counters(margins, settings, affected.on_their_days(known)), affected.days)
+
+
 def recompute_hours(
     source: ReadingSource, mart: Mart, affected: AffectedHours, cutoff: datetime, settings: Settings = DEFAULTS
 ) -> RowCounts:
     """Recompute what the aggregate tables hold on the affected hours, as far as they are closed by ``cutoff``."""
-    days, margin = affected.days, settings.tolerance
-    if not days:
+    hours, margin = affected.hours, settings.tolerance
+    if not hours:
         return {table.name: 0 for table in AGGREGATE_TABLES}
 
-    def with_snapshot_margin(ranges: list[TimeRange]) -> DataFrame:
-        return source.within([(start - margin, end + margin + MICROSECOND) for start, end in ranges])
-
     def closed(buckets: DataFrame, width: timedelta) -> DataFrame:
-        return buckets.where(F.col("bucket_start") <= periods.instant(cutoff - width))
-
-    five_minute = rollups.five_minute_rollup(affected.narrow(source.within(affected.ranges)), settings)
-    nearby = affected.narrow(with_snapshot_margin(affected.ranges), hours_around=margin // HOUR + 1)
-    whole_days = with_snapshot_margin(days.ranges())
-    reported = whole_days.where(F.col("time") < periods.instant(cutoff))
-    meter_days = snapshots.active_periods(reported, periods.bucket_day("time", settings.zone)).join(
-        affected.keys.withColumn("bucket_start", periods.bucket_day("bucket_start", settings.zone)),
-        list(BUCKET_KEY),
-        "left_semi",
-    )
-    hours = Hours.touched_by(affected.ranges, settings.zone)
+        return affected.select(buckets.where(F.col("bucket_start") <= periods.instant(cutoff - width)))
+
+    readings = source.around(hours.ranges(), margin)
+    inside = affected.narrow(readings.where(hours.covers("time")))
+    nearby = affected.narrow(readings, hours_around=margin // HOUR + 1)
     changes = [
-        Change(FIVE_MINUTE, affected.select(closed(five_minute, FIVE_MINUTES)), hours),
-        Change(HOURLY, affected.select(closed(rollups.hourly_rollup(nearby, settings), HOUR)), hours),
-        Change(DAY_COUNTERS, snapshots.day_counters(whole_days, settings, meter_days), days),
+        Change(FIVE_MINUTE, closed(rollups.five_minute_rollup(inside, settings), FIVE_MINUTES), hours),
+        Change(HOURLY, closed(rollups.hourly_rollup(nearby, settings), HOUR), hours),
+        _midnight_counters(source, mart, affected, inside.where(F.col("time") < periods.instant(cutoff)), settings),
     ]
-    return mart.upsert_all(changes) | roll_up_days(mart, days, settings, affected.keys)
+    return mart.upsert_all(changes) | roll_up_days(mart, affected.days, settings, affected.keys)
+
+
+def drop_emptied_periods(
+    source: ReadingSource, mart: Mart, withdrawn: DataFrame, settings: Settings = DEFAULTS
+) -> RowCounts:
+    """Delete the rows that stood for nothing but ``withdrawn`` readings, which the source must no longer hold.
+
+    Estimates stay, and so do their days and months. What is left needs :func:`recompute_hours`. Returns for each table
+    the number of periods that are now empty.
+    """
+    zone = settings.zone
+    days = Days.listed_in(withdrawn, periods.local_date("time", zone), zone)
+    if not days:
+        return {table.name: 0 for table in AGGREGATE_TABLES}
+    starts = (periods.bucket_hour, periods.bucket_day, periods.bucket_month)
+    hour, day, month = (partial(start, zone=zone) for start in starts)
+
+    def drop(table: Table, period: Callable[[str], Column], remaining: DataFrame, on: Days = days) -> RowCounts:
+        lost, kept = (rows.select(period("time").alias("bucket_start"), "meter_id") for rows in (withdrawn, remaining))
+        emptied = stage(lost.distinct().join(kept.distinct(), list(BUCKET_KEY), "left_anti"))
+        if count := emptied.count():
+            mart.delete(table, emptied, on)
+        discard(emptied)
+        return {table.name: count}
+
+    def stored(table: Table, on: Days = days) -> DataFrame:
+        return mart.read(table, on).withColumnRenamed("bucket_start", "time")
+
+    readings, months = source.within(days.ranges()).select("time", "meter_id"), days.whole_months()
+    dropped = drop(FIVE_MINUTE, periods.bucket_5min, readings) | drop(DAY_COUNTERS, day, readings)
+    dropped |= drop(HOURLY, hour, readings.union(stored(HOURLY).where("sample_count = 0").select(readings.columns)))
+    dropped |= drop(DAILY, day, stored(HOURLY))
+    return dropped | drop(MONTHLY, month, stored(DAILY, months), months)
+
+
+def closed_until(mart: Mart, settings: Settings) -> datetime:
+    """The watermark of the rollup job, up to which a correction has to go."""
+    watermark = mart.watermark(settings.rollup_job)
+    if watermark is None:
+        raise ValueError(f"{settings.rollup_job} has never run on this mart, so there is nothing to correct")
+    return watermark
 
 
 def repair_late_readings(source: ReadingSource, mart: Mart, late: DataFrame, settings: Settings = DEFAULTS) -> Repair:
@@ -108,23 +182,21 @@ def repair_late_readings(source: ReadingSource, mart: Mart, late: DataFrame, set
 
     The watermark does not move, and buckets beyond it are left to the next scheduled run.
     """
-    watermark = mart.watermark(settings.rollup_job)
-    if watermark is None:
-        raise ValueError(f"{settings.rollup_job} has never run on this mart, so there is nothing to repair")
-    affected = AffectedHours(late, settings)
+    watermark = closed_until(mart, settings)
 
     def stored(prefix: str) -> DataFrame:
-        hours = affected.select(mart.read(HOURLY, affected.days))
+        hours = affected.select(mart.read(HOURLY, affected.hours))
         samples, kwh = F.col("sample_count"), F.round("impep_delta", 4)
         return hours.select(*BUCKET_KEY, samples.alias(f"{prefix}_samples"), kwh.alias(f"{prefix}_kwh"))
 
-    before = checkpoint(stored("old"))
-    written = recompute_hours(source, mart, affected, watermark, settings)
-    corrections = (
-        stored("new")
-        .join(before, list(BUCKET_KEY), "left")
-        .select(*BUCKET_KEY, or_zero("old_samples").alias("old_samples"), "new_samples", "old_kwh", "new_kwh")
-        .where((F.col("old_samples") != F.col("new_samples")) | ~F.col("old_kwh").eqNullSafe(F.col("new_kwh")))
-    )
+    with AffectedHours(late, settings) as affected:
+        before = checkpoint(stored("old"))
+        written = recompute_hours(source, mart, affected, watermark, settings)
+        corrections = checkpoint(
+            stored("new")
+            .join(before, list(BUCKET_KEY), "left")
+            .select(*BUCKET_KEY, or_zero("old_samples").alias("old_samples"), "new_samples", "old_kwh", "new_kwh")
+            .where((F.col("old_samples") != F.col("new_samples")) | ~F.col("old_kwh").eqNullSafe(F.col("new_kwh")))
+        )
     log.info("repaired %d days and wrote %s", len(affected.days), written)
-    return Repair(written, checkpoint(corrections))
+    return Repair(written, corrections)

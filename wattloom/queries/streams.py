@@ -9,17 +9,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.functions import periods
 from wattloom.queries import sql
-from wattloom.queries.rollups import FIVE_MINUTE_ROLLUP_SQL, daily_sql, five_minute_sql, hourly_sql
+from wattloom.queries.rollups import DAY_COUNTERS_SQL, FIVE_MINUTE_ROLLUP_SQL, daily_sql, five_minute_sql, hourly_sql
 from wattloom.queries.trial import trial_mart
 from wattloom.schemas import READINGS
 from wattloom.session import scratch_folder
-from wattloom.settings import DEFAULTS
+from wattloom.settings import DEFAULTS, FIVE_MINUTES
 from wattloom.sources.datasets import read_table, stream_tables
-from wattloom.sources.mart import DAILY, SESSIONS
+from wattloom.sources.mart import DAILY, DAY_COUNTERS, SESSIONS, Mart
 from wattloom.streaming import intake, liveness, marts, windows
+from wattloom.streaming.archive import ReadingArchive
+from wattloom.streaming.progress import dropped_readings
 from wattloom.streaming.replay import replay
-from wattloom.streaming.sinks import ReadingArchive, append_to, catch_up
+from wattloom.streaming.sinks import append_to, catch_up
+
+# The tables that have arrived by the first and by the second run of a stream.
+_DELIVERIES = (["meter_readings"], ["meter_readings", "late_readings"])
 
 
 def _new_paths(spark: SparkSession) -> tuple[str, str]:
@@ -47,13 +53,32 @@ def stream_demand_alerts(spark: SparkSession, data_dir: str, limit_watts: float
     return _emitted(powers, lambda stream: windows.demand_alerts(stream, limit_watts))
 
 
-def stream_refresh_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table of a mart that a stream has fed with the readings and then, after a restart, the late ones."""
+def stream_dropped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per five-minute bucket, how many readings the stream reports as too late once the late ones follow the others."""
+    output, progress = _new_paths(spark)
+    for arrived in _DELIVERIES:
+        readings = stream_tables(spark, data_dir, *arrived, bytes_per_trigger=None)
+        catch_up(spark, append_to(windows.closed_five_minute_buckets(readings), output), progress)
+    bucket_start = periods.shift("window_end", -FIVE_MINUTES).alias("bucket_start")
+    return dropped_readings(spark, progress).select(bucket_start, "readings")
+
+
+def _streamed_mart(spark: SparkSession, data_dir: str) -> Mart:
     output, progress = _new_paths(spark)
     archive, mart = ReadingArchive(spark, output, READINGS, DEFAULTS.zone), trial_mart(spark, data_dir)
-    for arrived in (["meter_readings"], ["meter_readings", "late_readings"]):
+    for arrived in _DELIVERIES:
         catch_up(spark, marts.maintain_rollups(stream_tables(spark, data_dir, *arrived), archive, mart), progress)
-    return mart.read(DAILY)
+    return mart
+
+
+def stream_refresh_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table of a mart that a stream has fed with the readings and then, after a restart, the late ones."""
+    return _streamed_mart(spark, data_dir).read(DAILY)
+
+
+def stream_day_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The midnight counters of such a mart, which each batch keeps up from the minutes around its midnights."""
+    return _streamed_mart(spark, data_dir).read(DAY_COUNTERS)
 
 
 def stream_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +101,7 @@ def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reading once, after the stream has seen the readings and then, after a restart, the late ones."""
     output, progress = _new_paths(spark)
     table = ReadingArchive(spark, output, READINGS, DEFAULTS.zone)
-    for arrived in (["meter_readings"], ["meter_readings", "late_readings"]):
+    for arrived in _DELIVERIES:
         catch_up(spark, intake.deduplicate(stream_tables(spark, data_dir, *arrived), table), progress)
     return table.all()
 
@@ -98,6 +123,10 @@ def stream_reading_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 CLOSED_BUCKETS_SQL = f"""
     SELECT * FROM ({FIVE_MINUTE_ROLLUP_SQL}) WHERE bucket_start + INTERVAL 5 MINUTE <= {sql.cutoff()}"""
 
+DROPPED_READINGS_SQL = f"""
+    SELECT {sql.floor_minutes(5, "time")} AS bucket_start, count(*) AS readings FROM late_readings
+    WHERE bucket_start + INTERVAL 5 MINUTE <= {sql.cutoff()} GROUP BY 1"""
+
 DEMAND_ALERTS_SQL = f"""
     SELECT meter_id, window_start, window_start + INTERVAL 15 MINUTE AS window_end,
         count(pt) AS sample_count, avg(pt) AS pt_avg, max(pt) AS pt_max
@@ -112,6 +141,13 @@ CLOSED_DAYS_WITH_LATE_READINGS_SQL = f"""
     buckets AS (FROM ({five_minute_sql("readings")}) WHERE bucket_start + INTERVAL 5 MINUTE <= {sql.cutoff("readings")})
     {daily_sql("hours", "buckets")}"""
 
+COUNTERS_WITH_LATE_READINGS_SQL = f"""
+    WITH readings AS {sql.ALL_READINGS}
+    FROM (WITH meter_readings AS (FROM readings) FROM ({DAY_COUNTERS_SQL})) SEMI JOIN (
+        SELECT {sql.start_of("day", "time")} AS bucket_start, meter_id
+        FROM readings WHERE time < {sql.cutoff("readings")}
+    ) USING (bucket_start, meter_id)"""
+
 DISTINCT_READINGS_SQL = f"SELECT DISTINCT * FROM {sql.ALL_READINGS}"
 
 STATUS_BOARD_SQL = f"""

@@ -31,6 +31,8 @@ class Settings:
         on_threshold: Active power, in watts, above which a device is running.
         slice_width: Longest stretch of one meter's readings that a single task puts in order. It changes no
             result. By default it shrinks as ``spark.sql.shuffle.partitions`` grows.
+        max_clock_lead: How far a reading's stamp may be ahead of its arrival. Streams take the latest stamp as their
+            clock, so they set later ones aside and count them. By default every stamp is trusted.
         rollup_job: Name under which the rollup job stores its watermark.
         runtime_job: Name under which the runtime job stores its watermark.
     """
@@ -45,6 +47,7 @@ class Settings:
     backfill: timedelta = 30 * DAY
     on_threshold: float = 5.0
     slice_width: timedelta | None = None
+    max_clock_lead: timedelta | None = None
     rollup_job: str = "meter_readings_wbp"
     runtime_job: str = "meter_runtime_daily"
 
@@ -59,7 +62,7 @@ class Settings:
         for name in ("tolerance", "lag", "lookback", "backfill"):
             if getattr(self, name) < timedelta(0):
                 raise ValueError(f"{name} must not be negative")
-        for name in ("chunk", "slice_width"):
+        for name in ("chunk", "slice_width", "max_clock_lead"):
             if getattr(self, name) is not None and getattr(self, name) <= timedelta(0):
                 raise ValueError(f"{name} must be positive")
         for name in ("rollup_job", "runtime_job"):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from wattloom.settings import DAY, DEFAULTS, MICROSECOND
 
 TimeRange = tuple[datetime, datetime]
 
+# A scan tests its rows against each range in turn, so beyond this many it is cheaper to read the gaps as well.
+USEFUL_RANGES = 48
+
 
 class ReadingSource(ABC):
     """A table of raw readings."""
@@ -30,6 +33,11 @@ class ReadingSource(ABC):
         """The readings from ``start`` up to, but without, ``end``."""
         return self.within([(start, end)])
 
+    def around(self, ranges: Sequence[TimeRange], margin: timedelta) -> DataFrame:
+        """At least the readings in the ranges or within ``margin`` of their ends, which may give them a snapshot."""
+        widened = [(start - margin, end + margin + MICROSECOND) for start, end in ranges]
+        return self.within(clock.bridge_gaps(widened, USEFUL_RANGES))
+
     def fetch(self, start: datetime, end: datetime) -> DataFrame:
         """Like :meth:`between`, for readings that will be scanned several times."""
         return self.between(start, end)

@@ -10,7 +10,8 @@ from wattloom.functions import periods
 from wattloom.operators import ingest
 from wattloom.operators.joins import prefilter
 from wattloom.sources import folders
-from wattloom.streaming.sinks import BatchExtent, ReadingArchive, write_batch
+from wattloom.streaming.archive import BatchExtent, ReadingArchive
+from wattloom.streaming.sinks import write_batch
 
 # Removing copies scatters a batch over all tasks, and each writes a file per day. A longer backlog is regrouped first.
 MAX_FILES_PER_TASK = 7
@@ -57,7 +58,7 @@ def keep_new_readings(batch: DataFrame, batch_id: int, table: ReadingArchive) ->
     """Add to ``table`` those readings of a batch that it does not hold yet, once each."""
     extent = BatchExtent.from_metrics(batch.agg(*BatchExtent.aggregates(table.zone)).first().asDict(), table.zone)
     fresh = batch.select(*table.schema.names).distinct().alias("fresh")
-    earlier = table.on_days(extent.days).where(F.col("batch_id") < batch_id)
+    earlier = table.before_batch(batch_id, extent.days)
     seen = prefilter(earlier, batch, ["meter_id", "time"], extent.rows).alias("seen")
     same = [F.col(f"fresh.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in table.schema.names]
     new = fresh.join(seen, same, "left_anti")

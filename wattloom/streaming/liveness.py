@@ -13,6 +13,7 @@ from wattloom.functions.energy import KWH_PER_UNIT, is_on
 from wattloom.session import checkpoint
 from wattloom.settings import DEFAULTS, QUARTER_HOUR, Settings
 from wattloom.sources import folders
+from wattloom.streaming.clock_guard import without_future_stamps
 
 _STATUS_BOARD = "meter_id string, last_time timestamp, pt double, impep_kwh double, reading_count long, status string"
 _SPELLS = "meter_id string, first_seen timestamp, last_seen timestamp, batch_id long"
@@ -26,9 +27,8 @@ def status_board(
     Silence is measured from the latest reading of any meter, so a batch can change the status of meters that are not
     in it, and the whole board is written each time. The state is one row per meter; arrival order does not matter.
     """
-    meters = readings.groupBy("meter_id").agg(
-        F.max(F.struct("time", "pt", "impep")).alias("latest"), F.count("*").alias("reading_count")
-    )
+    by_meter = without_future_stamps(readings, settings).groupBy("meter_id")
+    meters = by_meter.agg(F.max(F.struct("time", "pt", "impep")).alias("latest"), F.count("*").alias("reading_count"))
 
     def publish(board: DataFrame, _: int) -> None:
         board = checkpoint(board)
@@ -78,11 +78,12 @@ class OutageLog:
         self.spark = spark
         self.path = path
         self.min_gap = min_gap
-        self.lag = settings.lag
+        self.settings = settings
 
     def follow(self, readings: DataFrame) -> DataStreamWriter:
         """A streaming job that maintains this log."""
-        return readings.select("meter_id", "time").writeStream.foreachBatch(self.add)
+        trusted = without_future_stamps(readings, self.settings)
+        return trusted.select("meter_id", "time").writeStream.foreachBatch(self.add)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. Batches are numbered from 0 without holes, and the latest may be repeated."""
@@ -104,7 +105,7 @@ class OutageLog:
         carried = self._read("open-")
         newest_batch, latest = carried.agg(F.max("batch_id"), F.unix_micros(F.max("last_seen"))).first()
         spells = self._merge(self._read("final-").unionByName(carried.where(F.col("batch_id") == F.lit(newest_batch))))
-        overdue = F.unix_micros("last_seen") < F.lit(latest) - periods.micros(self.min_gap + self.lag)
+        overdue = F.unix_micros("last_seen") < F.lit(latest) - periods.micros(self.min_gap + self.settings.lag)
         outages = spells.where(F.isnotnull("resumed_at") | overdue).select("meter_id", "last_seen", "resumed_at")
         return outages.withColumn("silent_seconds", periods.seconds_between("last_seen", "resumed_at"))
 

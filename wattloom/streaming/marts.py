@@ -5,6 +5,9 @@ state. Each micro-batch is added to an archive of readings, and the periods that
 with the batch operators. The clock is the latest reading seen. The result therefore does not depend on where batches
 are cut or in which order they come, and a replayed batch changes nothing.
 
+A batch costs what its own hours cost, whatever the time of day: of the archive it reads only those hours and the
+minutes around midnight. ``Settings.max_clock_lead`` keeps a stamp in the future from moving the clock.
+
 The stream must have seen every reading of a period, so give it a mart of its own and start it on the whole history.
 """
 
@@ -14,7 +17,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattloom.functions import clock
@@ -23,7 +25,8 @@ from wattloom.plans.repair import AffectedHours, recompute_hours
 from wattloom.plans.runtime import replace_days
 from wattloom.settings import DAY, DEFAULTS, HOUR, Settings
 from wattloom.sources.mart import Mart
-from wattloom.streaming.sinks import ReadingArchive
+from wattloom.streaming.archive import ReadingArchive
+from wattloom.streaming.clock_guard import AHEAD, flag_future_stamps
 
 
 def _cutoff(latest: datetime, watermark: datetime | None, settings: Settings) -> datetime:
@@ -38,11 +41,17 @@ def roll_up_batch(batch: DataFrame, batch_id: int, archive: ReadingArchive, mart
         return
     watermark = mart.watermark(settings.rollup_job)
     cutoff = _cutoff(extent.latest, watermark, settings)
-    changed = archive.on_days(extent.days).where(F.col("batch_id") == batch_id).drop("batch_id")
+    waiting = None
     if watermark and watermark < cutoff:
-        changed = changed.unionByName(archive.between(clock.floor_to(watermark, HOUR, settings.zone), cutoff))
-    recompute_hours(archive, mart, AffectedHours(changed, settings), cutoff, settings)
-    mart.set_watermark(settings.rollup_job, cutoff)
+        waiting = archive.between(clock.floor_to(watermark, HOUR, settings.zone), cutoff)
+    with AffectedHours(archive.of_batch(batch_id, extent.days), settings, waiting) as affected:
+        recompute_hours(archive, mart, affected, cutoff, settings)
+    mart.move_watermark(settings.rollup_job, watermark, cutoff)
+    archive.compact(batch_id, extent.days, clock.local_date(cutoff, settings.zone))
+
+
+def _for_archive(readings: DataFrame, archive: ReadingArchive, settings: Settings) -> DataStreamWriter:
+    return flag_future_stamps(readings, settings).select(*archive.schema.names, AHEAD).writeStream
 
 
 def maintain_rollups(
@@ -50,7 +59,8 @@ def maintain_rollups(
 ) -> DataStreamWriter:
     """A streaming job that keeps the five aggregate tables current."""
     mart.create_tables()
-    return readings.writeStream.foreachBatch(partial(roll_up_batch, archive=archive, mart=mart, settings=settings))
+    each_batch = partial(roll_up_batch, archive=archive, mart=mart, settings=settings)
+    return _for_archive(readings, archive, settings).foreachBatch(each_batch)
 
 
 def close_days_of_batch(
@@ -66,7 +76,8 @@ def close_days_of_batch(
     if watermark:
         days |= Days.between(clock.local_date(watermark, zone), open_day - DAY, zone)
     replace_days(archive, mart, days.before(open_day), settings)
-    mart.set_watermark(settings.runtime_job, clock.midnight(open_day, zone))
+    mart.move_watermark(settings.runtime_job, watermark, clock.midnight(open_day, zone))
+    archive.compact(batch_id, extent.days, open_day)
 
 
 def maintain_sessions(
@@ -77,5 +88,5 @@ def maintain_sessions(
     The archive needs only ``time``, ``meter_id``, ``device_type`` and ``pt``.
     """
     mart.create_tables()
-    needed = readings.select(*archive.schema.names)
-    return needed.writeStream.foreachBatch(partial(close_days_of_batch, archive=archive, mart=mart, settings=settings))
+    each_batch = partial(close_days_of_batch, archive=archive, mart=mart, settings=settings)
+    return _for_archive(readings, archive, settings).foreachBatch(each_batch)

@@ -2,41 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
-from typing import Any
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
 
-from wattloom.functions import clock, periods
-from wattloom.functions.days import Days
+from wattloom.functions import periods
 from wattloom.session import configured
 from wattloom.sources import folders
-from wattloom.sources.readings import FrameSource, ReadingSource, TimeRange
+from wattloom.streaming.progress import StreamReport, follow
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(spark: SparkSession, job: DataStreamWriter, checkpoint_location: str) -> None:
+def _run(spark: SparkSession, job: DataStreamWriter, checkpoint_location: str) -> StreamReport:
     """Unless the session names a state store, use RocksDB: a long backlog opens more buckets than a heap holds."""
     with configured(spark, STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, None) or ROCKSDB):
         query = job.option("checkpointLocation", checkpoint_location).start()
-    query.awaitTermination()
+    return follow(spark, query, checkpoint_location)
 
 
-def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint_location: str) -> None:
+def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint_location: str) -> StreamReport:
     """Process everything that has arrived, then stop. The next call with this checkpoint goes on from there."""
-    _run(spark, job.trigger(availableNow=True), checkpoint_location)
+    return _run(spark, job.trigger(availableNow=True), checkpoint_location)
 
 
-def keep_running(spark: SparkSession, job: DataStreamWriter, checkpoint_location: str, every: timedelta) -> None:
+def keep_running(
+    spark: SparkSession, job: DataStreamWriter, checkpoint_location: str, every: timedelta
+) -> StreamReport:
     """Process what has arrived at regular intervals, until the stream is stopped or fails."""
-    _run(spark, job.trigger(processingTime=f"{periods.micros(every)} microseconds"), checkpoint_location)
+    return _run(spark, job.trigger(processingTime=f"{periods.micros(every)} microseconds"), checkpoint_location)
 
 
 def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
@@ -44,64 +41,6 @@ def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.outputMode("append").format("parquet").option("path", path)
 
 
-def _with_batch_id(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField("batch_id", LongType())])
-
-
-def write_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
-    """Store a micro-batch in partitions of its own, so that a replay replaces its rows instead of adding them."""
-    folders.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, *partition_by, "batch_id")
-
-
-@dataclass(frozen=True)
-class BatchExtent:
-    """How many readings a micro-batch has, the days that they fall on, and the latest time among them."""
-
-    rows: int
-    days: Days
-    latest: datetime | None
-
-    @staticmethod
-    def aggregates(zone: str) -> list[Column]:
-        """What to compute over the batch for :meth:`from_metrics`."""
-        return [
-            F.count(F.lit(1)).alias("rows"),
-            F.collect_set(periods.local_date("time", zone)).alias("days"),
-            F.unix_micros(F.max("time")).alias("latest"),
-        ]
-
-    @classmethod
-    def from_metrics(cls, metrics: Mapping[str, Any], zone: str) -> BatchExtent:
-        """The extent described by the values of :meth:`aggregates`."""
-        days = Days.of(metrics["days"], zone)
-        return cls(metrics["rows"], days, clock.from_micros(metrics["latest"]) if days else None)
-
-
-class ReadingArchive(ReadingSource):
-    """The readings that a stream has received, by local day, so that a batch can look up just the days it touches."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, zone: str) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.zone = zone
-
-    def add(self, readings: DataFrame, batch_id: int) -> BatchExtent:
-        """Store a micro-batch; storing it again changes nothing."""
-        seen = Observation()
-        by_day = readings.select(*self.schema.names, periods.local_date("time", self.zone).alias("day"))
-        write_batch(by_day.observe(seen, *BatchExtent.aggregates(self.zone)), self.path, batch_id, "day")
-        return BatchExtent.from_metrics(seen.get, self.zone)
-
-    def on_days(self, days: Days | None = None) -> DataFrame:
-        """The readings of some days, or of all, each with its ``batch_id``."""
-        stored = folders.partition_values(self.spark, self.path, "day")
-        paths = [f"{self.path}/day={day}" for day in stored if days is None or date.fromisoformat(day) in days]
-        return folders.read_folders(self.spark, _with_batch_id(self.schema), paths, basePath=self.path).drop("day")
-
-    def all(self) -> DataFrame:
-        return self.on_days().drop("batch_id")
-
-    def within(self, ranges: Sequence[TimeRange]) -> DataFrame:
-        spans = [span for start, end in ranges for span in Days.overlapping(start, end, self.zone).spans]
-        return FrameSource(self.on_days(Days.from_spans(spans, self.zone)).drop("batch_id")).within(ranges)
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store a micro-batch in a partition of its own, so that a replay replaces its rows instead of adding them."""
+    folders.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")

@@ -1,29 +1,37 @@
 """Windowed aggregates of the reading stream, emitted once when the watermark has passed them.
 
-Readings may be out of order by up to ``settings.lag``; Spark drops later ones whose window has been emitted. Use
-:mod:`wattloom.streaming.marts` where no reading may be lost, however late.
+Readings may be out of order by up to ``settings.lag``; Spark drops later ones whose window has been emitted, and the
+job's report counts them. Use :mod:`wattloom.streaming.marts` where no reading may be lost, however late.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import periods
 from wattloom.functions.energy import in_peak
 from wattloom.operators.rollups import five_minute_rollup
 from wattloom.settings import DEFAULTS, FIVE_MINUTES, MICROSECOND, QUARTER_HOUR, Settings
+from wattloom.streaming.clock_guard import without_future_stamps
+from wattloom.streaming.progress import count_by_window
 
 
 def _interval(span: timedelta) -> str:
     return f"{periods.micros(span)} microseconds"
 
 
+def _watermarked(readings: DataFrame, first_window_end: Column, settings: Settings) -> DataFrame:
+    counted = count_by_window(without_future_stamps(readings, settings), first_window_end)
+    return counted.withWatermark("time", _interval(settings.lag))
+
+
 def closed_five_minute_buckets(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The five-minute rollup as a stream of buckets that will not change any more."""
-    return five_minute_rollup(readings.withWatermark("time", _interval(settings.lag)), settings)
+    bucket_end = periods.shift(periods.bucket_5min("time"), FIVE_MINUTES)
+    return five_minute_rollup(_watermarked(readings, bucket_end, settings), settings)
 
 
 def demand_alerts(
@@ -34,10 +42,10 @@ def demand_alerts(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """One alert per meter and sliding window, wholly inside the peak band, whose mean power is above the limit."""
+    first_end = periods.shift(periods.floor_to(periods.shift("time", -span), step), step + span)
     # Only time is filtered on. Spark would move a filter on pt ahead of the watermark, and failed reads keep time too.
     windows = (
-        readings.select("meter_id", "time", "pt")
-        .withWatermark("time", _interval(settings.lag))
+        _watermarked(readings, F.when(in_peak("time", settings), first_end), settings)
         .where(in_peak("time", settings))
         .groupBy("meter_id", F.window("time", _interval(span), _interval(step)))
         .agg(F.count("pt").alias("sample_count"), F.avg("pt").alias("pt_avg"), F.max("pt").alias("pt_max"))
