@@ -1,11 +1,51 @@
 """Loading logger lines. All lines here, the corrupted ones included, are made up for the test."""
 
+from datetime import date
+
 import pytest
 
-from tests.rows import at, frame, line, values
+from tests.marts import StopsAt, assert_mart_holds_all, data_files, stopping_mid_swap
+from tests.rows import at, frame, hour, hours, line, reading, readings, values
 from wattloom import schemas
 from wattloom.operators.ingest import accepted_readings, check_lines
-from wattloom.plans.ingest import IngestReport, ingest_lines, read_exports
+from wattloom.plans.gapfill import import_worksheet
+from wattloom.plans.ingest import IngestReport, import_exports, ingest_lines, read_exports
+from wattloom.plans.rollup import refresh_rollups
+from wattloom.settings import DEFAULTS
+from wattloom.sources.mart import DAILY, DAY_COUNTERS, HOURLY
+from wattloom.sources.reading_store import ReadingStore
+
+
+def counted(time: str, impep: float, meter_id: str = "m") -> str:
+    return line(time=at(time).isoformat(), impep=str(impep), meter_id=meter_id)
+
+
+class Site:
+    """A folder of logger files, and the tables that they are loaded into."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder, self.quarantine = spark, folder, str(folder / "bad")
+        self.store, self.mart = ReadingStore(spark, str(folder / "good")), StopsAt(spark, str(folder / "mart"))
+
+    def lines_of(self, name, lines):
+        (self.folder / name).write_text("\n".join(lines))
+        return read_exports(self.spark, str(self.folder / name))
+
+    def ingest(self, name, *lines):
+        return ingest_lines(self.lines_of(name, lines), self.store.path, self.quarantine)
+
+    def take_in(self, name, *lines):
+        return import_exports(self.lines_of(name, lines), self.store, self.mart, self.quarantine)
+
+    def stored(self):
+        """The counters of all readings, and the rejected lines, as any program would find them."""
+        tables = {self.store.path: "impep", self.quarantine: "raw_line"}
+        return [value for path, name in tables.items() for [value] in values(self.spark.read.parquet(path), name)]
+
+
+@pytest.fixture
+def site(spark, tmp_path):
+    return Site(spark, tmp_path)
 
 
 def checked(spark, *lines: str | None):
@@ -67,3 +107,103 @@ def test_loading_files_again_changes_nothing_and_namesakes_do_not_collide(spark,
         (tmp_path / f"logger-{logger}" / "export.txt").write_text("\n".join([line(meter_id=logger)] * 2 + [logger]))
         loaded = load()
     assert load() == loaded == [[("a",), ("a",), ("b",), ("b",)], [("a",), ("b",)]]
+
+
+def test_a_file_that_moves_to_other_days_or_turns_good_bad_or_empty_leaves_no_old_row(site):
+    site.ingest("other.txt", counted("10:00", 9), "other junk")
+    assert site.ingest("log é 1%.txt", counted("08-03 10:00", 1), counted("10:00", 2), "junk") == IngestReport(2, 1)
+    assert site.ingest("log é 1%.txt", counted("08-05 10:00", 3)) == IngestReport(1, 0)
+    assert site.stored() == [3, 9, "other junk"]
+    assert site.ingest("log é 1%.txt", "all bad") == IngestReport(0, 1)
+    assert site.stored() == [9, "all bad", "other junk"]
+    site.ingest("log é 1%.txt", counted("08-03 10:00", 4), "junk")
+    assert site.ingest("log é 1%.txt") == IngestReport(0, 0)
+    assert site.stored() == [9, "other junk"]
+    assert site.store.earliest() == site.store.latest() == at("10:00")
+
+
+def test_a_table_of_lines_names_its_emptied_files(spark, site):
+    lines = frame(spark, schemas.READING_LINES, [{"file_name": name, "raw_line": line()} for name in "ab"])
+    ingest_lines(lines, site.store.path, site.quarantine)
+    ingest_lines(lines.limit(0), site.store.path, site.quarantine, emptied=["a"])
+    assert values(spark.read.parquet(site.store.path), "file_name") == [("b",)]
+
+
+def test_a_reload_that_stopped_half_way_is_superseded_by_the_next(site):
+    site.ingest("log.txt", counted("08-03 10:00", 1), counted("10:00", 1))
+    with stopping_mid_swap(site.store.path):
+        site.ingest("log.txt", counted("10:00", 2), counted("08-05 10:00", 2))
+    assert values(site.store.all(), "impep") == [(2,), (2,)]
+    site.ingest("log.txt", counted("08-06 10:00", 3))
+    assert site.stored() == [3]
+
+
+def test_an_hour_lists_the_files_of_one_day_and_a_reload_touches_only_its_own(site):
+    for name in ("a.txt", "b.txt"):
+        site.ingest(name, *(counted(f"08-0{day} {time}", day) for day in (3, 4, 5) for time in ("00:00", "23:59:59")))
+    one_hour = site.store.between(at("23:00"), at("08-05 00:00"))
+    assert {file.split("/")[-3] for file in one_hour.inputFiles()} == {"day=2026-08-04"}
+    assert values(one_hour, "time") == [(at("23:59:59"),)] * 2
+
+    before = data_files(site.folder / "good" / "day=2026-08-04")
+    site.ingest("a.txt", counted("10:00", 7))
+    assert len(before.items() & data_files(site.folder / "good").items()) == 1
+
+
+def test_a_store_refuses_another_zone_and_a_foreign_table(spark, site):
+    site.ingest("log.txt", line())
+    with pytest.raises(ValueError, match="days of Asia/Jakarta"):
+        ReadingStore(spark, site.store.path, "UTC")
+    (site.folder / "foreign" / "day=2026-08-04").mkdir(parents=True)
+    with pytest.raises(ValueError, match="another program"):
+        ReadingStore(spark, str(site.folder / "foreign")).append(readings(spark, []))
+
+
+def test_a_corrected_worksheet_leaves_no_old_row_in_quarantine(spark, site):
+    def load(name: str, amount: str) -> list[tuple]:
+        (site.folder / name).write_text(f"{','.join(schemas.WORKSHEET.names)}\n2026-08-04,m,energy,{amount},,")
+        import_worksheet(spark, str(site.folder / name), date(2026, 8, 1), site.quarantine)
+        return values(spark.read.parquet(site.quarantine), "kwh_lwbp")
+
+    assert [load("a.csv", "ten"), load("b.csv", "six"), load("a.csv", "10"), load("b.csv", "6")] == [
+        [("ten",)],
+        [("six",), ("ten",)],
+        [("six",)],
+        [],
+    ]
+
+
+def test_imports_and_their_corrections_leave_the_mart_that_the_final_readings_give(spark, site):
+    own = [reading("09:00", impep=0.0), reading("09:00", impep=0.0), reading("11:00", impep=90.0)]
+    site.store.append(readings(spark, own))
+    refresh_rollups(site.store, site.mart, at("08-09 00:00"))
+    watermark = site.mart.watermark(DEFAULTS.rollup_job)
+
+    site.take_in("b.txt", counted("10:02", 60))
+    first = [counted("09:00", 5), counted("10:02", 50), counted("07-31 23:58", 1, "typo"), "junk"]
+    report = site.take_in("a.txt", *first)
+    assert (report.lines, report.imported, report.withdrawn) == (IngestReport(3, 1), 2, 0)
+    added = [reading("10:02", impep=50.0), reading("07-31 23:58", impep=1.0, meter_id="typo")]
+    assert_mart_holds_all(site.mart, readings(spark, own + added))
+    before = data_files(site.folder / "mart")
+    assert site.take_in("a.txt", *first).imported == 0 and data_files(site.folder / "mart") == before
+
+    report = site.take_in("a.txt")
+    assert (report.imported, report.withdrawn, set(report.dropped.values())) == (1, 1, {1})
+    assert_mart_holds_all(site.mart, readings(spark, [*own, reading("10:02", impep=60.0)]))
+    assert site.stored() == [0, 0, 60, 90] and site.mart.watermark(DEFAULTS.rollup_job) == watermark
+
+
+def test_an_import_that_stopped_is_completed_by_any_later_one_and_estimates_survive(spark, site):
+    site.mart.replace(HOURLY, hours(spark, [hour("09:00", 4.0, sample_count=0)]))
+    site.mart.set_watermark(DEFAULTS.rollup_job, at("08-09 00:00"))
+    site.take_in("a.txt", counted("10:00", 0), counted("11:00", 30))
+    assert values(site.mart.read(DAILY), "impep_total_kwh") == [(7,)]
+
+    site.mart.table = DAILY
+    with pytest.raises(OSError, match="stopped"):
+        site.take_in("a.txt")
+    site.mart.table = None
+    assert site.take_in("unrelated.txt", "junk").withdrawn == 2
+    assert values(site.mart.read(DAILY), "impep_total_kwh", "sample_count") == [(4, 0)]
+    assert site.mart.read(DAY_COUNTERS).count() == 0

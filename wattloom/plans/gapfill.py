@@ -9,14 +9,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.analytics.machines import hourly_utilisation
 from wattloom.functions import periods
 from wattloom.functions.days import Days
 from wattloom.operators import gapfill, worksheet
+from wattloom.operators.drafts import draft_requests
 from wattloom.plans.rollup import roll_up_days
+from wattloom.schemas import FILL_REQUESTS
 from wattloom.session import checkpoint, stage
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources import folders
 from wattloom.sources.mart import HOURLY, Mart, RowCounts
+from wattloom.sources.partitions import PartitionedTable
 from wattloom.sources.worksheet import read_worksheet, write_worksheet
 
 log = logging.getLogger(__name__)
@@ -75,6 +79,22 @@ def fill_gaps(requests: DataFrame, mart: Mart, settings: Settings = DEFAULTS) ->
     return fill
 
 
+def export_drafts(
+    hourly: DataFrame, sessions: DataFrame, path: str, first_id: int = 1, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Draft requests for the hours in which a machine ran without recorded energy, and return all drafts.
+
+    Those with an amount and a habit day are written to a new table of fill requests, for a person to review and apply.
+    Their ids are unique and at least ``first_id``, but not consecutive. Nothing is filled.
+    """
+    drafts = stage(draft_requests(hourly_utilisation(sessions, settings), hourly, settings))
+    requests = drafts.where(F.isnotnull("total_kwh") & F.isnotnull("habit_day")).withColumns(
+        {"request_id": first_id + F.monotonically_increasing_id(), "day_list": F.col("fill_day").cast("string")}
+    )
+    requests.select(*FILL_REQUESTS.names).write.parquet(path)
+    return drafts
+
+
 def export_worksheet(hourly: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the gaps of an hourly table to a new folder as a worksheet for staff, and return them."""
     gaps = checkpoint(worksheet.missing_off_peak_hours(hourly, settings))
@@ -85,10 +105,13 @@ def export_worksheet(hourly: DataFrame, folder: str, settings: Settings = DEFAUL
 def import_worksheet(spark: SparkSession, path: str, habit_day: date, quarantine: str | None) -> DataFrame:
     """The amounts entered in a completed worksheet.
 
-    Invalid rows go to the ``quarantine`` table, if given, where they replace those of an earlier import of this path.
+    Invalid rows go to the ``quarantine`` table, if given, which keeps nothing of an earlier import of this path.
     """
     rows = read_worksheet(spark, path)
     if quarantine:
-        invalid = worksheet.invalid_rows(rows).withColumn("worksheet", folders.folder_name(F.lit(path)))
-        folders.overwrite_partitions(invalid, quarantine, "worksheet")
+        invalid, name = worksheet.invalid_rows(rows), folders.folder_name_of(path)
+        table = PartitionedTable(spark, quarantine, "worksheet")
+        earlier = list(filter(table.holds, [(name,)]))
+        table.overwrite(invalid.withColumn("worksheet", F.lit(name)), earlier, clear=True)
+        folders.declare_schema(spark, quarantine, invalid.schema)
     return worksheet.entered_amounts(rows, habit_day)

@@ -1,18 +1,42 @@
-"""The job that loads logger exports into a readings table."""
+"""The jobs that load logger exports: into a readings table of their own, or into a live installation."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wattloom.functions import periods
+from wattloom.functions.days import Days
 from wattloom.operators import ingest
+from wattloom.operators.joins import prefilter
+from wattloom.plans.repair import AffectedHours, closed_until, drop_emptied_periods, recompute_hours
+from wattloom.schemas import READINGS
+from wattloom.session import discard, stage
+from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources import folders
+from wattloom.sources.mart import Mart, RowCounts
+from wattloom.sources.partitions import PartitionedTable
+from wattloom.sources.reading_store import ReadingStore
 
 log = logging.getLogger(__name__)
 
+# The export under which a source holds the readings that it gained from logger files.
+IMPORTED = "imported"
+
+_READING_KEY = ["meter_id", "time"]
+
+# An accepted line. Of lines with one meter and instant, the least in this order of columns is imported.
+_ORIGIN = StructType().add("line_id", "long").add("file_path", "string").add("file_name", "string")
+_LINES = StructType([*_ORIGIN, *READINGS])
+
+_CHANGES = StructType([READINGS["meter_id"], READINGS["time"]]).add("withdrawn", "boolean")
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -22,29 +46,141 @@ class IngestReport:
     rejected: int
 
 
+@dataclass(frozen=True)
+class ImportReport:
+    """What an import did.
+
+    Attributes:
+        lines: What became of the lines.
+        imported: The readings that the source gained, or holds with other values now.
+        withdrawn: The readings that it lost, because no file has them any more.
+        written: Rows written per table of the mart.
+        dropped: Per table, the periods that were left without any reading.
+    """
+
+    lines: IngestReport
+    imported: int
+    withdrawn: int
+    written: RowCounts
+    dropped: RowCounts
+
+
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """The lines of logger export files, each with its ``file_name`` and ``file_path``."""
     return spark.read.text(path).select("_metadata.file_name", "_metadata.file_path", F.col("value").alias("raw_line"))
 
 
-def _store_by_file(rows: DataFrame, path: str) -> int:
-    seen = Observation()
-    origin = F.col("file_path" if "file_path" in rows.columns else "file_name")
-    by_file = rows.withColumn("export", folders.folder_name(origin)).observe(seen, F.count(F.lit(1)).alias("rows"))
-    folders.overwrite_partitions(by_file, path, "export")
-    folders.declare_schema(rows.sparkSession, path, rows.schema)
-    return seen.get["rows"]
+def _export_of(origin: Column) -> Column:
+    """The name under which a file's rows are stored. Spark writes the same local path with one slash or with three."""
+    return folders.folder_name(F.regexp_replace(origin, r"^(\w+):///", "$1:/")).alias("export")
+
+
+def _without_lines(lines: DataFrame, emptied: Sequence[str]) -> list[str]:
+    """The ``emptied`` files, and the files of length 0 that ``lines`` were read from."""
+    files = lines.inputFiles() if "file_path" in lines.columns else []
+    return [*emptied, *(file for file in files if not folders.file_size(lines.sparkSession, unquote(file)))]
+
+
+def _load(
+    lines: DataFrame, store: ReadingStore, quarantine_path: str, emptied: Sequence[str]
+) -> tuple[IngestReport, Days]:
+    """Replace what is stored of the files. Also returns the days that any version of them has had readings on."""
+    spark = lines.sparkSession
+    origin = F.col("file_path" if "file_path" in lines.columns else "file_name")
+    checked = ingest.check_lines(lines.withColumn("export", _export_of(origin)))
+    empty = spark.range(1).select(F.explode(F.lit(_without_lines(lines, emptied)).cast("array<string>")).alias("file"))
+    extents = checked.select("export", periods.local_date("time", store.zone).alias("day")).distinct()
+    extents = stage(extents.union(empty.select(_export_of(F.col("file")), F.lit(None).cast("date"))))
+
+    good, bad, count = Observation(), Observation(), F.count(F.lit(1)).alias("lines")
+    store.replace_exports(ingest.accepted_readings(checked).observe(good, count), extents)
+    quarantine, rejected = PartitionedTable(spark, quarantine_path, "export"), ingest.rejected_lines(checked)
+    earlier = list(filter(quarantine.holds, map(tuple, extents.select("export").distinct().collect())))
+    quarantine.overwrite(rejected.observe(bad, count), earlier, clear=True)
+    folders.declare_schema(spark, quarantine_path, rejected.drop("export").schema)
 
+    days = store.days_of(extents)
+    discard(extents)
+    return IngestReport(good.get["lines"], bad.get["lines"]), days
 
-def ingest_lines(lines: DataFrame, readings_path: str, quarantine_path: str) -> IngestReport:
-    """Store valid lines in a readings table, typed, and the others in a quarantine table with a reason.
+
+def ingest_lines(
+    lines: DataFrame,
+    readings_path: str,
+    quarantine_path: str,
+    settings: Settings = DEFAULTS,
+    emptied: Sequence[str] = (),
+) -> IngestReport:
+    """Store valid lines in a :class:`ReadingStore`, typed, and the others in a quarantine table with a reason.
 
     ``lines`` has the text in ``raw_line`` and its origin in ``file_path`` or else ``file_name``; its other columns are
-    kept in both tables. Each file has a partition of its own. So loading it again replaces its rows, while repeated
-    lines within it all stay.
+    kept in both tables. Repeated lines all stay. Loading a file again leaves nothing of its earlier version in either
+    table. That also holds for a file that is now empty, if it was read from disk or is named in ``emptied``.
     """
-    checked = ingest.check_lines(lines)
-    rejected = _store_by_file(ingest.rejected_lines(checked), quarantine_path)
-    report = IngestReport(_store_by_file(ingest.accepted_readings(checked), readings_path), rejected)
+    store = ReadingStore(lines.sparkSession, readings_path, settings.zone)
+    report, _ = _load(lines, store, quarantine_path, emptied)
     log.info("ingested %s", report)
     return report
+
+
+def _lacking(source: ReadingStore, lines: ReadingStore, days: Days) -> DataFrame:
+    """The first accepted line of each meter and instant on some days, unless the source has a reading of its own."""
+    offered = lines.within(days.ranges())
+    first = offered.groupBy(*_READING_KEY).agg(F.min(F.struct(*_LINES.names)).alias("line"))
+    own = prefilter(source.delivered(days), offered, _READING_KEY, offered.count()).select(*_READING_KEY).distinct()
+    return first.join(own, _READING_KEY, "left_anti").select("line.*").select(*READINGS.names)
+
+
+def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The meters and instants at which two sets of readings differ."""
+    old, new = (rows.select(*_READING_KEY, F.struct("*").alias(name)) for name, rows in (("old", old), ("new", new)))
+    differing = old.join(new, _READING_KEY, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return differing.select(*_READING_KEY, F.col("new").isNull().alias("withdrawn"))
+
+
+def import_exports(
+    lines: DataFrame,
+    source: ReadingStore,
+    mart: Mart,
+    quarantine_path: str,
+    settings: Settings = DEFAULTS,
+    emptied: Sequence[str] = (),
+) -> ImportReport:
+    """Give a live source the readings of logger files that it lacks, and correct the mart up to its watermark.
+
+    ``lines`` and ``emptied`` are as for :func:`ingest_lines`. A line is imported unless the source has a reading of its
+    own for that meter and instant, or a line of any loaded file comes first: by ``line_id``, then by file and values.
+    All accepted lines are kept under ``_lines``. So if a new version of a file drops a reading, another file's line
+    takes its place, or else the reading leaves the source and the mart. No watermark moves.
+
+    The changed instants are noted under ``_unsettled`` before anything else is touched, and cleared last. A run that
+    stops in between is therefore completed by the next one, whichever files that loads.
+    """
+    spark, watermark = lines.sparkSession, closed_until(mart, settings)
+    accepted = ReadingStore(spark, f"{source.path}/_lines", source.zone, _LINES)
+    loaded, days = _load(lines, accepted, quarantine_path, emptied)
+
+    def unsettled() -> DataFrame:
+        notes = PartitionedTable(spark, f"{source.path}/_unsettled", "list")
+        return notes.read(_CHANGES, filter(notes.holds, [("current",)]))
+
+    def note(changes: DataFrame) -> None:
+        notes = PartitionedTable(spark, f"{source.path}/_unsettled", "list")
+        notes.overwrite(changes.withColumn("list", F.lit("current")), [("current",)], clear=True)
+
+    days |= Days.listed_in(unsettled(), periods.local_date("time", source.zone), source.zone)
+    readings = stage(_lacking(source, accepted, days))
+    note(_changes(source.of_export(IMPORTED, days), readings).union(unsettled()).distinct())
+    changes = unsettled()
+    changed, withdrawn = changes.agg(F.count("*"), F.count_if("withdrawn")).first()
+    if changed:
+        source.replace_days(IMPORTED, readings, days)
+    discard(readings)
+
+    dropped = drop_emptied_periods(source, mart, changes.where("withdrawn"), settings)
+    with AffectedHours(changes, settings) as affected:
+        written = recompute_hours(source, mart, affected, watermark, settings)
+    note(changes.limit(0))
+    report = ImportReport(loaded, changed - withdrawn, withdrawn, written, dropped)
+    log.info("imported %s", report)
+    return report

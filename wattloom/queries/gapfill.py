@@ -12,8 +12,9 @@ from wattloom.functions import periods
 from wattloom.functions.energy import or_zero
 from wattloom.operators import gapfill, rollups, worksheet
 from wattloom.operators.gapfill_in_order import allocate_in_order
-from wattloom.plans.gapfill import export_worksheet, fill_gaps, store_estimates
+from wattloom.plans.gapfill import export_drafts, export_worksheet, fill_gaps, store_estimates
 from wattloom.queries import sql
+from wattloom.queries.machines import HOURLY_UTILISATION_SQL
 from wattloom.queries.rollups import daily_sql
 from wattloom.queries.trial import rolled_up_mart, trial_mart
 from wattloom.schemas import BUCKET_KEY, means_of
@@ -81,6 +82,12 @@ def habit_fill_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return gapfill.backtest_habit_fill(read_table(spark, data_dir, "hourly_history"))
 
 
+def draft_fill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day on which a machine ran without recorded energy: the hours, a likely amount and a habit day."""
+    hourly, sessions = read_table(spark, data_dir, "hourly_history"), read_table(spark, data_dir, "runtime_history")
+    return export_drafts(hourly, sessions, scratch_folder(spark, "drafts"))
+
+
 def worksheet_gap_fill(spark: SparkSession, data_dir: str, habit_day: date = WORKSHEET_HABIT_DAY) -> DataFrame:
     """Fill the gaps entered in the worksheet, and return each day's off-peak energy before and after."""
     mart = trial_mart(spark, data_dir, "hourly_history")
@@ -244,3 +251,21 @@ WORKSHEET_FILL_SQL = f"""
             (SELECT coalesce(sum(impep_delta), 0) FROM stored s
                 WHERE s.meter_id = w.meter_id AND day = fill_day AND tariff_band = 'LWBP') AS lwbp_kwh_before
         FROM ({WORKSHEET_AMOUNTS_SQL}) w)"""
+
+DRAFTED_REQUESTS_SQL = f"""
+    WITH running AS (
+        SELECT u.meter_id, {sql.date_of("hour_start")} AS day, {sql.hour_of("hour_start")} AS hour, running_seconds,
+            impep_delta, h.tariff_band = 'LWBP' AND impep_delta > 0 AND {sql.MEASURED} AS usable
+        FROM ({HOURLY_UTILISATION_SQL}) u
+        LEFT JOIN hourly_history h ON h.meter_id = u.meter_id AND bucket_start = hour_start WHERE hour < 18),
+    missing AS (SELECT meter_id, day AS fill_day, hour, running_seconds FROM running WHERE impep_delta IS NULL),
+    rates AS (SELECT meter_id, sum(impep_delta) / sum(running_seconds) AS rate FROM running WHERE usable GROUP BY 1),
+    habits AS (
+        SELECT meter_id, fill_day, day AS habit_day FROM missing JOIN running USING (meter_id, hour)
+        WHERE usable GROUP BY 1, 2, 3 QUALIFY row_number() OVER (
+            PARTITION BY meter_id, fill_day ORDER BY count(*) DESC, abs(day - fill_day), day) = 1)
+    SELECT gaps.*, running_seconds * rate AS total_kwh, habit_day FROM (
+        SELECT meter_id, fill_day, CAST(count(*) AS INTEGER) AS missing_hours, sum(running_seconds) AS running_seconds,
+            min(hour) AS from_hour, max(hour) + 1 AS until_hour
+        FROM missing GROUP BY 1, 2) gaps
+    LEFT JOIN rates USING (meter_id) LEFT JOIN habits USING (meter_id, fill_day)"""

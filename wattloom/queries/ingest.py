@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.plans.ingest import ingest_lines
+from wattloom.operators.ingest import check_lines
+from wattloom.plans.ingest import import_exports, ingest_lines
+from wattloom.plans.rollup import refresh_rollups
 from wattloom.queries import sql
+from wattloom.queries.rollups import DAILY_ROLLUP_SQL
+from wattloom.queries.trial import after_all_readings, trial_mart
 from wattloom.schemas import MEASURES, READINGS
 from wattloom.session import scratch_folder
 from wattloom.sources.datasets import read_table
+from wattloom.sources.mart import DAILY
+from wattloom.sources.reading_store import ReadingStore
+from wattloom.sources.readings import FrameSource
 
 
 def ingest_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +25,18 @@ def ingest_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/readings").select("line_id", *READINGS.names)
 
 
+def import_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table of a live installation, after it has taken from the exported lines the readings it lacked."""
+    readings, lines = read_table(spark, data_dir, "meter_readings"), read_table(spark, data_dir, "reading_lines")
+    folder = scratch_folder(spark, "installation")
+    source, mart = ReadingStore(spark, f"{folder}/readings"), trial_mart(spark, data_dir)
+    source.append(readings)
+    all_times = readings.select("time").union(check_lines(lines).select("time"))
+    refresh_rollups(source, mart, after_all_readings(FrameSource(all_times)))
+    import_exports(lines, source, mart, f"{folder}/quarantine")
+    return mart.read(DAILY)
+
+
 _WALL_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?"
 _NUMBER = "[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?"
 _FIELDS = ", ".join(f"fields[{position}] AS {name}" for position, name in enumerate(READINGS.names[1:], start=2))
@@ -44,3 +63,10 @@ FILE_TOTALS_SQL = f"""
     SELECT file_name, count(*) FILTER (is_valid) AS accepted, count(*) FILTER (NOT is_valid) AS rejected,
         min(time) FILTER (is_valid) AS first_time, max(time) FILTER (is_valid) AS last_time
     FROM {_CHECKED_LINES} GROUP BY 1"""
+
+DAYS_WITH_IMPORTED_READINGS_SQL = f"""
+    WITH completed AS (
+        FROM meter_readings UNION ALL
+        SELECT * EXCLUDE (line_id) FROM ({ACCEPTED_READINGS_SQL}) ANTI JOIN meter_readings USING (meter_id, time)
+        QUALIFY line_id = min(line_id) OVER (PARTITION BY meter_id, time))
+    FROM (WITH meter_readings AS (FROM completed) FROM ({DAILY_ROLLUP_SQL}))"""
