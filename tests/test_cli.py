@@ -66,6 +66,42 @@ def test_commands_work_together(spark, tmp_path, capsys):
     assert "'meter_agg_daily': 4" in run("publish --tables {tmp}/mart --mart jdbc:derby:memory:site;create=true")
 
 
+def test_commands_that_revise_what_is_stored(spark, tmp_path, capsys):
+    def run(command: str) -> str:
+        typed = command.format(tmp=tmp_path, source=f"--readings {tmp_path}/raw", mart=f"--mart {tmp_path}/mart")
+        main(typed.split(), spark)
+        return capsys.readouterr().out
+
+    own = [reading("08:00", impep=0.0, pt=900.0), reading("08-05 08:30", pt=900.0), reading("08-05 08:45")]
+    readings(spark, own).write.parquet(f"{tmp_path}/raw")
+    run("rollup {source} {mart} --as-of 2026-08-07T00:00")
+    (tmp_path / "export.txt").write_text(line(time=at("09:00").isoformat(), impep="40"))
+    assert "imported=1" in run("import {mart} --exports {tmp}/export.txt --into {tmp}/raw --quarantine {tmp}/bad")
+
+    run("runtime {source} {mart} --as-of 2026-08-07T00:00")
+    run("draft {mart} --requests {tmp}/drafts")
+    run("fill-many {mart} --requests {tmp}/drafts")
+    run("restate {mart} --valid-from 2026-08-05 --peak-start-hour 8 --peak-end-hour 9")
+    days = ParquetMart(spark, f"{tmp_path}/mart").read(DAILY)
+    assert values(days, "impep_wbp_kwh", "impep_lwbp_kwh") == [(0, 4), (1, 0)]
+
+    late = [reading("10:00", impep=60.0, arrived_at=at("08-06 12:00"))]
+    frame(spark, schemas.LATE_READINGS, late).write.parquet(f"{tmp_path}/late")
+    assert "2" in run("revise {source} --late {tmp}/late --ledger {tmp}/ledger --peak-rate 3 --off-peak-rate 2")
+    assert "meter_runtime_daily" in run("watermark {mart} --to 2026-08-01T00:00+07:00")
+    assert ParquetMart(spark, f"{tmp_path}/mart").watermark("meter_readings_wbp") == at("08-01 00:00")
+
+
+def test_a_stream_prints_what_it_left_out(spark, tmp_path, capsys):
+    command = f"stream buckets --landing {tmp_path}/landing --into {tmp_path}/out --state {tmp_path}/state"
+    for arrivals in ([reading("12:00"), reading(at("12:00").replace(year=2226))], [reading("10:01")] * 3):
+        readings(spark, arrivals).write.mode("append").parquet(f"{tmp_path}/landing")
+        main(f"{command} --max-clock-lead 10".split(), spark)
+    main(f"dropped --state {tmp_path}/state".split(), spark)
+    printed = capsys.readouterr().out
+    assert "dropped=0, set_aside=1" in printed and "dropped=3, set_aside=0" in printed and "|3 " in printed
+
+
 @pytest.mark.parametrize(
     ("job", "table", "rows"),
     [

@@ -39,6 +39,7 @@ QUERIES = [
     (closing.month_end_close, closing.CLOSED_MONTHS_SQL),
     (closing.void_impossible_hours, closing.VOIDED_HOURS_SQL),
     (closing.merge_meter_aliases, closing.DAYS_UNDER_MAIN_IDS_SQL),
+    (closing.restate_tariff_bands, closing.RESTATED_MONTHS_SQL),
     (closing.publish_sql_mart, closing.PUBLISHED_COLUMNS_SQL),
     (runtime.runtime_sessions, runtime.MACHINE_SESSIONS_SQL),
     (runtime.runtime_utils, runtime.UTILITY_DAYS_SQL),
@@ -53,10 +54,12 @@ QUERIES = [
     (gapfill.gap_fill_summary, gapfill.REQUEST_SUMMARY_SQL),
     (gapfill.gap_report, gapfill.MISSING_HOURS_SQL),
     (gapfill.worksheet_gap_fill, gapfill.WORKSHEET_FILL_SQL),
+    (gapfill.draft_fill_requests, gapfill.DRAFTED_REQUESTS_SQL),
     (gapfill.choose_habit_day, gapfill.HABIT_DAYS_SQL),
     (gapfill.habit_profile, gapfill.HABIT_PROFILES_SQL),
     (gapfill.habit_fill_backtest, gapfill.HABIT_BACKTEST_SQL),
     (ingest.ingest_reading_lines, ingest.ACCEPTED_READINGS_SQL),
+    (ingest.import_logger_files, ingest.DAYS_WITH_IMPORTED_READINGS_SQL),
     (inspection.bucket_preview, inspection.BUCKET_LABELS_SQL),
     (inspection.newest_bucket_preview, inspection.NEWEST_BUCKET_LABELS_SQL),
     (inspection.latest_readings, inspection.NEWEST_READINGS_SQL),
@@ -75,6 +78,7 @@ QUERIES = [
     (counters.counter_reset_events, counters.COUNTER_FALLS_SQL),
     (counters.stuck_counters, counters.STUCK_STRETCHES_SQL),
     (billing.monthly_bill, billing.MONTHLY_BILL_SQL),
+    (billing.billing_revisions, billing.BILLING_REVISIONS_SQL),
     (billing.reactive_energy_charge, billing.REACTIVE_CHARGE_SQL),
     (billing.monthly_energy_trend, billing.MONTHLY_TREND_SQL),
     (billing.peak_window_what_if, billing.PEAK_WINDOWS_SQL),
@@ -94,8 +98,10 @@ QUERIES = [
     (quality.power_quality_daily, quality.POWER_QUALITY_SQL),
     (quality.voltage_events, quality.VOLTAGE_EVENTS_SQL),
     (streams.stream_agg_5min, streams.CLOSED_BUCKETS_SQL),
+    (streams.stream_dropped_readings, streams.DROPPED_READINGS_SQL),
     (streams.stream_demand_alerts, streams.DEMAND_ALERTS_SQL),
     (streams.stream_refresh_mart, streams.CLOSED_DAYS_WITH_LATE_READINGS_SQL),
+    (streams.stream_day_counters, streams.COUNTERS_WITH_LATE_READINGS_SQL),
     (streams.stream_runtime, runtime.CLOSED_SESSIONS_SQL),
     (streams.stream_ingest_lines, ingest.FILE_TOTALS_SQL),
     (streams.stream_distinct_readings, streams.DISTINCT_READINGS_SQL),

@@ -16,16 +16,19 @@ from wattloom import schemas
 from wattloom.analytics import inspection
 from wattloom.operators.gapfill import parse_requests
 from wattloom.operators.worksheet import as_requests
-from wattloom.plans import corrections, gapfill, ingest, month_end, repair, rollup, runtime
+from wattloom.plans import corrections, gapfill, ingest, ledger, month_end, repair, rollup, runtime
 from wattloom.session import build_session
 from wattloom.settings import MINUTE, Settings
 from wattloom.sources.datasets import BYTES_PER_TRIGGER, stream_files
 from wattloom.sources.jdbc import Database, JdbcMart, JdbcSource
-from wattloom.sources.mart import HOURLY, TABLES, Mart
+from wattloom.sources.mart import HOURLY, JOB_STATE, SESSIONS, TABLES, Mart
 from wattloom.sources.parquet_mart import ParquetMart
+from wattloom.sources.reading_store import ReadingStore, is_reading_store
 from wattloom.sources.readings import FrameSource, ReadingSource
 from wattloom.streaming import intake, liveness, marts, windows
-from wattloom.streaming.sinks import ReadingArchive, append_to, catch_up, keep_running
+from wattloom.streaming.archive import ReadingArchive
+from wattloom.streaming.progress import dropped_readings
+from wattloom.streaming.sinks import append_to, catch_up, keep_running
 
 SHOWN_ROWS = 200
 
@@ -46,6 +49,8 @@ class Run:
         """The readings named by ``--readings``."""
         if self.args.readings.startswith("jdbc:"):
             return JdbcSource(self._database(self.args.readings, "SOURCE"), self.args.readings_table)
+        if is_reading_store(self.spark, self.args.readings):
+            return ReadingStore(self.spark, self.args.readings, self.settings.zone)
         day_column = self.args.day_column
         return FrameSource(self.read_readings(self.args.readings, day_column), day_column, self.settings.zone)
 
@@ -61,10 +66,7 @@ class Run:
         return ParquetMart(self.spark, location, self.settings.zone)
 
     def read_readings(self, path: str, day_column: str | None = None) -> DataFrame:
-        """A Parquet table of readings that is partitioned by ``day_column``, or else every file under ``path``.
-
-        Left to itself, Spark would overlook files that were appended beside the partitions of ingested exports.
-        """
+        """A Parquet table of readings that is partitioned by ``day_column``, or else every file under ``path``."""
         return self.spark.read.schema(schemas.READINGS).parquet(path, recursiveFileLookup=day_column is None)
 
     @property
@@ -132,6 +134,12 @@ def _fill_many(run: Run) -> object:
     return _apply_requests(run, run.requests)
 
 
+def _draft(run: Run) -> object:
+    """Draft fill requests for the hours in which a machine ran without recorded energy."""
+    hourly, sessions = run.mart.read(HOURLY), run.mart.read(SESSIONS)
+    return gapfill.export_drafts(hourly, sessions, run.args.requests, run.args.first_id, run.settings)
+
+
 def _export_gaps(run: Run) -> object:
     """Write the meter-days with missing off-peak hours as a CSV worksheet."""
     return {"gaps": gapfill.export_worksheet(run.mart.read(HOURLY), run.args.worksheet, run.settings).count()}
@@ -154,6 +162,27 @@ def _merge_aliases(run: Run) -> object:
     return corrections.merge_aliases(run.source, run.mart, run.args.aliases, run.settings).written
 
 
+def _restate(run: Run) -> object:
+    """Apply the given peak hours to the stored mart from a date on."""
+    return corrections.restate_bands(run.mart, run.args.valid_from, run.settings)
+
+
+def _revise(run: Run) -> object:
+    """Add to the billing ledger the revisions that late readings cause."""
+    args = run.args
+    late = run.spark.read.schema(schemas.LATE_READINGS).parquet(args.late)
+    rates = (args.peak_rate, args.off_peak_rate)
+    return {"revisions": ledger.record_revisions(run.source.all(), late, args.ledger, *rates, run.settings)}
+
+
+def _watermark(run: Run) -> object:
+    """Show how far the jobs have come, or set one back so that it does a stretch again."""
+    if run.args.to:
+        job = run.args.job or run.settings.rollup_job
+        run.mart.move_watermark(job, run.mart.watermark(job), run.args.to)
+    return run.mart.read(JOB_STATE)
+
+
 def _close(run: Run) -> object:
     """Migrate, catch up, fill the requested gaps and roll up all days and months."""
     return month_end.close_months(run.source, run.mart, run.requests, run.args.as_of, run.settings)
@@ -169,7 +198,15 @@ def _publish(run: Run) -> object:
 
 def _ingest(run: Run) -> object:
     """Load logger export files into a readings table."""
-    return ingest.ingest_lines(ingest.read_exports(run.spark, run.args.exports), run.args.into, run.args.quarantine)
+    lines = ingest.read_exports(run.spark, run.args.exports)
+    return ingest.ingest_lines(lines, run.args.into, run.args.quarantine, run.settings)
+
+
+def _import(run: Run) -> object:
+    """Give a live installation the readings of logger files that it lacks, and correct its mart."""
+    lines = ingest.read_exports(run.spark, run.args.exports)
+    source = ReadingStore(run.spark, run.args.into, run.settings.zone)
+    return ingest.import_exports(lines, source, run.mart, run.args.quarantine, run.settings)
 
 
 def _preview(run: Run) -> object:
@@ -207,10 +244,13 @@ def _stream(run: Run) -> object:
     """Run a streaming job on a landing folder of readings, until it has caught up or for good."""
     job, progress = _streaming_job(run), f"{run.args.state}/checkpoint"
     if run.args.every is None:
-        catch_up(run.spark, job, progress)
-    else:
-        keep_running(run.spark, job, progress, run.args.every)
-    return "caught up"
+        return catch_up(run.spark, job, progress)
+    return keep_running(run.spark, job, progress, run.args.every)
+
+
+def _dropped(run: Run) -> object:
+    """Show for which windows a streaming job has dropped late readings, and how many."""
+    return dropped_readings(run.spark, f"{run.args.state}/checkpoint").orderBy("window_end")
 
 
 def _minutes(text: str) -> timedelta:
@@ -221,7 +261,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     groups = {name: argparse.ArgumentParser(add_help=False) for name in ("settings", "source", "mart", "clock", "dry")}
     for field in fields(Settings):
         if "timedelta" in field.type:
-            default = "automatic" if field.default is None else f"{field.default / MINUTE:g}"
+            default = "none" if field.default is None else f"{field.default / MINUTE:g}"
             kind = {"type": _minutes, "metavar": "MINUTES", "help": f"default {default}"}
         else:
             kind = {"type": type(field.default), "help": f"default {field.default}"}
@@ -270,6 +310,9 @@ def _parser() -> argparse.ArgumentParser:
     fill.add_argument("--until-hour", type=int, help="first local hour not to fill")
 
     command("fill-many", _fill_many, "mart", "dry").add_argument("--requests", required=True, help="Parquet path")
+    draft = command("draft", _draft, "mart")
+    draft.add_argument("--requests", required=True, help="new Parquet path for the drafts that can be applied")
+    draft.add_argument("--first-id", type=int, default=1, help="the least request id to use")
     command("export-gaps", _export_gaps, "mart").add_argument("--worksheet", required=True, help="new folder")
 
     from_sheet = command("fill-worksheet", _fill_worksheet, "mart", "dry")
@@ -283,11 +326,25 @@ def _parser() -> argparse.ArgumentParser:
     command("close", _close, "source", "mart", "clock").add_argument("--requests", required=True, help="Parquet path")
     command("publish", _publish, "mart").add_argument("--tables", required=True, help="folder of the mart to copy")
 
-    load = command("ingest", _ingest)
-    load.add_argument("--exports", required=True, help="text file or folder")
-    load.add_argument("--into", required=True, help="Parquet path of the readings table")
-    load.add_argument("--quarantine", required=True, help="Parquet path for rejected lines")
+    restate = command("restate", _restate, "mart")
+    restate.add_argument("--valid-from", required=True, type=date.fromisoformat, help="first day of the new peak hours")
+
+    revise = command("revise", _revise, "source")
+    revise.add_argument("--late", required=True, help="Parquet path of all late readings, with arrived_at")
+    revise.add_argument("--ledger", required=True, help="Parquet path of the ledger")
+    for rate in ("--peak-rate", "--off-peak-rate"):
+        revise.add_argument(rate, required=True, type=float, help="price of a kWh")
+
+    watermark = command("watermark", _watermark, "mart")
+    watermark.add_argument("--job", help="by default the rollup job")
+    watermark.add_argument("--to", type=datetime.fromisoformat, help="the new watermark; UTC unless it has an offset")
+
+    for load in (command("ingest", _ingest), command("import", _import, "mart")):
+        load.add_argument("--exports", required=True, help="text file or folder")
+        load.add_argument("--into", required=True, help="Parquet path of the readings table")
+        load.add_argument("--quarantine", required=True, help="Parquet path for rejected lines")
 
+    command("dropped", _dropped).add_argument("--state", required=True, help="the state folder of the streaming job")
     stream = command("stream", _stream)
     stream.add_argument("job", choices=["rollups", "runtime", "buckets", "alerts", "status", "outages", "distinct"])
     stream.add_argument("--landing", required=True, help="folder in which Parquet files of readings arrive")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.analytics import billing
+from wattloom.plans import ledger
 from wattloom.queries import sql
+from wattloom.session import scratch_folder
 from wattloom.sources.datasets import read_table
 
 
@@ -16,6 +18,16 @@ def monthly_bill(
     return billing.monthly_bill(read_table(spark, data_dir, "hourly_history"), peak_rate, off_peak_rate)
 
 
+def billing_revisions(
+    spark: SparkSession, data_dir: str, peak_rate: float = 1500.0, off_peak_rate: float = 1000.0
+) -> DataFrame:
+    """The ledger of what each meter's month cost as known on each day, with what each day's late readings changed."""
+    path = scratch_folder(spark, "ledger")
+    on_time, late = read_table(spark, data_dir, "meter_readings"), read_table(spark, data_dir, "late_readings")
+    ledger.record_revisions(on_time, late, path, peak_rate, off_peak_rate)
+    return ledger.read_ledger(spark, path)
+
+
 def reactive_energy_charge(spark: SparkSession, data_dir: str, kvarh_rate: float = 1100.0) -> DataFrame:
     """What each meter's month would be charged for a power factor below 0.85."""
     return billing.reactive_charge(read_table(spark, data_dir, "hourly_history"), kvarh_rate)
@@ -103,3 +115,24 @@ COINCIDENT_PEAK_SQL = f"""
         coalesce(sum(kwh) FILTER (hour = peak_hour), 0) AS meter_kwh, meter_kwh / nullif(fleet_kwh, 0) AS peak_share,
         max(kwh) AS own_peak_kwh
     FROM hours JOIN peaks USING (month) GROUP BY 1, 2, 3, 4"""
+
+BILLING_REVISIONS_SQL = f"""
+    WITH readings AS (
+        SELECT *, DATE '-infinity' AS day FROM meter_readings UNION ALL
+        SELECT * EXCLUDE (arrived_at), coalesce({sql.date_of("arrived_at")}, DATE 'infinity') FROM late_readings),
+    known AS (
+        SELECT r.* REPLACE (struct_pack(id := meter_id, day := rounds.day) AS meter_id)
+        FROM readings r JOIN (SELECT DISTINCT day FROM readings) rounds ON r.day <= rounds.day),
+    months AS (
+        SELECT {sql.start_of("month", "bucket_start")} AS month, meter_id.id AS meter, meter_id.day AS day,
+            round(coalesce(sum(impep_delta) FILTER ({sql.band("bucket_start")} = 'WBP'), 0), 4) AS wbp_kwh,
+            round(coalesce(sum(impep_delta) FILTER ({sql.band("bucket_start")} = 'LWBP'), 0), 4) AS lwbp_kwh
+        FROM {sql.hour_energy("known")} GROUP BY 1, 2, 3),
+    revised AS (
+        SELECT *, round(1500 * wbp_kwh + 1000 * lwbp_kwh, 2) AS amount FROM months
+        QUALIFY [wbp_kwh, lwbp_kwh] IS DISTINCT FROM
+            lag([wbp_kwh, lwbp_kwh]) OVER (PARTITION BY month, meter ORDER BY day))
+    SELECT month AS bucket_start, meter AS meter_id, CAST(row_number() OVER rounds - 1 AS INTEGER) AS revision,
+        CASE WHEN isfinite(day) THEN day END AS arrival_day, wbp_kwh, lwbp_kwh, amount,
+        round(amount - lag(amount, 1, 0) OVER rounds, 2) AS adjustment
+    FROM revised WINDOW rounds AS (PARTITION BY month, meter ORDER BY day)"""
