@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakKeyDictionary
@@ -115,6 +115,19 @@ def discard(staged: DataFrame) -> None:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def staging() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like :func:`stage` whose tables are all discarded at the end of the block."""
+    with ExitStack() as cleanup:
+
+        def stage_for_now(rows: DataFrame) -> DataFrame:
+            staged = stage(rows)
+            cleanup.callback(discard, staged)
+            return staged
+
+        yield stage_for_now
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side. All have ended by the time this returns or raises."""
     with ThreadPoolExecutor() as pool:
