@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import Writer, documents, in_order, table
+from tests.llm.corpus import Writer, documents, in_order, jumbles, table
 from wattloom.llm import language, queries
 
 SYLLABLES = {"aa": "ka lo mi ten ru sha", "bb": "ka lo zé qui bu ör", "cc": "да не ко ры ли"}
@@ -36,11 +36,13 @@ def tally(words, kind):
     return Counter(feature for word in (set(words) if kind else words) for feature in features(word, kind))
 
 
-def test_word_scores_match_a_plain_backoff(model, training_rows):
+@pytest.fixture(scope="module")
+def plain_scores(training_rows):
+    """A function that gives the kind of feature by which a word is scored, and its score in each language."""
     tokens = {lang: " ".join(text for _, of, text in training_rows if of == lang).split() for lang in SYLLABLES}
     counts = {kind: [tally(words, kind) for words in tokens.values()] for kind in (0, 5, 4, 3, 2, 1)}
 
-    def plain_scores(word):
+    def scores_of(word):
         for kind, by_language in counts.items():
             if known := [f for f in features(word, kind) if any(f in seen for seen in by_language)]:
                 unseen = 0.1 / max(seen.total() for seen in by_language)
@@ -48,12 +50,38 @@ def test_word_scores_match_a_plain_backoff(model, training_rows):
                 return kind, np.log(shares / unseen).mean(axis=1)
         return None, np.zeros(3)
 
+    return scores_of
+
+
+def test_word_scores_match_a_plain_backoff(model, plain_scores):
     words = ["ka", "quibu", "kalokalokaloka", "xkalox", "xtenx", "xzéx", "xдx", "xxx", *Writer(9).words(200)]
     kinds, expected = zip(*map(plain_scores, words))
     assert set(kinds) == {0, 5, 4, 3, 2, 1, None} and model.languages == ("aa", "bb", "cc")
     np.testing.assert_allclose(model.score_words(pa.array(words)).T, expected, rtol=1e-5)
 
 
+def test_predictions_match_a_plain_sum_of_word_scores(spark, model, plain_scores):
+    def plain_prediction(text):
+        scores = np.array([plain_scores(word)[1] for word in text.lower().replace("!", " ").split()])
+        if not len(scores):
+            return "und", 0
+        odds = np.exp(scores.sum(axis=0) / len(scores) ** 0.5)
+        return list(SYLLABLES)[odds.argmax()], pytest.approx(scores.any(axis=1).mean() * odds.max() / odds.sum(), 1e-4)
+
+    texts = jumbles(2, [*" ".join(SYLLABLES.values()).split(), "KA", "x", "!", *[" "] * 8], 400, 14)
+    found = in_order(language.identify(documents(spark, texts), model), "lang_pred", "score")
+    assert found == list(map(plain_prediction, texts))
+
+
+def test_three_hundred_languages_are_all_learned_and_kept(spark):
+    alphabets = [" ".join(chr(0x4E00 + 3 * number + step) for step in range(5)) for number in range(300)]
+    writers = [Writer(number, letters, words=40) for number, letters in enumerate(alphabets)]
+    docs = table(spark, SCHEMA, [(at, f"l{at % 300}", writers[at % 300].text(20 + at % 300)) for at in range(600)])
+    many = language.train(docs)
+    assert len(many.languages) == 300 and language.identify(docs, many).where("lang != lang_pred").count() == 0
+    assert language.keep_identified(docs, many).count() == 600
+
+
 def test_texts_of_unseen_words_are_identified_by_their_n_grams(spark, model):
     texts = [" ".join("".join(Writer(seed, parts).words(5)) for seed in range(3)) for parts in SYLLABLES.values()]
     texts.append(texts[2].upper() * 20_000)
@@ -84,11 +112,14 @@ def test_without_labels_nothing_is_identified_and_nothing_rejected(spark):
     assert language.keep_identified(docs, blank).count() == 1
 
 
-def test_the_model_keeps_to_its_bounds(spark, training_rows):
+def test_the_sample_alone_bounds_the_model_and_one_that_is_too_large_is_an_error(spark, model, training_rows):
     docs = table(spark, SCHEMA, training_rows)
-    small = language.train(docs, sample_bytes=4000, max_frequencies=900)
-    assert 0 < sum(len(known.gains) for known in small.frequencies.values()) <= 900
+    assert len(model.frequencies[0].features) == len({word for *_, text in training_rows for word in text.split()})
+    small = language.train(docs, sample_bytes=4000)
+    assert 0 < len(small.frequencies[0].features) < len(model.frequencies[0].features)
     assert language.identify(docs, small).where("lang != lang_pred").count() == 0
+    with pytest.raises(ValueError, match="lower sample_bytes"):
+        language.train(docs, max_model_bytes=900)
 
 
 def test_query_is_right_on_held_out_documents(spark, sample_dir):

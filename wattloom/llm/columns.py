@@ -14,6 +14,9 @@ from wattloom.session import share_package
 # A function sees this many bytes at a time, or one row if that is larger. Its working arrays take some 30 times more.
 SLICE_BYTES = 1_250_000
 
+# The most that a learned model may take, since the driver and every Python worker hold it whole.
+MAX_MODEL_BYTES = 256 * 2**20
+
 # Spark's own limit of 64 MB would be buffered several times over by every task.
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TRANSFER_BYTES = 4 * 2**20
@@ -67,6 +70,14 @@ def summarise_batches(rows: DataFrame, function: Callable[..., pa.StructArray],
     return rows.mapInArrow(in_slices, schema)
 
 
+def fetch_model(rows: DataFrame, row_bytes: Column, max_bytes: int, remedy: str) -> pa.Table:
+    """All rows of a stored model. If they take more than ``max_bytes`` that is an error, since none may be left out."""
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"the model takes {size} bytes, but only {max_bytes} may be broadcast; {remedy}")
+    return rows.toArrow()
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any with the same names.
 

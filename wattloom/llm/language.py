@@ -6,28 +6,40 @@ known n-grams, of the greatest length at which it has any. A language that lacks
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm import ragged
-from wattloom.llm.columns import batch_function, packed, summarise_batches, whole_text, with_fields
+from wattloom.llm.columns import (
+    MAX_MODEL_BYTES,
+    batch_function,
+    fetch_model,
+    packed,
+    summarise_batches,
+    whole_text,
+    with_fields,
+)
 from wattloom.llm.words import Texts, code_points, hash_strings, letter_words
-from wattloom.session import stage
+from wattloom.session import staging
 
 UNDETERMINED = "und"
 
-# The bounds of training: the text sampled per language, the languages, and the frequencies kept, of 14 bytes each.
+# The only bound of training: the text that is sampled per language.
 SAMPLE_BYTES = 16 * 2**20
-MAX_LANGUAGES = 256
-MAX_FREQUENCIES = 2_400_000
+
+# What one frequency takes in the model, at most.
+_FREQUENCY_BYTES = 20
+
+# The scores of a batch grow with the languages, so with more than this many it is scored in parts.
+_LANGUAGES_PER_PART = 16
 
 # The kinds of feature in the order of backoff: 0 is the whole word, the others are lengths of n-grams.
 _BACKOFF = (0, 5, 4, 3, 2, 1)
@@ -53,17 +65,26 @@ def _features(words: pa.Array, kind: int) -> tuple[np.ndarray, np.ndarray]:
 class _Frequencies:
     """For each feature of one kind, the languages that have it, and by how much its log frequency beats absence."""
 
-    features: pd.Index
+    features: np.ndarray
     offsets: np.ndarray
     languages: np.ndarray
     gains: np.ndarray
 
     @classmethod
-    def of(cls, rows: pd.DataFrame) -> _Frequencies:
-        rows = rows.sort_values(["feature", "language"])
-        features, sharing = np.unique(rows["feature"], return_counts=True)
-        gains = np.log(rows["count"] / rows["total"] * rows["total"].max() / _UNSEEN_COUNT).to_numpy(np.float32)
-        return cls(pd.Index(features), ragged.offsets_of(sharing), rows["language"].to_numpy(np.int16), gains)
+    def of(cls, rows: pa.Table) -> _Frequencies:
+        rows = rows.sort_by([("feature", "ascending"), ("language", "ascending")])
+        feature, language, count = (rows[name].to_numpy() for name in ("feature", "language", "count"))
+        features, sharing = np.unique(feature, return_counts=True)
+        totals = np.bincount(language, count, minlength=1)
+        gains = np.log(count / totals[language] * totals.max() / _UNSEEN_COUNT).astype(np.float32)
+        return cls(features, ragged.offsets_of(sharing).astype(np.int32), language, gains)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each feature, or -1 if no language has it."""
+        if not len(self.features):
+            return np.full(len(hashes), -1)
+        places = np.minimum(np.searchsorted(self.features, hashes), len(self.features) - 1)
+        return np.where(self.features[places] == hashes, places, -1)
 
 
 @dataclass(frozen=True)
@@ -80,7 +101,7 @@ class LanguageModel:
         for kind in _BACKOFF:
             known = self.frequencies[kind]
             owners, hashes = _features(words.take(unscored), kind)
-            found = known.features.get_indexer(hashes)
+            found = known.find(hashes)
             owners, found = unscored[owners[found >= 0]], found[found >= 0]
             hits = np.bincount(owners, minlength=len(words))
             sharing = known.offsets[found + 1] - known.offsets[found]
@@ -93,10 +114,10 @@ class LanguageModel:
 
 def _count_words(languages: pa.Array, strings: pa.Array) -> pa.StructArray:
     words = letter_words(strings)
-    pairs = words.ids.astype(np.int64) * MAX_LANGUAGES + np.repeat(languages.to_numpy(), words.counts)
+    pairs = np.repeat(languages.to_numpy().astype(np.int64), words.counts) << 32 | words.ids
     pairs, counts = np.unique(pairs, return_counts=True)
-    word = words.vocabulary.take(pairs // MAX_LANGUAGES).cast(pa.string())
-    return ragged.as_structs(language=pairs % MAX_LANGUAGES, word=word, count=counts)
+    word = words.vocabulary.take(pairs & 0xFFFFFFFF).cast(pa.string())
+    return ragged.as_structs(language=pairs >> 32, word=word, count=counts)
 
 
 def _count_features(languages: pa.Array, words: pa.Array, counts: pa.Array) -> pa.StructArray:
@@ -111,63 +132,50 @@ def _count_features(languages: pa.Array, words: pa.Array, counts: pa.Array) -> p
     return pa.concat_arrays(parts)
 
 
-def _sample(docs: DataFrame, sample_bytes: int) -> tuple[list[str], DataFrame]:
-    """The languages, and the number of its ``language`` and the ``text`` of a sample that is drawn by hash."""
-    labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", F.col("lang").cast("string"), "text")
-    size = F.sum(F.octet_length("text")).alias("size")
-    largest = labelled.groupBy("lang").agg(size).where("size > 0").orderBy(F.desc("size"), "lang").limit(MAX_LANGUAGES)
-    sizes = dict(sorted(largest.collect()))
-    language = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")).cast("int") - 1
-    shares = F.lit([sample_bytes / size for size in sizes.values()]).cast("array<double>")
-    drawn = F.pmod(F.xxhash64("doc_id", "text"), 2**48) / 2**48 < F.get(shares, language)
-    return list(sizes), labelled.where(drawn).select(language.alias("language"), whole_text().alias("text"))
-
-
-def _commonest(features: DataFrame, limit: int) -> DataFrame:
-    """Per language and kind, at most ``limit`` features and the ``total`` of all. Ties stay or go together."""
-    group = Window.partitionBy("language", "kind")
-    cutoffs = (
-        features.groupBy("language", "kind", "count")
-        .agg(F.count("*").alias("features"))
-        .withColumn("as_common", F.sum("features").over(group.orderBy(F.desc("count"))))
-        .groupBy("language", "kind")
-        .agg(
-            F.min(F.when(F.col("as_common") <= limit, F.col("count"))).alias("least"),
-            F.sum(F.col("count") * F.col("features")).alias("total"),
-        )
-    )
-    return features.join(F.broadcast(cutoffs), ["language", "kind"]).where("count >= least").drop("least")
-
-
-def train(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES, max_frequencies: int = MAX_FREQUENCIES) -> LanguageModel:
+def _sample(labelled: DataFrame, sizes: pa.Table, sample_bytes: int) -> DataFrame:
+    """The ``text`` of a sample that is drawn by hash, and its ``language`` as the number of its row in ``sizes``."""
+    numbered = sizes.append_column("language", pa.array(np.arange(len(sizes))))
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), 2**48) / 2**48 < sample_bytes / F.col("size")
+    known = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(numbered)), "lang")
+    return known.where(drawn).select("language", whole_text().alias("text"))
+
+
+def train(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES, max_model_bytes: int = MAX_MODEL_BYTES) -> LanguageModel:
     """Learn from ``text`` and ``lang``, skipping rows where either is null or the text is empty.
 
-    About ``sample_bytes`` of whole documents are drawn for each of the 256 languages with the most text, or all if it
-    has less. The model keeps at most ``max_frequencies`` of the commonest features, which bounds its broadcast.
+    About ``sample_bytes`` of whole documents are drawn for every language, or all if it has less, and repeated rows
+    each count. Every word and n-gram of that sample is kept. A model of more than ``max_model_bytes`` raises
+    ``ValueError`` before it is fetched. An empty table gives a model without languages.
     """
-    languages, sample = _sample(docs, sample_bytes)
-    total = F.sum("count").alias("count")
-    words = summarise_batches(sample, _count_words, "language long, word string, count long")
-    words = words.groupBy("language", "word").agg(total)
-    counted = summarise_batches(words, _count_features, "language long, kind long, feature long, count long")
-    features = stage(counted.groupBy("language", "kind", "feature").agg(total))
-    rows = _commonest(features, max_frequencies // (len(_BACKOFF) * len(languages) or 1)).toArrow().to_pandas()
-    return LanguageModel(tuple(languages), {kind: _Frequencies.of(rows[rows["kind"] == kind]) for kind in _BACKOFF})
+    labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", F.col("lang").cast("string"), "text")
+    total, remedy = F.sum("count").alias("count"), "lower sample_bytes or raise max_model_bytes"
+    with staging() as staged:
+        sizes = staged(labelled.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).where("size > 0"))
+        sizes = fetch_model(sizes, F.octet_length("lang") + _FREQUENCY_BYTES, max_model_bytes, remedy).sort_by("lang")
+        sample = _sample(labelled, sizes, sample_bytes)
+        words = summarise_batches(sample, _count_words, "language long, word string, count long")
+        words = words.groupBy("language", "word").agg(total)
+        counted = summarise_batches(words, _count_features, "language long, kind long, feature long, count long")
+        features = counted.groupBy(F.col("language").cast("int"), F.col("kind").cast("byte"), "feature").agg(total)
+        rows = fetch_model(staged(features), F.lit(_FREQUENCY_BYTES), max_model_bytes, remedy)
+    frequencies = {kind: _Frequencies.of(rows.filter(pc.field("kind") == kind)) for kind in _BACKOFF}
+    return LanguageModel(tuple(sizes["lang"].to_pylist()), frequencies)
 
 
 def _predict(shared: Broadcast, strings: pa.Array) -> pa.StructArray:
     model = shared.value
     best, score = np.full(len(strings), len(model.languages)), np.zeros(len(strings))
-    if model.languages:
-        words = letter_words(strings)
+    with_letters = np.flatnonzero(pc.match_substring_regex(strings, r"\pL").to_numpy(zero_copy_only=False))
+    parts = min(math.ceil(len(model.languages) / _LANGUAGES_PER_PART), len(with_letters))
+    for texts in np.array_split(with_letters, parts) if parts else ():
+        words = letter_words(strings.take(texts))
         by_word = model.score_words(words.vocabulary)
-        has_letter = pc.match_substring_regex(strings, r"\pL").to_numpy(zero_copy_only=False)
         counts = np.maximum(words.counts, 1)
         # The words of a text are far from independent, so their evidence grows only with the root of their number.
         evidence = np.array([ragged.sums(row[words.ids], words.offsets) for row in by_word]) / np.sqrt(counts)
         recognised = ragged.sums(by_word.any(axis=0)[words.ids], words.offsets) / counts
-        best[has_letter] = evidence.argmax(axis=0)[has_letter]
-        score = has_letter * recognised / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+        best[texts] = evidence.argmax(axis=0)
+        score[texts] = recognised / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
     return ragged.as_structs(lang_pred=pa.array([*model.languages, UNDETERMINED]).take(best), score=score)
 
 
@@ -177,6 +185,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the winner's probability among the learned languages, times the share of words that the model could
     score at all, so a text in an unknown script gets 0. Ties go to the first language in the alphabet. A text that is
     null or has no letter is ``und`` with score 0, as is every text if the model has learned no language.
+    A very long text is scored whole, repeated rows each get the same answer, and an empty table stays empty.
     """
     spark = docs.sparkSession
     predict = partial(_predict, spark.sparkContext.broadcast(model))
