@@ -1,10 +1,17 @@
 """Segment search against brute force, and toxicity scores on held-out documents. The insults are made up."""
 
+import math
+from collections import defaultdict
+from functools import cache
+from random import Random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, in_order, table
+from wattloom import session
 from wattloom.llm import queries, toxicity
 from wattloom.llm.segments import maximal_segments
 
@@ -20,6 +27,40 @@ def best_segments(scores, start, stop):
     return [*before, (*best, sum(scores[slice(*best)])), *after]
 
 
+def plain_lexicon(labelled):
+    """A function that gives the score of any word, as learned from pairs of a text and its label."""
+    counts, branches = defaultdict(lambda: np.zeros(2)), defaultdict(set)
+    for text, toxic in labelled:
+        for word in set(text.split()):
+            path = (word[:4], word[:6], word)
+            for depth in range(4):
+                counts[path[:depth]] += toxic, 1
+                branches[path[:depth]].add(path[: depth + 1])
+    overall = (counts[()][0] + 1) / (counts[()][1] + 2)
+
+    def shrunk(pair, prior):
+        return (pair[0] + 5 * prior) / (pair[1] + 5)
+
+    def prior(path):
+        if len(path) == 1:
+            return overall
+        top = max((tuple(counts[branch]) for branch in branches[path[:-1]]), default=(0, 0))
+        return shrunk(counts[path[:-1]] - top - counts[path] * (tuple(counts[path]) != top), prior(path[:-1]))
+
+    def seen_and_share(word):
+        path = (word[:4], word[:6], word)
+        return counts[path][1], shrunk(counts[path], prior(path))
+
+    @cache
+    def score(word):
+        seen, share = seen_and_share(word)
+        roots = (seen_and_share(word[:-ending]) for ending in (1, 2, 3) if len(word) - ending >= 5 and not seen)
+        share = next((of_root for known, of_root in roots if known and of_root >= 0.7), share)
+        return max(min(math.log(share / (1 - share) * (1 - overall) / overall) - 1.25, 6), -1 / 32)
+
+    return score
+
+
 def labels_table(spark, rows):
     return table(spark, "doc_id long, toxic int", rows)
 
@@ -66,6 +107,55 @@ def test_an_unseen_inflection_is_caught_and_clean_text_of_any_length_is_not(spar
     assert scores[0] > 0.9 and max(scores[1:]) < 0.3
 
 
+def test_a_word_that_only_begins_like_an_insult_is_harmless(spark, model, writer):
+    words = ["grobelaar", "fwompelaar", "zyxxerhausen", "fwomps", "zyxxering"]
+    texts = [f"{writer.text(70)} {word} {writer.text(5)} {word} {word}" for word in words]
+    scores = in_order(toxicity.score_documents(documents(spark, texts), model), "score")
+    assert max(scores[:3]) < 0.3 and min(scores[3:]) > 0.9
+
+
+def test_scores_match_a_plain_lexicon_and_calibration(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
+    writer = Writer(2, words=300)
+    texts = [" ".join(writer.words(14) + writer.random.choices(INSULTS, k=(n % 6 == 0) * 2)) for n in range(240)]
+    labels = [int(n % 6 == 0 or n % 50 == 1) for n in range(240)]
+    docs = documents(spark, texts)
+    model = toxicity.train(docs, labels_table(spark, enumerate(labels)))
+    assert not list(tmp_path.iterdir())
+
+    def segments(score, text):
+        return [total for *_, total in best_segments(list(map(score, text.split())), 0, len(text.split()))]
+
+    folds = in_order(docs.withColumn("fold", F.pmod(F.xxhash64("text"), 5)), "fold")
+    lexicons = [plain_lexicon(row[:2] for row in zip(texts, labels, folds) if row[2] != left) for left in range(6)]
+    held_out = [segments(lexicons[fold], text) for text, fold in zip(texts, folds)]
+    by_chance = [total for found, toxic in zip(held_out, labels) if not toxic for total in found]
+    per_word, decay = ((len(by_chance) + 1) / whole for whole in (14 * labels.count(0) + 1000, sum(by_chance) + 1))
+
+    def evidence(found, text):
+        return math.log1p(sum(max(decay * total - math.log(per_word * len(text.split())), 0) for total in found))
+
+    cases = [(round(50 * evidence(*pair)) / 50, toxic) for *pair, toxic in zip(held_out, texts, labels)]
+    level, toxic = np.array([*cases, (1.0, 0), (2.5, 1)]).T
+    curves = [(middle, steep) for steep in np.geomspace(0.5, 16, 26) for middle in np.linspace(0, 6, 121)]
+    middle, steep = min(curves, key=lambda c: np.logaddexp(0, c[1] * (c[0] - level) * (2 * toxic - 1)).sum())
+
+    new = [f"{writer.text(9)} {extra}" for extra in [*INSULTS, "fwomps", "grobnikest", "grobelaar", *[""] * 150]]
+    expected = [1 / (1 + math.exp(steep * (middle - evidence(segments(lexicons[5], text), text)))) for text in new]
+    assert in_order(toxicity.score_documents(documents(spark, new), model), "score") == pytest.approx(expected, 1e-3)
+
+
+def test_rare_and_very_long_insults_survive_a_large_vocabulary_unless_it_cannot_be_broadcast(spark):
+    draw, long_word = Random(3), "q" * 70
+    filler = ["".join(draw.choices("abcdefghijklmnop", k=9)) for _ in range(250_000)]
+    texts = [" ".join(filler[n::500]) + f" {long_word}{'bad zyxxer' if n < 6 else 'good'}" for n in range(500)]
+    docs, labels = documents(spark, texts), labels_table(spark, [(n, int(n < 20)) for n in range(500)])
+    words = pa.array(["zyxxer", f"{long_word}bad", f"{long_word}good"])
+    assert (toxicity.train(docs, labels).lexicon.score_words(words)[:, -1] > 1).tolist() == [True, True, False]
+    with pytest.raises(ValueError, match="lower max_docs"):
+        toxicity.train(docs, labels, max_model_bytes=1000)
+
+
 def test_p_values_are_calibrated_on_new_clean_text(spark, model, writer):
     docs = documents(spark, [writer.text(400) for _ in range(1000)])
     scored = toxicity.score_documents(docs, model, significance=0.05)

@@ -2,7 +2,7 @@
 
 1. Each word gets the log-odds of being in a toxic document rather than a clean one. Its Dirichlet prior is centred on
    the other words with the same stem, so a rare inflection of an insult inherits its score and a rare harmless word
-   does not get one by chance.
+   does not get one by chance. The most toxic of those others is left out: one insult does not taint its first letters.
 2. A text is a sequence of such scores, mostly slightly negative. Its passages are its maximal scoring segments.
 3. In clean text of ``n`` words, about ``K * n * exp(-lambda * s)`` segments score above ``s`` (Karlin and Altschul,
    1990), so the best follows a Gumbel law. That gives each passage a p-value which allows for the length of the text.
@@ -27,17 +27,30 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.arrays import array_sum
 from wattloom.llm import ragged
-from wattloom.llm.columns import batch_function, summarise_batches, whole_text, with_fields
+from wattloom.llm.columns import (
+    MAX_MODEL_BYTES,
+    batch_function,
+    fetch_model,
+    summarise_batches,
+    whole_text,
+    with_fields,
+)
 from wattloom.llm.segments import maximal_segments
 from wattloom.llm.words import letter_words
-from wattloom.session import stage
+from wattloom.session import staging
 
-# The bounds of training: the labelled documents that are drawn, and the words and stems that the lexicon keeps.
+# The only bound of training: the labelled documents that are drawn.
 MAX_LABELLED_DOCS = 100_000
-MAX_LEXICON_ENTRIES = 200_000
 
-# A word is known by this many characters: as a short stem, as a long stem, and as itself.
-_KEY_LENGTHS = (4, 6, 64)
+# The short and the long stem of a word are this many of its first letters.
+_STEM_LETTERS = (4, 6)
+
+# An unseen word is taken for a form of a clear insult, its root, if it adds no more than this many letters to it.
+_ENDING_LETTERS = 3
+
+# A root has at least this many letters, and at least this share of its documents is toxic, after shrinking.
+_ROOT_LETTERS = 5
+_ROOT_SHARE = 0.7
 
 # The weight of the Dirichlet prior, in documents.
 _PRIOR_DOCS = 5.0
@@ -51,19 +64,38 @@ _MAX_SCORE = 6.0
 _FOLDS = 5
 
 
+@dataclass(frozen=True)
+class _Entries:
+    """Some keys, each with a score per variant."""
+
+    keys: pa.Array
+    scores: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> _Entries:
+        return cls(rows["key"].combine_chunks(), pc.list_flatten(rows["scores"]).to_numpy().reshape(-1, _FOLDS + 1))
+
+    def overrule(self, scores: np.ndarray, keys: pa.Array) -> None:
+        found = pc.index_in(keys, self.keys).fill_null(-1).to_numpy()
+        scores[found >= 0] = self.scores[found[found >= 0]]
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """For each key length, the keys whose score differs from their stem's, and a row of scores per variant."""
+    """The scores of all stems and words of the sample. A key is omitted only if the lookup gives the same without."""
 
-    keys: tuple[pa.Array, ...]
-    scores: tuple[np.ndarray, ...]
+    stems: tuple[_Entries, ...]
+    roots: _Entries
+    words: _Entries
 
     def score_words(self, words: pa.Array) -> np.ndarray:
-        """The scores of each word in every variant: its own, or else those of its longest known stem."""
+        """The scores of each word in every variant: its own, or else its root's, or else its longest known stem's."""
         scores = np.full((len(words), _FOLDS + 1), _NEUTRAL_SCORE, np.float32)
-        for length, keys, known in zip(_KEY_LENGTHS, self.keys, self.scores):
-            found = pc.index_in(pc.utf8_slice_codeunits(words, 0, length), keys).fill_null(-1).to_numpy()
-            scores[found >= 0] = known[found[found >= 0]]
+        for letters, stems in zip(_STEM_LETTERS, self.stems):
+            stems.overrule(scores, pc.utf8_slice_codeunits(words, 0, letters))
+        for ending in range(_ENDING_LETTERS, 0, -1):
+            self.roots.overrule(scores, pc.utf8_slice_codeunits(words, 0, -ending))
+        self.words.overrule(scores, words)
         return scores
 
 
@@ -93,15 +125,19 @@ class ToxicityModel:
     steepness: float
 
 
-def _labelled(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFrame:
-    """``fold``, ``toxic`` and ``text`` of at most ``max_docs`` ids, drawn by hash. Equal texts share a fold."""
-    drawn = stage(
+def _drawn(labels: DataFrame, max_docs: int) -> DataFrame:
+    """At most ``max_docs`` ids, drawn by hash, and whether each is ``toxic``."""
+    return (
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_docs)
     )
+
+
+def _labelled(docs: DataFrame, drawn: DataFrame) -> DataFrame:
+    """``fold``, ``toxic`` and ``text`` of the drawn ids. Equal texts share a fold."""
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return texts.select(F.pmod(F.xxhash64("text"), _FOLDS).alias("fold"), "toxic", whole_text().alias("text"))
 
@@ -112,7 +148,7 @@ def _count_documents(folds: pa.Array, toxic: pa.Array, strings: pa.Array) -> pa.
     owners, ids = ragged.distinct_pairs(ragged.owners_of(words.offsets), words.ids)
     cells, offsets = ids * _FOLDS + folds.to_numpy()[owners], np.arange(len(words.vocabulary) + 1) * _FOLDS
     return ragged.as_structs(
-        key=pc.utf8_slice_codeunits(words.vocabulary.cast(pa.string()), 0, _KEY_LENGTHS[-1]),
+        key=words.vocabulary.cast(pa.string()),
         seen=ragged.as_lists(offsets, np.bincount(cells, minlength=offsets[-1])),
         toxic=ragged.as_lists(offsets, np.bincount(cells[toxic.to_numpy()[owners] > 0], minlength=offsets[-1])),
     )
@@ -132,45 +168,83 @@ def _shrunk(toxic: Column, seen: Column, prior: Column) -> Column:
 
 
 def _prior_from_siblings(toxic: Column, seen: Column, *stem: Column) -> Column:
-    stem_toxic, stem_seen, stem_prior = stem
-    return _shrunk(stem_toxic - toxic, stem_seen - seen, stem_prior)
+    """The share of toxic documents among the other branches of a stem, apart from its ``top`` one."""
+    stem_toxic, stem_seen, top, stem_prior = stem
+    own = ((toxic != top.toxic) | (seen != top.seen)).cast("int")
+    return _shrunk(stem_toxic - top.toxic - own * toxic, stem_seen - top.seen - own * seen, stem_prior)
+
+
+def _share_of_stem(toxic: Column, seen: Column, top: Column, prior: Column) -> Column:
+    """What a stem passes on to a branch that was never seen."""
+    return _shrunk(toxic - top.toxic, seen - top.seen, prior)
 
 
-def _word_score(toxic: Column, seen: Column, prior: Column, overall: Column) -> Column:
-    share = _shrunk(toxic, seen, prior)
+def _word_score(share: Column, overall: Column) -> Column:
     log_odds = F.log(F.try_divide(share * (1 - overall), (1 - share) * overall))
     return F.greatest(F.least(log_odds - _NOISE_LOG_ODDS, F.lit(_MAX_SCORE)), F.lit(_NEUTRAL_SCORE)).cast("float")
 
 
-def _learn_lexicon(labelled: DataFrame, max_entries: int) -> Lexicon:
-    counted = summarise_batches(labelled, _count_documents, "key string, seen array<long>, toxic array<long>")
-    words = stage(counted.groupBy("key").agg(_without_each_fold("toxic"), _without_each_fold("seen")))
-    totals = [_per_variant(F.sum, name).alias(name) for name in ("toxic", "seen")]
-    overall = F.lit([((toxic or 0) + 1) / ((seen or 0) + 2) for toxic, seen in zip(*words.agg(*totals).first())])
-
-    entries, stems = [], None
-    for shorter, length in zip((0, *_KEY_LENGTHS), _KEY_LENGTHS):
-        level, prior, inherited = words, overall, F.array_repeat(F.lit(_NEUTRAL_SCORE), _FOLDS + 1)
-        if length < _KEY_LENGTHS[-1]:
-            level = words.groupBy(F.substring("key", 1, length).alias("key")).agg(*totals)
-        if stems is not None:
-            level = level.join(stage(stems), F.substring("key", 1, shorter) == F.col("stem.key"))
-            prior = _per_variant(_prior_from_siblings, "toxic", "seen", "stem.toxic", "stem.seen", "stem.prior")
-            inherited = F.col("stem.scores")
-        level = level.withColumns({"prior": prior, "overall": overall, "length": F.lit(length)})
-        level = level.withColumn("scores", _per_variant(_word_score, "toxic", "seen", "prior", "overall"))
-        entries.append(level.where(F.col("scores") != inherited).select("length", "key", "scores", "seen"))
-        stems = level.select(F.struct("key", "toxic", "seen", "prior", "scores").alias("stem"))
-
-    commonest = reduce(DataFrame.union, entries).orderBy(F.desc(F.col("seen")[_FOLDS]), "length", "key")
-    table = commonest.limit(max_entries).toArrow()
-    levels = [table.filter(pc.field("length") == length) for length in _KEY_LENGTHS]
-    return Lexicon(
-        keys=tuple(level["key"].combine_chunks() for level in levels),
-        scores=tuple(pc.list_flatten(level["scores"]).to_numpy().reshape(-1, _FOLDS + 1) for level in levels),
+def _totals() -> list[Column]:
+    return [_per_variant(F.sum, name).alias(name) for name in ("toxic", "seen")]
+
+
+def _stems_of(branches: DataFrame, letters: int) -> DataFrame:
+    """The counts of each stem, and those of its ``top`` branch, which is the one in the most toxic documents."""
+    top = _per_variant(lambda toxic, seen: F.max(F.struct(toxic.alias("toxic"), seen.alias("seen"))), "toxic", "seen")
+    return branches.groupBy(F.substring("key", 1, letters).alias("key")).agg(*_totals(), top.alias("top"))
+
+
+def _scored(level: DataFrame, stems: DataFrame | None, stem_letters: int, overall: Column) -> DataFrame:
+    """Add the ``prior``, ``share`` and ``scores`` of stems or words, and whether they ``differ`` from their stem's."""
+    prior, inherited = overall, F.array_repeat(F.lit(_NEUTRAL_SCORE), _FOLDS + 1)
+    if stems is not None:
+        stem = F.struct("key", "toxic", "seen", "top", "prior", "scores").alias("stem")
+        level = level.join(stems.select(stem), F.substring("key", 1, stem_letters) == F.col("stem.key"))
+        of_stem = ("stem.toxic", "stem.seen", "stem.top", "stem.prior")
+        prior, inherited = _per_variant(_prior_from_siblings, "toxic", "seen", *of_stem), F.col("stem.scores")
+    if "top" in level.columns:
+        share = _per_variant(_share_of_stem, "toxic", "seen", "top", "prior")
+    else:
+        share = _per_variant(_shrunk, "toxic", "seen", "prior")
+    return (
+        level.withColumns({"prior": prior, "overall": overall})
+        .withColumn("share", share)
+        .withColumn("scores", _per_variant(_word_score, "share", "overall"))
+        .withColumn("differ", F.col("scores") != inherited)
+        .drop("stem", "overall")
     )
 
 
+def _listed(words: DataFrame) -> DataFrame:
+    """The words that need an entry: they differ from their stem, or would pass for a form of a root."""
+    bases = F.array(*(F.left("key", F.length("key") - ending) for ending in range(1, _ENDING_LETTERS + 1)))
+    roots = words.where("root").select(F.col("key").alias("base"))
+    lookalikes = words.where("NOT differ").withColumn("base", F.explode(bases)).join(roots, "base", "left_semi")
+    return words.where("differ").unionByName(lookalikes.drop("base"))
+
+
+def _learn_lexicon(labelled: DataFrame, max_bytes: int) -> Lexicon:
+    counted = summarise_batches(labelled, _count_documents, "key string, seen array<long>, toxic array<long>")
+    short, long = _STEM_LETTERS
+    with staging() as staged:
+        words = staged(counted.groupBy("key").agg(_without_each_fold("toxic"), _without_each_fold("seen")))
+        long_stems = staged(_stems_of(words, long))
+        totals = zip(*long_stems.agg(*_totals()).first())
+        overall = F.lit([((toxic or 0) + 1) / ((seen or 0) + 2) for toxic, seen in totals])
+        short_stems = staged(_scored(_stems_of(long_stems, short), None, 0, overall))
+        long_stems = staged(_scored(long_stems, short_stems, short, overall))
+        is_root = (F.length("key") >= _ROOT_LETTERS) & (F.col("share")[_FOLDS] >= _ROOT_SHARE)
+        words = _scored(words, long_stems, long, overall).withColumn("root", is_root)
+        words = staged(words.select("key", "scores", "differ", "root"))
+
+        parts = [short_stems.where("differ"), long_stems.where("differ"), words.where("root"), _listed(words)]
+        numbered = (part.select("key", "scores", F.lit(number).alias("part")) for number, part in enumerate(parts))
+        size, remedy = F.octet_length("key") + 4 * (_FOLDS + 2), "lower max_docs or raise max_model_bytes"
+        table = fetch_model(staged(reduce(DataFrame.union, numbered)), size, max_bytes, remedy)
+    *stems, roots, words = (_Entries.of(table.filter(pc.field("part") == number)) for number in range(len(parts)))
+    return Lexicon(tuple(stems), roots, words)
+
+
 def _scan(shared: Broadcast, variants: pa.Array, strings: pa.Array) -> pa.StructArray:
     words = letter_words(strings)
     by_word = shared.value.score_words(words.vocabulary.cast(pa.string()))
@@ -213,18 +287,20 @@ def _fit_logistic(scored: DataFrame, evidence: Column) -> tuple[float, float]:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_docs: int = MAX_LABELLED_DOCS, max_entries: int = MAX_LEXICON_ENTRIES
+    docs: DataFrame, labels: DataFrame, max_docs: int = MAX_LABELLED_DOCS, max_model_bytes: int = MAX_MODEL_BYTES
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_docs`` of the ids in ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
-    A label that is null, has no id or has no document is skipped, and an id with both labels is toxic. The lexicon
-    keeps its ``max_entries`` commonest keys, which bounds its broadcast. Without labels, nothing is found toxic.
+    A label that is null, has no id or has no document is skipped, and an id with both labels is toxic. Every whole word
+    of those texts is learned, however rare or long. A lexicon of more than ``max_model_bytes`` raises ``ValueError``
+    before it is fetched. Without labels, nothing is found toxic. The corpus is read once.
     """
-    labelled = _labelled(docs, labels, max_docs)
-    lexicon = _learn_lexicon(labelled, max_entries)
-    scored = stage(_with_segments(labelled, lexicon, F.col("fold")).drop("text"))
-    chance = _fit_chance_law(scored.where(F.col("toxic") == 0))
-    return ToxicityModel(lexicon, chance, *_fit_logistic(scored, chance.evidence()))
+    with staging() as staged:
+        labelled = staged(_labelled(docs, staged(_drawn(labels, max_docs))))
+        lexicon = _learn_lexicon(labelled, max_model_bytes)
+        scored = staged(_with_segments(labelled, lexicon, F.col("fold")).drop("text"))
+        chance = _fit_chance_law(scored.where(F.col("toxic") == 0))
+        return ToxicityModel(lexicon, chance, *_fit_logistic(scored, chance.evidence()))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, significance: float = 0.01) -> DataFrame:
@@ -232,7 +308,8 @@ def score_documents(docs: DataFrame, model: ToxicityModel, significance: float =
 
     ``score`` is the probability that the document is toxic. ``passages`` are its segments with a ``p_value`` of at most
     ``significance``, with ``start`` and ``end`` in code points. Of two segments with one sum, the shorter is taken.
-    A null or empty text has no passage and the lowest score that the model gives.
+    A null or empty text has no passage and the lowest score that the model gives. A very long text is scanned whole, and
+    its length is allowed for. Repeated rows each get the same result, and an empty table stays empty.
     """
 
     def with_p_value(segment: Column) -> Column:
