@@ -66,6 +66,12 @@ def test_plain_spans_match_the_simple_patterns_whatever_is_around_them():
         ("email", "jо@еxаmple.org"),
         ("email", "jo\u200b@\u200bexample.org"),
         ("email", "jo arroba example punto org"),
+        ("email", "jo point doe arobase example point fr"),
+        ("email", "jo at example punkt de"),
+        ("email", "jo@example dot co dot uk"),
+        ("email", "jo . doe @ example . org"),
+        ("email", "me [at] example [dot] it"),
+        ("email", "jo." + "e" * 80 + " at example.org"),
         ("ip", "192[.]0[.]2[.]44"),
         ("ip", "one nine two dot zero dot two dot four four"),
         ("ip", "١٩٢.٠.٢.٤٤"),
@@ -94,6 +100,72 @@ def test_prose_is_left_alone(prose):
     assert found_in(prose) == []
 
 
+SENTENCES = """But at this point we stopped.
+They met at some point in May.
+He worked at the dot com company.
+we arrived at noon . Then we ate
+she left at dawn . it was cold
+the shop opens at nine . net sales rose
+Prices were at their lowest point in years.
+Water is at boiling point at sea level.
+Tempers were at breaking point by noon.
+He fired at point blank range.
+She served at match point to win.
+Trade stalled at percentage point gains.
+At one point it rained, and at that point we left.
+Look at that dot on the map.
+The cat pounced at red dot in vain.
+Be there at five on the dot or stay home.
+Investors laughed at every dot com pitch.
+Read more at example dot com today.
+Tickets are available at example dot org.
+She worked at example dot com for years.
+Find us at example dot net or call.
+The trail starts at Point Reyes and ends at Dana Point in June.
+lunch @ noon . Be there
+sold 40 @ cost . no profit
+Growth peaked at three point five percent.
+Aim at each dot as it appears.
+The curve bends at inflection point number two.
+An diesem Punkt hörten wir auf.
+Wir treffen uns um Punkt acht am Bahnhof.
+Das ist der springende Punkt in der Sache.
+Die Endung at und der Punkt davor gehören zu Österreich.
+Sie sang live at Wembley . Punkt acht ging es los.
+Ein ät oder Punkt im Namen ist nicht erlaubt.
+Er kam um acht . Da war es dunkel.
+Der Punkt ist , dass niemand kam . Ab morgen wird es besser.
+Nun mach mal einen Punkt und setz dich.
+Je suis sur le point de partir.
+À quel point est ce grave ?
+Tapez une arobase puis point de suspension.
+Il faut écrire arobase et point en toutes lettres.
+Le signe arobase sans point ne suffit pas.
+Nous sommes arrivés à midi . Il pleuvait.
+De ce point de vue, il a raison.
+Le steak est cuit à point et le vin est bon.
+Rendez vous au rond point de la gare.
+Llegamos a las tres en punto de la tarde.
+Hasta cierto punto es verdad.
+Compró una arroba por punto de venta.
+Escriba arroba y punto en minúsculas.
+La arroba sin punto no sirve.
+Desde mi punto de vista no hay problema.
+Estaba a punto de salir . El tren ya se iba.
+Pesaba media arroba . Es poco.
+Se acabó, y punto final.""".splitlines()
+
+
+def test_sentences_with_the_words_for_at_and_dot_are_left_alone():
+    assert len(SENTENCES) >= 50 and [found for sentence in SENTENCES for found in found_in(sentence)] == []
+
+
+@pytest.mark.parametrize("address", ["jo@example.org", "jo [at] example [dot] org", "jo at example dot org"])
+@pytest.mark.parametrize("around", ["mail {} . Thanks", "mail {} . de rien", "Thanks . {} point taken", "good point {}"])
+def test_an_address_does_not_spread_into_its_sentence(address, around):
+    assert found_in(around.format(address)) == [("email", address)]
+
+
 def test_a_plain_span_stays_beside_the_longer_one_that_it_is_part_of():
     assert found_in("jоhn@example.org") == [("email", "jоhn@example.org"), ("email", "hn@example.org")]
 

@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from functools import cache
 from typing import NamedTuple
 
+import regex
+
 # Cyrillic and Greek letters that look like Latin ones, and the letters that they pass for.
 _LOOKALIKES = dict(zip("авекмнорстухѕіјАВЕКМНОРСТХЅІЈ", "abekmhopctyxsijABEKMHOPCTXSIJ")) | dict(
     zip("αικνορυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aikvopuABEZHIKMNOPTYX")
@@ -106,9 +108,13 @@ def _digits(match: re.Match) -> str:
 
 
 def _bare_at(match: re.Match) -> str:
-    """Plain "at" is mostly prose, as in "look at example.org". It needs a spelled dot or a mailbox-like name too."""
-    mailbox = _MAILBOX_END.search(match.string, max(match.start() - 64, 0), match.start())
-    return "@" if match["spelled_dot"] or mailbox else match[1]
+    """Plain "at" is mostly prose, as in "look at example.org". It needs a mailbox-like name, or a spelled dot too.
+
+    A full stop is not spelled. Nor is "point" after "at": it names the dot in French, but beside that word is English.
+    """
+    dot = (match["spelled_dot"] or ".").strip().lower()
+    spelled = dot != "." and (match[1].lower(), dot) != (" at ", "point")
+    return "@" if spelled or _MAILBOX_END.match(match.string, 0, match.start()) else match[1]
 
 
 def _sign(sign: str, pattern: str) -> Transducer:
@@ -119,7 +125,7 @@ def _bracketed(names: str) -> str:
     return rf" ?[\[({{<] ?(?i:{names}) ?[\])}}>] ?"
 
 
-_MAILBOX_END = re.compile(r"(?:[a-zA-Z][._]?[0-9]+|[a-zA-Z][._][a-zA-Z]+)$")
+_MAILBOX_END = regex.compile(r"[a-zA-Z][._]?[0-9]+|[a-zA-Z][._][a-zA-Z]+", regex.REVERSE)
 _ANY_NAME = "|".join(_DIGITS)
 _CLEAR_NAME = "|".join(name for name in _DIGITS if name not in _AMBIGUOUS_NAMES)
 _NAMED_DIGITS = rf"(?i:(?:(?:{'|'.join(_AMBIGUOUS_NAMES)})[ -]){{0,4}}(?:{_CLEAR_NAME})(?:(?:,? |-)(?:{_ANY_NAME}))*)"

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm import ragged
+from wattloom.llm.addresses import believable_part
 from wattloom.llm.columns import batch_function, whole_text, with_fields
 from wattloom.llm.deobfuscation import ANY_DISGUISE, normalise
 
@@ -30,7 +31,6 @@ _MAILBOX = regex.compile(r"[A-Za-z0-9._%+-]+", regex.REVERSE)
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_LETTERS_AT_TOP_LEVEL = re.compile(r"\.[A-Za-z]{2,}$")
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()})
 _SPANS = "pii_spans array<struct<kind: string, start: int, end: int, disguised: boolean>>"
@@ -75,14 +75,20 @@ def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
         yield from ((kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0]))
 
 
+def _uncovered(line: str) -> Iterator[tuple[str, int, int]]:
+    """The identifiers of a line without its disguises, at their places in the line."""
+    normal, to_source = normalise(line)
+
+    def source_of(position: int) -> str:
+        return line[slice(*to_source(position, position + 1))]
+
+    for kind, *span in _identifiers(normal):
+        if span := believable_part(normal, *span, source_of) if kind == "email" else span:
+            yield kind, *to_source(*span)
+
+
 def _line_spans(line: str, origin: int, suspect: bool) -> list[Span]:
-    plain_view = set(_identifiers(line))
-    uncovered = set()
-    if suspect:
-        normal, to_source = normalise(line)
-        for kind, start, end in _identifiers(normal):
-            if kind != "email" or _LETTERS_AT_TOP_LEVEL.search(normal, start, end):
-                uncovered.add((kind, *to_source(start, end)))
+    plain_view, uncovered = set(_identifiers(line)), set(_uncovered(line) if suspect else ())
     found = sorted(plain_view | uncovered, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
     return [
         Span(kind, origin + start, origin + end, disguised=(kind, start, end) not in plain_view)
@@ -129,10 +135,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``pii_spans`` to every row, in place of any column with that name.
 
     Each span has its ``kind``, its ``start`` and ``end`` in code points, and whether it was ``disguised``. They are in
-    the order of start, ``KINDS`` and end, and may overlap. A null or empty text has none.
+    the order of start, ``KINDS`` and end, and may overlap. A null or empty text has none, and a very long one is
+    searched whole, in linear time. Repeated rows each get the same spans, and an empty table stays empty.
 
     An IP address has four parts of at most 255, a card 14 to 19 digits that pass the Luhn check, and a phone number a
-    "+" and 10 to 15 digits. A disguised e-mail address must also end in a top-level domain of letters.
+    "+" and 10 to 15 digits. A disguised e-mail address must also pass :mod:`wattloom.llm.addresses`.
     """
     return with_fields(docs, batch_function(docs.sparkSession, _find, _SPANS)(whole_text()))
 
@@ -141,6 +148,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each span of ``text`` replaced by its kind, as in ``[EMAIL]``.
 
     Spans that overlap become one, named after the first. Texts without any, null texts and other columns are unchanged.
+    Every row stays, repeated or not.
     """
     redact = batch_function(docs.sparkSession, _redact, "string")
     return docs.withColumn("text", F.coalesce(redact(whole_text()), "text"))
