@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, in_order, table
+from wattloom import session
 from wattloom.llm import decontamination, queries, ragged
 from wattloom.llm.decontamination import find_contamination, remove_contaminated_documents, remove_contaminated_spans
 
@@ -52,6 +53,21 @@ def test_hits_match_brute_force_in_one_block_and_in_several(spark, block_bytes):
     assert sum(hit > 0 for _, hit, _ in expected) > 20
 
 
+def test_a_benchmark_of_five_blocks_never_holds_more_than_two_copies_of_the_corpus(spark, monkeypatch, tmp_path):
+    copies = []
+
+    def counting_stage(rows):
+        staged = session.stage(rows)
+        copies.append(len(list(tmp_path.iterdir())))
+        return staged
+
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(decontamination, "stage", counting_stage)
+    items = [letter * 1000 for letter in "abcde"]
+    found = find_contamination(documents(spark, items), benchmark(spark, enumerate(items)), block_bytes=1200)
+    assert in_order(found, "n_hit") == [1] * 5 and copies == [1, 2, 2, 2] and len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_window_does_not_run_from_one_document_into_the_next(spark):
     halves = ["Which of these rivers flows", "through three capitals and two seas"]
     found = find_contamination(documents(spark, halves).coalesce(1), benchmark(spark, [(1, QUESTION)]))

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from statistics import mean, variance
 
 import numpy as np
 import pytest
@@ -74,6 +75,23 @@ def test_a_bad_host_loses_its_good_documents_but_an_unlucky_small_one_does_not(s
     assert by_host[""] == (None, None, None, True)
 
 
+def test_shrunk_rates_and_verdicts_match_a_plain_method_of_moments(spark):
+    draw, good = np.random.default_rng(4), " ".join(f"word{number}" for number in range(60))
+    failing = {f"h{host}": (draw.random(draw.integers(1, 30)) < draw.beta(2, 3)).tolist() for host in range(60)}
+    rows = [(host, fails) for host, outcomes in failing.items() for fails in outcomes]
+    docs = [(number, host, "too short" if fails else good) for number, (host, fails) in enumerate(rows)]
+
+    rates = [mean(outcomes) for outcomes in failing.values()]
+    centre, sampling = mean(rates), mean(1 / len(outcomes) for outcomes in failing.values())
+    between_hosts = (variance(rates) - centre * (1 - centre) * sampling) / (1 - sampling)
+    strength = centre * (1 - centre) / between_hosts - 1
+    shrunk = {host: (sum(own) + centre * strength) / (len(own) + strength) for host, own in failing.items()}
+    expected = [(pytest.approx(shrunk[host]), not fails and shrunk[host] <= 0.5) for host, fails in rows]
+
+    verdicts = judge_documents(table(spark, "doc_id long, source string, text string", docs))
+    assert in_order(verdicts, "host_failure_rate", "kept") == expected and max(shrunk.values()) > 0.5
+
+
 def test_nulls_repeats_clashing_names_and_an_empty_table(spark):
     good = Writer(3).text(80)
     rows = [(None, "a", good), (1, "a", good), (1, "a", good), (2, "a", None), (3, None, "")]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wattloom.llm import ragged
 from wattloom.llm.columns import batch_function, packed, whole_text
 from wattloom.llm.words import Texts, Words, byte_class, true_runs
-from wattloom.session import stage
+from wattloom.session import discard, stage
 
 WINDOW_WORDS = 10
 
@@ -162,18 +162,24 @@ def find_contamination(
     repeated item counts once. Each row of ``docs`` gives one row, whatever its id. An empty benchmark hits nothing.
 
     A benchmark of more than ``block_bytes`` is broadcast in blocks, each at the cost of one more pass over the corpus.
-    The result does not depend on the size of the blocks.
+    The result does not depend on the size of the blocks, and at most two copies of the corpus are stored at a time.
+    A very long text is scanned whole, in one task.
     """
     spark = docs.sparkSession
     hits = F.col("hits")
     marked = docs.select(F.struct("*").alias("row"), F.lit(None).cast(_HITS).alias("hits"))
+    stored = None
     for number, block in enumerate(_blocks(benchmark, block_bytes)):
+        if number:
+            marked = stage(marked)
+            if stored is not None:
+                discard(stored)
+            stored = marked
         shared = spark.sparkContext.broadcast(_WindowSet.of(block, window_words))
         scan = batch_function(spark, partial(_scan, shared), _HITS)
         item_ids = F.array_compact(F.array_union(hits.item_ids, F.coalesce("earlier_items", F.array())))
         marked = (
-            (stage(marked) if number else marked)
-            .select("row", "row.text", "hits")
+            marked.select("row", "row.text", "hits")
             .select("row", hits.item_ids.alias("earlier_items"), scan(whole_text(), hits.spans).alias("hits"))
             .select("row", hits.withField("item_ids", F.sort_array(item_ids)).alias("hits"))
         )

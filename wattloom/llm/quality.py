@@ -79,7 +79,7 @@ def check_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     - ``n_repeat_words``: the words in any window of three that occurs twice or more.
     - ``failed_rules``, and ``base_failed`` if it is too short or too repetitive.
 
-    A null or empty text measures 0 throughout, and so is too short.
+    A null or empty text measures 0 throughout, and so is too short. A very long one is measured whole, in one task.
     """
     words = F.col("n_words")
     shortest, longest = rules.mean_word_chars
