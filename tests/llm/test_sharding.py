@@ -81,6 +81,22 @@ def test_an_empty_table_gets_slots_dealt_in_turn(spark, tmp_path):
     assert slot_map.shard_of_slot == (0, 1, 0, 1) and assign_shards(docs, slot_map).count() == 0
 
 
+def test_query_matches_a_plain_greedy_assignment_row_by_row(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir).withColumn("hashed", F.xxhash64("doc_id"))
+    slots = defaultdict(dict)
+    for doc_id, text, hashed in in_order(docs, "doc_id", "text", "hashed"):
+        slots[hashed % 8192][doc_id] = len(text.encode()) + 1
+    shards = [{} for _ in range(16)]
+    for slot in sorted(slots, key=lambda slot: (-sum(slots[slot].values()), slot)):
+        min(shards, key=lambda held: sum(held.values()))[slot] = sum(slots[slot].values())
+    expected = [
+        (doc_id, shard, position)
+        for shard, held in enumerate(shards)
+        for position, doc_id in enumerate(doc_id for slot in sorted(held) for doc_id in slots[slot])
+    ]
+    assert in_order(queries.balanced_shards(spark, sample_dir), "doc_id", "shard", "slot") == sorted(expected)
+
+
 def test_query_fills_sixteen_shards_evenly(spark, sample_dir):
     texts = [text.encode() for text in in_order(queries.read_table(spark, sample_dir), "text")]
     found = in_order(queries.balanced_shards(spark, sample_dir), "size", "text_crc32", "shard", "slot")

@@ -79,11 +79,11 @@ def _virtual_slot(slots: int) -> Column:
     return F.pmod(F.when(doc_id.isNull(), F.xxhash64("text")).otherwise(F.xxhash64(doc_id)), slots).cast("int")
 
 
-def _per_slot(docs: DataFrame, slots: int, amount: Column) -> np.ndarray:
-    """The sum of ``amount`` in each slot."""
-    totals = np.zeros(slots, np.int64)
-    for slot, total in docs.groupBy(_virtual_slot(slots)).agg(F.sum(amount)).collect():
-        totals[slot] = total
+def _per_slot(docs: DataFrame, slots: int) -> np.ndarray:
+    """The bytes in each slot, and its rows."""
+    totals = np.zeros((2, slots), np.int64)
+    for slot, *amounts in docs.groupBy(_virtual_slot(slots)).agg(F.sum(_size()), F.count("*")).collect():
+        totals[:, slot] = amounts
     return totals
 
 
@@ -122,20 +122,34 @@ def balance(slot_bytes: np.ndarray, shards: int, current: SlotMap | None = None,
     return SlotMap(current.version + 1 if current else 1, shards, tuple(home))
 
 
-def rebalance(docs: DataFrame, store: SlotMapStore, shards: int, slots: int = SLOTS, slack: float = 0.01) -> SlotMap:
-    """Measure the bytes in each slot, and store a new version of the map if the newest does not spread them evenly.
-
-    ``slots`` counts only for the first version, and should be a hundred times the most shards that will be needed.
-    """
+def _rebalanced(
+    docs: DataFrame, store: SlotMapStore, shards: int, slots: int, slack: float
+) -> tuple[SlotMap, np.ndarray]:
     current = store.load()
     slots = len(current.shard_of_slot) if current else slots
     if not 0 < shards <= slots <= MAX_SLOTS:
         raise ValueError(f"need 0 < shards <= slots <= {MAX_SLOTS}, not {shards} shards and {slots} slots")
-    edited = balance(_per_slot(docs, slots, _size()), shards, current, slack)
+    slot_bytes, slot_rows = _per_slot(docs, slots)
+    edited = balance(slot_bytes, shards, current, slack)
     if edited is not current:
         edited = replace(edited, version=store.next_version())
         store.save(edited)
-    return edited
+    return edited, slot_rows
+
+
+def rebalance(docs: DataFrame, store: SlotMapStore, shards: int, slots: int = SLOTS, slack: float = 0.01) -> SlotMap:
+    """Measure the bytes in each slot, and store a new version of the map if the newest does not spread them evenly.
+
+    ``slots`` counts only for the first version, and should be a hundred times the most shards that will be needed.
+    """
+    return _rebalanced(docs, store, shards, slots, slack)[0]
+
+
+def shard_documents(
+    docs: DataFrame, store: SlotMapStore, shards: int, slots: int = SLOTS, slack: float = 0.01
+) -> DataFrame:
+    """:func:`rebalance` and then :func:`assign_shards`, with one pass over the corpus to measure it for both."""
+    return _assigned(docs, *_rebalanced(docs, store, shards, slots, slack))
 
 
 def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
@@ -144,12 +158,17 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
     ``size`` is the UTF-8 bytes of the text plus one for a separator, so a null or empty text has size 1. ``position``
     numbers the rows of a shard from 0 without gaps, by slot, id and a hash of the text; each task sorts single slots,
     never a shard. A row without an id gets its slot from its text. Repeated rows all stay, next to each other. A
-    document is never split, so one that is larger than a shard's share makes its shard larger than the others.
+    document is never split, so one that is larger than a shard's share makes its shard larger than the others. An
+    empty table stays empty.
     """
+    return _assigned(docs, slot_map, _per_slot(docs, len(slot_map.shard_of_slot))[1])
+
+
+def _assigned(docs: DataFrame, slot_map: SlotMap, slot_rows: np.ndarray) -> DataFrame:
     shard_of_slot = np.array(slot_map.shard_of_slot, np.int32)
     slots = len(shard_of_slot)
     layout = pd.DataFrame({"virtual_slot": np.arange(slots, dtype=np.int32), "shard": shard_of_slot})
-    rows = pd.Series(_per_slot(docs, slots, F.lit(1)))
+    rows = pd.Series(slot_rows)
     layout["position"] = rows.groupby(shard_of_slot).cumsum() - rows
     in_slot = Window.partitionBy("virtual_slot").orderBy("doc_id", F.xxhash64("text"))
     return (
