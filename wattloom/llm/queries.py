@@ -18,8 +18,10 @@ from wattloom.llm.clustering import cluster_vectors
 from wattloom.llm.decontamination import find_contamination
 from wattloom.llm.near_duplicates import Similarity, find_near_duplicates
 from wattloom.llm.quality import judge_documents
+from wattloom.llm.revisits import resolve_revisits
 from wattloom.llm.token_counts import count_tokens
 from wattloom.llm.transducer import WordTokenizer
+from wattloom.llm.warc import parse_records
 from wattloom.session import scratch_folder
 
 BYTE_BPE_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -116,7 +118,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16, map_di
     docs = read_table(spark, data_dir)
     store = sharding.SlotMapStore(spark, map_dir or scratch_folder(spark, "slot-maps"))
     checksummed = docs.select("doc_id", "text", F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"))
-    return sharding.assign_shards(checksummed, sharding.rebalance(docs, store, shards)).select(
+    return sharding.shard_documents(checksummed, store, shards).select(
         "doc_id",
         "size",
         "text_crc32",
@@ -145,6 +147,17 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return round_trip_digests(byte_bpe.encode(read_table(spark, data_dir), vocabulary), vocabulary).drop("token_ids")
 
 
+def revisited_pages(records: DataFrame) -> DataFrame:
+    """Every revisit among raw WARC ``record`` values, with its outcome, its merged headers and a digest of its page."""
+    lines = F.transform("http_headers", lambda field: F.concat_ws(": ", field["name"], field["value"]))
+    digests = {
+        "http_headers": F.array_join(lines, "\n"),
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_sha256": F.sha2("payload", 256),
+    }
+    return resolve_revisits(parse_records(records)).withColumns(digests).drop("payload")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a digest of the identifiers in plain view, and all ``spans``, with the disguised ones."""
     plain = F.filter("pii_spans", lambda span: ~span.disguised)
@@ -221,7 +234,7 @@ def verified_documents(docs: DataFrame, copy: DataFrame, manifest_dir: str | Non
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cluster of each vector of 64 components after three rounds with 16 centroids, and how tight the clusters are."""
+    """The cluster of each vector of 64 components after three rounds with 16 centroids, and the inertia."""
     found = cluster_vectors(read_table(spark, data_dir, "embeddings"), clusters=16, dimensions=64, rounds=3)
     clusters = found.clusters().withColumn("centroid_sha256", _digest("centroid"))
     return found.assignments.join(F.broadcast(clusters), "cluster").select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.arrays import let
 from wattloom.llm.warc import header
 from wattloom.operators.joins import broadcast_if_few, salted_lookup
-from wattloom.session import stage
+from wattloom.session import discard, stage
 
 # Fields that a 304 may not change (RFC 9111, 3.2): those about the stored bytes, and those about one connection.
 _PROTECTED_HEADERS = (
@@ -38,23 +38,52 @@ _PROTECTED_HEADERS = (
 # Query parameters that track a visitor and do not select a page.
 _TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|fbclid|gclid)(=|$)"
 
+# The escapes of "-", ".", the digits, the letters, "_" and "~".
+_NEEDLESS_ESCAPE = "(?i)^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
+
 # One task orders the instants of one URL within this many seconds, and copies one body to about this many revisits.
 SLICE_SECONDS = 600
 _REVISITS_PER_BODY = 256
 
 
+def _plain_escapes(text: Column) -> Column:
+    """Decode the escapes of characters that need none, and write the others in upper case (RFC 3986, 6.2.2)."""
+
+    def normalised(piece: Column) -> Column:
+        escape, rest = F.left(piece, F.lit(3)), F.substr(piece, F.lit(4))
+        return (
+            F.when(escape.rlike(_NEEDLESS_ESCAPE), F.concat(F.url_decode(escape), rest))
+            .when(escape.rlike(r"^%\p{XDigit}{2}"), F.concat(F.upper(escape), rest))
+            .otherwise(piece)
+        )
+
+    return F.when(text.contains("%"), F.array_join(F.transform(F.split(text, "(?=%)"), normalised), "")).otherwise(text)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """Resolve ``.`` and ``..`` in a path that starts with a slash (RFC 3986, 5.2.4)."""
+
+    def step(so_far: Column, segment: Column) -> Column:
+        shortened = F.when(segment == "/..", F.regexp_replace(so_far, r"/[^/]*+\z", ""))
+        return shortened.when(segment == "/.", so_far).otherwise(F.concat(so_far, segment))
+
+    segments = F.regexp_extract_all(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit("/[^/]*"), 0)
+    return F.when(path.contains("/."), F.aggregate(segments, F.lit(""), step)).when(path == "", "/").otherwise(path)
+
+
 def canonical_url(url: Column) -> Column:
     """A URL in the one spelling that all its variants share, or null if it has no scheme and host.
 
     Scheme and host are in lower case, and an empty path is ``/``. Login, default port, fragment and tracking parameters
-    are dropped, and the other parameters are sorted.
+    are dropped, and the other parameters are sorted. Escapes have one spelling, and ``.`` and ``..`` are resolved.
     """
     pattern = r"^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#@]+)([^?#]*)\??([^#]*)"
     scheme, host, path, query = (F.regexp_extract(F.trim(url), pattern, group) for group in (1, 2, 3, 4))
     origin = F.regexp_replace(F.lower(F.concat(scheme, host)), r"^(?:(http://.*):80|(https://.*):443)$", "$1$2")
+    path, query = let(let(path, _plain_escapes), _without_dot_segments), let(query, _plain_escapes)
     wanted = F.filter(F.split(query, "&"), lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING_PARAMETER))
     parameters = F.nullif(F.array_join(F.sort_array(wanted), "&"), F.lit(""))
-    return F.concat(F.nullif(origin, F.lit("")), F.concat_ws("?", F.regexp_replace(path, "^$", "/"), parameters))
+    return F.concat(F.nullif(origin, F.lit("")), F.concat_ws("?", path, parameters))
 
 
 def _is_full_response() -> Column:
@@ -170,8 +199,8 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     responses = heads.where(~is_revisit).select("record_key", F.struct(*common)).toDF("response_key", "response")
     revisits = heads.where(is_revisit).groupBy(heads.columns).agg(F.count("*").alias("repeats"))
     earlier = _latest_earlier(heads, slice_seconds)
-    dated = salted_lookup(revisits.withColumn("visit", _visit()), earlier, "visit", "record_key")
-    paired = salted_lookup(stage(dated), responses.dropDuplicates(["response_key"]), "response_key", "record_key")
+    dated = stage(salted_lookup(revisits.withColumn("visit", _visit()), earlier, "visit", "record_key"))
+    paired = salted_lookup(dated, responses.dropDuplicates(["response_key"]), "response_key", "record_key")
 
     resolved = F.col("outcome") == "resolved"
     verdicts = paired.withColumn("outcome", _outcome()).select(
@@ -186,8 +215,11 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
         F.col("response.warc_date").alias("response_date"),
         F.when(resolved, merged_headers(F.col("response.http_headers"), F.col("http_headers"))).alias("http_headers"),
     )
+    verdicts = stage(verdicts)
+    discard(heads)
+    discard(dated)
     return (
-        _with_payloads(stage(verdicts), records)
+        _with_payloads(verdicts, records)
         .withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
         .drop("record_key", "repeats", "response_key", "copies", "copy")
     )

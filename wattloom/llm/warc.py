@@ -1,30 +1,25 @@
-"""WARC records (ISO 28500) as a table, for the resolution of revisits."""
+"""WARC records (ISO 28500) as a table, for the resolution of revisits. :mod:`wattloom.llm.warc_files` reads them."""
 
 from __future__ import annotations
 
-import gzip
-import io
 import re
-import zlib
-from collections.abc import Callable, Iterator
-from contextlib import suppress
+from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wattloom.functions.text import parse_instant
-from wattloom.llm.columns import SLICE_BYTES, batch_function, prepare_tasks
+from wattloom.llm.columns import batch_function
+from wattloom.llm.warc_files import CONTENT_LENGTH, RECORD_START
 
 _BLANK_LINE = re.compile(rb"\n\r?\n")
-_CONTENT_LENGTH = re.compile(rb"(?m)\n(?i:content-length):[ \t]*([0-9]{1,10})\s*$")
 _FIELD = re.compile(r"\n([^:\r\n]+):([^\r\n]*)")
 _FOLD = re.compile(r"\n[ \t]+")
 _STATUS = re.compile(rb"HTTP/\S+ +([0-9]{3})")
-_GZIP_MAGIC = b"\x1f\x8b"
 
 # The columns that hold a field of the WARC header as text.
 _TEXT_FIELDS = {
@@ -46,36 +41,6 @@ _HEAD = pa.struct(
 )
 
 
-def _records_of(content: bytes) -> Iterator[bytes]:
-    """The records of one file, skipping what lies between them. Damaged compression ends the file."""
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
-    with suppress(EOFError, gzip.BadGzipFile, zlib.error):
-        for line in stream:
-            if line.startswith(b"WARC/"):
-                head = [line]
-                while head[-1].strip():
-                    head.append(stream.readline())
-                length = _CONTENT_LENGTH.search(b"".join(head))
-                yield b"".join([*head, stream.read(int(length[1]) if length else 0)])
-
-
-def _record_batches(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records, size = [], 0
-    for record in (record for batch in files for content in batch[0] for record in _records_of(content.as_py())):
-        records.append(record)
-        size += len(record)
-        if size > SLICE_BYTES:
-            yield pa.record_batch({"record": records})
-            records, size = [], 0
-    yield pa.record_batch({"record": pa.array(records, pa.binary())})
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The bytes of each ``record`` in the plain or gzipped WARC files at ``path``. A task holds one stored file."""
-    prepare_tasks(spark)
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(_record_batches, "record binary")
-
-
 def _head_and_rest(message: bytes) -> tuple[bytes, bytes]:
     blank = _BLANK_LINE.search(message)
     return (message[: blank.start()], message[blank.end() :]) if blank else (message, b"")
@@ -83,8 +48,8 @@ def _head_and_rest(message: bytes) -> tuple[bytes, bytes]:
 
 def _parts(record: bytes) -> tuple[bytes, bytes, bytes, bool]:
     """A record's WARC header, HTTP header and payload, and whether its block is as long as announced."""
-    head, block = _head_and_rest(record if record.startswith(b"WARC/") else b"")
-    length = _CONTENT_LENGTH.search(head)
+    head, block = _head_and_rest(record if record.startswith(RECORD_START) else b"")
+    length = CONTENT_LENGTH.search(head)
     block = block[: int(length[1])] if length else block
     http_head, payload = _head_and_rest(block) if block.startswith(b"HTTP/") else (b"", block)
     return head, http_head, payload, length is not None and len(block) == int(length[1])
