@@ -3,11 +3,12 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, in_order, table
-from wattloom.llm import hyperminhash, near_duplicates, queries, ragged
+from wattloom.llm import hyperminhash, near_duplicates, queries, ragged, shingles
 from wattloom.llm.near_duplicates import Similarity, find_near_duplicates, remove_near_duplicates
 from wattloom.operators import joins
 
@@ -98,6 +99,44 @@ def test_pages_of_one_template_take_linear_work_and_keep_their_few_links(spark,
     assert seats_per_member[0] < 15
 
 
+@pytest.mark.parametrize("near_copies", [0, 1])
+def test_seats_per_page_stay_bounded_as_one_template_grows_at_two_word_shingles(spark, monkeypatch, near_copies):
+    seats, remaining_tiles = [], near_duplicates._remaining_tiles
+
+    def counted_tiles(members):
+        seats.append(remaining_tiles(members).count())
+        return remaining_tiles(members)
+
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", counted_tiles)
+    writer = Writer(3)
+    template = writer.text(164)
+    pages = [f"{template} {writer.text(45)}" for _ in range(6000 // (1 + near_copies))]
+    texts = pages + [f"{page} again" for page in pages] * near_copies
+    found = in_order(find_near_duplicates(documents(spark, texts), Similarity(shingle_words=2)), "component_id")
+    assert found == list(range(len(pages))) * (1 + near_copies)
+    assert seats[0] < 25 * len(texts)
+
+
+@pytest.mark.parametrize("size", [1, 2])
+def test_no_link_is_lost_among_short_texts_of_few_words_that_lie_around_the_threshold(spark, monkeypatch, size):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 2)
+    writer = Writer(4)
+    template = writer.vocabulary[:22]
+    texts = [" ".join(template[writer.random.randrange(4) :] + writer.words(4 + number % 5)) for number in range(700)]
+    found = find_near_duplicates(documents(spark, texts), Similarity(shingle_words=size))
+    assert in_order(found, "n_shingles", "component_id", "kept") == brute_force(texts, size)
+
+
+def test_parities_never_overstate_a_difference():
+    writer = Writer(5)
+    texts = [writer.edited(text, share) for text in map(writer.text, (5, 200, 9000)) for share in (0, 0.01, 0.1, 1)]
+    sets = [set(zip(text.split(), text.split()[1:])) for text in texts]
+    left, right = np.array(list(combinations(range(len(texts)), 2))).T
+    bounds = shingles.least_differences(shingles.parities(Similarity(2), pa.array(texts)), left, right)
+    exact = np.array([len(sets[one] ^ sets[other]) for one, other in zip(left, right)])
+    assert (bounds <= exact).all() and (bounds >= 0.85 * exact)[exact < 100].all()
+
+
 def test_the_threshold_is_inclusive_and_odd_ids_have_a_defined_class(spark):
     rows = [
         (1, "a b c d e f", "four of five shingles"),

@@ -139,7 +139,7 @@ def _nearest(shared: Broadcast, points: pa.ListArray) -> pa.StructArray:
 
 
 def assign(points: DataFrame, centroids: np.ndarray) -> DataFrame:
-    """Add to points from :func:`quantise` the nearest ``cluster`` and the squared ``distance``; null if there is none."""
+    """Add to points from :func:`quantise` the nearest ``cluster``, if there is any, and the squared ``distance``."""
     spark, returns = points.sparkSession, "struct<cluster: int, distance: long>"
     if not len(centroids):
         return with_fields(points, F.lit(None).cast(returns))

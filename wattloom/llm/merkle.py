@@ -194,7 +194,7 @@ class Manifest:
         return self._proved(self._leaves if wanted is None else self._leaves.where(wanted))
 
     def differences(self, copy: DataFrame) -> DataFrame:
-        """``doc_id`` and ``leaf`` of each row that a copy of the dataset has too often or too seldom, by ``surplus``."""
+        """``doc_id`` and ``leaf`` of each row that a copy has too often or too seldom, with its ``surplus``."""
         shown = copy.select("doc_id", leaf_digest(*self.fields).alias("leaf"), F.lit(1).alias("surplus"))
         both = shown.union(self._leaves.select("doc_id", "leaf", F.lit(-1)))
         return both.groupBy("doc_id", "leaf").agg(F.sum("surplus").alias("surplus")).where("surplus != 0")

@@ -4,35 +4,33 @@
 2. Documents that agree on a band of registers share a *bin*. Only documents of one bin can be linked.
 3. Each document is compared with the *pivot*, the least id, of each of its bins. That is linear work, and it joins a
    group of close copies into one class however large the group is.
-4. Where a bin still holds several classes, the remaining pairs are compared. No candidate is dropped, but two kinds of
-   pair are known without a look: two members of the bin's largest class, and two *loners*. A loner has so many
-   shingles that no other candidate has that only a smaller document could be linked to it. Pages that fill in one
-   template are loners, so they too cost linear work.
-
-Steps 3 and 4 are cut into *tiles* of bounded size, so a crowded bin is spread over many tasks and its pairs never
-become rows. In a tile the sketches first rule out pairs by their estimated similarity. Texts are fetched only for
-the rest, whose shingle sets are compared exactly.
+4. Where a bin still holds several classes, the remaining pairs are compared, except those within its largest class.
+   Crowded bins, such as those of pages that fill in one template, are first replaced by the small bins of
+   :mod:`wattloom.llm.prefix_filter`, which loses no link.
+
+Steps 3 and 4 are cut into *tiles* of bounded size, so a large bin is spread over many tasks and its pairs never become
+rows. In a tile the sketches rule out pairs by their estimated similarity, and parity bitmaps by a bound on it. Texts
+are fetched only for the rest, whose shingle sets are compared exactly. Members of a large bin carry a ``salt``, by
+which every join on that bin or its pivot is spread too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm import hyperminhash, ragged
 from wattloom.llm.columns import batch_function, summarise_batches, whole_text, with_fields
-from wattloom.llm.words import NOT_SPACE, Texts, Words, hash_strings
+from wattloom.llm.prefix_filter import split_crowd
+from wattloom.llm.shingles import Similarity, hashed_sets, least_differences, parities, shingle_sets, split_words
 from wattloom.operators.components import component_roots
 from wattloom.operators.joins import broadcast_if_few, salted_lookup
-from wattloom.session import discard, stage
+from wattloom.session import shuffle_partitions, stage, staging
 
 # One side of a tile holds about this many documents, or fewer if their texts reach this many bytes first.
 BLOCK_DOCUMENTS = 128
@@ -44,59 +42,8 @@ _STANDARD_ERRORS = 5.5
 _PAIRS_AT_ONCE = 8192
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are linked.
-
-    Their sets of ``shingle_words`` consecutive words have a Jaccard similarity of ``threshold`` or more. Words are
-    split at ASCII white space and compared without regard to ASCII case. Banding overlooks a pair that is just at the
-    threshold with a probability of at most ``miss_rate``, and a closer pair far more rarely.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    miss_rate: float = 1e-5
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
-
-    @property
-    def band_width(self) -> int:
-        """The number of registers in a band."""
-        return hyperminhash.band_width(self.threshold, self.miss_rate)
-
-    @cached_property
-    def _ratio(self) -> Fraction:
-        return Fraction(self.threshold).limit_denominator()
-
-    def reached_by(self, part: np.ndarray | Column, whole: np.ndarray | Column) -> np.ndarray | Column:
-        """Whether ``part / whole`` is at least the threshold, decided in whole numbers."""
-        return part * self._ratio.denominator >= whole * self._ratio.numerator
-
-
-def _split(strings: pa.Array) -> Words:
-    texts = Texts.of(pc.ascii_lower(strings))
-    return texts.words(texts.among(NOT_SPACE))
-
-
-def _shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Offsets and members of each text's set of shingle numbers, and the word ids of each number."""
-    owners, _, rows = words.windows(size, pad_short=True)
-    numbers, shingles = ragged.number_rows(rows)
-    owners, members = ragged.distinct_pairs(owners, numbers)
-    return ragged.offsets_by_owner(owners, len(words.texts)), members, shingles
-
-
-def _hashed_sets(strings: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Like ``_shingle_sets``, but with a hash of each shingle that is the same in every batch."""
-    words = _split(strings)
-    offsets, members, shingles = _shingle_sets(words, size)
-    return offsets, members, ragged.hash_rows(np.pad(hash_strings(words.vocabulary), (0, 1))[shingles])
-
-
 def _sketch(similarity: Similarity, strings: pa.Array) -> pa.StructArray:
-    offsets, members, hashes = _hashed_sets(strings, similarity.shingle_words)
+    offsets, members, hashes = hashed_sets(strings, similarity.shingle_words)
     registers = hyperminhash.sketch(hashes[members], ragged.owners_of(offsets), len(strings))
     return ragged.as_structs(n_shingles=np.diff(offsets), registers=hyperminhash.to_binary(registers))
 
@@ -106,14 +53,6 @@ def _bins(similarity: Similarity, stored: pa.Array) -> pa.ListArray:
     return ragged.as_lists(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
 
 
-def _count_holders(similarity: Similarity, doc_ids: pa.Array, strings: pa.Array) -> pa.StructArray:
-    """For each shingle of a batch, how many documents hold it, and one of them."""
-    offsets, members, hashes = _hashed_sets(strings, similarity.shingle_words)
-    holder = np.zeros(len(hashes), np.int64)
-    holder[members] = np.repeat(doc_ids.to_numpy(), np.diff(offsets))
-    return ragged.as_structs(shingle=hashes.view(np.int64), holders=np.bincount(members), doc_id=holder)
-
-
 def _tile_pairs(offsets: np.ndarray, seats: pa.StructArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In portions, each pair of a probe and a target that sit in one tile and belong to different classes.
 
@@ -146,11 +85,13 @@ def _screen(similarity: Similarity, bands: pa.Array, tiles: pa.ListArray) -> pa.
         estimate, buckets = hyperminhash.jaccard(registers[left], registers[right], size[left], size[right])
         error = np.sqrt(similarity.threshold * (1 - similarity.threshold) / buckets)
         likely = estimate + _STANDARD_ERRORS * error + 1 / buckets >= similarity.threshold
+        total, apart = size[left] + size[right], least_differences(seats.field("parities"), left, right)
+        likely &= similarity.reached_by(total - apart, total + apart)
         survivors.append(np.stack([left[likely], right[likely]]))
     left, right = np.hstack(survivors)
     partners = ragged.as_lists(ragged.offsets_by_owner(left, len(seats)), doc_id[right])
     involved = np.union1d(left, right)
-    rows = ragged.as_structs(doc_id=doc_id, label=label, partners=partners).take(involved)
+    rows = ragged.as_structs(doc_id=doc_id, label=label, salt=seats.field("salt"), partners=partners).take(involved)
     return ragged.as_lists(ragged.offsets_by_owner(owners[involved], len(tiles)), rows)
 
 
@@ -163,7 +104,7 @@ def _confirm(similarity: Similarity, tiles: pa.ListArray) -> pa.StructArray:
     doc_id, first_label = seats.field("doc_id").to_numpy(), seats.field("label").to_numpy()
     partner_offsets, partners = ragged.unnest(seats.field("partners"))
     partners, owners = partners.to_numpy(), ragged.owners_of(tile_offsets)
-    offsets, members, shingles = _shingle_sets(_split(seats.field("text")), similarity.shingle_words)
+    offsets, members, shingles = shingle_sets(split_words(seats.field("text")), similarity.shingle_words)
     size = np.diff(offsets)
     label, last_holder = first_label.copy(), np.full(len(shingles), -1)
     for seat in np.flatnonzero(np.diff(partner_offsets)):
@@ -207,32 +148,54 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _once_per_salt(rows: DataFrame, last_salt: Column | str = "last_salt") -> DataFrame:
+    return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+
+
 def _bin_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id``, ``bin``, and that bin's ``pivot`` and ``size``, for every member of a bin but its pivot."""
-    bins = batch_function(sketches.sparkSession, partial(_bins, similarity), "array<long>")
+    """``doc_id``, ``bin``, ``salt``, and that bin's ``pivot`` and ``size``, for every member of a bin but its pivot.
+
+    A bin gets several salts if it has more than one task's share of the documents. No band can have more such bins than
+    there are tasks, so they can be broadcast.
+    """
+    spark = sketches.sparkSession
+    bins = batch_function(spark, partial(_bins, similarity), "array<long>")
     entries = _distinct_texts(sketches).select("doc_id", F.explode(bins("registers")).alias("bin"))
     shared = entries.groupBy("bin").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    return entries.join(shared, "bin").where(F.col("doc_id") != F.col("pivot"))
+    salts = F.ceil(F.col("size") / max(sketches.count() / shuffle_partitions(spark), BLOCK_DOCUMENTS))
+    hot = shared.select("bin", salts.alias("salts")).where("salts > 1")
+    salt = F.coalesce(F.pmod(F.xxhash64("doc_id"), "salts"), F.lit(0))
+    salted = entries.join(F.broadcast(hot), "bin", "left").select("doc_id", "bin", salt.alias("salt"))
+    return salted.join(_once_per_salt(shared, salts - 1), ["bin", "salt"]).where(F.col("doc_id") != F.col("pivot"))
 
 
-def _contested(docs: DataFrame, sketches: DataFrame, members: DataFrame) -> DataFrame:
-    """Text and sketch of the documents that share a bin. Later steps read these instead of the corpus."""
-    ids = broadcast_if_few(stage(members.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()))
+def _contested_ids(members: DataFrame) -> DataFrame:
+    """The documents that share a bin, each with the ``last_salt`` under which it is asked for as a pivot."""
+    asked = members.select(F.stack(F.lit(2), "doc_id", F.lit(0).cast("long"), "pivot", "salt").alias("doc_id", "salt"))
+    return asked.groupBy("doc_id").agg(F.max("salt").alias("last_salt"))
+
+
+def _contested(docs: DataFrame, sketches: DataFrame, ids: DataFrame, similarity: Similarity) -> DataFrame:
+    """Text, sketch and parities of the documents that share a bin. Later steps read these instead of the corpus."""
+    bitmap = batch_function(docs.sparkSession, partial(parities, similarity), "binary")("text")
+    weight = F.least(F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_DOCUMENTS)), F.lit(BLOCK_BYTES))
     return (
         _identified(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"))
         .dropDuplicates(["doc_id", "digest"])
-        .join(sketches.join(ids, "doc_id", "left_semi"), ["doc_id", "digest"])
-        .select("doc_id", "n_shingles", "registers", "text", F.octet_length("text").alias("n_bytes"))
+        .join(sketches.join(ids, "doc_id"), ["doc_id", "digest"])
+        .withColumns({"parities": bitmap, "weight": weight})
+        .select("doc_id", "last_salt", "n_shingles", "registers", "parities", "text", "weight")
     )
 
 
 def _pivot_tiles(members: DataFrame) -> DataFrame:
     """A tile for each document, which holds it and the pivots of its bins."""
     own = F.col("doc_id") == F.col("tile")
+    seats = F.stack(F.lit(2), "doc_id", F.lit(0).cast("long"), "pivot", "salt").alias("seated", "salt")
     return (
-        members.groupBy(F.col("doc_id").alias("tile"))
-        .agg(F.collect_set("pivot").alias("pivots"))
-        .select("tile", F.explode(F.array_append("pivots", F.col("tile"))).alias("doc_id"))
+        members.select(F.col("doc_id").alias("tile"), seats)
+        .groupBy("tile", F.col("seated").alias("doc_id"))
+        .agg(F.max("salt").alias("salt"))
         .withColumns({"band": F.lit(0), "label": F.col("doc_id"), "probe": own, "target": ~own})
     )
 
@@ -242,53 +205,43 @@ def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, F.col("doc_id") == F.col("node"), "left").withColumn("label", F.coalesce("root", "doc_id"))
 
 
-def _private_shingles(members: DataFrame, contested: DataFrame, similarity: Similarity) -> DataFrame:
-    """For the documents of crowded bins, how many of their shingles none of the others has (``n_private``)."""
-    crowded = members.where(F.col("size") > BLOCK_DOCUMENTS).select("doc_id").distinct()
-    texts = contested.join(crowded, "doc_id", "left_semi").select("doc_id", "text")
+def _crowd(members: DataFrame, contested: DataFrame) -> DataFrame:
+    """The documents of the crowded bins that still hold several classes."""
+    crowded = members.where(F.col("size") > BLOCK_DOCUMENTS)
+    mixed = F.min("label") != F.max("label")
+    bins = crowded.groupBy("bin").agg(mixed.alias("mixed"), F.max("salt").alias("last_salt"))
     return (
-        summarise_batches(texts, partial(_count_holders, similarity), "shingle long, holders long, doc_id long")
-        .groupBy("shingle")
-        .agg(F.sum("holders").alias("holders"), F.max("doc_id").alias("doc_id"))
-        .where("holders = 1")
+        crowded.join(_once_per_salt(bins.where("mixed")), ["bin", "salt"], "left_semi")
         .groupBy("doc_id")
-        .agg(F.count("*").alias("n_private"))
+        .agg(F.min("label").alias("label"))
+        .join(contested.select("doc_id", "weight", "text"), "doc_id")
     )
 
 
-def _described_members(members: DataFrame, contested: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member of a bin with the ``label`` of its class, its ``weight`` in a block, and whether it is a ``loner``.
-
-    A loner would stay below the threshold even with a document of its own size that had all its other shingles. Of two
-    linked documents, the smaller is therefore never one.
-    """
-    size, private = F.col("n_shingles"), F.col("n_private")
-    weight = F.least(F.greatest("n_bytes", F.lit(BLOCK_BYTES // BLOCK_DOCUMENTS)), F.lit(BLOCK_BYTES))
-    loner = F.coalesce(~similarity.reached_by(size - private, size + private), F.lit(False))
-    documents = (
-        _labelled(contested, roots)
-        .join(_private_shingles(members, contested, similarity), "doc_id", "left")
-        .select("doc_id", "label", weight.alias("weight"), loner.alias("loner"))
-    )
-    in_crowded_bin = F.col("loner") & (F.col("size") > BLOCK_DOCUMENTS)
-    return members.join(documents, "doc_id").select("bin", "doc_id", "label", "weight", in_crowded_bin.alias("loner"))
+def _open_bins(members: DataFrame, split: DataFrame) -> DataFrame:
+    """The members of the bins that are not crowded, and of those that the crowd was ``split`` into."""
+    band = F.pmod("bin", hyperminhash.BUCKETS)
+    small = members.where(F.col("size") <= BLOCK_DOCUMENTS).withColumns({"loner": F.lit(False), "band": band})
+    return split.withColumn("band", F.lit(0)).union(small.select(*split.columns, "band"))
 
 
 def _remaining_tiles(members: DataFrame) -> DataFrame:
     """Tiles that cover every pair in a bin, but for those within its largest class and those among its loners.
 
     A bin is dealt into blocks of its largest class, blocks of loners, and blocks of the rest. A tile is two blocks of
-    different kinds, or a block of the rest with itself or with another such.
+    different kinds, or a block of the rest with itself or with another such. A bin that fits in one block is one tile.
     """
     label, weight, block, other = F.col("label"), F.col("weight"), F.col("block"), F.col("other")
     largest = F.max(F.struct(weight, label, "lonely"))
     lonely = F.sum("lonely") - largest.lonely
     kinds = {"rest": F.sum(weight) - largest.weight - lonely, "class": largest.weight, "loners": lonely}
+    blocks = [F.ceil(load / BLOCK_BYTES).alias(kind) for kind, load in kinds.items()]
+    of_loners, small = F.sum(weight * F.col("loner").cast("int")), F.sum(weight) <= BLOCK_BYTES
     mixed = (
         members.groupBy("bin", "label")
-        .agg(F.sum(weight).alias("weight"), F.sum(weight * F.col("loner").cast("int")).alias("lonely"))
+        .agg(F.sum(weight).alias("weight"), of_loners.alias("lonely"), F.max("salt").alias("salt"))
         .groupBy("bin")
-        .agg(largest.label.alias("largest"), *(F.ceil(load / BLOCK_BYTES).alias(kind) for kind, load in kinds.items()))
+        .agg(largest.label.alias("largest"), F.max("salt").alias("last_salt"), small.alias("small"), *blocks)
         .where("rest + loners > 0")
     )
 
@@ -302,14 +255,18 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     )
     first_partner = F.when(in_class, inside).otherwise(0)
     last_partner = inside + rest + F.when(is_loner & ~in_class, 0).otherwise(loners) - 1
+    own_block, first_partner, last_partner = (
+        F.when(F.col("small"), 0).otherwise(number) for number in (own_block, first_partner, last_partner)
+    )
     return (
-        members.join(mixed, "bin")
+        members.join(_once_per_salt(mixed), ["bin", "salt"])
         .withColumn("block", own_block)
         .withColumn("other", F.explode(F.sequence(first_partner, last_partner)))
         .select(
             F.struct("bin", F.least(block, other).alias("low"), F.greatest(block, other).alias("high")).alias("tile"),
             "doc_id",
-            F.pmod("bin", hyperminhash.BUCKETS).alias("band"),
+            F.lit(0).cast("long").alias("salt"),
+            "band",
             "label",
             (block >= other).alias("probe"),
             (block <= other).alias("target"),
@@ -319,16 +276,17 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
 
 def _links(tiles: DataFrame, contested: DataFrame, similarity: Similarity) -> DataFrame:
     """Confirmed links (``node``, ``root``) between the classes of the probes and of the targets of each tile."""
-    returns = "array<struct<doc_id: long, label: long, partners: array<long>>>"
+    returns = "array<struct<doc_id: long, label: long, salt: long, partners: array<long>>>"
     screen = batch_function(tiles.sparkSession, partial(_screen, similarity), returns)
+    seat = F.struct("doc_id", "label", "salt", "probe", "target", "n_shingles", "registers", "parities")
     likely = (
-        tiles.join(contested.select("doc_id", "n_shingles", "registers"), "doc_id")
+        tiles.join(_once_per_salt(contested), ["doc_id", "salt"])
         .groupBy("tile", "band")
-        .agg(F.collect_list(F.struct("doc_id", "label", "probe", "target", "n_shingles", "registers")).alias("seats"))
+        .agg(F.collect_list(seat).alias("seats"))
         .select("tile", F.inline(screen("band", "seats")))
     )
     with_texts = (
-        likely.join(contested.select("doc_id", "text"), "doc_id")
+        likely.join(_once_per_salt(contested), ["doc_id", "salt"])
         .groupBy("tile")
         .agg(F.sort_array(F.collect_list(F.struct("doc_id", "label", "partners", "text"))).alias("seats"))
     )
@@ -338,14 +296,14 @@ def _links(tiles: DataFrame, contested: DataFrame, similarity: Similarity) -> Da
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The sketches, each with its ``component_id`` and whether it is ``kept``."""
     sketches = stage(sketch_documents(docs, similarity))
-    members = stage(_bin_members(sketches, similarity))
-    contested = stage(_contested(docs, sketches, members))
-    roots = broadcast_if_few(component_roots(_links(_pivot_tiles(members), contested, similarity), "node", "root"))
-    described = stage(_described_members(members, contested, roots, similarity))
-    further = _links(_remaining_tiles(described), contested, similarity)
-    merged = component_roots(further, "node", "root").toDF("label", "merged_root")
-    for finished in (members, contested, described):
-        discard(finished)
+    with staging() as staged:
+        members = staged(_bin_members(sketches, similarity))
+        contested = staged(_contested(docs, sketches, broadcast_if_few(staged(_contested_ids(members))), similarity))
+        roots = broadcast_if_few(component_roots(_links(_pivot_tiles(members), contested, similarity), "node", "root"))
+        members = staged(members.join(_labelled(contested, roots).select("doc_id", "label", "weight"), "doc_id"))
+        split = staged(split_crowd(staged(_crowd(members, contested)), similarity, BLOCK_BYTES, staged))
+        further = _links(_remaining_tiles(_open_bins(members, split)), contested, similarity)
+        merged = component_roots(further, "node", "root").toDF("label", "merged_root")
 
     doc_id = F.col("doc_id")
     by_text = (
@@ -365,10 +323,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     A text with fewer words than a shingle is one shingle. A null or empty text, or one without words, has none and is
     linked with nothing. Rows that share an id are one document, which has the text with the most shingles, or among
     those the greatest digest. Rows without an id give one row, with a null ``component_id`` and ``kept`` true. Other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result. A very long text is compared whole, in one task.
 
-    Work is linear in the corpus, except where a crowded bin holds both a large class and many documents that are just
-    not linked to it. Each of those is held against the whole class, since any one member might be its link.
+    Copies, and pages that differ in shingles of their own, cost linear work. Two cases need a look at all pairs, though
+    only at their sketches and spread over tiles: a large class against documents that just miss it, and documents that
+    are nearly linked to each other and have no rare shingle at all.
     """
     return _classify(docs, similarity).select("doc_id", "n_shingles", "component_id", "kept")
 

@@ -147,9 +147,9 @@ class Ledger:
     def scan(self, versions: DataFrame, keys: Sequence[str] = ("doc_id",), rules: Sequence[Rule] = RULES) -> Scan:
         """Find the secrets in the ``text`` of every row, which ``keys`` such as a path and a revision identify.
 
-        Each secret has its ``rule``, its ``kind``, and the ``start`` and ``end`` of the whole match in code points, from
-        0 and with the end excluded. They are in the order of their start and then of ``rules``, and may overlap. What
-        other rules, or earlier versions of these, once found is not reported.
+        Each secret has its ``rule``, its ``kind``, and the ``start`` and ``end`` of the whole match in code points,
+        from 0 and with the end excluded. They are in the order of their start and then of ``rules``, and may overlap.
+        What other rules, or earlier versions of these, once found is not reported.
 
         Texts are scanned whole, however long. A null text is the empty one, and has no secrets. Every row gives one
         row, also if its keys are null or repeated, and an empty table gives none. Columns other than the keys are

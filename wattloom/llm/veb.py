@@ -58,7 +58,7 @@ class Layout:
         return start
 
     def build(self, leaves: bytes) -> bytes:
-        """The stored tree over some digests. A parent is the SHA-256 of its children as hex text; absent nodes are 0."""
+        """The tree over some digests. A parent is the SHA-256 of its children as hex text; absent nodes are 0."""
         nodes = np.zeros((self._nodes_in(self.height + 1), DIGEST_BYTES), np.uint8)
         places = self.address(0, np.arange(len(leaves) // DIGEST_BYTES))
         nodes[places] = _digests(leaves)
