@@ -2,7 +2,8 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds ``documents.parquet``
 and ``benchmark.parquet``. All but the last return the columns of ``docs``, further ones included. An empty table stays
-empty, and a null in a column that a stage does not name changes nothing.
+empty, and a null in a column that a stage does not name changes nothing. Every stage works on whole texts, however
+long. Repeated rows are judged alike; only the near-duplicate stage reduces them to one.
 """
 
 from __future__ import annotations
