@@ -161,7 +161,7 @@ def test_sentences_with_the_words_for_at_and_dot_are_left_alone():
 
 
 @pytest.mark.parametrize("address", ["jo@example.org", "jo [at] example [dot] org", "jo at example dot org"])
-@pytest.mark.parametrize("around", ["mail {} . Thanks", "mail {} . de rien", "Thanks . {} point taken", "good point {}"])
+@pytest.mark.parametrize("around", ["mail {} . Thanks", "{} . de rien", "Thanks . {} point taken", "fair point {}"])
 def test_an_address_does_not_spread_into_its_sentence(address, around):
     assert found_in(around.format(address)) == [("email", address)]
 

@@ -308,8 +308,8 @@ def score_documents(docs: DataFrame, model: ToxicityModel, significance: float =
 
     ``score`` is the probability that the document is toxic. ``passages`` are its segments with a ``p_value`` of at most
     ``significance``, with ``start`` and ``end`` in code points. Of two segments with one sum, the shorter is taken.
-    A null or empty text has no passage and the lowest score that the model gives. A very long text is scanned whole, and
-    its length is allowed for. Repeated rows each get the same result, and an empty table stays empty.
+    A null or empty text has no passage and the lowest score that the model gives. A very long text is scanned whole,
+    and its length is allowed for. Repeated rows each get the same result, and an empty table stays empty.
     """
 
     def with_p_value(segment: Column) -> Column:
