@@ -163,8 +163,9 @@ def _bin_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     entries = _distinct_texts(sketches).select("doc_id", F.explode(bins("registers")).alias("bin"))
     shared = entries.groupBy("bin").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     salts = F.ceil(F.col("size") / max(sketches.count() / shuffle_partitions(spark), BLOCK_DOCUMENTS))
-    hot = shared.select("bin", salts.alias("salts")).where("salts > 1")
-    salt = F.coalesce(F.pmod(F.xxhash64("doc_id"), "salts"), F.lit(0))
+    # With the pivot in the salt, both uses of the shared bins need the same columns, and Spark computes them once.
+    hot = shared.select("bin", F.col("pivot").alias("seed"), salts.alias("salts")).where("salts > 1")
+    salt = F.coalesce(F.pmod(F.xxhash64("doc_id", "seed"), "salts"), F.lit(0))
     salted = entries.join(F.broadcast(hot), "bin", "left").select("doc_id", "bin", salt.alias("salt"))
     return salted.join(_once_per_salt(shared, salts - 1), ["bin", "salt"]).where(F.col("doc_id") != F.col("pivot"))
 

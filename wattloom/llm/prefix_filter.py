@@ -5,8 +5,8 @@ order, the rarest in the crowd first. If two documents are linked, the first shi
 both, because enough must follow it. So each document joins a bin for each of its first few shingles, and those of the
 template, which come last, make no bin at all.
 
-Documents are handled in *batches* of bounded size, and only one row per batch stands for a shingle or a bin. A shingle
-that every document has therefore makes no large group.
+Documents are handled in *batches* of bounded size. A batch has one row for a shingle, and at most two for a bin: one
+for its main class there, and one for all others. So a shingle that every document has overloads no task.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from wattloom.llm.shingles import Similarity, hashed_sets
 from wattloom.session import shuffle_partitions
 
 _TALLIES = "batch long, shingle long, holders long"
-_GROUPS = "batch long, bin long, label long, members array<struct<doc_id: long, weight: int, size: long, reach: long>>"
+_MEMBER = "struct<doc_id: long, label: long, weight: int, size: long, reach: long>"
+_GROUPS = f"batch long, bin long, main boolean, members array<{_MEMBER}>"
 
 
 def _tally(similarity: Similarity, number: pa.Scalar, docs: pa.ListScalar) -> pa.StructArray:
@@ -38,8 +39,16 @@ def _tally(similarity: Similarity, number: pa.Scalar, docs: pa.ListScalar) -> pa
     return ragged.as_structs(batch=batch, shingle=hashes.view(np.int64), holders=np.bincount(members))
 
 
+def _in_main_class(bins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Whether each entry belongs to the class that has the most entries in its bin."""
+    numbers, classes = ragged.number_rows(np.column_stack([bins, labels]))
+    largest_first = np.lexsort((classes[:, 1], -np.bincount(numbers)))
+    _, firsts = np.unique(classes[largest_first, 0], return_index=True)
+    return np.isin(numbers, largest_first[firsts])
+
+
 def _prefixes(similarity: Similarity, number: pa.Scalar, docs: pa.ListScalar, shared: pa.ListScalar) -> pa.StructArray:
-    """The documents of a batch by bin and class. ``shared`` counts its shingles that more than one document holds.
+    """The documents of a batch by bin. ``shared`` counts its shingles that more than one document holds.
 
     The ``reach`` of a member is the size of the largest document that it can be linked to if this is the first shingle
     that the two share.
@@ -54,16 +63,17 @@ def _prefixes(similarity: Similarity, number: pa.Scalar, docs: pa.ListScalar, sh
     shingles, labels = rarest_first[ranks], docs.field("label").to_numpy()[owners]
 
     entries = np.flatnonzero(similarity.reached_by(remaining, size) & (holders[shingles] > 1))
-    numbers, groups = ragged.number_rows(np.column_stack([hashes[shingles[entries]], labels[entries]]))
+    bins = hashes[shingles[entries]]
+    numbers, groups = ragged.number_rows(np.column_stack([bins, _in_main_class(bins, labels[entries])]))
     entries = entries[np.argsort(numbers)]
     described = ragged.as_structs(
-        **{name: docs.field(name).take(owners[entries]) for name in ("doc_id", "weight")},
+        **{name: docs.field(name).take(owners[entries]) for name in ("doc_id", "label", "weight")},
         size=size[entries],
         reach=similarity.largest_partner(size[entries], remaining[entries]),
     )
     lists = ragged.as_lists(ragged.offsets_by_owner(numbers, len(groups)), described)
     batch = np.full(len(groups), number.as_py())
-    return ragged.as_structs(batch=batch, bin=groups[:, 0], label=groups[:, 1], members=lists)
+    return ragged.as_structs(batch=batch, bin=groups[:, 0], main=groups[:, 1] > 0, members=lists)
 
 
 def _of_each_row(function: Callable[..., pa.StructArray], *columns: pa.Array) -> pa.StructArray:
@@ -78,7 +88,7 @@ def _outlook(groups: DataFrame, block_bytes: int) -> DataFrame:
     """
     whole_bin, own_class = Window.partitionBy("bin"), Window.partitionBy("bin", "label")
     largest, total = F.col("largest"), F.col("total")
-    outside = F.col("label") != largest.label
+    outside = ~F.col("label").eqNullSafe(largest.label)
 
     def among_partners(best: Callable[..., Column], name: str) -> Column:
         of_outsiders = best(F.when(outside, F.col(name))).over(whole_bin)
@@ -89,7 +99,8 @@ def _outlook(groups: DataFrame, block_bytes: int) -> DataFrame:
         groups.select(
             "batch",
             "bin",
-            "label",
+            "main",
+            F.when(F.col("main"), F.col("members")[0].label).alias("label"),
             array_sum("members.weight").alias("weight"),
             F.array_min("members.doc_id").alias("least"),
             F.array_min("members.size").alias("size"),
@@ -97,11 +108,11 @@ def _outlook(groups: DataFrame, block_bytes: int) -> DataFrame:
         )
         .withColumn("total", F.sum("weight").over(whole_bin))
         .withColumns({"weight": F.sum("weight").over(own_class), "least": F.min("least").over(own_class)})
-        .withColumn("largest", F.max(F.struct("weight", "least", "label")).over(whole_bin))
+        .withColumn("largest", F.max(F.when(F.col("main"), F.struct("weight", "least", "label"))).over(whole_bin))
         .select(
             "batch",
             "bin",
-            "label",
+            "main",
             among_partners(F.min, "size"),
             among_partners(F.max, "reach"),
             F.when(dominated, F.xxhash64(largest.least)).otherwise(F.col("bin")).alias("venue"),
@@ -138,8 +149,8 @@ def split_crowd(
         return (member.reach >= F.col("partner_size")) & (member["size"] <= F.col("partner_reach"))
 
     return (
-        groups.join(_outlook(groups, block_bytes), ["batch", "bin", "label"])
-        .select("venue", "label", "salts", F.inline(F.filter("members", has_partner)))
+        groups.join(_outlook(groups, block_bytes), ["batch", "bin", "main"])
+        .select("venue", "salts", F.inline(F.filter("members", has_partner)))
         .groupBy(F.col("venue").alias("bin"), "doc_id", "label", "weight")
         .agg(
             F.bool_and(F.col("reach") < F.col("size")).alias("loner"),
