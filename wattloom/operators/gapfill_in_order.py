@@ -5,13 +5,17 @@ habit days into groups. All other days are allocated at once, as usual. Each gro
 long its chain of dependent requests is.
 
 Before that, every claim on an hour that is stored or that a lower id is sure to get is dropped. That happens in
-parallel, and it leaves little of a meter for which many requests compete.
+parallel, and it leaves little of a meter for which many requests compete. What is left streams through the replay as
+one row per request and day. Only the filled hours are held in memory, and the calendar bounds those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from datetime import date
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +30,28 @@ from wattloom.settings import DEFAULTS, Settings
 
 _DAY_KEY = ["meter_id", "day"]
 _INSTANTS = ("bucket_start", "habit_start")
+_FILLED = "bucket_start long, meter_id string, request_id long, habit_start long, habit_kwh double, kwh double"
+
+
+class _Turn(NamedTuple):
+    """What one request wants on one day. The three lists run through its open hours in order."""
+
+    meter_id: str
+    group: date
+    request_id: int
+    quota: float
+    starts: list[int]
+    habit_starts: list[int]
+    habit_kwhs: list[float | None]
+
+
+class _Filled(NamedTuple):
+    bucket_start: int
+    meter_id: str
+    request_id: int
+    habit_start: int
+    habit_kwh: float
+    kwh: float
 
 
 def _claims(requests: DataFrame) -> DataFrame:
@@ -68,25 +94,43 @@ def _open_claims(claims: DataFrame, hourly: DataFrame, sure: DataFrame, settings
     )
 
 
-def _replay(claims: pa.Table) -> pa.Table:
-    """The claims of one group that win their hour, with their ``kwh``, when requests take turns by id."""
-    in_turn = claims.sort_by([(name, "ascending") for name in ("request_id", "bucket_start", "habit_start")])
-    filled = {}
-    for (request_id, _), wanted in groupby(in_turn.to_pylist(), itemgetter("request_id", "day")):
+def _turns(claims: DataFrame) -> DataFrame:
+    """The columns of :class:`_Turn`, with each group in one task and in the order of its requests."""
+    hour = F.struct(*(F.unix_micros(name).alias(name) for name in _INSTANTS), "habit_kwh")
+    return (
+        claims.groupBy("meter_id", "group", "request_id", "quota", "day")
+        .agg(F.sort_array(F.collect_list(hour)).alias("hours"))
+        .select("meter_id", "group", "request_id", "quota", *(f"hours.{name}" for name in (*_INSTANTS, "habit_kwh")))
+        .repartition("meter_id", "group")
+        .sortWithinPartitions("meter_id", "group", "request_id")
+    )
+
+
+def _replay(turns: Iterable[_Turn]) -> Iterable[_Filled]:
+    """The hours that the requests of one group fill when they take turns."""
+    filled: dict[int, _Filled] = {}
+    for turn in turns:
         won = {}
-        for claim in wanted:
-            lender = filled.get(claim["habit_start"])
-            if claim["habit_kwh"] is None and lender and lender["request_id"] < request_id and not lender["kwh"] <= 0:
-                claim["habit_kwh"] = lender["kwh"]
-            if claim["habit_kwh"] is not None and claim["bucket_start"] not in filled:
-                won.setdefault(claim["bucket_start"], claim)
-        weight, placed = sum(claim["habit_kwh"] for claim in won.values()), 0.0
-        for hours_left, claim in zip(range(len(won), 0, -1), won.values()):
-            share = claim["quota"] * claim["habit_kwh"] / weight if hours_left > 1 else claim["quota"] - placed
-            claim["kwh"] = round(share + gapfill.ROUNDING_NUDGE, gapfill.KWH_DECIMALS)
-            placed += claim["kwh"]
-        filled |= won
-    return pa.Table.from_pylist(list(filled.values()), claims.schema)
+        for start, habit_start, habit_kwh in zip(turn.starts, turn.habit_starts, turn.habit_kwhs):
+            lender = filled.get(habit_start)
+            if habit_kwh is None and lender and lender.request_id < turn.request_id and not lender.kwh <= 0:
+                habit_kwh = lender.kwh
+            if habit_kwh is not None and start not in filled:
+                won.setdefault(start, (habit_start, habit_kwh))
+        weight, placed = sum(habit_kwh for _, habit_kwh in won.values()), 0.0
+        for hours_left, (start, (habit_start, habit_kwh)) in zip(range(len(won), 0, -1), won.items()):
+            share = turn.quota * habit_kwh / weight if hours_left > 1 else turn.quota - placed
+            kwh = round(share + gapfill.ROUNDING_NUDGE, gapfill.KWH_DECIMALS)
+            filled[start] = _Filled(start, turn.meter_id, turn.request_id, habit_start, habit_kwh, kwh)
+            placed += kwh
+    return filled.values()
+
+
+def _replay_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    turns = (_Turn(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
+    for _, of_group in groupby(turns, attrgetter("meter_id", "group")):
+        if filled := _replay(of_group):
+            yield pa.record_batch(dict(zip(_Filled._fields, zip(*filled))))
 
 
 def allocate_in_order(requests: DataFrame, hourly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -99,7 +143,6 @@ def allocate_in_order(requests: DataFrame, hourly: DataFrame, settings: Settings
 
     at_once = gapfill.share_quotas(sure.join(tied, _DAY_KEY, "left_anti"))
     contested = _open_claims(claims.join(tied, _DAY_KEY), hourly, sure, settings)
-    contested = contested.withColumns({name: F.unix_micros(name) for name in _INSTANTS} | {"kwh": F.lit(0.0)})
-    replayed = contested.groupBy("meter_id", "group").applyInArrow(_replay, contested.schema)
+    replayed = _turns(contested).mapInArrow(_replay_groups, _FILLED)
     replayed = replayed.withColumns({name: F.timestamp_micros(name) for name in _INSTANTS})
     return at_once.unionByName(replayed.select(at_once.columns))
