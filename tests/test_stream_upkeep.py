@@ -72,6 +72,15 @@ def test_a_batch_late_in_the_day_reads_only_its_hours_and_the_midnight_margins(s
     assert_mart_holds_all(mart, readings(spark, sum(batches[:6], [])))
 
 
+def test_a_batch_at_noon_neither_reads_the_midnights_nor_rewrites_the_counters(spark, tmp_path, archive, mart):
+    marts.roll_up_batch(readings(spark, every_minute("00:00", "12:15")), 0, archive, mart, DEFAULTS)
+    counters = data_files(tmp_path / "mart" / DAY_COUNTERS.name)
+    archive.watch()
+    marts.roll_up_batch(readings(spark, every_minute("12:16", "12:30")), 1, archive, mart, DEFAULTS)
+    assert archive.ranges == {(at("11:55"), at("13:05")), (at("12:00"), at("12:15"))}
+    assert data_files(tmp_path / "mart" / DAY_COUNTERS.name) == counters != {}
+
+
 def test_counters_follow_each_batch_across_midnight(spark, archive, mart):
     steps = [
         ([("12:00", 100), ("12:30", 110)], [(None, None)]),

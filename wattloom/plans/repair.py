@@ -23,7 +23,7 @@ from wattloom.operators import rollups, snapshots
 from wattloom.operators.joins import prefilter
 from wattloom.plans.rollup import roll_up_days
 from wattloom.schemas import BUCKET_KEY
-from wattloom.session import checkpoint, discard, stage
+from wattloom.session import checkpoint, discard, stage, staging
 from wattloom.settings import DEFAULTS, FIVE_MINUTES, HOUR, Settings
 from wattloom.sources.mart import (
     AGGREGATE_TABLES,
@@ -80,10 +80,12 @@ class AffectedHours:
     def __exit__(self, *_: object) -> None:
         discard(self.keys)
 
-    def on_their_days(self, days: DataFrame) -> DataFrame:
-        """The daily rows of the meter-days that have an affected hour."""
-        affected = self.keys.withColumn("bucket_start", periods.bucket_day("bucket_start", self._settings.zone))
-        return days.join(affected, list(BUCKET_KEY), "left_semi")
+    def meter_days(self) -> DataFrame:
+        """The affected meter-days, and whether they are affected ``at_midnight``: in their first or last hour."""
+        zone, hour = self._settings.zone, F.col("bucket_start")
+        day, next_day = periods.bucket_day(hour, zone), periods.next_midnight(hour, zone)
+        at_midnight = F.bool_or((hour == day) | (periods.shift(hour, HOUR) >= next_day)).alias("at_midnight")
+        return self.keys.groupBy(day.alias("bucket_start"), "meter_id").agg(at_midnight)
 
     def select(self, buckets: DataFrame) -> DataFrame:
         """Exactly the hourly or five-minute rows that lie in an affected hour."""
@@ -100,18 +102,18 @@ class AffectedHours:
         return prefilter(hours, nearby, ["meter_id", "hour"], self._count * (2 * hours_around + 1)).drop("hour")
 
 
-def _midnight_counters(
-    source: ReadingSource, mart: Mart, affected: AffectedHours, reported: DataFrame, settings: Settings
-) -> Change:
-    """The counters of the affected meter-days that have a reading.
+def _due_counters(mart: Mart, affected: AffectedHours, reported: DataFrame, settings: Settings) -> DataFrame:
+    """The meter-days whose row of midnight counters is new or may have changed.
 
-    Either that reading is among those ``reported`` in the affected hours, or the day has a stored row already. So the
-    rest of the day need not be searched for one, and the counters themselves lie around the midnights.
+    A row is new if a reading that was ``reported`` in the affected hours is the day's first. A stored row can only be
+    changed by a reading near one of its midnights. So the rest of the day is never searched, and most batches of a
+    stream find nothing due.
     """
-    new_days = reported.select(periods.bucket_day("time", settings.zone), "meter_id")
-    known = mart.read(DAY_COUNTERS, affected.days).select(*BUCKET_KEY).union(new_days).distinct()
-    margins = source.around([(midnight, midnight) for midnight in affected.days.midnights()], settings.tolerance)
-    return Change(DAY_COUNTERS, snapshots.day_counters(margins, settings, affected.on_their_days(known)), affected.days)
+    key, meter_days = list(BUCKET_KEY), affected.meter_days()
+    stored = mart.read(DAY_COUNTERS, affected.days).select(*key, F.lit(True).alias("stored"))
+    active = reported.select(periods.bucket_day("time", settings.zone), "meter_id", F.lit(False))
+    known = stored.union(active).groupBy(*key).agg(F.max("stored").alias("stored"))
+    return known.join(meter_days, key).where("at_midnight OR NOT stored").select(*key)
 
 
 def recompute_hours(
@@ -131,9 +133,14 @@ def recompute_hours(
     changes = [
         Change(FIVE_MINUTE, closed(rollups.five_minute_rollup(inside, settings), FIVE_MINUTES), hours),
         Change(HOURLY, closed(rollups.hourly_rollup(nearby, settings), HOUR), hours),
-        _midnight_counters(source, mart, affected, inside.where(F.col("time") < periods.instant(cutoff)), settings),
     ]
-    return mart.upsert_all(changes) | roll_up_days(mart, affected.days, settings, affected.keys)
+    with staging() as staged:
+        due = staged(_due_counters(mart, affected, inside.where(F.col("time") < periods.instant(cutoff)), settings))
+        if days := Days.of_buckets(due, settings.zone):
+            margins = source.around([(midnight, midnight) for midnight in days.midnights()], margin)
+            changes.append(Change(DAY_COUNTERS, snapshots.day_counters(margins, settings, due), days))
+        written = mart.upsert_all(changes)
+    return {DAY_COUNTERS.name: 0} | written | roll_up_days(mart, affected.days, settings, affected.keys)
 
 
 def drop_emptied_periods(
