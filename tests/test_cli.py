@@ -88,6 +88,7 @@ def test_commands_that_revise_what_is_stored(spark, tmp_path, capsys):
     late = [reading("10:00", impep=60.0, arrived_at=at("08-06 12:00"))]
     frame(spark, schemas.LATE_READINGS, late).write.parquet(f"{tmp_path}/late")
     assert "2" in run("revise {source} --late {tmp}/late --ledger {tmp}/ledger --peak-rate 3 --off-peak-rate 2")
+    assert "[]" in run("recover {mart}")
     assert "meter_runtime_daily" in run("watermark {mart} --to 2026-08-01T00:00+07:00")
     assert ParquetMart(spark, f"{tmp_path}/mart").watermark("meter_readings_wbp") == at("08-01 00:00")
 

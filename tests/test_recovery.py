@@ -1,8 +1,10 @@
 """What a crash, an overlapping run or an old installation may do to a mart."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.marts import data_files, stopping_mid_swap
@@ -10,6 +12,8 @@ from tests.rows import at, frame, hour, hours, reading, readings, values
 from tests.test_marts import august, new_database
 from wattloom import schemas
 from wattloom.operators import rollups
+from wattloom.operators.gapfill import parse_requests
+from wattloom.plans.gapfill import store_estimates
 from wattloom.plans.rollup import refresh_rollups
 from wattloom.plans.runtime import refresh_sessions
 from wattloom.settings import DEFAULTS, MINUTE
@@ -57,7 +61,7 @@ def test_an_interrupted_write_counts_as_a_whole_and_is_finished_only_once(spark,
     with stopping_mid_swap(mart.path(HOURLY)):
         mart.replace(HOURLY, hours(spark, [hour("08-05 10:00", 2.0), hour("08-06 10:00", 2.0)]), august(4, 6))
     with stopping_mid_swap(mart.path(HOURLY)):
-        mart.create_tables()
+        mart.finish_writes([HOURLY])
     assert values(mart.read(HOURLY, august(3, 6)), "impep_delta") == [(1,), (2,), (2,)]
     assert mart.read(HOURLY, august(4, 4)).count() == 0
 
@@ -67,13 +71,42 @@ def test_an_interrupted_write_counts_as_a_whole_and_is_finished_only_once(spark,
     assert values(spark.read.parquet(mart.path(HOURLY)), "impep_delta") == [(1,), (2,), (200,)]
 
 
-def test_a_stop_before_the_plan_is_written_changes_nothing(spark, mart, monkeypatch):
-    mart.replace(HOURLY, hours(spark, [hour("10:00", 1.0)]))
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(PartitionedTable, "_commit", stop)
-        mart.upsert(HOURLY, hours(spark, [hour("10:00", 2.0)]), august(4, 4))
-    mart.create_tables()
-    assert values(mart.read(HOURLY), "impep_delta") == [(1,)]
+def test_a_fill_that_is_run_again_restores_its_estimates_but_another_job_keeps_out(spark, tmp_path, mart):
+    mart.replace(HOURLY, hours(spark, [hour("08-03 09:00", 1.0), hour("10:00", 1.0)]))
+    request = dict(request_id=1, meter_id="m", day_list="2026-08-04", total_kwh=6.0, habit_day=date(2026, 8, 3))
+    requests = parse_requests(frame(spark, schemas.FILL_REQUESTS, [request]))
+    with stopping_mid_swap(mart.path(HOURLY)):
+        store_estimates(requests, mart)
+
+    refresh_sessions(FrameSource(readings(spark, [])), mart)
+    assert not data_files(tmp_path / HOURLY.name / "day=2026-08-04")
+    assert store_estimates(requests, mart).written == {HOURLY.name: 0}
+    assert values(spark.read.parquet(mart.path(HOURLY)), "impep_delta") == [(1,), (1,), (6,)]
+
+
+def test_a_stop_at_any_step_leaves_the_old_table_or_the_new_one(spark, tmp_path, monkeypatch):
+    def rows(value: int, *parts: str):
+        return spark.range(value, value + 1, numPartitions=1).withColumn("part", F.explode(F.lit(list(parts))))
+
+    def mortal(step):
+        return lambda *arguments: step(*arguments) if next(steps_left, None) else stop()
+
+    old, new, outcomes = [(1,)] * 3, [(1,), (2,), (2,)], []
+    for survived in range(6):
+        path, steps_left = str(tmp_path / str(survived)), iter([True] * survived)
+        PartitionedTable(spark, path, "part").overwrite(rows(1, "kept", "replaced", "emptied"))
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            for name in ("write_file", "move", "overwrite_partitions"):
+                patch.setattr(folders, name, mortal(getattr(folders, name)))
+            patch.setattr(PartitionedTable, "_empty", mortal(PartitionedTable._empty))
+            at_stake = [("replaced",), ("emptied",)]
+            PartitionedTable(spark, path, "part").overwrite(rows(2, "replaced", "added"), at_stake, clear=True)
+
+        table = PartitionedTable(spark, path, "part")
+        outcomes.append(values(table.read(spark.range(0).schema, [()])))
+        table.finish_swap()
+        assert values(spark.read.parquet(path), "id") == outcomes[-1] and not table.finish_swap()
+    assert outcomes == [old] * 2 + [new] * 4
 
 
 def test_writes_that_end_or_fail_in_good_order_leave_no_staged_rows(spark, tmp_path, mart):

@@ -21,7 +21,7 @@ from wattloom.session import build_session
 from wattloom.settings import MINUTE, Settings
 from wattloom.sources.datasets import BYTES_PER_TRIGGER, stream_files
 from wattloom.sources.jdbc import Database, JdbcMart, JdbcSource
-from wattloom.sources.mart import HOURLY, JOB_STATE, SESSIONS, TABLES, Mart
+from wattloom.sources.mart import HOURLY, JOB_STATE, SESSIONS, TABLES, VOIDED_HOURS, Mart
 from wattloom.sources.parquet_mart import ParquetMart
 from wattloom.sources.reading_store import ReadingStore, is_reading_store
 from wattloom.sources.readings import FrameSource, ReadingSource
@@ -85,6 +85,11 @@ def _init(run: Run) -> object:
     return run.mart.apply_schema()
 
 
+def _recover(run: Run) -> object:
+    """Complete the writes that a crash has interrupted, without waiting for their jobs. No job may be running."""
+    return {"restored": run.mart.finish_writes([*TABLES, VOIDED_HOURS])}
+
+
 def _rollup(run: Run) -> object:
     """Bring the five aggregate tables up to date."""
     if run.args.dry_run:
@@ -289,6 +294,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("init", _init, "mart")
+    command("recover", _recover, "mart")
     command("rollup", _rollup, "source", "mart", "clock", "dry")
 
     reroll = command("reroll", _reroll, "mart")

@@ -55,6 +55,7 @@ def preview_fill(requests: DataFrame, mart: Mart, settings: Settings = DEFAULTS)
 
 def store_estimates(requests: DataFrame, mart: Mart, settings: Settings = DEFAULTS) -> Fill:
     """Upsert the estimates for a table of requests into the hourly table, and leave days and months as they are."""
+    mart.finish_writes([HOURLY])
     usable, hourly = _usable_and_their_hours(requests, mart, settings)
     estimates = stage(gapfill.estimated_hours(gapfill.allocate(usable, hourly, settings), hourly))
     filled_days = Days.of_buckets(estimates, settings.zone)

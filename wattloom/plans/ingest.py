@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +18,7 @@ from wattloom.operators import ingest
 from wattloom.operators.joins import prefilter
 from wattloom.plans.repair import AffectedHours, closed_until, drop_emptied_periods, recompute_hours
 from wattloom.schemas import READINGS
-from wattloom.session import discard, stage
+from wattloom.session import staging
 from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources import folders
 from wattloom.sources.mart import Mart, RowCounts
@@ -29,6 +30,9 @@ log = logging.getLogger(__name__)
 # The export under which a source holds the readings that it gained from logger files.
 IMPORTED = "imported"
 
+# Spark writes the same local file as file:/x and as file:///x.
+_SPARE_SLASHES = "(?<=:)//(?=/)"
+
 _READING_KEY = ["meter_id", "time"]
 
 # An accepted line. Of lines with one meter and instant, the least in this order of columns is imported.
@@ -70,37 +74,41 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("_metadata.file_name", "_metadata.file_path", F.col("value").alias("raw_line"))
 
 
-def _export_of(origin: Column) -> Column:
-    """The name under which a file's rows are stored. Spark writes the same local path with one slash or with three."""
-    return folders.folder_name(F.regexp_replace(origin, r"^(\w+):///", "$1:/")).alias("export")
+def _exports_without_lines(lines: DataFrame, with_lines: set[str], emptied: Sequence[str]) -> set[str]:
+    """The exports of the ``emptied`` files, and of the files of length 0 that ``lines`` were read from."""
 
+    def export_of(file: str) -> str:
+        return folders.folder_name_of(re.sub(_SPARE_SLASHES, "", file))
 
-def _without_lines(lines: DataFrame, emptied: Sequence[str]) -> list[str]:
-    """The ``emptied`` files, and the files of length 0 that ``lines`` were read from."""
     files = lines.inputFiles() if "file_path" in lines.columns else []
-    return [*emptied, *(file for file in files if not folders.file_size(lines.sparkSession, unquote(file)))]
+    silent = (file for file in files if export_of(file) not in with_lines)
+    empty = (file for file in silent if not folders.file_size(lines.sparkSession, unquote(file)))
+    return set(map(export_of, [*emptied, *empty]))
 
 
 def _load(
     lines: DataFrame, store: ReadingStore, quarantine_path: str, emptied: Sequence[str]
 ) -> tuple[IngestReport, Days]:
-    """Replace what is stored of the files. Also returns the days that any version of them has had readings on."""
-    spark = lines.sparkSession
-    origin = F.col("file_path" if "file_path" in lines.columns else "file_name")
-    checked = ingest.check_lines(lines.withColumn("export", _export_of(origin)))
-    empty = spark.range(1).select(F.explode(F.lit(_without_lines(lines, emptied)).cast("array<string>")).alias("file"))
-    extents = checked.select("export", periods.local_date("time", store.zone).alias("day")).distinct()
-    extents = stage(extents.union(empty.select(_export_of(F.col("file")), F.lit(None).cast("date"))))
+    """Replace what is stored of the files. Also returns the days that any version of them has had readings on.
 
+    The names of the loaded files' partitions pass through the driver, as they do in any partitioned write.
+    """
+    spark = lines.sparkSession
+    origin = F.regexp_replace("file_path" if "file_path" in lines.columns else "file_name", _SPARE_SLASHES, "")
+    checked = ingest.check_lines(lines.withColumn("export", folders.folder_name(origin)))
     good, bad, count = Observation(), Observation(), F.count(F.lit(1)).alias("lines")
-    store.replace_exports(ingest.accepted_readings(checked).observe(good, count), extents)
+    with staging() as staged:
+        extents = staged(checked.select("export", periods.local_date("time", store.zone).alias("day")).distinct())
+        exports = {row.export for row in extents.select("export").distinct().collect()}
+        if silent := _exports_without_lines(lines, exports, emptied):
+            extents = extents.union(spark.createDataFrame([(export, None) for export in silent], extents.schema))
+        store.replace_exports(ingest.accepted_readings(checked).observe(good, count), extents)
+        days = store.days_of(extents)
+
     quarantine, rejected = PartitionedTable(spark, quarantine_path, "export"), ingest.rejected_lines(checked)
-    earlier = list(filter(quarantine.holds, map(tuple, extents.select("export").distinct().collect())))
+    earlier = [(export,) for export in (exports | silent).intersection(quarantine.values())]
     quarantine.overwrite(rejected.observe(bad, count), earlier, clear=True)
     folders.declare_schema(spark, quarantine_path, rejected.drop("export").schema)
-
-    days = store.days_of(extents)
-    discard(extents)
     return IngestReport(good.get["lines"], bad.get["lines"]), days
 
 
@@ -138,6 +146,20 @@ def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return differing.select(*_READING_KEY, F.col("new").isNull().alias("withdrawn"))
 
 
+def _notes(source: ReadingStore) -> PartitionedTable:
+    return PartitionedTable(source.spark, f"{source.path}/_unsettled", "list")
+
+
+def _unsettled(source: ReadingStore) -> DataFrame:
+    """The changes to a source for which its mart may not have been corrected yet."""
+    notes = _notes(source)
+    return notes.read(_CHANGES, [(name,) for name in notes.values()])
+
+
+def _note(source: ReadingStore, unsettled: DataFrame) -> None:
+    _notes(source).overwrite(unsettled.withColumn("list", F.lit("current")), [("current",)], clear=True)
+
+
 def import_exports(
     lines: DataFrame,
     source: ReadingStore,
@@ -160,27 +182,19 @@ def import_exports(
     accepted = ReadingStore(spark, f"{source.path}/_lines", source.zone, _LINES)
     loaded, days = _load(lines, accepted, quarantine_path, emptied)
 
-    def unsettled() -> DataFrame:
-        notes = PartitionedTable(spark, f"{source.path}/_unsettled", "list")
-        return notes.read(_CHANGES, filter(notes.holds, [("current",)]))
-
-    def note(changes: DataFrame) -> None:
-        notes = PartitionedTable(spark, f"{source.path}/_unsettled", "list")
-        notes.overwrite(changes.withColumn("list", F.lit("current")), [("current",)], clear=True)
-
-    days |= Days.listed_in(unsettled(), periods.local_date("time", source.zone), source.zone)
-    readings = stage(_lacking(source, accepted, days))
-    note(_changes(source.of_export(IMPORTED, days), readings).union(unsettled()).distinct())
-    changes = unsettled()
-    changed, withdrawn = changes.agg(F.count("*"), F.count_if("withdrawn")).first()
-    if changed:
-        source.replace_days(IMPORTED, readings, days)
-    discard(readings)
+    days |= Days.listed_in(_unsettled(source), periods.local_date("time", source.zone), source.zone)
+    with staging() as staged:
+        readings = staged(_lacking(source, accepted, days))
+        _note(source, _changes(source.of_export(IMPORTED, days), readings).union(_unsettled(source)).distinct())
+        changes = _unsettled(source)
+        changed, withdrawn = changes.agg(F.count("*"), F.count_if("withdrawn")).first()
+        if changed:
+            source.replace_days(IMPORTED, readings, days)
 
     dropped = drop_emptied_periods(source, mart, changes.where("withdrawn"), settings)
     with AffectedHours(changes, settings) as affected:
         written = recompute_hours(source, mart, affected, watermark, settings)
-    note(changes.limit(0))
+    _note(source, changes.limit(0))
     report = ImportReport(loaded, changed - withdrawn, withdrawn, written, dropped)
     log.info("imported %s", report)
     return report

@@ -128,6 +128,7 @@ def roll_up_days(
     Given ``changed`` (``meter_id``, ``bucket_start``), only the meter-days and meter-months of those rows are
     recomputed. ``months`` names days whose months are recomputed as well.
     """
+    mart.finish_writes(AGGREGATE_TABLES)
     written = {DAILY.name: 0, MONTHLY.name: 0}
     if days:
         day = periods.bucket_day("bucket_start", settings.zone)
@@ -159,6 +160,7 @@ def refresh_rollups(
     mart.create_tables()
     pending = pending_range(source, mart, as_of or clock.now(), settings)
     if pending is None:
+        mart.finish_writes(AGGREGATE_TABLES)
         log.info("%s is up to date", settings.rollup_job)
         return {table.name: 0 for table in AGGREGATE_TABLES}
     written = store_pending(source, mart, pending, settings)

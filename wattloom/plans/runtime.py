@@ -70,6 +70,7 @@ def replace_days(
     """Recompute some days and replace them in the session table. The watermark stays where it is."""
     if not dry_run:
         mart.create_tables()
+        mart.finish_writes([SESSIONS])
     if not days:
         return RuntimeReport(days=0, sessions=0)
     sessions = _sessions_on(source, days, settings)

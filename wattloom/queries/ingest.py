@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators.ingest import check_lines
@@ -9,11 +11,12 @@ from wattloom.plans.ingest import import_exports, ingest_lines
 from wattloom.plans.rollup import refresh_rollups
 from wattloom.queries import sql
 from wattloom.queries.rollups import DAILY_ROLLUP_SQL
-from wattloom.queries.trial import after_all_readings, trial_mart
+from wattloom.queries.trial import after_all_readings
 from wattloom.schemas import MEASURES, READINGS
 from wattloom.session import scratch_folder
 from wattloom.sources.datasets import read_table
 from wattloom.sources.mart import DAILY
+from wattloom.sources.parquet_mart import ParquetMart
 from wattloom.sources.reading_store import ReadingStore
 from wattloom.sources.readings import FrameSource
 
@@ -25,18 +28,25 @@ def ingest_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/readings").select("line_id", *READINGS.names)
 
 
-def import_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table of a live installation, after it has taken from the exported lines the readings it lacked."""
-    readings, lines = read_table(spark, data_dir, "meter_readings"), read_table(spark, data_dir, "reading_lines")
+def days_after_imports(readings: DataFrame, *deliveries: DataFrame) -> DataFrame:
+    """The daily table of an installation with these readings, once it has imported some deliveries of lines in turn."""
+    spark = readings.sparkSession
     folder = scratch_folder(spark, "installation")
-    source, mart = ReadingStore(spark, f"{folder}/readings"), trial_mart(spark, data_dir)
+    source, mart = ReadingStore(spark, f"{folder}/readings"), ParquetMart(spark, f"{folder}/mart")
     source.append(readings)
-    all_times = readings.select("time").union(check_lines(lines).select("time"))
+    all_times = reduce(DataFrame.union, (rows.select("time") for rows in (readings, *map(check_lines, deliveries))))
     refresh_rollups(source, mart, after_all_readings(FrameSource(all_times)))
-    import_exports(lines, source, mart, f"{folder}/quarantine")
+    for lines in deliveries:
+        import_exports(lines, source, mart, f"{folder}/quarantine")
     return mart.read(DAILY)
 
 
+def import_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table of a live installation, after it has taken from the exported lines the readings it lacked."""
+    readings, lines = read_table(spark, data_dir, "meter_readings"), read_table(spark, data_dir, "reading_lines")
+    return days_after_imports(readings, lines)
+
+
 _WALL_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?"
 _NUMBER = "[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?"
 _FIELDS = ", ".join(f"fields[{position}] AS {name}" for position, name in enumerate(READINGS.names[1:], start=2))

@@ -15,9 +15,10 @@ from wattloom.queries.rollups import DAY_COUNTERS_SQL, FIVE_MINUTE_ROLLUP_SQL, d
 from wattloom.queries.trial import trial_mart
 from wattloom.schemas import READINGS
 from wattloom.session import scratch_folder
-from wattloom.settings import DEFAULTS, FIVE_MINUTES
+from wattloom.settings import DEFAULTS, FIVE_MINUTES, Settings
 from wattloom.sources.datasets import read_table, stream_tables
 from wattloom.sources.mart import DAILY, DAY_COUNTERS, SESSIONS, Mart
+from wattloom.sources.parquet_mart import ParquetMart
 from wattloom.streaming import intake, liveness, marts, windows
 from wattloom.streaming.archive import ReadingArchive
 from wattloom.streaming.progress import dropped_readings
@@ -81,13 +82,18 @@ def stream_day_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed_mart(spark, data_dir).read(DAY_COUNTERS)
 
 
+def replayed_sessions(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The session table after some readings were streamed into a new mart, in time order."""
+    spark, powers = readings.sparkSession, readings.select("time", "meter_id", "device_type", "pt")
+    archive = ReadingArchive(spark, scratch_folder(spark, "stream"), powers.schema, settings.zone)
+    mart = ParquetMart(spark, scratch_folder(spark, "mart"), settings.zone)
+    replay(powers, lambda stream: marts.maintain_sessions(stream, archive, mart, settings))
+    return mart.read(SESSIONS)
+
+
 def stream_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of the days that the reading stream has closed."""
-    powers = read_table(spark, data_dir, "meter_readings").select("time", "meter_id", "device_type", "pt")
-    archive = ReadingArchive(spark, scratch_folder(spark, "stream"), powers.schema, DEFAULTS.zone)
-    mart = trial_mart(spark, data_dir)
-    replay(powers, lambda stream: marts.maintain_sessions(stream, archive, mart))
-    return mart.read(SESSIONS)
+    return replayed_sessions(read_table(spark, data_dir, "meter_readings"))
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:

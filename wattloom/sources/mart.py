@@ -115,7 +115,7 @@ class Mart(ABC):
 
     @abstractmethod
     def compare_and_set_watermark(self, job_name: str, expected: datetime | None, new: datetime | None) -> bool:
-        """In one step, replace a job's watermark if it is ``expected``, and say whether it was. None is no watermark."""
+        """In one step, replace a job's watermark if it is ``expected``, and say if it was. None is no watermark."""
 
     def move_watermark(self, job_name: str, expected: datetime | None, new: datetime | None) -> None:
         """End a run that started from the watermark ``expected``. Raises :class:`StaleRunError` if that has moved."""
@@ -138,6 +138,10 @@ class Mart(ABC):
         """Remove the rows on ``days`` that agree with a row of ``keys`` in all its columns."""
         self.replace(table, self.read(table, days).join(keys, keys.columns, "left_anti").to(table.schema), days)
 
+    def finish_writes(self, tables: Sequence[Table]) -> list[str]:
+        """Complete writes that a crash has interrupted, and name their tables. Only a table's writer may do that."""
+        return []
+
     def upsert_all(self, changes: Sequence[Change]) -> RowCounts:
         """Apply changes to different tables, none of which reads another's, and return the rows written by table."""
         return {change.table.name: self.upsert(*change) for change in changes}

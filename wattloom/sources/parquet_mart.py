@@ -69,13 +69,13 @@ class ParquetMart(Mart):
         self.zone = zone
 
     def create_tables(self, tables: Sequence[Table] = TABLES) -> None:
-        """In those that do exist, a write that an earlier run left unfinished is completed."""
         for table in tables:
-            if folders.exists(self.spark, self.path(table)):
-                self._open(table).finish_swap()
-            else:
+            if not folders.exists(self.spark, self.path(table)):
                 folders.declare_schema(self.spark, self.path(table), table.schema)
 
+    def finish_writes(self, tables: Sequence[Table]) -> list[str]:
+        return [table.name for table in tables if self._open(table).finish_swap()]
+
     def add_missing_columns(self, table: Table) -> list[str]:
         """Only the table's declared schema changes. No data file is rewritten, and at most one is opened.
 
@@ -228,7 +228,7 @@ class ParquetMart(Mart):
     def _write(
         self, table: Table, rows: DataFrame, old: DataFrame | None, days: Days | None, layout: _Layout, clear: bool
     ) -> int:
-        """Store and count ``rows``, keep the ``old`` rows with other keys, and perhaps ``clear`` partitions without any.
+        """Store and count ``rows``, keep the ``old`` rows with other keys, and perhaps ``clear`` what gets neither.
 
         Old and new meet in the one shuffle that the files need anyway, so ``rows`` are computed only once.
         """

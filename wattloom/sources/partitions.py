@@ -10,7 +10,7 @@ three steps:
 
 While a plan is there, reads take its partitions from the staged rows, and the next write first repeats step 3. The
 table itself stays ordinary partitioned Parquet. A folder that a crashed run left under ``_swaps`` is never deleted
-here; it may be removed by hand once it holds a file named ``finished``, or no plan.
+here; it may be removed by hand if it holds no ``plan.json``.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 # The values of the partition columns, outermost first. Fewer values stand for all partitions that begin with them.
 Partition = tuple[str, ...]
 
-_PLAN, _FINISHED = "plan.json", "finished"
+_PLAN = "plan.json"
 
 
 class _Swap(NamedTuple):
@@ -116,7 +116,7 @@ class PartitionedTable:
         file_system.delete(own_path, True)
 
     def finish_swap(self) -> bool:
-        """Complete a write that an earlier run left unfinished. Returns whether there was one."""
+        """Complete a write that an earlier run left unfinished, and say if there was one. Only the writer may."""
         if self._swap is None:
             return False
         log.warning("finishing an interrupted write of %d partitions to %s", len(self._swap.staged), self.path)
@@ -137,7 +137,8 @@ class PartitionedTable:
             staged = folders.read_folders(self.spark, schema, paths, basePath=swap.rows)
             folders.overwrite_partitions(staged, self.path, *self.levels)
         run_together(self.spark, [partial(self._empty, partition) for partition in swap.emptied])
-        folders.write_file(self.spark, f"{swap.folder}/{_FINISHED}")
+        # The plan goes in one step and before any staged file, so that it never outlives part of its rows.
+        folders.move(self.spark, f"{swap.folder}/{_PLAN}", f"{swap.folder}/finished")
 
     def _empty(self, partition: Partition) -> None:
         """Overwrite a partition with no rows. They are partitioned too, or Spark would leave an empty data file."""
@@ -147,9 +148,8 @@ class PartitionedTable:
     def _unfinished_swap(self) -> _Swap | None:
         for name in folders.names_in(self.spark, f"{self.path}/_swaps"):
             folder = f"{self.path}/_swaps/{name}"
-            plan = folders.read_file(self.spark, f"{folder}/{_PLAN}")
-            if plan and not folders.exists(self.spark, f"{folder}/{_FINISHED}"):
-                plan, staged = json.loads(plan), self._partitions_in(f"{folder}/rows")
+            if text := folders.read_file(self.spark, f"{folder}/{_PLAN}"):
+                plan, staged = json.loads(text), self._partitions_in(f"{folder}/rows")
                 return _Swap(folder, StructType.fromJson(plan["schema"]), staged, set(map(tuple, plan["emptied"])))
         return None
 

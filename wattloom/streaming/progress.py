@@ -13,7 +13,7 @@ import json
 import logging
 from collections.abc import Mapping
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
 from typing import Any
 
@@ -42,7 +42,7 @@ class StreamReport:
     """What one run of a stream did.
 
     Attributes:
-        readings: The rows that it took from its source.
+        readings: The rows that it read from its source. A job that reads each batch twice counts them twice.
         dropped: The readings that came after a window of theirs had been emitted, and so are missing from it.
         set_aside: The readings that were stamped too far ahead of their arrival.
     """
@@ -51,6 +51,9 @@ class StreamReport:
     dropped: int = 0
     set_aside: int = 0
 
+    def __add__(self, other: StreamReport) -> StreamReport:
+        return StreamReport(*map(sum, zip(astuple(self), astuple(other))))
+
 
 def count_by_window(readings: DataFrame, window_end: Column) -> DataFrame:
     """Let a stream report its readings by the end of their first window. One with null belongs to no window."""
@@ -107,9 +110,7 @@ def follow(spark: SparkSession, query: StreamingQuery, checkpoint_location: str)
             dropped, set_aside = sum(window["readings"] for window in record["dropped"]), record["set_aside"]
             if dropped or set_aside:
                 log.warning("batch %d dropped %d late readings and set %d aside", last_seen, dropped, set_aside)
-            report = StreamReport(
-                report.readings + record["readings"], report.dropped + dropped, report.set_aside + set_aside
-            )
+            report += StreamReport(record["readings"], dropped, set_aside)
     if failure := query.exception():
         raise failure
     return report

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattloom.session import PARTITIONS_SETTING, configured, scratch_folder, shuffle_partitions
 from wattloom.sources import folders
+from wattloom.streaming.progress import StreamReport
 from wattloom.streaming.sinks import catch_up
 
 # A micro-batch gets about this many readings per shuffle partition, in files small enough to share out evenly.
@@ -29,7 +30,7 @@ def _equal_stretches(readings: DataFrame, stretches: int) -> DataFrame:
     return bucketizer.transform(placed).withColumn("stretch", number).drop("position")
 
 
-def replay(readings: DataFrame, job: Callable[[DataFrame], DataStreamWriter], min_batches: int = 2) -> None:
+def replay(readings: DataFrame, job: Callable[[DataFrame], DataStreamWriter], min_batches: int = 2) -> StreamReport:
     """Run ``job`` on a stream of ``readings`` in time order, to the end.
 
     The files of a stored table are in no particular order, so streaming them a few at a time would push most readings
@@ -46,9 +47,11 @@ def replay(readings: DataFrame, job: Callable[[DataFrame], DataStreamWriter], mi
 
     # Spark never merges the partitions of streaming state, so a short history gets no more than it can keep busy.
     useful_partitions = max(spark.sparkContext.defaultParallelism, count // READINGS_PER_FILE)
+    report = StreamReport()
     with configured(spark, PARTITIONS_SETTING, min(shuffle_partitions(spark), useful_partitions)):
         for number in range(batches):
             if folders.exists(spark, f"{waiting}/stretch={number}"):
                 folders.move(spark, f"{waiting}/stretch={number}", f"{landing}/{number}")
             stream = spark.readStream.schema(readings.schema).parquet(f"{landing}/*")
-            catch_up(spark, job(stream), f"{folder}/checkpoint")
+            report += catch_up(spark, job(stream), f"{folder}/checkpoint")
+    return report
