@@ -14,9 +14,8 @@ Steps 3 and 4 are fitted on scores from lexicons that have not seen the document
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +62,8 @@ _MAX_SCORE = 6.0
 # Lexicon ``v`` has not seen fold ``v``. The last one has seen them all.
 _FOLDS = 5
 
+_WORDS_AT_ONCE = 20_000
+
 
 @dataclass(frozen=True)
 class _Entries:
@@ -154,94 +155,84 @@ def _count_documents(folds: pa.Array, toxic: pa.Array, strings: pa.Array) -> pa.
     )
 
 
-def _per_variant(value: Callable[..., Column], *arrays: str) -> Column:
-    return F.array(*(value(*(F.col(name)[variant] for name in arrays)) for variant in range(_FOLDS + 1)))
-
-
-def _without_each_fold(counts: str) -> Column:
-    by_fold = [F.sum(F.col(counts)[fold]) for fold in range(_FOLDS)]
-    return F.array(*(sum(by_fold) - left_out for left_out in (*by_fold, 0))).alias(counts)
-
+def _sums_by_fold() -> list[Column]:
+    return [F.array(*(F.sum(F.col(name)[fold]) for fold in range(_FOLDS))).alias(name) for name in ("toxic", "seen")]
 
-def _shrunk(toxic: Column, seen: Column, prior: Column) -> Column:
-    return (toxic + _PRIOR_DOCS * prior) / (seen + _PRIOR_DOCS)
 
+def _per_variant(by_fold: pa.Table) -> np.ndarray:
+    """For each row and variant, the toxic documents and all documents that the variant has seen."""
+    folds = [pc.list_flatten(by_fold[name]).fill_null(0).to_numpy().reshape(-1, _FOLDS) for name in ("toxic", "seen")]
+    left_out = np.pad(np.stack(folds, axis=2), ((0, 0), (0, 1), (0, 0)))
+    return left_out.sum(axis=1, keepdims=True) - left_out
 
-def _prior_from_siblings(toxic: Column, seen: Column, *stem: Column) -> Column:
-    """The share of toxic documents among the other branches of a stem, apart from its ``top`` one."""
-    stem_toxic, stem_seen, top, stem_prior = stem
-    own = ((toxic != top.toxic) | (seen != top.seen)).cast("int")
-    return _shrunk(stem_toxic - top.toxic - own * toxic, stem_seen - top.seen - own * seen, stem_prior)
 
+def _shrunk(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    return (counts[..., 0] + _PRIOR_DOCS * prior) / (counts[..., 1] + _PRIOR_DOCS)
 
-def _share_of_stem(toxic: Column, seen: Column, top: Column, prior: Column) -> Column:
-    """What a stem passes on to a branch that was never seen."""
-    return _shrunk(toxic - top.toxic, seen - top.seen, prior)
 
+def _word_scores(share: np.ndarray, overall: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        log_odds = np.log(share * (1 - overall) / ((1 - share) * overall))
+    return np.clip(log_odds - _NOISE_LOG_ODDS, _NEUTRAL_SCORE, _MAX_SCORE).astype(np.float32)
 
-def _word_score(share: Column, overall: Column) -> Column:
-    log_odds = F.log(F.try_divide(share * (1 - overall), (1 - share) * overall))
-    return F.greatest(F.least(log_odds - _NOISE_LOG_ODDS, F.lit(_MAX_SCORE)), F.lit(_NEUTRAL_SCORE)).cast("float")
 
+def _stem_counts(branches: np.ndarray, stem_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of each stem, and those of its top branch, which is the one in the most toxic documents."""
+    in_order, starts = branches[np.argsort(stem_of)], ragged.offsets_of(np.bincount(stem_of))[:-1]
+    top = np.maximum.reduceat(in_order[..., 0] << 32 | in_order[..., 1], starts)
+    return np.add.reduceat(in_order, starts), np.stack(np.divmod(top, 2**32), axis=2)
 
-def _totals() -> list[Column]:
-    return [_per_variant(F.sum, name).alias(name) for name in ("toxic", "seen")]
 
+def _entries(overall: np.ndarray, counted: pa.Table) -> pa.Table:
+    """The ``key`` and ``scores`` in each ``part`` of the lexicon, from all the words that have some short stems."""
+    parts = []
 
-def _stems_of(branches: DataFrame, letters: int) -> DataFrame:
-    """The counts of each stem, and those of its ``top`` branch, which is the one in the most toxic documents."""
-    top = _per_variant(lambda toxic, seen: F.max(F.struct(toxic.alias("toxic"), seen.alias("seen"))), "toxic", "seen")
-    return branches.groupBy(F.substring("key", 1, letters).alias("key")).agg(*_totals(), top.alias("top"))
+    def add(keys: pa.Array, scores: np.ndarray, wanted: np.ndarray) -> None:
+        lists = ragged.as_lists(np.arange(len(keys) + 1) * (_FOLDS + 1), scores.ravel())
+        parts.append(pa.table({"part": np.full(len(keys), len(parts)), "key": keys, "scores": lists}).filter(wanted))
 
+    def from_stems(keys: pa.Array, counts: np.ndarray, stem_letters: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """Add the stems of some keys. Returns each key's prior, and the scores that it would get if it were unseen."""
+        if not stem_letters:
+            return np.broadcast_to(overall, counts.shape[:2]), np.float32(_NEUTRAL_SCORE)
+        stems = pc.utf8_slice_codeunits(keys, 0, stem_letters[-1]).dictionary_encode()
+        stem_of = stems.indices.to_numpy()
+        total, top = _stem_counts(counts, stem_of)
+        prior, inherited = from_stems(stems.dictionary, total, stem_letters[:-1])
+        scores = _word_scores(_shrunk(total - top, prior), overall)
+        add(stems.dictionary, scores, (scores != inherited).any(axis=1))
+        own = counts * (counts != top[stem_of]).any(axis=2, keepdims=True)
+        return _shrunk((total - top)[stem_of] - own, prior[stem_of]), scores[stem_of]
 
-def _scored(level: DataFrame, stems: DataFrame | None, stem_letters: int, overall: Column) -> DataFrame:
-    """Add the ``prior``, ``share`` and ``scores`` of stems or words, and whether they ``differ`` from their stem's."""
-    prior, inherited = overall, F.array_repeat(F.lit(_NEUTRAL_SCORE), _FOLDS + 1)
-    if stems is not None:
-        stem = F.struct("key", "toxic", "seen", "top", "prior", "scores").alias("stem")
-        level = level.join(stems.select(stem), F.substring("key", 1, stem_letters) == F.col("stem.key"))
-        of_stem = ("stem.toxic", "stem.seen", "stem.top", "stem.prior")
-        prior, inherited = _per_variant(_prior_from_siblings, "toxic", "seen", *of_stem), F.col("stem.scores")
-    if "top" in level.columns:
-        share = _per_variant(_share_of_stem, "toxic", "seen", "top", "prior")
-    else:
-        share = _per_variant(_shrunk, "toxic", "seen", "prior")
-    return (
-        level.withColumns({"prior": prior, "overall": overall})
-        .withColumn("share", share)
-        .withColumn("scores", _per_variant(_word_score, "share", "overall"))
-        .withColumn("differ", F.col("scores") != inherited)
-        .drop("stem", "overall")
-    )
-
+    words, counts = counted["key"].combine_chunks(), _per_variant(counted)
+    prior, inherited = from_stems(words, counts, _STEM_LETTERS)
+    share = _shrunk(counts, prior)
+    scores = _word_scores(share, overall)
+    is_root = (pc.utf8_length(words).to_numpy() >= _ROOT_LETTERS) & (share[:, _FOLDS] >= _ROOT_SHARE)
+    add(words, scores, is_root)
 
-def _listed(words: DataFrame) -> DataFrame:
-    """The words that need an entry: they differ from their stem, or would pass for a form of a root."""
-    bases = F.array(*(F.left("key", F.length("key") - ending) for ending in range(1, _ENDING_LETTERS + 1)))
-    roots = words.where("root").select(F.col("key").alias("base"))
-    lookalikes = words.where("NOT differ").withColumn("base", F.explode(bases)).join(roots, "base", "left_semi")
-    return words.where("differ").unionByName(lookalikes.drop("base"))
+    # A seen word that extends a root needs an entry in any case, or it would pass for a form of that root.
+    listed = (scores != inherited).any(axis=1)
+    for ending in range(1, _ENDING_LETTERS + 1):
+        listed |= np.asarray(pc.is_in(pc.utf8_slice_codeunits(words, 0, -ending), words.filter(is_root)))
+    add(words, scores, listed)
+    return pa.concat_tables(parts)
 
 
 def _learn_lexicon(labelled: DataFrame, max_bytes: int) -> Lexicon:
+    """Words depend on each other only within a short stem, so the sample's distinct words are dealt out by that."""
     counted = summarise_batches(labelled, _count_documents, "key string, seen array<long>, toxic array<long>")
-    short, long = _STEM_LETTERS
     with staging() as staged:
-        words = staged(counted.groupBy("key").agg(_without_each_fold("toxic"), _without_each_fold("seen")))
-        long_stems = staged(_stems_of(words, long))
-        totals = zip(*long_stems.agg(*_totals()).first())
-        overall = F.lit([((toxic or 0) + 1) / ((seen or 0) + 2) for toxic, seen in totals])
-        short_stems = staged(_scored(_stems_of(long_stems, short), None, 0, overall))
-        long_stems = staged(_scored(long_stems, short_stems, short, overall))
-        is_root = (F.length("key") >= _ROOT_LETTERS) & (F.col("share")[_FOLDS] >= _ROOT_SHARE)
-        words = _scored(words, long_stems, long, overall).withColumn("root", is_root)
-        words = staged(words.select("key", "scores", "differ", "root"))
-
-        parts = [short_stems.where("differ"), long_stems.where("differ"), words.where("root"), _listed(words)]
-        numbered = (part.select("key", "scores", F.lit(number).alias("part")) for number, part in enumerate(parts))
+        words = staged(counted.groupBy("key").agg(*_sums_by_fold()))
+        totals = words.agg(F.count("*").alias("words"), *_sums_by_fold()).toArrow()
+        toxic, seen = _per_variant(totals)[0].T
+        portions = totals["words"][0].as_py() // _WORDS_AT_ONCE + 1
+        entries = words.groupBy(F.pmod(F.xxhash64(F.substring("key", 1, _STEM_LETTERS[0])), portions)).applyInArrow(
+            lambda portion: _entries((toxic + 1) / (seen + 2), portion), "part long, key string, scores array<float>"
+        )
         size, remedy = F.octet_length("key") + 4 * (_FOLDS + 2), "lower max_docs or raise max_model_bytes"
-        table = fetch_model(staged(reduce(DataFrame.union, numbered)), size, max_bytes, remedy)
-    *stems, roots, words = (_Entries.of(table.filter(pc.field("part") == number)) for number in range(len(parts)))
+        table = fetch_model(staged(entries), size, max_bytes, remedy)
+    *stems, roots, words = (_Entries.of(table.filter(pc.field("part") == at)) for at in range(len(_STEM_LETTERS) + 2))
     return Lexicon(tuple(stems), roots, words)
 
 
