@@ -175,11 +175,12 @@ def test_a_corrected_worksheet_leaves_no_old_row_in_quarantine(spark, site):
 
 def test_imports_and_their_corrections_leave_the_mart_that_the_final_readings_give(spark, site):
     own = [reading("09:00", impep=0.0), reading("09:00", impep=0.0), reading("11:00", impep=90.0)]
-    site.store.append(readings(spark, own))
+    site.store.append(readings(spark, own[:2]))
+    site.ingest("first load.txt", counted("11:00", 90))
     refresh_rollups(site.store, site.mart, at("08-09 00:00"))
     watermark = site.mart.watermark(DEFAULTS.rollup_job)
 
-    site.take_in("b.txt", counted("10:02", 60))
+    site.take_in("b.txt", counted("10:02", 60), counted("11:00", 95))
     first = [counted("09:00", 5), counted("10:02", 50), counted("07-31 23:58", 1, "typo"), "junk"]
     report = site.take_in("a.txt", *first)
     assert (report.lines, report.imported, report.withdrawn) == (IngestReport(3, 1), 2, 0)

@@ -166,7 +166,7 @@ def test_every_line_is_loaded_or_quarantined_once(spark, tmp_path, awkward_dir):
     Feed(spark, tmp_path, lambda stream: intake.ingest_stream(stream, output), READING_LINES).deliver_in_parts(lines)
     assert_same_rows(intake.file_totals(spark, output), run_sql(FILE_TOTALS_SQL, awkward_dir))
     expected = accepted_readings(check_lines(read_table(spark, awkward_dir, "reading_lines")))
-    accepted = assert_same_rows(spark.read.parquet(f"{output}/readings").drop("batch_id"), expected)
+    accepted = assert_same_rows(spark.read.parquet(f"{output}/readings").drop("day", "export"), expected)
     assert accepted + spark.read.parquet(f"{output}/quarantine").count() == len(lines)
 
 

@@ -266,7 +266,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     groups = {name: argparse.ArgumentParser(add_help=False) for name in ("settings", "source", "mart", "clock", "dry")}
     for field in fields(Settings):
         if "timedelta" in field.type:
-            default = "none" if field.default is None else f"{field.default / MINUTE:g}"
+            default = "unset" if field.default is None else f"{field.default / MINUTE:g}"
             kind = {"type": _minutes, "metavar": "MINUTES", "help": f"default {default}"}
         else:
             kind = {"type": type(field.default), "help": f"default {field.default}"}

@@ -135,8 +135,8 @@ def _lacking(source: ReadingStore, lines: ReadingStore, days: Days) -> DataFrame
     """The first accepted line of each meter and instant on some days, unless the source has a reading of its own."""
     offered = lines.within(days.ranges())
     first = offered.groupBy(*_READING_KEY).agg(F.min(F.struct(*_LINES.names)).alias("line"))
-    own = prefilter(source.delivered(days), offered, _READING_KEY, offered.count()).select(*_READING_KEY).distinct()
-    return first.join(own, _READING_KEY, "left_anti").select("line.*").select(*READINGS.names)
+    own = prefilter(source.apart_from(IMPORTED, days), offered, _READING_KEY, offered.count()).select(*_READING_KEY)
+    return first.join(own.distinct(), _READING_KEY, "left_anti").select("line.*").select(*READINGS.names)
 
 
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:

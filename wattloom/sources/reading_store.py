@@ -25,7 +25,7 @@ from wattloom.sources.partitions import PartitionedTable
 from wattloom.sources.readings import FrameSource, ReadingSource, TimeRange
 
 # The export that holds the readings which were delivered directly. They are only ever added to.
-DELIVERED = "delivered"
+_DELIVERED = "delivered"
 
 _LAYOUT_FILE = "_layout.json"
 
@@ -65,9 +65,11 @@ class ReadingStore(ReadingSource):
     def latest(self) -> datetime | None:
         return self._extreme(F.max, reversed(self._stored_days()))
 
-    def delivered(self, days: Days) -> DataFrame:
-        """The readings on some days that did not come from an export file."""
-        return self._with_loose_files(self.of_export(DELIVERED, days)).where(days.covers("time"))
+    def apart_from(self, export: str, days: Days) -> DataFrame:
+        """The readings on some days, without those of one export."""
+        table = self._open()
+        others = [(day, name) for day in self._stored_days(days) for name in table.values(day) if name != export]
+        return self._with_loose_files(table.read(self.schema, others)).where(days.covers("time"))
 
     def of_export(self, export: str, days: Days) -> DataFrame:
         """The readings that one export has on some days."""
@@ -81,9 +83,14 @@ class ReadingStore(ReadingSource):
     def append(self, readings: DataFrame) -> None:
         """Add delivered readings."""
         self._declare(self.schema)
-        rows = self._laid_out(readings.select(*self.schema.names, F.lit(DELIVERED).alias("export")))
+        rows = self._laid_out(readings.select(*self.schema.names, F.lit(_DELIVERED).alias("export")))
         rows.write.mode("append").partitionBy("day", "export").parquet(self.path)
 
+    def add_batch(self, readings: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch as an export of its own, so that a replay replaces its rows instead of adding them."""
+        self._declare(readings.schema)
+        self._open().overwrite(self._laid_out(readings.withColumn("export", F.lit(f"batch-{batch_id}"))))
+
     def replace_exports(self, readings: DataFrame, extents: DataFrame) -> None:
         """Make ``readings``, which name their ``export``, all that is stored of some exports.
 
@@ -113,8 +120,10 @@ class ReadingStore(ReadingSource):
         if not is_reading_store(self.spark, self.path):
             if self._stored_days():
                 raise ValueError(f"{self.path} holds a table that another program has partitioned")
-            folders.declare_schema(self.spark, self.path, schema)
             folders.write_file(self.spark, f"{self.path}/{_LAYOUT_FILE}", json.dumps({"zone": self.zone}).encode())
+        declared = folders.declared_schema(self.spark, self.path) or StructType()
+        if new := [column for column in schema if column.name not in declared.names]:
+            folders.declare_schema(self.spark, self.path, StructType([*declared, *new]))
 
     def _laid_out(self, readings: DataFrame) -> DataFrame:
         """In time order, a file lets a reader skip the pages that lie outside its range."""

@@ -168,8 +168,9 @@ class ReadingArchive(ReadingSource):
             elsewhere = set()
             if wanted := partial_days.get(day):
                 names = folders.names_in(self.spark, table.folder((day, _FRESH)))
-                noted = (match.groups() for match in map(_HOURS_FILE.fullmatch, names) if match)
-                elsewhere = {batch for batch, hours in noted if wanted.isdisjoint(map(int, hours.split("_")))}
+                noted = [match.groups() for match in map(_HOURS_FILE.fullmatch, names) if match]
+                needed = {batch for batch, hours in noted if wanted.intersection(map(int, hours.split("_")))}
+                elsewhere = {batch for batch, _ in noted} - needed
             for part in table.values(day):
                 partitions += [(day, part, batch) for batch in table.values(day, part) if batch not in elsewhere]
         return partitions

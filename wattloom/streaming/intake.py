@@ -9,7 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from wattloom.functions import periods
 from wattloom.operators import ingest
 from wattloom.operators.joins import prefilter
+from wattloom.settings import DEFAULTS, Settings
 from wattloom.sources import folders
+from wattloom.sources.reading_store import ReadingStore
 from wattloom.streaming.archive import BatchExtent, ReadingArchive
 from wattloom.streaming.sinks import write_batch
 
@@ -28,7 +30,7 @@ def _sum_by_file(totals: DataFrame) -> DataFrame:
     )
 
 
-def ingest_batch(lines: DataFrame, batch_id: int, location: str) -> None:
+def ingest_batch(lines: DataFrame, batch_id: int, location: str, settings: Settings = DEFAULTS) -> None:
     """Store one batch's readings, rejected lines and totals per file."""
     checked = ingest.check_lines(lines)
     valid = F.col("reason").isNull()
@@ -39,14 +41,18 @@ def ingest_batch(lines: DataFrame, batch_id: int, location: str) -> None:
         F.when(valid, F.col("time")).alias("first_time"),
         F.when(valid, F.col("time")).alias("last_time"),
     )
-    write_batch(ingest.accepted_readings(checked), f"{location}/readings", batch_id)
+    store = ReadingStore(lines.sparkSession, f"{location}/readings", settings.zone)
+    store.add_batch(ingest.accepted_readings(checked), batch_id)
     write_batch(ingest.rejected_lines(checked), f"{location}/quarantine", batch_id)
     write_batch(_sum_by_file(per_line), f"{location}/file_totals", batch_id)
 
 
-def ingest_stream(lines: DataFrame, location: str) -> DataStreamWriter:
-    """A streaming job that fills the tables ``readings``, ``quarantine`` and ``file_totals`` under ``location``."""
-    return lines.writeStream.foreachBatch(lambda batch, number: ingest_batch(batch, number, location))
+def ingest_stream(lines: DataFrame, location: str, settings: Settings = DEFAULTS) -> DataStreamWriter:
+    """A streaming job that fills the tables ``readings``, ``quarantine`` and ``file_totals`` under ``location``.
+
+    The first is a :class:`ReadingStore`, which the batch jobs can read by day.
+    """
+    return lines.writeStream.foreachBatch(lambda batch, number: ingest_batch(batch, number, location, settings))
 
 
 def file_totals(spark: SparkSession, location: str) -> DataFrame:
