@@ -22,6 +22,7 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # No result depends on these. They keep files small and prunable by time, let Spark expire its own checkpoints, and
 # shorten the planning of wide tables: one run of the rollup job generates more classes than Spark caches by default.
+# A few months of daily folders are also listed sooner by the driver than by a job of their own.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +30,7 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
