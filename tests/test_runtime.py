@@ -90,6 +90,6 @@ def test_dry_run_counts_and_writes_nothing(source, mart, tmp_path):
 
 def test_a_source_without_readings_clears_no_day_and_moves_no_watermark(spark, source, mart):
     refresh_sessions(source, mart, at("08-06 01:00"))
-    mart.set_watermark(JOB, at("00:00"))
+    mart.move_watermark(JOB, mart.watermark(JOB), at("00:00"))
     assert refresh_sessions(FrameSource(readings(spark, [])), mart) == RuntimeReport(days=0, sessions=0)
     assert (mart.read(SESSIONS).count(), mart.watermark(JOB)) == (3, at("00:00"))
