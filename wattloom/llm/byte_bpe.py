@@ -11,6 +11,7 @@ A text that fits in one chunk has nothing to stitch, and is encoded where it is
 from __future__ import annotations
 
 import base64
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 from pathlib import Path
@@ -170,9 +171,21 @@ def _encode_chunks(shared: Broadcast, *strings: pa.Array) -> pa.StructArray:
     return ragged.as_structs(token_ids=ids, stitched=in_step | (tail_bytes == 0))
 
 
-def _encode_in_one_piece(shared: Broadcast, id_lists: pa.ListArray) -> pa.ListArray:
-    texts = Texts.of(shared.value.decode(id_lists))
-    return shared.value.encode(texts, pre_token_boundaries(texts))
+def _encode_short(shared: Broadcast, strings: pa.Array) -> pa.ListArray:
+    """A text that fits in one chunk has no neighbour to share anything with."""
+    nothing = pa.repeat("", len(strings))
+    return _encode_chunks(shared, strings, nothing, nothing).field("token_ids")
+
+
+def _mend_stitches(shared: Broadcast, id_lists: pa.ListArray, stitched: pa.Array) -> pa.ListArray:
+    """The ids of each text as they are if it is ``stitched``, or else those of encoding it again in one piece."""
+    texts = Texts.of(shared.value.decode(pc.if_else(stitched, None, id_lists)))
+    return pc.if_else(stitched, id_lists, shared.value.encode(texts, pre_token_boundaries(texts)).cast(id_lists.type))
+
+
+def _finished(shared: Broadcast, to_ids: Callable[..., pa.ListArray], and_back: bool, *columns: pa.Array) -> pa.Array:
+    ids = to_ids(shared, *columns)
+    return ragged.as_structs(token_ids=ids, **{"decoded": shared.value.decode(ids)} if and_back else {})
 
 
 def _decode(shared: Broadcast, id_lists: pa.ListArray) -> pa.StructArray:
@@ -190,33 +203,46 @@ def _overlapping(cuts: Column, overlap: int) -> Column:
     return F.transform(cuts, chunk)
 
 
-def encode(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
-) -> DataFrame:
-    """``doc_id`` and ``token_ids`` for every row. The strings of special tokens are ordinary text.
-
-    The ids do not depend on the sizes of chunk and overlap. If two neighbours do not fall into step, as within a word
-    that is longer than their overlap, that text is encoded again in one piece. A null or empty text has no tokens.
-    Repeated rows and rows without an id each give a row, and other columns are ignored.
-    """
-    if not 0 < overlap_chars <= chunk_chars:
+def _encoded(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int, overlap: int, and_back: bool) -> DataFrame:
+    if not 0 < overlap <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
     encode_chunks = batch_function(spark, partial(_encode_chunks, shared), _PIECE)
-    in_one_piece = batch_function(spark, partial(_encode_in_one_piece, shared), "array<int>")
 
-    short, long = chunks.short_and_long(docs, chunk_chars + overlap_chars)
-    cuts = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{chunk_chars}}}+(?:.{{0,{overlap_chars}}}+\z)?"), 0)
-    scattered = chunks.scatter(long.withColumn("cuts", cuts), _overlapping(F.col("cuts"), overlap_chars))
+    def finished(rows: DataFrame, to_ids: Callable[..., pa.ListArray], *columns: str) -> DataFrame:
+        returns = "token_ids array<int>, decoded binary" if and_back else "token_ids array<int>"
+        finish = batch_function(spark, partial(_finished, shared, to_ids, and_back), returns)
+        return rows.select("doc_id", F.inline(F.array(finish(*columns))))
+
+    short, long = chunks.short_and_long(docs, chunk_chars + overlap)
+    cuts = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{chunk_chars}}}+(?:.{{0,{overlap}}}+\z)?"), 0)
+    scattered = chunks.scatter(long.withColumn("cuts", cuts), _overlapping(F.col("cuts"), overlap))
     pieces = with_fields(scattered, encode_chunks("chunk.text", "chunk.head", "chunk.tail"))
     ids, stitched = F.col("token_ids"), F.col("stitched")
     joined = chunks.gather(
         pieces,
         F.flatten(F.sort_array(F.collect_list(F.struct("number", ids))).token_ids).alias("token_ids"),
         F.bool_and(stitched).alias("stitched"),
-    ).select("doc_id", F.when(stitched, ids).otherwise(in_one_piece(F.when(~stitched, ids))))
-    return with_fields(short, encode_chunks("text", F.lit(""), F.lit(""))).select("doc_id", ids).union(joined)
+    )
+    return finished(short, _encode_short, "text").union(finished(joined, _mend_stitches, "token_ids", "stitched"))
+
+
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
+) -> DataFrame:
+    """``doc_id`` and ``token_ids`` for every row. The strings of special tokens are ordinary text.
+
+    The ids do not depend on the sizes of chunk and overlap. If two neighbours do not fall into step, as within a word
+    that is longer than their overlap, that text is encoded again in one piece. A null or empty text has no tokens.
+    Repeated rows and rows without an id each give a row, and other columns are ignored.
+    """
+    return _encoded(docs, vocabulary, chunk_chars, overlap_chars, and_back=False)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`decode` applied to :func:`encode`, with one Python worker per task instead of one for each of the two."""
+    return _encoded(docs, vocabulary, CHUNK_CHARS, OVERLAP_CHARS, and_back=True)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -159,6 +159,8 @@ def train(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES, max_model_bytes: in
         features = counted.groupBy(F.col("language").cast("int"), F.col("kind").cast("byte"), "feature").agg(total)
         rows = fetch_model(staged(features), F.lit(_FREQUENCY_BYTES), max_model_bytes, remedy)
     frequencies = {kind: _Frequencies.of(rows.filter(pc.field("kind") == kind)) for kind in _BACKOFF}
+    del rows
+    pa.default_memory_pool().release_unused()
     return LanguageModel(tuple(sizes["lang"].to_pylist()), frequencies)
 
 

@@ -130,9 +130,9 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16, map_di
     )
 
 
-def round_trip_digests(encoded: DataFrame, vocabulary: byte_bpe.Vocabulary) -> DataFrame:
-    """Decode ``token_ids``, and put their count and the digests of ids and bytes before them."""
-    return byte_bpe.decode(encoded, vocabulary).select(
+def round_trip_digests(docs: DataFrame, vocabulary: byte_bpe.Vocabulary) -> DataFrame:
+    """The ``token_ids`` of each text, after their count and the digests of the ids and of what they decode to."""
+    return byte_bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _digest("token_ids").alias("ids_sha256"),
@@ -144,7 +144,7 @@ def round_trip_digests(encoded: DataFrame, vocabulary: byte_bpe.Vocabulary) -> D
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each text encoded with the multilingual byte-level vocabulary and decoded again."""
     vocabulary = byte_bpe.Vocabulary.load(tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
-    return round_trip_digests(byte_bpe.encode(read_table(spark, data_dir), vocabulary), vocabulary).drop("token_ids")
+    return round_trip_digests(read_table(spark, data_dir), vocabulary).drop("token_ids")
 
 
 def revisited_pages(records: DataFrame) -> DataFrame:
