@@ -51,7 +51,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The ``token_ids`` of every row, with their count and the digests of a round trip. A null text has none."""
     vocabulary = byte_bpe.Vocabulary.load(tokenizer_file(BYTE_BPE_FILE))
-    return round_trip_digests(byte_bpe.encode(docs, vocabulary), vocabulary)
+    return round_trip_digests(docs, vocabulary)
 
 
 STAGES = [
