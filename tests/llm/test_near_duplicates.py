@@ -100,7 +100,7 @@ def test_pages_of_one_template_take_linear_work_and_keep_their_few_links(spark,
 
 
 @pytest.mark.parametrize("near_copies", [0, 1])
-def test_seats_per_page_stay_bounded_as_one_template_grows_at_two_word_shingles(spark, monkeypatch, near_copies):
+def test_thousands_of_template_pages_need_almost_no_tiles_even_at_two_word_shingles(spark, monkeypatch, near_copies):
     seats, remaining_tiles = [], near_duplicates._remaining_tiles
 
     def counted_tiles(members):
@@ -114,12 +114,13 @@ def test_seats_per_page_stay_bounded_as_one_template_grows_at_two_word_shingles(
     texts = pages + [f"{page} again" for page in pages] * near_copies
     found = in_order(find_near_duplicates(documents(spark, texts), Similarity(shingle_words=2)), "component_id")
     assert found == list(range(len(pages))) * (1 + near_copies)
-    assert seats[0] < 25 * len(texts)
+    assert seats[0] < len(texts) / 10
 
 
 @pytest.mark.parametrize("size", [1, 2])
 def test_no_link_is_lost_among_short_texts_of_few_words_that_lie_around_the_threshold(spark, monkeypatch, size):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 2)
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 2**14)
     writer = Writer(4)
     template = writer.vocabulary[:22]
     texts = [" ".join(template[writer.random.randrange(4) :] + writer.words(4 + number % 5)) for number in range(700)]

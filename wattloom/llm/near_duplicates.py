@@ -219,10 +219,14 @@ def _crowd(members: DataFrame, contested: DataFrame) -> DataFrame:
     )
 
 
-def _open_bins(members: DataFrame, split: DataFrame) -> DataFrame:
-    """The members of the bins that are not crowded, and of those that the crowd was ``split`` into."""
-    band = F.pmod("bin", hyperminhash.BUCKETS)
-    small = members.where(F.col("size") <= BLOCK_DOCUMENTS).withColumns({"loner": F.lit(False), "band": band})
+def _open_bins(members: DataFrame, crowd: DataFrame, split: DataFrame) -> DataFrame:
+    """The members of the bins that are not crowded, and of those that the ``crowd`` was ``split`` into.
+
+    Two *loners* of a bin need not be compared there. That holds for any two of the crowd outside its own bins.
+    """
+    in_crowd = broadcast_if_few(crowd.select("doc_id", F.lit(True).alias("loner")))
+    small = members.where(F.col("size") <= BLOCK_DOCUMENTS).join(in_crowd, "doc_id", "left")
+    small = small.withColumns({"loner": F.isnotnull("loner"), "band": F.pmod("bin", hyperminhash.BUCKETS)})
     return split.withColumn("band", F.lit(0)).union(small.select(*split.columns, "band"))
 
 
@@ -237,13 +241,14 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     lonely = F.sum("lonely") - largest.lonely
     kinds = {"rest": F.sum(weight) - largest.weight - lonely, "class": largest.weight, "loners": lonely}
     blocks = [F.ceil(load / BLOCK_BYTES).alias(kind) for kind, load in kinds.items()]
-    of_loners, small = F.sum(weight * F.col("loner").cast("int")), F.sum(weight) <= BLOCK_BYTES
+    of_loners = F.sum(weight * F.col("loner").cast("int"))
+    traits = [(F.sum(weight) <= BLOCK_BYTES).alias("small"), (F.sum(weight) == F.sum("lonely")).alias("all_loners")]
     mixed = (
         members.groupBy("bin", "label")
         .agg(F.sum(weight).alias("weight"), of_loners.alias("lonely"), F.max("salt").alias("salt"))
         .groupBy("bin")
-        .agg(largest.label.alias("largest"), F.max("salt").alias("last_salt"), small.alias("small"), *blocks)
-        .where("rest + loners > 0")
+        .agg(largest.label.alias("largest"), F.max("salt").alias("last_salt"), *traits, *blocks)
+        .where("rest + loners > 0 AND NOT all_loners")
     )
 
     # The blocks of the rest lie between the other two kinds, so that the partners of every block are consecutive.
@@ -302,8 +307,9 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         contested = staged(_contested(docs, sketches, broadcast_if_few(staged(_contested_ids(members))), similarity))
         roots = broadcast_if_few(component_roots(_links(_pivot_tiles(members), contested, similarity), "node", "root"))
         members = staged(members.join(_labelled(contested, roots).select("doc_id", "label", "weight"), "doc_id"))
-        split = staged(split_crowd(staged(_crowd(members, contested)), similarity, BLOCK_BYTES, staged))
-        further = _links(_remaining_tiles(_open_bins(members, split)), contested, similarity)
+        crowd = staged(_crowd(members, contested))
+        split = staged(split_crowd(crowd, similarity, BLOCK_BYTES, staged))
+        further = _links(_remaining_tiles(_open_bins(members, crowd, split)), contested, similarity)
         merged = component_roots(further, "node", "root").toDF("label", "merged_root")
 
     doc_id = F.col("doc_id")

@@ -3,7 +3,8 @@
 Pages that fill in one template agree on many bands, yet few of them are linked. Put every document's shingles in one
 order, the rarest in the crowd first. If two documents are linked, the first shingle that they share comes early in
 both, because enough must follow it. So each document joins a bin for each of its first few shingles, and those of the
-template, which come last, make no bin at all.
+template, which come last, make no bin at all. Two pages may still share a rare shingle by chance. A short parity bitmap
+proves most such pairs apart on the spot, so that their bin goes no further.
 
 Documents are handled in *batches* of bounded size. A batch has one row for a shingle, and at most two for a bin: one
 for its main class there, and one for all others. So a shingle that every document has overloads no task.
@@ -23,12 +24,18 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.arrays import array_sum
 from wattloom.llm import ragged
-from wattloom.llm.columns import summarise_batches
-from wattloom.llm.shingles import Similarity, hashed_sets
+from wattloom.llm.columns import batch_function, summarise_batches
+from wattloom.llm.shingles import Similarity, bitmaps_of, hashed_sets, least_differences
 from wattloom.session import shuffle_partitions
 
+# A bin of up to this many blocks is gathered to compare its bitmaps, which have this many bytes.
+_GATHERED_BLOCKS = 8
+_BITMAP_BYTES = 64
+
+_PAIRS_AT_ONCE = 2**16
+
 _TALLIES = "batch long, shingle long, holders long"
-_MEMBER = "struct<doc_id: long, label: long, weight: int, size: long, reach: long>"
+_MEMBER = "struct<doc_id: long, label: long, weight: int, size: long, reach: long, bitmap: binary>"
 _GROUPS = f"batch long, bin long, main boolean, members array<{_MEMBER}>"
 
 
@@ -70,12 +77,28 @@ def _prefixes(similarity: Similarity, number: pa.Scalar, docs: pa.ListScalar, sh
         **{name: docs.field(name).take(owners[entries]) for name in ("doc_id", "label", "weight")},
         size=size[entries],
         reach=similarity.largest_partner(size[entries], remaining[entries]),
+        bitmap=bitmaps_of(offsets, hashes[members], _BITMAP_BYTES).take(owners[entries]),
     )
     lists = ragged.as_lists(ragged.offsets_by_owner(numbers, len(groups)), described)
     batch = np.full(len(groups), number.as_py())
     return ragged.as_structs(batch=batch, bin=groups[:, 0], main=groups[:, 1] > 0, members=lists)
 
 
+def _possibly_linked(similarity: Similarity, whole: pa.Array, lists: pa.ListArray) -> pa.ListArray:
+    """From each list that is a ``whole`` bin, drop the members whose bitmaps rule out all those of other classes."""
+    offsets, members = ragged.unnest(lists)
+    owners, label, size = ragged.owners_of(offsets), members.field("label").to_numpy(), members.field("size").to_numpy()
+    kept = ~whole.to_numpy(zero_copy_only=False)[owners]
+    probes = np.flatnonzero(~kept)
+    later = offsets[owners[probes] + 1] - probes - 1
+    for part in np.array_split(np.arange(len(probes)), later.sum() // _PAIRS_AT_ONCE + 1):
+        left, right = np.repeat(probes[part], later[part]), ragged.ranges(probes[part] + 1, later[part])
+        total, apart = size[left] + size[right], least_differences(members.field("bitmap"), left, right)
+        possible = (label[left] != label[right]) & similarity.reached_by(total - apart, total + apart)
+        kept[left[possible]] = kept[right[possible]] = True
+    return ragged.as_lists(ragged.offsets_by_owner(owners[kept], len(lists)), members.filter(kept))
+
+
 def _of_each_row(function: Callable[..., pa.StructArray], *columns: pa.Array) -> pa.StructArray:
     return pa.concat_arrays([function(*row) for row in zip(*columns)])
 
@@ -116,7 +139,7 @@ def _outlook(groups: DataFrame, block_bytes: int) -> DataFrame:
             among_partners(F.min, "size"),
             among_partners(F.max, "reach"),
             F.when(dominated, F.xxhash64(largest.least)).otherwise(F.col("bin")).alias("venue"),
-            F.least(F.ceil(total / block_bytes), F.lit(shuffle_partitions(groups.sparkSession))).alias("salts"),
+            F.ceil(total / block_bytes).alias("blocks"),
         )
     )
 
@@ -148,12 +171,19 @@ def split_crowd(
     def has_partner(member: Column) -> Column:
         return (member.reach >= F.col("partner_size")) & (member["size"] <= F.col("partner_reach"))
 
+    whole = F.col("blocks") <= _GATHERED_BLOCKS
+    possibly_linked = batch_function(crowd.sparkSession, partial(_possibly_linked, similarity), f"array<{_MEMBER}>")
+    salts = F.least(F.max("blocks"), F.lit(shuffle_partitions(crowd.sparkSession)))
     return (
         groups.join(_outlook(groups, block_bytes), ["batch", "bin", "main"])
-        .select("venue", "salts", F.inline(F.filter("members", has_partner)))
+        .withColumn("members", F.filter("members", has_partner))
+        .where(F.size("members") > 0)
+        .groupBy("bin", "venue", "blocks", F.when(~whole, F.col("batch")))
+        .agg(F.flatten(F.collect_list("members")).alias("members"))
+        .select("venue", "blocks", F.inline(possibly_linked(whole, "members")))
         .groupBy(F.col("venue").alias("bin"), "doc_id", "label", "weight")
         .agg(
             F.bool_and(F.col("reach") < F.col("size")).alias("loner"),
-            F.pmod(F.xxhash64("doc_id"), F.max("salts")).alias("salt"),
+            F.pmod(F.xxhash64("doc_id"), salts).alias("salt"),
         )
     )

@@ -72,13 +72,18 @@ def hashed_sets(strings: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, n
     return offsets, members, ragged.hash_rows(np.pad(hash_strings(words.vocabulary), (0, 1))[shingles])
 
 
+def bitmaps_of(offsets: np.ndarray, hashes: np.ndarray, width: int) -> pa.Array:
+    """For each set, ``width`` bytes in which every member has flipped a bit (Sandes et al., "Bitmap Filter", 2020)."""
+    sets, (byte, bit) = len(offsets) - 1, np.divmod((hashes % (8 * width)).astype(np.int64), 8)
+    bitmaps = np.zeros(sets * width, np.uint8)
+    np.bitwise_xor.at(bitmaps, ragged.owners_of(offsets) * width + byte, (1 << bit).astype(np.uint8))
+    return Texts(bitmaps, np.arange(sets + 1) * width).to_arrow().cast(pa.binary())
+
+
 def parities(similarity: Similarity, strings: pa.Array) -> pa.Array:
-    """For each text a bitmap in which every shingle has flipped one bit (Sandes et al., "Bitmap Filter", 2020)."""
+    """The :func:`bitmaps_of` the shingles of some texts."""
     offsets, members, hashes = hashed_sets(strings, similarity.shingle_words)
-    byte, bit = np.divmod((hashes[members] % (8 * _PARITY_BYTES)).astype(np.int64), 8)
-    bitmaps = np.zeros(len(strings) * _PARITY_BYTES, np.uint8)
-    np.bitwise_xor.at(bitmaps, ragged.owners_of(offsets) * _PARITY_BYTES + byte, (1 << bit).astype(np.uint8))
-    return Texts(bitmaps, np.arange(len(strings) + 1) * _PARITY_BYTES).to_arrow().cast(pa.binary())
+    return bitmaps_of(offsets, hashes[members], _PARITY_BYTES)
 
 
 def least_differences(stored: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
