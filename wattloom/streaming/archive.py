@@ -10,6 +10,7 @@ day rewritten.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -30,6 +31,8 @@ from wattloom.sources.partitions import Partition, PartitionedTable
 from wattloom.sources.readings import FrameSource, ReadingSource, TimeRange
 from wattloom.streaming.clock_guard import AHEAD
 
+log = logging.getLogger(__name__)
+
 _FRESH, _CLOSED, _LATE = "fresh", "closed", "late"
 
 # The batch_id of merged readings, which is earlier than that of any batch.
@@ -81,6 +84,7 @@ class ReadingArchive(ReadingSource):
         :meth:`compact` has settled has an empty extent, since nothing remains to be done for it.
         """
         if batch_id <= self._compactions.latest()[1].get("settled", -1):
+            log.warning("batch %d is already part of %s and is passed over", batch_id, self.path)
             return BatchExtent.from_metrics({"rows": 0, "hours": []}, self.zone)
         time = F.when(~F.col(AHEAD), F.col("time")) if AHEAD in readings.columns else F.col("time")
         seen = Observation()
