@@ -12,6 +12,7 @@ from wattloom.settings import DEFAULTS
 from wattloom.sources import folders
 from wattloom.sources.mart import DAILY, DAY_COUNTERS, FIVE_MINUTE, HOURLY, MONTHLY
 from wattloom.sources.parquet_mart import ParquetMart
+from wattloom.sources.partitions import PartitionedTable
 
 
 class StopsAt(ParquetMart):
@@ -42,6 +43,22 @@ def stopping_mid_swap(table_path: str):
         yield
 
 
+@contextmanager
+def meanwhile(other_job):
+    """Within the block, another job runs from start to end just after the first write has staged its rows."""
+    list_staged, waiting = PartitionedTable._partitions_in, [other_job]
+
+    def after_other_job(table, root):
+        if waiting:
+            waiting.pop()()
+        return list_staged(table, root)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(PartitionedTable, "_partitions_in", after_other_job)
+        yield
+    assert not waiting
+
+
 def data_files(folder: Path) -> dict[Path, int]:
     """The Parquet files under a folder, with the time of their last change."""
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.marts import data_files, stopping_mid_swap
+from tests.marts import assert_mart_holds_all, data_files, meanwhile, stopping_mid_swap
 from tests.rows import at, frame, hour, hours, reading, readings, values
 from tests.test_marts import august, new_database
 from wattloom import schemas
@@ -22,7 +22,7 @@ from wattloom.sources.jdbc import JdbcMart
 from wattloom.sources.journal import Journal
 from wattloom.sources.mart import DAILY, HOURLY, JOB_STATE, MONTHLY, StaleRunError, watermark_in
 from wattloom.sources.parquet_mart import ParquetMart
-from wattloom.sources.partitions import PartitionedTable
+from wattloom.sources.partitions import ConcurrentWriteError, PartitionedTable
 from wattloom.sources.readings import FrameSource
 
 
@@ -118,6 +118,27 @@ def test_writes_that_end_or_fail_in_good_order_leave_no_staged_rows(spark, tmp_p
     assert not list((tmp_path / HOURLY.name / "_swaps").iterdir())
 
 
+@pytest.mark.parametrize("day", [4, 5], ids=["stored day", "new day"])
+def test_a_write_gives_way_to_estimates_that_another_job_stored_meanwhile(spark, tmp_path, mart, day):
+    mart.replace(HOURLY, hours(spark, [hour("10:00", 1.0)]))
+    measured = hours(spark, [hour("11:00", 2.0), hour("08-05 11:00", 2.0)])
+    estimate = hours(spark, [hour(f"08-0{day} 02:00", 4.0, sample_count=0)])
+    with meanwhile(lambda: mart.upsert(HOURLY, estimate, august(day, day))), pytest.raises(ConcurrentWriteError):
+        mart.upsert(HOURLY, measured, august(4, 5))
+    assert values(mart.read(HOURLY), "impep_delta") == [(1,), (4,)]
+    assert not list((tmp_path / HOURLY.name / "_swaps").iterdir())
+
+    mart.upsert(HOURLY, measured, august(4, 5))
+    assert values(mart.read(HOURLY), "impep_delta") == [(1,), (2,), (2,), (4,)]
+
+
+def test_a_write_to_other_days_meanwhile_is_no_conflict(spark, mart):
+    mart.replace(HOURLY, hours(spark, [hour("08-03 10:00", 1.0), hour("10:00", 1.0)]))
+    with meanwhile(lambda: mart.upsert(HOURLY, hours(spark, [hour("08-03 02:00", 4.0)]), august(3, 3))):
+        mart.upsert(HOURLY, hours(spark, [hour("11:00", 2.0)]), august(4, 4))
+    assert values(mart.read(HOURLY), "impep_delta") == [(1,), (1,), (2,), (4,)]
+
+
 def test_a_table_with_other_partition_columns_is_refused(spark, mart):
     hours(spark, [hour("10:00", 1.0)]).write.partitionBy("meter_id").parquet(mart.path(HOURLY))
     with pytest.raises(ValueError, match="should be partitioned by day"):
@@ -193,6 +214,21 @@ def test_a_run_that_was_overtaken_cannot_move_the_watermark_back(spark, mart, jo
     assert mart.watermark(name) == at(reached)
 
 
+def test_a_run_that_was_overtaken_leaves_no_row_older_than_the_watermark_promises(spark, mart):
+    counters = {"00:00": 0.0, "10:00": 40.0, "08-05 00:00": 90.0}
+    rows = readings(spark, (reading(time, impep=value) for time, value in counters.items()))
+
+    class Overtaken(FrameSource):
+        def within(self, ranges):
+            refresh_rollups(FrameSource(rows), mart, at("08-07 12:00"))
+            return super().within(ranges)
+
+    mart.set_watermark(DEFAULTS.rollup_job, at("00:00"))
+    with pytest.raises(StaleRunError):
+        refresh_rollups(Overtaken(rows), mart, at("12:00"))
+    assert_mart_holds_all(mart, rows)
+
+
 def test_restoring_the_state_table_overrides_the_history(spark, mart):
     mart.set_watermark("job", at("12:00"))
     mart.replace(JOB_STATE, frame(spark, schemas.JOB_STATE, [{"job_name": "job", "last_processed_until": at("09:00")}]))

@@ -8,7 +8,7 @@ later than that needs :mod:`wattloom.plans.repair`.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,7 @@ from wattloom.sources.mart import (
     Change,
     Mart,
     RowCounts,
+    StaleRunError,
 )
 from wattloom.sources.readings import ReadingSource
 
@@ -149,13 +150,33 @@ def roll_up_range(mart: Mart, start: datetime, end: datetime, settings: Settings
     return roll_up_days(mart, Days.of_buckets(overlapping, settings.zone), settings)
 
 
+def _store_and_roll_up(source: ReadingSource, mart: Mart, pending: PendingRange, settings: Settings) -> RowCounts:
+    written = store_pending(source, mart, pending, settings)
+    return written | roll_up_days(mart, Days.overlapping(pending.start, pending.cutoff, settings.zone), settings)
+
+
+def _redo_overtaken(source: ReadingSource, mart: Mart, pending: PendingRange, settings: Settings) -> None:
+    """Write the range of an overtaken run once more, from the readings that the later run could see.
+
+    The overtaken run may have replaced that run's rows with its own, which lack the newer readings and the counters of
+    the coming midnight. They lie behind the watermark, so no scheduled run would come back to them.
+    """
+    reached, zone, margin = mart.watermark(settings.rollup_job), settings.zone, settings.tolerance
+    if reached is None or reached < pending.cutoff:
+        return
+    day_end = clock.midnight(clock.local_date(pending.cutoff, zone) + DAY, zone)
+    readings = source.fetch(pending.start - margin, min(reached + settings.lag, day_end + margin) + MICROSECOND)
+    log.warning("%s was overtaken, and redoes %s to %s", settings.rollup_job, pending.start, pending.cutoff)
+    _store_and_roll_up(source, mart, replace(pending, readings=readings), settings)
+
+
 def refresh_rollups(
     source: ReadingSource, mart: Mart, as_of: datetime | None = None, settings: Settings = DEFAULTS
 ) -> RowCounts:
     """Bring the aggregate tables from the watermark up to ``as_of`` minus the lag, creating the mart if need be.
 
     The watermark moves last, so a run that stops can be started again. A run that another has overtaken leaves it
-    alone and raises ``StaleRunError``. Returns the rows written per table.
+    alone, brings its own rows up to that run's clock and raises ``StaleRunError``. Returns the rows written per table.
     """
     mart.create_tables()
     pending = pending_range(source, mart, as_of or clock.now(), settings)
@@ -163,9 +184,12 @@ def refresh_rollups(
         mart.finish_writes(AGGREGATE_TABLES)
         log.info("%s is up to date", settings.rollup_job)
         return {table.name: 0 for table in AGGREGATE_TABLES}
-    written = store_pending(source, mart, pending, settings)
-    written |= roll_up_days(mart, Days.overlapping(pending.start, pending.cutoff, settings.zone), settings)
-    mart.move_watermark(settings.rollup_job, pending.watermark, pending.cutoff)
+    written = _store_and_roll_up(source, mart, pending, settings)
+    try:
+        mart.move_watermark(settings.rollup_job, pending.watermark, pending.cutoff)
+    except StaleRunError:
+        _redo_overtaken(source, mart, pending, settings)
+        raise
     log.info("%s covered %s to %s and wrote %s", settings.rollup_job, pending.start, pending.cutoff, written)
     return written
 

@@ -11,6 +11,9 @@ three steps:
 While a plan is there, reads take its partitions from the staged rows, and the next write first repeats step 3. The
 table itself stays ordinary partitioned Parquet. A folder that a crashed run left under ``_swaps`` is never deleted
 here; it may be removed by hand if it holds no ``plan.json``.
+
+Step 1 can take long. If another job has written to the same partitions by its end, step 3 would undo that job's work,
+so the write is given up instead. That is a safety net and no lock: it does not see a job that writes during step 3.
 """
 
 from __future__ import annotations
@@ -37,6 +40,10 @@ Partition = tuple[str, ...]
 _PLAN = "plan.json"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """A write was given up, with the table unchanged, because another job has written there since it began."""
+
+
 class _Swap(NamedTuple):
     """A write that counts but is not finished: the partitions still ``staged`` in its folder, and those it empties."""
 
@@ -77,6 +84,10 @@ class PartitionedTable:
         staged = self._swap is not None and partition in self._swap.staged
         return staged or folders.exists(self.spark, self.folder(partition))
 
+    def names_in(self, partition: Partition) -> list[str]:
+        """The data files or inner folders in the folder of a partition, whatever is staged for it."""
+        return [name for name in folders.names_in(self.spark, self.folder(partition)) if name[0] not in "_."]
+
     def folder(self, partition: Partition, root: str | None = None) -> str:
         """The folder that belongs to a partition."""
         return "/".join([root or self.path, *(f"{level}={value}" for level, value in zip(self.levels, partition))])
@@ -90,7 +101,8 @@ class PartitionedTable:
         """Replace the partitions for which there are ``rows``, which may be computed from them.
 
         ``stored`` names the existing partitions that are at stake. With ``clear``, those that get no rows are emptied.
-        Where none is at stake there is nothing to lose, and the rows are written directly.
+        Where none is at stake there is nothing to lose, and the rows are written directly. Otherwise this raises
+        :class:`ConcurrentWriteError` if another job changes any of the partitions while the rows are computed.
         """
         self.finish_swap()
         if not stored:
@@ -98,13 +110,18 @@ class PartitionedTable:
             return
         own_folder = f"{self.path}/_swaps/{uuid.uuid4().hex}"
         file_system, own_path = folders.resolve(self.spark, own_folder)
+        at_stake = set(stored)
+        before = self._contents(at_stake)
         try:
             rows.write.partitionBy(*self.levels).parquet(f"{own_folder}/rows")
+            staged = self._partitions_in(f"{own_folder}/rows")
+            added = {partition for partition in staged if at_stake.isdisjoint(_prefixes([partition]))}
+            if self._unfinished_swap() or self._contents(at_stake | added) != before:
+                raise ConcurrentWriteError(f"another job has written to {self.path} meanwhile; run this one again")
         except Exception:
             file_system.delete(own_path, True)
             raise
-        staged = self._partitions_in(f"{own_folder}/rows")
-        emptied = set(stored) - _prefixes(staged) if clear else set()
+        emptied = at_stake - _prefixes(staged) if clear else set()
         swap = _Swap(own_folder, rows.drop(*self.levels).schema, staged, emptied)
         self._commit(swap)
 
@@ -124,6 +141,10 @@ class PartitionedTable:
         self._swap = None
         return True
 
+    def _contents(self, partitions: Iterable[Partition]) -> set[tuple[Partition, str]]:
+        """This changes with every write, since Spark never gives two files one name."""
+        return {(partition, name) for partition in partitions for name in self.names_in(partition)}
+
     def _commit(self, swap: _Swap) -> None:
         plan = {"schema": swap.schema.jsonValue(), "emptied": sorted(swap.emptied)}
         folders.write_file(self.spark, f"{swap.folder}/draft", json.dumps(plan).encode())
