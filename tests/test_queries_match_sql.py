@@ -60,6 +60,7 @@ QUERIES = [
     (gapfill.habit_fill_backtest, gapfill.HABIT_BACKTEST_SQL),
     (ingest.ingest_reading_lines, ingest.ACCEPTED_READINGS_SQL),
     (ingest.import_logger_files, ingest.DAYS_WITH_IMPORTED_READINGS_SQL),
+    (ingest.compact_reading_store, ingest.DELIVERED_READINGS_SQL),
     (inspection.bucket_preview, inspection.BUCKET_LABELS_SQL),
     (inspection.newest_bucket_preview, inspection.NEWEST_BUCKET_LABELS_SQL),
     (inspection.latest_readings, inspection.NEWEST_READINGS_SQL),

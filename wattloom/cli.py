@@ -214,6 +214,13 @@ def _import(run: Run) -> object:
     return ingest.import_exports(lines, source, run.mart, run.args.quarantine, run.settings)
 
 
+def _compact(run: Run) -> object:
+    """Merge the small files that direct deliveries have left in a readings table. Nothing else may be writing to it."""
+    if not is_reading_store(run.spark, run.args.readings):
+        raise SystemExit(f"{run.args.readings} is not a readings table that wattloom has written")
+    return {"merged_days": len(ReadingStore(run.spark, run.args.readings, run.settings.zone).compact())}
+
+
 def _preview(run: Run) -> object:
     """Show the newest readings with the buckets and the tariff band that they would be saved under."""
     newest = inspection.newest_overall(run.source.all(), run.args.count, run.args.meter)
@@ -350,6 +357,7 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("--into", required=True, help="Parquet path of the readings table")
         load.add_argument("--quarantine", required=True, help="Parquet path for rejected lines")
 
+    command("compact", _compact).add_argument("--readings", required=True, help="Parquet path of the readings table")
     command("dropped", _dropped).add_argument("--state", required=True, help="the state folder of the streaming job")
     stream = command("stream", _stream)
     stream.add_argument("job", choices=["rollups", "runtime", "buckets", "alerts", "status", "outages", "distinct"])

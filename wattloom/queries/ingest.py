@@ -47,6 +47,17 @@ def import_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return days_after_imports(readings, lines)
 
 
+def compact_reading_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of a store that was given the readings and then the late ones, after it has merged their files."""
+    store = ReadingStore(spark, scratch_folder(spark, "readings"))
+    for delivery in ("meter_readings", "late_readings"):
+        store.append(read_table(spark, data_dir, delivery))
+    store.compact()
+    return store.all()
+
+
+DELIVERED_READINGS_SQL = f"SELECT * FROM {sql.ALL_READINGS}"
+
 _WALL_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?"
 _NUMBER = "[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?"
 _FIELDS = ", ".join(f"fields[{position}] AS {name}" for position, name in enumerate(READINGS.names[1:], start=2))

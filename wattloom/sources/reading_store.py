@@ -4,11 +4,16 @@ Its folders are ``day=2026-08-04/export=NAME``, so a time range lists the files
 *export* is a set of readings that is replaced as a whole, usually those of one logger file. It may cover any days, and
 its next version other ones. The table ``_exports`` therefore records the days of each export, and a reload finds the
 old rows there without listing the store.
+
+Direct deliveries and the batches of a stream are never reloaded, so their small files can be merged. Each merge makes
+a new export, which no later merge takes up again. A reading is therefore rewritten once at most, and a straggler never
+has its whole day rewritten.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 
@@ -21,12 +26,15 @@ from wattloom.functions.days import Days, Hours
 from wattloom.schemas import READINGS
 from wattloom.settings import DEFAULTS
 from wattloom.sources import folders
-from wattloom.sources.partitions import PartitionedTable
+from wattloom.sources.partitions import Partition, PartitionedTable
 from wattloom.sources.readings import FrameSource, ReadingSource, TimeRange
 
-# The export that holds the readings which were delivered directly. They are only ever added to.
+# The export that holds the readings which were delivered directly, until they are merged.
 _DELIVERED = "delivered"
 
+# A stream merges its batches whenever it has this many new ones: every four hours, at one batch per quarter of an hour.
+BATCHES_PER_MERGE = 16
+
 _LAYOUT_FILE = "_layout.json"
 
 
@@ -87,10 +95,23 @@ class ReadingStore(ReadingSource):
         rows.write.mode("append").partitionBy("day", "export").parquet(self.path)
 
     def add_batch(self, readings: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch as an export of its own, so that a replay replaces its rows instead of adding them."""
+        """Add a micro-batch as an export of its own, so that a replay replaces its rows instead of adding them.
+
+        A stream replays only its newest batch, so the ones before it are merged from time to time.
+        """
         self._declare(readings.schema)
+        if batch_id and batch_id % BATCHES_PER_MERGE == 0:
+            self._merge({f"batch-{number}" for number in range(batch_id - BATCHES_PER_MERGE, batch_id)})
         self._open().overwrite(self._laid_out(readings.withColumn("export", F.lit(f"batch-{batch_id}"))))
 
+    def compact(self, days: Days | None = None) -> Days:
+        """Merge the files that :meth:`append` has added to some days, or to any, and return the days that had several.
+
+        Every row and column stays, repeats included. The exports of logger files are left as they are.
+        """
+        self._open().finish_swap()
+        return self._merge({_DELIVERED}, days)
+
     def replace_exports(self, readings: DataFrame, extents: DataFrame) -> None:
         """Make ``readings``, which name their ``export``, all that is stored of some exports.
 
@@ -125,6 +146,23 @@ class ReadingStore(ReadingSource):
         if new := [column for column in schema if column.name not in declared.names]:
             folders.declare_schema(self.spark, self.path, StructType([*declared, *new]))
 
+    def _merge(self, exports: set[str], among: Days | None = None) -> Days:
+        """Move the rows of some exports into a new one, on the days on which they lie in more than one file."""
+        table = self._open()
+        scattered: list[Partition] = []
+        for day in self._stored_days(among):
+            files = {(day, name): table.names_in((day, name)) for name in exports.intersection(table.values(day))}
+            if sum(map(len, files.values())) > 1:
+                scattered += [partition for partition, names in files.items() if names]
+        if scattered:
+            rows = table.read(folders.declared_schema(self.spark, self.path), scattered)
+            # Rebalancing joins small hours and splits large ones, so no busy day is left to one task.
+            hours = rows.select(F.struct("*").alias("row"), periods.bucket_hour("time", self.zone).alias("hour"))
+            export = F.lit(f"merged-{uuid.uuid4().hex}").alias("export")
+            merged = hours.hint("rebalance", "hour").select("row.*", export)
+            table.overwrite(self._laid_out(merged), scattered, clear=True)
+        return Days.of((date.fromisoformat(day) for day, _ in scattered), self.zone)
+
     def _laid_out(self, readings: DataFrame) -> DataFrame:
         """In time order, a file lets a reader skip the pages that lie outside its range."""
         by_day = readings.withColumn("day", periods.local_date("time", self.zone))

@@ -25,10 +25,11 @@ from pyspark.sql.types import StructType
 
 from wattloom.functions import clock, periods
 from wattloom.functions.days import Days, Hours
+from wattloom.settings import HOUR
 from wattloom.sources import folders
 from wattloom.sources.journal import Journal
 from wattloom.sources.partitions import Partition, PartitionedTable
-from wattloom.sources.readings import FrameSource, ReadingSource, TimeRange
+from wattloom.sources.readings import USEFUL_RANGES, FrameSource, ReadingSource, TimeRange
 from wattloom.streaming.clock_guard import AHEAD
 
 log = logging.getLogger(__name__)
@@ -108,10 +109,12 @@ class ReadingArchive(ReadingSource):
         """The readings of the batch that was just added, which fall on ``days``."""
         return self._open().read(self.schema, [(str(day), _FRESH, str(batch_id)) for day in days])
 
-    def before_batch(self, batch_id: int, days: Days) -> DataFrame:
-        """The readings of some days that earlier batches brought."""
-        table = self._open()
-        return table.read(self.schema, (stored for stored in self._holding(table, days) if int(stored[2]) < batch_id))
+    def before_batch(self, batch_id: int, extent: BatchExtent) -> DataFrame:
+        """At least the readings that earlier batches brought for the hours of an extent."""
+        table, ranges = self._open(), [(start, start + HOUR) for start in map(clock.as_utc, extent.hours)]
+        hours = Hours.touched_by(clock.bridge_gaps(ranges, USEFUL_RANGES), self.zone)
+        earlier = (stored for stored in self._holding(table, hours) if int(stored[2]) < batch_id)
+        return table.read(self.schema, earlier).where(hours.covers("time"))
 
     def all(self) -> DataFrame:
         table = self._open()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattloom.functions import periods
+from wattloom.functions import clock, periods
 from wattloom.operators import ingest
 from wattloom.operators.joins import prefilter
 from wattloom.settings import DEFAULTS, Settings
@@ -61,22 +61,24 @@ def file_totals(spark: SparkSession, location: str) -> DataFrame:
 
 
 def keep_new_readings(batch: DataFrame, batch_id: int, table: ReadingArchive) -> None:
-    """Add to ``table`` those readings of a batch that it does not hold yet, once each."""
+    """Add to ``table`` those readings of a batch that it does not hold yet, once each, and merge its earlier days."""
     extent = BatchExtent.from_metrics(batch.agg(*BatchExtent.aggregates(table.zone)).first().asDict(), table.zone)
     fresh = batch.select(*table.schema.names).distinct().alias("fresh")
-    earlier = table.before_batch(batch_id, extent.days)
+    earlier = table.before_batch(batch_id, extent)
     seen = prefilter(earlier, batch, ["meter_id", "time"], extent.rows).alias("seen")
     same = [F.col(f"fresh.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in table.schema.names]
     new = fresh.join(seen, same, "left_anti")
     if len(extent.days) > MAX_FILES_PER_TASK:
         new = new.withColumn("day", periods.local_date("time", table.zone)).hint("rebalance", "day")
-    table.add(new, batch_id)
+    added = table.add(new, batch_id)
+    if added.days:
+        table.compact(batch_id, added.days, clock.local_date(extent.latest, table.zone))
 
 
 def deduplicate(readings: DataFrame, table: ReadingArchive) -> DataStreamWriter:
     """A streaming job that appends each distinct reading to ``table`` once, however far apart its copies arrive.
 
     Spark's own deduplication would have to keep every reading in its state store for ever. Here the output is the
-    state: copies have the same time, so a batch is checked against only the days that it touches.
+    state: copies have the same time, so a batch is checked against only the hours that it touches.
     """
     return readings.writeStream.foreachBatch(lambda batch, number: keep_new_readings(batch, number, table))
