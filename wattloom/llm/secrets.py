@@ -3,7 +3,7 @@
 A text is known by its SHA-256, its *blob*, and a rule by a digest of its definition, its *version*. A ledger records
 which rule versions have been run on each blob and what they found. A scan runs only the pairs that the ledger lacks,
 and then joins the findings back to every path and revision that holds the blob. So copies and unchanged files cost a
-hash, and a new or edited rule runs alone.
+hash, and a new or edited rule runs alone. :func:`mask_secrets` cuts the findings out of the texts without any pattern.
 
 Everything is done with Spark's own functions. The ledger holds positions, never the secrets themselves.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.arrays import let
 from wattloom.llm.columns import whole_text
-from wattloom.operators.joins import prefilter, salted_lookup
+from wattloom.operators import joins
 from wattloom.session import discard, stage
 from wattloom.sources import folders
 
@@ -164,7 +164,7 @@ class Ledger:
         if unseen:
             pending, texts = blobs.where(due > 0), versions.select(_blob(), whole_text().alias("text"))
             if unseen < total:
-                texts = prefilter(texts, pending, ["blob"], unseen)
+                texts = joins.prefilter(texts, pending, ["blob"], unseen)
             # Copies are folded in each task before the shuffle, so a blob with very many paths makes no large group.
             once_each = texts.groupBy("blob").agg(F.any_value("text").alias("text")).join(pending, "blob")
             _entries(once_each, rules).write.parquet(f"{self.path}/scan-{uuid.uuid4().hex}")
@@ -192,7 +192,62 @@ class Ledger:
             .groupBy("blob")
             .agg(F.sort_array(F.collect_set(F.struct("start", "number", "end"))).alias("found"))
         )
-        joined = salted_lookup(addresses.withColumn("place", F.col("_metadata.row_index")), found, "blob", "place")
+        placed = addresses.withColumn("place", F.col("_metadata.row_index"))
+        joined = joins.salted_lookup(placed, found, "blob", "place")
         secrets = F.coalesce(F.transform("found", described), F.array())
         row = F.col("key").withField("blob", F.lower(F.hex("blob"))).withField("secrets", secrets)
         return joined.select(row.alias("row")).select("row.*")
+
+
+def _stretches_to_keep(findings: DataFrame) -> DataFrame:
+    """For each ``blob`` with secrets, the stretches of text ``before`` them and where the ``rest`` starts."""
+    leaks = findings.where(F.size("secrets") > 0).groupBy("blob").agg(F.any_value("secrets").alias("secrets"))
+    earlier = Window.partitionBy("blob").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    free_from = F.coalesce(F.max("end").over(earlier), F.lit(0))
+    spans = leaks.select("blob", F.inline("secrets")).withColumn("first", free_from)
+    length = F.col("start") - F.col("first")
+    before = F.sort_array(F.collect_list(F.when(length >= 0, F.struct("first", length.alias("length")))))
+    stretches = spans.groupBy("blob").agg(before.alias("before"), F.max("end").alias("rest"))
+    return stretches.withColumn("blob", F.unhex("blob"))
+
+
+def _masked(text: Column, mask: str) -> Column:
+    """The stretches ``before`` the secrets of a text and its ``rest``, joined by the mask.
+
+    Spark finds a code point by walking the text from its start, which is quadratic with many secrets. In UTF-32 it
+    lies at four times its number. Each piece is decoded behind a dash, or a leading U+FEFF would be dropped.
+    """
+
+    def decoded(piece: Column) -> Column:
+        return F.substr(F.decode(F.concat(F.encode(F.lit("-"), "UTF-32"), piece), "UTF-32"), F.lit(2))
+
+    def joined(wide: Column) -> Column:
+        before = F.transform("before", lambda part: decoded(F.substr(wide, 4 * part.first + 1, 4 * part.length)))
+        return F.array_join(F.array_append(before, decoded(F.substr(wide, 4 * F.col("rest") + 1))), mask)
+
+    return let(F.encode(text, "UTF-32"), joined)
+
+
+def mask_secrets(versions: DataFrame, scan: Scan, mask: str = "[SECRET]") -> DataFrame:
+    """The rows that were given to a ``scan``, with ``mask`` in place of every secret in their ``text``.
+
+    A whole match goes, with the name that the secret is assigned to. Secrets that overlap share one mask. Texts without
+    secrets, null and empty ones included, stay exactly as they are, and so do all other columns, whatever their names.
+    The others are cut in linear time however long they are. Every row stays, also if it is repeated, and an empty table
+    gives none.
+
+    Only the texts with secrets are shuffled, unless there are too many to broadcast their hashes.
+    """
+    keys = [name for name in scan.findings.columns if name not in ("blob", "secrets")]
+    rows = versions.select(F.struct("*").alias("row"), _blob(), F.xxhash64(F.lit(0), *keys).alias("place"))
+    stretches = stage(_stretches_to_keep(scan.findings))
+    clean = versions.limit(0)
+    # A blob takes four times the room of the hashes that the limit is meant for.
+    if 4 * stretches.count() <= joins.MAX_BROADCAST_KEYS:
+        leaking = F.broadcast(stretches.select("blob"))
+        clean = rows.join(leaking, "blob", "left_anti").select("row.*")
+        rows = stage(rows.join(leaking, "blob", "left_semi"))
+    row = F.col("row")
+    masked = row.withField("text", _masked(F.make_valid_utf8(row.text), mask))
+    chosen = F.when(F.col("rest").isNull(), row).otherwise(masked)
+    return clean.union(joins.salted_lookup(rows, stretches, "blob", "place").select(F.inline(F.array(chosen))))
