@@ -1,5 +1,6 @@
 """The manifest, against trees that are kept as plain lists of levels."""
 
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, table
-from wattloom.llm import queries
+from wattloom.llm import merkle, queries
 from wattloom.llm.merkle import EMPTY_ROOT, Manifest, fold_proof, write_manifest
 from wattloom.llm.veb import Layout
 
@@ -132,6 +133,29 @@ def test_a_stored_manifest_tells_changed_lost_and_added_rows(spark, tmp_path):
     assert one.collect() == [(70, manifest.root)]
 
 
+def test_two_manifests_tell_what_changed_from_the_blocks_that_differ(spark, tmp_path, monkeypatch):
+    old = [*numbered([100, 40, 3]), (None, None, None, None, None)]
+    new = [*old[:20], (*old[20][:4], "edited"), *old[21:140], old[139], old[-1], (5000, "s", "g9", 0, "")]
+    earlier, later = (
+        write_manifest(table(spark, SCHEMA, rows), str(tmp_path / name), FIELDS, "lang", Layout(8, 1))
+        for name, rows in (("old", old), ("new", new))
+    )
+    compared, net_surplus = [], merkle._net_surplus
+    monkeypatch.setattr(merkle, "_net_surplus", lambda leaves: compared.append(leaves.count()) or net_surplus(leaves))
+
+    surplus = Counter(new)
+    surplus.subtract(old)
+    expected = [(row[0], leaf_of(row), count) for row, count in surplus.items() if count]
+    assert sorted(later.changes_since(earlier).collect()) == sorted(expected)
+    assert later.changes_since(later).isEmpty()
+    edited_block, repeated_row, lost_group, new_group = 2 * 8, 1, 3, 1
+    assert compared == [edited_block + repeated_row + lost_group + new_group, 0]
+
+    earlier.fields = ["doc_id"]
+    with pytest.raises(ValueError, match="cannot be compared"):
+        later.changes_since(earlier)
+
+
 def test_query_matches_plain_trees(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir)
     copy = docs.withColumn("n_chars", F.col("n_chars") + (F.col("doc_id") % 4 == 0).cast("int"))

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from wattloom.llm.columns import batch_function, prepare_tasks
 from wattloom.llm.veb import DIGEST_BYTES, Layout
-from wattloom.operators.joins import salted_lookup
+from wattloom.operators.joins import prefilter, salted_lookup
 from wattloom.session import discard, stage
 
 # Blocks of 4,096 leaves take 150 KB, and three tiers of them hold 68 billion rows.
@@ -84,6 +84,10 @@ def _with_positions(nodes: DataFrame, order: Sequence[str], path: str) -> DataFr
     return nodes.sparkSession.read.schema(numbered.schema).parquet(path)
 
 
+def _net_surplus(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("doc_id", "leaf").agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+
+
 def _build_blocks(layout: Layout, tier_leaves: pa.Array, leaves: pa.Array) -> pa.Array:
     blocks = zip(tier_leaves.to_pylist(), leaves.to_pylist())
     return pa.array([layout.fitted_to(count).build(digests) for count, digests in blocks], pa.binary())
@@ -137,6 +141,15 @@ class _Forest:
         tops = (self._blocks(tier).where(last).withColumn("tier", F.lit(tier)) for tier in range(self.tiers))
         return reduce(DataFrame.union, tops).select("tree", "tier", "root")
 
+    def block_roots(self) -> DataFrame:
+        """The ``root`` of each ``tree`` and ``block`` of the lowest tier."""
+        return self._blocks(0).select(*_BLOCK_KEY, "root")
+
+    def leaves_in(self, leaves: DataFrame, blocks: DataFrame) -> DataFrame:
+        """Those ``leaves`` that lie in some blocks of the lowest tier. If these are few, no other leaf is shuffled."""
+        placed = prefilter(leaves.withColumn("block", self._block_of("position")), blocks, _BLOCK_KEY, blocks.count())
+        return placed.join(blocks, _BLOCK_KEY, "left_semi")
+
     def prove(self, asked: DataFrame, crowns: DataFrame, places: DataFrame | None = None, tier: int = 0) -> DataFrame:
         """Add ``subroot`` and ``proof`` to the nodes that are ``asked`` for by ``tree`` and ``position`` in a tier.
 
@@ -196,8 +209,25 @@ class Manifest:
     def differences(self, copy: DataFrame) -> DataFrame:
         """``doc_id`` and ``leaf`` of each row that a copy has too often or too seldom, with its ``surplus``."""
         shown = copy.select("doc_id", leaf_digest(*self.fields).alias("leaf"), F.lit(1).alias("surplus"))
-        both = shown.union(self._leaves.select("doc_id", "leaf", F.lit(-1)))
-        return both.groupBy("doc_id", "leaf").agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+        return _net_surplus(shown.union(self._leaves.select("doc_id", "leaf", F.lit(-1))))
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """The :meth:`differences` of this version from an ``earlier`` one, told from their two manifests alone.
+
+        Blocks with equal roots hold equal leaves, so only the other blocks are compared. An edit changes one block and
+        rows with new, higher ids only the last ones. A row inserted or removed shifts all later blocks of its group.
+        """
+        if self.fields != earlier.fields:
+            raise ValueError(f"a manifest of {self.fields} cannot be compared with one of {earlier.fields}")
+        new, old = self._groups.block_roots(), earlier._groups.block_roots()
+        roots = new.withColumn("sign", F.lit(1)).union(old.withColumn("sign", F.lit(-1)))
+        unmatched = stage(roots.groupBy(*_BLOCK_KEY, "root").agg(F.sum("sign").alias("sign")).where("sign != 0"))
+
+        def suspects(sign: int, manifest: Manifest) -> DataFrame:
+            leaves = manifest._groups.leaves_in(manifest._leaves, unmatched.where(F.col("sign") == sign))
+            return leaves.select("doc_id", "leaf", F.lit(sign).alias("surplus"))
+
+        return _net_surplus(suspects(1, self).union(suspects(-1, earlier)))
 
     def verify(self, copy: DataFrame) -> DataFrame:
         """The :meth:`proofs`, each with the ``folded_root`` of its row in ``copy`` and whether that is ``verified``.
