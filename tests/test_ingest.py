@@ -7,11 +7,12 @@ import pytest
 from tests.marts import StopsAt, assert_mart_holds_all, data_files, stopping_mid_swap
 from tests.rows import at, frame, hour, hours, line, reading, readings, values
 from wattloom import schemas
-from wattloom.operators.ingest import accepted_readings, check_lines
+from wattloom.operators.ingest import accepted_readings, check_lines, rejected_lines
 from wattloom.plans.gapfill import import_worksheet
 from wattloom.plans.ingest import IngestReport, import_exports, ingest_lines, read_exports
 from wattloom.plans.rollup import refresh_rollups
 from wattloom.settings import DEFAULTS
+from wattloom.sources import folders
 from wattloom.sources.mart import DAILY, DAY_COUNTERS, HOURLY
 from wattloom.sources.reading_store import ReadingStore
 
@@ -208,3 +209,44 @@ def test_an_import_that_stopped_is_completed_by_any_later_one_and_estimates_surv
     assert site.take_in("unrelated.txt", "junk").withdrawn == 2
     assert values(site.mart.read(DAILY), "impep_total_kwh", "sample_count") == [(4, 0)]
     assert site.mart.read(DAY_COUNTERS).count() == 0
+
+
+def files_of(spark, contents):
+    rows = ({"file_name": name, "raw_line": text} for name, lines in contents.items() for text in lines)
+    return frame(spark, schemas.READING_LINES, rows)
+
+
+def test_correcting_many_files_takes_a_folder_per_day_and_not_per_file(spark, site):
+    meters = [f"m{number}" for number in range(12)]
+    site.mart.set_watermark(DEFAULTS.rollup_job, at("08-09 00:00"))
+    for time in ("08-03 10:30", "10:30"):
+        lines = files_of(spark, {meter: [counted(time, 1, meter), "junk"] for meter in meters})
+        report = import_exports(lines, site.store, site.mart, site.quarantine)
+    assert (report.lines, report.imported, report.withdrawn) == (IngestReport(12, 12), 12, 12)
+    assert values(site.mart.read(DAILY), "bucket_start", "meter_id") == [(at("00:00"), name) for name in sorted(meters)]
+    assert len(list(site.folder.glob("good/_lines/day=*/export=*"))) == 2
+    assert len(list(site.folder.glob("bad/export=*"))) == 1
+
+
+def test_files_that_were_loaded_together_can_be_replaced_one_by_one(spark, site):
+    together = files_of(spark, {name: [counted("10:00", kwh)] * 2 + [name] for kwh, name in enumerate("abc")})
+    ingest_lines(together.selectExpr("*", "'north' AS hall"), site.store.path, site.quarantine)
+    ingest_lines(files_of(spark, {"a": [counted("08-05 10:00", 7)]}), site.store.path, site.quarantine, emptied=["b"])
+    assert site.stored() == [2, 2, 7, "c"]
+    assert values(spark.read.parquet(site.quarantine), "hall") == [("north",)]
+
+    others = data_files(site.folder / "good" / "day=2026-08-04")
+    ingest_lines(files_of(spark, {"a": ["junk"]}), site.store.path, site.quarantine)
+    assert site.stored() == [2, 2, "c", "junk"] and data_files(site.folder / "good" / "day=2026-08-04") == others
+
+
+def test_a_file_that_has_a_folder_of_its_own_is_replaced_too(spark, site):
+    ingest_lines(files_of(spark, {"other": [counted("10:00", 9)]}), site.store.path, site.quarantine)
+    key, old = folders.folder_name_of("f"), checked(spark, counted("10:00", 1), "junk")
+    accepted_readings(old).write.parquet(f"{site.store.path}/day=2026-08-04/export={key}")
+    rejected_lines(old).write.parquet(f"{site.quarantine}/export={key}")
+    record = spark.createDataFrame([(key, date(2026, 8, 4))], "export string, day date")
+    record.write.mode("append").parquet(f"{site.store.path}/_exports")
+    assert site.stored() == [1, 9, "junk"]
+    ingest_lines(files_of(spark, {"f": [counted("08-05 10:00", 2)]}), site.store.path, site.quarantine)
+    assert site.stored() == [2, 9]

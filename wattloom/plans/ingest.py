@@ -8,19 +8,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.functions import periods
 from wattloom.functions.days import Days
+from wattloom.functions.energy import total
 from wattloom.operators import ingest
 from wattloom.operators.joins import prefilter
 from wattloom.plans.repair import AffectedHours, closed_until, drop_emptied_periods, recompute_hours
 from wattloom.schemas import READINGS
 from wattloom.session import staging
 from wattloom.settings import DEFAULTS, Settings
-from wattloom.sources import folders
+from wattloom.sources import bundles, folders
+from wattloom.sources.bundles import FILE_KEY
 from wattloom.sources.mart import Mart, RowCounts
 from wattloom.sources.partitions import PartitionedTable
 from wattloom.sources.reading_store import ReadingStore
@@ -74,42 +76,40 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("_metadata.file_name", "_metadata.file_path", F.col("value").alias("raw_line"))
 
 
-def _exports_without_lines(lines: DataFrame, with_lines: set[str], emptied: Sequence[str]) -> set[str]:
-    """The exports of the ``emptied`` files, and of the files of length 0 that ``lines`` were read from."""
+def _files_without_lines(lines: DataFrame, with_lines: DataFrame, emptied: Sequence[str]) -> set[str]:
+    """The keys of the ``emptied`` files, and of the files of length 0 that ``lines`` were read from."""
 
-    def export_of(file: str) -> str:
+    def key_of(file: str) -> str:
         return folders.folder_name_of(re.sub(_SPARE_SLASHES, "", file))
 
     files = lines.inputFiles() if "file_path" in lines.columns else []
-    silent = (file for file in files if export_of(file) not in with_lines)
+    heard = {key for [key] in with_lines.select(FILE_KEY).distinct().collect()} if files else set()
+    silent = (file for file in files if key_of(file) not in heard)
     empty = (file for file in silent if not folders.file_size(lines.sparkSession, unquote(file)))
-    return set(map(export_of, [*emptied, *empty]))
+    return set(map(key_of, [*emptied, *empty]))
 
 
 def _load(
     lines: DataFrame, store: ReadingStore, quarantine_path: str, emptied: Sequence[str]
 ) -> tuple[IngestReport, Days]:
-    """Replace what is stored of the files. Also returns the days that any version of them has had readings on.
-
-    The names of the loaded files' partitions pass through the driver, as they do in any partitioned write.
-    """
+    """Replace what is stored of the files. Also returns the days that any version of them has had readings on."""
     spark = lines.sparkSession
     origin = F.regexp_replace("file_path" if "file_path" in lines.columns else "file_name", _SPARE_SLASHES, "")
-    checked = ingest.check_lines(lines.withColumn("export", folders.folder_name(origin)))
-    good, bad, count = Observation(), Observation(), F.count(F.lit(1)).alias("lines")
+    checked = ingest.check_lines(lines.withColumn(FILE_KEY, folders.folder_name(F.coalesce(origin, F.lit("")))))
+    file_days = checked.groupBy(FILE_KEY, periods.local_date("time", store.zone).alias("day"))
     with staging() as staged:
-        extents = staged(checked.select("export", periods.local_date("time", store.zone).alias("day")).distinct())
-        exports = {row.export for row in extents.select("export").distinct().collect()}
-        if silent := _exports_without_lines(lines, exports, emptied):
-            extents = extents.union(spark.createDataFrame([(export, None) for export in silent], extents.schema))
-        store.replace_exports(ingest.accepted_readings(checked).observe(good, count), extents)
-        days = store.days_of(extents)
-
-    quarantine, rejected = PartitionedTable(spark, quarantine_path, "export"), ingest.rejected_lines(checked)
-    earlier = [(export,) for export in (exports | silent).intersection(quarantine.values())]
-    quarantine.overwrite(rejected.observe(bad, count), earlier, clear=True)
-    folders.declare_schema(spark, quarantine_path, rejected.drop("export").schema)
-    return IngestReport(good.get["lines"], bad.get["lines"]), days
+        extents = staged(file_days.agg(F.count("*").alias("lines"), F.count("reason").alias("rejected")))
+        count, rejected = extents.agg(total("lines"), total("rejected")).first()
+        if silent := _files_without_lines(lines, extents, emptied):
+            extents = extents.union(spark.createDataFrame([(key, None, 0, 0) for key in silent], extents.schema))
+        bundle = bundles.bundle_of(extents, count)
+        checked, extents = (rows.withColumn("export", bundle) for rows in (checked, extents))
+        store.replace_exports(ingest.accepted_readings(checked), extents)
+
+        quarantine = PartitionedTable(spark, quarantine_path, "export")
+        with_rejects = extents.select(FILE_KEY, F.when(F.col("rejected") > 0, F.col("export")).alias("export"))
+        bundles.replace_files(quarantine, ingest.rejected_lines(checked), with_rejects)
+        return IngestReport(count - rejected, rejected), store.days_of(extents)
 
 
 def ingest_lines(

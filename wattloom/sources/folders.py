@@ -90,6 +90,15 @@ def declared_schema(spark: SparkSession, folder: str) -> StructType | None:
         return None
 
 
+def extend_schema(spark: SparkSession, folder: str, schema: StructType) -> StructType:
+    """Declare those of some columns that a table lacks, and return all that it has then."""
+    declared = declared_schema(spark, folder) or StructType()
+    if new := [column for column in schema if column.name not in declared.names]:
+        declared = StructType([*declared, *new])
+        declare_schema(spark, folder, declared)
+    return declared
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values in the ``column=value`` subfolders of a table, found without listing any data file.
 

@@ -1,9 +1,8 @@
 """A Parquet table of readings that is read by day and rewritten by export.
 
 Its folders are ``day=2026-08-04/export=NAME``, so a time range lists the files of its own days and no others. An
-*export* is a set of readings that is replaced as a whole, usually those of one logger file. It may cover any days, and
-its next version other ones. The table ``_exports`` therefore records the days of each export, and a reload finds the
-old rows there without listing the store.
+*export* is a set of readings that came together: direct deliveries, a batch of a stream, or a bundle of logger files.
+A file may cover any days, and its next version other ones; :mod:`wattloom.sources.bundles` tells how it is replaced.
 
 Direct deliveries and the batches of a stream are never reloaded, so their small files can be merged. Each merge makes
 a new export, which no later merge takes up again. A reading is therefore rewritten once at most, and a straggler never
@@ -25,7 +24,7 @@ from wattloom.functions import clock, periods
 from wattloom.functions.days import Days, Hours
 from wattloom.schemas import READINGS
 from wattloom.settings import DEFAULTS
-from wattloom.sources import folders
+from wattloom.sources import bundles, folders
 from wattloom.sources.partitions import Partition, PartitionedTable
 from wattloom.sources.readings import FrameSource, ReadingSource, TimeRange
 
@@ -84,9 +83,9 @@ class ReadingStore(ReadingSource):
         table = self._open()
         return table.read(self.schema, filter(table.holds, ((day, export) for day in self._stored_days(days))))
 
-    def days_of(self, exports: DataFrame) -> Days:
-        """At least the days on which any version of some exports, named in the column ``export``, has had readings."""
-        return Days.listed_in(self._recorded(exports), F.col("day"), self.zone)
+    def days_of(self, extents: DataFrame) -> Days:
+        """At least the days on which any version of the files in ``extents`` has had readings."""
+        return Days.listed_in(bundles.recorded(self._open(), extents), F.col("day"), self.zone)
 
     def append(self, readings: DataFrame) -> None:
         """Add delivered readings."""
@@ -113,16 +112,14 @@ class ReadingStore(ReadingSource):
         return self._merge({_DELIVERED}, days)
 
     def replace_exports(self, readings: DataFrame, extents: DataFrame) -> None:
-        """Make ``readings``, which name their ``export``, all that is stored of some exports.
+        """Make ``readings``, which name their ``file_key`` and its ``export``, all that is stored of some files.
 
-        ``extents`` lists each such ``export`` with every ``day`` that it now has readings on, or else with null. They
-        are recorded first, so that no partition can exist which a later reload would not find.
+        ``extents`` has those two columns for each such file, with every ``day`` that it now has readings on, or else
+        with null.
         """
         self._declare(readings.drop("export").schema)
-        table = self._open()
-        recorded = [(str(row.day), row.export) for row in self._recorded(extents).collect()]
-        extents.dropna().select("export", "day").write.mode("append").parquet(f"{self.path}/_exports")
-        table.overwrite(self._laid_out(readings), list(filter(table.holds, recorded)), clear=True)
+        by_day = readings.withColumn("day", periods.local_date("time", self.zone))
+        bundles.replace_files(self._open(), by_day, extents, "time")
 
     def replace_days(self, export: str, readings: DataFrame, days: Days) -> None:
         """Make ``readings`` all that one export has on some days."""
@@ -142,9 +139,7 @@ class ReadingStore(ReadingSource):
             if self._stored_days():
                 raise ValueError(f"{self.path} holds a table that another program has partitioned")
             folders.write_file(self.spark, f"{self.path}/{_LAYOUT_FILE}", json.dumps({"zone": self.zone}).encode())
-        declared = folders.declared_schema(self.spark, self.path) or StructType()
-        if new := [column for column in schema if column.name not in declared.names]:
-            folders.declare_schema(self.spark, self.path, StructType([*declared, *new]))
+        folders.extend_schema(self.spark, self.path, schema)
 
     def _merge(self, exports: set[str], among: Days | None = None) -> Days:
         """Move the rows of some exports into a new one, on the days on which they lie in more than one file."""
@@ -168,11 +163,6 @@ class ReadingStore(ReadingSource):
         by_day = readings.withColumn("day", periods.local_date("time", self.zone))
         return by_day.sortWithinPartitions("day", "export", "time")
 
-    def _recorded(self, exports: DataFrame) -> DataFrame:
-        path = f"{self.path}/_exports"
-        record = folders.read_folders(self.spark, "export string, day date", [path] * folders.exists(self.spark, path))
-        return record.join(exports, "export", "left_semi").distinct()
-
     def _stored_days(self, among: Days | None = None) -> list[str]:
         return [day for day in self._open().values() if among is None or date.fromisoformat(day) in among]
 
