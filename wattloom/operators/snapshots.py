@@ -36,14 +36,23 @@ def snapshot_at(boundary: Column | str, reading: Column, tolerance: timedelta) -
     return F.coalesce(before, after)
 
 
+def _reach(settings: Settings) -> tuple[Column, Column]:
+    """In microseconds, the start of the first hour that a reading may serve, and the latest start of the last."""
+    first = F.unix_micros(periods.bucket_hour(periods.shift("time", -settings.tolerance - MICROSECOND), settings.zone))
+    return first, F.unix_micros("time") + periods.micros(settings.tolerance)
+
+
+def near_hour_boundary(settings: Settings) -> Column:
+    """Whether a reading may be the snapshot of an hour boundary."""
+    first, last = _reach(settings)
+    return first + periods.micros(HOUR) <= last
+
+
 def hours_in_reach(readings: DataFrame, settings: Settings, *, near_boundary_only: bool = False) -> DataFrame:
     """Each reading once per hour (``bucket_start``) that it lies in or may give a snapshot to."""
-    first = F.unix_micros(periods.bucket_hour(periods.shift("time", -settings.tolerance - MICROSECOND), settings.zone))
-    last = F.unix_micros("time") + periods.micros(settings.tolerance)
-    step = periods.micros(HOUR)
     if near_boundary_only:
-        readings = readings.where(first + step <= last)
-    hours = readings.withColumn("bucket_start", F.explode(F.sequence(first, last, F.lit(step))))
+        readings = readings.where(near_hour_boundary(settings))
+    hours = readings.withColumn("bucket_start", F.explode(F.sequence(*_reach(settings), F.lit(periods.micros(HOUR)))))
     return hours.withColumn("bucket_start", F.timestamp_micros("bucket_start"))
 
 

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from wattloom.functions import clock, periods
 from wattloom.functions.days import Days, Hours
-from wattloom.functions.energy import or_zero
-from wattloom.operators import rollups, snapshots
-from wattloom.operators.joins import prefilter
+from wattloom.functions.energy import or_zero, total
+from wattloom.operators import joins, rollups, snapshots
 from wattloom.plans.rollup import roll_up_days
 from wattloom.schemas import BUCKET_KEY
 from wattloom.session import checkpoint, discard, stage, staging
@@ -41,6 +40,13 @@ from wattloom.sources.readings import USEFUL_RANGES, ReadingSource
 
 log = logging.getLogger(__name__)
 
+# A meter's affected hours are looked up as the bits of one number per block of this many hours.
+_HOURS_PER_BLOCK = 64
+
+# What a block takes in a broadcast table beside its meter's id, and how large such a table may get.
+_BYTES_PER_BLOCK = 80
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class Repair:
@@ -50,12 +56,22 @@ class Repair:
     corrections: DataFrame
 
 
+def _block_and_bit(hour: Column) -> tuple[Column, Column]:
+    """The start of an hour's block in microseconds, and a number in which only the bit of that hour is set."""
+    position, step = F.unix_micros(hour), periods.micros(HOUR)
+    number = (F.pmod(position, _HOURS_PER_BLOCK * step) / step).cast("int")
+    return position - number * step, F.call_function("shiftleft", F.lit(1).cast("long"), number)
+
+
 class AffectedHours:
     """The meter-hours that some changed readings lie in or may give a snapshot to, and those of ``waiting`` readings.
 
     Waiting readings are not new, but their buckets were still open. Use this in a ``with`` block, at whose end the
     stored keys are released.
 
+    Rows are matched against bit masks, of which a meter needs one for several days. So a long backlog of a large fleet
+    is still picked out where it is read, without a shuffle.
+
     Attributes:
         keys: Their ``bucket_start`` and ``meter_id``.
         hours: The stretches of time that they make up.
@@ -68,9 +84,11 @@ class AffectedHours:
         if waiting is not None:
             hours = hours.union(waiting.select(periods.bucket_hour("time", settings.zone), "meter_id"))
         self.keys = stage(hours.distinct())
-        meters = dict(self.keys.groupBy(F.unix_micros("bucket_start")).count().collect())
-        self._count = sum(meters.values())
-        ranges = [(start, start + HOUR) for start in map(clock.from_micros, meters)]
+        self._masks = stage(self._as_masks())
+        sizes = F.count("*"), total(F.octet_length("mask_meter") + _BYTES_PER_BLOCK)
+        self._mask_count, self._mask_bytes = self._masks.agg(*sizes).first()
+        listed = self.keys.select(F.unix_micros("bucket_start")).distinct().collect()
+        ranges = [(start, start + HOUR) for start in (clock.from_micros(position) for [position] in listed)]
         self.hours = Hours.touched_by(clock.bridge_gaps(ranges, USEFUL_RANGES), settings.zone)
         self.days = Days(settings.zone, self.hours.spans)
 
@@ -79,6 +97,7 @@ class AffectedHours:
 
     def __exit__(self, *_: object) -> None:
         discard(self.keys)
+        discard(self._masks)
 
     def meter_days(self) -> DataFrame:
         """The affected meter-days, and whether they are affected ``at_midnight``: in their first or last hour."""
@@ -89,17 +108,34 @@ class AffectedHours:
 
     def select(self, buckets: DataFrame) -> DataFrame:
         """Exactly the hourly or five-minute rows that lie in an affected hour."""
-        hours = self.keys.withColumnRenamed("bucket_start", "hour")
-        with_hour = buckets.withColumn("hour", periods.bucket_hour("bucket_start", self._settings.zone))
-        return with_hour.join(hours, ["hour", "meter_id"], "left_semi").drop("hour")
-
-    def narrow(self, readings: DataFrame, hours_around: int = 0) -> DataFrame:
-        """At least the readings in or within some hours of an affected hour, to save work before :meth:`select`."""
-        reach = hours_around * HOUR
+        block, bit = _block_and_bit(periods.bucket_hour("bucket_start", self._settings.zone))
+        masks = F.broadcast(self._masks) if self._mask_bytes <= MAX_BROADCAST_BYTES else self._masks
+        same_block = (F.col("meter_id") == F.col("mask_meter")) & (block == F.col("block"))
+        return buckets.join(masks, same_block & (bit.bitwiseAND(F.col("own")) != 0), "left_semi")
+
+    def narrow(self, readings: DataFrame, *, with_snapshots: bool = False) -> DataFrame:
+        """At least the readings in an affected hour, and perhaps its snapshots, to save work before :meth:`select`."""
+        if self._mask_count > joins.MAX_BROADCAST_KEYS:
+            return readings
+        block, bit = _block_and_bit(periods.bucket_hour("time", self._settings.zone))
+        masks = self._masks.select(F.xxhash64("mask_meter", "block").alias("block_hash"), "own", "nearby")
+        wanted = F.col("own")
+        if with_snapshots:
+            wanted = F.when(snapshots.near_hour_boundary(self._settings), F.col("nearby")).otherwise(wanted)
+        same_block = F.xxhash64("meter_id", block) == F.col("block_hash")
+        return readings.join(F.broadcast(masks), same_block & (bit.bitwiseAND(wanted) != 0), "left_semi")
+
+    def _as_masks(self) -> DataFrame:
+        """Per meter and block, its ``own`` affected hours, and those ``nearby`` enough to hold their snapshots."""
+        reach = (self._settings.tolerance // HOUR + 1) * HOUR
         first, last = periods.shift("bucket_start", -reach), periods.shift("bucket_start", reach)
-        nearby = periods.once_per_mark(self.keys, "hour", first, last, HOUR)
-        hours = readings.withColumn("hour", periods.bucket_hour("time", self._settings.zone))
-        return prefilter(hours, nearby, ["meter_id", "hour"], self._count * (2 * hours_around + 1)).drop("hour")
+        block, bit = _block_and_bit(F.col("hour"))
+        own = F.when(F.col("hour") == F.col("bucket_start"), bit).otherwise(0)
+        return (
+            periods.once_per_mark(self.keys, "hour", first, last, HOUR)
+            .groupBy(F.col("meter_id").alias("mask_meter"), block.alias("block"))
+            .agg(F.bit_or(own).alias("own"), F.bit_or(bit).alias("nearby"))
+        )
 
 
 def _due_counters(mart: Mart, affected: AffectedHours, reported: DataFrame, settings: Settings) -> DataFrame:
@@ -129,7 +165,7 @@ def recompute_hours(
 
     readings = source.around(hours.ranges(), margin)
     inside = affected.narrow(readings.where(hours.covers("time")))
-    nearby = affected.narrow(readings, hours_around=margin // HOUR + 1)
+    nearby = affected.narrow(readings, with_snapshots=True)
     changes = [
         Change(FIVE_MINUTE, closed(rollups.five_minute_rollup(inside, settings), FIVE_MINUTES), hours),
         Change(HOURLY, closed(rollups.hourly_rollup(nearby, settings), HOUR), hours),
