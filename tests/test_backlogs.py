@@ -2,10 +2,13 @@
 
 import pytest
 
+from tests.marts import data_files
 from tests.rows import at, hour, hours, reading, readings, values
 from wattloom.operators import joins
 from wattloom.plans import repair
 from wattloom.settings import DEFAULTS, HOUR, MINUTE, Settings
+from wattloom.sources import folders
+from wattloom.sources.partitions import PartitionedTable
 
 
 def test_readings_are_narrowed_even_if_the_affected_hours_are_too_many_to_broadcast(spark, monkeypatch):
@@ -27,3 +30,34 @@ def test_exactly_the_affected_hours_are_selected_in_a_zone_with_a_half_hour(spar
     stored = hours(spark, [hour(start, 1.0, meter_id=meter) for start in starts for meter in ("m", "M")])
     with repair.AffectedHours(late, Settings(zone="Asia/Kolkata")) as affected:
         assert values(affected.select(stored), "bucket_start", "meter_id") == [(start, "m") for start in starts[::3]]
+
+
+def noise(spark, version):
+    return spark.range(0, 90_000, numPartitions=3).selectExpr("xxhash64(id) AS id", f"{version} AS version", "'a' AS k")
+
+
+def test_a_large_partition_is_replaced_without_being_written_again(spark, tmp_path, monkeypatch):
+    PartitionedTable(spark, str(tmp_path), "k").overwrite(noise(spark, 1))
+    monkeypatch.setattr(folders, "overwrite_partitions", lambda *_: pytest.fail("the staged rows were copied"))
+    PartitionedTable(spark, str(tmp_path), "k").overwrite(noise(spark, 2), [("a",)])
+    assert values(spark.read.parquet(str(tmp_path)).groupBy("k", "version").count()) == [("a", 2, 90_000)]
+    assert len(data_files(tmp_path)) == 3
+
+
+@pytest.mark.parametrize(("step", "file"), [("write_file", "_moving"), ("move", "part-00002"), ("move", "plan.json")])
+def test_a_large_replacement_that_stops_neither_loses_nor_repeats_rows(spark, tmp_path, monkeypatch, step, file):
+    def table():
+        return PartitionedTable(spark, str(tmp_path), "k")
+
+    def stop_at_file(session, location, *more, go_on=getattr(folders, step)):
+        if location.rpartition("/")[2].startswith(file):
+            raise OSError("stopped for the test")
+        go_on(session, location, *more)
+
+    table().overwrite(noise(spark, 1))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(folders, step, stop_at_file)
+        table().overwrite(noise(spark, 2), [("a",)])
+    assert values(table().read(noise(spark, 2).drop("k").schema, [()]).groupBy("version").count()) == [(2, 90_000)]
+    assert table().finish_swap()
+    assert values(spark.read.parquet(str(tmp_path)).groupBy("version").count()) == [(2, 90_000)]

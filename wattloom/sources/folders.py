@@ -38,6 +38,12 @@ def file_size(spark: SparkSession, file: str) -> int:
     return file_system.getFileStatus(path).getLen()
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The length of all files under a folder in bytes."""
+    file_system, path = resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders directly in a folder; none if it does not exist."""
     file_system, path = resolve(spark, folder)

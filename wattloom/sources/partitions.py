@@ -6,7 +6,8 @@ three steps:
 
 1. The new partitions are written in full to a folder of their own under ``_swaps``, which other readers do not see.
 2. A small plan is put beside them. From that moment the write counts.
-3. They are brought into the table, and the folder is removed.
+3. They are brought into the table, and the folder is removed. Small partitions are copied, all in one job. A large one
+   is emptied and marked as ``_moving``, and then its staged files are renamed into it, so its rows are written once.
 
 While a plan is there, reads take its partitions from the staged rows, and the next write first repeats step 3. The
 table itself stays ordinary partitioned Parquet. A folder that a crashed run left under ``_swaps`` is never deleted
@@ -39,6 +40,12 @@ Partition = tuple[str, ...]
 
 _PLAN = "plan.json"
 
+# In a staged partition, this file says that the old rows are gone and that some of the new ones may be in the table.
+_MOVING = "_moving"
+
+# From this size on, copying a partition costs more than a job of its own that empties it.
+MIN_MOVED_BYTES = 2**19
+
 
 class ConcurrentWriteError(RuntimeError):
     """A write was given up, with the table unchanged, because another job has written there since it began."""
@@ -151,16 +158,34 @@ class PartitionedTable:
         folders.move(self.spark, f"{swap.folder}/draft", f"{swap.folder}/{_PLAN}")
 
     def _apply(self, swap: _Swap) -> None:
-        """This can be repeated any number of times, because the staged rows stay as they are."""
-        if swap.staged:
+        """This can be repeated any number of times: a staged file either stays as it is or is in its place already."""
+        large = set(filter(partial(self._is_moved, swap), swap.staged))
+        if small := swap.staged - large:
             schema = StructType([*swap.schema, *(StructField(level, StringType()) for level in self.levels)])
-            paths = [self.folder(partition, swap.rows) for partition in swap.staged]
+            paths = [self.folder(partition, swap.rows) for partition in small]
             staged = folders.read_folders(self.spark, schema, paths, basePath=swap.rows)
             folders.overwrite_partitions(staged, self.path, *self.levels)
+        run_together(self.spark, [partial(self._move_in, swap, partition) for partition in large])
         run_together(self.spark, [partial(self._empty, partition) for partition in swap.emptied])
         # The plan goes in one step and before any staged file, so that it never outlives part of its rows.
         folders.move(self.spark, f"{swap.folder}/{_PLAN}", f"{swap.folder}/finished")
 
+    def _is_moving(self, swap: _Swap, partition: Partition) -> bool:
+        return folders.exists(self.spark, f"{self.folder(partition, swap.rows)}/{_MOVING}")
+
+    def _is_moved(self, swap: _Swap, partition: Partition) -> bool:
+        size = folders.folder_size(self.spark, self.folder(partition, swap.rows))
+        return size >= MIN_MOVED_BYTES or self._is_moving(swap, partition)
+
+    def _move_in(self, swap: _Swap, partition: Partition) -> None:
+        staged = self.folder(partition, swap.rows)
+        if not self._is_moving(swap, partition):
+            self._empty(partition)
+            folders.write_file(self.spark, f"{staged}/{_MOVING}")
+        for name in folders.names_in(self.spark, staged):
+            if name[0] not in "_.":
+                folders.move(self.spark, f"{staged}/{name}", f"{self.folder(partition)}/{name}")
+
     def _empty(self, partition: Partition) -> None:
         """Overwrite a partition with no rows. They are partitioned too, or Spark would leave an empty data file."""
         nothing = self.spark.range(0).withColumn("none", F.col("id")).write.partitionBy("none")
@@ -181,7 +206,8 @@ class PartitionedTable:
         if len(partition) < len(self.levels):
             return [path for value in self.values(*partition) for path in self._sources((*partition, value))]
         if partition in self._swap.staged:
-            return [self.folder(partition, self._swap.rows)]
+            moved = [self.folder(partition)] * self._is_moving(self._swap, partition)
+            return [self.folder(partition, self._swap.rows), *moved]
         return [] if self._swap.emptied & _prefixes([partition]) else [self.folder(partition)]
 
     def _values_in(self, root: str, outer: Partition) -> list[str]:
