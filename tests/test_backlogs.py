@@ -2,13 +2,16 @@
 
 import pytest
 
-from tests.marts import data_files
+from tests.marts import assert_mart_holds_all, data_files
 from tests.rows import at, hour, hours, reading, readings, values
 from wattloom.operators import joins
-from wattloom.plans import repair
+from wattloom.plans import repair, rollup
 from wattloom.settings import DEFAULTS, HOUR, MINUTE, Settings
 from wattloom.sources import folders
+from wattloom.sources.mart import FIVE_MINUTE
+from wattloom.sources.parquet_mart import ParquetMart
 from wattloom.sources.partitions import PartitionedTable
+from wattloom.sources.readings import FrameSource
 
 
 def test_readings_are_narrowed_even_if_the_affected_hours_are_too_many_to_broadcast(spark, monkeypatch):
@@ -61,3 +64,14 @@ def test_a_large_replacement_that_stops_neither_loses_nor_repeats_rows(spark, tm
     assert values(table().read(noise(spark, 2).drop("k").schema, [()]).groupBy("version").count()) == [(2, 90_000)]
     assert table().finish_swap()
     assert values(spark.read.parquet(str(tmp_path)).groupBy("version").count()) == [(2, 90_000)]
+
+
+def test_a_lookback_over_midnight_leaves_the_rest_of_a_backfilled_day_alone(spark, tmp_path):
+    rows = readings(spark, map(reading, ["08-03 00:30", "10:00", "23:30", "08-05 00:30"]))
+    source, mart, table = FrameSource(rows), ParquetMart(spark, str(tmp_path)), tmp_path / FIVE_MINUTE.name
+    rollup.refresh_rollups(source, mart, at("08-05 00:20"))
+    before = data_files(table / "day=2026-08-04")
+    rollup.refresh_rollups(source, mart, at("08-05 03:00"))
+    assert [file.parent.name for file, _ in before.items() & data_files(table).items()] == ["hour=10"]
+    assert [file.parent.name for file in data_files(table / "day=2026-08-03")] == ["hour=all"]
+    assert_mart_holds_all(mart, rows)

@@ -107,6 +107,10 @@ class Days:
         """The days that are meant only in part, each with its local hours that are."""
         return {}
 
+    def open_days(self) -> set[date]:
+        """The days of which a later change is expected to replace a few hours."""
+        return set()
+
     def covers(self, time: str) -> Column:
         """Whether a timestamp column falls on one of these days."""
 
@@ -118,9 +122,13 @@ class Days:
 
 @dataclass(frozen=True)
 class Hours(Days):
-    """Stretches of whole local hours, for a change that leaves the rest of their days alone."""
+    """Stretches of whole local hours, for a change that leaves the rest of their days alone.
+
+    ``open_since`` is the first of these hours that the next change will come back to, if that is known.
+    """
 
     stretches: tuple[tuple[datetime, datetime], ...]
+    open_since: datetime | None = None
 
     @classmethod
     def touched_by(cls, ranges: Iterable[tuple[datetime, datetime]], zone: str) -> Hours:
@@ -146,5 +154,8 @@ class Hours(Days):
                 partial[day] = {hour.astimezone(ZoneInfo(self.zone)).hour for hour in meant}
         return partial
 
+    def open_days(self) -> set[date]:
+        return set(self.since(clock.local_date(self.open_since, self.zone))) if self.open_since else set()
+
     def covers(self, time: str) -> Column:
         return periods.in_ranges(F.col(time), [tuple(map(periods.instant, stretch)) for stretch in self.stretches])

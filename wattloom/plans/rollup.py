@@ -84,6 +84,7 @@ def closed_buckets(pending: PendingRange, settings: Settings = DEFAULTS) -> list
     five_minute = rollups.five_minute_rollup(pending.readings.where(in_closed_bucket("time", FIVE_MINUTES)), settings)
     hourly = rollups.hourly_rollup(pending.readings, settings).where(in_closed_bucket("bucket_start", HOUR))
     hours = Hours.touched_by([(pending.start, pending.cutoff)], settings.zone)
+    hours = replace(hours, open_since=lookback_start(pending.cutoff, settings))
     return [Change(FIVE_MINUTE, five_minute, hours), Change(HOURLY, hourly, hours)]
 
 

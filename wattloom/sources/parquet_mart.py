@@ -57,7 +57,8 @@ class ParquetMart(Mart):
     A change lists, reads and rewrites only the partitions that it touches, so its cost does not grow with history.
 
     The five-minute and hourly tables have folders such as ``day=2026-08-04/hour=7``. A day that is first written as a
-    whole, as in a backfill, gets the one folder ``hour=all`` instead, which saves history from many small files.
+    whole, as in a backfill, gets the one folder ``hour=all`` instead, which saves history from many small files. A day
+    that the next run will come back to is divided all the same, so that its lookback rewrites only its own hours.
 
     A write that is interrupted loses no stored row; see :mod:`wattloom.sources.partitions`. Each move of a watermark
     is decided in a journal under ``etl_state/_history``, and then shown in that table.
@@ -189,7 +190,7 @@ class ParquetMart(Mart):
         if table.partition != "hour":
             return _Layout([(value,) for value in outer], reach, Days(self.zone, ()))
 
-        stored, divided = [], set(partial_days)
+        stored, divided = [], set(partial_days) | (days.open_days() if days else set())
         for value in outer:
             day = date.fromisoformat(value)
             for hour in partitions.values(value):
