@@ -4,11 +4,14 @@ import pytest
 
 from tests.marts import assert_mart_holds_all, data_files
 from tests.rows import at, hour, hours, reading, readings, values
+from tests.test_marts import august
+from tests.test_scaling import shuffle_sizes
 from wattloom.operators import joins
 from wattloom.plans import repair, rollup
+from wattloom.session import configured
 from wattloom.settings import DEFAULTS, HOUR, MINUTE, Settings
 from wattloom.sources import folders
-from wattloom.sources.mart import FIVE_MINUTE
+from wattloom.sources.mart import DAILY, FIVE_MINUTE, HOURLY
 from wattloom.sources.parquet_mart import ParquetMart
 from wattloom.sources.partitions import PartitionedTable
 from wattloom.sources.readings import FrameSource
@@ -75,3 +78,17 @@ def test_a_lookback_over_midnight_leaves_the_rest_of_a_backfilled_day_alone(spar
     assert [file.parent.name for file, _ in before.items() & data_files(table).items()] == ["hour=10"]
     assert [file.parent.name for file in data_files(table / "day=2026-08-03")] == ["hour=all"]
     assert_mart_holds_all(mart, rows)
+
+
+def test_changed_days_are_rolled_up_without_shuffling_their_five_minute_rows(spark, tmp_path, monkeypatch):
+    mart, meters, written = ParquetMart(spark, str(tmp_path)), [f"m{number}" for number in range(30)], {}
+    changed = hours(spark, [hour("00:00", 1.0, meter_id=meter) for meter in meters[1:]])
+    slots = [(at("00:00") + number * 5 * MINUTE, number / 7) for number in range(288)]
+    buckets = [hour(start, 1.0, meter_id=meter, ia_avg=amperes) for meter in meters for start, amperes in slots]
+    mart.replace(HOURLY, hours(spark, [hour("00:00", 1.0, meter_id=meter) for meter in meters]))
+    mart.replace(FIVE_MINUTE, hours(spark, buckets))
+    monkeypatch.setattr(mart, "upsert", lambda table, rows, _: written.update({table: rows}))
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        rollup.roll_up_days(mart, august(4, 4), changed=changed)
+        assert sum(map(sum, shuffle_sizes(written[DAILY]))) < 4 * len(buckets)
+    assert values(written[DAILY], "meter_id", "ia_max") == [(meter, 41) for meter in sorted(meters[1:])]

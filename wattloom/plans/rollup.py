@@ -134,7 +134,8 @@ def roll_up_days(
     written = {DAILY.name: 0, MONTHLY.name: 0}
     if days:
         day = periods.bucket_day("bucket_start", settings.zone)
-        hourly, five_minute = (_in_periods_of(mart.read(table, days), changed, day) for table in (HOURLY, FIVE_MINUTE))
+        # The hours decide which days come out. Five-minute rows shrink to one per day before they meet them.
+        hourly, five_minute = _in_periods_of(mart.read(HOURLY, days), changed, day), mart.read(FIVE_MINUTE, days)
         written[DAILY.name] = mart.upsert(DAILY, rollups.daily_rollup(hourly, five_minute, settings), days)
     if months := (days | (months or days)).whole_months():
         daily = _in_periods_of(mart.read(DAILY, months), changed, periods.bucket_month("bucket_start", settings.zone))
