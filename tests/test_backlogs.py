@@ -1,5 +1,7 @@
 """A long backlog or a large correction does not compute, shuffle or write its rows more often than it must."""
 
+from hashlib import sha512
+
 import pytest
 
 from tests.marts import assert_mart_holds_all, data_files
@@ -8,6 +10,7 @@ from tests.test_marts import august
 from tests.test_scaling import shuffle_sizes
 from wattloom.operators import joins
 from wattloom.plans import repair, rollup
+from wattloom.schemas import READINGS
 from wattloom.session import configured
 from wattloom.settings import DEFAULTS, HOUR, MINUTE, Settings
 from wattloom.sources import folders
@@ -15,6 +18,8 @@ from wattloom.sources.mart import DAILY, FIVE_MINUTE, HOURLY
 from wattloom.sources.parquet_mart import ParquetMart
 from wattloom.sources.partitions import PartitionedTable
 from wattloom.sources.readings import FrameSource
+from wattloom.streaming import intake
+from wattloom.streaming.archive import ReadingArchive
 
 
 def test_readings_are_narrowed_even_if_the_affected_hours_are_too_many_to_broadcast(spark, monkeypatch):
@@ -92,3 +97,16 @@ def test_changed_days_are_rolled_up_without_shuffling_their_five_minute_rows(spa
         rollup.roll_up_days(mart, august(4, 4), changed=changed)
         assert sum(map(sum, shuffle_sizes(written[DAILY]))) < 4 * len(buckets)
     assert values(written[DAILY], "meter_id", "ia_max") == [(meter, 41) for meter in sorted(meters[1:])]
+
+
+def test_a_straggler_does_not_have_the_day_of_a_backlog_rewritten(spark, tmp_path):
+    table = ReadingArchive(spark, str(tmp_path), READINGS, DEFAULTS.zone)
+    backlog = [reading("10:00", cycle_id=sha512(str(number).encode()).hexdigest()) for number in range(20_000)]
+    intake.keep_new_readings(readings(spark, backlog), 0, table)
+    first_files = {file.name for file in data_files(tmp_path)}
+
+    late = [reading("11:00"), reading("08-05 10:00")]
+    for batch_id in (1, 1, 2):
+        intake.keep_new_readings(readings(spark, [backlog[0], *late]), batch_id, table)
+    assert first_files < {file.name for file in data_files(tmp_path)}
+    assert values(table.all(), "time", "cycle_id") == values(readings(spark, backlog + late), "time", "cycle_id")

@@ -5,7 +5,8 @@ folder has the batch's hours in its name, so a time range opens only the batches
 
 That makes a folder per batch and day. Once a day has closed, its batches are merged into ``part=closed``, in time
 order. Batches that still come after that are merged into the much smaller ``part=late``, so no straggler has a whole
-day rewritten.
+day rewritten. Nor does it if one large batch brought most of the day, as a backlog does: that batch is renamed to
+``part=closed`` as it is, with each of its files in time order.
 """
 
 from __future__ import annotations
@@ -39,6 +40,9 @@ _FRESH, _CLOSED, _LATE = "fresh", "closed", "late"
 # The batch_id of merged readings, which is earlier than that of any batch.
 _MERGED = "-1"
 
+# A batch with less than this on a day is cheap to rewrite, and too small to be worth files of its own.
+MIN_KEPT_BYTES = 2**20
+
 _HOURS_FILE = re.compile(r"_batch_(\d+)_hours_([\d_]+)")
 
 
@@ -145,9 +149,22 @@ class ReadingArchive(ReadingSource):
         if crowded or open_day > looked_before:
             self._compactions.append(number + 1, {"settled": batch_id, "open_day": str(open_day), "days": crowded})
         if crowded:
+            table.finish_swap()
+            for day in crowded:
+                self._keep_main_batch(table, day)
             self._merge(table, crowded)
         return Days.of(map(date.fromisoformat, crowded), self.zone)
 
+    def _keep_main_batch(self, table: PartitionedTable, day: str) -> None:
+        """If a day has no closed part yet, make that of a large batch which holds most of it."""
+        if table.values(day, _CLOSED):
+            return
+        batches = [table.folder((day, _FRESH, batch)) for batch in table.values(day, _FRESH)]
+        sizes = {batch: folders.folder_size(self.spark, batch) for batch in batches}
+        main = max(batches, key=sizes.get)
+        if sizes[main] >= max(MIN_KEPT_BYTES, sum(sizes.values()) / 2):
+            folders.move(self.spark, main, table.folder((day, _CLOSED, _MERGED)))
+
     def _merge(self, table: PartitionedTable, days: list[str]) -> None:
         parts = [(day, part) for day in days for part in table.values(day)]
         replaced = [(day, part) for day, part in parts if part != _CLOSED]
