@@ -12,7 +12,7 @@ from wattloom.plans.gapfill import import_worksheet
 from wattloom.plans.ingest import IngestReport, import_exports, ingest_lines, read_exports
 from wattloom.plans.rollup import refresh_rollups
 from wattloom.settings import DEFAULTS
-from wattloom.sources import folders
+from wattloom.sources import bundles, folders
 from wattloom.sources.mart import DAILY, DAY_COUNTERS, HOURLY
 from wattloom.sources.reading_store import ReadingStore
 
@@ -250,3 +250,11 @@ def test_a_file_that_has_a_folder_of_its_own_is_replaced_too(spark, site):
     assert site.stored() == [1, 9, "junk"]
     ingest_lines(files_of(spark, {"f": [counted("08-05 10:00", 2)]}), site.store.path, site.quarantine)
     assert site.stored() == [2, 9]
+
+
+def test_the_data_files_of_a_load_grow_with_its_lines_and_not_with_its_files(spark, site, monkeypatch):
+    monkeypatch.setattr(bundles, "LINES_PER_BUNDLE", 40)
+    lines = files_of(spark, {f"log-{number}": [counted("10:00", number), "junk"] for number in range(60)})
+    assert ingest_lines(lines, site.store.path, site.quarantine) == IngestReport(60, 60)
+    assert site.stored() == [*range(60), *["junk"] * 60]
+    assert [len(list(site.folder.glob(f"{table}/export=*/*.parquet"))) for table in ("good/day=*", "bad")] == [3, 3]
